@@ -1,5 +1,7 @@
 """Exact integer arithmetic, and exact conversion between decimal text and nanoseconds."""
 
+from itertools import chain
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -43,17 +45,18 @@ def scaled_decimal(text: Column | str, places: Column | int) -> Column:
 
     The point is moved within the text, so no digit is lost however long the number is.
     """
-    parts = F.split(text, r"\.")
-    decimals = F.rpad(F.coalesce(F.get(parts, 1), F.lit("")), places, "0")
-    return F.concat(F.get(parts, 0), decimals).try_cast("bigint")
+    whole = F.substring_index(text, ".", 1)
+    decimals = F.rpad(F.substr(text, F.length(whole) + 2), places, "0")
+    return F.concat(whole, decimals).try_cast("bigint")
 
 
 def duration_ns(text: Column | str) -> Column:
     """Text such as ``+179us`` or ``-0.5s`` in nanoseconds; null for anything else."""
-    pattern = rf"\A({DECIMAL_PATTERN})({'|'.join(UNIT_PLACES)})\z"
-    places = F.create_map(*(F.lit(item) for entry in UNIT_PLACES.items() for item in entry))
-    unit = F.regexp_extract(text, pattern, 2)
-    return scaled_decimal(F.regexp_extract(text, pattern, 1), F.try_element_at(places, unit))
+    is_duration = as_column(text).rlike(rf"\A{DECIMAL_PATTERN}(?:{'|'.join(UNIT_PLACES)})\z")
+    number = F.rtrim(text, F.lit("".join(UNIT_PLACES)))
+    unit = F.substr(text, F.length(number) + 1)
+    places = F.expr(f"map{tuple(chain.from_iterable(UNIT_PLACES.items()))}")
+    return F.when(is_duration, scaled_decimal(number, F.try_element_at(places, unit)))
 
 
 def seconds_text(ns: Column | str) -> Column:

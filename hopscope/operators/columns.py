@@ -20,7 +20,8 @@ def with_columns_once(rows: DataFrame, columns: Mapping[str, Column | str]) -> D
         (F.expr(value) if isinstance(value, str) else value).alias(name)
         for name, value in columns.items()
     )
-    return rows.select("*", F.inline_outer(F.array(F.struct(*fields))))
+    packed = rows.withColumn("_once", F.struct(*fields))
+    return packed.selectExpr("*", "inline_outer(array(_once))").drop("_once")
 
 
 def tidy(

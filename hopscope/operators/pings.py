@@ -20,13 +20,14 @@ from hopscope.operators.filters import at_probes
 from hopscope.operators.labels import with_step
 from hopscope.path import ALL_STEPS_MASK, HOP_COLUMNS, LINK, PATH_PROBES, PING, STEPS
 
+# Reports compare in this order. An array of numbers is cheaper to aggregate than a struct.
+_REPORT = "array(link, unix_micros(ingest_ts), epoch_ns, device_id)"
+_LINK, _EPOCH, _DEVICE = 0, 2, 3
+
 # Each tally is a minimum or a maximum, so partial tallies merge with the function that made them.
 # A step was seen on a single link if its least and greatest link are the same.
 _TALLIES = {
-    **{
-        f"first{n}": ("min", f"if(step = {n}, struct(link, ingest_ts, epoch_ns, device_id), null)")
-        for n in STEPS
-    },
+    **{f"first{n}": ("min", f"if(step = {n}, {_REPORT}, null)") for n in STEPS},
     **{f"link{n}": ("max", f"if(step = {n}, link, null)") for n in STEPS},
     "has_stray": ("max", "step is null"),
     "first_ns": ("min", "epoch_ns"),
@@ -54,11 +55,11 @@ def tallies() -> list[Column]:
 
 def hops_if_complete(tallied: DataFrame) -> DataFrame:
     """Keep the strictly complete pings, with their tallies turned into hops."""
-    single_links = " and ".join(f"first{n}.link = link{n}" for n in STEPS)
+    single_links = " and ".join(f"first{n}[{_LINK}] = link{n}" for n in STEPS)
     times = tallied.where(f"not has_stray and {single_links}").selectExpr(
         *(name for name in tallied.columns if name not in _TALLIES),
-        "first0.device_id",
-        *(f"first{n}.epoch_ns as e{n}" for n in STEPS),
+        f"first0[{_DEVICE}] as device_id",
+        *(f"first{n}[{_EPOCH}] as e{n}" for n in STEPS),
     )
     return to_hops(times)
 

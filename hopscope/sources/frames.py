@@ -12,19 +12,18 @@ from hopscope.operators.columns import with_columns_once
 from hopscope.sources.pcap import Damage, split_frames
 
 _ICMP, _TCP, _UDP = 1, 6, 17
-_IPV4_ETHERTYPE = "X'0800'"
-_GTP_PORT = f"X'{2152:04x}'"
-_GTP_DATA_MESSAGE = "X'ff'"
-_ECHO_TYPES = "(0, 8)"
+_IPV4_ETHERTYPE = 0x0800
+_GTP_PORT = 2152
+_GTP_DATA_MESSAGE = 255
+_ECHO_TYPES = (0, 8)
 _TCP_ACK_FLAG = 16
-_TCP_TIMESTAMP_OPTION = "X'080a'"
+_TCP_TIMESTAMP_KIND, _TCP_TIMESTAMP_BYTES = 8, 10
 
 
 def decode_captures(files: DataFrame, damage: Damage | None = None) -> DataFrame:
     """Turn capture files into packets: one row per frame, with the file's other columns."""
-    frames = split_frames(files, damage).selectExpr(
-        "*", f"if({_bytes('network_at - 2', 2)} = {_IPV4_ETHERTYPE}, network_at, null) as outer_at"
-    )
+    is_ipv4 = f"{_number('network_at - 2', 2)} = {_IPV4_ETHERTYPE}"
+    frames = split_frames(files, damage).selectExpr("*", f"if({is_ipv4}, network_at, null) outer_at")
     frames = _with_ipv4(frames, "outer")
     frames = _with_ipv4(_with_tunnel(frames), "inner")
     frames = _with_transport(frames)
@@ -33,113 +32,95 @@ def decode_captures(files: DataFrame, damage: Damage | None = None) -> DataFrame
     return with_columns_once(frames, fields).selectExpr(*kept, *fields)
 
 
-def _bytes(at: str, count: int) -> str:
-    return f"substring(record, {at} + 1, {count})"
-
+def _byte(at: str) -> str:
+    return f"(get(record, {at}) & 255)"
 
-def _unsigned(at: str, count: int = 1) -> str:
-    return f"cast(conv(hex({_bytes(at, count)}), 16, 10) as {'int' if count < 4 else 'bigint'})"
 
-
-def _little_endian_64(at: str) -> str:
-    swapped = ", ".join(_bytes(f"{at} + {index}", 1) for index in reversed(range(8)))
-    return f"try_cast(conv(hex(concat({swapped})), 16, 10) as bigint)"
+def _number(at: str, size: int, little_endian: bool = False) -> str:
+    """The integer in ``size`` bytes; null if any of them wasn't captured."""
+    places = range(size) if little_endian else reversed(range(size))
+    parts = (
+        f"shiftleft(get(record, {at} + {index}) & 255L, {8 * place})"
+        for index, place in enumerate(places)
+    )
+    return f"({' | '.join(parts)})"
 
 
 def _captured(end: str) -> str:
-    return f"{end} <= length(record)"
+    return f"{end} <= size(record)"
 
 
 def _with_ipv4(frames: DataFrame, layer: str) -> DataFrame:
-    """Read the IPv4 header at ``<layer>_at``. Only a first fragment has a protocol to go on to."""
-    at, first, end = f"{layer}_at", f"{layer}_first", f"{layer}_end"
-    header_end = f"{at} + ({first} & 15) * 4"
-    valid = f"{first} between {0x45} and {0x4F} and {_captured(header_end)}"
-    first_fragment = f"({_unsigned(f'{at} + 6', 2)} & {0x1FFF}) = 0"
-    return (
-        frames.selectExpr("*", f"{_unsigned(at)} as {first}")
-        .selectExpr("*", f"if({valid}, {header_end}, null) as {end}")
-        .selectExpr(
-            "*",
-            f"if({end} is not null, {_unsigned(f'{at} + 12', 4)}, null) as {layer}_src",
-            f"if({end} is not null, {_unsigned(f'{at} + 16', 4)}, null) as {layer}_dst",
-            f"if({end} is not null and {first_fragment}, {_unsigned(f'{at} + 9')}, null)"
-            f" as {layer}_protocol",
-        )
+    """Find the end of the IPv4 header at ``<layer>_at``, and in a first fragment its protocol."""
+    at, end = f"{layer}_at", f"{layer}_end"
+    header_end = f"{at} + ({_byte(at)} & 15) * 4"
+    valid = f"{_byte(at)} between {0x45} and {0x4F} and {_captured(header_end)}"
+    goes_on = f"{end} is not null and ({_number(f'{at} + 6', 2)} & {0x1FFF}) = 0"
+    return frames.selectExpr("*", f"if({valid}, {header_end}, null) as {end}").selectExpr(
+        "*", f"if({goes_on}, {_byte(f'{at} + 9')}, null) as {layer}_protocol"
     )
 
 
 def _with_tunnel(frames: DataFrame) -> DataFrame:
     """Find ``inner_at``, the start of the packet inside a GTP-U data message."""
     is_data_message = f"""outer_protocol = {_UDP}
-        and {_GTP_PORT} in ({_bytes("outer_end", 2)}, {_bytes("outer_end + 2", 2)})
-        and {_bytes("outer_end + 9", 1)} = {_GTP_DATA_MESSAGE}"""
+        and {_GTP_PORT} in ({_number("outer_end", 2)}, {_number("outer_end + 2", 2)})
+        and {_byte("outer_end + 9")} = {_GTP_DATA_MESSAGE}"""
     # An extension starts with its length in words and ends with the type of the next, or with 0.
     past_extensions = f"""aggregate(
-        sequence(0, (length(record) - gtp_at) div 4),
+        sequence(0, (size(record) - gtp_at) div 4),
         gtp_at + 12,
-        (next, turn) -> if(
-            {_bytes("next - 1", 1)} = X'00', next, next + 4 * nullif({_unsigned("next")}, 0)))"""
+        (next, turn) -> if({_byte("next - 1")} = 0, next, next + 4 * nullif({_byte("next")}, 0)))"""
     inner_at = f"""case
-        when shiftright(gtp_flags, 5) != 1 then null
+        when gtp_flags is null or shiftright(gtp_flags, 5) != 1 then null
         when (gtp_flags & 4) != 0 then {past_extensions}
         when (gtp_flags & 3) != 0 then gtp_at + 12
         else gtp_at + 8 end"""
     return (
         frames.selectExpr("*", f"if({is_data_message}, outer_end + 8, null) as gtp_at")
-        .selectExpr("*", f"{_unsigned('gtp_at')} as gtp_flags")
+        .selectExpr("*", f"{_byte('gtp_at')} as gtp_flags")
         .selectExpr("*", f"{inner_at} as inner_at")
     )
 
 
 def _with_transport(frames: DataFrame) -> DataFrame:
-    """Find the ICMP or TCP header of the innermost packet, and the timestamps that they carry."""
-    at = "coalesce(inner_end, outer_end)"
-    protocol = "if(inner_end is null, outer_protocol, inner_protocol)"
-    seconds, micros = _little_endian_64("echo_at + 8"), _little_endian_64("echo_at + 16")
-    # Options are a single padding byte 1, the end mark 0, or a kind followed by a length.
-    timestamp_option = f"""aggregate(
-        sequence(tcp_at + 30, tcp_end),
-        tcp_at + 20,
-        (next, turn) -> case
-            when next + 10 > tcp_end then null
-            when {_bytes("next", 2)} = {_TCP_TIMESTAMP_OPTION} then next
-            when {_bytes("next", 1)} = X'01' then next + 1
-            when {_bytes("next", 1)} != X'00' and {_unsigned("next + 1")} >= 2
-                then next + {_unsigned("next + 1")} end)"""
+    """Find the ICMP or TCP header of the innermost packet, and the time in a ping's payload."""
+    is_icmp = f"transport = {_ICMP} and {_captured('transport_at + 8')}"
+    tcp_end = f"transport_at + shiftright({_byte('transport_at + 12')}, 4) * 4"
+    is_tcp = f"tcp_end >= transport_at + 20 and {_captured('tcp_end')}"
+    seconds, micros = (_number(f"echo_at + {at}", 8, little_endian=True) for at in (8, 16))
+    can_be_time = f"payload_seconds between 0 and {2**40} and payload_micros between 0 and {2**60}"
+    payload_us = f"payload_seconds * {US_PER_SECOND} + payload_micros"
     return (
-        frames.selectExpr("*", f"{at} as transport_at", f"{protocol} as transport")
-        .selectExpr(
+        frames.selectExpr(
             "*",
-            f"if(transport = {_ICMP} and {_captured('transport_at + 8')},"
-            f" {_unsigned('transport_at')}, null) as message_type",
-            f"if(transport = {_TCP},"
-            f" transport_at + shiftright({_unsigned('transport_at + 12')}, 4) * 4, null) tcp_end",
+            "nvl(inner_end, outer_end) as transport_at",
+            "if(inner_end is null, outer_protocol, inner_protocol) as transport",
         )
         .selectExpr(
             "*",
-            f"if(message_type in {_ECHO_TYPES}, transport_at, null) as echo_at",
-            f"if(tcp_end >= transport_at + 20 and {_captured('tcp_end')}, transport_at, null)"
-            " as tcp_at",
+            f"if({is_icmp}, {_byte('transport_at')}, null) as message_type",
+            f"if(transport = {_TCP}, {tcp_end}, null) as tcp_end",
         )
         .selectExpr(
             "*",
-            f"if({_captured('echo_at + 24')},"
-            f" try_add(try_multiply({seconds}, {US_PER_SECOND}), {micros}), null) as payload_us",
-            f"if(tcp_end >= tcp_at + 30, {timestamp_option}, null) as option_at",
+            f"if(message_type in {_ECHO_TYPES}, transport_at, null) as echo_at",
+            f"if({is_tcp}, transport_at, null) as tcp_at",
         )
+        .selectExpr("*", f"{seconds} as payload_seconds", f"{micros} as payload_micros")
+        .selectExpr("*", f"if({can_be_time}, {payload_us}, null) as payload_us")
     )
 
 
-def _dotted(address: str) -> str:
-    octets = (f"string(shiftright({address}, {shift}) & 255)" for shift in (24, 16, 8, 0))
+def _dotted(at: str) -> str:
+    octets = (f"string({_byte(f'{at} + {index}')})" for index in range(4))
     return f"concat_ws('.', {', '.join(octets)})"
 
 
 def _ip_layers() -> str:
     outer, inner = (
-        f"struct({_dotted(f'{layer}_src')} as src, {_dotted(f'{layer}_dst')} as dst)"
-        for layer in ("outer", "inner")
+        f"struct({_dotted(f'{at} + 12')} as src, {_dotted(f'{at} + 16')} as dst)"
+        for at in ("outer_at", "inner_at")
     )
     return f"""case
         when inner_end is not null then array({outer}, {inner})
@@ -147,21 +128,32 @@ def _ip_layers() -> str:
 
 
 def _icmp_fields() -> dict[str, str]:
-    # Not every ping tool puts a time in the payload, so only a plausible one is believed.
-    distance_ns = f"abs(try_multiply(payload_us, {NS_PER_US}) - epoch_ns)"
-    plausible = f"{distance_ns} <= {US_PER_DAY * NS_PER_US}"
+    # Not every ping tool puts a time in the payload, so only one within a day is believed.
+    earliest = f"(epoch_ns + {NS_PER_US - 1}) div {NS_PER_US} - {US_PER_DAY}"
+    latest = f"epoch_ns div {NS_PER_US} + {US_PER_DAY}"
+    plausible = f"payload_us between {earliest} and {latest}"
     return {
         "icmp_type": "message_type",
-        "icmp_id": _unsigned("echo_at + 4", 2),
-        "icmp_seq": _unsigned("echo_at + 6", 2),
+        "icmp_id": f"int({_number('echo_at + 4', 2)})",
+        "icmp_seq": f"int({_number('echo_at + 6', 2)})",
         "data_time": f"if({plausible}, timestamp_micros(payload_us), null)",
     }
 
 
 def _tcp_fields() -> dict[str, str]:
-    acknowledges = f"({_unsigned('tcp_at + 13')} & {_TCP_ACK_FLAG}) != 0"
+    acknowledges = f"({_byte('tcp_at + 13')} & {_TCP_ACK_FLAG}) != 0"
+    # An option is the padding byte 1, the end mark 0, or a kind followed by a length.
+    kind, length = _byte("next"), _byte("next + 1")
+    timestamp = f"""aggregate(
+        sequence(tcp_at + 20, tcp_end - {_TCP_TIMESTAMP_BYTES}),
+        tcp_at + 20,
+        (next, turn) -> case
+            when {kind} = {_TCP_TIMESTAMP_KIND} and {length} = {_TCP_TIMESTAMP_BYTES} then next
+            when {kind} = 1 then next + 1
+            when {kind} != 0 and {length} >= 2 then next + {length} end,
+        found -> if(found + {_TCP_TIMESTAMP_BYTES} <= tcp_end, {_number("found + 2", 4)}, null))"""
     return {
-        "tcp_seq": _unsigned("tcp_at + 4", 4),
-        "tcp_ack": f"if({acknowledges}, {_unsigned('tcp_at + 8', 4)}, null)",
-        "tcp_tsval": _unsigned("option_at + 2", 4),
+        "tcp_seq": _number("tcp_at + 4", 4),
+        "tcp_ack": f"if({acknowledges}, {_number('tcp_at + 8', 4)}, null)",
+        "tcp_tsval": timestamp,
     }

@@ -7,8 +7,9 @@ on Arrow batches, in parallel over files; the frames are then decoded by Spark.
 import logging
 import struct
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -37,12 +38,13 @@ _RECORD_HEADER_BYTES = 16
 
 
 class _Capture(NamedTuple):
-    """A file's whole records. ``bounds`` holds the start of each, and the end of the last."""
+    """A file's whole records, end to end, with the size and the time of each."""
 
     status: str
     link_bytes: int = 0
-    bounds: np.ndarray = np.zeros(1, np.int32)
-    epoch_ns: np.ndarray = np.zeros(0, np.int64)
+    records: bytes = b""
+    sizes: Sequence[int] = ()
+    epoch_ns: Sequence[int] = ()
     short_frames: int = 0
 
 
@@ -53,11 +55,12 @@ class Damage:
         kinds = ("empty", "bad_header", "bad_link", "cut_off", "short_frames")
         self._counters = {kind: spark.sparkContext.accumulator(0) for kind in kinds}
 
-    def note(self, capture: _Capture) -> None:
-        """Count what is wrong with one file."""
-        if capture.status != "ok":
-            self._counters[capture.status].add(1)
-        self._counters["short_frames"].add(capture.short_frames)
+    def note(self, captures: Sequence[_Capture]) -> None:
+        """Count what is wrong with some files."""
+        for capture in captures:
+            if capture.status != "ok":
+                self._counters[capture.status].add(1)
+            self._counters["short_frames"].add(capture.short_frames)
 
     def counts(self) -> dict[str, int]:
         """The files of each bad status, and the frames that were captured short."""
@@ -74,8 +77,9 @@ def split_frames(files: DataFrame, damage: Damage | None = None) -> DataFrame:
 
     Adds ``frame_no``, ``epoch_ns``, the ``record`` itself and ``network_at``, the offset at which
     its link header ends. A broken file gives no rows, and a cut-off record ends its file.
+    ``record`` is an array of bytes, as Spark can get a number out of binary data only through text.
     """
-    added = "frame_no bigint, epoch_ns bigint, network_at int, record binary"
+    added = "frame_no bigint, epoch_ns bigint, network_at int, record array<tinyint>"
     return files.mapInArrow(partial(_frame_batches, damage=damage), _schema(files, added))
 
 
@@ -95,52 +99,48 @@ def _walk(content: bytes | None) -> _Capture:
     if len(content) < _FILE_HEADER_BYTES or content[:4] not in _MAGIC_NUMBERS:
         return _Capture("bad_header")
     order, tick_ns = _MAGIC_NUMBERS[content[:4]]
-    word_at = struct.Struct(f"{order}I").unpack_from
-    link_bytes = _LINK_HEADER_BYTES.get(word_at(content, 20)[0])
-    if link_bytes is None:
+    (link_type,) = struct.unpack_from(f"{order}I", content, _FILE_HEADER_BYTES - 4)
+    if link_type not in _LINK_HEADER_BYTES:
         return _Capture("bad_link")
 
-    size, at = len(content), _FILE_HEADER_BYTES
-    ends = [at]
-    while at + _RECORD_HEADER_BYTES <= size:
-        at += _RECORD_HEADER_BYTES + word_at(content, at + 8)[0]
-        if at <= size:
-            ends.append(at)
-
-    bounds = np.array(ends, np.int32)
-    headers = np.frombuffer(content, np.uint8)[bounds[:-1, None] + np.arange(_RECORD_HEADER_BYTES)]
-    seconds, ticks, captured, original = headers.view(f"{order}u4").astype(np.int64).T
-    return _Capture(
-        "ok" if ends[-1] == size else "cut_off",
-        link_bytes,
-        bounds,
-        seconds * 10**9 + ticks * tick_ns,
-        int((captured < original).sum()),
-    )
+    header_at = struct.Struct(f"{order}4I").unpack_from
+    sizes, epoch_ns, short_frames = [], [], 0
+    at, end = _FILE_HEADER_BYTES, len(content)
+    while at + _RECORD_HEADER_BYTES <= end:
+        seconds, ticks, captured, original = header_at(content, at)
+        size = _RECORD_HEADER_BYTES + captured
+        if at + size > end:
+            break
+        sizes.append(size)
+        epoch_ns.append(seconds * 10**9 + ticks * tick_ns)
+        short_frames += captured < original
+        at += size
+
+    status = "ok" if at == end else "cut_off"
+    records = content[_FILE_HEADER_BYTES:at]
+    return _Capture(status, _LINK_HEADER_BYTES[link_type], records, sizes, epoch_ns, short_frames)
 
 
 def _frame_batches(
     batches: Iterator[pa.RecordBatch], damage: Damage | None
 ) -> Iterator[pa.RecordBatch]:
     for files in batches:
-        tags = files.drop_columns("content")
-        for index, cell in enumerate(files["content"]):
-            content = cell.as_py()
-            capture = _walk(content)
-            if damage:
-                damage.note(capture)
-            count = len(capture.epoch_ns)
-            if count:
-                buffers = [None, pa.py_buffer(capture.bounds), pa.py_buffer(content)]
-                yield _extend(
-                    tags.take(np.full(count, index)),
-                    frame_no=pa.array(np.arange(1, count + 1)),
-                    epoch_ns=pa.array(capture.epoch_ns),
-                    network_at=pa.array(
-                        np.full(count, _RECORD_HEADER_BYTES + capture.link_bytes, np.int32)
-                    ),
-                    record=pa.Array.from_buffers(pa.binary(), count, buffers),
-                )
+        captures = [_walk(cell.as_py()) for cell in files["content"]]
+        if damage:
+            damage.note(captures)
+        counts = np.array([len(capture.sizes) for capture in captures], np.int64)
+        file_of = np.repeat(np.arange(len(captures)), counts)
+        bounds = np.cumsum([0, *chain.from_iterable(capture.sizes for capture in captures)])
+        octets = np.frombuffer(b"".join(capture.records for capture in captures), np.int8)
+        link_bytes = np.array([capture.link_bytes for capture in captures], np.int32)
+        times = chain.from_iterable(capture.epoch_ns for capture in captures)
+        yield _extend(
+            files.drop_columns("content").take(file_of),
+            frame_no=pa.array(np.arange(1, len(bounds)) - (counts.cumsum() - counts)[file_of]),
+            epoch_ns=pa.array(np.fromiter(times, np.int64)),
+            network_at=pa.array(_RECORD_HEADER_BYTES + link_bytes[file_of]),
+            record=pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), octets),
+        )
 
 
 def _inspection_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,8 +152,8 @@ def _inspection_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
             status=pa.array([capture.status for capture in captures], pa.string()),
             frames=pa.array([len(ns) for ns in times], pa.int64()),
             short_frames=pa.array([capture.short_frames for capture in captures], pa.int64()),
-            first_ns=pa.array([ns.min() if len(ns) else None for ns in times], pa.int64()),
-            last_ns=pa.array([ns.max() if len(ns) else None for ns in times], pa.int64()),
+            first_ns=pa.array([min(ns, default=None) for ns in times], pa.int64()),
+            last_ns=pa.array([max(ns, default=None) for ns in times], pa.int64()),
         )
 
 

@@ -23,6 +23,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hopscope.functions.times import to_ns
 from hopscope.session import materialize, new_folder, preferring
 from hopscope.sources.files import Folder
 from hopscope.sources.tables import TableSpec, ddl
@@ -97,14 +98,19 @@ class Table:
         """Whether ``batch`` is stored already."""
         return self._current().holds(batch)
 
-    def last_batch(self, job: str) -> int | None:
-        """The number of the last batch that ``job`` stored."""
-        return self._current().batches.get(job)
-
     def read(self) -> DataFrame:
         """The rows stored at this moment. Later changes don't affect the DataFrame."""
         return self._scan(self._current().folders)
 
+    def newest_ns(self) -> int | None:
+        """The latest time that a row is dated by, to the microsecond. Reads only the last date."""
+        version = self._current()
+        if not version.folders:
+            return None
+        last = max(self._partition(folder).event_date for folder in version.folders)
+        rows = self._scan(self._choose(version, lambda part: part.event_date == last)[0])
+        return rows.agg(to_ns(F.max(self.spec.instant(self.spec.dated_by)))).first()[0]
+
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add ``rows``, unless they are a ``batch`` that is stored already."""
         version = self._current()

@@ -8,7 +8,6 @@ open. Leave it off if more of their sightings may come.
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hopscope import defaults
 from hopscope.functions.times import moment, nanoseconds
@@ -53,7 +52,7 @@ def stream_segments(
     def write(pings: DataFrame, batch: Batch) -> None:
         stored.append(with_start_text(clock.correct_by_device(pings, offsets), zone), batch)
 
-    run_on_pings(job, data_dir, hops_if_complete, write, max_files=max_files, close=close)
+    run_on_pings(job, data_dir, _complete, write, max_files=max_files, close=close)
     return stored.read().select(*PING, *TIMES, *CORRECTION)
 
 
@@ -85,7 +84,7 @@ def stream_live_correction(
 
     try:
         job = StreamJob(store, "segments", every)
-        run_on_pings(job, data_dir, hops_if_complete, write, max_files=max_files, close=close)
+        run_on_pings(job, data_dir, _complete, write, max_files=max_files, close=close)
         if every is None:
             collector.awaitTermination()
     finally:
@@ -105,11 +104,7 @@ def stream_rejects(
     """Quarantine each ping that is incomplete once no on-time sighting can still join it."""
     job = StreamJob(Store(spark, store_dir), "rejects", every)
     stored = job.store.table(REJECTS)
-
-    def incomplete(pings: DataFrame) -> DataFrame:
-        return with_reason_if_incomplete(pings).select(*REJECTS.columns)
-
-    run_on_pings(job, data_dir, incomplete, stored.append, max_files=max_files, close=close)
+    run_on_pings(job, data_dir, _incomplete, stored.append, max_files=max_files, close=close)
     return stored.read().select(*PING, "first_ns", "sightings", "step_mask", "reason")
 
 
@@ -134,22 +129,31 @@ def stream_bucket_stats(
     pings, stats = job.store.table(BUCKET_PINGS), job.store.table(BUCKET_STATS)
     length = nanoseconds(bucket)
 
-    def describe(from_ns: int, until_ns: int) -> None:
-        published_ns = stats.read().agg(F.unix_micros(F.max("bucket")) * 1000).first()[0]
-        if published_ns is not None:
-            from_ns = min(from_ns, published_ns + length)
-            until_ns = max(until_ns, published_ns + length)
-        start, end = (moment(ns - ns % length) for ns in (from_ns, until_ns))
-        due = in_range(pings.read(), "start_ns", published_ns and start, end, include_end=False)
-        stats.upsert(bucket_stats(due, bucket, HOPS), ["bucket", "hop"])
+    def publish(changed_ns: int, until_ns: int) -> None:
+        """Describe the buckets that end by ``until_ns`` and are new or hold ``changed_ns``."""
+        start_ns, end_ns = None, until_ns - until_ns % length
+        if (newest_ns := stats.newest_ns()) is not None:
+            start_ns = min(newest_ns + length, changed_ns - changed_ns % length)
+            end_ns = max(newest_ns + length, end_ns)
+        if start_ns != end_ns:
+            start = None if start_ns is None else moment(start_ns)
+            due = in_range(pings.read(), "start_ns", start, moment(end_ns), include_end=False)
+            stats.upsert(bucket_stats(due, bucket, HOPS), ["bucket", "hop"])
 
     def write(finished: DataFrame, batch: Batch) -> None:
         pings.append(finished, batch)
         first_ns, last_ns = finished.selectExpr("min(start_ns)", "max(start_ns)").first()
-        describe(first_ns, last_ns - nanoseconds(_SETTLING_TIME))
+        publish(first_ns, last_ns - nanoseconds(_SETTLING_TIME))
 
-    run_on_pings(job, data_dir, hops_if_complete, write, max_files=max_files, close=close)
-    last_ns = pings.read().agg(F.max("start_ns")).first()[0]
-    if close and every is None and last_ns is not None:
-        describe(last_ns, last_ns + length)
+    run_on_pings(job, data_dir, _complete, write, max_files=max_files, close=close)
+    if close and every is None and (last_ns := pings.newest_ns()) is not None:
+        publish(last_ns + length, last_ns + length)
     return stats.read().select(*BUCKET_STATS.columns)
+
+
+def _complete(pings: DataFrame) -> DataFrame:
+    return hops_if_complete(pings).select(*PING, "device_id", "end_ns", *TIMES)
+
+
+def _incomplete(pings: DataFrame) -> DataFrame:
+    return with_reason_if_incomplete(pings).select(*REJECTS.columns)

@@ -67,9 +67,10 @@ def closed_pings(
             F.expr(f"{AT_ALL_PROBES} as at_all_probes"),
             F.expr("size(collect_set(link)) as sightings"),
             F.expr("size(collect_set(if(step is null, link, null))) as strays"),
+            F.expr("bool_or(link is not null) as is_ping"),
         )
-        .where("sightings > 0")
-        .drop("session_window")
+        .where("is_ping")
+        .drop("session_window", "is_ping")
     )
 
 
