@@ -30,10 +30,11 @@ def latest_samples(samples: DataFrame) -> DataFrame:
     return samples.groupBy(*SAMPLE_KEY).agg(latest).select(*SAMPLE_KEY, "latest.*")
 
 
-def median_offsets(offsets: DataFrame) -> DataFrame:
-    """Each device's median ``offset_ns``, and the number of ``offset_samples`` behind it."""
+def median_offsets(offsets: DataFrame, *, reused: bool = False) -> DataFrame:
+    """A lookup of each device's median ``offset_ns`` and its number of ``offset_samples``."""
     medians = exact_median(offsets, ["device_id"], "offset_ns")
-    return medians.selectExpr("device_id", "samples as offset_samples", "median as offset_ns")
+    medians = medians.selectExpr("device_id", "samples as offset_samples", "median as offset_ns")
+    return as_lookup(medians, reused=reused)
 
 
 def correct_by_device(pings: DataFrame, medians: DataFrame) -> DataFrame:
@@ -43,7 +44,7 @@ def correct_by_device(pings: DataFrame, medians: DataFrame) -> DataFrame:
 
 def correct_by_median(pings: DataFrame, offsets: DataFrame) -> DataFrame:
     """Correct each ping by the median of all its device's samples, or by 0 without any."""
-    return correct_by_device(pings, as_lookup(median_offsets(offsets)))
+    return correct_by_device(pings, median_offsets(offsets))
 
 
 def correct_by_run(pings: DataFrame, offsets: DataFrame) -> DataFrame:

@@ -91,7 +91,7 @@ def polish_effects(archive: DataFrame, runs: DataFrame, sweeps: int) -> DataFram
     def effects(rows: DataFrame, key: str, other_effect: str, name: str) -> DataFrame:
         rest = rows.selectExpr(key, "count", f"value - {other_effect} as rest")
         medians = exact_median(rest, [key], "rest", weight="count", hot=hot[key])
-        return as_lookup(medians.selectExpr(key, f"median as {name}"))
+        return as_lookup(medians.selectExpr(key, f"median as {name}"), reused=True)
 
     with_devices = centred.withColumn("device_effect_ns", F.lit(0.0))
     for _ in range(sweeps):

@@ -20,7 +20,7 @@ def with_row_number(
     rows: DataFrame, keys: Sequence[str], order: Order, name: str, *, hot: bool | None = None
 ) -> DataFrame:
     """Number each group's rows from 1 by ``order``; equal rows take consecutive numbers."""
-    if not (has_hot_group(rows, keys) if hot is None else hot):
+    if not has_hot_group(rows, keys, hot):
         number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
         return rows.withColumn(name, number.cast("bigint"))
 
@@ -47,7 +47,7 @@ def with_previous(
 ) -> DataFrame:
     """Add the last non-null value of ``column`` among the earlier rows of each row's group."""
     latest = F.last(column, ignorenulls=True)
-    if not (has_hot_group(rows, keys) if hot is None else hot):
+    if not has_hot_group(rows, keys, hot):
         return rows.withColumn(name, latest.over(_earlier(keys, order)))
 
     piece = [*keys, "_slice"]

@@ -63,9 +63,7 @@ def exact_quantiles(
     rows = rows.where(f"{value} is not null").selectExpr("*", f"bigint({weight or 1}) as _weight")
     picks = [F.expr("max(_samples) as samples")]
     picks += [F.expr(f"{wanted.aggregate(value)} as {name}") for name, wanted in quantiles.items()]
-    if hot is None:
-        hot = has_hot_group(rows, keys)
-    if not hot:
+    if not has_hot_group(rows, keys, hot):
         return _rank_all(rows, keys, value).groupBy(*keys).agg(*picks, *also)
     picked = _rank_near(rows, keys, value, list(quantiles.values())).groupBy(*keys).agg(*picks)
     if not also:

@@ -11,18 +11,39 @@ from pyspark.sql import functions as F
 
 from hopscope.session import materialize
 
+SMALL_INPUT_BYTES = "spark.hopscope.smallInputBytes"
 MAX_GROUP_ROWS = "spark.hopscope.maxGroupRows"
 MAX_BROADCAST_ROWS = "spark.hopscope.maxBroadcastRows"
 
-_DEFAULT_LIMITS = {MAX_GROUP_ROWS: 100_000, MAX_BROADCAST_ROWS: 500_000}
+_DEFAULT_LIMITS = {SMALL_INPUT_BYTES: 8 << 20, MAX_GROUP_ROWS: 100_000, MAX_BROADCAST_ROWS: 500_000}
 
 
 def _limit(rows: DataFrame, setting: str) -> int:
     return int(rows.sparkSession.conf.get(setting, str(_DEFAULT_LIMITS[setting])))
 
 
-def has_hot_group(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether some group has more rows than one task should be given. Reads only the keys."""
+def has_small_input(rows: DataFrame) -> bool:
+    """Whether all that ``rows`` are computed from is a fraction of one task's usual input.
+
+    This is known from file sizes, and spares a short poll or refresh the jobs that count rows.
+    """
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(int(str(inputs.apply(n).stats().sizeInBytes())) for n in range(inputs.size()))
+    return size < _limit(rows, SMALL_INPUT_BYTES)
+
+
+def has_hot_group(rows: DataFrame, keys: Sequence[str], known: bool | None = None) -> bool:
+    """Whether some group may have more rows than one task should be given.
+
+    Unless the answer is ``known`` or the input is small, the rows are counted per key. Without
+    keys the one group is the whole table, which is always treated as hot.
+    """
+    if not keys:
+        return True
+    if has_small_input(rows):
+        return False
+    if known is not None:
+        return known
     sizes = rows.groupBy(*keys).agg(F.expr("count(*) as _rows"))
     return not sizes.where(f"_rows > {_limit(rows, MAX_GROUP_ROWS)}").isEmpty()
 
@@ -33,13 +54,16 @@ def sized_for_join(summary: DataFrame, row_count: int) -> DataFrame:
     return summary.hint("broadcast" if small else "merge")
 
 
-def as_lookup(summary: DataFrame) -> DataFrame:
+def as_lookup(summary: DataFrame, *, reused: bool = False) -> DataFrame:
     """Prepare a computed table, such as one row per device, for joins onto far larger ones.
 
     It is materialized and counted, and broadcast only if the count allows. Beyond that the join
     shuffles, and adaptive execution splits hot keys, which it could not do if the aggregation
-    that made the summary were still part of the join's stage.
+    that made the summary were still part of the join's stage. A summary of a small input needs
+    none of this, unless it is ``reused`` by several actions.
     """
+    if not reused and has_small_input(summary):
+        return summary.hint("broadcast")
     summary = materialize(summary)
     return sized_for_join(summary, summary.count())
 

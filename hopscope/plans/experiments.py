@@ -80,10 +80,9 @@ def experiment_breakdown(
     if experiment is not None:
         logs, rtts = (rows.where(F.col("experiment") == experiment) for rows in (logs, rtts))
     replies = materialize(parse_ping_logs(logs))
+    counts = experiments.role_counts(replies, rtts)
     verdicts = as_lookup(
-        experiments.role_counts(replies, rtts).selectExpr(
-            "experiment", "device_rows = joined_rows as counts_match"
-        )
+        counts.selectExpr("experiment", "device_rows = joined_rows as counts_match"), reused=True
     )
     if mismatched := verdicts.where("not counts_match").count():
         _log.warning("device and probe counts differ in %d experiments", mismatched)

@@ -23,7 +23,6 @@ from hopscope.operators.pings import (
     on_path,
     to_hops,
 )
-from hopscope.operators.skew import as_lookup
 from hopscope.path import HOP_COLUMNS, PING
 from hopscope.plans.captures import captured_sightings
 from hopscope.sources.readers import read_files, read_parquet, read_probe_tables, read_table
@@ -145,7 +144,7 @@ def segments_incremental(
     store = Store(spark, store_dir)
     segments, rejects = store.table(SEGMENTS), store.table(REJECTS)
     sightings, topology = _inputs(spark, data_dir)
-    offsets = as_lookup(clock.median_offsets(read_table(spark, data_dir, CLOCK_OFFSETS)))
+    offsets = clock.median_offsets(read_table(spark, data_dir, CLOCK_OFFSETS), reused=True)
 
     def decisions() -> DataFrame:
         stored = segments.read().selectExpr(*PING, "'stored' status", "poll", "start_ns", "rtt_ns")

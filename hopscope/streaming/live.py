@@ -15,7 +15,7 @@ from hopscope.operators import clock
 from hopscope.operators.filters import in_range
 from hopscope.operators.pings import hops_if_complete, with_reason_if_incomplete
 from hopscope.operators.reports import bucket_stats
-from hopscope.operators.skew import as_lookup, attach
+from hopscope.operators.skew import attach
 from hopscope.path import HOPS, PING
 from hopscope.plans.segments import CORRECTION, TIMES, with_start_text
 from hopscope.sources.readers import read_table, seeded_table
@@ -47,7 +47,7 @@ def stream_segments(
     """
     job = StreamJob(Store(spark, store_dir), "segments", every)
     stored = job.store.table(SEGMENTS)
-    offsets = as_lookup(clock.median_offsets(read_table(spark, data_dir, CLOCK_OFFSETS)))
+    offsets = clock.median_offsets(read_table(spark, data_dir, CLOCK_OFFSETS), reused=True)
 
     def write(pings: DataFrame, batch: Batch) -> None:
         stored.append(with_start_text(clock.correct_by_device(pings, offsets), zone), batch)
