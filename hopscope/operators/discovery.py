@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hopscope.operators.pings import on_path
 from hopscope.operators.skew import attach, sized_for_join
 from hopscope.path import HOPS, LINK, PATH_PROBES, PING, STEP_DIRECTIONS, STEP_PROBES, STEPS
-from hopscope.session import materialize
+from hopscope.session import materialize, write_through
 
 
 def address_networks(sightings: DataFrame) -> DataFrame:
@@ -51,7 +51,7 @@ def with_component(nodes: DataFrame, links: DataFrame, column: str = "address")
             break
         merges = sized_for_join(merges, merge_count)
         nodes = _follow(nodes, "component", merges)
-        links = materialize(
+        links = write_through(
             _follow(_follow(links, "a", merges), "b", merges)
             .where("a != b")
             .selectExpr("least(a, b) as a", "greatest(a, b) as b")

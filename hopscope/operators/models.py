@@ -91,7 +91,7 @@ def with_regime(profiles: DataFrame, regimes: int, seeds: Sequence[int] = (1, 2,
     """
     logarithms = F.array(*(F.log(f"{name}_ms") for name in STRETCHES))
     points = materialize(profiles.withColumn("features", array_to_vector(logarithms)))
-    if points.isEmpty():
+    if points.select("features").distinct().limit(2).count() < 2:
         return points.selectExpr(*profiles.columns, "0 as regime")
 
     kmeans = KMeans(k=regimes, initSteps=regimes, tol=0.0, maxIter=_MAX_KMEANS_ITERATIONS)

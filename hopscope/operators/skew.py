@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hopscope.session import materialize
+from hopscope.session import materialize, write_through
 
 SMALL_INPUT_BYTES = "spark.hopscope.smallInputBytes"
 MAX_GROUP_ROWS = "spark.hopscope.maxGroupRows"
@@ -60,11 +60,11 @@ def as_lookup(summary: DataFrame, *, reused: bool = False) -> DataFrame:
     It is materialized and counted, and broadcast only if the count allows. Beyond that the join
     shuffles, and adaptive execution splits hot keys, which it could not do if the aggregation
     that made the summary were still part of the join's stage. A summary of a small input needs
-    none of this, unless it is ``reused`` by several actions.
+    none of this, unless it is ``reused``, by several actions or by the passes of a loop.
     """
     if not reused and has_small_input(summary):
         return summary.hint("broadcast")
-    summary = materialize(summary)
+    summary = write_through(summary) if reused else materialize(summary)
     return sized_for_join(summary, summary.count())
 
 

@@ -23,7 +23,8 @@ FROM parts"""
 
 SERIAL_DATES = """
 SELECT run_id, CASE WHEN ended_serial BETWEEN -50000 AND 100000
-    THEN TIMESTAMP '1899-12-30' + to_seconds(floor(round(ended_serial * 86400e6) / 1e6))
+    THEN TIMESTAMP '1899-12-30' + to_days(trunc(ended_serial)::INT)
+        + to_seconds(floor(round((ended_serial - trunc(ended_serial)) * 86400e6) / 1e6))
     END AS ended_local
 FROM ping_runs"""
 

@@ -78,6 +78,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def write_through(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but as a Parquet table, for the state of a loop.
+
+    A checkpoint inherits its plan's size estimate. Joins multiply those estimates, so over many
+    passes they grow into numbers that take longer to compute than the query.
+    """
+    path = new_folder(rows.sparkSession, "state")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def side_by_side(
     spark: SparkSession, action: Callable[[Item], Result], items: Sequence[Item]
 ) -> list[Result]:

@@ -170,5 +170,5 @@ def stream_probe_liveness(
 
     arriving = stream_table(spark, data_dir, ICMP_OBSERVATIONS, max_files)
     totals = probe_status(arriving, defaults.LATENESS)
-    StreamJob(store, "probe_status", every).run(totals, write, output_mode="update", cache=True)
+    StreamJob(store, "probe_status", every).run(totals, write, output_mode="update", stateful=True)
     return stored.read().withColumn("live", F.col("last_ingest_ts") >= F.lit(as_of - silence))

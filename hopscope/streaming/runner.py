@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from hopscope.session import preferring
+from hopscope.session import materialize, preferring
 from hopscope.sources.store import Batch, Store
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
@@ -48,12 +48,12 @@ class StreamJob:
         write: Callable[[DataFrame, Batch], None],
         *,
         output_mode: str = "append",
-        cache: bool = False,
+        stateful: bool = False,
     ) -> StreamingQuery:
         """Start calling ``write`` with each micro-batch.
 
-        With ``cache`` a batch is computed in full, once, and skipped if it is empty. Stateful
-        streams need that, as their state only advances for the partitions that are computed.
+        The batches of a ``stateful`` stream are materialized first, and skipped if empty. State
+        advances as a batch is computed, so that must happen once and for every partition.
         """
         adaptive = self.store.spark.conf.get(_ADAPTIVE)
 
@@ -61,14 +61,16 @@ class StreamJob:
             spark = rows.sparkSession
             # Numbers restart with a new checkpoint, which also has a new id.
             checkpoint_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+            if stateful:
+                rows = materialize(rows)
+                if rows.isEmpty():
+                    return
             # A stream turns adaptive execution off, but the batch queries in `write` rely on it.
             in_stream = spark.conf.get(_ADAPTIVE)
             spark.conf.set(_ADAPTIVE, adaptive)
             try:
-                if not cache or rows.persist().count():
-                    write(rows, Batch(f"{self.name}/{checkpoint_id}", number))
+                write(rows, Batch(f"{self.name}/{checkpoint_id}", number))
             finally:
-                rows.unpersist()
                 spark.conf.set(_ADAPTIVE, in_stream)
 
         writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch)

@@ -98,11 +98,11 @@ def run_on_pings(
     if close and job.every is None:
         if max_files:
             # The heartbeat must not overtake files that wait for a later micro-batch.
-            job.run(pings, write, cache=True)
+            job.run(pings, write, stateful=True)
         beat = to_ns(F.max("ingest_ts")) + nanoseconds(timing.time_to_close)
         heartbeat = read_table(spark, data_dir, ICMP_OBSERVATIONS).agg(beat.alias("epoch_ns"))
         heartbeat.dropna().write.parquet(f"{job.folder}/{_HEARTBEATS.name}.parquet", mode="append")
-    job.run(pings, write, cache=True)
+    job.run(pings, write, stateful=True)
 
 
 def _stretched(length: timedelta) -> str:

@@ -36,6 +36,14 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         assert got == wanted or all(map(_close, got, wanted)), (exact_first, got, wanted)
 
 
+def assert_has_rows(actual: DataFrame, expected: list[dict]) -> None:
+    """Require exactly the ``expected`` rows, which may have more keys than there are columns."""
+    assert expected
+    table = _arrow(actual)
+    rows = [{name: row[name] for name in table.column_names} for row in expected]
+    assert_same_rows(table, pa.Table.from_pylist(rows, table.schema))
+
+
 def _arrow(result: DataFrame | pa.Table) -> pa.Table:
     return result.toArrow() if isinstance(result, DataFrame) else result
 
