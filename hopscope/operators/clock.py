@@ -4,7 +4,9 @@ An offset is positive when the device's clock is behind. That lengthens the meas
 and shortens the downlink hop by the same amount.
 """
 
+from collections.abc import Callable
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,21 +32,20 @@ def latest_samples(samples: DataFrame) -> DataFrame:
     return samples.groupBy(*SAMPLE_KEY).agg(latest).select(*SAMPLE_KEY, "latest.*")
 
 
-def median_offsets(offsets: DataFrame, *, reused: bool = False) -> DataFrame:
-    """A lookup of each device's median ``offset_ns`` and its number of ``offset_samples``."""
+def median_offsets(offsets: DataFrame) -> DataFrame:
+    """Each device's median ``offset_ns``, and the number of ``offset_samples`` behind it."""
     medians = exact_median(offsets, ["device_id"], "offset_ns")
-    medians = medians.selectExpr("device_id", "samples as offset_samples", "median as offset_ns")
-    return as_lookup(medians, reused=reused)
-
-
-def correct_by_device(pings: DataFrame, medians: DataFrame) -> DataFrame:
-    """Correct each ping by its device's row of :func:`median_offsets`, or by 0 without one."""
-    return _corrected(_or_no_offset(pings.join(medians, "device_id", "left")))
+    return medians.selectExpr("device_id", "samples as offset_samples", "median as offset_ns")
 
 
 def correct_by_median(pings: DataFrame, offsets: DataFrame) -> DataFrame:
     """Correct each ping by the median of all its device's samples, or by 0 without any."""
-    return correct_by_device(pings, median_offsets(offsets))
+    return _correct_by_device(as_lookup(median_offsets(offsets)), pings)
+
+
+def median_correction(offsets: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """:func:`correct_by_median` for many batches of pings, with the medians computed once."""
+    return partial(_correct_by_device, as_lookup(median_offsets(offsets), reused=True))
 
 
 def correct_by_run(pings: DataFrame, offsets: DataFrame) -> DataFrame:
@@ -167,6 +168,10 @@ def _timed_samples(offsets: DataFrame) -> DataFrame:
     )
 
 
+def _correct_by_device(medians: DataFrame, pings: DataFrame) -> DataFrame:
+    return _corrected(_or_no_offset(pings.join(medians, "device_id", "left")))
+
+
 def _or_no_offset(pings: DataFrame) -> DataFrame:
     return pings.fillna(0, ["offset_samples", "offset_ns"])
 

@@ -35,12 +35,13 @@ def tidy(
 def flatten_json(
     rows: DataFrame, column: str, keys: Sequence[str] | None = None, *, prefixed: bool = True
 ) -> DataFrame:
-    """Spread a column of JSON objects into one text column per key, and add ``key_count``.
+    """Spread a column of JSON objects or maps into one text column per key, and ``key_count``.
 
     Without ``keys`` they are found in the data. A repeated key takes its last value. Text that
     is not one valid object gives nulls throughout.
     """
-    parsed = with_columns_once(rows, {"_entries": json_entries(column)})
+    text = column if dict(rows.dtypes)[column] == "string" else F.to_json(column)
+    parsed = with_columns_once(rows, {"_entries": json_entries(text)})
     if keys is None:
         names = parsed.select(F.explode("_entries.key").alias("key")).distinct()
         keys = sorted(row.key for row in names.limit(_MAX_FOUND_KEYS + 1).collect())

@@ -13,7 +13,7 @@ from hopscope.session import materialize
 
 
 def compare_conditions(segments: DataFrame, runs: DataFrame) -> DataFrame:
-    """Round-trip and radio time at each level of each test condition, against the overall median."""
+    """Round-trip and radio time per level of each test condition, against the overall median."""
     level = ["factor", "factor_level"]
 
     def by_level(rows: DataFrame) -> DataFrame:
@@ -52,13 +52,11 @@ def blame_tail(segments: DataFrame, runs: DataFrame, percent: int) -> DataFrame:
     whole = with_site(segments.dropna(subset=[*HOP_COLUMNS, "offset_ns"]), runs)
     values = metric_values(whole, [*CORRECTED_HOPS, "rtt"], ["site"])
     wanted = {"median": MEDIAN, "tail": Quantile(percent, interpolate=False)}
+    usual = (F.expr(f"max(if(hop = '{hop}', median, null)) usual_{hop}") for hop in CORRECTED_HOPS)
     norms = (
         exact_quantiles(values, ["site", "hop"], "value", wanted, hot=True)
         .groupBy("site")
-        .agg(
-            F.expr("max(tail) filter (where hop = 'rtt') as threshold_ns"),
-            *(F.expr(f"max(if(hop = '{hop}', median, null)) usual_{hop}") for hop in CORRECTED_HOPS),
-        )
+        .agg(F.expr("max(tail) filter (where hop = 'rtt') as threshold_ns"), *usual)
     )
     excesses = ", ".join(
         f"struct({METRICS[hop]} - usual_{hop} as excess, {-place} as earliness, '{hop}' as hop)"

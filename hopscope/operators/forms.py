@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hopscope.functions.numbers import floor_div
 from hopscope.functions.times import NS_PER_SECOND, NS_PER_US
+from hopscope.operators.skew import attach
 from hopscope.path import DOWNLINK_HOPS, HOP_COLUMNS, HOPS, PING, STEPS, UPLINK_HOPS
 
 # The old label of each value. Two are off by a step, and the uplink backhaul hop has none.
@@ -106,6 +107,5 @@ def pair_directions(archive: DataFrame) -> DataFrame:
         "nvl(cloudlet_proc_ns, 0) as cloudlet_proc_ns",
         "offset_ns",
     )
-    per_ping = f"over (partition by {', '.join(PING)})"
-    has_both = F.expr(f"min(direction) {per_ping} != max(direction) {per_ping}")
-    return rows.distinct().withColumn("has_both", has_both).where("has_both").drop("has_both")
+    pings = rows.groupBy(*PING).agg(F.expr("min(direction) = max(direction) as one_way"))
+    return attach(rows, pings.where("one_way").select(*PING), PING, "left_anti").distinct()

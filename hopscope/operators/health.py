@@ -5,11 +5,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hopscope.functions.times import on_time, to_instant, utc_date
+from hopscope.functions.times import arrival_lag_ns, on_time, to_instant, utc_date
 from hopscope.operators.labels import with_address_names, with_site, with_step
 from hopscope.operators.ordering import with_previous, with_row_number
 from hopscope.operators.pings import STEP_MASK, earliest_times, on_path
-from hopscope.operators.quantiles import exact_median
+from hopscope.operators.quantiles import MEDIAN, Quantile, exact_median, exact_quantiles
 from hopscope.operators.reports import in_ms
 from hopscope.operators.skew import attach, has_hot_group
 from hopscope.path import ALL_STEPS_MASK, LINK, PATH_PROBES, PING, STEPS
@@ -101,7 +101,7 @@ def outages(sightings: DataFrame) -> DataFrame:
 
 
 def run_quality(sightings: DataFrame, topology: DataFrame) -> DataFrame:
-    """Each run as its device saw it: loss, the longest loss streak, median round trip and jitter."""
+    """Each run as its device saw it: loss, longest loss streak, median round trip and jitter."""
     last = STEPS[-1]
     at_device = with_step(sightings, topology.where(f"step in (0, {last})"), "inner")
     sent = earliest_times(at_device).where("e0 is not null")
@@ -112,13 +112,14 @@ def run_quality(sightings: DataFrame, topology: DataFrame) -> DataFrame:
     numbered = with_row_number(sent, run, order, "ping_no", hot=hot).selectExpr(
         "*", "if(rtt_ns is null, null, struct(ping_no, rtt_ns)) as answer"
     )
+    lost_in_a_row = "if(rtt_ns is null, ping_no - nvl(last_answer.ping_no, 0), 0)"
     totals = (
         with_previous(numbered, run, order, "answer", "last_answer", hot=hot)
         .groupBy(*run)
         .agg(
             F.expr("count(*) as sent"),
             F.expr("count(rtt_ns) as answered"),
-            F.expr("max(if(rtt_ns is null, ping_no - nvl(last_answer.ping_no, 0), 0)) longest_loss"),
+            F.expr(f"max({lost_in_a_row}) as longest_loss"),
             F.expr("avg(abs(rtt_ns - last_answer.rtt_ns)) as jitter"),
         )
     )
@@ -148,6 +149,16 @@ def server_clock_skew(segments: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
+def arrival_lag(sightings: DataFrame, lateness: timedelta) -> DataFrame:
+    """Per probe, the spread of the time from capture to arrival, and the sightings not on time."""
+    lags = sightings.select("probe", arrival_lag_ns().alias("lag"), on_time(lateness).alias("ok"))
+    totals = [F.expr("count_if(not ok) late"), F.expr("min(lag) as min"), F.expr("max(lag) as max")]
+    wanted = {"median": MEDIAN, "p99": Quantile(99)}
+    return exact_quantiles(lags, ["probe"], "lag", wanted, also=totals, hot=True).selectExpr(
+        "probe", "samples as sightings", "late as late_sightings", *in_ms("min", *wanted, "max")
+    )
+
+
 def probe_status(sightings: DataFrame, lateness: timedelta) -> DataFrame:
     """Per device and probe, how much was reported, how much of it late, and when last."""
     return sightings.groupBy("device_id", "probe").agg(

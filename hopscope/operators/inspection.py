@@ -137,9 +137,10 @@ def interleave(sightings: DataFrame, probes: Sequence[str]) -> DataFrame:
 
 def value_counts(sightings: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The distinct values of each column in order, with the sightings and runs that have them."""
-    as_text = sightings.selectExpr("run_id as _run", *(f"string({name}) {name}" for name in columns))
+    as_text = (f"string({name}) as {name}" for name in columns)
     counts = (
-        as_text.unpivot("_run", list(columns), "column_name", "value_text")
+        sightings.selectExpr("run_id as _run", *as_text)
+        .unpivot("_run", list(columns), "column_name", "value_text")
         .where("value_text is not null")
         .groupBy("column_name", "value_text")
         .agg(F.expr("count(*) as sightings"), F.expr("count(distinct _run) as runs"))
@@ -161,7 +162,7 @@ def ends(sightings: DataFrame, count: int) -> DataFrame:
 
 
 def step_series(times: DataFrame, step: int) -> DataFrame:
-    """The hop that ends at ``step`` as a numbered series per device, from times ``e0`` to ``e7``."""
+    """The hop that ends at ``step`` as a numbered series per device, from ``e0`` to ``e7``."""
     points = materialize(
         times.selectExpr(
             *PING, "device_id", f"e{step} as epoch_ns", f"e{step} - e{step - 1} as delta_ns"

@@ -5,7 +5,6 @@ shuffles and splits hot keys adaptively.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from hopscope.path import LINK, STEP_LEGS, STEPS
 
@@ -46,8 +45,8 @@ def with_rule_labels(sightings: DataFrame, nodes: DataFrame) -> DataFrame:
         when dst_role in {_CORE_ROLES} then 'uplink'
         when src_role in {_CORE_ROLES} then 'downlink' end"""
 
-    def by_direction(uplink: int, downlink: int) -> str:
-        return f"case rule_direction when 'uplink' then {uplink} when 'downlink' then {downlink} end"
+    def by_direction(up: int, down: int) -> str:
+        return f"case rule_direction when 'uplink' then {up} when 'downlink' then {down} end"
 
     step = f"""case probe
         when 'ue' then {by_direction(0, 7)}

@@ -18,7 +18,7 @@ from hopscope.functions.numbers import floor_div
 from hopscope.functions.times import nanoseconds
 from hopscope.operators.filters import at_probes
 from hopscope.operators.labels import with_step
-from hopscope.path import ALL_STEPS_MASK, HOP_COLUMNS, LINK, PATH_PROBES, PING, STEPS
+from hopscope.path import ALL_STEPS_MASK, HOP_COLUMNS, LINK, PATH_PROBES, PING, RADIO_PROBE, STEPS
 
 # Reports compare in this order. An array of numbers is cheaper to aggregate than a struct.
 _REPORT = "array(link, unix_micros(ingest_ts), epoch_ns, device_id)"
@@ -133,6 +133,32 @@ def with_reason_if_incomplete(pings: DataFrame) -> DataFrame:
     return incomplete.withColumn("reason", F.expr(reason)).drop("at_all_probes")
 
 
+def split_radio_hops(sightings: DataFrame, topology: DataFrame) -> DataFrame:
+    """Divide each radio hop at the base station, for pings that the radio probe saw both ways.
+
+    That probe sees the links of steps 1 and 6 from their other end. Each result sums an uplink
+    and a downlink part, so the offsets of all three clocks cancel.
+    """
+    on_the_path = on_path(topology).where("step in (0, 1, 6, 7)")
+    at_the_station = at_probes(on_the_path, "core").withColumn("probe", F.lit(RADIO_PROBE))
+    stepped = with_step(sightings, on_the_path.unionByName(at_the_station), "inner")
+
+    def round_trip(probe: str, out: int, back: int) -> Column:
+        sent, answered = (
+            f"min(if(probe = '{probe}' and step = {n}, epoch_ns, null))" for n in (out, back)
+        )
+        return F.expr(f"{answered} - {sent} as at_{probe}")
+
+    return (
+        stepped.groupBy(*PING)
+        .agg(round_trip("ue", 0, 7), round_trip(RADIO_PROBE, 1, 6), round_trip("core", 1, 6))
+        .dropna()
+        .selectExpr(
+            *PING, "at_ue as rtt_ns", "at_ue - at_xran as air_ns", "at_xran - at_core as wired_ns"
+        )
+    )
+
+
 def earliest_times(stepped: DataFrame) -> DataFrame:
     """Per ping, the earliest capture of each ``step`` as ``e0`` to ``e7``, null where unseen."""
     return stepped.groupBy(*PING).agg(

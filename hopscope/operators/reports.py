@@ -220,7 +220,7 @@ def _buckets(
 def _for_each(
     stats: DataFrame, expected: DataFrame | None = None, **labels: Sequence[str]
 ) -> DataFrame:
-    """Give ``stats`` a row for every ``expected`` key and label, with 0 samples where it had none."""
+    """Give ``stats`` a row for every ``expected`` key and label, with 0 samples if it had none."""
     if expected is None:
         expected = stats.sparkSession.range(1, numPartitions=1).drop("id")
     for name, values in labels.items():

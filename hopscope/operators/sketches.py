@@ -25,10 +25,11 @@ def estimate_percentiles(
 ) -> DataFrame:
     """Per group, the exact number of ``samples`` and an estimate of each quantile of ``value``."""
     estimates = F.percentile_approx("value", list(fractions.values()), _PERCENTILE_ACCURACY)
+    named = (f"estimates[{place}] as {name}" for place, name in enumerate(fractions))
     return (
         values.groupBy(*keys)
         .agg(F.expr("count(*) as samples"), estimates.alias("estimates"))
-        .selectExpr(*keys, "samples", *(f"estimates[{n}] {name}" for n, name in enumerate(fractions)))
+        .selectExpr(*keys, "samples", *named)
     )
 
 

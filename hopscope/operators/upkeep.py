@@ -1,5 +1,6 @@
-"""Expiring stored rows, and the figures that show that a copy or a cleanup did what it should."""
+"""Expiring and compacting stored rows, and the figures that vouch for a copy or a cleanup."""
 
+from collections import Counter
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -32,6 +33,16 @@ def expire(table: Table, column: str, cutoff: datetime) -> None:
     )
 
 
+def compact(table: Table) -> None:
+    """Rewrite each partition that is spread over several folders.
+
+    The newest date is left alone, as a stream may still be appending to it.
+    """
+    folders = Counter(table.folders().values())
+    newest = max((partition.event_date for partition in folders), default=None)
+    table.rewrite(lambda part: folders[part] > 1 and part.event_date != newest, lambda rows: rows)
+
+
 def fingerprint(rows: DataFrame, group: Column, time: Column) -> DataFrame:
     """Per ``group``, the rows, distinct rows and null cells, and the range of ``time``."""
     null_cells = " + ".join(f"int({name} is null)" for name in rows.columns)

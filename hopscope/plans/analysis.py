@@ -1,4 +1,4 @@
-"""Longer studies of the hop history in ``segment_archive``, joined with the run sheet."""
+"""Longer studies of the hop history, joined with the run sheet."""
 
 from datetime import UTC, datetime, timedelta
 
@@ -16,9 +16,9 @@ from hopscope.operators.quantiles import exact_median
 from hopscope.operators.reports import in_ms
 from hopscope.path import CORRECTED_NETWORK_HOPS, PING
 from hopscope.session import materialize
-from hopscope.sources.readers import read_table, read_tables
+from hopscope.sources.readers import read_history, read_table
 from hopscope.sources.store import Store
-from hopscope.sources.tables import DAILY_RTT, PING_RUNS, SEGMENT_ARCHIVE
+from hopscope.sources.tables import DAILY_RTT, PING_RUNS
 
 __all__ = [
     "approx_hop_percentiles",
@@ -68,7 +68,8 @@ def rtt_level_shifts(
 ) -> DataFrame:
     """Cut each site's history into periods between which its daily median round trip moved."""
     archive, runs = _inputs(spark, data_dir)
-    dated = with_site(round_trips(archive), runs).withColumn("day", utc_date(to_instant("start_ns")))
+    day = utc_date(to_instant("start_ns"))
+    dated = with_site(round_trips(archive), runs).withColumn("day", day)
     daily = exact_median(dated, ["site", "day"], "rtt_ns").selectExpr("site", "day", "median value")
     pieces = level_pieces(daily, "site", min_days, nanoseconds(min_shift))
     return pieces.selectExpr("site", "first_date", "last_date", "points", *in_ms("level"))
@@ -88,7 +89,7 @@ def monthly_rtt_rollup(
     The summaries outlive retention: one is replaced only by a summary of at least as many pings.
     """
     stored = Store(spark, store_dir).table(DAILY_RTT)
-    daily = sketches.daily_rtt_summaries(round_trips(read_table(spark, data_dir, SEGMENT_ARCHIVE)))
+    daily = sketches.daily_rtt_summaries(round_trips(read_history(spark, data_dir)))
     month_ts = F.expr("timestamp_seconds(unix_date(trunc(day, 'month')) * 86400L)")
     stored.upsert(daily.withColumn("month_ts", month_ts), ["device_id", "day"], ["samples"])
     return sketches.monthly_rtt_percentiles(stored.read(), (50, 95, 99))
@@ -118,12 +119,12 @@ def uplink_radio_model(
 
 def latency_regimes(spark: SparkSession, data_dir: str, *, regimes: int = 4) -> DataFrame:
     """Cluster runs into typical latency profiles by their radio, core and backhaul times."""
-    profiles = models.run_profiles(read_table(spark, data_dir, SEGMENT_ARCHIVE))
+    profiles = models.run_profiles(read_history(spark, data_dir))
     return models.with_regime(profiles, regimes)
 
 
-def _inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return read_tables(spark, data_dir, SEGMENT_ARCHIVE, PING_RUNS)
+def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_history(spark, data_dir), read_table(spark, data_dir, PING_RUNS)
 
 
 def _site_hops(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,8 @@ from hopscope.plans.dashboards_sql import CORRECTED_HOPS, HOP_VALUES, SITED_ARCH
 FACTOR_COMPARISON = """
 WITH levels AS (
     SELECT run_id, (end_ns - start_ns) / 1e6 AS rtt_ms, (ue_xran_ns + xran_ue_ns) / 1e6 AS radio_ms,
-        unnest(['site', 'mobility', 'traffic']) AS factor, unnest([site, mobility, traffic]) AS typed
+        unnest(['site', 'mobility', 'traffic']) AS factor,
+        unnest([site, mobility, traffic]) AS typed
     FROM segment_archive LEFT JOIN ping_runs USING (run_id) WHERE measurement = 'segments')
 SELECT factor, coalesce(nullif(lower(trim(typed, ' ')), ''), 'unknown') AS factor_level,
     count(*) AS samples, count(DISTINCT run_id) AS runs, median(rtt_ms) AS median_rtt_ms,

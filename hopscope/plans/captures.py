@@ -10,7 +10,7 @@ from hopscope.session import materialize
 from hopscope.sources.frames import decode_captures
 from hopscope.sources.pcap import Damage, inspect_files
 from hopscope.sources.readers import read_files, read_table
-from hopscope.sources.store import Store
+from hopscope.sources.store import Store, Table
 from hopscope.sources.tables import CAPTURE_FILES, ICMP_OBSERVATIONS, NETWORK_NODES, PACKETS
 
 __all__ = ["capture_audit", "capture_ingest", "capture_replay"]
@@ -32,8 +32,8 @@ def capture_audit(
     """
     upload = ["run_id", "probe", "digest"]
     files = read_files(spark, data_dir, CAPTURE_FILES, capture_dir)
-    digested = files.selectExpr("file_id", "run_id", "probe", "sha2(content, 256) digest", "content")
-    inspected = materialize(inspect_files(digested))
+    digested = files.withColumn("digest", F.sha2("content", 256))
+    inspected = materialize(inspect_files(digested.select("file_id", *upload, "content")))
     originals = (
         inspected.where("status != 'empty'")
         .groupBy(*upload)
@@ -58,9 +58,9 @@ def capture_ingest(
     holds already are skipped.
     """
     packets = Store(spark, store_dir).table(PACKETS)
-    files = read_files(spark, data_dir, CAPTURE_FILES, capture_dir)
+    files = _not_in(packets, read_files(spark, data_dir, CAPTURE_FILES, capture_dir))
     damage = Damage(spark)
-    packets.append_new(decode_captures(files.drop("file_name"), damage), ["file_id"])
+    packets.append(decode_captures(files.drop("file_name"), damage))
     damage.log()
     return packets.read().selectExpr(
         *("file_id", "frame_no", "run_id", "probe", "epoch_ns"),
@@ -80,10 +80,14 @@ def capture_replay(
 ) -> DataFrame:
     """Store the ping sightings in capture files, skipping files that were replayed before."""
     stored = Store(spark, store_dir).table(ICMP_OBSERVATIONS)
-    files = read_files(spark, data_dir, CAPTURE_FILES, capture_dir)
-    nodes = read_table(spark, data_dir, NETWORK_NODES)
-    stored.append_new(captured_sightings(files, nodes, zone), ["file_id"])
+    files = _not_in(stored, read_files(spark, data_dir, CAPTURE_FILES, capture_dir))
+    stored.append(captured_sightings(files, read_table(spark, data_dir, NETWORK_NODES), zone))
     return stored.read().select(
         *("file_id", "frame_no", "run_id", "device_id", "probe", "src", "dst"),
         *("sequence", "identifier", "epoch_ns"),
     )
+
+
+def _not_in(table: Table, files: DataFrame) -> DataFrame:
+    """Leave out the files that ``table`` has rows from, before the cost of decoding them."""
+    return attach(files, table.read().select("file_id").distinct(), ["file_id"], "left_anti")

@@ -3,6 +3,8 @@
 Logs come from the ``clock_logs`` table or from a ``log_dir`` of text files.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,9 @@ from hopscope.operators.clock import (
     daily_offsets,
     fit_drift,
     latest_samples,
+    median_offsets,
 )
+from hopscope.operators.filters import in_range
 from hopscope.session import materialize
 from hopscope.sources.logs import parse_chrony, parse_clock_logs, parse_w32tm
 from hopscope.sources.readers import read_files, read_table, seeded_table
@@ -24,6 +28,7 @@ from hopscope.sources.tables import CLOCK_LOGS, CLOCK_OFFSETS
 __all__ = [
     "chrony_log_ingest",
     "clock_drift_fit",
+    "median_offset",
     "offset_trend",
     "offset_upsert",
     "w32tm_log_ingest",
@@ -81,6 +86,17 @@ def offset_upsert(
     )
 
 
+def median_offset(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    start: datetime | None = None,
+    end: datetime | None = None,
+) -> DataFrame:
+    """Give each device's correction: the median of all its samples, or of those in a range."""
+    return median_offsets(in_range(read_table(spark, data_dir, CLOCK_OFFSETS), "ts", start, end))
+
+
 def offset_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chart each device's median clock offset per day, showing the days without samples."""
     return daily_offsets(read_table(spark, data_dir, CLOCK_OFFSETS))

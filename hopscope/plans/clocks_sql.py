@@ -39,7 +39,8 @@ windows AS (
     SELECT *, regexp_extract(line, 'o:([+-]?[0-9]+(?:\.[0-9]+)?)s', 1) AS seconds_text,
         log_date + TRY_CAST(line[:8] AS TIME) AS wall
     FROM {lines("clock_logs")}
-    WHERE ostype = 'WINDOWS' AND line NOT LIKE '%error%' AND regexp_matches(line, '^{TIME_OF_DAY},')),
+    WHERE ostype = 'WINDOWS' AND line NOT LIKE '%error%'
+        AND regexp_matches(line, '^{TIME_OF_DAY},')),
 samples AS (
     SELECT *, TRY_CAST(tokens[1] AS TIMESTAMPTZ) AS ts, {_duration("tokens[8]")} AS offset_ns,
         {_duration("bracketed")} AS offset2_ns, {_duration("tokens[-1]")} AS error_ns
@@ -70,6 +71,10 @@ UNION ALL BY NAME
 SELECT *, 'kept' AS outcome
 FROM clock_offsets ANTI JOIN logged USING (device_id, ntpserver, ostype, ts)"""
 
+MEDIAN_OFFSET = """
+SELECT device_id, count(*) AS offset_samples, median(offset_ns::DOUBLE) AS offset_ns
+FROM clock_offsets WHERE offset_ns IS NOT NULL GROUP BY device_id"""
+
 OFFSET_TREND = """
 WITH samples AS (
     SELECT device_id, timezone('UTC', ts)::DATE AS sample_date, offset_ns

@@ -1,6 +1,6 @@
-"""The dashboards' panels, over the hop history in ``segment_archive``.
+"""The dashboards' panels, over the stored hop history.
 
-Every archived row counts. ``start`` and ``end`` limit a panel to the pings that began in that
+Every stored row counts. ``start`` and ``end`` limit a panel to the pings that began in that
 range, both included; the default is the whole history.
 """
 
@@ -17,8 +17,8 @@ from hopscope.operators.filters import in_range
 from hopscope.operators.forms import metric_values, pair_directions
 from hopscope.operators.labels import with_site
 from hopscope.path import CORRECTED_RADIO_HOPS, HOPS
-from hopscope.sources.readers import read_table
-from hopscope.sources.tables import PING_RUNS, SEGMENT_ARCHIVE
+from hopscope.sources.readers import read_history, read_table
+from hopscope.sources.tables import PING_RUNS
 
 __all__ = [
     "bucketed_medians",
@@ -146,4 +146,4 @@ def paired_directions(
 def _history(
     spark: SparkSession, data_dir: str, start: Moment = None, end: Moment = None
 ) -> DataFrame:
-    return in_range(read_table(spark, data_dir, SEGMENT_ARCHIVE), "start_ns", start, end)
+    return in_range(read_history(spark, data_dir), "start_ns", start, end)

@@ -47,7 +47,8 @@ FROM (SELECT unnest({CORRECTED_HOPS}) AS hop) LEFT JOIN {HOP_VALUES} USING (hop)
 
 RTT_SUMMARY = """
 SELECT measurement, count(start_ns) AS measurements,
-    median(end_ns - start_ns) / 1e6 AS median_rtt_ms, median(cloudlet_proc_ns) / 1e6 AS median_proc_ms
+    median(end_ns - start_ns) / 1e6 AS median_rtt_ms,
+    median(cloudlet_proc_ns) / 1e6 AS median_proc_ms
 FROM (SELECT unnest(['segments', 'downlink']) AS measurement)
 LEFT JOIN segment_archive USING (measurement) GROUP BY ALL"""
 

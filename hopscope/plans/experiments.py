@@ -46,7 +46,7 @@ def ping_log_ingest(
 def experiment_probe_ingest(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Time each reply against its request at the core and the server, and store it by experiment."""
+    """Time each reply against its request at the core and server, and store it by experiment."""
     stored = Store(spark, store_dir).table(EXPERIMENT_RTTS)
     inputs = read_tables(spark, data_dir, PACKETS, PING_RUNS, NETWORK_NODES)
     stored.append(experiments.time_replies(*inputs))

@@ -1,19 +1,17 @@
 """Checks on the network, the probes, their clocks and the configuration."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
+from hopscope import defaults
 from hopscope.operators import discovery, health, sketches
-from hopscope.sources.readers import read_table, read_tables
-from hopscope.sources.tables import (
-    ICMP_OBSERVATIONS,
-    NETWORK_NODES,
-    PING_RUNS,
-    SEGMENT_ARCHIVE,
-    TOPOLOGY,
-)
+from hopscope.sources.readers import read_history, read_table, read_tables
+from hopscope.sources.tables import ICMP_OBSERVATIONS, NETWORK_NODES, PING_RUNS, TOPOLOGY
 
 __all__ = [
     "approx_ping_counts",
+    "arrival_lag",
     "clock_skew_audit",
     "discover_networks",
     "loss_by_step",
@@ -40,6 +38,13 @@ def probe_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.outages(read_table(spark, data_dir, ICMP_OBSERVATIONS))
 
 
+def arrival_lag(
+    spark: SparkSession, data_dir: str, *, lateness: timedelta = defaults.LATENESS
+) -> DataFrame:
+    """Show how long each probe's sightings take to arrive, and how many the streams ignore."""
+    return health.arrival_lag(read_table(spark, data_dir, ICMP_OBSERVATIONS), lateness)
+
+
 def approx_ping_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate cheaply how many distinct pings and devices each probe saw per day."""
     return sketches.estimate_daily_counts(read_table(spark, data_dir, ICMP_OBSERVATIONS))
@@ -47,7 +52,8 @@ def approx_ping_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clock_skew_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check, per site and day, the assumption that the core's and the server's clocks agree."""
-    return health.server_clock_skew(*read_tables(spark, data_dir, SEGMENT_ARCHIVE, PING_RUNS))
+    runs = read_table(spark, data_dir, PING_RUNS)
+    return health.server_clock_skew(read_history(spark, data_dir), runs)
 
 
 def unknown_address_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -78,3 +78,9 @@ reach AS (
 SELECT address, min(reached) AS network, count(*) AS network_size,
     (SELECT count(*) FROM links l WHERE l.address = reach.address AND other <> l.address) neighbours
 FROM reach GROUP BY address"""
+
+ARRIVAL_LAG = """
+SELECT probe, count(*) AS sightings, count(*) FILTER (abs(ms) > 30000) AS late_sightings,
+    min(ms) AS min_ms, median(ms) AS median_ms, quantile_cont(ms, 0.99) AS p99_ms, max(ms) AS max_ms
+FROM (SELECT probe, (epoch_us(ingest_ts) * 1000 - epoch_ns) / 1e6 AS ms FROM icmp_observations)
+GROUP BY probe"""

@@ -18,8 +18,8 @@ from hopscope.functions.times import (
 )
 from hopscope.operators.filters import in_calendar_period
 from hopscope.path import PING
-from hopscope.sources.readers import read_table
-from hopscope.sources.tables import ICMP_OBSERVATIONS, SEGMENT_ARCHIVE
+from hopscope.sources.readers import read_history, read_table
+from hopscope.sources.tables import ICMP_OBSERVATIONS
 
 __all__ = ["calendar_columns", "calendar_filter", "local_time_columns"]
 
@@ -50,7 +50,7 @@ def calendar_columns(
     spark: SparkSession, data_dir: str, *, zone: str = defaults.ZONE, quarter_shift: int = -3
 ) -> DataFrame:
     """Add the local hour, month and quarter of archived pings, and a quarter to compare with."""
-    archive = read_table(spark, data_dir, SEGMENT_ARCHIVE)
+    archive = read_history(spark, data_dir)
     shifted = f"add_months(started, {3 * quarter_shift})"
     return archive.withColumn("started", wall_clock(to_instant("start_ns"), zone)).selectExpr(
         *PING,
@@ -68,7 +68,7 @@ def calendar_filter(
     zone: str = defaults.ZONE,
 ) -> DataFrame:
     """Select the archived pings of local calendar periods, each ``year-month[-day]``."""
-    archive = read_table(spark, data_dir, SEGMENT_ARCHIVE)
+    archive = read_history(spark, data_dir)
 
     def select(year: int, month: int, day: int | None = None) -> DataFrame:
         return in_calendar_period(archive, "start_ns", zone, year, month, day).select(

@@ -9,6 +9,7 @@ from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, datetime, timedelta
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +24,7 @@ from hopscope.sources.store import Store, file_settings
 from hopscope.sources.tables import (
     BACKUP_FILES,
     CLOCK_OFFSETS,
+    DATED_TABLES,
     EXPERIMENT_RTTS,
     ICMP_OBSERVATIONS,
     PACKETS,
@@ -32,7 +34,15 @@ from hopscope.sources.tables import (
     table_named,
 )
 
-__all__ = ["csv_export", "csv_restore", "retention_expire", "store_snapshot", "table_purge"]
+__all__ = [
+    "csv_export",
+    "csv_restore",
+    "retention_expire",
+    "store_compact",
+    "store_snapshot",
+    "table_counts",
+    "table_purge",
+]
 
 MEASURED_TABLES = (ICMP_OBSERVATIONS.name, SEGMENT_ARCHIVE.name, CLOCK_OFFSETS.name)
 STORED_TABLES = (*MEASURED_TABLES, EXPERIMENT_RTTS.name)
@@ -48,6 +58,22 @@ OBSOLETE_MEASUREMENTS = (
 _PROBE_DATA = (PACKETS, ICMP_OBSERVATIONS, TCP_OBSERVATIONS, EXPERIMENT_RTTS)
 
 
+def table_counts(
+    spark: SparkSession, data_dir: str, *, tables: Sequence[str] = STORED_TABLES
+) -> DataFrame:
+    """Count the rows of each measurement and give the dates that it covers, changing nothing."""
+
+    def count(spec: TableSpec) -> DataFrame:
+        dated = read_table(spark, data_dir, spec).withColumn("event_date", spec.event_date())
+        return dated.groupBy(_measurement(spec)).agg(
+            F.expr("count(*) as row_count"),
+            F.expr("min(event_date) as first_date"),
+            F.expr("max(event_date) as last_date"),
+        )
+
+    return _per_table(spark, tables, count)
+
+
 def csv_export(
     spark: SparkSession,
     data_dir: str,
@@ -158,14 +184,17 @@ def table_purge(
     store_dir: str | None = None,
     *,
     tables: Sequence[str] = MEASURED_TABLES,
-    measurements: Sequence[str] = OBSOLETE_MEASUREMENTS,
+    measurements: Sequence[str] = (),
     everything: bool = False,
 ) -> DataFrame:
     """Empty the listed ``measurements`` of the store, and count all rows before and after.
 
     ``everything`` empties all of ``tables``. A listed measurement that has no rows is no error.
+    With neither a list nor a store, the job tries out dropping the obsolete measurements on a copy.
     """
     store = Store(spark, store_dir)
+    if not (measurements or everything or store_dir):
+        measurements = OBSOLETE_MEASUREMENTS
     listed: dict[str, list[str]] = {name: [] for name in tables}
     for entry in measurements:
         table_name, measurement = entry.split(".", 1)
@@ -190,6 +219,24 @@ def table_purge(
     return _per_table(spark, list(listed), purge)
 
 
+def store_compact(
+    spark: SparkSession, data_dir: str, *, tables: Sequence[str] = tuple(DATED_TABLES)
+) -> DataFrame:
+    """Merge the small files that polls and streams leave in the store at ``data_dir``.
+
+    Returns the folders that the tables no longer use, whether through this job or a cleanup. They
+    can be deleted when no job is writing and no older query is still reading.
+    """
+
+    def compact(spec: TableSpec) -> DataFrame:
+        table = Store(spark, data_dir).table(spec)
+        upkeep.compact(table)
+        retired = pa.array(table.retired_folders(), pa.string())
+        return spark.createDataFrame(pa.table({"retired": retired}))
+
+    return _per_table(spark, tables, compact)
+
+
 def _per_table(
     spark: SparkSession, tables: Sequence[str], work: Callable[[TableSpec], DataFrame]
 ) -> DataFrame:

@@ -66,3 +66,13 @@ FROM (SELECT table_name, measurement, count(*) AS held FROM {_MEASURED_ROWS} GRO
 FULL JOIN (VALUES ('icmp_observations', 'xran', true), ('segment_archive', 'uplink', true),
                   ('segment_archive', 'downlink', true), ('tcp_observations', 'core', true)
           ) purge_list(table_name, measurement, listed) USING (table_name, measurement)"""
+
+TABLE_COUNTS = """
+WITH timed(table_name, measurement, micros) AS (
+    SELECT 'icmp_observations', probe, epoch_ns // 1000 FROM icmp_observations
+    UNION ALL SELECT 'segment_archive', measurement, start_ns // 1000 FROM segment_archive
+    UNION ALL SELECT 'clock_offsets', 'offsets', epoch_us(ts) FROM clock_offsets
+    UNION ALL SELECT 'experiment_rtts', probe, epoch_us(data_time) FROM experiment_rtts)
+SELECT table_name, measurement, count(*) AS row_count,
+    make_timestamp(min(micros))::DATE AS first_date, make_timestamp(max(micros))::DATE AS last_date
+FROM timed GROUP BY ALL"""

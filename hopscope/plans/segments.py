@@ -21,6 +21,7 @@ from hopscope.operators.pings import (
     incomplete_pings,
     lenient_times,
     on_path,
+    split_radio_hops,
     to_hops,
 )
 from hopscope.path import HOP_COLUMNS, PING
@@ -42,6 +43,7 @@ from hopscope.sources.tables import (
 __all__ = [
     "capture_to_segments",
     "hop_medians",
+    "radio_hop_split",
     "rejected_sequences",
     "segments_directional",
     "segments_incremental",
@@ -144,7 +146,7 @@ def segments_incremental(
     store = Store(spark, store_dir)
     segments, rejects = store.table(SEGMENTS), store.table(REJECTS)
     sightings, topology = _inputs(spark, data_dir)
-    offsets = clock.median_offsets(read_table(spark, data_dir, CLOCK_OFFSETS), reused=True)
+    correct = clock.median_correction(read_table(spark, data_dir, CLOCK_OFFSETS))
 
     def decisions() -> DataFrame:
         stored = segments.read().selectExpr(*PING, "'stored' status", "poll", "start_ns", "rtt_ns")
@@ -161,7 +163,7 @@ def segments_incremental(
             continue
         decided = decisions()
         complete = complete_pings(fresh, topology).join(decided, list(PING), "left_anti")
-        complete = with_start_text(clock.correct_by_device(complete, offsets), zone)
+        complete = with_start_text(correct(complete), zone)
         segments.append(complete.withColumn("poll", F.lit(poll)), batch)
         incomplete = incomplete_pings(fresh, topology).join(decided, list(PING), "left_anti")
         overdue = in_range(incomplete, "first_ingest_ts", end=settled_until, include_end=False)
@@ -241,6 +243,11 @@ def step_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     return forms.to_step_rows(lenient_times(with_step(*_inputs(spark, data_dir))))
 
 
+def radio_hop_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell time on the air from time between base station and core, where a radio probe runs."""
+    return split_radio_hops(*_inputs(spark, data_dir))
+
+
 def unwritten_segments(
     spark: SparkSession,
     data_dir: str,

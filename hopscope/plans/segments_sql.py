@@ -187,3 +187,15 @@ UNWRITTEN_SEGMENTS = f"""
 SELECT run_id, sequence, e0 AS start_ns, {HOPS} FROM {COMPLETE_PINGS}
 EXCEPT
 SELECT run_id, sequence, e0 AS start_ns, {HOPS} FROM {pings(ON_TIME_SIGHTINGS)} WHERE complete"""
+
+RADIO_HOP_SPLIT = f"""
+WITH path AS (
+    SELECT run_id, sequence, {STEP_TIMES}
+    FROM {PATH_SIGHTINGS} JOIN topology USING (probe, src, dst) GROUP BY ALL),
+radio AS (
+    SELECT run_id, sequence, {STEP_TIMES}
+    FROM icmp_observations o JOIN topology t USING (src, dst)
+    WHERE o.probe = 'xran' AND t.probe = 'core' GROUP BY ALL)
+SELECT run_id, sequence, p.e7 - p.e0 AS rtt_ns, (r.e1 - p.e0) + (p.e7 - r.e6) AS air_ns,
+    (p.e1 - r.e1) + (r.e6 - p.e6) AS wired_ns
+FROM path p JOIN radio r USING (run_id, sequence) WHERE air_ns + wired_ns IS NOT NULL"""

@@ -23,7 +23,8 @@ _TCP_TIMESTAMP_KIND, _TCP_TIMESTAMP_BYTES = 8, 10
 def decode_captures(files: DataFrame, damage: Damage | None = None) -> DataFrame:
     """Turn capture files into packets: one row per frame, with the file's other columns."""
     is_ipv4 = f"{_number('network_at - 2', 2)} = {_IPV4_ETHERTYPE}"
-    frames = split_frames(files, damage).selectExpr("*", f"if({is_ipv4}, network_at, null) outer_at")
+    frames = split_frames(files, damage)
+    frames = frames.selectExpr("*", f"if({is_ipv4}, network_at, null) as outer_at")
     frames = _with_ipv4(frames, "outer")
     frames = _with_ipv4(_with_tunnel(frames), "inner")
     frames = _with_transport(frames)

@@ -14,7 +14,7 @@ from hopscope.operators.ordering import with_row_number
 from hopscope.operators.skew import attach
 from hopscope.sources.files import Folder
 from hopscope.sources.store import Store, Table, empty_rows
-from hopscope.sources.tables import ICMP_OBSERVATIONS, TableSpec, ddl
+from hopscope.sources.tables import ICMP_OBSERVATIONS, SEGMENT_ARCHIVE, SEGMENTS, TableSpec, ddl
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -42,6 +42,22 @@ def read_tables(spark: SparkSession, data_dir: str, *specs: TableSpec) -> list[D
     return [read_table(spark, data_dir, spec) for spec in specs]
 
 
+def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hops that reports cover: ``segment_archive``, and any ``segments`` stored beside it."""
+    archive = read_table(spark, data_dir, SEGMENT_ARCHIVE)
+    stored = Store(spark, data_dir).table(SEGMENTS)
+    if not stored.exists():
+        return archive
+    if "event_date" not in archive.columns:
+        archive = archive.withColumn("event_date", SEGMENT_ARCHIVE.event_date())
+    as_archived = {
+        "measurement": F.lit("segments"),
+        "offset_ns": F.expr("bigint(bround(offset_ns))"),
+        "ingest_ts": SEGMENTS.instant("end_ns"),
+    }
+    return archive.unionByName(stored.read().withColumns(as_archived).select(*archive.columns))
+
+
 def seeded_table(store: Store, data_dir: str, spec: TableSpec) -> Table:
     """A table of ``store``, which starts as a copy of the one in ``data_dir`` if it is new."""
     table = store.table(spec)
@@ -96,10 +112,13 @@ def read_files(
 def stream_table(
     spark: SparkSession, data_dir: str, spec: TableSpec, max_files: int | None = None
 ) -> DataFrame:
-    """The Parquet files that arrive in ``<data_dir>/<name>.parquet``, oldest first."""
+    """The streaming form of :func:`read_table`: a table's files as they arrive, oldest first."""
+    reader = _stream_reader(spark, max_files)
+    stored = Store(spark, data_dir).table(spec)
+    if not Folder(spark, data_dir).exists(f"{spec.name}.parquet") and stored.exists():
+        return stored.follow(reader)
     # As a glob, the path may be a folder or a single file, and need not exist yet.
-    path = f"{data_dir}/{{{spec.name}.parquet}}"
-    return _stream_reader(spark, ddl(spec.columns), max_files).parquet(path)
+    return reader.schema(ddl(spec.columns)).parquet(f"{data_dir}/{{{spec.name}.parquet}}")
 
 
 def stream_files(
@@ -117,7 +136,7 @@ def stream_files(
     """
     if not folder:
         return stream_table(spark, data_dir, spec, max_files)
-    reader = _stream_reader(spark, _BINARY_FILE, max_files).format("binaryFile")
+    reader = _stream_reader(spark, max_files).schema(_BINARY_FILE).format("binaryFile")
     files = reader.load(str(folder), recursiveFileLookup=True)
     return _as_table(files, spec, zone, F.xxhash64("path"))
 
@@ -128,8 +147,8 @@ def with_lines(files: DataFrame) -> DataFrame:
     return lines.drop("body").withColumn("line_no", F.expr("bigint(line_no) + 1"))
 
 
-def _stream_reader(spark: SparkSession, schema: str, max_files: int | None) -> DataStreamReader:
-    reader = spark.readStream.schema(schema)
+def _stream_reader(spark: SparkSession, max_files: int | None) -> DataStreamReader:
+    reader = spark.readStream
     return reader.option("maxFilesPerTrigger", max_files) if max_files else reader
 
 

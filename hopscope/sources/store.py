@@ -3,16 +3,19 @@
 Spark writes each change into a new folder, and the change takes effect when a small JSON file
 lists the partition folders that now make up the table::
 
-    <store>/<table>/data/write=<id>/event_date=2024-10-01/probe=ue/part-*.parquet
+    <store>/<table>/data/write=add-<id>/event_date=2024-10-01/probe=ue/part-*.parquet
     <store>/<table>/versions/0000000007.json
 
 The same file notes the last batch of each polling or streaming job, so a replayed batch is
 recognised. Stored files are never changed or removed: queries that are under way keep their
-input, and :meth:`Table.retired_folders` tells an operator what can be reclaimed. A table has one
-writer at a time.
+input, and :meth:`Table.retired_folders` tells an operator what can be reclaimed.
+
+Jobs may append to a table while others append or rewrite older dates. Across Spark applications
+that is safe only where a rename can't replace a file, as on HDFS.
 """
 
 import json
+import threading
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
@@ -22,6 +25,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from hopscope.functions.times import to_ns
 from hopscope.session import materialize, new_folder, preferring
@@ -31,6 +35,12 @@ from hopscope.sources.tables import TableSpec, ddl
 # The folder name that Spark gives to a null or empty partition value.
 _BLANK_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+_PUBLISHING = threading.Lock()
+
+
+class ConcurrentWriteError(RuntimeError):
+    """A change was not made, because another job changed the same partitions meanwhile."""
+
 
 class Batch(NamedTuple):
     """A unit of work that must be stored once. Numbers rise for each job."""
@@ -46,6 +56,9 @@ class Partition(NamedTuple):
     measurement: str | None
 
 
+Choice = Callable[[Partition], bool]
+
+
 @dataclass(frozen=True)
 class _Version:
     number: int = 0
@@ -108,14 +121,22 @@ class Table:
         if not version.folders:
             return None
         last = max(self._partition(folder).event_date for folder in version.folders)
-        rows = self._scan(self._choose(version, lambda part: part.event_date == last)[0])
+        rows = self._scan(self._choose(version, lambda part: part.event_date == last))
         return rows.agg(to_ns(F.max(self.spec.instant(self.spec.dated_by)))).first()[0]
 
+    def follow(self, reader: DataStreamReader) -> DataFrame:
+        """The stream of appended rows. Those of a write that was stopped and redone come twice."""
+        partitions = {name: self._columns[name] for name in self._partition_columns}
+        in_files = {name: kind for name, kind in self._columns.items() if name not in partitions}
+        reader = reader.schema(ddl({**in_files, "write": "string", **partitions}))
+        rows = reader.option("basePath", self._data.path).parquet(f"{self._data.path}/write=add-*")
+        return rows.selectExpr(*self.spec.columns)
+
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add ``rows``, unless they are a ``batch`` that is stored already."""
         version = self._current()
         if not version.holds(batch):
-            self._publish(version, [*version.folders, *self._write(rows)], batch)
+            self._publish(version, lambda part: False, self._write(rows, "add"), batch)
 
     def append_new(self, rows: DataFrame, key: Sequence[str], batch: Batch | None = None) -> None:
         """Add those of ``rows`` whose ``key`` the table doesn't hold yet.
@@ -145,35 +166,33 @@ class Table:
         version = self._current()
         if version.holds(batch):
             return
-        rows = self._conform(rows)
-        touched, untouched = version.folders, []
+        rows, dates = self._conform(rows), None
         if self.spec.dated_by and version.folders:
             rows = materialize(rows)
             dates = {row.event_date for row in rows.select("event_date").distinct().collect()}
-            touched, untouched = self._choose(version, lambda part: part.event_date in dates)
+
+        def touched(partition: Partition) -> bool:
+            return dates is None or partition.event_date in dates
+
         both = rows.selectExpr("*", "true as _new").unionByName(
-            self._scan(touched).selectExpr("*", "false as _new")
+            self._scan(self._choose(version, touched)).selectExpr("*", "false as _new")
         )
         values = ", ".join(name for name in self._columns if name not in key)
         winner = f"max_by(struct({values}), struct({', '.join([*newest_by, '_new'])})) as _winner"
         merged = both.groupBy(*key).agg(F.expr(winner)).select(*key, "_winner.*")
-        self._publish(version, [*untouched, *self._write(merged)], batch)
+        self._publish(version, touched, self._write(merged, "merge"), batch)
 
-    def rewrite(
-        self, chosen: Callable[[Partition], bool], change: Callable[[DataFrame], DataFrame]
-    ) -> None:
+    def rewrite(self, chosen: Choice, change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the rows of the ``chosen`` partitions by ``change`` of them."""
         version = self._current()
-        touched, untouched = self._choose(version, chosen)
-        if touched:
-            self._publish(version, [*untouched, *self._write(change(self._scan(touched)))])
+        if folders := self._choose(version, chosen):
+            self._publish(version, chosen, self._write(change(self._scan(folders)), "rewrite"))
 
-    def drop(self, chosen: Callable[[Partition], bool]) -> None:
+    def drop(self, chosen: Choice) -> None:
         """Take the ``chosen`` partitions out of the table, without reading or writing a row."""
         version = self._current()
-        touched, untouched = self._choose(version, chosen)
-        if touched:
-            self._publish(version, untouched)
+        if self._choose(version, chosen):
+            self._publish(version, chosen, [])
 
     def folders(self) -> dict[str, Partition]:
         """The path of each folder that the table consists of, with the partition that it is in."""
@@ -191,10 +210,23 @@ class Table:
         name = self._versions.last("[0-9]*.json")
         return _Version(**json.loads(self._versions.read_text(name))) if name else _Version()
 
-    def _publish(self, base: _Version, folders: list[str], batch: Batch | None = None) -> None:
-        batches = {**base.batches, **dict([batch] if batch else [])}
-        version = _Version(base.number + 1, folders, batches)
-        self._versions.publish_text(f"{version.number:010}.json", json.dumps(vars(version)))
+    def _publish(
+        self, seen: _Version, replaced: Choice, added: list[str], batch: Batch | None = None
+    ) -> None:
+        """Swap the ``replaced`` partitions for ``added``, if they are as they were ``seen``."""
+        with _PUBLISHING:
+            current = self._current()
+            retired = set(self._choose(current, replaced))
+            if retired != set(self._choose(seen, replaced)) or current.holds(batch):
+                raise ConcurrentWriteError(f"another job changed {self.spec.name}; run again")
+            if current.number and not (retired or added or batch):
+                return
+            version = _Version(
+                current.number + 1,
+                [folder for folder in current.folders if folder not in retired] + added,
+                {**current.batches, **dict([batch] if batch else [])},
+            )
+            self._versions.publish_text(f"{version.number:010}.json", json.dumps(vars(version)))
 
     def _partition(self, folder: str) -> Partition:
         pairs = (part.split("=", 1) for part in folder.split("/"))
@@ -202,13 +234,8 @@ class Table:
         day = values.get("event_date")
         return Partition(date.fromisoformat(day) if day else None, values.get(self.spec.split_by))
 
-    def _choose(
-        self, version: _Version, chosen: Callable[[Partition], bool]
-    ) -> tuple[list[str], list[str]]:
-        touched, untouched = [], []
-        for folder in version.folders:
-            (touched if chosen(self._partition(folder)) else untouched).append(folder)
-        return touched, untouched
+    def _choose(self, version: _Version, chosen: Choice) -> list[str]:
+        return [folder for folder in version.folders if chosen(self._partition(folder))]
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
@@ -234,9 +261,9 @@ class Table:
             )
         )
 
-    def _write(self, rows: DataFrame) -> list[str]:
+    def _write(self, rows: DataFrame, purpose: str) -> list[str]:
         """Write to a new folder. Rebalancing merges small partitions and splits busy ones."""
-        write_id = uuid.uuid4().hex
+        write_id = f"{purpose}-{uuid.uuid4().hex}"
         balanced = self._conform(rows).hint("rebalance", *self._partition_columns)
         with preferring(rows.sparkSession, file_settings(self.spark)):
             balanced.write.partitionBy(*self._partition_columns).parquet(

@@ -230,16 +230,18 @@ PROBE_STATUS = TableSpec(
     ),
 )
 
-_STORED = (
-    *(PACKETS, ICMP_OBSERVATIONS, TCP_OBSERVATIONS, FIRST_ARRIVALS, CLOCK_OFFSETS, EXPERIMENT_RTTS),
-    *(SEGMENTS, REJECTS, DIRECTIONAL_SEGMENTS, LEGACY_SEGMENTS, SEGMENT_ARCHIVE),
-    *(DAILY_RTT, BUCKET_STATS, BUCKET_PINGS),
-)
+DATED_TABLES = {
+    spec.name: spec
+    for spec in (
+        *(PACKETS, ICMP_OBSERVATIONS, TCP_OBSERVATIONS, FIRST_ARRIVALS, EXPERIMENT_RTTS),
+        *(CLOCK_OFFSETS, SEGMENTS, REJECTS, DIRECTIONAL_SEGMENTS, LEGACY_SEGMENTS, SEGMENT_ARCHIVE),
+        *(DAILY_RTT, BUCKET_STATS, BUCKET_PINGS),
+    )
+}
 
 
 def table_named(name: str) -> TableSpec:
     """The dated table of that name."""
-    for spec in _STORED:
-        if spec.name == name:
-            return spec
-    raise ValueError(f"{name!r} is none of {', '.join(spec.name for spec in _STORED)}")
+    if name not in DATED_TABLES:
+        raise ValueError(f"{name!r} is none of {', '.join(DATED_TABLES)}")
+    return DATED_TABLES[name]

@@ -73,7 +73,7 @@ def stream_captures(
     every: timedelta | None = None,
     max_files: int | None = None,
 ) -> DataFrame:
-    """Store the ping sightings of capture files as they appear in ``capture_dir`` or their table."""
+    """Store the ping sightings of capture files as they reach ``capture_dir`` or their table."""
     store = Store(spark, store_dir)
     stored = store.table(ICMP_OBSERVATIONS)
 

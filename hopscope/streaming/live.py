@@ -1,8 +1,8 @@
 """The main job on a stream of sightings that arrive in order of ``ingest_ts``.
 
 Sightings that aren't on time are ignored; the batch job ``unwritten_segments`` finds what they
-would have changed. With ``close``, a job that has caught up also finishes the pings that are still
-open. Leave it off if more of their sightings may come.
+would have changed. A job that has caught up keeps its last pings open for the next run, unless it
+is told to ``close`` them or has no ``store_dir`` to resume from.
 """
 
 from datetime import timedelta
@@ -22,8 +22,7 @@ from hopscope.sources.readers import read_table, seeded_table
 from hopscope.sources.store import Batch, Store
 from hopscope.sources.tables import BUCKET_PINGS, BUCKET_STATS, CLOCK_OFFSETS, REJECTS, SEGMENTS
 from hopscope.streaming.collectors import start_clock_collector
-from hopscope.streaming.runner import StreamJob
-from hopscope.streaming.sessions import run_on_pings
+from hopscope.streaming.sessions import PingJob
 
 __all__ = ["stream_bucket_stats", "stream_live_correction", "stream_rejects", "stream_segments"]
 
@@ -39,20 +38,20 @@ def stream_segments(
     zone: str = defaults.ZONE,
     every: timedelta | None = None,
     max_files: int | None = None,
-    close: bool = True,
+    close: bool = False,
 ) -> DataFrame:
     """Assemble pings as their sightings arrive, and store each complete one's hops once.
 
     The correction is each device's median offset at the time that the job starts.
     """
-    job = StreamJob(Store(spark, store_dir), "segments", every)
+    job = PingJob(Store(spark, store_dir), "segments", every, max_files, close or not store_dir)
     stored = job.store.table(SEGMENTS)
-    offsets = clock.median_offsets(read_table(spark, data_dir, CLOCK_OFFSETS), reused=True)
+    correct = clock.median_correction(read_table(spark, data_dir, CLOCK_OFFSETS))
 
     def write(pings: DataFrame, batch: Batch) -> None:
-        stored.append(with_start_text(clock.correct_by_device(pings, offsets), zone), batch)
+        stored.append(with_start_text(correct(pings), zone), batch)
 
-    run_on_pings(job, data_dir, _complete, write, max_files=max_files, close=close)
+    job.assemble(data_dir, _complete, write)
     return stored.read().select(*PING, *TIMES, *CORRECTION)
 
 
@@ -61,10 +60,11 @@ def stream_live_correction(
     data_dir: str,
     store_dir: str | None = None,
     *,
+    log_dir: str | None = None,
     zone: str = defaults.ZONE,
     every: timedelta | None = None,
     max_files: int | None = None,
-    close: bool = True,
+    close: bool = False,
 ) -> DataFrame:
     """Run the clock collector beside the main job, which corrects with the samples stored so far.
 
@@ -73,7 +73,7 @@ def stream_live_correction(
     """
     store = Store(spark, store_dir)
     samples, stored = seeded_table(store, data_dir, CLOCK_OFFSETS), store.table(SEGMENTS)
-    collector = start_clock_collector(store, data_dir, None, zone, every, max_files)
+    collector = start_clock_collector(store, data_dir, log_dir, zone, every, max_files)
 
     def write(pings: DataFrame, batch: Batch) -> None:
         if every is None or not collector.isActive:
@@ -83,8 +83,8 @@ def stream_live_correction(
         stored.append(with_start_text(clock.correct_by_median(pings, known), zone), batch)
 
     try:
-        job = StreamJob(store, "segments", every)
-        run_on_pings(job, data_dir, _complete, write, max_files=max_files, close=close)
+        job = PingJob(store, "segments", every, max_files, close or not store_dir)
+        job.assemble(data_dir, _complete, write)
         if every is None:
             collector.awaitTermination()
     finally:
@@ -99,12 +99,12 @@ def stream_rejects(
     *,
     every: timedelta | None = None,
     max_files: int | None = None,
-    close: bool = True,
+    close: bool = False,
 ) -> DataFrame:
     """Quarantine each ping that is incomplete once no on-time sighting can still join it."""
-    job = StreamJob(Store(spark, store_dir), "rejects", every)
+    job = PingJob(Store(spark, store_dir), "rejects", every, max_files, close or not store_dir)
     stored = job.store.table(REJECTS)
-    run_on_pings(job, data_dir, _incomplete, stored.append, max_files=max_files, close=close)
+    job.assemble(data_dir, _incomplete, stored.append)
     return stored.read().select(*PING, "first_ns", "sightings", "step_mask", "reason")
 
 
@@ -116,7 +116,7 @@ def stream_bucket_stats(
     bucket: timedelta = timedelta(minutes=1),
     every: timedelta | None = None,
     max_files: int | None = None,
-    close: bool = True,
+    close: bool = False,
 ) -> DataFrame:
     """Feed the live dashboard: store each hop's exact statistics when a time bucket is over.
 
@@ -125,7 +125,7 @@ def stream_bucket_stats(
     there once the stream has moved past it. Should a ping drag on for longer than that, its
     bucket is restated.
     """
-    job = StreamJob(Store(spark, store_dir), "bucket_stats", every)
+    job = PingJob(Store(spark, store_dir), "bucket_stats", every, max_files, close or not store_dir)
     pings, stats = job.store.table(BUCKET_PINGS), job.store.table(BUCKET_STATS)
     length = nanoseconds(bucket)
 
@@ -145,8 +145,8 @@ def stream_bucket_stats(
         first_ns, last_ns = finished.selectExpr("min(start_ns)", "max(start_ns)").first()
         publish(first_ns, last_ns - nanoseconds(_SETTLING_TIME))
 
-    run_on_pings(job, data_dir, _complete, write, max_files=max_files, close=close)
-    if close and every is None and (last_ns := pings.newest_ns()) is not None:
+    job.assemble(data_dir, _complete, write)
+    if job.closes and (last_ns := pings.newest_ns()) is not None:
         publish(last_ns + length, last_ns + length)
     return stats.read().select(*BUCKET_STATS.columns)
 

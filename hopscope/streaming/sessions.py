@@ -74,35 +74,47 @@ def closed_pings(
     )
 
 
-def run_on_pings(
-    job: StreamJob,
-    data_dir: str,
-    choose: Callable[[DataFrame], DataFrame],
-    write: Callable[[DataFrame, Batch], None],
-    *,
-    max_files: int | None,
-    close: bool,
-    timing: Timing = Timing(),
-) -> None:
-    """Run ``job``, writing what ``choose`` makes of the pings that finish in ``data_dir``.
+@dataclass(frozen=True)
+class PingJob(StreamJob):
+    """A streaming job that works on finished pings.
 
     A quiet stream doesn't move its watermark, so its last pings stay open. ``close`` declares that
     their sightings are all in, by sending a heartbeat from shortly after the last arrival. The job
     can be resumed with sightings that were captured after that.
     """
-    spark = job.store.spark
-    sightings = stream_table(spark, data_dir, ICMP_OBSERVATIONS, max_files)
-    heartbeats = stream_table(spark, job.folder, _HEARTBEATS)
-    topology = read_table(spark, data_dir, TOPOLOGY)
-    pings = choose(closed_pings(sightings, heartbeats, topology, timing))
-    if close and job.every is None:
-        if max_files:
-            # The heartbeat must not overtake files that wait for a later micro-batch.
-            job.run(pings, write, stateful=True)
-        beat = to_ns(F.max("ingest_ts")) + nanoseconds(timing.time_to_close)
-        heartbeat = read_table(spark, data_dir, ICMP_OBSERVATIONS).agg(beat.alias("epoch_ns"))
-        heartbeat.dropna().write.parquet(f"{job.folder}/{_HEARTBEATS.name}.parquet", mode="append")
-    job.run(pings, write, stateful=True)
+
+    max_files: int | None = None
+    close: bool = False
+    timing: Timing = Timing()
+
+    @property
+    def closes(self) -> bool:
+        """Whether no ping is left open when the job returns. An endless job never closes."""
+        return self.close and self.every is None
+
+    def assemble(
+        self,
+        data_dir: str,
+        choose: Callable[[DataFrame], DataFrame],
+        write: Callable[[DataFrame, Batch], None],
+    ) -> None:
+        """Run, and ``write`` what ``choose`` makes of the pings that finish in ``data_dir``."""
+        spark = self.store.spark
+        sightings = stream_table(spark, data_dir, ICMP_OBSERVATIONS, self.max_files)
+        heartbeats = stream_table(spark, self.folder, _HEARTBEATS)
+        topology = read_table(spark, data_dir, TOPOLOGY)
+        pings = choose(closed_pings(sightings, heartbeats, topology, self.timing))
+        if self.closes:
+            if self.max_files:
+                # The heartbeat must not overtake files that wait for a later micro-batch.
+                self.run(pings, write, stateful=True)
+            self._send_heartbeat(read_table(spark, data_dir, ICMP_OBSERVATIONS))
+        self.run(pings, write, stateful=True)
+
+    def _send_heartbeat(self, sightings: DataFrame) -> None:
+        beat = to_ns(F.max("ingest_ts")) + nanoseconds(self.timing.time_to_close)
+        heartbeat = sightings.agg(beat.alias("epoch_ns")).dropna()
+        heartbeat.write.parquet(f"{self.folder}/{_HEARTBEATS.name}.parquet", mode="append")
 
 
 def _stretched(length: timedelta) -> str:

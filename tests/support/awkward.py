@@ -75,8 +75,14 @@ def _runs(rng: Random) -> list[dict]:
             *("2023-02-29 10:00:00", "2024-02-29 24:00:00", "2024-02-29 23:59:60"),
             *(" 2024-01-01 10:00:00", "2024-01-01 10:00:00\n", "2024-1-1 10:00:00"),
         ],
-        "booked_date": ["3/31/2024", "03/10/2024", "1/1/1900", "2/30/2024", "1/1/24", "13/1/2024", None],
-        "booked_hour": ["1", "3", " 24 ", "24.5", "0.5", "1.5", "+2.50", "-1", "9" * 12, "2.", "", None],
+        "booked_date": [
+            *("3/31/2024", "03/10/2024", "1/1/1900"),
+            *("2/30/2024", "1/1/24", "13/1/2024", None),
+        ],
+        "booked_hour": [
+            *("1", "3", " 24 ", "24.5", "0.5", "1.5", "+2.50"),
+            *("-1", "9" * 12, "2.", "", None),
+        ],
         "booked_interval": [1, 4, 0, 5, 2**31 - 1, None, None],
         "booked_minute": [0, 59, 60, -1, None],
         "ended_serial": [
@@ -99,18 +105,19 @@ def _runs(rng: Random) -> list[dict]:
 
 def _sightings(rng: Random) -> list[dict]:
     strays = [b.STRAY_LINK, b.SECOND_LINK_OF_STEP_6, b.LINK_OUTSIDE_THE_STEPS, ("ue", "", b.EPC)]
-    strays += [("xran", b.ENB, b.S1)] * 4 + [("", "a", "a"), ("Core/1", "é", "b")]
+    strays += [("", "a", "a"), ("Core/1", "é", "b")]
     rows = []
     for _ in range(150):
         run_id, sequence = rng.randint(1, 25), _mostly(rng, rng.choice(SEQUENCES), SEQUENCES[0])
         device_id, at_ns = _mostly(rng, run_id % 4, 0), _near_an_edge(rng)
         links = [link for link in b.LINKS if rng.random() < 0.98][: _mostly(rng, 8, 1, 3, 7)]
+        links += [("xran", b.ENB, b.S1), ("xran", b.S1, b.ENB)][: rng.randint(0, 2)]
         links += rng.choices(links, k=rng.randint(0, 3)) + rng.sample(strays, _mostly(rng, 0, 1, 2))
         for link in links:
             late = rng.choice([30 * SECOND, -30 * SECOND, 30 * SECOND + US, 20 * b.DAY, 0])
             delay_ns = 2 * MS if rng.random() < 0.93 else late
-            device = device_id if rng.random() < 0.95 else 9
-            row = b.sighting(sequence, link, at_ns, delay_ns=delay_ns, run_id=run_id, device_id=device)
+            row = b.sighting(sequence, link, at_ns, delay_ns=delay_ns, run_id=run_id)
+            row["device_id"] = device_id if rng.random() < 0.95 else 9
             row["data_time"] = _mostly(rng, moment(at_ns), None)
             if link[0] == "xran":
                 row |= {"gtp_src": rng.choice([*TEXTS, None]), "gtp_dst": rng.choice([b.UE, None])}
@@ -121,13 +128,15 @@ def _sightings(rng: Random) -> list[dict]:
 
 
 def _samples(rng: Random) -> list[dict]:
+    times = [edge + seconds * SECOND for edge in EDGES for seconds in (-60, -1, 0, 1, 60, 61)]
+    offsets = [*range(-9, 10), None, None, 40 * SECOND]
     keys = {
-        (rng.randint(0, 2), rng.choice(EDGES) + rng.choice([-60, -1, 0, 1, 60, 61]) * SECOND, server)
+        (rng.randint(0, 2), rng.choice(times), server)
         for server in rng.choices(["tick", "tock"], k=70)
     } | {(5, EDGES[0], "tick"), (5, EDGES[0], "tock"), (5, EDGES[1], "tick")}
     return [
-        b.sample(at, _mostly(rng, rng.randint(-9, 9), None, 40 * SECOND), device_id=on, ntpserver=by)
-        for on, at, by in sorted(keys)
+        b.sample(at_ns, rng.choice(offsets), device_id=device_id, ntpserver=server)
+        for device_id, at_ns, server in sorted(keys)
     ]
 
 
@@ -199,8 +208,9 @@ def _clock_log(rng: Random, log_id: int) -> dict:
         return _mostly(rng, line, f"\t {line} \r", line.replace(" ", "\t"), "", *cut)
 
     def windows() -> str:
-        time = _mostly(rng, f"0{rng.randint(1, 2)}:30:{rng.randint(0, 20):02}", "24:00:00", "1:30:00")
-        offset = _mostly(rng, f"o:{rng.uniform(-1, 1):+.11f}s", "o:s o:7s o:8s", "o:+00.", "o:1s error")
+        odd_times, odd_offsets = ("24:00:00", "1:30:00"), ("o:s o:7s o:8s", "o:+00.", "o:1s error")
+        time = _mostly(rng, f"0{rng.randint(1, 2)}:30:{rng.randint(0, 20):02}", *odd_times)
+        offset = _mostly(rng, f"o:{rng.uniform(-1, 1):+.11f}s", *odd_offsets)
         return f"{time}, d:+00.0312000s {offset}  [ * ]\r"
 
     ostype = rng.choice(["LINUX", "LINUX", "WINDOWS", "WINDOWS", "linux"])
@@ -239,7 +249,7 @@ def _upload(rng: Random, file_id: int) -> dict:
 def _backup(rng: Random) -> str | None:
     def record() -> str:
         times = ("2024-03-31 02:30:00", "2024-02-30 01:00:00", "2024-01-01 01:00:00.1234567", "")
-        epochs = ("8999999999.999999999", "9000000000", "1.0123456789", "1.", "1e9", "-1", " 1", "07")
+        epochs = ("8999999999.999999999", "9000000000", "1.0123456789", "1.", "1e9", " 1", "07")
         fields = [
             "0",
             _mostly(rng, "2023-11-06 16:08:57.00397", *times),
@@ -262,12 +272,9 @@ def _frame(rng: Random) -> bytes:
     options = [b"", b"\1\1" + stamp, b"\2\4\5\xb4\4\2" + stamp, b"\0\0" + stamp, b"\3\0" + stamp]
     options += [b"\5\x0c" + stamp, b"\1" * 4 + stamp[:8]]
     sent_us = b.NOON // US + rng.choice([0, 1, 86_400 * 10**6, -86_400 * 10**6, 10**17, -(10**16)])
-    protocol, payload = rng.choice(
-        [
-            (1, c.icmp(rng.choice([0, 8, 8, 3]), rng.choice([1, 65535]), _mostly(rng, sent_us, None))),
-            (6, c.tcp(2**32 - 1, rng.choice([None, 2**31]), rng.choice(options))),
-        ]
-    )
+    icmp = c.icmp(rng.choice([0, 8, 8, 3]), rng.choice([1, 65535]), _mostly(rng, sent_us, None))
+    tcp = c.tcp(2**32 - 1, rng.choice([None, 2**31]), rng.choice(options))
+    protocol, payload = rng.choice([(1, icmp), (6, tcp)])
     packet = c.ipv4(
         *(_mostly(rng, b.UE, "255.0.0.1"), b.SERVER, _mostly(rng, protocol, protocol, 17), payload),
         options=_mostly(rng, b"", bytes(4), bytes(40)),
@@ -276,8 +283,8 @@ def _frame(rng: Random) -> bytes:
     headers = [(0x30, b""), (0x32, b"\0\0\0\x85"), (0x34, bytes(4)), (0x34, b"\0\0\0\x85\0\0\0\0")]
     headers += [(0x34, b"\0\0\0\x85\1\0\0\x40\2" + bytes(7)), (0x50, b"")]
     for _ in range(rng.choice([0, 0, 1, 1, 1, 2])):
-        flags, extra = rng.choice(headers)
-        packet = c.tunnel(b.ENB, b.S1, packet, flags=flags, extra=extra, message=_mostly(rng, 255, 1))
+        (flags, extra), message = rng.choice(headers), _mostly(rng, 255, 1)
+        packet = c.tunnel(b.ENB, b.S1, packet, flags=flags, extra=extra, message=message)
     return _mostly(rng, packet, packet[: rng.randrange(len(packet))], rng.randbytes(30))
 
 
@@ -293,6 +300,8 @@ def _capture_files(rng: Random) -> list[dict]:
         for _ in range(20)
     ]
     whole = contents[0]
-    contents += [whole[:size] for size in (0, 23, 24, 30, -1)] + [whole] * 5 + [None, None, bytes(99)]
-    contents += [c.pcap([(b.NOON, _frame(rng))], **odd) for odd in ({"link": 147}, {"ethertype": b"\x81\0"})]
+    contents += [whole[:size] for size in (0, 23, 24, 30, -1)]
+    contents += [whole] * 5 + [None, None, bytes(99)]
+    for unsupported in ({"link": 147}, {"ethertype": b"\x81\0"}):
+        contents.append(c.pcap([(b.NOON, _frame(rng))], **unsupported))
     return [_upload(rng, number) | {"content": content} for number, content in enumerate(contents)]

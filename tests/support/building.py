@@ -154,7 +154,8 @@ def archived(start_ns, rtt_ns=20 * MS, *, run_id=1, device_id=1, **columns) -> d
 
 
 def chrony_line(time: str, offset="+400us", bracket="[ +15us]", error="2ms") -> str:
-    return f"{time} tick 12 7 715 +0.001 0.050 {offset} 15us ^* tick 1 6 377 +12us{bracket} +/- {error}"
+    statistics = f"tick 12 7 715 +0.001 0.050 {offset} 15us"
+    return f"{time} {statistics} ^* tick 1 6 377 +12us{bracket} +/- {error}"
 
 
 def clock_log(log_id, *lines, ostype="LINUX", arrived_ns=NOON, device_id=1, day=None) -> dict:

@@ -2,8 +2,10 @@
 
 import struct
 from ipaddress import IPv4Address
+from pathlib import Path
 
 from hopscope.functions.times import moment
+from tests.support.building import LINKS, STEP_TIMES, write_file
 
 PACKET_FIELDS = (
     *("src", "dst", "inner_src", "inner_dst", "icmp_type", "icmp_id", "icmp_seq", "data_time"),
@@ -12,7 +14,7 @@ PACKET_FIELDS = (
 
 
 def icmp(kind: int, sequence: int, sent_us: int | None = None, ident: int = 77) -> bytes:
-    payload = b"abcdefghijklmnop" if sent_us is None else struct.pack("<2q", *divmod(sent_us, 10**6))
+    payload = b"abcd" * 4 if sent_us is None else struct.pack("<2q", *divmod(sent_us, 10**6))
     return struct.pack(">2B3H", kind, 0, 0, ident, sequence) + payload
 
 
@@ -23,7 +25,8 @@ def tcp(seq: int, ack: int | None = None, options: bytes = b"") -> bytes:
 
 def ipv4(src, dst, protocol: int, payload: bytes, *, options=b"", fragment: int = 0) -> bytes:
     size = 20 + len(options)
-    header = struct.pack(">2B3H2BH", 64 + size // 4, 0, size + len(payload), 0, fragment, 64, protocol, 0)
+    header = struct.pack(">2BH", 64 + size // 4, 0, size + len(payload))
+    header += struct.pack(">2H2BH", 0, fragment, 64, protocol, 0)
     return header + IPv4Address(src).packed + IPv4Address(dst).packed + options + payload
 
 
@@ -34,7 +37,8 @@ def tunnel(src, dst, packet: bytes, *, flags=0x30, message=255, extra=b"") -> by
 
 def pcap(packets, *, order="<", nanos=False, link=1, snap=65535, ethertype=b"\x08\x00") -> bytes:
     """A capture file of ``(epoch_ns, IP packet)`` pairs."""
-    content = struct.pack(f"{order}I2H4I", 0xA1B23C4D if nanos else 0xA1B2C3D4, 2, 4, 0, 0, snap, link)
+    magic = 0xA1B23C4D if nanos else 0xA1B2C3D4
+    content = struct.pack(f"{order}I2H4I", magic, 2, 4, 0, 0, snap, link)
     for epoch_ns, packet in packets:
         frame = bytes(14 if link == 113 else 12) + ethertype + packet
         seconds, rest = divmod(epoch_ns, 10**9)
@@ -44,6 +48,14 @@ def pcap(packets, *, order="<", nanos=False, link=1, snap=65535, ethertype=b"\x0
     return content
 
 
+def write_ping_captures(folder: Path, sequence: int, start_ns: int) -> None:
+    """One file per step, as if the probes rotated their files after every frame."""
+    for step, ((probe, src, dst), after) in enumerate(zip(LINKS, STEP_TIMES)):
+        packet = ipv4(src, dst, 1, icmp(8 if step < 4 else 0, sequence))
+        path = folder / f"run_id=7/device_id=3/probe={probe}/{sequence}-{step}.pcap"
+        write_file(path, pcap([(start_ns + after, packet)]), modified_ns=start_ns)
+
+
 def read_pcap(content: bytes | None) -> tuple[str, list[dict]]:
     """A file's status and its decoded whole records."""
     if not content:

@@ -6,8 +6,8 @@ from pathlib import Path
 import pytest
 from pyspark.errors import AnalysisException
 
-from hopscope.plans import maintenance as jobs
 from hopscope.operators.upkeep import compare_copy
+from hopscope.plans import maintenance as jobs
 from hopscope.sources.csv_files import BACKUP_FIELDS, peek_csv, read_csv
 from hopscope.sources.readers import read_table
 from hopscope.sources.store import Store
@@ -24,7 +24,8 @@ def contents(folder) -> dict:
 
 
 def test_a_csv_backup_reads_back_cell_for_cell(spark, awkward_dir, store_dir):
-    jobs.csv_export(spark, awkward_dir, store_dir, tables=SIGHTINGS, as_of=b.utc("2024-01-02 03:04"))
+    as_of = b.utc("2024-01-02 03:04")
+    jobs.csv_export(spark, awkward_dir, store_dir, tables=SIGHTINGS, as_of=as_of)
     backup = Path(store_dir, "backups/2024-01-02-03-04-00/icmp_observations")
     restored = read_csv(spark, backup, ICMP_OBSERVATIONS.columns)
     assert_same_rows(restored, read_table(spark, awkward_dir, ICMP_OBSERVATIONS))
@@ -71,6 +72,7 @@ def test_expiry_spares_the_input_and_newer_dates_and_is_repeatable(spark, data_d
 def test_a_purge_empties_what_is_listed_or_everything_when_asked(spark, data_dir, store_dir):
     write_table(data_dir, ICMP_OBSERVATIONS, b.ping("a"))
     write_table(data_dir, CLOCK_OFFSETS, [sample(NOON, 1)])
+    assert jobs.table_purge(spark, data_dir, store_dir).where("purged").isEmpty()
     listed = ["icmp_observations.core", "icmp_observations.UE"]
     report = jobs.table_purge(spark, data_dir, store_dir, measurements=listed)
     assert rows_of(report.drop("table_name")) == [
@@ -80,12 +82,24 @@ def test_a_purge_empties_what_is_listed_or_everything_when_asked(spark, data_dir
         ("offsets", False, 1, 1),
         ("ue", False, 2, 2),
     ]
-    report = jobs.table_purge(spark, data_dir, store_dir, measurements=[], everything=True)
+    report = jobs.table_purge(spark, data_dir, store_dir, everything=True)
     assert rows_of(report, "purged", "rows_after") == [(True, 0)] * 3
     assert read_table(spark, store_dir, ICMP_OBSERVATIONS).select("epoch_ns").isEmpty()
     assert read_table(spark, data_dir, ICMP_OBSERVATIONS).count() == 8
 
 
+def test_compaction_merges_finished_dates_and_names_the_old_folders(spark, data_dir, store_dir):
+    write_table(data_dir, CLOCK_OFFSETS, [sample(NOON, 1), sample(NOON + DAY, 2)])
+    table = Store(spark, store_dir).table(CLOCK_OFFSETS)
+    for _ in range(2):
+        table.append(read_table(spark, data_dir, CLOCK_OFFSETS))
+    folders, rows = table.folders(), table.read()
+    retired = jobs.store_compact(spark, store_dir)
+    assert sorted(part.event_date.day for part in table.folders().values()) == [20, 21, 21]
+    assert {path for (path,) in rows_of(retired, "retired")} == folders.keys() - table.folders()
+    assert_same_rows(table.read(), rows)
+
+
 def test_old_backups_are_restored_from_a_folder_and_tidied(spark, data_dir, tmp_path):
     # Made-up records; the second is deliberately cut short.
     record = '0,2023-11-06 16:08:57.5,NA,b,1699286937.000000001,"Nov 6, 2023",256,1/256,a'

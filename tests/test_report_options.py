@@ -67,7 +67,8 @@ def test_a_calendar_month_ends_at_local_new_year(spark, data_dir):
     write_table(data_dir, SEGMENT_ARCHIVE, [archived(new_year - 1), archived(new_year)])
     periods = ["2024-12", "2025-01-01"]
     selected = local_time.calendar_filter(spark, data_dir, periods=periods, zone="Asia/Tokyo")
-    assert rows_of(selected, "start_ns", "selection") == [(new_year - 1, "month"), (new_year, "day")]
+    expected = [(new_year - 1, "month"), (new_year, "day")]
+    assert rows_of(selected, "start_ns", "selection") == expected
 
 
 def test_any_leg_can_be_plotted_in_either_direction(spark, data_dir):

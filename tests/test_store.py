@@ -9,7 +9,7 @@ import pytest
 from hopscope.operators.clock import COLLECTION_ORDER, SAMPLE_KEY
 from hopscope.session import CHECKPOINT_DIR, preferring, shared_folder
 from hopscope.sources.files import Folder
-from hopscope.sources.store import Batch, Partition, Store, Table
+from hopscope.sources.store import Batch, ConcurrentWriteError, Partition, Store, Table
 from hopscope.sources.tables import CLOCK_OFFSETS, ICMP_OBSERVATIONS, ddl
 from tests.support.building import DAY, NOON, sample, sighting
 from tests.support.comparing import rows_of
@@ -63,16 +63,20 @@ def test_a_stop_during_a_merge_loses_nothing(table, monkeypatch):
     assert offsets(table) == [2]
 
 
-def test_a_second_writer_is_refused_rather_than_overwritten(table):
-    table.append(frame(table, sample(NOON, 1)))
+def test_a_rewrite_keeps_what_another_job_appends_meanwhile(table):
+    def negate_today_while_appending(at_ns: int, offset: int) -> None:
+        def change(rows):
+            table.append(frame(table, sample(at_ns, offset)))
+            return rows.withColumn("offset_ns", -rows.offset_ns)
 
-    def change_while_another_appends(rows):
-        table.append(frame(table, sample(NOON + DAY, 2)))
-        return rows
+        table.rewrite(lambda partition: partition == TODAY, change)
 
-    with pytest.raises(FileExistsError):
-        table.rewrite(lambda partition: True, change_while_another_appends)
-    assert offsets(table) == [1, 2]
+    table.append(frame(table, sample(NOON, 1)))
+    negate_today_while_appending(NOON + DAY, 3)
+    assert offsets(table) == [-1, 3]
+    with pytest.raises(ConcurrentWriteError):
+        negate_today_while_appending(NOON, 2)
+    assert offsets(table) == [-1, 2, 3]
 
 
 def test_any_text_can_name_a_measurement(spark, store_dir):

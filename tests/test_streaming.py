@@ -35,7 +35,7 @@ def open_pings(spark, store_dir: str, job: str) -> list[tuple]:
 
 @pytest.fixture
 def stop_after_a_write(monkeypatch):
-    """Make the next write to a table succeed and then stop its job, before Spark notes the batch."""
+    """Make the next write succeed and then stop its job, before Spark notes the batch."""
     publish = Table._publish
 
     def publish_and_stop(*arguments):
@@ -70,13 +70,15 @@ def test_small_batches_and_a_stop_change_nothing(
     stop_after_a_write()
     with pytest.raises(StreamingQueryException, match="stopped for the test"):
         job(spark, data_dir, store_dir, max_files=1, every=timedelta(milliseconds=100))
-    assert_same_rows(job(spark, data_dir, store_dir, max_files=1), run_sql(statement, data_dir))
+    closing = {"close": True} if job.__name__ in live.__all__ else {}
+    resumed = job(spark, data_dir, store_dir, max_files=1, **closing)
+    assert_same_rows(resumed, run_sql(statement, data_dir))
 
 
 def test_a_ping_waits_for_every_on_time_sighting_and_is_then_freed(spark, data_dir, store_dir):
     def deliver(*sightings: dict) -> list[tuple]:
         write_table(data_dir, ICMP_OBSERVATIONS, list(sightings))
-        return rows_of(live.stream_rejects(spark, data_dir, store_dir, close=False), "sequence")
+        return rows_of(live.stream_rejects(spark, data_dir, store_dir), "sequence")
 
     # The worst case: a sighting is as late as can be while another clock is as far ahead as can be.
     last_chance = NOON + b.STEP_TIMES[6] + 10 * SECOND
@@ -90,9 +92,9 @@ def test_a_ping_waits_for_every_on_time_sighting_and_is_then_freed(spark, data_d
 
 def test_a_closed_stream_can_be_resumed_with_later_pings(spark, data_dir, store_dir):
     write_table(data_dir, ICMP_OBSERVATIONS, ping("a"))
-    live.stream_segments(spark, data_dir, store_dir)
+    live.stream_segments(spark, data_dir, store_dir, close=True)
     write_table(data_dir, ICMP_OBSERVATIONS, ping("a", NOON + MINUTE))
-    stored = live.stream_segments(spark, data_dir, store_dir)
+    stored = live.stream_segments(spark, data_dir, store_dir, close=True)
     assert rows_of(stored, "start_ns") == [(NOON,), (NOON + MINUTE,)]
 
 
@@ -111,11 +113,11 @@ def test_a_bucket_is_stored_when_over_and_restated_for_a_straggler(spark, data_d
 def test_each_ping_keeps_the_correction_known_when_it_was_stored(spark, data_dir, store_dir):
     write_table(data_dir, CLOCK_OFFSETS, [b.sample(NOON, 100_000)])
     write_table(data_dir, ICMP_OBSERVATIONS, ping("first"))
-    live.stream_live_correction(spark, data_dir, store_dir)
+    live.stream_live_correction(spark, data_dir, store_dir, close=True)
     logged = b.clock_log(1, b.chrony_line("2024-10-20T08:05:00-04:00", "+500us"))
     write_table(data_dir, CLOCK_LOGS, [logged])
     write_table(data_dir, ICMP_OBSERVATIONS, ping("second", NOON + 10 * MINUTE))
-    stored = live.stream_live_correction(spark, data_dir, store_dir)
+    stored = live.stream_live_correction(spark, data_dir, store_dir, close=True)
     assert rows_of(stored, "sequence", "offset_samples", "offset_ns", "ue_xran_adjust_ns") == [
         ("first", 1, 100_000, 12_300_000),
         ("second", 2, 300_000, 12_100_000),
