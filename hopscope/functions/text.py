@@ -1,4 +1,4 @@
-"""Expressions over log text, CSV records and JSON objects."""
+"""Expressions over log text, file paths, CSV records and JSON objects."""
 
 from collections.abc import Sequence
 
@@ -21,6 +21,16 @@ def extract(text: Column | str, pattern: str) -> Column:
     return F.nullif(F.regexp_extract(text, pattern, 1), F.lit(""))
 
 
+def unescape(text: Column | str) -> Column:
+    """Undo percent-encoding. A plus sign stays, and a malformed code gives null."""
+    return F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+
+def folder_value(uri: Column | str, name: str) -> Column:
+    """The value in the last ``name=value`` folder of a file's URI; null if there is none."""
+    return unescape(extract(uri, f".*/{name}=([^/]*)/"))
+
+
 def tokens(text: Column | str) -> Column:
     """The runs of characters other than space and tab."""
     return F.regexp_extract_all(text, F.lit(r"[^ \t]+"), 0)

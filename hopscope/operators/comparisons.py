@@ -7,7 +7,7 @@ from hopscope.operators.forms import METRICS, metric_values, round_trips
 from hopscope.operators.labels import CONDITIONS, with_conditions, with_site
 from hopscope.operators.quantiles import MEDIAN, Quantile, exact_median, exact_quantiles
 from hopscope.operators.reports import in_ms
-from hopscope.operators.skew import as_lookup, attach, has_hot_group
+from hopscope.operators.skew import HotGroups, as_lookup, attach
 from hopscope.path import CORRECTED_HOPS, HOP_COLUMNS
 from hopscope.session import materialize
 
@@ -84,11 +84,13 @@ def polish_effects(archive: DataFrame, runs: DataFrame, sweeps: int) -> DataFram
     cells = materialize(cells)
     overall = exact_median(cells, [], "rtt_ns", weight="count", hot=True).first()["median"]
     centred = cells.withColumn("value", F.col("rtt_ns") - (overall or 0.0))
-    hot = {key: has_hot_group(cells, [key]) for key in ("site", "device_id")}
+    groups = {key: HotGroups(cells, [key]) for key in ("site", "device_id")}
 
     def effects(rows: DataFrame, key: str, other_effect: str, name: str) -> DataFrame:
-        rest = rows.selectExpr(key, "count", f"value - {other_effect} as rest")
-        medians = exact_median(rest, [key], "rest", weight="count", hot=hot[key])
+        medians = groups[key].route(
+            rows.selectExpr(key, "count", f"value - {other_effect} as rest"),
+            lambda part, hot: exact_median(part, [key], "rest", weight="count", hot=hot),
+        )
         return as_lookup(medians.selectExpr(key, f"median as {name}"), reused=True)
 
     with_devices = centred.withColumn("device_effect_ns", F.lit(0.0))

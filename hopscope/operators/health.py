@@ -11,7 +11,7 @@ from hopscope.operators.ordering import with_previous, with_row_number
 from hopscope.operators.pings import STEP_MASK, earliest_times, on_path
 from hopscope.operators.quantiles import MEDIAN, Quantile, exact_median, exact_quantiles
 from hopscope.operators.reports import in_ms
-from hopscope.operators.skew import attach, has_hot_group
+from hopscope.operators.skew import attach, by_group_size
 from hopscope.path import ALL_STEPS_MASK, LINK, PATH_PROBES, PING, STEPS
 from hopscope.session import materialize
 
@@ -67,12 +67,8 @@ def unknown_links(sightings: DataFrame, topology: DataFrame, nodes: DataFrame) -
 
 
 def outages(sightings: DataFrame) -> DataFrame:
-    """The unbroken stretches of a device's pings that one probe didn't see.
-
-    Along such a stretch, a ping's number among all the device's pings and its number among those
-    that the probe missed rise together, so their difference names the stretch.
-    """
-    pings = materialize(
+    """The unbroken stretches of a device's pings that one probe didn't see."""
+    pings = (
         on_path(sightings)
         .groupBy("device_id", *PING)
         .agg(
@@ -80,24 +76,7 @@ def outages(sightings: DataFrame) -> DataFrame:
             *(F.expr(f"bool_or(probe = '{probe}') as {probe}") for probe in PATH_PROBES),
         )
     )
-    hot = has_hot_group(pings, ["device_id"])
-    missed = (
-        with_row_number(pings, ["device_id"], ["epoch_ns", *PING], "ping_no", hot=hot)
-        .unpivot(["device_id", *PING, "epoch_ns", "ping_no"], list(PATH_PROBES), "probe", "seen")
-        .where("not seen")
-    )
-    return (
-        with_row_number(missed, ["device_id", "probe"], ["ping_no"], "miss_no", hot=hot)
-        .groupBy("device_id", "probe", F.expr("ping_no - miss_no as stretch"))
-        .agg(
-            F.expr("min_by(run_id, ping_no) as first_run_id"),
-            F.expr("min_by(sequence, ping_no) as first_sequence"),
-            F.expr("min(epoch_ns) as start_ns"),
-            F.expr("max(epoch_ns) as end_ns"),
-            F.expr("count(*) as pings"),
-        )
-        .drop("stretch")
-    )
+    return by_group_size(materialize(pings), ["device_id"], _missed_stretches)
 
 
 def run_quality(sightings: DataFrame, topology: DataFrame) -> DataFrame:
@@ -106,27 +85,7 @@ def run_quality(sightings: DataFrame, topology: DataFrame) -> DataFrame:
     at_device = with_step(sightings, topology.where(f"step in (0, {last})"), "inner")
     sent = earliest_times(at_device).where("e0 is not null")
     sent = materialize(sent.selectExpr(*PING, "e0", f"e{last} - e0 as rtt_ns"))
-    run, order = ["run_id"], ["e0", "sequence"]
-    hot = has_hot_group(sent, run)
-
-    numbered = with_row_number(sent, run, order, "ping_no", hot=hot).selectExpr(
-        "*", "if(rtt_ns is null, null, struct(ping_no, rtt_ns)) as answer"
-    )
-    lost_in_a_row = "if(rtt_ns is null, ping_no - nvl(last_answer.ping_no, 0), 0)"
-    totals = (
-        with_previous(numbered, run, order, "answer", "last_answer", hot=hot)
-        .groupBy(*run)
-        .agg(
-            F.expr("count(*) as sent"),
-            F.expr("count(rtt_ns) as answered"),
-            F.expr(f"max({lost_in_a_row}) as longest_loss"),
-            F.expr("avg(abs(rtt_ns - last_answer.rtt_ns)) as jitter"),
-        )
-    )
-    medians = exact_median(sent, run, "rtt_ns", hot=hot).selectExpr(*run, "median as median_rtt")
-    return totals.join(medians, run, "left").selectExpr(
-        *run, "sent", "answered", "longest_loss", *in_ms("median_rtt", "jitter")
-    )
+    return by_group_size(sent, ["run_id"], _rate_runs)
 
 
 def server_clock_skew(segments: DataFrame, runs: DataFrame) -> DataFrame:
@@ -167,3 +126,47 @@ def probe_status(sightings: DataFrame, lateness: timedelta) -> DataFrame:
         F.expr("max(ingest_ts) as last_ingest_ts"),
         F.expr("max(epoch_ns) as last_epoch_ns"),
     )
+
+
+def _missed_stretches(pings: DataFrame, hot: bool) -> DataFrame:
+    # Along a stretch, a ping's number among all the device's pings and its number among those that
+    # the probe missed rise together, so their difference names the stretch.
+    missed = (
+        with_row_number(pings, ["device_id"], ["epoch_ns", *PING], "ping_no", hot=hot)
+        .unpivot(["device_id", *PING, "epoch_ns", "ping_no"], list(PATH_PROBES), "probe", "seen")
+        .where("not seen")
+    )
+    return (
+        with_row_number(missed, ["device_id", "probe"], ["ping_no"], "miss_no", hot=hot)
+        .groupBy("device_id", "probe", F.expr("ping_no - miss_no as stretch"))
+        .agg(
+            F.expr("min_by(run_id, ping_no) as first_run_id"),
+            F.expr("min_by(sequence, ping_no) as first_sequence"),
+            F.expr("min(epoch_ns) as start_ns"),
+            F.expr("max(epoch_ns) as end_ns"),
+            F.expr("count(*) as pings"),
+        )
+        .drop("stretch")
+    )
+
+
+def _rate_runs(sent: DataFrame, hot: bool) -> DataFrame:
+    run, order = ["run_id"], ["e0", "sequence"]
+    numbered = with_row_number(sent, run, order, "ping_no", hot=hot).selectExpr(
+        "*", "if(rtt_ns is null, null, struct(ping_no, rtt_ns)) as answer"
+    )
+    lost_in_a_row = "if(rtt_ns is null, ping_no - nvl(last_answer.ping_no, 0), 0)"
+    totals = (
+        with_previous(numbered, run, order, "answer", "last_answer", hot=hot)
+        .groupBy(*run)
+        .agg(
+            F.expr("count(*) as sent"),
+            F.expr("count(rtt_ns) as answered"),
+            F.expr(f"max({lost_in_a_row}) as longest_loss"),
+            F.expr("avg(abs(rtt_ns - last_answer.rtt_ns)) as jitter"),
+        )
+    )
+    medians = exact_median(sent, run, "rtt_ns", hot=hot).selectExpr(*run, "median as median_rtt")
+    return totals.join(medians, run, "left").selectExpr(
+        *run, "sent", "answered", "longest_loss", *in_ms("median_rtt", "jitter")
+    )

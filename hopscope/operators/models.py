@@ -14,14 +14,14 @@ from hopscope.operators.forms import METRICS, STRETCHES, metric_values
 from hopscope.operators.labels import CONDITIONS, with_conditions
 from hopscope.operators.quantiles import exact_median
 from hopscope.operators.reports import in_ms
-from hopscope.operators.skew import has_hot_group
+from hopscope.operators.skew import by_group_size
 from hopscope.path import PING
 from hopscope.session import materialize
 
 _HASHED_FEATURES = 256
 _RIDGE_PENALTY = 0.02
 _UNTRAINED_SHARE = 0.5
-_MAX_KMEANS_ITERATIONS = 200
+_MAX_KMEANS_ITERATIONS = 100
 
 
 def uplink_examples(archive: DataFrame, runs: DataFrame) -> DataFrame:
@@ -72,11 +72,14 @@ def run_profiles(segments: DataFrame) -> DataFrame:
 
     Each sums an uplink and a downlink hop, so that clock offsets cancel.
     """
+
+    def medians(rows: DataFrame, hot: bool) -> DataFrame:
+        values = metric_values(rows, list(STRETCHES), ["run_id"], "stretch")
+        return exact_median(values, ["run_id", "stretch"], "value", hot=hot)
+
     whole = segments.where(" and ".join(f"{METRICS[name]} is not null" for name in STRETCHES))
-    values = metric_values(whole, list(STRETCHES), ["run_id"], "stretch")
-    hot = has_hot_group(segments, ["run_id"])
     return (
-        exact_median(values, ["run_id", "stretch"], "value", hot=hot)
+        by_group_size(whole, ["run_id"], medians)
         .groupBy("run_id")
         .agg(*(F.expr(f"max(if(stretch = '{name}', median, null)) {name}") for name in STRETCHES))
         .where(f"least({', '.join(STRETCHES)}) > 0")
@@ -94,13 +97,13 @@ def with_regime(profiles: DataFrame, regimes: int, seeds: Sequence[int] = (1, 2,
     if points.select("features").distinct().limit(2).count() < 2:
         return points.selectExpr(*profiles.columns, "0 as regime")
 
-    kmeans = KMeans(k=regimes, initSteps=regimes, tol=0.0, maxIter=_MAX_KMEANS_ITERATIONS)
+    kmeans = KMeans(k=regimes, initSteps=regimes, maxIter=_MAX_KMEANS_ITERATIONS)
     fits = [kmeans.setSeed(seed).fit(points) for seed in seeds]
-    best = min(fits, key=lambda fit: fit.summary.trainingCost)
-    centres = [tuple(reversed(centre)) for centre in best.clusterCenters()]
-    numbers = [sorted(centres).index(centre) for centre in centres]
-    regime = F.lit(numbers)[F.col("prediction")].alias("regime")
-    return best.transform(points).select(*profiles.columns, regime)
+    clustered = min(fits, key=lambda fit: fit.summary.trainingCost).transform(points)
+    backhaul = dict(clustered.groupBy("prediction").agg(F.avg(F.log("backhaul_ms"))).collect())
+    in_order = F.lit(sorted(backhaul, key=backhaul.get))
+    regime = F.array_position(in_order, F.col("prediction")).cast("int") - 1
+    return clustered.select(*profiles.columns, regime.alias("regime"))
 
 
 def _with_log_rtt(pings: DataFrame) -> DataFrame:

@@ -2,15 +2,15 @@
 
 A window sends each group to one task. Where a group is too large for that, the rows are
 range-partitioned into slices instead, and one summary row per group and slice carries the result
-across the cuts. ``hot`` says whether that is needed; it is measured if not given.
+across the cuts. Groups are measured for this, unless ``hot`` says what they are.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from hopscope.operators.skew import attach, has_hot_group
+from hopscope.operators.skew import attach, by_group_size
 from hopscope.session import materialize
 
 Order = Sequence[Column | str]
@@ -20,20 +20,14 @@ def with_row_number(
     rows: DataFrame, keys: Sequence[str], order: Order, name: str, *, hot: bool | None = None
 ) -> DataFrame:
     """Number each group's rows from 1 by ``order``; equal rows take consecutive numbers."""
-    if not has_hot_group(rows, keys, hot):
-        number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-        return rows.withColumn(name, number.cast("bigint"))
 
-    piece = [*keys, "_slice"]
-    sliced = _slices(rows, keys, order)
-    rows_before = F.coalesce(F.sum("_rows").over(_earlier(keys, ["_slice"])), F.lit(0))
-    shifts = (
-        sliced.groupBy(*piece)
-        .agg(F.expr("count(*) as _rows"), F.expr("min(_position) as _first"))
-        .select(*piece, (rows_before + 1 - F.col("_first")).alias("_shift"))
-    )
-    numbered = attach(sliced, shifts, piece)
-    return numbered.select(*rows.columns, F.expr("_position + _shift").alias(name))
+    def number(part: DataFrame, is_hot: bool) -> DataFrame:
+        if is_hot:
+            return _number_slices(_slices(part, keys, order), keys, name)
+        in_order = Window.partitionBy(*keys).orderBy(*order)
+        return part.withColumn(name, F.row_number().over(in_order).cast("bigint"))
+
+    return by_group_size(rows, keys, number, hot)
 
 
 def with_previous(
@@ -46,20 +40,13 @@ def with_previous(
     hot: bool | None = None,
 ) -> DataFrame:
     """Add the last non-null value of ``column`` among the earlier rows of each row's group."""
-    latest = F.last(column, ignorenulls=True)
-    if not has_hot_group(rows, keys, hot):
-        return rows.withColumn(name, latest.over(_earlier(keys, order)))
 
-    piece = [*keys, "_slice"]
-    sliced = _slices(rows, keys, order)
-    handed_over = (
-        sliced.groupBy(*piece)
-        .agg(F.expr(f"max_by({column}, _position) filter (where {column} is not null) {column}"))
-        .select(*piece, latest.over(_earlier(keys, ["_slice"])).alias("_handed_over"))
-        .where("_handed_over is not null")
-    )
-    previous = F.coalesce(latest.over(_earlier(piece, ["_position"])), "_handed_over")
-    return attach(sliced, handed_over, piece, "left").select(*rows.columns, previous.alias(name))
+    def look_back(part: DataFrame, is_hot: bool) -> DataFrame:
+        if is_hot:
+            return _look_back_over_slices(_slices(part, keys, order), keys, column, name)
+        return part.withColumn(name, F.last(column, ignorenulls=True).over(_earlier(keys, order)))
+
+    return by_group_size(rows, keys, look_back, hot)
 
 
 def first_rows(
@@ -70,7 +57,7 @@ def first_rows(
     return rows.withColumn(name, number).where(F.col(name) <= count)
 
 
-def _earlier(keys: Sequence[str], order: Order):
+def _earlier(keys: Sequence[str], order: Order) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
@@ -92,3 +79,31 @@ def _slices(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
             "*", "spark_partition_id() as _slice", "monotonically_increasing_id() as _position"
         )
     )
+
+
+def _number_slices(sliced: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    piece = [*keys, "_slice"]
+    rows_before = F.coalesce(F.sum("_rows").over(_earlier(keys, ["_slice"])), F.lit(0))
+    shifts = (
+        sliced.groupBy(*piece)
+        .agg(F.expr("count(*) as _rows"), F.expr("min(_position) as _first"))
+        .select(*piece, (rows_before + 1 - F.col("_first")).alias("_shift"))
+    )
+    numbered = attach(sliced, shifts, piece).withColumn(name, F.expr("_position + _shift"))
+    return numbered.drop("_slice", "_position", "_shift")
+
+
+def _look_back_over_slices(
+    sliced: DataFrame, keys: Sequence[str], column: str, name: str
+) -> DataFrame:
+    piece = [*keys, "_slice"]
+    latest = F.last(column, ignorenulls=True)
+    handed_over = (
+        sliced.groupBy(*piece)
+        .agg(F.expr(f"max_by({column}, _position) filter (where {column} is not null) {column}"))
+        .select(*piece, latest.over(_earlier(keys, ["_slice"])).alias("_handed_over"))
+        .where("_handed_over is not null")
+    )
+    previous = F.coalesce(latest.over(_earlier(piece, ["_position"])), "_handed_over")
+    carried = attach(sliced, handed_over, piece, "left").withColumn(name, previous)
+    return carried.drop("_slice", "_position", "_handed_over")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hopscope.functions.numbers import log_bin
-from hopscope.operators.skew import attach, has_hot_group
+from hopscope.operators.skew import attach, by_group_size
 
 # Bins are 0.1% of their value wide, which leaves any group with fewer than 100,000 of them.
 _BIN_RESOLUTION = 1024
@@ -57,20 +57,20 @@ def exact_quantiles(
     """One row per group that has a non-null ``value``: its keys, ``samples`` and ``quantiles``.
 
     ``also`` adds ordinary aggregates over the same rows. ``weight`` names a column that says how
-    many values a row stands for. ``hot`` says whether some group is too large for one task; it is
-    measured if not given. Pass ``True`` where groups grow with the table, such as one per hop.
+    many values a row stands for. Groups are measured to choose their plan. Pass ``hot=True`` to
+    skip that where all groups grow with the table, such as one per hop.
     """
     rows = rows.where(f"{value} is not null").selectExpr("*", f"bigint({weight or 1}) as _weight")
     picks = [F.expr("max(_samples) as samples")]
     picks += [F.expr(f"{wanted.aggregate(value)} as {name}") for name, wanted in quantiles.items()]
-    if not has_hot_group(rows, keys, hot):
-        return _rank_all(rows, keys, value).groupBy(*keys).agg(*picks, *also)
-    picked = _rank_near(rows, keys, value, list(quantiles.values())).groupBy(*keys).agg(*picks)
-    if not also:
-        return picked
-    both = picked.unionByName(rows.groupBy(*keys).agg(*also), allowMissingColumns=True)
-    results = [F.expr(f"max({name}) as {name}") for name in both.columns if name not in keys]
-    return both.groupBy(*keys).agg(*results)
+
+    def select(part: DataFrame, is_hot: bool) -> DataFrame:
+        if not is_hot:
+            return _rank_all(part, keys, value).groupBy(*keys).agg(*picks, *also)
+        picked = _rank_near(part, keys, value, list(quantiles.values())).groupBy(*keys).agg(*picks)
+        return _beside(picked, part.groupBy(*keys).agg(*also), keys) if also else picked
+
+    return by_group_size(rows, keys, select, hot)
 
 
 def exact_median(
@@ -86,6 +86,13 @@ def exact_median(
     return exact_quantiles(rows, keys, value, {"median": MEDIAN}, also=also, weight=weight, hot=hot)
 
 
+def _beside(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Combine two results per group. Unlike a join, this also works for null keys or no keys."""
+    both = left.unionByName(right, allowMissingColumns=True)
+    results = [F.expr(f"max({name}) as {name}") for name in both.columns if name not in keys]
+    return both.groupBy(*keys).agg(*results)
+
+
 def _partition_by(keys: Sequence[str]) -> str:
     return f"partition by {', '.join(keys)}" if keys else ""
 

@@ -6,7 +6,7 @@ All medians and quartiles are exact. Negative hops stay in, as they show a clock
 from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hopscope.functions.numbers import floor_to
@@ -14,7 +14,7 @@ from hopscope.functions.times import NS_PER_MS, bucket_start, nanoseconds, to_in
 from hopscope.operators.filters import in_range
 from hopscope.operators.forms import metric_values, round_trips
 from hopscope.operators.quantiles import Quantile, exact_median, exact_quantiles
-from hopscope.operators.skew import as_lookup, attach, has_hot_group
+from hopscope.operators.skew import as_lookup, attach, by_group_size
 from hopscope.path import (
     CORRECTED_HOPS,
     CORRECTED_NETWORK_HOPS,
@@ -194,17 +194,19 @@ def rounded(report: DataFrame, places: int = 2) -> DataFrame:
     return report.withColumns({name: F.bround(name, places) for name in fractional})
 
 
-def _moments(*names: str):
+def _moments(*names: str) -> list[Column]:
     return [F.expr(f"{_MOMENTS[name]}(value) as {name}") for name in names]
 
 
 def _per_bucket(
     segments: DataFrame, hops: Sequence[str], length: timedelta, *moments: str
 ) -> DataFrame:
+    def describe_buckets(rows: DataFrame, hot: bool) -> DataFrame:
+        values = metric_values(rows, hops, ["bucket"])
+        return exact_median(values, ["bucket", "hop"], "value", also=_moments(*moments), hot=hot)
+
     bucketed = segments.withColumn("bucket", bucket_start("start_ns", length))
-    values = metric_values(bucketed, hops, ["bucket"])
-    hot = has_hot_group(bucketed, ["bucket"])
-    return exact_median(values, ["bucket", "hop"], "value", also=_moments(*moments), hot=hot)
+    return by_group_size(bucketed, ["bucket"], describe_buckets)
 
 
 def _buckets(

@@ -2,11 +2,12 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hopscope.functions.numbers import log_bin, log_bin_middle
 from hopscope.functions.times import to_instant, utc_date
+from hopscope.operators.forms import METRICS
 from hopscope.operators.quantiles import Quantile, exact_quantiles
 from hopscope.path import PING
 
@@ -21,15 +22,25 @@ _DAILY_RESOLUTION = 64
 
 
 def estimate_percentiles(
-    values: DataFrame, keys: Sequence[str], fractions: Mapping[str, float]
+    segments: DataFrame, key: str, hops: Sequence[str], fractions: Mapping[str, float]
 ) -> DataFrame:
-    """Per group, the exact number of ``samples`` and an estimate of each quantile of ``value``."""
-    estimates = F.percentile_approx("value", list(fractions.values()), _PERCENTILE_ACCURACY)
-    named = (f"estimates[{place}] as {name}" for place, name in enumerate(fractions))
+    """Per ``key`` and hop, the exact number of ``samples`` and an estimate of each quantile.
+
+    The hops stay side by side until they are summarised, which keeps the groups per task few.
+    """
+
+    def summary(hop: str) -> Column:
+        value = F.expr(METRICS[hop])
+        estimates = F.percentile_approx(value, list(fractions.values()), _PERCENTILE_ACCURACY)
+        return F.struct(F.count(value).alias("samples"), estimates.alias("estimates")).alias(hop)
+
+    named = (f"summary.estimates[{place}] as {name}" for place, name in enumerate(fractions))
     return (
-        values.groupBy(*keys)
-        .agg(F.expr("count(*) as samples"), estimates.alias("estimates"))
-        .selectExpr(*keys, "samples", *named)
+        segments.groupBy(key)
+        .agg(*map(summary, hops))
+        .unpivot(key, list(hops), "hop", "summary")
+        .selectExpr(key, "hop", "summary.samples", *named)
+        .where("samples > 0")
     )
 
 

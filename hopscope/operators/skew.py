@@ -4,7 +4,7 @@ One always-on device, one busy site or one long experiment can hold a large shar
 checks here only ever choose a plan; results are the same either way.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +17,11 @@ MAX_BROADCAST_ROWS = "spark.hopscope.maxBroadcastRows"
 
 _DEFAULT_LIMITS = {SMALL_INPUT_BYTES: 8 << 20, MAX_GROUP_ROWS: 100_000, MAX_BROADCAST_ROWS: 500_000}
 
+# From this share of the rows on, another scan to treat the rest separately isn't worth it.
+_MOSTLY_HOT = 0.8
+
+Work = Callable[[DataFrame, bool], DataFrame]
+
 
 def _limit(rows: DataFrame, setting: str) -> int:
     return int(rows.sparkSession.conf.get(setting, str(_DEFAULT_LIMITS[setting])))
@@ -32,22 +37,6 @@ def has_small_input(rows: DataFrame) -> bool:
     return size < _limit(rows, SMALL_INPUT_BYTES)
 
 
-def has_hot_group(rows: DataFrame, keys: Sequence[str], known: bool | None = None) -> bool:
-    """Whether some group may have more rows than one task should be given.
-
-    Unless the answer is ``known`` or the input is small, the rows are counted per key. Without
-    keys the one group is the whole table, which is always treated as hot.
-    """
-    if not keys:
-        return True
-    if has_small_input(rows):
-        return False
-    if known is not None:
-        return known
-    sizes = rows.groupBy(*keys).agg(F.expr("count(*) as _rows"))
-    return not sizes.where(f"_rows > {_limit(rows, MAX_GROUP_ROWS)}").isEmpty()
-
-
 def sized_for_join(summary: DataFrame, row_count: int) -> DataFrame:
     """Mark a table of narrow rows for broadcast if its count allows, else for a shuffle join."""
     small = row_count <= _limit(summary, MAX_BROADCAST_ROWS)
@@ -72,7 +61,57 @@ def attach(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join a computed summary onto ``rows`` through :func:`as_lookup`. Null keys match."""
+    return _join(rows, as_lookup(summary), keys, how)
+
+
+class HotGroups:
+    """Counts rows per key to find the groups that are too large for one task."""
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        self._keys = list(keys)
+        self._hot_keys: DataFrame | None = None
+        self._treat_all_as_hot = False
+        if has_small_input(rows):
+            return
+        hot_key = f"if(_rows > {_limit(rows, MAX_GROUP_ROWS)}, struct({', '.join(keys)}), null)"
+        sizes = materialize(
+            rows.groupBy(*keys)
+            .agg(F.expr("count(*) as _rows"))
+            .groupBy(F.expr(f"{hot_key} as hot_key"))
+            .agg(F.expr("sum(_rows) as _rows"))
+        )
+        hot_count, hot_share = sizes.selectExpr(
+            "count(hot_key)", "sum(_rows) filter (where hot_key is not null) / sum(_rows)"
+        ).first()
+        if hot_count and hot_share >= _MOSTLY_HOT:
+            self._treat_all_as_hot = True
+        elif hot_count:
+            self._hot_keys = sized_for_join(sizes.dropna().select("hot_key.*"), hot_count)
+
+    def route(self, rows: DataFrame, work: Work) -> DataFrame:
+        """Call ``work`` on the hot groups' rows and on the others, telling it which they are."""
+        if self._hot_keys is None:
+            return work(rows, self._treat_all_as_hot)
+        hot, cold = (_join(rows, self._hot_keys, self._keys, how) for how in ("semi", "anti"))
+        return work(hot, True).unionByName(work(cold, False))
+
+
+def by_group_size(
+    rows: DataFrame, keys: Sequence[str], work: Work, hot: bool | None = None
+) -> DataFrame:
+    """Run ``work(rows, hot)`` with the right plan for each group, so that only hot ones pay more.
+
+    Passing ``hot`` vouches for all groups and saves the count. Without keys the one group is the
+    whole table, which is always treated as hot.
+    """
+    if not keys:
+        return work(rows, True)
+    if hot is None:
+        return HotGroups(rows, keys).route(rows, work)
+    return work(rows, hot and not has_small_input(rows))
+
+
+def _join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     renamed = {key: f"_lookup_{key}" for key in keys}
-    condition = " and ".join(f"{key} <=> {other}" for key, other in renamed.items())
-    lookup = as_lookup(summary.withColumnsRenamed(renamed))
-    return rows.join(lookup, F.expr(condition), how).drop(*renamed.values())
+    condition = F.expr(" and ".join(f"{key} <=> {other}" for key, other in renamed.items()))
+    return rows.join(lookup.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())

@@ -39,7 +39,7 @@ def compact(table: Table) -> None:
     The newest date is left alone, as a stream may still be appending to it.
     """
     folders = Counter(table.folders().values())
-    newest = max((partition.event_date for partition in folders), default=None)
+    newest = max(filter(None, (partition.event_date for partition in folders)), default=None)
     table.rewrite(lambda part: folders[part] > 1 and part.event_date != newest, lambda rows: rows)
 
 

@@ -53,7 +53,8 @@ def clipped_hop_baseline(
     spark: SparkSession, data_dir: str, *, sigmas: float = 3.0, passes: int = 10
 ) -> DataFrame:
     """Give each site and hop a normal level and spread that stalls and bad clocks don't distort."""
-    clipped = sigma_clip(_site_hops(spark, data_dir), ["site", "hop"], sigmas, passes)
+    values = metric_values(with_site(*_inputs(spark, data_dir)), CORRECTED_NETWORK_HOPS, ["site"])
+    clipped = sigma_clip(values, ["site", "hop"], sigmas, passes)
     return clipped.selectExpr(
         "site", "hop", "clips as rounds", "kept", "dropped", *in_ms("mean", "stddev")
     )
@@ -78,7 +79,8 @@ def rtt_level_shifts(
 def approx_hop_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median and tail of each site's hops in one pass, however long the history."""
     fractions = {"p50_ns": 0.5, "p90_ns": 0.9, "p99_ns": 0.99, "p999_ns": 0.999}
-    return sketches.estimate_percentiles(_site_hops(spark, data_dir), ["site", "hop"], fractions)
+    sited = with_site(*_inputs(spark, data_dir))
+    return sketches.estimate_percentiles(sited, "site", CORRECTED_NETWORK_HOPS, fractions)
 
 
 def monthly_rtt_rollup(
@@ -125,7 +127,3 @@ def latency_regimes(spark: SparkSession, data_dir: str, *, regimes: int = 4) ->
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_history(spark, data_dir), read_table(spark, data_dir, PING_RUNS)
-
-
-def _site_hops(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metric_values(with_site(*_inputs(spark, data_dir)), CORRECTED_NETWORK_HOPS, ["site"])

@@ -1,6 +1,6 @@
 """CSV in two forms: our own lossless exports, and old backups of probe data."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,9 +24,11 @@ _EXPORT_FORMAT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timeZone": "UTC",
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
+# Spark writes only milliseconds by default. It reads this form back without being told.
+_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
 # The header of an old backup, and the ways in which it spells a missing payload time.
 BACKUP_FIELDS = (
     "Unnamed: 0",
@@ -46,19 +48,19 @@ _MAX_EPOCH_SECONDS = 9_000_000_000
 
 def write_csv(rows: DataFrame, path: str, split_by: Column | None = None) -> None:
     """Write CSV files with headers to a new folder, one subfolder per value of ``split_by``."""
-    escaped = _map_text(rows, lambda name: F.regexp_replace(name, r"\A(\\+N)\z", r"\\$1"))
+    escaped = _replace_marks(rows, r"(\\+N)", r"\\$1")
     if split_by is None:
         writer = escaped.write
     else:
         writer = escaped.withColumn("name", split_by).write.partitionBy("name")
-    writer.options(**_EXPORT_FORMAT).csv(str(path))
+    writer.options(**_EXPORT_FORMAT).csv(str(path), timestampFormat=_TIMESTAMP_FORMAT)
 
 
 def read_csv(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
     """Read back what :func:`write_csv` wrote. A record that doesn't fit ``columns`` is an error."""
     reader = spark.read.schema(ddl(columns)).options(**_EXPORT_FORMAT)
     rows = reader.csv(str(path), mode="FAILFAST", recursiveFileLookup=True)
-    return _map_text(rows, lambda name: F.regexp_replace(name, r"\A\\(\\+N)\z", "$1"))
+    return _replace_marks(rows, r"\\(\\+N)", "$1")
 
 
 def peek_csv(spark: SparkSession, path: str, rows: int = 5) -> DataFrame:
@@ -92,7 +94,10 @@ def parse_backups(files: DataFrame) -> DataFrame:
     )
 
 
-def _map_text(rows: DataFrame, change: Callable[[str], Column]) -> DataFrame:
-    return rows.select(
-        *(change(name).alias(name) if kind == "string" else name for name, kind in rows.dtypes)
-    )
+def _replace_marks(rows: DataFrame, pattern: str, replacement: str) -> DataFrame:
+    def replace(text: Column) -> Column:
+        replaced = F.regexp_replace(text, rf"\A{pattern}\z", replacement)
+        return F.when(text.startswith("\\"), replaced).otherwise(text)
+
+    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    return rows.withColumns({name: replace(F.col(f"`{name}`")) for name in texts})

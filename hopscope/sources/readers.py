@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from hopscope import defaults
-from hopscope.functions.text import extract
+from hopscope.functions.text import folder_value
 from hopscope.functions.times import local_date
 from hopscope.operators.ordering import with_row_number
 from hopscope.operators.skew import attach
@@ -97,7 +97,8 @@ def read_folder(
         return _as_table(files, spec, zone, F.xxhash64("path"))
     order = ["modificationTime", "path"]
     places = with_row_number(files.select(*order), [], order, "place", hot=True)
-    return _as_table(attach(files, places, order), spec, zone, F.col("place"))
+    placed = attach(files.select("*", "_metadata"), places, order)
+    return _as_table(placed, spec, zone, F.col("place"))
 
 
 def read_files(
@@ -113,12 +114,18 @@ def stream_table(
     spark: SparkSession, data_dir: str, spec: TableSpec, max_files: int | None = None
 ) -> DataFrame:
     """The streaming form of :func:`read_table`: a table's files as they arrive, oldest first."""
-    reader = _stream_reader(spark, max_files)
-    stored = Store(spark, data_dir).table(spec)
-    if not Folder(spark, data_dir).exists(f"{spec.name}.parquet") and stored.exists():
-        return stored.follow(reader)
-    # As a glob, the path may be a folder or a single file, and need not exist yet.
-    return reader.schema(ddl(spec.columns)).parquet(f"{data_dir}/{{{spec.name}.parquet}}")
+    if Folder(spark, data_dir).exists(f"{spec.name}.parquet"):
+        return stream_parquet(spark, data_dir, spec, max_files)
+    return Store(spark, data_dir).table(spec).follow(_stream_reader(spark, max_files))
+
+
+def stream_parquet(
+    spark: SparkSession, data_dir: str, spec: TableSpec, max_files: int | None = None
+) -> DataFrame:
+    """The stream of ``<data_dir>/<name>.parquet``: a folder or a file, which need not exist yet."""
+    reader = _stream_reader(spark, max_files).schema(ddl(spec.columns))
+    # Spark insists on an existing folder unless the path is a glob.
+    return reader.parquet(f"{data_dir}/{{{spec.name}.parquet}}")
 
 
 def stream_files(
@@ -148,7 +155,8 @@ def with_lines(files: DataFrame) -> DataFrame:
 
 
 def _stream_reader(spark: SparkSession, max_files: int | None) -> DataStreamReader:
-    reader = spark.readStream
+    # By default Spark skips a file that is a week older than the newest, as a late upload may be.
+    reader = spark.readStream.option("maxFileAge", "36500d")
     return reader.option("maxFilesPerTrigger", max_files) if max_files else reader
 
 
@@ -167,7 +175,7 @@ def _as_table(files: DataFrame, spec: TableSpec, zone: str, file_id: Column) ->
     def column(name: str, kind: str) -> Column:
         if name in contents:
             return contents[name]
-        in_path = extract("path", f".*/{name}=([^/]*)/").try_cast(kind)
+        in_path = folder_value("_metadata.file_path", name).try_cast(kind)
         return F.coalesce(in_path, fallbacks[name]) if name in fallbacks else in_path
 
     return files.select(*(column(name, kind).alias(name) for name, kind in spec.columns.items()))

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from hopscope.functions.text import folder_value, unescape
 from hopscope.functions.times import to_ns
 from hopscope.session import materialize, new_folder, preferring
 from hopscope.sources.files import Folder
@@ -126,10 +127,13 @@ class Table:
 
     def follow(self, reader: DataStreamReader) -> DataFrame:
         """The stream of appended rows. Those of a write that was stopped and redone come twice."""
-        partitions = {name: self._columns[name] for name in self._partition_columns}
-        in_files = {name: kind for name, kind in self._columns.items() if name not in partitions}
-        reader = reader.schema(ddl({**in_files, "write": "string", **partitions}))
-        rows = reader.option("basePath", self._data.path).parquet(f"{self._data.path}/write=add-*")
+        # Partition discovery needs the table to exist, so the measurement is read from the path.
+        reader = reader.schema(ddl(self.spec.columns))
+        rows = reader.parquet(f"{self._data.path}/write=add-*", recursiveFileLookup=True)
+        if self.spec.split_by:
+            measurement = folder_value("_metadata.file_path", self.spec.split_by)
+            unescaped = F.replace(unescape(measurement), F.lit(_BLANK_PARTITION))
+            rows = rows.withColumn(self.spec.split_by, unescaped)
         return rows.selectExpr(*self.spec.columns)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:

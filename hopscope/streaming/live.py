@@ -1,8 +1,9 @@
 """The main job on a stream of sightings that arrive in order of ``ingest_ts``.
 
-Sightings that aren't on time are ignored; the batch job ``unwritten_segments`` finds what they
-would have changed. A job that has caught up keeps its last pings open for the next run, unless it
-is told to ``close`` them or has no ``store_dir`` to resume from.
+Sightings that arrive more than ``lateness`` from their capture are ignored, so it must exceed the
+time that a capture file covers. The batch job ``unwritten_segments`` finds what they would have
+changed. A job that has caught up keeps its last pings open for the next run, unless it is told to
+``close`` them or has no ``store_dir`` to resume from.
 """
 
 from datetime import timedelta
@@ -22,7 +23,7 @@ from hopscope.sources.readers import read_table, seeded_table
 from hopscope.sources.store import Batch, Store
 from hopscope.sources.tables import BUCKET_PINGS, BUCKET_STATS, CLOCK_OFFSETS, REJECTS, SEGMENTS
 from hopscope.streaming.collectors import start_clock_collector
-from hopscope.streaming.sessions import PingJob
+from hopscope.streaming.sessions import PingJob, Timing
 
 __all__ = ["stream_bucket_stats", "stream_live_correction", "stream_rejects", "stream_segments"]
 
@@ -36,6 +37,7 @@ def stream_segments(
     store_dir: str | None = None,
     *,
     zone: str = defaults.ZONE,
+    lateness: timedelta = defaults.LATENESS,
     every: timedelta | None = None,
     max_files: int | None = None,
     close: bool = False,
@@ -44,8 +46,9 @@ def stream_segments(
 
     The correction is each device's median offset at the time that the job starts.
     """
-    job = PingJob(Store(spark, store_dir), "segments", every, max_files, close or not store_dir)
-    stored = job.store.table(SEGMENTS)
+    store = Store(spark, store_dir)
+    job = PingJob(store, "segments", every, max_files, close or not store_dir, Timing(lateness))
+    stored = store.table(SEGMENTS)
     correct = clock.median_correction(read_table(spark, data_dir, CLOCK_OFFSETS))
 
     def write(pings: DataFrame, batch: Batch) -> None:
@@ -62,6 +65,7 @@ def stream_live_correction(
     *,
     log_dir: str | None = None,
     zone: str = defaults.ZONE,
+    lateness: timedelta = defaults.LATENESS,
     every: timedelta | None = None,
     max_files: int | None = None,
     close: bool = False,
@@ -83,7 +87,7 @@ def stream_live_correction(
         stored.append(with_start_text(clock.correct_by_median(pings, known), zone), batch)
 
     try:
-        job = PingJob(store, "segments", every, max_files, close or not store_dir)
+        job = PingJob(store, "segments", every, max_files, close or not store_dir, Timing(lateness))
         job.assemble(data_dir, _complete, write)
         if every is None:
             collector.awaitTermination()
@@ -97,13 +101,15 @@ def stream_rejects(
     data_dir: str,
     store_dir: str | None = None,
     *,
+    lateness: timedelta = defaults.LATENESS,
     every: timedelta | None = None,
     max_files: int | None = None,
     close: bool = False,
 ) -> DataFrame:
     """Quarantine each ping that is incomplete once no on-time sighting can still join it."""
-    job = PingJob(Store(spark, store_dir), "rejects", every, max_files, close or not store_dir)
-    stored = job.store.table(REJECTS)
+    store = Store(spark, store_dir)
+    job = PingJob(store, "rejects", every, max_files, close or not store_dir, Timing(lateness))
+    stored = store.table(REJECTS)
     job.assemble(data_dir, _incomplete, stored.append)
     return stored.read().select(*PING, "first_ns", "sightings", "step_mask", "reason")
 
@@ -114,6 +120,7 @@ def stream_bucket_stats(
     store_dir: str | None = None,
     *,
     bucket: timedelta = timedelta(minutes=1),
+    lateness: timedelta = defaults.LATENESS,
     every: timedelta | None = None,
     max_files: int | None = None,
     close: bool = False,
@@ -125,8 +132,9 @@ def stream_bucket_stats(
     there once the stream has moved past it. Should a ping drag on for longer than that, its
     bucket is restated.
     """
-    job = PingJob(Store(spark, store_dir), "bucket_stats", every, max_files, close or not store_dir)
-    pings, stats = job.store.table(BUCKET_PINGS), job.store.table(BUCKET_STATS)
+    store = Store(spark, store_dir)
+    job = PingJob(store, "bucket_stats", every, max_files, close or not store_dir, Timing(lateness))
+    pings, stats = store.table(BUCKET_PINGS), store.table(BUCKET_STATS)
     length = nanoseconds(bucket)
 
     def publish(changed_ns: int, until_ns: int) -> None:

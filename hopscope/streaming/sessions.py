@@ -19,7 +19,7 @@ from hopscope import defaults
 from hopscope.functions.times import nanoseconds, on_time, to_ns
 from hopscope.operators.pings import AT_ALL_PROBES, STEP_MASK, for_tallying, tallies
 from hopscope.path import PING
-from hopscope.sources.readers import read_table, stream_table
+from hopscope.sources.readers import read_table, stream_parquet, stream_table
 from hopscope.sources.store import Batch
 from hopscope.sources.tables import ICMP_OBSERVATIONS, TOPOLOGY, TableSpec
 from hopscope.streaming.runner import StreamJob
@@ -101,7 +101,7 @@ class PingJob(StreamJob):
         """Run, and ``write`` what ``choose`` makes of the pings that finish in ``data_dir``."""
         spark = self.store.spark
         sightings = stream_table(spark, data_dir, ICMP_OBSERVATIONS, self.max_files)
-        heartbeats = stream_table(spark, self.folder, _HEARTBEATS)
+        heartbeats = stream_parquet(spark, self.folder, _HEARTBEATS)
         topology = read_table(spark, data_dir, TOPOLOGY)
         pings = choose(closed_pings(sightings, heartbeats, topology, self.timing))
         if self.closes:

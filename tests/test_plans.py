@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopscope.operators.pings import complete_pings
-from hopscope.operators.skew import attach, has_hot_group, has_small_input
+from hopscope.operators.skew import attach, by_group_size
 from hopscope.plans import dashboards, inspection, segments
 from hopscope.session import preferring
 from hopscope.sources.frames import decode_captures
@@ -15,6 +15,7 @@ from hopscope.sources.readers import read_table, read_tables, seeded_table
 from hopscope.sources.store import Store
 from hopscope.sources.tables import CAPTURE_FILES, ICMP_OBSERVATIONS, TOPOLOGY
 from tests.support.building import utc
+from tests.support.comparing import rows_of
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -59,10 +60,24 @@ def skewed(spark) -> DataFrame:
     return spark.range(0, 30_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, 0, id) as key")
 
 
-def test_hot_groups_are_measured_once_the_input_is_large(spark, skewed):
-    assert has_small_input(skewed) and not has_hot_group(skewed, ["key"])
-    large = spark.range(2_000_000).selectExpr("id % 100 as even", "least(id % 100, 66) as skewed")
-    assert has_hot_group(large, ["skewed"]) and not has_hot_group(large, ["even"])
+@pytest.mark.parametrize(
+    ("rows", "key", "hot_keys"),
+    [
+        (2_000_000, "id % 100", []),
+        (2_000_000, "if(id % 3 = 0, null, id % 100)", [(None,)]),
+        (2_000_000, "least(id % 100, 1)", [(0,), (1,)]),
+        (200_000, "0", []),
+    ],
+    ids=["even", "one hot key", "mostly hot", "small input"],
+)
+def test_only_hot_groups_take_the_costlier_plan(spark, rows, key, hot_keys):
+    routed = by_group_size(
+        spark.range(rows).selectExpr(f"{key} as key"),
+        ["key"],
+        lambda part, hot: part.withColumn("hot", F.lit(hot)),
+    )
+    assert routed.count() == rows
+    assert rows_of(routed.where("hot").select("key").distinct()) == hot_keys
 
 
 def test_a_summary_is_broadcast_only_when_it_is_short(skewed, large_scale_plans):

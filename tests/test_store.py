@@ -11,6 +11,7 @@ from hopscope.session import CHECKPOINT_DIR, preferring, shared_folder
 from hopscope.sources.files import Folder
 from hopscope.sources.store import Batch, ConcurrentWriteError, Partition, Store, Table
 from hopscope.sources.tables import CLOCK_OFFSETS, ICMP_OBSERVATIONS, ddl
+from hopscope.streaming.collectors import stream_dedup
 from tests.support.building import DAY, NOON, sample, sighting
 from tests.support.comparing import rows_of
 
@@ -81,9 +82,11 @@ def test_a_rewrite_keeps_what_another_job_appends_meanwhile(table):
 
 def test_any_text_can_name_a_measurement(spark, store_dir):
     table = Store(spark, store_dir).table(ICMP_OBSERVATIONS)
-    probes = ["", " a b ", "007", "a/b=c%20", "{x}*?[", "\\N"]
+    probes = ["", " a b ", "007", "a/b=c%20+", "{x}*?[", "\\N"]
     table.append(frame(table, *(sighting("a", (probe, "", ""), NOON) for probe in probes)))
     assert rows_of(table.read(), "probe") == [(probe,) for probe in sorted(probes)]
+    followed = stream_dedup(spark, store_dir)
+    assert rows_of(followed, "probe") == rows_of(table.read(), "probe")
     assert {partition.measurement for partition in table.folders().values()} == set(probes)
 
 
