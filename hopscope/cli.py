@@ -24,6 +24,7 @@ from hopscope.plans import (
     inspection,
     local_time,
     maintenance,
+    polling,
     probes,
     run_sheet,
     segments,
@@ -33,8 +34,8 @@ from hopscope.sources.csv_files import write_csv
 from hopscope.streaming import collectors, live
 
 _JOB_MODULES = (
-    *(captures, probes, clocks, segments, experiments, dashboards, inspection, health, analysis),
-    *(local_time, run_sheet, maintenance, collectors, live),
+    *(captures, probes, clocks, segments, polling, experiments, dashboards, health, analysis),
+    *(inspection, local_time, run_sheet, maintenance, collectors, live),
 )
 
 JOBS: dict[str, Callable[..., DataFrame]] = {

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hopscope.functions.numbers import DECIMAL_PATTERN, as_column, floor_to
 from hopscope.functions.text import if_matches
-from hopscope.functions.times import US_PER_DAY, US_PER_SECOND, wall_clock_at
+from hopscope.functions.times import US_PER_DAY, US_PER_SECOND, wall_clock, wall_clock_at
 
 DATE_PATTERN = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 TIME_PATTERN = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
@@ -25,6 +25,11 @@ def parse_typed_time(text: Column | str) -> Column:
     return if_matches(text, pattern).try_cast("timestamp_ntz")
 
 
+def parse_time_as(text: Column | str, pattern: str) -> Column:
+    """Text in a Spark datetime ``pattern`` that has no zone, as a zoneless timestamp."""
+    return wall_clock(F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{pattern} X")), "UTC")
+
+
 def parse_utc_time(text: Column | str) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` in UTC, with up to six decimals, as an instant."""
     pattern = rf"{DATE_PATTERN} {TIME_PATTERN}(?:\.[0-9]{{1,6}})?"

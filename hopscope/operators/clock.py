@@ -23,7 +23,7 @@ SAMPLE_VALUES = ("offset_ns", "offset2_ns", "error_ns")
 # Of two samples with one key, the one that is greater in these columns was collected later.
 COLLECTION_ORDER = ("ingest_ts", "log_id", "line_no")
 
-_RANGE_SLOT_NS = nanoseconds(timedelta(hours=1))
+_RANGE_SLOT_NS = nanoseconds(timedelta(minutes=5))
 
 
 def latest_samples(samples: DataFrame) -> DataFrame:
@@ -51,16 +51,16 @@ def median_correction(offsets: DataFrame) -> Callable[[DataFrame], DataFrame]:
 def correct_by_run(pings: DataFrame, offsets: DataFrame) -> DataFrame:
     """Correct each ping by the median of the samples taken during its run, or by 0 without any.
 
-    Runs and samples are joined by device and hour, so that a run of an always-on device isn't
-    compared with that device's whole history.
+    Runs and samples are joined by device and time slot, so that a run of an always-on device
+    isn't compared with that device's whole history.
     """
     run = ["run_id", "device_id"]
     pings = materialize(pings)
-    hours = F.sequence(floor_div("from_ns", _RANGE_SLOT_NS), floor_div("to_ns", _RANGE_SLOT_NS))
+    slots = F.sequence(floor_div("from_ns", _RANGE_SLOT_NS), floor_div("to_ns", _RANGE_SLOT_NS))
     spans = (
         pings.groupBy(*run)
         .agg(F.expr("min(start_ns) as from_ns"), F.expr("max(start_ns) as to_ns"))
-        .withColumn("slot", F.explode(hours))
+        .withColumn("slot", F.explode(slots))
     )
     samples = _timed_samples(offsets).withColumn("slot", floor_div("sample_ns", _RANGE_SLOT_NS))
     during = samples.join(spans, ["device_id", "slot"]).where("sample_ns between from_ns and to_ns")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopscope.functions.numbers import floor_div
-from hopscope.functions.times import NS_PER_SECOND, NS_PER_US
+from hopscope.functions.times import NS_PER_SECOND, NS_PER_US, local_text, to_instant
 from hopscope.operators.skew import attach
 from hopscope.path import DOWNLINK_HOPS, HOP_COLUMNS, HOPS, PING, STEPS, UPLINK_HOPS
 
@@ -55,6 +55,11 @@ def round_trips(archive: DataFrame) -> DataFrame:
     return once.withColumn("rtt_ns", F.expr(METRICS["rtt"]))
 
 
+def with_start_text(segments: DataFrame, zone: str) -> DataFrame:
+    """Add ``htime``, the ping's start as local text, which completes a row of ``segments``."""
+    return segments.withColumn("htime", local_text(to_instant("start_ns"), zone))
+
+
 def to_directional(segments: DataFrame) -> DataFrame:
     """An uplink and a downlink row per corrected segment, both under the uplink hop names."""
     return segments.selectExpr(
@@ -67,7 +72,7 @@ def to_directional(segments: DataFrame) -> DataFrame:
         ) as (direction, ue_xran_ns, xran_epc_ns, epc_cloudlet_ns, cloudlet_proc_ns,
               ue_xran_adjust_ns)""",
         "rtt_ns",
-        "rtt_ns as stepsum_ns",
+        f"{' + '.join(HOP_COLUMNS)} as stepsum_ns",
         "offset_samples",
         "offset_ns",
     )

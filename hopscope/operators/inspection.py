@@ -46,7 +46,10 @@ def shared_by(sightings: DataFrame, probes: Sequence[str]) -> DataFrame:
 
 
 def first_arrivals_at_all(sightings: DataFrame, probes: Sequence[str]) -> DataFrame:
-    """The first arrival per link of pings that all ``probes`` saw, with the ping's link count."""
+    """The first arrival per link of pings that all ``probes`` saw, with the ping's link count.
+
+    Repeats are merged first, so the window sees one row per link of a ping.
+    """
     per_ping = Window.partitionBy(*PING)
     seen = F.array(*(F.max(F.col("probe") == probe).over(per_ping) for probe in probes))
     narrow = at_probes(sightings, *probes).select(*PING, *LINK, "epoch_ns", "ingest_ts")

@@ -99,7 +99,7 @@ def bucket_medians(
     last_ns = nanoseconds(end) if end else last_ns
     hops = (*NETWORK_HOPS, *CORRECTED_RADIO_HOPS)
     buckets = _buckets(segments.sparkSession, first_ns, last_ns, nanoseconds(length))
-    return _for_each(_per_bucket(segments, hops, length), buckets, hop=hops).selectExpr(
+    return _fill_gaps(_per_bucket(segments, hops, length), buckets, hop=hops).selectExpr(
         "bucket", "hop", "samples", *in_ms("median")
     )
 
@@ -152,7 +152,7 @@ def equal_width_histogram(values: DataFrame, keys: Sequence[str], bins: int) ->
     Empty bins are shown. A group whose values are all equal has a single bin.
     """
     keys = list(keys)
-    # The least value of each later bin, worked out once per group in arithmetic that is exact.
+    # The least value of each bin, worked out once per group in arithmetic that is exact.
     edges = ", ".join(
         f"min(value) + ((cast(max(value) as decimal(20)) - min(value)) * {n} + {bins - 1})"
         f" div {bins}"
@@ -219,12 +219,15 @@ def _buckets(
     return numbers.select(to_instant(F.col("id") * length_ns).alias("bucket"))
 
 
-def _for_each(
-    stats: DataFrame, expected: DataFrame | None = None, **labels: Sequence[str]
-) -> DataFrame:
+def _fill_gaps(stats: DataFrame, expected: DataFrame, **labels: Sequence[str]) -> DataFrame:
     """Give ``stats`` a row for every ``expected`` key and label, with 0 samples if it had none."""
-    if expected is None:
-        expected = stats.sparkSession.range(1, numPartitions=1).drop("id")
     for name, values in labels.items():
         expected = expected.withColumn(name, F.explode(F.lit(list(values))))
     return expected.join(stats, expected.columns, "left").fillna(0, ["samples"])
+
+
+def _for_each(stats: DataFrame, **labels: Sequence[str]) -> DataFrame:
+    """``stats`` with exactly one row per label, in the order in which they are given."""
+    one_row = stats.sparkSession.range(1, numPartitions=1).drop("id")
+    places = (F.array_position(F.lit(list(order)), F.col(name)) for name, order in labels.items())
+    return _fill_gaps(stats, one_row, **labels).orderBy(*places)

@@ -34,13 +34,9 @@ def expire(table: Table, column: str, cutoff: datetime) -> None:
 
 
 def compact(table: Table) -> None:
-    """Rewrite each partition that is spread over several folders.
-
-    The newest date is left alone, as a stream may still be appending to it.
-    """
+    """Rewrite each partition that is spread over several folders."""
     folders = Counter(table.folders().values())
-    newest = max(filter(None, (partition.event_date for partition in folders)), default=None)
-    table.rewrite(lambda part: folders[part] > 1 and part.event_date != newest, lambda rows: rows)
+    table.rewrite(lambda partition: folders[partition] > 1, lambda rows: rows)
 
 
 def fingerprint(rows: DataFrame, group: Column, time: Column) -> DataFrame:

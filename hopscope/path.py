@@ -38,6 +38,10 @@ CORRECTED_RADIO_HOPS = ("ue_xran_adjust", "xran_ue_adjust")
 CORRECTED_HOPS = ("ue_xran_adjust", *HOPS[1:-1], "xran_ue_adjust")
 CORRECTED_NETWORK_HOPS = tuple(hop for hop in CORRECTED_HOPS if hop != SERVER_HOP)
 
+# The columns of a segment that hold its measured times, and its clock correction.
+TIMES = ("start_ns", "rtt_ns", *HOP_COLUMNS)
+CORRECTION = ("offset_ns", "ue_xran_adjust_ns", "xran_ue_adjust_ns")
+
 # By step: the direction of travel, and the stretch of the path under one name for both directions.
 STEP_DIRECTIONS = ("uplink",) * 4 + ("downlink",) * 4
 STEP_LEGS = ("start", *UPLINK_HOPS, SERVER_HOP, *reversed(UPLINK_HOPS))

@@ -18,7 +18,7 @@ from hopscope.functions.times import local_date
 from hopscope.operators import upkeep
 from hopscope.operators.columns import tidy
 from hopscope.session import preferring, side_by_side
-from hopscope.sources.csv_files import parse_backups, read_csv, write_csv
+from hopscope.sources.csv_files import parse_backups, peek_csv, read_csv, write_csv
 from hopscope.sources.readers import read_files, read_parquet, read_table, seeded_table
 from hopscope.sources.store import Store, file_settings
 from hopscope.sources.tables import (
@@ -105,11 +105,17 @@ def csv_restore(
     csv_dir: str | None = None,
     drop: Sequence[str] = (),
     rename: Mapping[str, str] | None = None,
+    peek: int | None = None,
 ) -> DataFrame:
     """Load old CSV backups, from ``backup_files`` or a ``csv_dir``, as typed sightings.
 
     Headers and bad records are skipped. ``drop`` and ``rename`` tidy the result's columns.
+    ``peek`` instead shows that many raw rows of the file at ``csv_dir``, under its own header.
     """
+    if peek is not None:
+        if not csv_dir:
+            raise ValueError("peek needs the path of a file in csv_dir")
+        return peek_csv(spark, csv_dir, peek)
     sightings = parse_backups(read_files(spark, data_dir, BACKUP_FILES, csv_dir)).select(
         *("file_id", "line_no", "run_id", "probe", "src", "dst", "sequence", "identifier"),
         *("epoch_ns", "ingest_ts", "data_time_text"),
@@ -224,14 +230,14 @@ def store_compact(
 ) -> DataFrame:
     """Merge the small files that polls and streams leave in the store at ``data_dir``.
 
-    Returns the folders that the tables no longer use, whether through this job or a cleanup. They
-    can be deleted when no job is writing and no older query is still reading.
+    Returns the paths that the tables no longer use, whether through this job or a cleanup. If
+    no job was writing meanwhile, they can be deleted once queries and streams have read past them.
     """
 
     def compact(spec: TableSpec) -> DataFrame:
         table = Store(spark, data_dir).table(spec)
         upkeep.compact(table)
-        retired = pa.array(table.retired_folders(), pa.string())
+        retired = pa.array(table.retired_paths(), pa.string())
         return spark.createDataFrame(pa.table({"retired": retired}))
 
     return _per_table(spark, tables, compact)

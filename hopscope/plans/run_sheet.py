@@ -21,11 +21,18 @@ __all__ = [
 ]
 
 
-def parse_timestamps(spark: SparkSession, data_dir: str, *, zone: str = defaults.ZONE) -> DataFrame:
-    """Turn hand-typed local start times into instants; a bad value gives nulls."""
+def parse_timestamps(
+    spark: SparkSession, data_dir: str, *, zone: str = defaults.ZONE, pattern: str | None = None
+) -> DataFrame:
+    """Turn hand-typed local start times into instants; a bad value gives nulls.
+
+    Times must read exactly ``yyyy-MM-dd HH:mm:ss``, unless another ``pattern`` is given.
+    """
+    text = "started_text"
+    started = dates.parse_time_as(text, pattern) if pattern else dates.parse_typed_time(text)
     return (
         read_table(spark, data_dir, PING_RUNS)
-        .select("run_id", dates.parse_typed_time("started_text").alias("started_local"))
+        .select("run_id", started.alias("started_local"))
         .withColumn("started_at", localize("started_local", zone))
         .withColumn("started_utc_text", wall_clock("started_at", "UTC").cast("string"))
     )

@@ -4,16 +4,15 @@ A ping is complete if, after dropping repeated reports, it has the eight steps o
 other sighting. Jobs that accept extra sightings say so.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hopscope import defaults
-from hopscope.functions.times import local_text, on_time, to_instant
+from hopscope.functions.times import on_time
 from hopscope.operators import clock, forms, reports
-from hopscope.operators.filters import in_range, since_midnight
+from hopscope.operators.filters import since_midnight
 from hopscope.operators.labels import with_rule_labels, with_step
 from hopscope.operators.pings import (
     complete_pings,
@@ -24,10 +23,10 @@ from hopscope.operators.pings import (
     split_radio_hops,
     to_hops,
 )
-from hopscope.path import HOP_COLUMNS, PING
+from hopscope.path import CORRECTION, HOP_COLUMNS, PING, TIMES
 from hopscope.plans.captures import captured_sightings
 from hopscope.sources.readers import read_files, read_parquet, read_probe_tables, read_table
-from hopscope.sources.store import Batch, Store
+from hopscope.sources.store import Store
 from hopscope.sources.tables import (
     CAPTURE_FILES,
     CLOCK_OFFSETS,
@@ -46,7 +45,6 @@ __all__ = [
     "radio_hop_split",
     "rejected_sequences",
     "segments_directional",
-    "segments_incremental",
     "segments_legacy_export",
     "segments_nearest_offset",
     "segments_range_offset",
@@ -57,14 +55,6 @@ __all__ = [
     "unwritten_segments",
 ]
 
-TIMES = ("start_ns", "rtt_ns", *HOP_COLUMNS)
-CORRECTION = ("offset_ns", "ue_xran_adjust_ns", "xran_ue_adjust_ns")
-
-
-def with_start_text(segments: DataFrame, zone: str) -> DataFrame:
-    """Add ``htime``, the ping's start as local text, which completes a row of ``segments``."""
-    return segments.withColumn("htime", local_text(to_instant("start_ns"), zone))
-
 
 def segments_wide(
     spark: SparkSession,
@@ -124,53 +114,6 @@ def rejected_sequences(
     return stored.read().select(*PING, "step_mask", "sightings", "strays", "reason")
 
 
-def segments_incremental(
-    spark: SparkSession,
-    data_dir: str,
-    store_dir: str | None = None,
-    *,
-    cuts: Sequence[datetime] = defaults.POLL_CUTS,
-    final_poll: bool = True,
-    grace: timedelta = defaults.LATENESS,
-    zone: str = defaults.ZONE,
-) -> DataFrame:
-    """Run the main job as a series of polls, each storing or rejecting the undecided pings.
-
-    Poll n sees the sightings that arrived before the n-th of ``cuts``. It rejects an incomplete
-    ping only ``grace`` after its first sighting, as the rest may still be under way. The
-    ``final_poll`` sees everything and waits for nothing. Decisions are never revisited.
-
-    Both tables record the polls that they hold. Run the job again after a stop, or with more cuts,
-    and it goes on where it left off.
-    """
-    store = Store(spark, store_dir)
-    segments, rejects = store.table(SEGMENTS), store.table(REJECTS)
-    sightings, topology = _inputs(spark, data_dir)
-    correct = clock.median_correction(read_table(spark, data_dir, CLOCK_OFFSETS))
-
-    def decisions() -> DataFrame:
-        stored = segments.read().selectExpr(*PING, "'stored' status", "poll", "start_ns", "rtt_ns")
-        rejected = rejects.read().selectExpr(*PING, "'rejected' status", "poll")
-        return stored.unionByName(rejected, allowMissingColumns=True)
-
-    settled_until = None
-    for poll, cut in enumerate([*cuts, None] if final_poll else cuts, start=1):
-        batch = Batch("polls", poll)
-        # Every ping with an older sighting has been decided, so older rows needn't be read again.
-        fresh = in_range(sightings, "ingest_ts", settled_until, cut, include_end=False, prune=False)
-        settled_until = cut and cut - grace
-        if rejects.holds(batch):
-            continue
-        decided = decisions()
-        complete = complete_pings(fresh, topology).join(decided, list(PING), "left_anti")
-        complete = with_start_text(correct(complete), zone)
-        segments.append(complete.withColumn("poll", F.lit(poll)), batch)
-        incomplete = incomplete_pings(fresh, topology).join(decided, list(PING), "left_anti")
-        overdue = in_range(incomplete, "first_ingest_ts", end=settled_until, include_end=False)
-        rejects.append(overdue.withColumn("poll", F.lit(poll)), batch)
-    return decisions()
-
-
 def segments_since_midnight(
     spark: SparkSession,
     data_dir: str,
@@ -277,5 +220,5 @@ def _corrected(pings: DataFrame, data_dir: str) -> DataFrame:
 
 def _store_segments(pings: DataFrame, data_dir: str, store_dir: str | None, zone: str) -> DataFrame:
     stored = Store(pings.sparkSession, store_dir).table(SEGMENTS)
-    stored.append_new(with_start_text(_corrected(pings, data_dir), zone), PING)
+    stored.append_new(forms.with_start_text(_corrected(pings, data_dir), zone), PING)
     return stored.read()

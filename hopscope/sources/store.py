@@ -8,9 +8,9 @@ lists the partition folders that now make up the table::
 
 The same file notes the last batch of each polling or streaming job, so a replayed batch is
 recognised. Stored files are never changed or removed: queries that are under way keep their
-input, and :meth:`Table.retired_folders` tells an operator what can be reclaimed.
+input, and :meth:`Table.retired_paths` tells an operator what can be reclaimed.
 
-Jobs may append to a table while others append or rewrite older dates. Across Spark applications
+Jobs may append to a table while others append, expire or compact. Across Spark applications
 that is safe only where a rename can't replace a file, as on HDFS.
 """
 
@@ -36,6 +36,7 @@ from hopscope.sources.tables import TableSpec, ddl
 # The folder name that Spark gives to a null or empty partition value.
 _BLANK_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+_VERSION_FILES = "[0-9]*.json"
 _PUBLISHING = threading.Lock()
 
 
@@ -108,7 +109,7 @@ class Table:
         """Whether the table was ever written, even if it is empty now."""
         return self._current().number > 0
 
-    def holds(self, batch: Batch) -> bool:
+    def holds(self, batch: Batch | None) -> bool:
         """Whether ``batch`` is stored already."""
         return self._current().holds(batch)
 
@@ -138,9 +139,8 @@ class Table:
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add ``rows``, unless they are a ``batch`` that is stored already."""
-        version = self._current()
-        if not version.holds(batch):
-            self._publish(version, lambda part: False, self._write(rows, "add"), batch)
+        if not self.holds(batch):
+            self._publish(self._write(rows, "add"), batch=batch)
 
     def append_new(self, rows: DataFrame, key: Sequence[str], batch: Batch | None = None) -> None:
         """Add those of ``rows`` whose ``key`` the table doesn't hold yet.
@@ -178,25 +178,24 @@ class Table:
         def touched(partition: Partition) -> bool:
             return dates is None or partition.event_date in dates
 
+        folders = self._choose(version, touched)
         both = rows.selectExpr("*", "true as _new").unionByName(
-            self._scan(self._choose(version, touched)).selectExpr("*", "false as _new")
+            self._scan(folders).selectExpr("*", "false as _new")
         )
         values = ", ".join(name for name in self._columns if name not in key)
         winner = f"max_by(struct({values}), struct({', '.join([*newest_by, '_new'])})) as _winner"
         merged = both.groupBy(*key).agg(F.expr(winner)).select(*key, "_winner.*")
-        self._publish(version, touched, self._write(merged, "merge"), batch)
+        self._publish(self._write(merged, "merge"), folders, batch, replaced_whole=touched)
 
     def rewrite(self, chosen: Choice, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the rows of the ``chosen`` partitions by ``change`` of them."""
-        version = self._current()
-        if folders := self._choose(version, chosen):
-            self._publish(version, chosen, self._write(change(self._scan(folders)), "rewrite"))
+        """Replace the present rows of the ``chosen`` partitions by ``change`` of them."""
+        if folders := self._choose(self._current(), chosen):
+            self._publish(self._write(change(self._scan(folders)), "rewrite"), folders)
 
     def drop(self, chosen: Choice) -> None:
         """Take the ``chosen`` partitions out of the table, without reading or writing a row."""
-        version = self._current()
-        if self._choose(version, chosen):
-            self._publish(version, chosen, [])
+        if folders := self._choose(self._current(), chosen):
+            self._publish([], folders)
 
     def folders(self) -> dict[str, Partition]:
         """The path of each folder that the table consists of, with the partition that it is in."""
@@ -205,23 +204,30 @@ class Table:
             for folder in self._current().folders
         }
 
-    def retired_folders(self) -> list[str]:
-        """Folders that were replaced, dropped or left by a stopped job. Ask between writes."""
+    def retired_paths(self) -> list[str]:
+        """Old versions, and folders replaced, dropped or left by a stop. Ask between writes."""
         live = set(self._current().folders)
-        return [f"{self._data.path}/{name}" for name in self._written("*") if name not in live]
+        folders = [f"{self._data.path}/{name}" for name in self._written("*") if name not in live]
+        versions = [f"{self._versions.path}/{name}" for name in self._versions.glob(_VERSION_FILES)]
+        return folders + versions[:-1]
 
     def _current(self) -> _Version:
-        name = self._versions.last("[0-9]*.json")
+        name = self._versions.last(_VERSION_FILES)
         return _Version(**json.loads(self._versions.read_text(name))) if name else _Version()
 
     def _publish(
-        self, seen: _Version, replaced: Choice, added: list[str], batch: Batch | None = None
+        self,
+        added: list[str],
+        retired: Sequence[str] = (),
+        batch: Batch | None = None,
+        replaced_whole: Choice = lambda partition: False,
     ) -> None:
-        """Swap the ``replaced`` partitions for ``added``, if they are as they were ``seen``."""
+        """Swap folders, unless another job retired one or added to a partition that is replaced."""
+        retired = set(retired)
         with _PUBLISHING:
             current = self._current()
-            retired = set(self._choose(current, replaced))
-            if retired != set(self._choose(seen, replaced)) or current.holds(batch):
+            to_replace = set(self._choose(current, replaced_whole))
+            if not to_replace <= retired <= set(current.folders) or current.holds(batch):
                 raise ConcurrentWriteError(f"another job changed {self.spec.name}; run again")
             if current.number and not (retired or added or batch):
                 return

@@ -14,11 +14,11 @@ from hopscope import defaults
 from hopscope.functions.times import moment, nanoseconds
 from hopscope.operators import clock
 from hopscope.operators.filters import in_range
+from hopscope.operators.forms import with_start_text
 from hopscope.operators.pings import hops_if_complete, with_reason_if_incomplete
 from hopscope.operators.reports import bucket_stats
 from hopscope.operators.skew import attach
-from hopscope.path import HOPS, PING
-from hopscope.plans.segments import CORRECTION, TIMES, with_start_text
+from hopscope.path import CORRECTION, HOPS, PING, TIMES
 from hopscope.sources.readers import read_table, seeded_table
 from hopscope.sources.store import Batch, Store
 from hopscope.sources.tables import BUCKET_PINGS, BUCKET_STATS, CLOCK_OFFSETS, REJECTS, SEGMENTS

@@ -65,6 +65,7 @@ def closed_pings(
             *tallies(),
             F.expr(f"{STEP_MASK} as step_mask"),
             F.expr(f"{AT_ALL_PROBES} as at_all_probes"),
+            # These sets grow with a ping's distinct links, not with its sightings.
             F.expr("size(collect_set(link)) as sightings"),
             F.expr("size(collect_set(if(step is null, link, null))) as strays"),
             F.expr("bool_or(link is not null) as is_ping"),

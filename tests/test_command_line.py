@@ -27,8 +27,8 @@ def test_options_take_the_types_of_the_parameters():
     polls = options("segments_incremental d --cuts 2024-01-01 2024-01-02T01:00+01:00 --grace 1.5m")
     assert polls["cuts"] == [b.utc("2024-01-01"), b.utc("2024-01-02")]
     assert polls["grace"] == timedelta(seconds=90)
-    assert "final_poll" not in polls
-    assert options("segments_incremental d --no-final-poll")["final_poll"] is False
+    assert "close" not in polls
+    assert options("segments_incremental d --close")["close"] is True
     assert options("trailing_range_medians d --ranges week=7d")["ranges"] == {"week": timedelta(7)}
 
 

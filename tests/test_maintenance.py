@@ -88,15 +88,16 @@ def test_a_purge_empties_what_is_listed_or_everything_when_asked(spark, data_dir
     assert read_table(spark, data_dir, ICMP_OBSERVATIONS).count() == 8
 
 
-def test_compaction_merges_finished_dates_and_names_the_old_folders(spark, data_dir, store_dir):
+def test_compaction_merges_each_date_and_names_what_can_go(spark, data_dir, store_dir):
     write_table(data_dir, CLOCK_OFFSETS, [sample(NOON, 1), sample(NOON + DAY, 2)])
     table = Store(spark, store_dir).table(CLOCK_OFFSETS)
     for _ in range(2):
         table.append(read_table(spark, data_dir, CLOCK_OFFSETS))
     folders, rows = table.folders(), table.read()
     retired = jobs.store_compact(spark, store_dir)
-    assert sorted(part.event_date.day for part in table.folders().values()) == [20, 21, 21]
-    assert {path for (path,) in rows_of(retired, "retired")} == folders.keys() - table.folders()
+    assert sorted(part.event_date.day for part in table.folders().values()) == [20, 21]
+    versions = [f"{store_dir}/clock_offsets/versions/{number:010}.json" for number in (1, 2)]
+    assert {path for (path,) in rows_of(retired, "retired")} == {*folders, *versions}
     assert_same_rows(table.read(), rows)
 
 
@@ -117,4 +118,5 @@ def test_old_backups_are_restored_from_a_folder_and_tidied(spark, data_dir, tmp_
         (2, 4, "ue", "a", "b", "1/256", 256, 1699286937_000000001)
         + (b.utc("2023-11-06 16:08:57.5"), None)
     ]
-    assert rows_of(peek_csv(spark, path, rows=1), "htime") == [("Nov 6, 2023",)]
+    first_rows = jobs.csv_restore(spark, data_dir, csv_dir=path, peek=1)
+    assert rows_of(first_rows, "htime") == [("Nov 6, 2023",)]

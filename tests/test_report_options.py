@@ -4,6 +4,8 @@ from datetime import datetime, timedelta
 
 import pytest
 
+from hopscope.operators.columns import flatten_json
+from hopscope.path import CORRECTED_NETWORK_HOPS
 from hopscope.plans import dashboards, inspection, local_time, run_sheet
 from hopscope.sources.tables import ICMP_OBSERVATIONS, PING_RUNS, SEGMENT_ARCHIVE
 from tests.support import building as b
@@ -93,3 +95,21 @@ def test_settings_keys_can_be_found_in_the_data(spark, data_dir):
     flat = run_sheet.flatten_settings(spark, data_dir, keys=[], prefixed=False)
     assert flat.columns == ["run_id", "a.b", "b", "c", "key_count"]
     assert rows_of(flat) == [(0, "2", "1", None, 2), (1, *[None] * 4), (2, None, "3", None, 2)]
+
+
+def test_a_map_column_is_flattened_like_json(spark):
+    rows = spark.sql("select map('a', 1, 'b', 2) as options")
+    assert rows_of(flatten_json(rows, "options", ["b"]), "options_b", "key_count") == [("2", 2)]
+
+
+def test_start_times_can_be_typed_in_another_pattern_and_zone(spark, data_dir):
+    texts = ["31.3.2024 02:30", "2024-03-31 02:30:00"]
+    runs = [{"run_id": run_id, "started_text": text} for run_id, text in enumerate(texts)]
+    write_table(data_dir, PING_RUNS, runs)
+    parsed = run_sheet.parse_timestamps(spark, data_dir, zone="Asia/Tokyo", pattern="d.M.y HH:mm")
+    assert rows_of(parsed, "run_id", "started_at") == [(0, utc("2024-03-30 17:30")), (1, None)]
+
+
+def test_a_summary_lists_the_hops_in_path_order(spark, history):
+    summary = dashboards.hop_summary(spark, history).collect()
+    assert tuple(row.hop for row in summary) == CORRECTED_NETWORK_HOPS

@@ -5,6 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from hopscope.plans import segments as jobs
+from hopscope.plans.polling import segments_incremental
 from hopscope.sources.store import Store, Table
 from hopscope.sources.tables import CLOCK_OFFSETS, ICMP_OBSERVATIONS, REJECTS, SEGMENTS
 from tests.support import building as b
@@ -151,9 +152,9 @@ def test_polls_wait_for_pings_in_flight_and_survive_a_stop(spark, data_dir, stor
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(Table, "append", stop_between_the_tables)
-        jobs.segments_incremental(spark, data_dir, store_dir, cuts=cuts)
+        segments_incremental(spark, data_dir, store_dir, cuts=cuts[:1])
     for _ in range(2):
-        decided = jobs.segments_incremental(spark, data_dir, store_dir, cuts=cuts, final_poll=False)
+        decided = segments_incremental(spark, data_dir, store_dir, cuts=cuts[1:])
     assert rows_of(decided, "sequence", "status", "poll") == [
         ("early", "stored", 1),
         ("in flight", "stored", 2),
@@ -161,3 +162,5 @@ def test_polls_wait_for_pings_in_flight_and_survive_a_stop(spark, data_dir, stor
     ]
     stored = Store(spark, store_dir).table(SEGMENTS).read()
     assert rows_of(stored, "xran_epc_ns") == [(300 * US,)] * 2
+    closed = segments_incremental(spark, data_dir, store_dir, cuts=[], close=True)
+    assert rows_of(closed.where("poll = 3"), "sequence", "status") == [("unfinished", "rejected")]

@@ -50,7 +50,7 @@ def test_an_upsert_rewrites_only_its_dates_and_spares_earlier_readers(table):
     table.upsert(frame(table, sample(NOON + DAY, None)), SAMPLE_KEY, COLLECTION_ORDER)
     assert offsets(table) == [1, None]
     assert [folders[path] for path in folders.keys() & table.folders()] == [TODAY]
-    assert table.retired_folders() == list(folders.keys() - table.folders())
+    assert folders.keys() & table.retired_paths() == folders.keys() - table.folders()
     assert rows_of(earlier_reader, "offset_ns") == [(1,), (2,)]
 
 
@@ -65,19 +65,38 @@ def test_a_stop_during_a_merge_loses_nothing(table, monkeypatch):
 
 
 def test_a_rewrite_keeps_what_another_job_appends_meanwhile(table):
-    def negate_today_while_appending(at_ns: int, offset: int) -> None:
-        def change(rows):
-            table.append(frame(table, sample(at_ns, offset)))
-            return rows.withColumn("offset_ns", -rows.offset_ns)
+    def negate_while_appending(rows):
+        table.append(frame(table, sample(NOON, 2)))
+        return rows.withColumn("offset_ns", -rows.offset_ns)
 
-        table.rewrite(lambda partition: partition == TODAY, change)
+    table.append(frame(table, sample(NOON, 1)))
+    table.rewrite(lambda partition: partition == TODAY, negate_while_appending)
+    assert offsets(table) == [-1, 2]
+
+
+def test_a_rewrite_cannot_bring_back_what_another_job_dropped(table):
+    def drop_meanwhile(rows):
+        table.drop(lambda partition: True)
+        return rows
 
     table.append(frame(table, sample(NOON, 1)))
-    negate_today_while_appending(NOON + DAY, 3)
-    assert offsets(table) == [-1, 3]
     with pytest.raises(ConcurrentWriteError):
-        negate_today_while_appending(NOON, 2)
-    assert offsets(table) == [-1, 2, 3]
+        table.rewrite(lambda partition: True, drop_meanwhile)
+    assert offsets(table) == []
+
+
+def test_two_merges_of_one_date_cannot_both_store_a_key(table, store_dir, monkeypatch):
+    write = table._write
+
+    def write_while_another_merges(*arguments):
+        other = Store(table.spark, store_dir).table(CLOCK_OFFSETS)
+        other.upsert(frame(other, sample(NOON, 1)), SAMPLE_KEY)
+        return write(*arguments)
+
+    monkeypatch.setattr(table, "_write", write_while_another_merges)
+    with pytest.raises(ConcurrentWriteError):
+        table.upsert(frame(table, sample(NOON, 2)), SAMPLE_KEY)
+    assert offsets(table) == [1]
 
 
 def test_any_text_can_name_a_measurement(spark, store_dir):

@@ -1,5 +1,7 @@
 """Streams give the same rows however their input is batched, and across stops and restarts."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from itertools import groupby
 
@@ -7,10 +9,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from hopscope.sources.store import Store, Table
-from hopscope.sources.tables import CLOCK_LOGS, CLOCK_OFFSETS, ICMP_OBSERVATIONS, PACKETS
+from hopscope.sources.tables import CLOCK_LOGS, CLOCK_OFFSETS, ICMP_OBSERVATIONS, PACKETS, SEGMENTS
 from hopscope.streaming import collectors, collectors_sql, live, live_sql
 from tests.support import building as b
 from tests.support.building import NOON, SECOND, ping, sighting, write_table
+from tests.support.captures import write_ping_captures
 from tests.support.comparing import assert_same_rows, rows_of, run_sql
 
 MINUTE = 60 * SECOND
@@ -38,8 +41,8 @@ def stop_after_a_write(monkeypatch):
     """Make the next write succeed and then stop its job, before Spark notes the batch."""
     publish = Table._publish
 
-    def publish_and_stop(*arguments):
-        publish(*arguments)
+    def publish_and_stop(*arguments, **options):
+        publish(*arguments, **options)
         monkeypatch.undo()
         raise InterruptedError("stopped for the test")
 
@@ -124,3 +127,35 @@ def test_each_ping_keeps_the_correction_known_when_it_was_stored(spark, data_dir
     ]
     assert Store(spark, store_dir).table(CLOCK_OFFSETS).read().count() == 2
     assert not spark.streams.active
+
+
+def test_endless_streams_feed_each_other_through_a_store(spark, data_dir, tmp_path):
+    captures = tmp_path / "captures"
+    captures.mkdir()
+    stored = Store(spark, data_dir).table(SEGMENTS)
+    pace = {"every": timedelta(milliseconds=200)}
+
+    def wait_until(condition) -> None:
+        deadline = time.monotonic() + 120
+        while not condition():
+            assert time.monotonic() < deadline and not any(job.done() for job in jobs)
+            time.sleep(0.2)
+
+    with ThreadPoolExecutor() as pool:
+        jobs = [
+            pool.submit(live.stream_live_correction, spark, data_dir, data_dir, **pace),
+            pool.submit(
+                collectors.stream_captures, spark, data_dir, data_dir, capture_dir=captures, **pace
+            ),
+        ]
+        try:
+            wait_until(lambda: len(spark.streams.active) == 3)
+            write_ping_captures(tmp_path / "upload", 1, NOON)
+            write_ping_captures(tmp_path / "upload", 2, NOON + 10 * MINUTE)
+            (tmp_path / "upload").rename(captures / "upload")
+            wait_until(stored.exists)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert [job.exception() for job in jobs] == [None, None]
+    assert rows_of(stored.read(), "sequence", "rtt_ns") == [("1/256", b.STEP_TIMES[-1])]
