@@ -56,7 +56,9 @@ def json_entries(text: Column | str) -> Column:
     wrapped = F.concat(F.lit("["), text, F.lit(',{"end":"'), mark, F.lit('"}]'))
     objects = F.from_json(wrapped, "array<map<string,string>>", _STRICT_JSON)
     reached_end = F.try_element_at(F.get(objects, 1), F.lit("end")) == mark
-    return F.when(reached_end, F.map_entries(F.get(objects, 0)))
+    # The parser also takes some characters outside ASCII for the hex digits of an escape.
+    bad_escape = F.replace(text, F.lit("\\\\")).rlike(r"\\u(?![0-9A-Fa-f]{4})")
+    return F.when(reached_end & ~bad_escape, F.map_entries(F.get(objects, 0)))
 
 
 def last_entry_value(entries: Column | str, key: str) -> Column:

@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from hopscope.functions.numbers import floor_div
 from hopscope.functions.times import NS_PER_US, US_PER_DAY, nanoseconds, to_ns, utc_date
 from hopscope.operators.quantiles import exact_median
-from hopscope.operators.skew import as_lookup, attach
-from hopscope.session import materialize
+from hopscope.operators.skew import as_lookup, attach, computed_once
 
 SAMPLE_KEY = ("device_id", "ntpserver", "ostype", "ts")
 SAMPLE_VALUES = ("offset_ns", "offset2_ns", "error_ns")
@@ -55,7 +54,7 @@ def correct_by_run(pings: DataFrame, offsets: DataFrame) -> DataFrame:
     isn't compared with that device's whole history.
     """
     run = ["run_id", "device_id"]
-    pings = materialize(pings)
+    pings = computed_once(pings)
     slots = F.sequence(floor_div("from_ns", _RANGE_SLOT_NS), floor_div("to_ns", _RANGE_SLOT_NS))
     spans = (
         pings.groupBy(*run)
@@ -64,7 +63,7 @@ def correct_by_run(pings: DataFrame, offsets: DataFrame) -> DataFrame:
     )
     samples = _timed_samples(offsets).withColumn("slot", floor_div("sample_ns", _RANGE_SLOT_NS))
     during = samples.join(spans, ["device_id", "slot"]).where("sample_ns between from_ns and to_ns")
-    medians = exact_median(materialize(during.select(*run, "offset_ns")), run, "offset_ns")
+    medians = exact_median(computed_once(during.select(*run, "offset_ns")), run, "offset_ns")
     medians = medians.selectExpr(*run, "samples as offset_samples", "median as offset_ns")
     return _corrected(_or_no_offset(attach(pings, medians, run, "left")))
 

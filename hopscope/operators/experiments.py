@@ -14,8 +14,7 @@ from hopscope.functions.times import to_instant
 from hopscope.operators.filters import at_probes
 from hopscope.operators.ordering import with_row_number
 from hopscope.operators.probes import between_known_addresses, layers_naming, pair_echoes
-from hopscope.operators.skew import attach
-from hopscope.session import materialize
+from hopscope.operators.skew import attach, computed_once
 
 _ROLES = ("xran", "epc", "cloudlet")
 _PING = ["experiment", "data_time"]
@@ -91,7 +90,7 @@ def break_down(numbered_replies: DataFrame, roled: DataFrame) -> DataFrame:
     ping shifts all later rows, which :func:`role_counts` reveals.
     """
     order = [f"{role}_{column}" for column in ("ingest_ts", "rtt_ns") for role in _ROLES]
-    nested = materialize(nested_rtts(roled).drop("data_time"))
+    nested = computed_once(nested_rtts(roled).drop("data_time"))
     at_probes_in_order = with_row_number(nested, ["experiment"], order, "row_no")
     at_device = numbered_replies.selectExpr("experiment", "reply_no as row_no", "rtt_ns")
     return at_device.join(at_probes_in_order, ["experiment", "row_no"], "full").selectExpr(

@@ -11,9 +11,8 @@ from hopscope.operators.ordering import with_previous, with_row_number
 from hopscope.operators.pings import STEP_MASK, earliest_times, on_path
 from hopscope.operators.quantiles import MEDIAN, Quantile, exact_median, exact_quantiles
 from hopscope.operators.reports import in_ms
-from hopscope.operators.skew import attach, by_group_size
+from hopscope.operators.skew import attach, by_group_size, computed_once
 from hopscope.path import ALL_STEPS_MASK, LINK, PATH_PROBES, PING, STEPS
-from hopscope.session import materialize
 
 
 def loss_by_step(sightings: DataFrame, topology: DataFrame, runs: DataFrame) -> DataFrame:
@@ -40,7 +39,7 @@ def loss_by_step(sightings: DataFrame, topology: DataFrame, runs: DataFrame) ->
 def unknown_links(sightings: DataFrame, topology: DataFrame, nodes: DataFrame) -> DataFrame:
     """The links that the topology lacks, with how many otherwise complete pings each spoils."""
     sightings = on_path(sightings)
-    strays = materialize(
+    strays = computed_once(
         sightings.join(topology, list(LINK), "left_anti")
         .groupBy(*PING, *LINK)
         .agg(
@@ -76,7 +75,7 @@ def outages(sightings: DataFrame) -> DataFrame:
             *(F.expr(f"bool_or(probe = '{probe}') as {probe}") for probe in PATH_PROBES),
         )
     )
-    return by_group_size(materialize(pings), ["device_id"], _missed_stretches)
+    return by_group_size(computed_once(pings), ["device_id"], _missed_stretches)
 
 
 def run_quality(sightings: DataFrame, topology: DataFrame) -> DataFrame:
@@ -84,7 +83,7 @@ def run_quality(sightings: DataFrame, topology: DataFrame) -> DataFrame:
     last = STEPS[-1]
     at_device = with_step(sightings, topology.where(f"step in (0, {last})"), "inner")
     sent = earliest_times(at_device).where("e0 is not null")
-    sent = materialize(sent.selectExpr(*PING, "e0", f"e{last} - e0 as rtt_ns"))
+    sent = computed_once(sent.selectExpr(*PING, "e0", f"e{last} - e0 as rtt_ns"))
     return by_group_size(sent, ["run_id"], _rate_runs)
 
 

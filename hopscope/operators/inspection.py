@@ -13,9 +13,8 @@ from hopscope.operators.dedup import first_arrivals
 from hopscope.operators.filters import at_probes
 from hopscope.operators.ordering import first_rows, with_previous, with_row_number
 from hopscope.operators.quantiles import exact_median
-from hopscope.operators.skew import attach
+from hopscope.operators.skew import attach, computed_once
 from hopscope.path import ALL_PROBES, LINK, PATH_PROBES, PING
-from hopscope.session import materialize
 
 
 def coverage(sightings: DataFrame) -> DataFrame:
@@ -64,7 +63,7 @@ def first_arrivals_at_all(sightings: DataFrame, probes: Sequence[str]) -> DataFr
 def trace(sightings: DataFrame, sequence: str, zone: str) -> DataFrame:
     """Every sighting of one sequence number, in capture order within each run."""
     traced = sightings.where(F.col("sequence") == sequence).select("run_id", *LINK, "epoch_ns")
-    traced = materialize(traced)
+    traced = computed_once(traced)
     firsts = traced.groupBy("run_id").agg(F.expr("min(epoch_ns) as first_ns"))
     numbered = with_row_number(traced, ["run_id"], ["epoch_ns", *LINK], "sighting_no")
     return attach(numbered, firsts, ["run_id"]).select(
@@ -116,7 +115,7 @@ def short_gaps(sightings: DataFrame, threshold: timedelta) -> DataFrame:
     series, order = ["device_id", *LINK], ["ingest_ts", "epoch_ns"]
     lagged = with_previous(sightings.select(*series, *order), series, order, "epoch_ns", "before")
     gap = F.expr("epoch_ns - before")
-    counts = materialize(
+    counts = computed_once(
         lagged.where("before is not null")
         .groupBy(*LINK, F.when(gap < nanoseconds(threshold), gap).alias("short_gap"))
         .count()
@@ -166,7 +165,7 @@ def ends(sightings: DataFrame, count: int) -> DataFrame:
 
 def step_series(times: DataFrame, step: int) -> DataFrame:
     """The hop that ends at ``step`` as a numbered series per device, from ``e0`` to ``e7``."""
-    points = materialize(
+    points = computed_once(
         times.selectExpr(
             *PING, "device_id", f"e{step} as epoch_ns", f"e{step} - e{step - 1} as delta_ns"
         )

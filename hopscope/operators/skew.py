@@ -37,6 +37,11 @@ def has_small_input(rows: DataFrame) -> bool:
     return size < _limit(rows, SMALL_INPUT_BYTES)
 
 
+def computed_once(rows: DataFrame) -> DataFrame:
+    """Materialize ``rows`` ahead of a size check and further passes, unless the input is small."""
+    return rows if has_small_input(rows) else materialize(rows)
+
+
 def sized_for_join(summary: DataFrame, row_count: int) -> DataFrame:
     """Mark a table of narrow rows for broadcast if its count allows, else for a shuffle join."""
     small = row_count <= _limit(summary, MAX_BROADCAST_ROWS)

@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hopscope.operators import experiments
-from hopscope.operators.skew import as_lookup
-from hopscope.session import materialize
+from hopscope.operators.skew import as_lookup, computed_once
 from hopscope.sources.logs import parse_ping_logs
 from hopscope.sources.readers import read_files, read_tables
 from hopscope.sources.store import Store
@@ -38,7 +37,7 @@ def ping_log_ingest(
 ) -> DataFrame:
     """Store the round-trip times in the devices' ping logs, numbered within each experiment."""
     stored = Store(spark, store_dir).table(DEVICE_RTTS)
-    replies = materialize(parse_ping_logs(_logs(spark, data_dir, log_dir)))
+    replies = computed_once(parse_ping_logs(_logs(spark, data_dir, log_dir)))
     stored.append_new(experiments.number_replies(replies), ["experiment", "log_id", "line_no"])
     return stored.read()
 
@@ -79,7 +78,7 @@ def experiment_breakdown(
     logs, rtts = _logs(spark, data_dir, log_dir), _probe_rtts(spark, data_dir)
     if experiment is not None:
         logs, rtts = (rows.where(F.col("experiment") == experiment) for rows in (logs, rtts))
-    replies = materialize(parse_ping_logs(logs))
+    replies = computed_once(parse_ping_logs(logs))
     counts = experiments.role_counts(replies, rtts)
     verdicts = as_lookup(
         counts.selectExpr("experiment", "device_rows = joined_rows as counts_match"), reused=True
