@@ -14,6 +14,8 @@ from hopscope.functions.times import to_instant
 from hopscope.operators.filters import at_probes
 from hopscope.operators.ordering import with_row_number
 from hopscope.operators.probes import between_known_addresses, layers_naming, pair_echoes
+from hopscope.operators.quantiles import exact_median
+from hopscope.operators.reports import in_ms
 from hopscope.operators.skew import attach, computed_once
 
 _ROLES = ("xran", "epc", "cloudlet")
@@ -100,3 +102,28 @@ def break_down(numbered_replies: DataFrame, roled: DataFrame) -> DataFrame:
         "xran_rtt_ns - epc_rtt_ns as xran_epc_ns",
         "epc_rtt_ns - cloudlet_rtt_ns as epc_cloudlet_ns",
     )
+
+
+def median_shares(replies: DataFrame, roled: DataFrame) -> DataFrame:
+    """Per experiment, the share of each stretch as a difference of median round trips.
+
+    No rows are matched, so unlike :func:`break_down` this isn't thrown by lost or repeated pings.
+    """
+    rtts = replies.selectExpr("experiment", "'device' as role", "rtt_ns").unionByName(
+        roled.where("role is not null").select("experiment", "role", "rtt_ns")
+    )
+    per_role = (f"max(if(role = '{role}', median, null)) as {role}" for role in ("device", *_ROLES))
+    shares = {
+        "rtt": "device",
+        "radio": "device - xran",
+        "core": "xran - epc",
+        "backhaul": "epc - cloudlet",
+        "server": "cloudlet",
+    }
+    return (
+        exact_median(computed_once(rtts), ["experiment", "role"], "rtt_ns")
+        .groupBy("experiment")
+        .agg(*map(F.expr, per_role))
+        .selectExpr("experiment", *(f"{value} as {name}" for name, value in shares.items()))
+        .selectExpr("experiment", *in_ms(*shares))
+    )

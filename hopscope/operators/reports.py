@@ -19,6 +19,7 @@ from hopscope.path import (
     CORRECTED_HOPS,
     CORRECTED_NETWORK_HOPS,
     CORRECTED_RADIO_HOPS,
+    HOP_COLUMNS,
     NETWORK_HOPS,
     UPLINK_HOPS,
 )
@@ -33,10 +34,10 @@ def in_ms(*statistics: str) -> list[str]:
 
 
 def hop_medians(segments: DataFrame) -> DataFrame:
-    """The median of each corrected hop and of the round trip. Reads ``segments`` only once."""
+    """The median of each corrected hop and of the round trip. Computes ``segments`` once."""
     hops = (*CORRECTED_HOPS, "rtt")
-    counts = computed_once(metric_values(segments, hops).groupBy("hop", "value").count())
-    medians = exact_median(counts, ["hop"], "value", weight="count", hot=True)
+    segments = computed_once(segments.select("start_ns", "end_ns", *HOP_COLUMNS, "offset_ns"))
+    medians = exact_median(metric_values(segments, hops), ["hop"], "value", hot=True)
     return _for_each(medians, hop=hops).selectExpr("hop", "samples as pings", *in_ms("median"))
 
 

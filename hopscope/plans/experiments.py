@@ -26,6 +26,8 @@ __all__ = [
     "experiment_breakdown",
     "experiment_probe_ingest",
     "experiment_role_counts",
+    "experiment_rtt_join",
+    "experiment_summary",
     "ping_log_ingest",
 ]
 
@@ -63,6 +65,20 @@ def experiment_role_counts(
     return experiments.role_counts(replies, _probe_rtts(spark, data_dir))
 
 
+def experiment_rtt_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each ping's round trips at both sides of the core and at the server, side by side."""
+    nested = experiments.nested_rtts(_probe_rtts(spark, data_dir))
+    return nested.select("experiment", "data_time", "xran_rtt_ns", "epc_rtt_ns", "cloudlet_rtt_ns")
+
+
+def experiment_summary(
+    spark: SparkSession, data_dir: str, *, log_dir: str | None = None
+) -> DataFrame:
+    """Give each experiment's typical radio, core, backhaul and server share, despite lost pings."""
+    replies = parse_ping_logs(_logs(spark, data_dir, log_dir))
+    return experiments.median_shares(replies, _probe_rtts(spark, data_dir))
+
+
 def experiment_breakdown(
     spark: SparkSession,
     data_dir: str,

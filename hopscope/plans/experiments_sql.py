@@ -30,7 +30,7 @@ roled AS (
         ELSE 'epc' END AS role
     FROM experiment_rtts),
 triples AS (
-    SELECT experiment, x.rtt_ns AS xran_ns, e.rtt_ns AS epc_ns, c.rtt_ns AS cloudlet_ns,
+    SELECT experiment, data_time, x.rtt_ns AS xran_ns, e.rtt_ns AS epc_ns, c.rtt_ns AS cloudlet_ns,
         row_number() OVER (PARTITION BY experiment ORDER BY
             x.ingest_ts, e.ingest_ts, c.ingest_ts, x.rtt_ns, e.rtt_ns, c.rtt_ns) AS row_no
     FROM roled x
@@ -60,3 +60,20 @@ SELECT experiment, count(*) FILTER (role = 'device') AS device_rows,
     device_rows = xran_rows AND xran_rows = epc_rows AND epc_rows = cloudlet_rows
         AND cloudlet_rows = joined_rows AS consistent
 FROM counted GROUP BY experiment"""
+
+EXPERIMENT_RTT_JOIN = f"""
+WITH {_REPLIES_AND_TRIPLES}
+SELECT experiment, data_time, xran_ns AS xran_rtt_ns, epc_ns AS epc_rtt_ns,
+    cloudlet_ns AS cloudlet_rtt_ns
+FROM triples"""
+
+EXPERIMENT_SUMMARY = f"""
+WITH {_REPLIES_AND_TRIPLES}
+SELECT experiment, median(ms) FILTER (role = 'device') AS rtt_ms,
+    rtt_ms - median(ms) FILTER (role = 'xran') AS radio_ms,
+    median(ms) FILTER (role = 'xran') - median(ms) FILTER (role = 'epc') AS core_ms,
+    median(ms) FILTER (role = 'epc') - median(ms) FILTER (role = 'cloudlet') AS backhaul_ms,
+    median(ms) FILTER (role = 'cloudlet') AS server_ms
+FROM (SELECT experiment, role, rtt_ns / 1e6 AS ms FROM roled WHERE role IS NOT NULL
+      UNION ALL SELECT experiment, 'device', rtt_ns / 1e6 FROM replies)
+GROUP BY experiment"""

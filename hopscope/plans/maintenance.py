@@ -1,4 +1,4 @@
-"""Backups, restores and cleanups.
+"""Reading, backing up, restoring and cleaning up stored tables.
 
 A *measurement* is one probe's sightings, one form of archived hops, or the clock offsets. The
 cleanups change only the store. A table that the store lacks is first copied from ``data_dir``; to
@@ -17,8 +17,10 @@ from hopscope import defaults
 from hopscope.functions.times import local_date
 from hopscope.operators import upkeep
 from hopscope.operators.columns import tidy
+from hopscope.operators.filters import in_range
+from hopscope.path import LINK, PING
 from hopscope.session import preferring, side_by_side
-from hopscope.sources.csv_files import parse_backups, peek_csv, read_csv, write_csv
+from hopscope.sources.csv_files import as_sightings, parse_backups, peek_csv, read_csv, write_csv
 from hopscope.sources.readers import read_files, read_parquet, read_table, seeded_table
 from hopscope.sources.store import Store, file_settings
 from hopscope.sources.tables import (
@@ -37,6 +39,7 @@ from hopscope.sources.tables import (
 __all__ = [
     "csv_export",
     "csv_restore",
+    "measurement_scan",
     "retention_expire",
     "store_compact",
     "store_snapshot",
@@ -58,6 +61,30 @@ OBSOLETE_MEASUREMENTS = (
 _PROBE_DATA = (PACKETS, ICMP_OBSERVATIONS, TCP_OBSERVATIONS, EXPERIMENT_RTTS)
 
 
+def measurement_scan(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    table: str = ICMP_OBSERVATIONS.name,
+    measurement: str | None = None,
+    start: datetime | None = None,
+    end: datetime | None = None,
+    order_by: Sequence[str] = (),
+) -> DataFrame:
+    """Read a table or one of its measurements, whole or from ``start`` up to before ``end``.
+
+    ``order_by`` names columns to sort by, each followed by ``:desc`` to reverse it.
+    """
+    spec = table_named(table)
+    rows = in_range(read_table(spark, data_dir, spec), spec.dated_by, start, end, include_end=False)
+    if measurement is not None:
+        rows = rows.where(_measurement(spec) == measurement)
+    if order_by:
+        names = [entry.removesuffix(":desc") for entry in order_by]
+        rows = rows.orderBy(names, ascending=[entry in names for entry in order_by])
+    return rows.select(*spec.columns)
+
+
 def table_counts(
     spark: SparkSession, data_dir: str, *, tables: Sequence[str] = STORED_TABLES
 ) -> DataFrame:
@@ -101,6 +128,7 @@ def csv_export(
 def csv_restore(
     spark: SparkSession,
     data_dir: str,
+    store_dir: str | None = None,
     *,
     csv_dir: str | None = None,
     drop: Sequence[str] = (),
@@ -109,14 +137,20 @@ def csv_restore(
 ) -> DataFrame:
     """Load old CSV backups, from ``backup_files`` or a ``csv_dir``, as typed sightings.
 
-    Headers and bad records are skipped. ``drop`` and ``rename`` tidy the result's columns.
+    Headers and bad records are skipped. With a ``store_dir``, sightings that it lacks are appended
+    there. ``drop`` and ``rename`` tidy the result's columns.
+
     ``peek`` instead shows that many raw rows of the file at ``csv_dir``, under its own header.
     """
     if peek is not None:
         if not csv_dir:
             raise ValueError("peek needs the path of a file in csv_dir")
         return peek_csv(spark, csv_dir, peek)
-    sightings = parse_backups(read_files(spark, data_dir, BACKUP_FILES, csv_dir)).select(
+    records = parse_backups(read_files(spark, data_dir, BACKUP_FILES, csv_dir))
+    if store_dir:
+        stored = Store(spark, store_dir).table(ICMP_OBSERVATIONS)
+        stored.append_new(as_sightings(records), [*PING, *LINK, "epoch_ns"])
+    sightings = records.select(
         *("file_id", "line_no", "run_id", "probe", "src", "dst", "sequence", "identifier"),
         *("epoch_ns", "ingest_ts", "data_time_text"),
     )
@@ -215,11 +249,12 @@ def table_purge(
             lambda part: whole or (part.measurement if spec.split_by else _unsplit(spec)) in names
         )
         counts = upkeep.count_before_and_after(before, table.read(), _measurement(spec))
-        asked = spark.tvf.explode(F.lit(sorted(set(names))).cast("array<string>"))
+        asked = spark.tvf.explode(F.lit(names).cast("array<string>")).toDF("measurement")
+        purged = F.lit(whole) | F.col("measurement").isin(names)
         return (
-            counts.join(asked.selectExpr("col measurement", "true listed"), "measurement", "full")
-            .fillna({"listed": whole, "rows_before": 0, "rows_after": 0})
-            .selectExpr("measurement", "listed as purged", "rows_before", "rows_after")
+            counts.unionByName(asked, allowMissingColumns=True)
+            .groupBy("measurement", purged.alias("purged"))
+            .agg(*(F.expr(f"nvl(sum({rows}), 0) {rows}") for rows in ("rows_before", "rows_after")))
         )
 
     return _per_table(spark, list(listed), purge)

@@ -76,3 +76,5 @@ WITH timed(table_name, measurement, micros) AS (
 SELECT table_name, measurement, count(*) AS row_count,
     make_timestamp(min(micros))::DATE AS first_date, make_timestamp(max(micros))::DATE AS last_date
 FROM timed GROUP BY ALL"""
+
+MEASUREMENT_SCAN = "SELECT * FROM icmp_observations"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hopscope.functions.dates import parse_utc_time
 from hopscope.functions.numbers import UNIT_PLACES, scaled_decimal
 from hopscope.functions.text import if_matches, quoted_fields
-from hopscope.functions.times import NS_PER_SECOND
+from hopscope.functions.times import NS_PER_SECOND, to_instant
 from hopscope.operators.columns import tidy, with_columns_once
 from hopscope.sources.readers import with_lines
 from hopscope.sources.tables import ddl
@@ -29,7 +29,7 @@ _EXPORT_FORMAT = {
 # Spark writes only milliseconds by default. It reads this form back without being told.
 _TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
-# The header of an old backup, and the ways in which it spells a missing payload time.
+# The header of an old backup, and how it spells a payload time and a missing one.
 BACKUP_FIELDS = (
     "Unnamed: 0",
     "TIMESTAMP",
@@ -41,6 +41,7 @@ BACKUP_FIELDS = (
     "sequence",
     "src",
 )
+_PAYLOAD_TIME_FORMAT = "MMM d, yyyy HH:mm:ss.SSSSSSSSS z"
 _NO_PAYLOAD_TIME = ("", "0", "NA")
 
 _MAX_EPOCH_SECONDS = 9_000_000_000
@@ -94,6 +95,19 @@ def parse_backups(files: DataFrame) -> DataFrame:
     )
 
 
+def as_sightings(records: DataFrame) -> DataFrame:
+    """Complete :func:`parse_backups` for storing. An unknown arrival becomes the capture time."""
+    single_spaced = F.regexp_replace("data_time_text", " +", " ")
+    return records.withColumns(
+        {
+            "data_time": F.try_to_timestamp(single_spaced, F.lit(_PAYLOAD_TIME_FORMAT)),
+            "ingest_ts": F.coalesce("ingest_ts", to_instant("epoch_ns")),
+            "gtp_src": F.expr("string(null)"),
+            "gtp_dst": F.expr("string(null)"),
+        }
+    )
+
+
 def _replace_marks(rows: DataFrame, pattern: str, replacement: str) -> DataFrame:
     def replace(text: Column) -> Column:
         replaced = F.regexp_replace(text, rf"\A{pattern}\z", replacement)

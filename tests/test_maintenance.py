@@ -120,3 +120,21 @@ def test_old_backups_are_restored_from_a_folder_and_tidied(spark, data_dir, tmp_
     ]
     first_rows = jobs.csv_restore(spark, data_dir, csv_dir=path, peek=1)
     assert rows_of(first_rows, "htime") == [("Nov 6, 2023",)]
+
+
+def test_restored_sightings_are_stored_once_with_their_payload_time(spark, small_dir, store_dir):
+    for _ in range(2):
+        restored = jobs.csv_restore(spark, small_dir, store_dir)
+    stored = jobs.measurement_scan(spark, store_dir)
+    assert rows_of(stored, "sequence", "epoch_ns") == rows_of(restored, "sequence", "epoch_ns")
+    timed = stored.where("abs(unix_seconds(data_time) - epoch_ns div 1000000000) < 60")
+    assert timed.count() == restored.where("data_time_text is not null").count() > 0
+
+
+def test_a_scan_takes_a_measurement_a_half_open_range_and_an_order(spark, data_dir):
+    write_table(data_dir, ICMP_OBSERVATIONS, b.ping("a") + b.ping("b") + b.ping("c", NOON + DAY))
+    day = {"start": b.utc("2024-10-20 12:00"), "end": b.utc("2024-10-21 12:00")}
+    order = ["sequence:desc", "epoch_ns"]
+    rows = jobs.measurement_scan(spark, data_dir, measurement="ue", order_by=order, **day).collect()
+    expected = [(sequence, src) for sequence in "ba" for src in (b.UE, b.SERVER)]
+    assert [(row.sequence, row.src) for row in rows] == expected

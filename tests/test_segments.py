@@ -4,13 +4,15 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from hopscope.path import HOP_COLUMNS, PING
 from hopscope.plans import segments as jobs
 from hopscope.plans.polling import segments_incremental
+from hopscope.plans.segments_sql import PATH_SIGHTINGS
 from hopscope.sources.store import Store, Table
 from hopscope.sources.tables import CLOCK_OFFSETS, ICMP_OBSERVATIONS, REJECTS, SEGMENTS
 from tests.support import building as b
 from tests.support.building import MS, NOON, SECOND, US, ping, sample, sighting, write_table
-from tests.support.comparing import rows_of
+from tests.support.comparing import rows_of, run_sql
 
 
 @pytest.fixture
@@ -164,3 +166,13 @@ def test_polls_wait_for_pings_in_flight_and_survive_a_stop(spark, data_dir, stor
     assert rows_of(stored, "xran_epc_ns") == [(300 * US,)] * 2
     closed = segments_incremental(spark, data_dir, store_dir, cuts=[], close=True)
     assert rows_of(closed.where("poll = 3"), "sequence", "status") == [("unfinished", "rejected")]
+
+
+def test_hops_add_up_and_every_ping_is_either_stored_or_rejected(spark, medium_dir):
+    stored = jobs.segments_wide(spark, medium_dir)
+    rejected = jobs.rejected_sequences(spark, medium_dir)
+    pings = run_sql(f"SELECT DISTINCT run_id, sequence FROM {PATH_SIGHTINGS}", medium_dir)
+    assert sorted(rows_of(stored, *PING) + rows_of(rejected, *PING)) == rows_of(pings)
+    assert stored.where(f"{' + '.join(HOP_COLUMNS)} != rtt_ns").isEmpty()
+    offset_cancels = "ue_xran_adjust_ns + xran_ue_adjust_ns = ue_xran_ns + xran_ue_ns"
+    assert stored.where(offset_cancels).count() == stored.count()
