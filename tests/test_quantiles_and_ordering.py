@@ -80,6 +80,14 @@ def test_identical_rows_take_consecutive_numbers_without_sharing_a_task(spark):
     assert max(rows_of(numbered.groupBy(F.spark_partition_id()).count(), "count")) == (1000,)
 
 
+def test_row_numbers_survive_the_loss_of_all_shuffle_output(spark, rows):
+    numbered = with_row_number(rows, ["key"], ["value"], "number", hot=True).repartition("place")
+    before = rows_of(numbered)
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert rows_of(numbered) == before
+
+
 @on_both_plans
 def test_the_previous_value_is_carried_over_nulls_and_slices(rows, records, hot):
     expected = []
