@@ -16,7 +16,8 @@ from hopscope.operators.ordering import with_row_number
 from hopscope.operators.probes import between_known_addresses, layers_naming, pair_echoes
 from hopscope.operators.quantiles import exact_median
 from hopscope.operators.reports import in_ms
-from hopscope.operators.skew import attach, computed_once
+from hopscope.operators.skew import attach
+from hopscope.session import materialize
 
 _ROLES = ("xran", "epc", "cloudlet")
 _PING = ["experiment", "data_time"]
@@ -92,7 +93,7 @@ def break_down(numbered_replies: DataFrame, roled: DataFrame) -> DataFrame:
     ping shifts all later rows, which :func:`role_counts` reveals.
     """
     order = [f"{role}_{column}" for column in ("ingest_ts", "rtt_ns") for role in _ROLES]
-    nested = computed_once(nested_rtts(roled).drop("data_time"))
+    nested = materialize(nested_rtts(roled).drop("data_time"))
     at_probes_in_order = with_row_number(nested, ["experiment"], order, "row_no")
     at_device = numbered_replies.selectExpr("experiment", "reply_no as row_no", "rtt_ns")
     return at_device.join(at_probes_in_order, ["experiment", "row_no"], "full").selectExpr(
@@ -121,7 +122,7 @@ def median_shares(replies: DataFrame, roled: DataFrame) -> DataFrame:
         "server": "cloudlet",
     }
     return (
-        exact_median(computed_once(rtts), ["experiment", "role"], "rtt_ns")
+        exact_median(materialize(rtts), ["experiment", "role"], "rtt_ns")
         .groupBy("experiment")
         .agg(*map(F.expr, per_role))
         .selectExpr("experiment", *(f"{value} as {name}" for name, value in shares.items()))

@@ -14,7 +14,7 @@ from hopscope.functions.times import NS_PER_MS, bucket_start, nanoseconds, to_in
 from hopscope.operators.filters import in_range
 from hopscope.operators.forms import metric_values, round_trips
 from hopscope.operators.quantiles import Quantile, exact_median, exact_quantiles
-from hopscope.operators.skew import as_lookup, attach, by_group_size, computed_once
+from hopscope.operators.skew import as_lookup, attach, by_group_size
 from hopscope.path import (
     CORRECTED_HOPS,
     CORRECTED_NETWORK_HOPS,
@@ -23,6 +23,7 @@ from hopscope.path import (
     NETWORK_HOPS,
     UPLINK_HOPS,
 )
+from hopscope.session import materialize
 
 _DIRECTION = f"if(replace(hop, '_adjust') in {UPLINK_HOPS}, 'uplink', 'downlink') as direction"
 _MOMENTS = {"min": "min", "max": "max", "mean": "avg", "stddev": "stddev_samp"}
@@ -36,7 +37,7 @@ def in_ms(*statistics: str) -> list[str]:
 def hop_medians(segments: DataFrame) -> DataFrame:
     """The median of each corrected hop and of the round trip. Computes ``segments`` once."""
     hops = (*CORRECTED_HOPS, "rtt")
-    segments = computed_once(segments.select("start_ns", "end_ns", *HOP_COLUMNS, "offset_ns"))
+    segments = materialize(segments.select("start_ns", "end_ns", *HOP_COLUMNS, "offset_ns"))
     medians = exact_median(metric_values(segments, hops), ["hop"], "value", hot=True)
     return _for_each(medians, hop=hops).selectExpr("hop", "samples as pings", *in_ms("median"))
 
@@ -126,7 +127,7 @@ def latest_stats(segments: DataFrame, length: timedelta) -> DataFrame:
         f"max(bucket) filter (where {hop} >= {least})" for hop in NETWORK_HOPS for least in (1, 2)
     )
     wanted = counts.selectExpr(f"explode(array_distinct(array({latest}))) as bucket")
-    recent = computed_once(attach(bucketed, wanted, ["bucket"], "left_semi"))
+    recent = materialize(attach(bucketed, wanted, ["bucket"], "left_semi"))
     always_set = ("median_ms", "min_ms", "max_ms", "mean_ms")
     return (
         bucket_stats(recent, length)

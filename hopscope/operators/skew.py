@@ -1,7 +1,7 @@
 """Size checks that decide between a plain plan and one that splits hot keys.
 
 One always-on device, one busy site or one long experiment can hold a large share of a table. The
-checks here only ever choose a plan; results are the same either way.
+checks here count rows and only ever choose a plan; results are the same either way.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 
 from hopscope.session import materialize, write_through
 
-SMALL_INPUT_BYTES = "spark.hopscope.smallInputBytes"
 MAX_GROUP_ROWS = "spark.hopscope.maxGroupRows"
 MAX_BROADCAST_ROWS = "spark.hopscope.maxBroadcastRows"
 
-_DEFAULT_LIMITS = {SMALL_INPUT_BYTES: 8 << 20, MAX_GROUP_ROWS: 100_000, MAX_BROADCAST_ROWS: 500_000}
+_DEFAULT_LIMITS = {MAX_GROUP_ROWS: 100_000, MAX_BROADCAST_ROWS: 500_000}
 
 # From this share of the rows on, another scan to treat the rest separately isn't worth it.
 _MOSTLY_HOT = 0.8
@@ -27,19 +26,9 @@ def _limit(rows: DataFrame, setting: str) -> int:
     return int(rows.sparkSession.conf.get(setting, str(_DEFAULT_LIMITS[setting])))
 
 
-def has_small_input(rows: DataFrame) -> bool:
-    """Whether all that ``rows`` are computed from is a fraction of one task's usual input.
-
-    This is known from file sizes, and spares a short poll or refresh the jobs that count rows.
-    """
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(int(str(inputs.apply(n).stats().sizeInBytes())) for n in range(inputs.size()))
-    return size < _limit(rows, SMALL_INPUT_BYTES)
-
-
-def computed_once(rows: DataFrame) -> DataFrame:
-    """Materialize ``rows`` ahead of a size check and further passes, unless the input is small."""
-    return rows if has_small_input(rows) else materialize(rows)
+def fits_one_task(rows: DataFrame, row_count: int) -> bool:
+    """Whether a group of ``row_count`` of these rows may be left to a single task."""
+    return row_count <= _limit(rows, MAX_GROUP_ROWS)
 
 
 def sized_for_join(summary: DataFrame, row_count: int) -> DataFrame:
@@ -53,11 +42,9 @@ def as_lookup(summary: DataFrame, *, reused: bool = False) -> DataFrame:
 
     It is materialized and counted, and broadcast only if the count allows. Beyond that the join
     shuffles, and adaptive execution splits hot keys, which it could not do if the aggregation
-    that made the summary were still part of the join's stage. A summary of a small input needs
-    none of this, unless it is ``reused``, by several actions or by the passes of a loop.
+    that made the summary were still part of the join's stage. One that is ``reused``, by several
+    actions or by the passes of a loop, is kept as a table.
     """
-    if not reused and has_small_input(summary):
-        return summary.hint("broadcast")
     summary = write_through(summary) if reused else materialize(summary)
     return sized_for_join(summary, summary.count())
 
@@ -76,8 +63,6 @@ class HotGroups:
         self._keys = list(keys)
         self._hot_keys: DataFrame | None = None
         self._treat_all_as_hot = False
-        if has_small_input(rows):
-            return
         hot_key = f"if(_rows > {_limit(rows, MAX_GROUP_ROWS)}, struct({', '.join(keys)}), null)"
         sizes = materialize(
             rows.groupBy(*keys)
@@ -113,7 +98,7 @@ def by_group_size(
         return work(rows, True)
     if hot is None:
         return HotGroups(rows, keys).route(rows, work)
-    return work(rows, hot and not has_small_input(rows))
+    return work(rows, hot)
 
 
 def _join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

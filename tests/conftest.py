@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from hopscope.operators.skew import MAX_BROADCAST_ROWS, MAX_GROUP_ROWS, SMALL_INPUT_BYTES
+from hopscope.operators.skew import MAX_BROADCAST_ROWS, MAX_GROUP_ROWS
 from hopscope.session import build_session, preferring
 from tests.support.awkward import write_awkward_tables
 from tests.support.building import write_network
@@ -29,14 +29,20 @@ def spark(tmp_path_factory):
     return session
 
 
+def sample_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], scale))
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -63,7 +69,6 @@ def store_dir(tmp_path) -> str:
 def large_scale_plans(spark):
     """Make a few rows take the plans meant for huge, skewed tables."""
     settings = {
-        SMALL_INPUT_BYTES: "0",
         MAX_GROUP_ROWS: "2",
         MAX_BROADCAST_ROWS: "20",
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",

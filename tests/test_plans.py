@@ -66,9 +66,10 @@ def skewed(spark) -> DataFrame:
         (2_000_000, "id % 100", []),
         (2_000_000, "if(id % 3 = 0, null, id % 100)", [(None,)]),
         (2_000_000, "least(id % 100, 1)", [(0,), (1,)]),
-        (200_000, "0", []),
+        (100_000, "0", []),
+        (100_001, "0", [(0,)]),
     ],
-    ids=["even", "one hot key", "mostly hot", "small input"],
+    ids=["even", "one hot key", "mostly hot", "at the limit", "just over it"],
 )
 def test_only_hot_groups_take_the_costlier_plan(spark, rows, key, hot_keys):
     routed = by_group_size(
