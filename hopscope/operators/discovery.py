@@ -1,14 +1,13 @@
 """Learning the shape of a network from its traffic, as a start for its configuration."""
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hopscope.operators.components import both_ways, with_component
 from hopscope.operators.pings import on_path
-from hopscope.operators.skew import attach, sized_for_join
+from hopscope.operators.skew import attach
 from hopscope.path import HOPS, LINK, PATH_PROBES, PING, STEP_DIRECTIONS, STEP_PROBES, STEPS
-from hopscope.session import materialize, write_through
+from hopscope.session import materialize
 
 
 def address_networks(sightings: DataFrame) -> DataFrame:
@@ -19,8 +18,8 @@ def address_networks(sightings: DataFrame) -> DataFrame:
         .selectExpr("least(one, other) as a", "greatest(one, other) as b")
         .distinct()
     )
-    addresses = _both_ways(links).groupBy("a").agg(F.expr("count_if(a != b) as neighbours"))
-    members = materialize(with_component(addresses.withColumnRenamed("a", "address"), links))
+    addresses = both_ways(links).groupBy("a").agg(F.expr("count_if(a != b) as neighbours"))
+    members = materialize(with_component(addresses, links, "a").withColumnRenamed("a", "address"))
     networks = members.groupBy("component").agg(
         F.expr("min(address) as network"), F.expr("count(*) as network_size")
     )
@@ -29,37 +28,6 @@ def address_networks(sightings: DataFrame) -> DataFrame:
     )
 
 
-def with_component(nodes: DataFrame, links: DataFrame, column: str = "address") -> DataFrame:
-    """Add ``component``, equal for exactly those nodes that a chain of links ``(a, b)`` joins.
-
-    This is randomised contraction (Boegeholz, Brand and Todor, 2020): every node merges into the
-    neighbour with the least hash, until no link is left. Each pass removes a constant share of the
-    nodes on average, so even a long chain takes only logarithmically many. A node's neighbours are
-    reduced by an aggregate and never gathered, so hubs cost nothing extra.
-    """
-    links = links.where("a != b")
-    nodes = nodes.withColumn("component", F.col(column))
-    for seed in count():
-        ends = ", ".join(f"struct(xxhash64({seed}, {end}) as draw, {end} as node)" for end in "ab")
-        merges = materialize(
-            _both_ways(links)
-            .groupBy(F.col("a").alias("merged"))
-            .agg(F.expr(f"min(least({ends})).node as merged_into"))
-        )
-        merge_count = merges.count()
-        if not merge_count:
-            break
-        merges = sized_for_join(merges, merge_count)
-        nodes = _follow(nodes, "component", merges)
-        links = write_through(
-            _follow(_follow(links, "a", merges), "b", merges)
-            .where("a != b")
-            .selectExpr("least(a, b) as a", "greatest(a, b) as b")
-            .distinct()
-        )
-    return nodes
-
-
 def infer_topology(sightings: DataFrame, min_confidence: float) -> DataFrame:
     """Work out the step of each link from the order in which a probe sees a ping.
 
@@ -106,12 +74,3 @@ def infer_topology(sightings: DataFrame, min_confidence: float) -> DataFrame:
         )
         .where(F.col("confidence") >= min_confidence)
     )
-
-
-def _both_ways(links: DataFrame) -> DataFrame:
-    return links.selectExpr("stack(2, a, b, b, a) as (a, b)")
-
-
-def _follow(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
-    moved = rows.join(merges.withColumnRenamed("merged", column), column, "left")
-    return moved.withColumn(column, F.coalesce("merged_into", column)).drop("merged_into")

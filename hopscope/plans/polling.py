@@ -93,6 +93,6 @@ def _recorded(store: Store, wanted: Sequence[_Poll]) -> list[_Poll]:
     polls = [_Poll(*map(int, name.split("-"))) for name in log.glob("[0-9]*")]
     for poll in sorted(wanted):
         if not polls or poll > polls[-1]:
-            log.publish_text(f"{poll.cut_ns:019}-{poll.due_ns:019}", "")
+            log.publish(f"{poll.cut_ns:019}-{poll.due_ns:019}", b"")
             polls.append(poll)
     return polls

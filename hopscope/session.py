@@ -11,6 +11,8 @@ from urllib.parse import urlparse
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from hopscope.sources.files import Folder
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -73,6 +75,13 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new, empty folder in the shared one. It is removed when the application ends."""
+    folder = Folder(spark, new_folder(spark, purpose))
+    folder.create(temporary=True)
+    return folder.path
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
@@ -80,12 +89,12 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def write_through(rows: DataFrame) -> DataFrame:
-    """Like :func:`materialize`, but as a Parquet table, for the state of a loop.
+    """Like :func:`materialize`, but as a Parquet table, for large results and the state of a loop.
 
     A checkpoint inherits its plan's size estimate. Joins multiply those estimates, so over many
     passes they grow into numbers that take longer to compute than the query.
     """
-    path = new_folder(rows.sparkSession, "state")
+    path = f"{scratch_folder(rows.sparkSession, 'state')}/rows"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -1,4 +1,4 @@
-"""Small operations on whichever file system a path names. Nothing here removes a file."""
+"""Small operations on whichever file system a path names."""
 
 import uuid
 
@@ -16,6 +16,19 @@ class Folder:
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The full address, which means the same to programs that lack Spark's settings."""
+        return self._system.makeQualified(self._at("")).toUri().toString().rstrip("/")
+
+    def create(self, *, temporary: bool = False) -> None:
+        """Make the folder, which must be new. A ``temporary`` one goes when the application ends."""
+        if self.exists():
+            raise FileExistsError(f"{self.path} exists already")
+        self._system.mkdirs(self._at(""))
+        if temporary:
+            self._system.deleteOnExit(self._at(""))
+
     def exists(self, name: str = "") -> bool:
         """Whether the folder itself, or the entry ``name`` in it, exists."""
         return self._system.exists(self._at(name))
@@ -44,12 +57,12 @@ class Folder:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> None:
+    def publish(self, name: str, content: bytes) -> None:
         """Create a small file that readers see whole or not at all. Refuses to replace one."""
         draft = self._at(f".draft-{uuid.uuid4().hex}")
         stream = self._system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists(name) or not self._system.rename(draft, self._at(name)):

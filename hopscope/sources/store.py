@@ -236,7 +236,7 @@ class Table:
                 [folder for folder in current.folders if folder not in retired] + added,
                 {**current.batches, **dict([batch] if batch else [])},
             )
-            self._versions.publish_text(f"{version.number:010}.json", json.dumps(vars(version)))
+            self._versions.publish(f"{version.number:010}.json", json.dumps(vars(version)).encode())
 
     def _partition(self, folder: str) -> Partition:
         pairs = (part.split("=", 1) for part in folder.split("/"))

@@ -57,7 +57,7 @@ def test_an_upsert_rewrites_only_its_dates_and_spares_earlier_readers(table):
 def test_a_stop_during_a_merge_loses_nothing(table, monkeypatch):
     table.append(frame(table, sample(NOON, 1)))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Folder, "publish_text", Mock(side_effect=InterruptedError))
+        patch.setattr(Folder, "publish", Mock(side_effect=InterruptedError))
         table.upsert(frame(table, sample(NOON, 2)), SAMPLE_KEY)
     assert offsets(table) == [1]
     table.upsert(frame(table, sample(NOON, 2)), SAMPLE_KEY)
