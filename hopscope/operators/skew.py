@@ -53,7 +53,14 @@ def attach(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join a computed summary onto ``rows`` through :func:`as_lookup`. Null keys match."""
-    return _join(rows, as_lookup(summary), keys, how)
+    return join_lookup(rows, as_lookup(summary), keys, how)
+
+
+def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join a table that is already sized for it onto ``rows``. Null keys match."""
+    renamed = {key: f"_lookup_{key}" for key in keys}
+    condition = F.expr(" and ".join(f"{key} <=> {other}" for key, other in renamed.items()))
+    return rows.join(lookup.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
 class HotGroups:
@@ -82,7 +89,8 @@ class HotGroups:
         """Call ``work`` on the hot groups' rows and on the others, telling it which they are."""
         if self._hot_keys is None:
             return work(rows, self._treat_all_as_hot)
-        hot, cold = (_join(rows, self._hot_keys, self._keys, how) for how in ("semi", "anti"))
+        hot = join_lookup(rows, self._hot_keys, self._keys, "semi")
+        cold = join_lookup(rows, self._hot_keys, self._keys, "anti")
         return work(hot, True).unionByName(work(cold, False))
 
 
@@ -99,9 +107,3 @@ def by_group_size(
     if hot is None:
         return HotGroups(rows, keys).route(rows, work)
     return work(rows, hot)
-
-
-def _join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    renamed = {key: f"_lookup_{key}" for key in keys}
-    condition = F.expr(" and ".join(f"{key} <=> {other}" for key, other in renamed.items()))
-    return rows.join(lookup.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
