@@ -30,7 +30,7 @@ def row_key() -> list[Column]:
 
 
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with ``value`` computed once even if it is used inside a loop over an array."""
+    """``use(value)``, with ``value`` computed once even if a loop over an array uses it."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 

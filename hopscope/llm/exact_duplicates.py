@@ -75,7 +75,7 @@ class Snapshot:
         return snapshot
 
     def screen(self, digests: DataFrame) -> DataFrame:
-        """The rows whose distinct ``text_sha256`` may be stored, with its ``key`` and ``bucket``."""
+        """The rows whose distinct ``text_sha256`` may be stored, with ``key`` and ``bucket``."""
 
         def probe(keys: pa.Table, filters: pa.Table) -> pa.Table:
             if not (len(keys) and len(filters)):
@@ -132,7 +132,9 @@ def match_batch(batch: DataFrame, snapshots: Sequence[Snapshot] = ()) -> DataFra
     among themselves by SHA-256, and the smallest id stays. Nulls come after all ids, and rows that
     repeat the id and text of the one that stays are all marked as kept.
     """
-    digests = write_through(batch.select(*row_key(), F.sha2(normalised(), 256).alias("text_sha256")))
+    digests = write_through(
+        batch.select(*row_key(), F.sha2(normalised(), 256).alias("text_sha256"))
+    )
     leaders = digests.groupBy("text_sha256").agg(
         F.expr("min(doc_id) as doc_id"), F.expr("count(*) as copies")
     )
@@ -153,7 +155,7 @@ def match_batch(batch: DataFrame, snapshots: Sequence[Snapshot] = ()) -> DataFra
 
 
 def find_exact_duplicates(docs: DataFrame, batches: int = 2) -> DataFrame:
-    """Take in a whole corpus, giving the rows of :func:`match_batch` with each text's ``group_size``.
+    """Take in a whole corpus, giving the rows of :func:`match_batch` with ``group_size``.
 
     The corpus arrives as ``batches`` ascending ranges of ids, and each is sealed into a snapshot
     for the later ones. So the smallest id of equal texts stays, however many batches there are. A

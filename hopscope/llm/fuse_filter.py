@@ -24,7 +24,7 @@ class FuseFilter(NamedTuple):
 
     @classmethod
     def build(cls, keys: np.ndarray) -> "FuseFilter":
-        """The filter of ``keys``, which may repeat. Seeds are tried until the keys can be peeled."""
+        """The filter of ``keys``, which may repeat. Seeds are tried until all keys peel off."""
         keys = np.unique(keys)
         size = max(len(keys), 2)
         length = 1 << min(int(math.log(size, 3.33) + 2.25), _MAX_SEGMENT_BITS)

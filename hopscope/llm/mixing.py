@@ -38,7 +38,7 @@ _QUOTAS = pa.schema(
 
 @dataclass(frozen=True)
 class Mix:
-    """The ``quotas`` of ``blocks`` per shard and source, and each document's place in its stream."""
+    """The ``quotas`` of blocks per shard and source, and each document's place in its stream."""
 
     quotas: DataFrame
     block_words: int
@@ -61,7 +61,7 @@ class Mix:
         return release(taken.select("row", F.explode(F.array_repeat(F.lit(0), copies))))
 
     def spans(self) -> DataFrame:
-        """The documents with the words that each block takes of them, ``words`` from ``first_word``.
+        """The documents, once for each block that takes ``words`` of them from ``first_word`` on.
 
         Every ``block`` of a source has exactly ``block_words``, and belongs to one ``shard``.
         """

@@ -89,7 +89,7 @@ class Similarity:
         return np.packbits(parity, axis=1)
 
     def estimate(self, sketches: np.ndarray, others: np.ndarray) -> np.ndarray:
-        """The similarity of each of ``sketches`` to each of ``others``, from the bits that differ."""
+        """The similarity of each of ``sketches`` to each of ``others``, by their unequal bits."""
         odd = np.zeros((len(sketches), len(others)), np.uint16)
         for one, other in zip(sketches.view(np.uint64).T, others.view(np.uint64).T):
             odd += np.bitwise_count(one[:, None] ^ other)

@@ -139,7 +139,7 @@ class SumOfSquares:
         yield from self.close(min_cut)
 
     def best_level(self, length: int) -> int:
-        """The level at which a piece leaves the least sum of squared counts; the fullest on a tie."""
+        """The fullest of the levels at which a piece leaves the least sum of squared counts."""
         leaving, reaching = self.levels[: self._window - length + 1], self.levels[length:]
         # A count that falls from n adds 1 - 2n to the sum, and one that rises adds 1 + 2n.
         change = np.where(leaving > 0, 1 - 2 * leaving, np.iinfo(np.int32).max)

@@ -43,7 +43,8 @@ FROM sets JOIN reached USING (doc_id) GROUP BY doc_id"""
 
 QUALITY_VERDICTS = f"""
 WITH texts AS MATERIALIZED (
-    SELECT *, row_number() OVER () AS doc, regexp_extract_all(text, '{_WORD}') AS w FROM ({_TEXTS})),
+    SELECT *, row_number() OVER () AS doc, regexp_extract_all(text, '{_WORD}') AS w
+    FROM ({_TEXTS})),
 windows AS (
     SELECT doc, unnest(range(1, len(w) - 3)) AS start,
         unnest([array_to_string(w[i:i + 4], ' ') FOR i IN range(1, len(w) - 3)]) AS spelled
@@ -60,14 +61,16 @@ lines AS (
 contents AS (SELECT doc, md5(list(line ORDER BY number)::text) AS content FROM lines GROUP BY doc),
 counted AS (
     SELECT *, count(DISTINCT content) OVER (PARTITION BY source, line) AS documents,
-        documents > 5 AND 100 * documents > count(DISTINCT content) OVER (PARTITION BY source) AS goes
+        count(DISTINCT content) OVER (PARTITION BY source) AS host_documents,
+        documents > 5 AND 100 * documents > host_documents AS goes
     FROM lines JOIN contents USING (doc)),
 by_line AS (
     SELECT doc, count(*) - count(DISTINCT raw) AS dup_lines, count(*) FILTER (goes) AS lost_lines,
         sum(len(line)) FILTER (goes)::bigint AS lost_words
     FROM counted GROUP BY doc),
 measured AS (
-    SELECT doc_id, len(w) AS n_words, length(regexp_replace(text, '{_SPACE}', '', 'g')) AS word_chars,
+    SELECT doc_id, len(w) AS n_words,
+        length(regexp_replace(text, '{_SPACE}', '', 'g')) AS word_chars,
         len(regexp_extract_all(text, '[#*$%&|<>]')) AS n_symbols,
         coalesce(dup_lines, 0) AS n_dup_lines, coalesce(n_repeat_words, 0) AS n_repeat_words,
         coalesce(lost_lines, 0) AS n_removed_lines, coalesce(lost_words, 0) AS n_removed_words

@@ -85,7 +85,7 @@ def capacities(total: int, shards: int, slack: float) -> list[int]:
 
 
 def walk_ring(owners: Sequence[int], counts: dict[int, int], room: Sequence[int]) -> list[Run]:
-    """Place the keys of all arcs. They advance together, so none displaces a key at its own node."""
+    """Place the keys of all arcs. They advance together, so overflow displaces no key at home."""
     loads, runs = [0] * len(room), []
     waiting = dict(sorted(counts.items()))
     for distance in range(len(owners)):
