@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from hopscope.functions.numbers import as_column
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_OBJECTS = "array<map<string,string>>"
+_NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)([0-9-][0-9.eE+-]*+)'
 
 
 def if_matches(text: Column | str, pattern: str) -> Column:
@@ -54,14 +56,20 @@ def json_entries(text: Column | str) -> Column:
     """
     mark = F.md5(text)
     wrapped = F.concat(F.lit("["), text, F.lit(',{"end":"'), mark, F.lit('"}]'))
-    objects = F.from_json(wrapped, "array<map<string,string>>", _STRICT_JSON)
-    reached_end = F.try_element_at(F.get(objects, 1), F.lit("end")) == mark
+    ending = F.get(F.from_json(wrapped, _OBJECTS, _STRICT_JSON), 1)
     # The parser also takes some characters outside ASCII for the hex digits of an escape.
     bad_escape = F.replace(text, F.lit("\\\\")).rlike(r"\\u(?![0-9A-Fa-f]{4})")
-    return F.when(reached_end & ~bad_escape, F.map_entries(F.get(objects, 0)))
-
-
-def last_entry_value(entries: Column | str, key: str) -> Column:
-    """The value of the last of :func:`json_entries` that has ``key``."""
-    matching = F.filter(entries, lambda entry: entry["key"] == key)
-    return F.try_element_at(matching, F.lit(-1))["value"]
+    is_valid = (F.try_element_at(ending, F.lit("end")) == mark) & ~bad_escape
+
+    # It would pass numbers through a double, so they go as marked strings and keep their spelling.
+    quoted = F.regexp_replace(
+        wrapped, F.lit(_NEXT_NUMBER), F.concat(F.lit('$1"'), mark, F.lit('$2"'))
+    )
+    marked = F.concat(F.lit('"?'), mark, F.lit('([^"]*)"?'))
+    entries = F.transform(
+        F.map_entries(F.get(F.from_json(quoted, _OBJECTS, _STRICT_JSON), 0)),
+        lambda entry: entry.withField(
+            "value", F.regexp_replace(entry["value"], marked, F.lit("$1"))
+        ),
+    )
+    return F.when(is_valid, entries)

@@ -5,9 +5,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hopscope.functions.text import json_entries, last_entry_value
-
-_MAX_FOUND_KEYS = 1000
+from hopscope.functions.text import json_entries
 
 
 def with_columns_once(rows: DataFrame, columns: Mapping[str, Column | str]) -> DataFrame:
@@ -44,12 +42,15 @@ def flatten_json(
     parsed = with_columns_once(rows, {"_entries": json_entries(text)})
     if keys is None:
         names = parsed.select(F.explode("_entries.key").alias("key")).distinct()
-        keys = sorted(row.key for row in names.limit(_MAX_FOUND_KEYS + 1).collect())
-        if len(keys) > _MAX_FOUND_KEYS:
-            raise ValueError(f"{column} has over {_MAX_FOUND_KEYS} keys; name the ones to keep")
+        keys = sorted(row.key for row in names.collect())
     prefix = f"{column}_" if prefixed else ""
+    # Searching from the back finds the last value of a repeated key.
+    parsed = with_columns_once(
+        parsed, {"_keys": "reverse(_entries.key)", "_values": "reverse(_entries.value)"}
+    )
+    values = (F.get("_values", F.array_position("_keys", key).cast("int") - 1) for key in keys)
     return parsed.select(
         "*",
-        *(last_entry_value("_entries", key).alias(prefix + key) for key in keys),
-        F.expr("array_size(array_distinct(_entries.key)) as key_count"),
-    ).drop("_entries")
+        *(value.alias(prefix + key) for key, value in zip(keys, values)),
+        F.expr("array_size(array_distinct(_keys)) as key_count"),
+    ).drop("_entries", "_keys", "_values")

@@ -1,5 +1,6 @@
 """The parameters of the reports, on hand-worked rows."""
 
+import json
 from datetime import datetime, timedelta
 
 import pytest
@@ -97,6 +98,21 @@ def test_settings_keys_can_be_found_in_the_data(spark, data_dir):
     assert rows_of(flat) == [(0, "2", "1", None, 2), (1, *[None] * 4), (2, None, "3", None, 2)]
 
 
+def test_any_number_of_keys_is_flattened(spark, data_dir):
+    settings = {f"key{n:04}": str(n) for n in range(1500)}
+    write_table(data_dir, PING_RUNS, [{"run_id": 1, "settings": json.dumps(settings)}])
+    flat = run_sheet.flatten_settings(spark, data_dir, keys=[], prefixed=False)
+    assert flat.first().asDict() == {"run_id": 1, **settings, "key_count": 1500}
+
+
+def test_numbers_keep_their_spelling(spark):
+    text = r'{"a": 0.0001, "b": 1e999, "c": [-0.12345678901234567890, {"d\"1": 2.50}], "e": "7 \\"}'
+    rows = spark.createDataFrame([(text,), ('{"a": 01}',), ("{1: 2}",)], "options string")
+    assert rows_of(flatten_json(rows, "options").drop("options").dropna(how="all")) == [
+        ("0.0001", "1e999", r'[-0.12345678901234567890,{"d\"1":2.50}]', "7 \\", 4)
+    ]
+
+
 def test_a_map_column_is_flattened_like_json(spark):
     rows = spark.sql("select map('a', 1, 'b', 2) as options")
     assert rows_of(flatten_json(rows, "options", ["b"]), "options_b", "key_count") == [("2", 2)]
