@@ -8,9 +8,9 @@ import inspect
 import logging
 import re
 from collections.abc import Callable, Mapping, Sequence
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 from types import NoneType, UnionType
-from typing import get_args, get_origin
+from typing import Literal, get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,6 +21,8 @@ from hopscope.plans import (
     dashboards,
     experiments,
     health,
+    history,
+    housekeeping,
     inspection,
     local_time,
     maintenance,
@@ -35,7 +37,7 @@ from hopscope.streaming import collectors, live
 
 _JOB_MODULES = (
     *(captures, probes, clocks, segments, polling, experiments, dashboards, health, analysis),
-    *(inspection, local_time, run_sheet, maintenance, collectors, live),
+    *(history, inspection, local_time, run_sheet, maintenance, housekeeping, collectors, live),
 )
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
@@ -107,7 +109,7 @@ class _StorePairs(argparse.Action):
 
 
 def _converter(kind: type) -> Callable[[str], object]:
-    return {timedelta: period, datetime: instant}.get(kind, kind)
+    return {timedelta: period, datetime: instant, date: date.fromisoformat}.get(kind, kind)
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
@@ -121,6 +123,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
 
     if kind is bool:
         how = {"action": argparse.BooleanOptionalAction}
+    elif get_origin(kind) is Literal:
+        how = {"choices": get_args(kind)}
     elif get_origin(kind) is Sequence:
         how = {"nargs": "*", "type": _converter(get_args(kind)[0])}
         default = " ".join(map(str, default or ())) or None

@@ -4,7 +4,7 @@ An offset is positive when the device's clock is behind. That lengthens the meas
 and shortens the downlink hop by the same amount.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 from functools import partial
 
@@ -40,21 +40,33 @@ def median_offsets(offsets: DataFrame) -> DataFrame:
 
 def correct_by_median(pings: DataFrame, offsets: DataFrame) -> DataFrame:
     """Correct each ping by the median of all its device's samples, or by 0 without any."""
-    return _correct_by_device(as_lookup(median_offsets(offsets)), pings)
+    return correct_by_device(as_lookup(median_offsets(offsets)), pings)
 
 
 def median_correction(offsets: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """:func:`correct_by_median` for many batches of pings, with the medians computed once."""
-    return partial(_correct_by_device, as_lookup(median_offsets(offsets), reused=True))
+    return partial(correct_by_device, as_lookup(median_offsets(offsets), reused=True))
 
 
-def correct_by_run(pings: DataFrame, offsets: DataFrame) -> DataFrame:
+def correct_by_device(medians: DataFrame, pings: DataFrame) -> DataFrame:
+    """Correct each ping by its device's row of :func:`median_offsets`, or by 0 without one."""
+    return _corrected(_or_no_offset(pings.join(medians, "device_id", "left")))
+
+
+def refreshed_medians(medians: DataFrame, offsets: DataFrame) -> DataFrame:
+    """``medians`` as a lookup, taken anew for the devices all of whose samples are ``offsets``."""
+    offsets = materialize(offsets.select("device_id", "offset_ns"))
+    others = medians.join(offsets.select("device_id").distinct(), "device_id", "left_anti")
+    return as_lookup(others.unionByName(median_offsets(offsets)))
+
+
+def correct_by_run(pings: DataFrame, offsets: DataFrame, apart: Sequence[str] = ()) -> DataFrame:
     """Correct each ping by the median of the samples taken during its run, or by 0 without any.
 
-    Runs and samples are joined by device and time slot, so that a run of an always-on device
-    isn't compared with that device's whole history.
+    The columns ``apart`` divide a run further. Runs and samples are joined by device and time
+    slot, so that a run of an always-on device isn't compared with that device's whole history.
     """
-    run = ["run_id", "device_id"]
+    run = ["run_id", "device_id", *apart]
     pings = materialize(pings)
     slots = F.sequence(floor_div("from_ns", _RANGE_SLOT_NS), floor_div("to_ns", _RANGE_SLOT_NS))
     spans = (
@@ -168,10 +180,6 @@ def _timed_samples(offsets: DataFrame) -> DataFrame:
     )
 
 
-def _correct_by_device(medians: DataFrame, pings: DataFrame) -> DataFrame:
-    return _corrected(_or_no_offset(pings.join(medians, "device_id", "left")))
-
-
 def _or_no_offset(pings: DataFrame) -> DataFrame:
     return pings.fillna(0, ["offset_samples", "offset_ns"])
 

@@ -12,20 +12,26 @@ from pyspark.sql import functions as F
 
 from hopscope.functions.times import to_instant
 from hopscope.operators.filters import at_probes
+from hopscope.operators.labels import CONDITIONS, UNKNOWN, with_conditions
 from hopscope.operators.ordering import with_row_number
 from hopscope.operators.probes import between_known_addresses, layers_naming, pair_echoes
-from hopscope.operators.quantiles import exact_median
+from hopscope.operators.quantiles import MEDIAN, Quantile, exact_median, exact_quantiles
 from hopscope.operators.reports import in_ms
-from hopscope.operators.skew import attach
+from hopscope.operators.skew import as_lookup, attach
+from hopscope.path import UPLINK_HOPS
 from hopscope.session import materialize
 
 _ROLES = ("xran", "epc", "cloudlet")
 _PING = ["experiment", "data_time"]
 
+# A payload time with more combinations than this is cut into cells, of so many rows of each role.
+_MAX_PLAIN_COMBINATIONS = 1000
+_CELL_ROWS = 32
+
 
 def number_replies(replies: DataFrame) -> DataFrame:
-    """Add ``reply_no``, the place of each logged reply in its experiment."""
-    return with_row_number(replies, ["experiment"], ["log_id", "line_no"], "reply_no")
+    """Add ``reply_no``, the place of each logged reply in its experiment, in writing order."""
+    return with_row_number(replies, ["experiment"], ["written_ts", "log_id", "line_no"], "reply_no")
 
 
 def time_replies(packets: DataFrame, runs: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -50,18 +56,37 @@ def with_roles(rtts: DataFrame, nodes: DataFrame) -> DataFrame:
     return rtts.join(senders, "src", "left").withColumn("role", F.expr(role)).drop("by_core")
 
 
-def nested_rtts(roled: DataFrame) -> DataFrame:
+def matched_rtts(roled: DataFrame) -> DataFrame:
     """The three roles' round trips side by side, matched on the ping's payload time.
 
-    Rows that share a payload time can't be told apart, so each combination of them is a result.
+    Where rows share a payload time, the n-th to arrive of each role go together.
     """
-    sides = (
-        roled.where(F.col("role") == role).selectExpr(
-            *_PING, f"rtt_ns as {role}_rtt_ns", f"ingest_ts as {role}_ingest_ts"
-        )
-        for role in _ROLES
-    )
-    return reduce(lambda outer, inner: outer.join(inner, _PING), sides)
+    picks = (F.expr(f"max(if(role = '{role}', rtt_ns, null)) {role}_rtt_ns") for role in _ROLES)
+    return _with_place(roled).groupBy(*_PING, "place").agg(*picks).dropna().drop("place")
+
+
+def nested_rtts(roled: DataFrame) -> DataFrame:
+    """Like :func:`matched_rtts`, but with every combination of rows that share a payload time.
+
+    A few rows can have millions of combinations, which adaptive execution doesn't foresee. The
+    combinations are therefore counted first, and those of a crowded time are spread over all tasks.
+    """
+    product = " * ".join(f"double(count_if(role = '{role}'))" for role in _ROLES)
+    parts = (F.expr(f"ceil(count_if(role = '{role}') / {_CELL_ROWS}) {role}") for role in _ROLES)
+    sizes = roled.groupBy(*_PING).agg(F.expr(f"{product} as combinations"), *parts)
+    crowded = as_lookup(sizes.where(F.col("combinations") > _MAX_PLAIN_COMBINATIONS))
+    if crowded.isEmpty():
+        return _combinations(roled, _PING)
+
+    # A row is in one part of its own role, and is copied to every part of the other two.
+    dealt = _with_place(roled.join(crowded, _PING))
+    for role in _ROLES:
+        own, every = f"array((place - 1) div {_CELL_ROWS})", f"sequence(0, {role} - 1)"
+        dealt = dealt.withColumn(role, F.explode(F.expr(f"if(role = '{role}', {own}, {every})")))
+    tasks = int(roled.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = _combinations(dealt.repartition(tasks, *_PING, *_ROLES), [*_PING, *_ROLES])
+    plain = _combinations(roled.join(crowded, _PING, "left_anti"), _PING)
+    return plain.unionByName(spread.drop(*_ROLES))
 
 
 def role_counts(replies: DataFrame, roled: DataFrame) -> DataFrame:
@@ -128,3 +153,45 @@ def median_shares(replies: DataFrame, roled: DataFrame) -> DataFrame:
         .selectExpr("experiment", *(f"{value} as {name}" for name, value in shares.items()))
         .selectExpr("experiment", *in_ms(*shares))
     )
+
+
+def by_condition(replies: DataFrame, shares: DataFrame, runs: DataFrame) -> DataFrame:
+    """Pool the round trips and shares of all experiments with the same test conditions.
+
+    ``replies`` and ``shares`` carry their experiment's ``counts_match``. The conditions of an
+    experiment are those of its first run.
+    """
+    known, group = ["experiment", "counts_match"], [*CONDITIONS, "metric"]
+    stretches = [F.col(f"{hop}_ns").alias(hop) for hop in UPLINK_HOPS]
+    values = shares.unpivot(known, stretches, "metric", "value").unionByName(
+        replies.selectExpr(*known, "'rtt' as metric", "rtt_ns as value")
+    )
+    first_runs = runs.where("experiment is not null").groupBy("experiment").agg(F.min("run_id"))
+    conditions = with_conditions(first_runs.toDF("experiment", "run_id"), runs).drop("run_id")
+    values = attach(values.where("value is not null"), conditions, ["experiment"], "left")
+    values = materialize(values.fillna(UNKNOWN, list(CONDITIONS)))
+
+    givers = values.select(*group, *known).distinct().groupBy(*group)
+    counts = givers.agg(
+        F.expr("count(*) as experiments"), F.expr("count_if(not counts_match) as mismatched")
+    )
+    return (
+        exact_quantiles(values, group, "value", {"median": MEDIAN, "p95": Quantile(95)})
+        .join(counts, group)
+        .selectExpr(*group, "samples", "experiments", "mismatched", *in_ms("median", "p95"))
+    )
+
+
+def _with_place(roled: DataFrame) -> DataFrame:
+    known = roled.where("role is not null")
+    return with_row_number(known, [*_PING, "role"], ["ingest_ts", "rtt_ns"], "place")
+
+
+def _combinations(roled: DataFrame, keys: list[str]) -> DataFrame:
+    sides = (
+        roled.where(F.col("role") == role).selectExpr(
+            *keys, f"rtt_ns as {role}_rtt_ns", f"ingest_ts as {role}_ingest_ts"
+        )
+        for role in _ROLES
+    )
+    return reduce(lambda outer, inner: outer.join(inner, keys), sides)

@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 from hopscope.functions.numbers import floor_div
 from hopscope.functions.times import NS_PER_SECOND, NS_PER_US, local_text, to_instant
 from hopscope.operators.skew import attach
-from hopscope.path import DOWNLINK_HOPS, HOP_COLUMNS, HOPS, PING, STEPS, UPLINK_HOPS
+from hopscope.path import (
+    CORRECTED_RADIO_HOPS,
+    DOWNLINK_HOPS,
+    HOP_COLUMNS,
+    HOPS,
+    PING,
+    STEPS,
+    UPLINK_HOPS,
+)
 
 # The old label of each value. Two are off by a step, and the uplink backhaul hop has none.
 _LEGACY_LABELS = {
@@ -64,6 +72,7 @@ def to_directional(segments: DataFrame) -> DataFrame:
     """An uplink and a downlink row per corrected segment, both under the uplink hop names."""
     return segments.selectExpr(
         *PING,
+        "device_id",
         "start_ns",
         """stack(2,
             'uplink', ue_xran_ns, xran_epc_ns, epc_cloudlet_ns, 0L, ue_xran_adjust_ns,
@@ -78,6 +87,64 @@ def to_directional(segments: DataFrame) -> DataFrame:
     )
 
 
+def from_directional(rows: DataFrame) -> DataFrame:
+    """Give uplink and downlink rows ``end_ns`` and the seven hops, null for the other direction."""
+    is_uplink = F.col("direction") == "uplink"
+    hops = {"cloudlet_proc_ns": F.when(~is_uplink, F.col("cloudlet_proc_ns"))}
+    for up, down in STRETCHES.values():
+        hops[f"{up}_ns"] = F.when(is_uplink, F.col(f"{up}_ns"))
+        hops[f"{down}_ns"] = F.when(~is_uplink, F.col(f"{up}_ns"))
+    return rows.withColumns({**hops, "end_ns": F.expr("start_ns + rtt_ns")})
+
+
+def archived_directions(archive: DataFrame) -> DataFrame:
+    """The archive's uplink and downlink rows, under the hop names of :func:`to_directional`."""
+    rows = archive.where("measurement in ('uplink', 'downlink')")
+    pairs = (*STRETCHES.values(), CORRECTED_RADIO_HOPS)
+    return rows.selectExpr(
+        *PING,
+        "start_ns",
+        "measurement as direction",
+        *(f"if(measurement = 'uplink', {METRICS[up]}, {METRICS[down]}) {up}_ns" for up, down in pairs),
+        "cloudlet_proc_ns",
+        f"{METRICS['rtt']} as rtt_ns",
+    )
+
+
+def merge_history(archive: DataFrame) -> DataFrame:
+    """One row per archived ping, from the latest row of each form in which it was stored.
+
+    A whole row wins over directional ones. Otherwise each direction supplies its own hops, and the
+    later of the two the rest. A null is never filled from an older row.
+    """
+    shared = ("ingest_ts", "offset_ns", "end_ns", "device_id")
+    forms = ("segments", "uplink", "downlink")
+    latest = f"max(struct({', '.join((*shared, *HOP_COLUMNS))}))"
+    origin = """case
+        when segments is not null then 'segments'
+        when downlink is null then 'uplink_only'
+        when uplink is null then 'downlink_only'
+        else 'paired' end"""
+    sides = {f"{hop}_ns": "uplink" if hop in UPLINK_HOPS else "downlink" for hop in HOPS}
+    return (
+        archive.where(f"measurement in {forms}")
+        .groupBy(*PING, "start_ns")
+        .agg(
+            F.expr("count(*) as source_rows"),
+            *(F.expr(f"{latest} filter (where measurement = '{form}') {form}") for form in forms),
+        )
+        .selectExpr(
+            *PING,
+            "start_ns",
+            "source_rows",
+            f"{origin} as origin",
+            *(f"coalesce(segments, greatest(uplink, downlink)).{name} {name}" for name in shared),
+            *(f"coalesce(segments, {side}).{hop} as {hop}" for hop, side in sides.items()),
+        )
+        .selectExpr("*", *(f"{METRICS[name]} {name}_ns" for name in ("rtt", *CORRECTED_RADIO_HOPS)))
+    )
+
+
 def to_legacy(segments: DataFrame) -> DataFrame:
     """Corrected segments in seconds, under the labels that old dashboards and history use."""
     in_seconds = (f"{new}_ns / {NS_PER_SECOND} as {old}_s" for new, old in _LEGACY_LABELS.items())

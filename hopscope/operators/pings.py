@@ -53,6 +53,17 @@ def tallies() -> list[Column]:
     return [F.expr(f"{pick}({value}) as {name}") for name, (pick, value) in _TALLIES.items()]
 
 
+def diagnoses() -> list[Column]:
+    """The further aggregates with which :func:`with_reason_if_incomplete` can use the same pass."""
+    return [
+        F.expr(f"{STEP_MASK} as step_mask"),
+        F.expr(f"{AT_ALL_PROBES} as at_all_probes"),
+        # These sets grow with a ping's distinct links, not with its sightings.
+        F.expr("size(collect_set(link)) as sightings"),
+        F.expr("size(collect_set(if(step is null, link, null))) as strays"),
+    ]
+
+
 def hops_if_complete(tallied: DataFrame) -> DataFrame:
     """Keep the strictly complete pings, with their tallies turned into hops."""
     single_links = " and ".join(f"first{n}[{_LINK}] = link{n}" for n in STEPS)
@@ -76,9 +87,13 @@ def to_hops(times: DataFrame) -> DataFrame:
     ).drop(*(f"e{n}" for n in STEPS))
 
 
-def complete_pings(sightings: DataFrame, topology: DataFrame) -> DataFrame:
-    """One row of uncorrected hops per strictly complete ping."""
-    return hops_if_complete(for_tallying(sightings, topology).groupBy(*PING).agg(*tallies()))
+def complete_pings(sightings: DataFrame, topology: DataFrame, *apart: Column) -> DataFrame:
+    """One row of uncorrected hops per strictly complete ping.
+
+    Sightings that differ in one of the columns ``apart`` never combine.
+    """
+    pings = for_tallying(sightings, topology).groupBy(*PING, *apart)
+    return hops_if_complete(pings.agg(*tallies()))
 
 
 def complete_uses(sightings: DataFrame, topology: DataFrame, gap: timedelta) -> DataFrame:

@@ -4,23 +4,31 @@ All medians and quartiles are exact. Negative hops stay in, as they show a clock
 """
 
 from collections.abc import Mapping, Sequence
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hopscope.functions.numbers import floor_to
-from hopscope.functions.times import NS_PER_MS, bucket_start, nanoseconds, to_instant
+from hopscope.functions.times import (
+    NS_PER_MS,
+    bucket_start,
+    midnight,
+    moment,
+    nanoseconds,
+    to_instant,
+)
 from hopscope.operators.filters import in_range
 from hopscope.operators.forms import metric_values, round_trips
 from hopscope.operators.quantiles import Quantile, exact_median, exact_quantiles
-from hopscope.operators.skew import as_lookup, attach, by_group_size
+from hopscope.operators.skew import as_lookup, by_group_size
 from hopscope.path import (
     CORRECTED_HOPS,
     CORRECTED_NETWORK_HOPS,
     CORRECTED_RADIO_HOPS,
     HOP_COLUMNS,
     NETWORK_HOPS,
+    SERVER_HOP,
     UPLINK_HOPS,
 )
 from hopscope.session import materialize
@@ -95,9 +103,9 @@ def bucket_medians(
     The buckets run from ``start`` to ``end``, or from the first to the last row.
     """
     segments = in_range(segments, "start_ns", start, end)
-    first_ns, last_ns = segments.selectExpr("min(start_ns)", "max(start_ns)").first()
-    first_ns = nanoseconds(start) if start else first_ns
-    last_ns = nanoseconds(end) if end else last_ns
+    found = None if start and end else segments.selectExpr("min(start_ns)", "max(start_ns)").first()
+    first_ns = nanoseconds(start) if start else found[0]
+    last_ns = nanoseconds(end) if end else found[1]
     hops = (*NETWORK_HOPS, *CORRECTED_RADIO_HOPS)
     buckets = _buckets(segments.sparkSession, first_ns, last_ns, nanoseconds(length))
     return _fill_gaps(_per_bucket(segments, hops, length), buckets, hop=hops).selectExpr(
@@ -114,20 +122,53 @@ def bucket_stats(
     )
 
 
-def latest_stats(segments: DataFrame, length: timedelta) -> DataFrame:
+def directional_stats(rows: DataFrame, length: timedelta) -> DataFrame:
+    """Like :func:`bucket_stats`, per direction and metric of uplink and downlink rows.
+
+    The server's time and the round trip belong to the downlink.
+    """
+    group = ["direction", "metric", "bucket"]
+    metrics = {name: f"{name}_ns" for name in (*UPLINK_HOPS, "ue_xran_adjust")}
+    metrics |= {
+        name: f"if(direction = 'downlink', {name}_ns, null)" for name in (SERVER_HOP, "rtt")
+    }
+
+    def describe_buckets(part: DataFrame, hot: bool) -> DataFrame:
+        typed = (f"double({value}) as {name}" for name, value in metrics.items())
+        wide = part.selectExpr("direction", "bucket", *typed)
+        values = wide.unpivot(["direction", "bucket"], list(metrics), "metric", "value")
+        return exact_median(values, group, "value", also=_moments(*_MOMENTS), hot=hot)
+
+    bucketed = rows.withColumn("bucket", bucket_start("start_ns", length))
+    stats = by_group_size(bucketed, ["bucket"], describe_buckets)
+    return stats.selectExpr(*group, "samples", *in_ms("median", *_MOMENTS))
+
+
+def latest_stats(segments: DataFrame, length: timedelta, dates: Sequence[date] = ()) -> DataFrame:
     """The last non-null value of each of :func:`bucket_stats`, per hop.
 
-    Counting finds the two buckets per hop that matter, and only those are described.
+    Counting finds the two buckets per hop that matter, and only those are described. Given the
+    ascending ``dates`` that the rows are stored under, the search starts at the newest, and widens
+    only while some hop lacks a bucket.
     """
-    bucketed = segments.withColumn("bucket", bucket_start("start_ns", length))
-    counts = bucketed.groupBy("bucket").agg(
-        *(F.expr(f"count({hop}_ns) as {hop}") for hop in NETWORK_HOPS)
-    )
-    latest = ", ".join(
-        f"max(bucket) filter (where {hop} >= {least})" for hop in NETWORK_HOPS for least in (1, 2)
-    )
-    wanted = counts.selectExpr(f"explode(array_distinct(array({latest}))) as bucket")
-    recent = materialize(attach(bucketed, wanted, ["bucket"], "left_semi"))
+    latest = [
+        f"max(bucket_ns) filter (where {hop} >= {least})" for hop in NETWORK_HOPS for least in (
+            1, 2
+        )
+    ]
+    width = nanoseconds(length)
+    backwards = (dates[-(8**step)] for step in range(5) if 8**step < len(dates))
+    starts = [moment(nanoseconds(midnight(day, "UTC")) // width * width) for day in backwards]
+    for start in (*starts, None):
+        searched = in_range(segments, "start_ns", start)
+        counts = searched.groupBy(floor_to("start_ns", width).alias("bucket_ns")).agg(
+            *(F.expr(f"count({hop}_ns) as {hop}") for hop in NETWORK_HOPS)
+        )
+        if None not in (wanted := set(counts.selectExpr(*latest).first())):
+            break
+    wanted -= {None}
+    recent = in_range(segments, "start_ns", moment(min(wanted, default=0)))
+    recent = materialize(recent.where(floor_to("start_ns", width).isin(wanted)))
     always_set = ("median_ms", "min_ms", "max_ms", "mean_ms")
     return (
         bucket_stats(recent, length)

@@ -1,42 +1,29 @@
-"""Expiring and compacting stored rows, and the figures that vouch for a copy or a cleanup."""
+"""Expiring stored rows, and the figures that vouch for a copy or a cleanup."""
 
-from collections import Counter
-from datetime import datetime
+from collections.abc import Callable
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hopscope.functions.times import NS_PER_US, nanoseconds
 from hopscope.operators.filters import in_range
-from hopscope.sources.store import Partition, Table
+from hopscope.operators.skew import join_lookup
+from hopscope.session import materialize
+from hopscope.sources.store import Table
 
 
 def expire(table: Table, column: str, cutoff: datetime) -> None:
     """Take the rows whose ``column`` is before ``cutoff`` out of a stored table.
 
-    Wholly expired partitions are dropped, and only those that straddle the cutoff are rewritten.
+    If the table is dated by that column, the names of its partitions tell which go, and only the
+    cutoff's own date is read. Otherwise the files' statistics lead to the dates with expired rows.
     """
-    stays = F.unix_micros(table.spec.instant(column)) >= nanoseconds(cutoff) // NS_PER_US
-    per_partition = (
-        table.read()
-        .groupBy("event_date", F.expr(f"string({table.spec.split_by or 'null'}) as split"))
-        .agg(F.bool_or(stays).alias("some_stay"), F.bool_and(stays).alias("all_stay"))
-    )
-    straddles = {
-        Partition(row.event_date, row.split): row.some_stay
-        for row in per_partition.where("not all_stay").collect()
-    }
-    table.drop(lambda partition: straddles.get(partition) is False)
-    table.rewrite(
-        lambda partition: straddles.get(partition) is True,
-        lambda rows: in_range(rows, column, cutoff, prune=False),
-    )
-
-
-def compact(table: Table) -> None:
-    """Rewrite each partition that is spread over several folders."""
-    folders = Counter(table.folders().values())
-    table.rewrite(lambda partition: folders[partition] > 1, lambda rows: rows)
+    if is_dated_so := column == table.spec.dated_by:
+        day = cutoff.astimezone(UTC).date()
+        table.drop(lambda partition: (partition.event_date or day) < day)
+    expired = in_range(table.read(), column, end=cutoff, include_end=False, prune=is_dated_so)
+    dates = {row.event_date for row in expired.select("event_date").distinct().collect()}
+    table.thin(dates, lambda rows: in_range(rows, column, cutoff, prune=False))
 
 
 def fingerprint(rows: DataFrame, group: Column, time: Column) -> DataFrame:
@@ -52,7 +39,7 @@ def fingerprint(rows: DataFrame, group: Column, time: Column) -> DataFrame:
     )
 
 
-def compare_copy(source: DataFrame, copy: DataFrame, group: Column) -> DataFrame:
+def compare_copy(source: DataFrame, copy: DataFrame, *group: Column) -> DataFrame:
     """Per ``group``, the copy's rows and distinct rows, and the rows that only one side has.
 
     Counting each distinct row on both sides at once needs one shuffle, where two differences of
@@ -65,22 +52,21 @@ def compare_copy(source: DataFrame, copy: DataFrame, group: Column) -> DataFrame
     distinct = both.groupBy(*columns).agg(
         F.expr("count_if(_copied) as in_copy"), F.expr("count_if(not _copied) as in_source")
     )
-    return distinct.groupBy(group).agg(
-        F.expr("sum(in_copy) as row_count"),
+    return distinct.groupBy(*group).agg(
+        F.expr("nvl(sum(in_copy), 0) as row_count"),
         F.expr("count_if(in_copy > 0) as distinct_rows"),
-        F.expr("sum(abs(in_copy - in_source)) as differing_rows"),
+        F.expr("nvl(sum(abs(in_copy - in_source)), 0) as differing_rows"),
     )
 
 
-def count_before_and_after(
-    before: DataFrame, after: DataFrame, group: Column, *also: Column
+def count_around(
+    read: Callable[[], DataFrame], change: Callable[[], None], group: Column, *also: Column
 ) -> DataFrame:
-    """Per ``group``, the rows of two states of a table. ``also`` can tell them by ``is_after``."""
-    both = before.selectExpr("*", "false as is_after").unionByName(
-        after.selectExpr("*", "true as is_after")
-    )
-    return both.groupBy(group).agg(
-        F.expr("count_if(not is_after) as rows_before"),
-        F.expr("count_if(is_after) as rows_after"),
-        *also,
-    )
+    """Per ``group``, the rows to ``read`` before and after a ``change``.
+
+    ``also`` are further aggregates of the rows that are left.
+    """
+    before = materialize(read().groupBy(group).agg(F.expr("count(*) as rows_before")))
+    change()
+    after = read().groupBy(group).agg(F.expr("count(*) as rows_after"), *also)
+    return join_lookup(before, after, before.columns[:1], "left").fillna({"rows_after": 0})

@@ -31,7 +31,7 @@ def capture_audit(
     compared by SHA-256 digest, so their content never goes through a shuffle.
     """
     upload = ["run_id", "probe", "digest"]
-    files = read_files(spark, data_dir, CAPTURE_FILES, capture_dir)
+    files = read_files(spark, data_dir, CAPTURE_FILES, capture_dir, with_empty=True)
     digested = files.withColumn("digest", F.sha2("content", 256))
     inspected = materialize(inspect_files(digested.select("file_id", *upload, "content")))
     originals = (

@@ -39,7 +39,8 @@ def chrony_log_ingest(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, *, log_dir: str | None = None
 ) -> DataFrame:
     """Store the Linux clock logs as one offset per device, server and second; the last wins."""
-    samples = parse_chrony(read_files(spark, data_dir, CLOCK_LOGS, log_dir))
+    logs = read_files(spark, data_dir, CLOCK_LOGS, log_dir, assumed={"ostype": "LINUX"})
+    samples = parse_chrony(logs)
     stored = _merged(Store(spark, store_dir), samples).where("ostype = 'LINUX'")
     return stored.select("device_id", "ntpserver", "ts", *SAMPLE_VALUES)
 
@@ -53,7 +54,9 @@ def w32tm_log_ingest(
     zone: str = defaults.ZONE,
 ) -> DataFrame:
     """Store the Windows clock logs as one offset per device, server and second; the last wins."""
-    samples = parse_w32tm(read_files(spark, data_dir, CLOCK_LOGS, log_dir, zone=zone), zone)
+    assumed = {"ostype": "WINDOWS"}
+    logs = read_files(spark, data_dir, CLOCK_LOGS, log_dir, zone=zone, assumed=assumed)
+    samples = parse_w32tm(logs, zone)
     stored = _merged(Store(spark, store_dir), samples).where("ostype = 'WINDOWS'")
     return stored.select("device_id", "ntpserver", "ts", "offset_ns")
 
@@ -75,10 +78,12 @@ def offset_upsert(
     logs = read_files(spark, data_dir, CLOCK_LOGS, log_dir, zone=zone)
     samples = materialize(latest_samples(parse_clock_logs(logs, zone)))
     before = stored.read().selectExpr(*SAMPLE_KEY, "true as was_stored")
-    stored.upsert(samples, SAMPLE_KEY, COLLECTION_ORDER)
-    outcomes = samples.join(before, list(SAMPLE_KEY), "left").selectExpr(
-        *SAMPLE_KEY, "if(was_stored, 'updated', 'inserted') as outcome"
+    outcomes = materialize(
+        samples.join(before, list(SAMPLE_KEY), "left").selectExpr(
+            *SAMPLE_KEY, "if(was_stored, 'updated', 'inserted') as outcome"
+        )
     )
+    stored.upsert(samples, SAMPLE_KEY, COLLECTION_ORDER)
     return (
         stored.read()
         .join(outcomes, list(SAMPLE_KEY), "left")

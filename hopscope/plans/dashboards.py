@@ -17,7 +17,7 @@ from hopscope.operators.filters import in_range
 from hopscope.operators.forms import metric_values, pair_directions
 from hopscope.operators.labels import with_site
 from hopscope.path import CORRECTED_RADIO_HOPS, HOPS
-from hopscope.sources.readers import read_history, read_table
+from hopscope.sources.readers import history_dates, read_history, read_table
 from hopscope.sources.tables import PING_RUNS
 
 __all__ = [
@@ -98,7 +98,8 @@ def latest_stats(
     end: Moment = None,
 ) -> DataFrame:
     """Fill the live tiles: the most recent value of each bucketed statistic per hop."""
-    return reports.latest_stats(_history(spark, data_dir, start, end), bucket)
+    history = _history(spark, data_dir, start, end)
+    return reports.latest_stats(history, bucket, history_dates(spark, data_dir))
 
 
 def latency_histogram(

@@ -1,9 +1,11 @@
 """Experiments, which time round trips at each probe instead of stamping single steps.
 
-Ping logs come from the ``ping_logs`` table or from a ``log_dir`` of text files.
+Ping logs come from the ``ping_logs`` table or from a ``log_dir`` of text files. Once they are
+loaded into ``data_dir``, reports read the stored round trips and need no logs.
 """
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from hopscope.operators import experiments
 from hopscope.operators.skew import as_lookup
 from hopscope.session import materialize
 from hopscope.sources.logs import parse_ping_logs
-from hopscope.sources.readers import read_files, read_tables
+from hopscope.sources.readers import read_files, read_table, read_tables
 from hopscope.sources.store import Store
 from hopscope.sources.tables import (
     DEVICE_RTTS,
@@ -25,6 +27,7 @@ from hopscope.sources.tables import (
 
 __all__ = [
     "experiment_breakdown",
+    "experiment_campaign",
     "experiment_probe_ingest",
     "experiment_role_counts",
     "experiment_rtt_join",
@@ -38,11 +41,25 @@ _log = logging.getLogger(__name__)
 def ping_log_ingest(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, *, log_dir: str | None = None
 ) -> DataFrame:
-    """Store the round-trip times in the devices' ping logs, numbered within each experiment."""
-    stored = Store(spark, store_dir).table(DEVICE_RTTS)
-    replies = materialize(parse_ping_logs(_logs(spark, data_dir, log_dir)))
-    stored.append_new(experiments.number_replies(replies), ["experiment", "log_id", "line_no"])
-    return stored.read()
+    """Store the round-trip times in the devices' ping logs, numbered within each experiment.
+
+    A file is known by its path, so it may be delivered again and may have grown. If a line that
+    was loaded has changed, the job stops. The numbers cover all deliveries in writing order.
+    """
+    stored, line = Store(spark, store_dir).table(DEVICE_RTTS), ["experiment", "log_id", "line_no"]
+    replies = parse_ping_logs(read_files(spark, data_dir, PING_LOGS, log_dir))
+    if stored.exists():
+        replies = materialize(replies)
+        loaded = stored.read_matching(replies, "experiment").selectExpr(*line, "rtt_ns loaded_ns")
+        replies = materialize(replies.join(loaded, line, "left").where("not rtt_ns <=> loaded_ns"))
+        if changed := replies.where("loaded_ns is not null").first():
+            raise ValueError(
+                f"a log of experiment {changed.experiment} has changed since it was loaded; "
+                "deliver new replies under a new name"
+            )
+    stored.append(replies)
+    numbered = experiments.number_replies(stored.read())
+    return numbered.select("log_id", "line_no", "experiment", "reply_no", "rtt_ns")
 
 
 def experiment_probe_ingest(
@@ -61,22 +78,24 @@ def experiment_role_counts(
     spark: SparkSession, data_dir: str, *, log_dir: str | None = None
 ) -> DataFrame:
     """Check each experiment: its rows per role, how many join up, and whether these agree."""
-    logs = _logs(spark, data_dir, log_dir)
-    replies = parse_ping_logs(logs).unionByName(logs.select("experiment"), allowMissingColumns=True)
+    logged = read_files(spark, data_dir, PING_LOGS, log_dir, with_empty=True).select("experiment")
+    replies = _replies(spark, data_dir, log_dir).unionByName(logged, allowMissingColumns=True)
     return experiments.role_counts(replies, _probe_rtts(spark, data_dir))
 
 
 def experiment_rtt_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each ping's round trips at both sides of the core and at the server, side by side."""
-    nested = experiments.nested_rtts(_probe_rtts(spark, data_dir))
-    return nested.select("experiment", "data_time", "xran_rtt_ns", "epc_rtt_ns", "cloudlet_rtt_ns")
+    """List each ping's round trips at both sides of the core and at the server, side by side.
+
+    Rows that share a payload time are matched in order of arrival, so none is used twice.
+    """
+    return experiments.matched_rtts(_probe_rtts(spark, data_dir))
 
 
 def experiment_summary(
     spark: SparkSession, data_dir: str, *, log_dir: str | None = None
 ) -> DataFrame:
     """Give each experiment's typical radio, core, backhaul and server share, despite lost pings."""
-    replies = parse_ping_logs(_logs(spark, data_dir, log_dir))
+    replies = _replies(spark, data_dir, log_dir)
     return experiments.median_shares(replies, _probe_rtts(spark, data_dir))
 
 
@@ -92,22 +111,50 @@ def experiment_breakdown(
     ``counts_match`` is false, and a warning is logged, where the device and the probes have
     different numbers of pings. The radio share of such an experiment compares unrelated pings.
     """
-    logs, rtts = _logs(spark, data_dir, log_dir), _probe_rtts(spark, data_dir)
-    if experiment is not None:
-        logs, rtts = (rows.where(F.col("experiment") == experiment) for rows in (logs, rtts))
-    replies = materialize(parse_ping_logs(logs))
+    chosen = () if experiment is None else [experiment]
+    replies = materialize(_only(_replies(spark, data_dir, log_dir), chosen))
+    return _broken_down(replies, _only(_probe_rtts(spark, data_dir), chosen))[1]
+
+
+def experiment_campaign(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    log_dir: str | None = None,
+    only: Sequence[int] = (),
+) -> DataFrame:
+    """Load new ping logs, and tell how site, mobility and traffic change each stretch's share.
+
+    The report covers all stored round trips, or ``only`` those of some experiments, so it also runs
+    without any log. ``mismatched`` counts the experiments in which pings were lost or repeated.
+    """
+    store = Store(spark, store_dir)
+    ping_log_ingest(spark, data_dir, store.root, log_dir=log_dir)
+    replies, rtts = store.table(DEVICE_RTTS).read(), _probe_rtts(spark, data_dir)
+    replies, shares = _broken_down(_only(replies, only), _only(rtts, only))
+    return experiments.by_condition(replies, shares, read_table(spark, data_dir, PING_RUNS))
+
+
+def _broken_down(replies: DataFrame, rtts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The replies and the shares of each stretch, both with ``counts_match``."""
     counts = experiments.role_counts(replies, rtts)
-    verdicts = as_lookup(
-        counts.selectExpr("experiment", "device_rows = joined_rows as counts_match"), reused=True
-    )
+    verdicts = as_lookup(counts.selectExpr("experiment", "device_rows = joined_rows counts_match"))
     if mismatched := verdicts.where("not counts_match").count():
         _log.warning("device and probe counts differ in %d experiments", mismatched)
     shares = experiments.break_down(experiments.number_replies(replies), rtts)
-    return shares.join(verdicts, "experiment")
+    return replies.join(verdicts, "experiment"), shares.join(verdicts, "experiment")
+
+
+def _only(rows: DataFrame, chosen: Sequence[int]) -> DataFrame:
+    return rows.where(F.col("experiment").isin(*chosen)) if chosen else rows
 
 
-def _logs(spark: SparkSession, data_dir: str, log_dir: str | None) -> DataFrame:
-    return read_files(spark, data_dir, PING_LOGS, log_dir, in_writing_order=True)
+def _replies(spark: SparkSession, data_dir: str, log_dir: str | None) -> DataFrame:
+    stored = Store(spark, data_dir).table(DEVICE_RTTS)
+    if stored.exists() and not log_dir:
+        return stored.read()
+    return parse_ping_logs(read_files(spark, data_dir, PING_LOGS, log_dir))
 
 
 def _probe_rtts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,10 +62,38 @@ SELECT experiment, count(*) FILTER (role = 'device') AS device_rows,
 FROM counted GROUP BY experiment"""
 
 EXPERIMENT_RTT_JOIN = f"""
-WITH {_REPLIES_AND_TRIPLES}
-SELECT experiment, data_time, xran_ns AS xran_rtt_ns, epc_ns AS epc_rtt_ns,
-    cloudlet_ns AS cloudlet_rtt_ns
-FROM triples"""
+WITH {_REPLIES_AND_TRIPLES},
+placed AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY experiment, data_time, role ORDER BY ingest_ts, rtt_ns) AS place
+    FROM roled)
+SELECT experiment, data_time, x.rtt_ns AS xran_rtt_ns, e.rtt_ns AS epc_rtt_ns,
+    c.rtt_ns AS cloudlet_rtt_ns
+FROM placed x
+JOIN placed e USING (experiment, data_time, place)
+JOIN placed c USING (experiment, data_time, place)
+WHERE x.role = 'xran' AND e.role = 'epc' AND c.role = 'cloudlet'"""
+
+_CONDITIONS = ", ".join(
+    f"coalesce(nullif(lower(trim({name}, ' ')), ''), 'unknown') AS {name}"
+    for name in ("site", "mobility", "traffic")
+)
+
+EXPERIMENT_CAMPAIGN = f"""
+WITH shares AS MATERIALIZED ({EXPERIMENT_BREAKDOWN}),
+valued AS (
+    SELECT experiment, unnest(['ue_xran', 'xran_epc', 'epc_cloudlet']) AS metric,
+        unnest([ue_xran_ns, xran_epc_ns, epc_cloudlet_ns]) AS ns
+    FROM shares
+    UNION ALL SELECT experiment, 'rtt', rtt_ns FROM ({PING_LOG_INGEST})),
+first_runs AS (FROM ping_runs QUALIFY run_id = min(run_id) OVER (PARTITION BY experiment))
+SELECT {_CONDITIONS}, metric, count(*) AS samples, count(DISTINCT experiment) AS experiments,
+    count(DISTINCT experiment) FILTER (NOT counts_match) AS mismatched,
+    median(ns::DOUBLE) / 1e6 AS median_ms, quantile_cont(ns::DOUBLE, 0.95) / 1e6 AS p95_ms
+FROM valued
+JOIN (SELECT DISTINCT experiment, counts_match FROM shares) USING (experiment)
+LEFT JOIN first_runs USING (experiment)
+WHERE ns IS NOT NULL GROUP BY ALL"""
 
 EXPERIMENT_SUMMARY = f"""
 WITH {_REPLIES_AND_TRIPLES}

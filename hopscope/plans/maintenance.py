@@ -1,15 +1,15 @@
 """Reading, backing up, restoring and cleaning up stored tables.
 
-A *measurement* is one probe's sightings, one form of archived hops, or the clock offsets. The
-cleanups change only the store. A table that the store lacks is first copied from ``data_dir``; to
-clean a live store, pass it as both locations.
+A *measurement* is one probe's rows, one form of stored hops, or a table that isn't split. Unless
+``tables`` names some, a job covers the tables of recorded history and all that jobs have stored.
+The cleanups change only the store. A table that the store lacks is first copied from ``data_dir``;
+to clean a live store, pass it as both locations.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, datetime, timedelta
-from functools import reduce
+from functools import partial, reduce
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,17 +21,13 @@ from hopscope.operators.filters import in_range
 from hopscope.path import LINK, PING
 from hopscope.session import preferring, side_by_side
 from hopscope.sources.csv_files import as_sightings, parse_backups, peek_csv, read_csv, write_csv
-from hopscope.sources.readers import read_files, read_parquet, read_table, seeded_table
-from hopscope.sources.store import Store, file_settings
+from hopscope.sources.readers import read_files, read_table, read_whole, seeded_table, table_path
+from hopscope.sources.store import Partition, Store, file_settings
 from hopscope.sources.tables import (
     BACKUP_FILES,
     CLOCK_OFFSETS,
-    DATED_TABLES,
-    EXPERIMENT_RTTS,
     ICMP_OBSERVATIONS,
-    PACKETS,
-    SEGMENT_ARCHIVE,
-    TCP_OBSERVATIONS,
+    STORED_TABLES,
     TableSpec,
     table_named,
 )
@@ -41,14 +37,32 @@ __all__ = [
     "csv_restore",
     "measurement_scan",
     "retention_expire",
-    "store_compact",
+    "store_restore",
     "store_snapshot",
     "table_counts",
     "table_purge",
 ]
 
-MEASURED_TABLES = (ICMP_OBSERVATIONS.name, SEGMENT_ARCHIVE.name, CLOCK_OFFSETS.name)
-STORED_TABLES = (*MEASURED_TABLES, EXPERIMENT_RTTS.name)
+MEASURED_TABLES = ("icmp_observations", "segment_archive", "clock_offsets")
+RECORDED_TABLES = (*MEASURED_TABLES, "experiment_rtts")
+
+# The tables that expire, and the time that counts. The others are summaries or a job's memory.
+PROBE_DATA = {
+    "packets": "epoch_ns",
+    "tcp_observations": "epoch_ns",
+    "icmp_observations": "ingest_ts",
+    "experiment_rtts": "ingest_ts",
+}
+HISTORY = {
+    "segments": "start_ns",
+    "directional_segments": "start_ns",
+    "legacy_segments": "start_ns",
+    "migrated_segments": "start_ns",
+    "segment_archive": "start_ns",
+    "uncounted_pings": "start_ns",
+    "bucket_stats": "bucket",
+    "clock_offsets": "ts",
+}
 
 # Measurements that the main job no longer reads or writes, as <table>.<measurement>.
 OBSOLETE_MEASUREMENTS = (
@@ -58,8 +72,6 @@ OBSOLETE_MEASUREMENTS = (
     "tcp_observations.core",
 )
 
-_PROBE_DATA = (PACKETS, ICMP_OBSERVATIONS, TCP_OBSERVATIONS, EXPERIMENT_RTTS)
-
 
 def measurement_scan(
     spark: SparkSession,
@@ -76,7 +88,11 @@ def measurement_scan(
     ``order_by`` names columns to sort by, each followed by ``:desc`` to reverse it.
     """
     spec = table_named(table)
-    rows = in_range(read_table(spark, data_dir, spec), spec.dated_by, start, end, include_end=False)
+    rows = read_table(spark, data_dir, spec)
+    if start or end:
+        if not spec.dated_by:
+            raise ValueError(f"{table} isn't dated, so it takes no time range")
+        rows = in_range(rows, spec.dated_by, start, end, include_end=False)
     if measurement is not None:
         rows = rows.where(_measurement(spec) == measurement)
     if order_by:
@@ -85,9 +101,7 @@ def measurement_scan(
     return rows.select(*spec.columns)
 
 
-def table_counts(
-    spark: SparkSession, data_dir: str, *, tables: Sequence[str] = STORED_TABLES
-) -> DataFrame:
+def table_counts(spark: SparkSession, data_dir: str, *, tables: Sequence[str] = ()) -> DataFrame:
     """Count the rows of each measurement and give the dates that it covers, changing nothing."""
 
     def count(spec: TableSpec) -> DataFrame:
@@ -98,7 +112,7 @@ def table_counts(
             F.expr("max(event_date) as last_date"),
         )
 
-    return _per_table(spark, tables, count)
+    return per_table(spark, tables or _and_stored(RECORDED_TABLES, spark, data_dir), count)
 
 
 def csv_export(
@@ -106,23 +120,25 @@ def csv_export(
     data_dir: str,
     store_dir: str | None = None,
     *,
-    tables: Sequence[str] = MEASURED_TABLES,
+    tables: Sequence[str] = (),
     as_of: datetime = defaults.AS_OF,
 ) -> DataFrame:
     """Back up each non-empty measurement as CSV, and describe the files as they read back.
 
     They go to ``backups/<as_of>/<table>/name=<measurement>``, which must not exist yet.
     """
-    backup = _dated_folder(Store(spark, store_dir), "backups", as_of)
+    backup = backup_folder(Store(spark, store_dir), "backups", as_of)
 
     def export(spec: TableSpec) -> DataFrame:
         path = f"{backup}/{spec.name}"
-        write_csv(read_table(spark, data_dir, spec).select(*spec.columns), path, _measurement(spec))
-        written = read_csv(spark, path, spec.columns)
+        is_stored = Store(spark, data_dir).table(spec).exists()
+        columns = spec.stored_columns if is_stored else spec.columns
+        write_csv(read_whole(spark, data_dir, spec).select(*columns), path, _measurement(spec))
+        written = read_csv(spark, path, columns).select(*spec.columns)
         arrival = "ingest_ts" if "ingest_ts" in spec.columns else spec.dated_by
         return upkeep.fingerprint(written, _measurement(spec), spec.instant(arrival))
 
-    return _per_table(spark, tables, export)
+    return per_table(spark, tables or _and_stored(MEASURED_TABLES, spark, data_dir), export)
 
 
 def csv_restore(
@@ -146,7 +162,8 @@ def csv_restore(
         if not csv_dir:
             raise ValueError("peek needs the path of a file in csv_dir")
         return peek_csv(spark, csv_dir, peek)
-    records = parse_backups(read_files(spark, data_dir, BACKUP_FILES, csv_dir))
+    files = read_files(spark, data_dir, BACKUP_FILES, csv_dir, assumed={"device_id": None})
+    records = parse_backups(files)
     if store_dir:
         stored = Store(spark, store_dir).table(ICMP_OBSERVATIONS)
         stored.append_new(as_sightings(records), [*PING, *LINK, "epoch_ns"])
@@ -162,7 +179,7 @@ def store_snapshot(
     data_dir: str,
     store_dir: str | None = None,
     *,
-    tables: Sequence[str] = STORED_TABLES,
+    tables: Sequence[str] = (),
     as_of: datetime = defaults.AS_OF,
 ) -> DataFrame:
     """Make a typed copy of each table, and compare it with its source row by row.
@@ -170,16 +187,39 @@ def store_snapshot(
     The copy goes to ``snapshots/<as_of>``, which must not exist yet and can serve as the
     ``data_dir`` of any job.
     """
-    snapshot = _dated_folder(Store(spark, store_dir), "snapshots", as_of)
+    snapshot = backup_folder(Store(spark, store_dir), "snapshots", as_of)
 
     def copy(spec: TableSpec) -> DataFrame:
-        path = f"{snapshot}/{spec.name}.parquet"
-        source = read_table(spark, data_dir, spec).select(*spec.columns)
-        source.write.parquet(path)
-        written = read_parquet(spark, path, spec)
+        is_stored = Store(spark, data_dir).table(spec).exists()
+        columns = spec.stored_columns if is_stored else spec.columns
+        source = read_whole(spark, data_dir, spec).select(*columns)
+        if table_path(spark, data_dir, spec):
+            source.write.parquet(f"{snapshot}/{spec.name}.parquet")
+        written = read_whole(spark, snapshot, spec).select(*columns)
         return upkeep.compare_copy(source, written, spec.event_date().alias("event_date"))
 
-    return _per_table(spark, tables, copy)
+    return per_table(spark, tables or _and_stored(RECORDED_TABLES, spark, data_dir), copy)
+
+
+def store_restore(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, tables: Sequence[str] = ()
+) -> DataFrame:
+    """Fill a store from the snapshot in ``data_dir``, and compare the two row by row.
+
+    A table that still has rows is left as it is, and the report shows how it differs. Restoring
+    into a new store also merges the many small files that polls and streams leave.
+    """
+    store = Store(spark, store_dir)
+
+    def restore(spec: TableSpec) -> DataFrame:
+        source, table = read_whole(spark, data_dir, spec), store.table(spec)
+        if table.read().isEmpty():
+            table.append(source)
+        restored = table.read().select(*source.columns)
+        return upkeep.compare_copy(source, restored, spec.event_date().alias("event_date"))
+
+    present = [name for name, spec in STORED_TABLES.items() if table_path(spark, data_dir, spec)]
+    return per_table(spark, tables or present or RECORDED_TABLES, restore)
 
 
 def retention_expire(
@@ -187,35 +227,36 @@ def retention_expire(
     data_dir: str,
     store_dir: str | None = None,
     *,
-    tables: Sequence[str] = STORED_TABLES,
+    tables: Sequence[str] = (),
     as_of: datetime = defaults.AS_OF,
     probe_period: timedelta = defaults.PROBE_RETENTION,
     history_period: timedelta = defaults.HISTORY_RETENTION,
     zone: str = defaults.ZONE,
+    counted: bool = True,
 ) -> DataFrame:
     """Take old rows out of the store, and count each local date's rows before and after.
 
     Probe data stays for ``probe_period`` from its arrival, so late rows still get processed. Hops
-    and clock offsets stay for ``history_period`` from when they were measured.
+    and clock offsets stay for ``history_period`` from when they were measured. Other tables keep
+    everything. Only the counts read newer dates, and without ``counted`` the report has no rows.
     """
     store = Store(spark, store_dir)
+    times = PROBE_DATA | HISTORY
+    if lasting := set(tables) - times.keys():
+        raise ValueError(f"{', '.join(sorted(lasting))} can't expire")
 
     def expire(spec: TableSpec) -> DataFrame:
-        is_probe_data = spec in _PROBE_DATA
-        column = "ingest_ts" if is_probe_data and "ingest_ts" in spec.columns else spec.dated_by
-        period = probe_period if is_probe_data else history_period
-        table = seeded_table(store, data_dir, spec)
-        before = table.read()
-        upkeep.expire(table, column, as_of.astimezone(UTC) - period)
-        time = spec.instant(column)
-        return upkeep.count_before_and_after(
-            before,
-            table.read(),
+        table, time = seeded_table(store, data_dir, spec), spec.instant(times[spec.name])
+        period = probe_period if spec.name in PROBE_DATA else history_period
+        return upkeep.count_around(
+            lambda: table.read().where(F.lit(counted)),
+            partial(upkeep.expire, table, times[spec.name], as_of.astimezone(UTC) - period),
             local_date(time, zone).alias("local_date"),
-            F.min(F.when(F.col("is_after"), time)).alias("oldest_kept"),
+            F.min(time).alias("oldest_kept"),
         )
 
-    return _per_table(spark, tables, expire)
+    tables = tables or _and_stored(RECORDED_TABLES, spark, data_dir, store.root)
+    return per_table(spark, [name for name in tables if name in times], expire)
 
 
 def table_purge(
@@ -223,7 +264,7 @@ def table_purge(
     data_dir: str,
     store_dir: str | None = None,
     *,
-    tables: Sequence[str] = MEASURED_TABLES,
+    tables: Sequence[str] = (),
     measurements: Sequence[str] = (),
     everything: bool = False,
 ) -> DataFrame:
@@ -235,6 +276,7 @@ def table_purge(
     store = Store(spark, store_dir)
     if not (measurements or everything or store_dir):
         measurements = OBSOLETE_MEASUREMENTS
+    tables = tables or _and_stored(MEASURED_TABLES, spark, data_dir, store.root)
     listed: dict[str, list[str]] = {name: [] for name in tables}
     for entry in measurements:
         table_name, measurement = entry.split(".", 1)
@@ -244,11 +286,11 @@ def table_purge(
         names = listed[spec.name]
         whole = everything and spec.name in tables
         table = seeded_table(store, data_dir, spec)
-        before = table.read()
-        table.drop(
-            lambda part: whole or (part.measurement if spec.split_by else _unsplit(spec)) in names
-        )
-        counts = upkeep.count_before_and_after(before, table.read(), _measurement(spec))
+
+        def is_chosen(part: Partition) -> bool:
+            return whole or (part.measurement if spec.split_by else _unsplit(spec)) in names
+
+        counts = upkeep.count_around(table.read, partial(table.drop, is_chosen), _measurement(spec))
         asked = spark.tvf.explode(F.lit(names).cast("array<string>")).toDF("measurement")
         purged = F.lit(whole) | F.col("measurement").isin(names)
         return (
@@ -257,30 +299,14 @@ def table_purge(
             .agg(*(F.expr(f"nvl(sum({rows}), 0) {rows}") for rows in ("rows_before", "rows_after")))
         )
 
-    return _per_table(spark, list(listed), purge)
-
-
-def store_compact(
-    spark: SparkSession, data_dir: str, *, tables: Sequence[str] = tuple(DATED_TABLES)
-) -> DataFrame:
-    """Merge the small files that polls and streams leave in the store at ``data_dir``.
-
-    Returns the paths that the tables no longer use, whether through this job or a cleanup. If
-    no job was writing meanwhile, they can be deleted once queries and streams have read past them.
-    """
-
-    def compact(spec: TableSpec) -> DataFrame:
-        table = Store(spark, data_dir).table(spec)
-        upkeep.compact(table)
-        retired = pa.array(table.retired_paths(), pa.string())
-        return spark.createDataFrame(pa.table({"retired": retired}))
-
-    return _per_table(spark, tables, compact)
+    return per_table(spark, list(listed), purge)
 
 
-def _per_table(
+def per_table(
     spark: SparkSession, tables: Sequence[str], work: Callable[[TableSpec], DataFrame]
 ) -> DataFrame:
+    """Do ``work`` on all ``tables`` at once, and unite the reports under ``table_name``."""
+
     def labelled(spec: TableSpec) -> DataFrame:
         return work(spec).select(F.lit(spec.name).alias("table_name"), "*")
 
@@ -289,10 +315,16 @@ def _per_table(
         return reduce(DataFrame.unionByName, side_by_side(spark, labelled, specs))
 
 
-def _dated_folder(store: Store, kind: str, as_of: datetime) -> str:
+def backup_folder(store: Store, kind: str, as_of: datetime) -> str:
+    """Where a store keeps the ``snapshots`` or the CSV ``backups`` that were made at ``as_of``."""
     return f"{store.root}/{kind}/{as_of.astimezone(UTC):%Y-%m-%d-%H-%M-%S}"
 
 
+def _and_stored(tables: Sequence[str], spark: SparkSession, *stores: str) -> list[str]:
+    stored = (name for root in stores for name in Store(spark, root).table_names())
+    return list(dict.fromkeys([*tables, *stored]))
+
+
 def _unsplit(spec: TableSpec) -> str:
     """The name of the one measurement of a table that isn't split into several."""
     return "offsets" if spec is CLOCK_OFFSETS else spec.name

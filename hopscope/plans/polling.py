@@ -1,32 +1,60 @@
 """The main job as a series of polls, for a schedule that runs it every few minutes."""
 
+import json
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hopscope import defaults
-from hopscope.functions.times import NS_PER_US, moment, nanoseconds, to_ns
+from hopscope.functions.times import nanoseconds, to_instant
 from hopscope.operators.clock import median_correction
-from hopscope.operators.filters import in_range
 from hopscope.operators.forms import with_start_text
-from hopscope.operators.pings import complete_pings, incomplete_pings
+from hopscope.operators.pings import (
+    diagnoses,
+    for_tallying,
+    hops_if_complete,
+    tallies,
+    with_reason_if_incomplete,
+)
 from hopscope.path import PING
+from hopscope.session import materialize
 from hopscope.sources.files import Folder
-from hopscope.sources.readers import read_tables
+from hopscope.sources.readers import read_other_files, read_table
 from hopscope.sources.store import Batch, Store
-from hopscope.sources.tables import CLOCK_OFFSETS, ICMP_OBSERVATIONS, REJECTS, SEGMENTS, TOPOLOGY
+from hopscope.sources.tables import (
+    CLOCK_OFFSETS,
+    ICMP_OBSERVATIONS,
+    REJECTS,
+    SEGMENTS,
+    TOPOLOGY,
+    TableSpec,
+)
 
 __all__ = ["segments_incremental"]
 
+# The input files all of whose pings are decided.
+_SETTLED_FILES = TableSpec("settled_files", {"file": "bigint"})
+
 
 class _Poll(NamedTuple):
-    """A poll sees arrivals before ``cut_ns``, and settles pings first seen before ``due_ns``."""
+    """A poll sees arrivals before ``cut_ns``, and decides all pings first seen before ``due_ns``.
+
+    A ``closing`` one sees and decides everything.
+    """
 
-    cut_ns: int
-    due_ns: int
+    number: int = 0
+    cut_ns: int = 0
+    due_ns: int = 0
+    closing: bool = False
+
+    def sees(self, arrival: Column) -> Column:
+        return F.lit(self.closing) | (arrival < to_instant(F.lit(self.cut_ns)))
+
+    def decides(self, arrival: Column) -> Column:
+        return F.lit(self.closing) | (arrival < to_instant(F.lit(self.due_ns)))
 
 
 def segments_incremental(
@@ -36,63 +64,57 @@ def segments_incremental(
     *,
     cuts: Sequence[datetime] = defaults.POLL_CUTS,
     grace: timedelta = defaults.LATENESS,
-    close: bool = False,
+    close: bool = True,
     zone: str = defaults.ZONE,
 ) -> DataFrame:
     """Poll at each of ``cuts``, storing or rejecting the pings that are still undecided.
 
-    A poll sees the sightings that arrived before its cut. It rejects an incomplete ping only
-    ``grace`` after its first sighting, as the rest may still be under way. With ``close``, or
-    without a ``store_dir`` to resume from, a last poll sees everything and waits for nothing.
-    Decisions are never revisited.
+    A poll sees the sightings that arrived before its cut, however far back they are stamped. It
+    rejects an incomplete ping only ``grace`` after its first sighting, as the rest may still be
+    under way. With ``close``, which a schedule turns off, a last poll sees everything and waits for
+    nothing. Decisions are never revisited, so a file whose pings are all decided isn't read again.
 
     The store remembers its polls. A later run finishes one that was stopped, skips cuts that are
     past, and goes on with the new ones.
     """
     store = Store(spark, store_dir)
-    segments, rejects = store.table(SEGMENTS), store.table(REJECTS)
-    inputs = (ICMP_OBSERVATIONS, TOPOLOGY, CLOCK_OFFSETS)
-    sightings, topology, offsets = read_tables(spark, data_dir, *inputs)
-    correct = median_correction(offsets)
-
-    def decisions() -> DataFrame:
-        stored = segments.read().selectExpr(*PING, "'stored' status", "poll", "start_ns", "rtt_ns")
-        rejected = rejects.read().selectExpr(*PING, "'rejected' status", "poll")
-        return stored.unionByName(rejected, allowMissingColumns=True)
-
-    def decide(batch: Batch, poll: _Poll, previous: _Poll | None) -> None:
-        # Every ping with a sighting that was due before has been decided, so those aren't read.
-        since, cut = previous and moment(previous.due_ns), moment(poll.cut_ns)
-        fresh = in_range(sightings, "ingest_ts", since, cut, include_end=False, prune=False)
-        decided = decisions()
-        complete, incomplete = (
-            pings.join(decided, list(PING), "left_anti").withColumn("poll", F.lit(batch.number))
-            for pings in (complete_pings(fresh, topology), incomplete_pings(fresh, topology))
-        )
-        segments.append(with_start_text(correct(complete), zone), batch)
-        rejects.append(incomplete.where(to_ns("first_ingest_ts") < poll.due_ns), batch)
-
-    wanted = [_Poll(nanoseconds(cut), nanoseconds(cut) - nanoseconds(grace)) for cut in cuts]
-    polls = _recorded(store, wanted)
-    if close or not store_dir:
-        last_arrival_ns = sightings.agg(to_ns(F.max("ingest_ts"))).first()[0] or 0
-        end_ns = max([last_arrival_ns + NS_PER_US, *(poll.cut_ns for poll in polls)])
-        polls = _recorded(store, [_Poll(end_ns, end_ns)])
-    for number, (previous, poll) in enumerate(zip([None, *polls], polls), start=1):
-        if not rejects.holds(batch := Batch("polls", number)):
-            decide(batch, poll, previous)
-    return decisions()
-
-
-def _recorded(store: Store, wanted: Sequence[_Poll]) -> list[_Poll]:
-    """All polls of a store, after adding the ``wanted`` ones that come after its last.
-
-    A poll is recorded before it runs, so that after a stop it is repeated with the same limits.
-    """
-    log = Folder(store.spark, f"{store.root}/polls")
-    polls = [_Poll(*map(int, name.split("-"))) for name in log.glob("[0-9]*")]
-    for poll in sorted(wanted):
-        if not polls or poll > polls[-1]:
-            log.publish(f"{poll.cut_ns:019}-{poll.due_ns:019}", b"")
-            polls.append(poll)
-    return polls
+    segments, rejects, settled = map(store.table, (SEGMENTS, REJECTS, _SETTLED_FILES))
+    log = Folder(spark, f"{store.root}/polls")
+    topology = read_table(spark, data_dir, TOPOLOGY)
+    correct = median_correction(read_table(spark, data_dir, CLOCK_OFFSETS))
+
+    def run(poll: _Poll) -> _Poll:
+        # A poll is recorded first, so that after a stop it is repeated with the same limits.
+        batch, name = Batch("poll", poll.number), f"{poll.number:09}.json"
+        if not (is_repeat := log.exists(name)):
+            log.publish(name, json.dumps(poll).encode())
+        sightings = read_other_files(spark, data_dir, ICMP_OBSERVATIONS, settled.read())
+        seen = for_tallying(sightings.where(poll.sees(F.col("ingest_ts"))), topology)
+        is_due = poll.decides(F.min("ingest_ts")).alias("is_due")
+        in_play = materialize(seen.groupBy(*PING).agg(*tallies(), *diagnoses(), is_due))
+
+        undecided = in_play.withColumn("poll", F.lit(poll.number))
+        if earlier := [table for table in (segments, rejects) if table.exists()]:
+            for table in earlier:
+                undecided = undecided.join(table.read_matching(in_play, "run_id"), [*PING], "anti")
+            undecided = materialize(undecided)
+        segments.append(with_start_text(correct(hops_if_complete(undecided)), zone), batch)
+        rejects.append(with_reason_if_incomplete(undecided.where("is_due")), batch)
+
+        # A repeat may see files that came too late for what its first attempt stored.
+        files = sightings.groupBy("file").agg(poll.decides(F.max("ingest_ts")).alias("is_settled"))
+        settled.append(files.where(F.col("is_settled") & F.lit(not is_repeat)), batch)
+        return poll
+
+    last = _Poll(*json.loads(log.read_text(name))) if (name := log.last("*.json")) else _Poll()
+    if last.number and not settled.holds(Batch("poll", last.number)):
+        run(last)
+    for cut_ns in sorted(map(nanoseconds, cuts)):
+        if cut_ns > last.cut_ns:
+            last = run(_Poll(last.number + 1, cut_ns, cut_ns - nanoseconds(grace)))
+    if close:
+        run(last._replace(number=last.number + 1, closing=True))
+
+    stored = segments.read().selectExpr(*PING, "'stored' status", "poll", "start_ns", "rtt_ns")
+    rejected = rejects.read().selectExpr(*PING, "'rejected' status", "poll")
+    return stored.unionByName(rejected, allowMissingColumns=True)

@@ -4,16 +4,18 @@ A ping is complete if, after dropping repeated reports, it has the eight steps o
 other sighting. Jobs that accept extra sightings say so.
 """
 
-from collections.abc import Mapping
-from datetime import datetime, timedelta
+from collections.abc import Mapping, Sequence
+from datetime import date, datetime, timedelta
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hopscope import defaults
-from hopscope.functions.times import on_time
+from hopscope.functions.times import local_date, midnight, on_time, to_instant
 from hopscope.operators import clock, forms, reports
-from hopscope.operators.filters import since_midnight
+from hopscope.operators.filters import in_range, since_midnight
 from hopscope.operators.labels import with_rule_labels, with_step
+from hopscope.operators.ordering import first_rows
 from hopscope.operators.pings import (
     complete_pings,
     complete_uses,
@@ -25,8 +27,9 @@ from hopscope.operators.pings import (
 )
 from hopscope.path import CORRECTION, HOP_COLUMNS, PING, TIMES
 from hopscope.plans.captures import captured_sightings
+from hopscope.session import materialize
 from hopscope.sources.readers import read_files, read_parquet, read_probe_tables, read_table
-from hopscope.sources.store import Store
+from hopscope.sources.store import Store, Table
 from hopscope.sources.tables import (
     CAPTURE_FILES,
     CLOCK_OFFSETS,
@@ -35,6 +38,7 @@ from hopscope.sources.tables import (
     LEGACY_SEGMENTS,
     NETWORK_NODES,
     REJECTS,
+    SEGMENT_ARCHIVE,
     SEGMENTS,
     TOPOLOGY,
 )
@@ -44,6 +48,7 @@ __all__ = [
     "hop_medians",
     "radio_hop_split",
     "rejected_sequences",
+    "segments_daily_backfill",
     "segments_directional",
     "segments_legacy_export",
     "segments_nearest_offset",
@@ -55,6 +60,9 @@ __all__ = [
     "unwritten_segments",
 ]
 
+# Whose clock samples correct a ping: all of its device, or those taken during its run.
+Correction = Literal["device", "run"]
+
 
 def segments_wide(
     spark: SparkSession,
@@ -63,12 +71,17 @@ def segments_wide(
     *,
     topology_path: str | None = None,
     probe_paths: Mapping[str, str] | None = None,
+    correction: Correction = "device",
+    start: datetime | None = None,
+    end: datetime | None = None,
     zone: str = defaults.ZONE,
 ) -> DataFrame:
     """Split each complete ping into seven hops, correct for the device's clock, and store it.
 
-    Pings that the ``segments`` table holds already are skipped. ``topology_path`` and
-    ``probe_paths``, one table of sightings per probe, replace those inputs of ``data_dir``.
+    Pings that the ``segments`` table holds already are skipped. Only sightings captured from
+    ``start`` up to before ``end`` take part. The ``correction`` is the median of all the device's
+    clock samples, or of those taken during the run. ``topology_path`` and ``probe_paths``, one
+    table of sightings per probe, replace those inputs of ``data_dir``.
     """
     if probe_paths:
         sightings = read_probe_tables(spark, probe_paths)
@@ -78,8 +91,36 @@ def segments_wide(
         topology = read_parquet(spark, topology_path, TOPOLOGY)
     else:
         topology = read_table(spark, data_dir, TOPOLOGY)
-    pings = complete_pings(sightings, topology)
-    return _store_segments(pings, data_dir, store_dir, zone).select(*SEGMENTS.columns)
+    pings = complete_pings(in_range(sightings, "epoch_ns", start, end, include_end=False), topology)
+    return _store_segments(pings, data_dir, store_dir, zone, correction).select(*SEGMENTS.columns)
+
+
+def segments_daily_backfill(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    correction: Correction = "run",
+    first_day: date | None = None,
+    last_day: date | None = None,
+    zone: str = defaults.ZONE,
+) -> DataFrame:
+    """Fill the ``segments`` table as if the main job had run once for each local day, oldest first.
+
+    Sightings of different days never combine, and a ping is stored by the first day on which it is
+    complete. The ``run`` correction uses the samples taken during that day's part of the run. All
+    days share one plan, in which the day is just another grouping key.
+    """
+    sightings, topology = _inputs(spark, data_dir)
+    start = first_day and midnight(first_day, zone)
+    end = last_day and midnight(last_day + timedelta(days=1), zone)
+    sightings = in_range(sightings, "epoch_ns", start, end, include_end=False)
+    day = local_date(to_instant("epoch_ns"), zone).alias("local_date")
+    pings = first_rows(complete_pings(sightings, topology, day), PING, ["local_date"], 1, "day_no")
+    stored = _store_segments(pings, data_dir, store_dir, zone, correction, ["local_date"])
+    return stored.withColumn("local_date", local_date(to_instant("start_ns"), zone)).select(
+        *PING, "local_date", "device_id", *TIMES, "offset_samples", *CORRECTION
+    )
 
 
 def hop_medians(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,15 +210,19 @@ def segments_directional(
 ) -> DataFrame:
     """Store an uplink and a downlink row per ping, finding steps by address roles.
 
-    This needs no topology and accepts extra sightings. Pings that have a stored uplink row are
-    skipped.
+    This needs no topology and accepts extra sightings. Pings that have an uplink row in the store,
+    or in its archive, are skipped.
     """
-    stored = Store(spark, store_dir).table(DIRECTIONAL_SEGMENTS)
+    store = Store(spark, store_dir)
+    stored = store.table(DIRECTIONAL_SEGMENTS)
     sightings = on_path(read_table(spark, data_dir, ICMP_OBSERVATIONS))
     labelled = with_rule_labels(sightings, read_table(spark, data_dir, NETWORK_NODES))
     pings = to_hops(lenient_times(labelled.withColumnRenamed("rule_step", "step")))
-    new = pings.join(stored.read().where("direction = 'uplink'"), list(PING), "left_anti")
-    stored.append(forms.to_directional(_corrected(new, data_dir)))
+    for table in filter(Table.exists, (stored, store.table(SEGMENT_ARCHIVE))):
+        pings = materialize(pings)
+        uplinks = table.read_matching(pings, "run_id").where(f"{table.spec.split_by} = 'uplink'")
+        pings = pings.join(uplinks, list(PING), "left_anti")
+    stored.append(forms.to_directional(_corrected(pings, data_dir)))
     return stored.read().select(*DIRECTIONAL_SEGMENTS.columns)
 
 
@@ -214,11 +259,26 @@ def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, ICMP_OBSERVATIONS), read_table(spark, data_dir, TOPOLOGY)
 
 
-def _corrected(pings: DataFrame, data_dir: str) -> DataFrame:
-    return clock.correct_by_median(pings, read_table(pings.sparkSession, data_dir, CLOCK_OFFSETS))
+def _corrected(
+    pings: DataFrame, data_dir: str, correction: Correction = "device", apart: Sequence[str] = ()
+) -> DataFrame:
+    offsets = read_table(pings.sparkSession, data_dir, CLOCK_OFFSETS)
+    if correction == "device":
+        return clock.correct_by_median(pings, offsets)
+    if correction == "run":
+        return clock.correct_by_run(pings, offsets, apart)
+    raise ValueError(f"the correction is by 'device' or by 'run', not by {correction!r}")
 
 
-def _store_segments(pings: DataFrame, data_dir: str, store_dir: str | None, zone: str) -> DataFrame:
+def _store_segments(
+    pings: DataFrame,
+    data_dir: str,
+    store_dir: str | None,
+    zone: str,
+    correction: Correction = "device",
+    apart: Sequence[str] = (),
+) -> DataFrame:
     stored = Store(pings.sparkSession, store_dir).table(SEGMENTS)
-    stored.append_new(forms.with_start_text(_corrected(pings, data_dir), zone), PING)
+    new = _corrected(stored.absent(pings, PING), data_dir, correction, apart)
+    stored.append(forms.with_start_text(new, zone))
     return stored.read()

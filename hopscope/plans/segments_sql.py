@@ -125,6 +125,25 @@ medians AS (
 SELECT run_id, sequence, device_id, coalesce(samples, 0) AS offset_samples, {CORRECTION}
 FROM pings LEFT JOIN medians USING (run_id, device_id)"""
 
+_DATED_SIGHTINGS = f"""(
+    SELECT *, timezone('America/New_York', make_timestamptz(epoch_ns // 1000))::DATE AS local_date
+    FROM {PATH_SIGHTINGS})"""
+
+SEGMENTS_DAILY_BACKFILL = f"""
+WITH pings AS (
+    SELECT * FROM {pings(_DATED_SIGHTINGS, "run_id, sequence, local_date")} WHERE complete
+    QUALIFY local_date = min(local_date) OVER (PARTITION BY run_id, sequence)),
+spans AS (
+    SELECT run_id, device_id, local_date, min(e0) AS lo, max(e0) AS hi FROM pings GROUP BY ALL),
+medians AS (
+    SELECT run_id, device_id, local_date, count(offset_ns) AS samples,
+        median(offset_ns::DOUBLE) AS median_ns
+    FROM spans JOIN clock_offsets USING (device_id)
+    WHERE epoch_us(ts) * 1000 BETWEEN lo AND hi GROUP BY ALL)
+SELECT run_id, sequence, local_date, device_id, e0 AS start_ns, e7 - e0 AS rtt_ns, {HOPS},
+    coalesce(samples, 0) AS offset_samples, {CORRECTION}
+FROM pings LEFT JOIN medians USING (run_id, device_id, local_date)"""
+
 SEGMENTS_NEAREST_OFFSET = f"""
 SELECT run_id, sequence, ts AS sample_ts, offset_ns,
     e1 - e0 - offset_ns AS ue_xran_adjust_ns, e7 - e6 + offset_ns AS xran_ue_adjust_ns

@@ -48,8 +48,12 @@ _MAX_EPOCH_SECONDS = 9_000_000_000
 
 
 def write_csv(rows: DataFrame, path: str, split_by: Column | None = None) -> None:
-    """Write CSV files with headers to a new folder, one subfolder per value of ``split_by``."""
-    escaped = _replace_marks(rows, r"(\\+N)", r"\\$1")
+    """Write CSV files with headers to a new folder, one subfolder per value of ``split_by``.
+
+    An array, map or struct is written as JSON.
+    """
+    nested = {name: F.to_json(name) for name in _nested(dict(rows.dtypes))}
+    escaped = _replace_marks(rows.withColumns(nested), r"(\\+N)", r"\\$1")
     if split_by is None:
         writer = escaped.write
     else:
@@ -59,9 +63,13 @@ def write_csv(rows: DataFrame, path: str, split_by: Column | None = None) -> Non
 
 def read_csv(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
     """Read back what :func:`write_csv` wrote. A record that doesn't fit ``columns`` is an error."""
-    reader = spark.read.schema(ddl(columns)).options(**_EXPORT_FORMAT)
-    rows = reader.csv(str(path), mode="FAILFAST", recursiveFileLookup=True)
-    return _replace_marks(rows, r"\\(\\+N)", "$1")
+    nested = _nested(columns)
+    reader = spark.read.schema(ddl({**columns, **dict.fromkeys(nested, "string")}))
+    rows = reader.options(**_EXPORT_FORMAT).csv(
+        str(path), mode="FAILFAST", recursiveFileLookup=True
+    )
+    rows = _replace_marks(rows, r"\\(\\+N)", "$1")
+    return rows.withColumns({name: F.from_json(name, columns[name]) for name in nested})
 
 
 def peek_csv(spark: SparkSession, path: str, rows: int = 5) -> DataFrame:
@@ -108,6 +116,10 @@ def as_sightings(records: DataFrame) -> DataFrame:
     )
 
 
+def _nested(columns: Mapping[str, str]) -> list[str]:
+    return [name for name, kind in columns.items() if "<" in kind]
+
+
 def _replace_marks(rows: DataFrame, pattern: str, replacement: str) -> DataFrame:
     def replace(text: Column) -> Column:
         replaced = F.regexp_replace(text, rf"\A{pattern}\z", replacement)

@@ -10,6 +10,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
+        self._jvm = spark._jvm
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -22,7 +23,7 @@ class Folder:
         return self._system.makeQualified(self._at("")).toUri().toString().rstrip("/")
 
     def create(self, *, temporary: bool = False) -> None:
-        """Make the folder, which must be new. A ``temporary`` one goes when the application ends."""
+        """Make the folder, which must be new. A ``temporary`` one ends with the application."""
         if self.exists():
             raise FileExistsError(f"{self.path} exists already")
         self._system.mkdirs(self._at(""))
@@ -35,19 +36,25 @@ class Folder:
 
     def glob(self, pattern: str) -> list[str]:
         """The relative paths that match ``pattern``, in order."""
-        return [self._relative(found, pattern) for found in self._matches(pattern)]
+        if not (found := self._system.globStatus(self._at(pattern))):
+            return []
+        # One call for all paths, as a call into the JVM takes longer than listing a file.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        lines = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
+        depth = len(pattern.split("/"))
+        return ["/".join(path.split("/")[-depth:]) for path in lines.split("\n")]
 
     def last(self, pattern: str) -> str | None:
         """The last of the paths that :meth:`glob` would give."""
-        found = self._matches(pattern)
-        return self._relative(found[len(found) - 1], pattern) if found else None
+        return max(self.glob(pattern), default=None)
 
-    def _matches(self, pattern: str):
-        return self._system.globStatus(self._at(pattern)) or []
-
-    @staticmethod
-    def _relative(found, pattern: str) -> str:
-        return "/".join(found.getPath().toString().split("/")[-len(pattern.split("/")) :])
+    def move(self, name: str, target: str) -> None:
+        """Rename an entry, unless ``target`` exists already. Nothing is ever replaced."""
+        destination = self._at(target)
+        if not self._system.exists(destination):
+            self._system.mkdirs(destination.getParent())
+            if not self._system.rename(self._at(name), destination):
+                raise OSError(f"can't move {self.path}/{name} to {target}")
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""

@@ -9,7 +9,7 @@ from hopscope.functions.text import extract, if_matches, tokens
 from hopscope.functions.times import localize
 from hopscope.operators.columns import with_columns_once
 from hopscope.sources.readers import with_lines
-from hopscope.sources.tables import CLOCK_OFFSETS
+from hopscope.sources.tables import CLOCK_OFFSETS, DEVICE_RTTS
 
 _SAMPLE_COLUMNS = (*CLOCK_OFFSETS.columns, *CLOCK_OFFSETS.provenance)
 
@@ -74,4 +74,4 @@ def parse_ping_logs(logs: DataFrame) -> DataFrame:
     )
     number = if_matches("millis", r"[0-9]++\.?[0-9]*+|\.[0-9]++")
     replies = with_columns_once(lines, {"rtt_ns": scaled_decimal(number, UNIT_PLACES["ms"])})
-    return replies.where("rtt_ns is not null").select("log_id", "line_no", "experiment", "rtt_ns")
+    return replies.where("rtt_ns is not null").select(*DEVICE_RTTS.stored_columns)

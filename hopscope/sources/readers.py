@@ -1,8 +1,10 @@
 """Reading input tables and folders of raw files, as batches and as streams."""
 
 from collections.abc import Mapping
+from datetime import date
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -10,13 +12,25 @@ from pyspark.sql.streaming import DataStreamReader
 from hopscope import defaults
 from hopscope.functions.text import folder_value
 from hopscope.functions.times import local_date
-from hopscope.operators.ordering import with_row_number
-from hopscope.operators.skew import attach
+from hopscope.operators.forms import from_directional
+from hopscope.path import PING
 from hopscope.sources.files import Folder
 from hopscope.sources.store import Store, Table, empty_rows
-from hopscope.sources.tables import ICMP_OBSERVATIONS, SEGMENT_ARCHIVE, SEGMENTS, TableSpec, ddl
-
+from hopscope.sources.tables import (
+    DIRECTIONAL_SEGMENTS,
+    ICMP_OBSERVATIONS,
+    MIGRATED_SEGMENTS,
+    SEGMENT_ARCHIVE,
+    SEGMENTS,
+    TableSpec,
+    ddl,
+)
+
+_STORED_HOPS = (MIGRATED_SEGMENTS, SEGMENTS, DIRECTIONAL_SEGMENTS)
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_FILE_VERSION = (
+    "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)"
+)
 
 
 def read_parquet(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
@@ -42,27 +56,75 @@ def read_tables(spark: SparkSession, data_dir: str, *specs: TableSpec) -> list[D
     return [read_table(spark, data_dir, spec) for spec in specs]
 
 
+def read_whole(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
+    """Like :func:`read_table`, but with exactly the columns that a store keeps."""
+    if Folder(spark, path := f"{data_dir}/{spec.name}.parquet").exists():
+        return spark.read.schema(ddl(spec.stored_columns)).parquet(path)
+    return Store(spark, data_dir).table(spec).read().select(*spec.stored_columns)
+
+
+def table_path(spark: SparkSession, data_dir: str, spec: TableSpec) -> str | None:
+    """The file or folder that :func:`read_table` reads, or None if the table is missing."""
+    folder = Folder(spark, data_dir)
+    names = filter(folder.exists, (f"{spec.name}.parquet", spec.name))
+    return next((f"{folder.path}/{name}" for name in names), None)
+
+
+def read_other_files(
+    spark: SparkSession, data_dir: str, spec: TableSpec, known: DataFrame
+) -> DataFrame:
+    """The rows of a table, each with an id of its ``file``, but for the files that are ``known``.
+
+    Those aren't opened. A file that is written again gets a new id.
+    """
+    rows = read_table(spark, data_dir, spec)
+    if not (path := table_path(spark, data_dir, spec)):
+        return rows.selectExpr("*", "bigint(null) as file")
+    listed = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    others = listed.selectExpr(f"{_FILE_VERSION} as file").join(known, "file", "left_anti")
+    wanted = ", ".join(f"{row.file}L" for row in others.collect()) or "null"
+    return rows.selectExpr("*", f"{_FILE_VERSION} as file").where(f"file in ({wanted})")
+
+
 def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hops that reports cover: ``segment_archive``, and any ``segments`` stored beside it."""
-    archive = read_table(spark, data_dir, SEGMENT_ARCHIVE)
-    stored = Store(spark, data_dir).table(SEGMENTS)
-    if not stored.exists():
-        return archive
-    if "event_date" not in archive.columns:
-        archive = archive.withColumn("event_date", SEGMENT_ARCHIVE.event_date())
-    as_archived = {
-        "measurement": F.lit("segments"),
-        "offset_ns": F.expr("bigint(bround(offset_ns))"),
-        "ingest_ts": SEGMENTS.instant("end_ns"),
-    }
-    return archive.unionByName(stored.read().withColumns(as_archived).select(*archive.columns))
+    """The hops that reports cover, in the form of ``segment_archive``.
+
+    These are the archive and what the main jobs have stored beside it, whole or by direction. A
+    ping that was migrated takes the place of its archived rows.
+    """
+    store, history = Store(spark, data_dir), read_table(spark, data_dir, SEGMENT_ARCHIVE)
+    for spec in _STORED_HOPS:
+        if not store.table(spec).exists():
+            continue
+        rows = store.table(spec).read()
+        if spec is MIGRATED_SEGMENTS:
+            history = history.join(rows, [*PING, "start_ns"], "left_anti")
+        else:
+            rows = from_directional(rows) if spec is DIRECTIONAL_SEGMENTS else rows
+            rows = rows.withColumn("ingest_ts", SEGMENTS.instant("end_ns"))
+        as_archived = {
+            "measurement": F.col(spec.split_by) if spec.split_by else F.lit("segments"),
+            "offset_ns": F.expr("bigint(bround(offset_ns))"),
+        }
+        if "event_date" not in history.columns:
+            history = history.withColumn("event_date", SEGMENT_ARCHIVE.event_date())
+        history = history.unionByName(rows.withColumns(as_archived).select(*history.columns))
+    return history
+
+
+def history_dates(spark: SparkSession, data_dir: str) -> list[date]:
+    """The ascending dates under which a store holds rows of :func:`read_history`."""
+    tables = map(Store(spark, data_dir).table, (SEGMENT_ARCHIVE, *_STORED_HOPS))
+    return sorted(
+        {part.event_date for table in tables for part in table.folders().values()} - {None}
+    )
 
 
 def seeded_table(store: Store, data_dir: str, spec: TableSpec) -> Table:
     """A table of ``store``, which starts as a copy of the one in ``data_dir`` if it is new."""
     table = store.table(spec)
-    if not table.exists():
-        table.append(read_table(store.spark, data_dir, spec))
+    if not table.exists() and table_path(store.spark, data_dir, spec):
+        table.append(read_whole(store.spark, data_dir, spec))
     return table
 
 
@@ -83,22 +145,27 @@ def read_folder(
     spec: TableSpec,
     *,
     zone: str = defaults.ZONE,
-    in_writing_order: bool = False,
+    assumed: Mapping[str, object] | None = None,
+    with_empty: bool = False,
 ) -> DataFrame:
-    """One row per non-empty file below ``folder``, shaped like the raw-file table ``spec``.
+    """One row per file below ``folder``, shaped like the raw-file table ``spec``.
 
     Columns such as the run or probe come from ``name=value`` folders in a file's path, as in
-    ``run_id=7/device_id=3/probe=ue/0001.pcap``. Where the path doesn't say, the arrival and the
-    log date follow from the modification time, and the id in the first column is a hash of the
-    path or, with ``in_writing_order``, the file's place by modification time.
+    ``run_id=7/device_id=3/probe=ue/0001.pcap``. Where the path doesn't say, the id in the first
+    column is a hash of the path, and times and dates follow from the modification time. Any other
+    column must be in the path or ``assumed``, or the job fails and names the file.
+
+    Files of no bytes give a row only ``with_empty``.
     """
-    files = spark.read.format("binaryFile").load(str(folder), recursiveFileLookup=True)
-    if not in_writing_order:
-        return _as_table(files, spec, zone, F.xxhash64("path"))
-    order = ["modificationTime", "path"]
-    places = with_row_number(files.select(*order), [], order, "place", hot=True)
-    placed = attach(files.select("*", "_metadata"), places, order)
-    return _as_table(placed, spec, zone, F.col("place"))
+    listed = spark.read.format("binaryFile").load(str(folder), recursiveFileLookup=True)
+    files = _with_uri(listed)
+    if with_empty:
+        # Spark lists these files, but gives them to no task.
+        every = spark.createDataFrame(pa.table({"uri": pa.array(listed.inputFiles(), pa.string())}))
+        every = every.select(_plain_uri("uri"))
+        empty = every.join(files.select("uri"), "uri", "left_anti")
+        files = files.unionByName(empty.withColumn("content", F.lit(b"")), allowMissingColumns=True)
+    return _as_table(files, spec, zone, assumed or {})
 
 
 def read_files(
@@ -107,7 +174,7 @@ def read_files(
     """Raw files from ``folder`` if one is given, else from their table in ``data_dir``."""
     if folder:
         return read_folder(spark, folder, spec, **options)
-    return read_table(spark, data_dir, spec)
+    return read_whole(spark, data_dir, spec)
 
 
 def stream_table(
@@ -145,7 +212,7 @@ def stream_files(
         return stream_table(spark, data_dir, spec, max_files)
     reader = _stream_reader(spark, max_files).schema(_BINARY_FILE).format("binaryFile")
     files = reader.load(str(folder), recursiveFileLookup=True)
-    return _as_table(files, spec, zone, F.xxhash64("path"))
+    return _as_table(_with_uri(files), spec, zone, {})
 
 
 def with_lines(files: DataFrame) -> DataFrame:
@@ -160,22 +227,34 @@ def _stream_reader(spark: SparkSession, max_files: int | None) -> DataStreamRead
     return reader.option("maxFilesPerTrigger", max_files) if max_files else reader
 
 
-def _as_table(files: DataFrame, spec: TableSpec, zone: str, file_id: Column) -> DataFrame:
+def _plain_uri(column: str) -> Column:
+    return F.regexp_replace(column, r"\A(\w+):///", "$1:/").alias("uri")
+
+
+def _with_uri(files: DataFrame) -> DataFrame:
+    return files.select(_plain_uri("_metadata.file_path"), "modificationTime", "content")
+
+
+def _as_table(
+    files: DataFrame, spec: TableSpec, zone: str, assumed: Mapping[str, object]
+) -> DataFrame:
     contents = {
         "content": F.col("content"),
         "body": F.make_valid_utf8(F.col("content").cast("string")),
-        "file_name": F.col("path"),
+        "file_name": F.col("uri"),
+        "written_ts": F.col("modificationTime"),
     }
     fallbacks = {
-        next(iter(spec.columns)): file_id,
+        next(iter(spec.columns)): F.xxhash64("uri"),
         "ingest_ts": F.col("modificationTime"),
         "log_date": local_date("modificationTime", zone),
+        **{name: F.lit(value) for name, value in assumed.items()},
     }
 
     def column(name: str, kind: str) -> Column:
         if name in contents:
             return contents[name]
-        in_path = folder_value("_metadata.file_path", name).try_cast(kind)
-        return F.coalesce(in_path, fallbacks[name]) if name in fallbacks else in_path
+        missing = F.raise_error(F.concat("uri", F.lit(f" lies in no valid {name}=<value> folder")))
+        return F.coalesce(folder_value("uri", name).try_cast(kind), fallbacks.get(name, missing))
 
-    return files.select(*(column(name, kind).alias(name) for name, kind in spec.columns.items()))
+    return files.select(*(column(*typed).alias(typed[0]) for typed in spec.stored_columns.items()))

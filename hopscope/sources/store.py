@@ -1,24 +1,19 @@
-"""Date-partitioned Parquet tables that a stopped job cannot leave half written.
+"""A folder of partitioned Parquet tables, which batch reads and streams see alike.
 
-Spark writes each change into a new folder, and the change takes effect when a small JSON file
-lists the partition folders that now make up the table::
+A table is nothing but the files under its folder::
 
-    <store>/<table>/data/write=add-<id>/event_date=2024-10-01/probe=ue/part-*.parquet
-    <store>/<table>/versions/0000000007.json
+    <store>/<table>/write=<name>/event_date=2024-10-01/probe=ue/part-*.parquet
 
-The same file notes the last batch of each polling or streaming job, so a replayed batch is
-recognised. Stored files are never changed or removed: queries that are under way keep their
-input, and :meth:`Table.retired_paths` tells an operator what can be reclaimed.
-
-Jobs may append to a table while others append, expire or compact. Across Spark applications
-that is safe only where a rename can't replace a file, as on HDFS.
+Spark writes into ``_staging``, where no reader looks, and one rename exposes the result. A batch of
+a poll or stream always gets the same name, so it can't be stored twice. Rows leave a table when
+their files are set aside in ``_retired``. The library never deletes them.
 """
 
 import json
 import threading
 import uuid
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from collections import defaultdict
+from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import date
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -28,24 +23,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from hopscope.functions.text import folder_value, unescape
-from hopscope.functions.times import to_ns
+from hopscope.operators.skew import as_lookup
 from hopscope.session import materialize, new_folder, preferring
 from hopscope.sources.files import Folder
-from hopscope.sources.tables import TableSpec, ddl
+from hopscope.sources.tables import STORED_TABLES, TableSpec, ddl, id_bucket
 
 # The folder name that Spark gives to a null or empty partition value.
 _BLANK_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-_VERSION_FILES = "[0-9]*.json"
-_PUBLISHING = threading.Lock()
-
-
-class ConcurrentWriteError(RuntimeError):
-    """A change was not made, because another job changed the same partitions meanwhile."""
+_LOCKS: dict[str, threading.RLock] = defaultdict(threading.RLock)
 
 
 class Batch(NamedTuple):
-    """A unit of work that must be stored once. Numbers rise for each job."""
+    """A unit of work that must be stored once."""
 
     job: str
     number: int
@@ -61,18 +51,6 @@ class Partition(NamedTuple):
 Choice = Callable[[Partition], bool]
 
 
-@dataclass(frozen=True)
-class _Version:
-    number: int = 0
-    folders: Sequence[str] = ()
-    batches: Mapping[str, int] = field(default_factory=dict)
-
-    def holds(self, batch: Batch | None) -> bool:
-        if batch is None or batch.job not in self.batches:
-            return False
-        return batch.number <= self.batches[batch.job]
-
-
 def file_settings(spark: SparkSession) -> dict[str, str]:
     """Settings under which partitioned tables are listed and written."""
     return {
@@ -94,43 +72,66 @@ def empty_rows(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
 
 
 class Table:
-    """One table of a store. It is created by its first write, and reads as empty until then."""
+    """One table of a store. It is created by its first write, and reads as empty until then.
+
+    Any number of jobs may append. Only one application at a time may merge or remove rows, and a
+    DataFrame that was read before it did so can't be used afterwards.
+    """
 
     def __init__(self, spark: SparkSession, root: str, spec: TableSpec):
         self.spark = spark
         self.spec = spec
-        self._data = Folder(spark, f"{root}/{spec.name}/data")
-        self._versions = Folder(spark, f"{root}/{spec.name}/versions")
-        dated = {"event_date": "date"} if spec.dated_by else {}
-        self._columns = {**spec.columns, **spec.provenance, **dated}
-        self._partition_columns = [*dated, *([spec.split_by] if spec.split_by else [])]
+        self.path = f"{root}/{spec.name}"
+        self._root = Folder(spark, root)
+        self._lock = _LOCKS[self.path]
+        self._dated = {"event_date": "date"} if spec.dated_by else {}
+        self._bucketed = {"id_bucket": "int"} if spec.bucketed_by else {}
+        self._columns = {**spec.stored_columns, **self._dated}
+        self._levels = [*self._dated, *self._bucketed, *filter(None, [spec.split_by])]
 
     def exists(self) -> bool:
         """Whether the table was ever written, even if it is empty now."""
-        return self._current().number > 0
+        return self._root.exists(self.spec.name)
 
     def holds(self, batch: Batch | None) -> bool:
-        """Whether ``batch`` is stored already."""
-        return self._current().holds(batch)
+        """Whether ``batch`` was stored, even if its rows have left since."""
+        folder = self._folder_of(batch)
+        return bool(batch) and any(map(self._root.exists, (folder, f"_retired/{folder}")))
+
+    def last_batch(self, job: str) -> int | None:
+        """The greatest number among the batches of ``job`` that the table has."""
+        folders = self._root.glob(f"{self.spec.name}/write={job}_*")
+        return max((int(folder.rpartition("_")[2]) for folder in folders), default=None)
+
+    def folders(self) -> dict[str, Partition]:
+        """The folders that hold the files, by their path in the store, with their partitions."""
+        self._finish_moves()
+        pattern = "/".join([self.spec.name, "write=*", *(f"{name}=*" for name in self._levels)])
+        return {folder: self._partition(folder) for folder in self._root.glob(pattern)}
 
     def read(self) -> DataFrame:
-        """The rows stored at this moment. Later changes don't affect the DataFrame."""
-        return self._scan(self._current().folders)
-
-    def newest_ns(self) -> int | None:
-        """The latest time that a row is dated by, to the microsecond. Reads only the last date."""
-        version = self._current()
-        if not version.folders:
-            return None
-        last = max(self._partition(folder).event_date for folder in version.folders)
-        rows = self._scan(self._choose(version, lambda part: part.event_date == last))
-        return rows.agg(to_ns(F.max(self.spec.instant(self.spec.dated_by)))).first()[0]
+        """The rows stored at this moment."""
+        return self._scan().select(*self._columns)
+
+    def read_matching(self, rows: DataFrame, column: str) -> DataFrame:
+        """The stored rows that share their id in ``column`` with one of ``rows``.
+
+        The ranges of those ids reach the scan, which skips the other buckets and row groups.
+        """
+        wanted = as_lookup(rows.select(column).dropna().distinct())
+        spans = wanted.groupBy(id_bucket(column)).agg(F.min(column), F.max(column)).collect()
+        ranges = (f"{column} between {low} and {high}" for _, low, high in spans)
+        stored = self._scan().where(" or ".join(ranges) or "false")
+        if column == self.spec.bucketed_by:
+            stored = stored.where(F.col("id_bucket").isin([bucket for bucket, _, _ in spans]))
+        return stored.join(wanted, column, "left_semi").select(*self._columns)
 
     def follow(self, reader: DataStreamReader) -> DataFrame:
-        """The stream of appended rows. Those of a write that was stopped and redone come twice."""
+        """The stream of the rows that are stored now and of those appended later."""
+        self._finish_moves()
         # Partition discovery needs the table to exist, so the measurement is read from the path.
-        reader = reader.schema(ddl(self.spec.columns))
-        rows = reader.parquet(f"{self._data.path}/write=add-*", recursiveFileLookup=True)
+        reader = reader.schema(ddl(self.spec.columns)).option("ignoreMissingFiles", True)
+        rows = reader.parquet(f"{self.path}/write=*", recursiveFileLookup=True)
         if self.spec.split_by:
             measurement = folder_value("_metadata.file_path", self.spec.split_by)
             unescaped = F.replace(unescape(measurement), F.lit(_BLANK_PARTITION))
@@ -140,20 +141,18 @@ class Table:
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add ``rows``, unless they are a ``batch`` that is stored already."""
         if not self.holds(batch):
-            self._publish(self._write(rows, "add"), batch=batch)
+            self._root.move(self._stage(rows), self._folder_of(batch))
 
-    def append_new(self, rows: DataFrame, key: Sequence[str], batch: Batch | None = None) -> None:
-        """Add those of ``rows`` whose ``key`` the table doesn't hold yet.
+    def absent(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Those of ``rows`` whose ``key``, which starts with an id, the table doesn't hold."""
+        if not self.exists():
+            return rows
+        rows = materialize(rows)
+        return rows.join(self.read_matching(rows, key[0]), list(key), "left_anti")
 
-        Only stored keys within the new rows' range of the first key column are read.
-        """
-        version = self._current()
-        if version.folders and not version.holds(batch):
-            rows = materialize(rows)
-            low, high = rows.agg(F.min(key[0]), F.max(key[0])).first()
-            stored = self._scan(version.folders).where(F.col(key[0]).between(low, high))
-            rows = rows.join(stored, list(key), "left_anti")
-        self.append(rows, batch)
+    def append_new(self, rows: DataFrame, key: Sequence[str], batch: Batch | None = None) -> None:
+        """Add the rows that are :meth:`absent`."""
+        self.append(self.absent(rows, key), batch)
 
     def upsert(
         self,
@@ -167,123 +166,119 @@ class Table:
         Of the rows with one ``key``, which must imply their date, the one with the greatest
         ``newest_by`` stays, and a new row rather than a stored one.
         """
-        version = self._current()
-        if version.holds(batch):
-            return
-        rows, dates = self._conform(rows), None
-        if self.spec.dated_by and version.folders:
-            rows = materialize(rows)
-            dates = {row.event_date for row in rows.select("event_date").distinct().collect()}
-
-        def touched(partition: Partition) -> bool:
-            return dates is None or partition.event_date in dates
-
-        folders = self._choose(version, touched)
-        both = rows.selectExpr("*", "true as _new").unionByName(
-            self._scan(folders).selectExpr("*", "false as _new")
-        )
         values = ", ".join(name for name in self._columns if name not in key)
         winner = f"max_by(struct({values}), struct({', '.join([*newest_by, '_new'])})) as _winner"
-        merged = both.groupBy(*key).agg(F.expr(winner)).select(*key, "_winner.*")
-        self._publish(self._write(merged, "merge"), folders, batch, replaced_whole=touched)
+        with self._lock:
+            rows, stored, dates = self._conform(rows), self.read(), {None}
+            if self._dated and self.exists():
+                rows = materialize(rows)
+                dates = {row.event_date for row in rows.select("event_date").distinct().collect()}
+                stored = stored.where(_on_dates(dates))
+            both = rows.selectExpr(*self._columns, "true as _new").unionByName(
+                stored.selectExpr("*", "false as _new")
+            )
+            merged = both.groupBy(*key).agg(F.expr(winner)).select(*key, "_winner.*")
+            self.replace(lambda partition: partition.event_date in dates, merged, batch)
 
-    def rewrite(self, chosen: Choice, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the present rows of the ``chosen`` partitions by ``change`` of them."""
-        if folders := self._choose(self._current(), chosen):
-            self._publish(self._write(change(self._scan(folders)), "rewrite"), folders)
+    def replace(self, chosen: Choice, rows: DataFrame, batch: Batch | None = None) -> None:
+        """Put ``rows``, which may be computed from them, in place of the ``chosen`` partitions."""
+        with self._lock:
+            if not self.holds(batch):
+                leaving = self._leaving(chosen)
+                self._move([(self._stage(rows), self._folder_of(batch)), *leaving])
 
     def drop(self, chosen: Choice) -> None:
         """Take the ``chosen`` partitions out of the table, without reading or writing a row."""
-        if folders := self._choose(self._current(), chosen):
-            self._publish([], folders)
+        with self._lock:
+            self._move(self._leaving(chosen))
 
-    def folders(self) -> dict[str, Partition]:
-        """The path of each folder that the table consists of, with the partition that it is in."""
-        return {
-            f"{self._data.path}/{folder}": self._partition(folder)
-            for folder in self._current().folders
-        }
+    def thin(self, dates: Collection[date], keep: Callable[[DataFrame], DataFrame]) -> None:
+        """Reduce the partitions of ``dates`` to the rows that the filter ``keep`` passes.
 
-    def retired_paths(self) -> list[str]:
-        """Old versions, and folders replaced, dropped or left by a stop. Ask between writes."""
-        live = set(self._current().folders)
-        folders = [f"{self._data.path}/{name}" for name in self._written("*") if name not in live]
-        versions = [f"{self._versions.path}/{name}" for name in self._versions.glob(_VERSION_FILES)]
-        return folders + versions[:-1]
-
-    def _current(self) -> _Version:
-        name = self._versions.last(_VERSION_FILES)
-        return _Version(**json.loads(self._versions.read_text(name))) if name else _Version()
-
-    def _publish(
-        self,
-        added: list[str],
-        retired: Sequence[str] = (),
-        batch: Batch | None = None,
-        replaced_whole: Choice = lambda partition: False,
-    ) -> None:
-        """Swap folders, unless another job retired one or added to a partition that is replaced."""
-        retired = set(retired)
-        with _PUBLISHING:
-            current = self._current()
-            to_replace = set(self._choose(current, replaced_whole))
-            if not to_replace <= retired <= set(current.folders) or current.holds(batch):
-                raise ConcurrentWriteError(f"another job changed {self.spec.name}; run again")
-            if current.number and not (retired or added or batch):
+        Each file's remaining rows take its name, so a stream that has read it doesn't repeat them.
+        """
+        levels = ["write", *self._levels, "file"]
+        with self._lock:
+            folders = [name for name, part in self.folders().items() if part.event_date in dates]
+            if not (files := [file for name in folders for file in self._root.glob(f"{name}/p*")]):
                 return
-            version = _Version(
-                current.number + 1,
-                [folder for folder in current.folders if folder not in retired] + added,
-                {**current.batches, **dict([batch] if batch else [])},
-            )
-            self._versions.publish(f"{version.number:010}.json", json.dumps(vars(version)).encode())
-
-    def _partition(self, folder: str) -> Partition:
-        pairs = (part.split("=", 1) for part in folder.split("/"))
-        values = {name: unquote(text).replace(_BLANK_PARTITION, "") for name, text in pairs}
-        day = values.get("event_date")
-        return Partition(date.fromisoformat(day) if day else None, values.get(self.spec.split_by))
-
-    def _choose(self, version: _Version, chosen: Choice) -> list[str]:
-        return [folder for folder in version.folders if chosen(self._partition(folder))]
-
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        if not folders:
-            return empty_rows(self.spark, self._columns)
-        reader = self.spark.read.schema(ddl({**self._columns, "write": "string"}))
+            rows = self._scan().where(_on_dates(dates)).selectExpr("*", "_metadata.file_name file")
+            staged = self._write(keep(rows).repartition(*levels), levels, maxRecordsPerFile=0)
+            remains = {
+                self.spec.name + path[len(staged) : path.rindex("/")].replace("/file=", "/"): path
+                for path in self._root.glob(staged + "/*" * len(levels) + "/part-*")
+            }
+            returning = [(remains[file], file) for file in files if file in remains]
+            self._move([*map(_retiring, files), *returning])
+
+    def _scan(self) -> DataFrame:
+        self._finish_moves()
+        columns = {**self._columns, **self._bucketed, "write": "string"}
+        if not self.exists():
+            return empty_rows(self.spark, columns)
         with preferring(self.spark, file_settings(self.spark)):
-            rows = reader.option("basePath", self._data.path).parquet(
-                *(f"{self._data.path}/{folder}" for folder in folders)
-            )
-        if any(self._partition(folder).measurement == "" for folder in folders):
-            rows = rows.fillna("", [self.spec.split_by])
-        return rows.selectExpr(*self._columns)
+            rows = self.spark.read.schema(ddl(columns)).parquet(self.path)
+        return rows.fillna("", [self.spec.split_by]) if self.spec.split_by else rows
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         """Give ``rows`` exactly the stored columns. Only provenance may be missing."""
-        if self.spec.dated_by:
-            rows = rows.withColumn("event_date", self.spec.event_date())
         missing = self.spec.provenance.keys() - rows.columns
-        return rows.selectExpr(
+        rows = rows.selectExpr(
             *(
                 f"cast({'null' if name in missing else name} as {kind}) as {name}"
-                for name, kind in self._columns.items()
+                for name, kind in self.spec.stored_columns.items()
             )
         )
+        if self._bucketed:
+            rows = rows.withColumn("id_bucket", id_bucket(self.spec.bucketed_by))
+        return rows.withColumn("event_date", self.spec.event_date()) if self._dated else rows
+
+    def _stage(self, rows: DataFrame) -> str:
+        """Write where no reader looks. Rebalancing merges small partitions and splits busy ones."""
+        return self._write(self._conform(rows).hint("rebalance", *self._levels), self._levels)
 
-    def _write(self, rows: DataFrame, purpose: str) -> list[str]:
-        """Write to a new folder. Rebalancing merges small partitions and splits busy ones."""
-        write_id = f"{purpose}-{uuid.uuid4().hex}"
-        balanced = self._conform(rows).hint("rebalance", *self._partition_columns)
+    def _write(self, rows: DataFrame, levels: Sequence[str], **options) -> str:
+        staged = f"_staging/{uuid.uuid4().hex}"
         with preferring(rows.sparkSession, file_settings(self.spark)):
-            balanced.write.partitionBy(*self._partition_columns).parquet(
-                f"{self._data.path}/write={write_id}"
+            rows.write.options(**options).partitionBy(*levels).parquet(
+                f"{self._root.path}/{staged}"
             )
-        return self._written(write_id)
+        return staged
+
+    def _folder_of(self, batch: Batch | None) -> str:
+        name = f"{batch.job}_{batch.number}" if batch else uuid.uuid4().hex
+        return f"{self.spec.name}/write={name}"
+
+    def _partition(self, folder: str) -> Partition:
+        pairs = (part.split("=", 1) for part in folder.split("/")[1:])
+        values = {name: unquote(text).replace(_BLANK_PARTITION, "") for name, text in pairs}
+        day = values.get("event_date")
+        return Partition(date.fromisoformat(day) if day else None, values.get(self.spec.split_by))
 
-    def _written(self, write_id: str) -> list[str]:
-        levels = [f"write={write_id}", *(f"{name}=*" for name in self._partition_columns)]
-        return self._data.glob("/".join(levels))
+    def _leaving(self, chosen: Choice) -> list[tuple[str, str]]:
+        """The moves that retire the ``chosen`` partitions; a write that has no other goes whole."""
+        folders = self.folders()
+        staying = {_write_of(name) for name, part in folders.items() if not chosen(part)}
+        leaving = {
+            name if _write_of(name) in staying else _write_of(name)
+            for name, part in folders.items()
+            if chosen(part)
+        }
+        return [_retiring(name) for name in sorted(leaving)]
+
+    def _move(self, moves: Sequence[tuple[str, str]]) -> None:
+        """Make several renames, noting them first so that the next job can finish them."""
+        if moves:
+            self._root.publish(f"{self.spec.name}/_moves.json", json.dumps(moves).encode())
+            self._finish_moves()
+
+    def _finish_moves(self) -> None:
+        note = f"{self.spec.name}/_moves.json"
+        with self._lock:
+            if self._root.exists(note):
+                for source, target in json.loads(self._root.read_text(note)):
+                    self._root.move(source, target)
+                self._root.move(*_retiring(note))
 
 
 class Store:
@@ -296,3 +291,21 @@ class Store:
     def table(self, spec: TableSpec) -> Table:
         """The table that ``spec`` describes."""
         return Table(self.spark, self.root, spec)
+
+    def table_names(self) -> list[str]:
+        """The tables that jobs have written here."""
+        return [name for name in Folder(self.spark, self.root).glob("*") if name in STORED_TABLES]
+
+
+def _on_dates(dates: Collection[date | None]) -> str:
+    listed = ", ".join(f"date'{day}'" for day in dates if day) or "null"
+    return f"event_date in ({listed})" + " or event_date is null" * (None in dates)
+
+
+def _write_of(path: str) -> str:
+    return "/".join(path.split("/")[:2])
+
+
+def _retiring(path: str) -> tuple[str, str]:
+    write = _write_of(path)
+    return path, f"_retired/{write}/{uuid.uuid4().hex}{path[len(write) :].replace('/', ',')}"

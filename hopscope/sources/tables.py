@@ -9,27 +9,40 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from hopscope.functions.numbers import floor_div
 from hopscope.functions.times import to_instant, utc_date
 from hopscope.path import HOP_COLUMNS
 
+_ID_BUCKETS = 64
+_NEIGHBOURING_IDS = 1024
+
 
 @dataclass(frozen=True, eq=False)
 class TableSpec:
     """A table's name and typed columns, and how a store lays it out.
 
     A store partitions rows by ``event_date``, the UTC date of the column ``dated_by``, and then by
-    the column ``split_by``, whose values are the table's *measurements*. Beside ``columns`` it
-    keeps the ``provenance`` columns, which say where a row came from and may be null.
+    the column ``split_by``, whose values are the table's *measurements*. A table that is searched
+    by an id rather than by time is ``bucketed_by`` it instead. Beside ``columns`` a store keeps the
+    ``provenance`` columns, which say where a row came from and may be null.
     """
 
     name: str
     columns: Mapping[str, str]
     dated_by: str | None = None
     split_by: str | None = None
+    bucketed_by: str | None = None
     provenance: Mapping[str, str] = field(default_factory=dict)
 
-    def instant(self, column: str) -> Column:
-        """One of the table's time columns as a timestamp."""
+    @property
+    def stored_columns(self) -> dict[str, str]:
+        """The columns together with the provenance."""
+        return {**self.columns, **self.provenance}
+
+    def instant(self, column: str | None) -> Column:
+        """One of the table's time columns as a timestamp, or null for none."""
+        if column is None:
+            return F.lit(None).cast("timestamp")
         return F.col(column) if self.columns[column] == "timestamp" else to_instant(column)
 
     def event_date(self) -> Column:
@@ -37,6 +50,11 @@ class TableSpec:
         return utc_date(self.instant(self.dated_by))
 
 
+def id_bucket(column: str) -> Column:
+    """The bucket of an id. Neighbouring ids share one, so the runs under way touch only a few."""
+    return F.pmod(floor_div(column, _NEIGHBOURING_IDS), F.lit(_ID_BUCKETS)).cast("int")
+
+
 def ddl(columns: Mapping[str, str]) -> str:
     """Typed columns as a schema string."""
     return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
@@ -85,7 +103,9 @@ CLOCK_LOGS = TableSpec(
     ),
 )
 PING_LOGS = TableSpec(
-    "ping_logs", _columns("log_id bigint, experiment bigint, file_name string, body string")
+    "ping_logs",
+    _columns("log_id bigint, experiment bigint, file_name string, body string"),
+    provenance=_columns("written_ts timestamp"),
 )
 
 # What the probes and collectors record
@@ -123,7 +143,7 @@ TCP_OBSERVATIONS = TableSpec(
     provenance=_FRAME,
 )
 FIRST_ARRIVALS = TableSpec(
-    "first_arrivals", ICMP_OBSERVATIONS.columns, dated_by="epoch_ns", split_by="probe"
+    "first_arrivals", ICMP_OBSERVATIONS.columns, split_by="probe", bucketed_by="run_id"
 )
 CLOCK_OFFSETS = TableSpec(
     "clock_offsets",
@@ -146,7 +166,9 @@ EXPERIMENT_RTTS = TableSpec(
 )
 DEVICE_RTTS = TableSpec(
     "device_rtts",
-    _columns("log_id bigint, line_no bigint, experiment bigint, reply_no bigint, rtt_ns bigint"),
+    _columns("log_id bigint, line_no bigint, experiment bigint, rtt_ns bigint"),
+    bucketed_by="experiment",
+    provenance=PING_LOGS.provenance,
 )
 
 # Hops
@@ -180,6 +202,7 @@ DIRECTIONAL_SEGMENTS = TableSpec(
     ),
     dated_by="start_ns",
     split_by="direction",
+    provenance=_columns("device_id bigint"),
 )
 LEGACY_SEGMENTS = TableSpec(
     "legacy_segments",
@@ -202,6 +225,18 @@ SEGMENT_ARCHIVE = TableSpec(
     dated_by="start_ns",
     split_by="measurement",
 )
+MIGRATED_SEGMENTS = TableSpec(
+    "migrated_segments",
+    _PING
+    | _columns(
+        "start_ns bigint, origin string, source_rows bigint, device_id bigint, end_ns bigint, "
+        "rtt_ns bigint"
+    )
+    | _HOPS
+    | _columns("offset_ns bigint, ue_xran_adjust_ns bigint, xran_ue_adjust_ns bigint"),
+    dated_by="start_ns",
+    provenance=_columns("ingest_ts timestamp"),
+)
 
 # Summaries
 
@@ -221,7 +256,8 @@ BUCKET_STATS = TableSpec(
     ),
     dated_by="bucket",
 )
-BUCKET_PINGS = TableSpec("bucket_pings", _columns("start_ns bigint") | _HOPS, dated_by="start_ns")
+BUCKET_PINGS = TableSpec("bucket_pings", _PING | _columns("start_ns bigint") | _HOPS)
+UNCOUNTED_PINGS = TableSpec("uncounted_pings", BUCKET_PINGS.columns, dated_by="start_ns")
 PROBE_STATUS = TableSpec(
     "probe_status",
     _columns(
@@ -230,18 +266,19 @@ PROBE_STATUS = TableSpec(
     ),
 )
 
-DATED_TABLES = {
+STORED_TABLES = {
     spec.name: spec
     for spec in (
-        *(PACKETS, ICMP_OBSERVATIONS, TCP_OBSERVATIONS, FIRST_ARRIVALS, EXPERIMENT_RTTS),
-        *(CLOCK_OFFSETS, SEGMENTS, REJECTS, DIRECTIONAL_SEGMENTS, LEGACY_SEGMENTS, SEGMENT_ARCHIVE),
-        *(DAILY_RTT, BUCKET_STATS, BUCKET_PINGS),
+        *(PACKETS, ICMP_OBSERVATIONS, TCP_OBSERVATIONS, FIRST_ARRIVALS, CLOCK_OFFSETS),
+        *(EXPERIMENT_RTTS, DEVICE_RTTS, SEGMENTS, REJECTS, DIRECTIONAL_SEGMENTS, LEGACY_SEGMENTS),
+        *(SEGMENT_ARCHIVE, MIGRATED_SEGMENTS, DAILY_RTT, BUCKET_STATS, BUCKET_PINGS),
+        *(UNCOUNTED_PINGS, PROBE_STATUS),
     )
 }
 
 
 def table_named(name: str) -> TableSpec:
-    """The dated table of that name."""
-    if name not in DATED_TABLES:
-        raise ValueError(f"{name!r} is none of {', '.join(DATED_TABLES)}")
-    return DATED_TABLES[name]
+    """The table of that name, among those that a store can hold."""
+    if name not in STORED_TABLES:
+        raise ValueError(f"{name!r} is none of {', '.join(STORED_TABLES)}")
+    return STORED_TABLES[name]

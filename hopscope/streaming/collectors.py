@@ -1,5 +1,6 @@
 """Streams that store what the probes and clock tools send. No row is ever too late for them."""
 
+from collections.abc import Callable
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -98,7 +99,8 @@ def stream_dedup(
 ) -> DataFrame:
     """Pass on the first arrival of each sighting, however often and late it is reported again.
 
-    Stream state could never be freed under that promise, so the stored table is the memory.
+    Stream state could never be freed under that promise, so the stored table is the memory. It is
+    laid out by run, and a batch reads only the part that holds its own runs.
     """
     store = Store(spark, store_dir)
     stored = store.table(FIRST_ARRIVALS)
@@ -134,8 +136,9 @@ def start_clock_collector(
     zone: str,
     every: timedelta | None,
     max_files: int | None,
+    on_stored: Callable[[DataFrame], None] | None = None,
 ) -> StreamingQuery:
-    """Start the stream of :func:`stream_offsets`.
+    """Start the stream of :func:`stream_offsets`, which passes each batch on to ``on_stored``.
 
     A stored sample keeps the log line that it came from, so an older line never replaces it.
     """
@@ -143,6 +146,8 @@ def start_clock_collector(
     def write(logs: DataFrame, batch: Batch) -> None:
         samples = parse_clock_logs(logs, zone)
         store.table(CLOCK_OFFSETS).upsert(samples, SAMPLE_KEY, COLLECTION_ORDER, batch)
+        if on_stored:
+            on_stored(logs)
 
     arriving = stream_files(store.spark, data_dir, CLOCK_LOGS, log_dir, max_files, zone)
     return StreamJob(store, "offsets", every).start(arriving, write)

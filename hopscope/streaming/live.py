@@ -2,33 +2,42 @@
 
 Sightings that arrive more than ``lateness`` from their capture are ignored, so it must exceed the
 time that a capture file covers. The batch job ``unwritten_segments`` finds what they would have
-changed. A job that has caught up keeps its last pings open for the next run, unless it is told to
-``close`` them or has no ``store_dir`` to resume from.
+changed. A job that has caught up takes its last pings as finished. With ``close`` turned off, it
+keeps them open for the next run instead, which a schedule should do.
 """
 
+import logging
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hopscope import defaults
-from hopscope.functions.times import moment, nanoseconds
+from hopscope.functions.times import nanoseconds
 from hopscope.operators import clock
-from hopscope.operators.filters import in_range
 from hopscope.operators.forms import with_start_text
 from hopscope.operators.pings import hops_if_complete, with_reason_if_incomplete
 from hopscope.operators.reports import bucket_stats
-from hopscope.operators.skew import attach
+from hopscope.operators.skew import as_lookup
 from hopscope.path import CORRECTION, HOPS, PING, TIMES
 from hopscope.sources.readers import read_table, seeded_table
 from hopscope.sources.store import Batch, Store
-from hopscope.sources.tables import BUCKET_PINGS, BUCKET_STATS, CLOCK_OFFSETS, REJECTS, SEGMENTS
+from hopscope.sources.tables import (
+    BUCKET_PINGS,
+    BUCKET_STATS,
+    CLOCK_OFFSETS,
+    REJECTS,
+    SEGMENTS,
+    UNCOUNTED_PINGS,
+    TableSpec,
+)
 from hopscope.streaming.collectors import start_clock_collector
 from hopscope.streaming.sessions import PingJob, Timing
 
 __all__ = ["stream_bucket_stats", "stream_live_correction", "stream_rejects", "stream_segments"]
 
-# How long after a bucket's end the pings that began in it are expected to be over.
-_SETTLING_TIME = timedelta(minutes=1)
+_log = logging.getLogger(__name__)
 
 
 def stream_segments(
@@ -40,22 +49,21 @@ def stream_segments(
     lateness: timedelta = defaults.LATENESS,
     every: timedelta | None = None,
     max_files: int | None = None,
-    close: bool = False,
+    close: bool = True,
 ) -> DataFrame:
     """Assemble pings as their sightings arrive, and store each complete one's hops once.
 
     The correction is each device's median offset at the time that the job starts.
     """
     store = Store(spark, store_dir)
-    job = PingJob(store, "segments", every, max_files, close or not store_dir, Timing(lateness))
-    stored = store.table(SEGMENTS)
+    job = PingJob(store, "segments", every, max_files, close, Timing(lateness))
     correct = clock.median_correction(read_table(spark, data_dir, CLOCK_OFFSETS))
 
     def write(pings: DataFrame, batch: Batch) -> None:
-        stored.append(with_start_text(correct(pings), zone), batch)
+        _append_once(job, SEGMENTS, with_start_text(correct(pings), zone), batch)
 
     job.assemble(data_dir, _complete, write)
-    return stored.read().select(*PING, *TIMES, *CORRECTION)
+    return store.table(SEGMENTS).read().select(*PING, *TIMES, *CORRECTION)
 
 
 def stream_live_correction(
@@ -68,26 +76,31 @@ def stream_live_correction(
     lateness: timedelta = defaults.LATENESS,
     every: timedelta | None = None,
     max_files: int | None = None,
-    close: bool = False,
+    close: bool = True,
 ) -> DataFrame:
     """Run the clock collector beside the main job, which corrects with the samples stored so far.
 
     Each row records the offset that it was given and the number of samples behind that. When
-    working off a backlog, pings wait for the clock logs that have arrived already.
+    working off a backlog, pings wait for the clock logs that have arrived already. The medians are
+    taken once at the start, and again only for the devices that send new logs.
     """
     store = Store(spark, store_dir)
+    job = PingJob(store, "segments", every, max_files, close, Timing(lateness))
     samples, stored = seeded_table(store, data_dir, CLOCK_OFFSETS), store.table(SEGMENTS)
-    collector = start_clock_collector(store, data_dir, log_dir, zone, every, max_files)
+    medians = as_lookup(clock.median_offsets(samples.read()))
+
+    def refresh(logs: DataFrame) -> None:
+        nonlocal medians
+        medians = clock.refreshed_medians(medians, samples.read_matching(logs, "device_id"))
 
     def write(pings: DataFrame, batch: Batch) -> None:
         if every is None or not collector.isActive:
             collector.awaitTermination()
-        devices = pings.select("device_id").distinct()
-        known = attach(samples.read(), devices, ["device_id"], "left_semi")
-        stored.append(with_start_text(clock.correct_by_median(pings, known), zone), batch)
+        corrected = clock.correct_by_device(medians, pings)
+        _append_once(job, SEGMENTS, with_start_text(corrected, zone), batch)
 
+    collector = start_clock_collector(store, data_dir, log_dir, zone, every, max_files, refresh)
     try:
-        job = PingJob(store, "segments", every, max_files, close or not store_dir, Timing(lateness))
         job.assemble(data_dir, _complete, write)
         if every is None:
             collector.awaitTermination()
@@ -104,14 +117,13 @@ def stream_rejects(
     lateness: timedelta = defaults.LATENESS,
     every: timedelta | None = None,
     max_files: int | None = None,
-    close: bool = False,
+    close: bool = True,
 ) -> DataFrame:
     """Quarantine each ping that is incomplete once no on-time sighting can still join it."""
     store = Store(spark, store_dir)
-    job = PingJob(store, "rejects", every, max_files, close or not store_dir, Timing(lateness))
-    stored = store.table(REJECTS)
-    job.assemble(data_dir, _incomplete, stored.append)
-    return stored.read().select(*PING, "first_ns", "sightings", "step_mask", "reason")
+    job = PingJob(store, "rejects", every, max_files, close, Timing(lateness))
+    job.assemble(data_dir, _incomplete, partial(_append_once, job, REJECTS))
+    return store.table(REJECTS).read().select(*PING, "first_ns", "sightings", "step_mask", "reason")
 
 
 def stream_bucket_stats(
@@ -123,42 +135,57 @@ def stream_bucket_stats(
     lateness: timedelta = defaults.LATENESS,
     every: timedelta | None = None,
     max_files: int | None = None,
-    close: bool = False,
+    close: bool = True,
 ) -> DataFrame:
     """Feed the live dashboard: store each hop's exact statistics when a time bucket is over.
 
     An exact median needs all of a bucket's values, which is too much for one row of stream state.
-    Finished pings go to the table ``bucket_pings`` instead, and each bucket is described from
-    there once the stream has moved past it. Should a ping drag on for longer than that, its
-    bucket is restated.
+    Finished pings wait in the table ``bucket_pings`` instead. Once no other ping can start in their
+    bucket, it is described and appended, and they leave. Only ``close`` can end a bucket too early;
+    pings that come for it afterwards are logged and kept in ``uncounted_pings``.
     """
     store = Store(spark, store_dir)
-    job = PingJob(store, "bucket_stats", every, max_files, close or not store_dir, Timing(lateness))
-    pings, stats = store.table(BUCKET_PINGS), store.table(BUCKET_STATS)
-    length = nanoseconds(bucket)
-
-    def publish(changed_ns: int, until_ns: int) -> None:
-        """Describe the buckets that end by ``until_ns`` and are new or hold ``changed_ns``."""
-        start_ns, end_ns = None, until_ns - until_ns % length
-        if (newest_ns := stats.newest_ns()) is not None:
-            start_ns = min(newest_ns + length, changed_ns - changed_ns % length)
-            end_ns = max(newest_ns + length, end_ns)
-        if start_ns != end_ns:
-            start = None if start_ns is None else moment(start_ns)
-            due = in_range(pings.read(), "start_ns", start, moment(end_ns), include_end=False)
-            stats.upsert(bucket_stats(due, bucket, HOPS), ["bucket", "hop"])
+    job = PingJob(store, "bucket_stats", every, max_files, close, Timing(lateness))
+    waiting, stats = store.table(BUCKET_PINGS), store.table(BUCKET_STATS)
+    length, start = nanoseconds(bucket), F.col("start_ns")
+
+    def published_ns() -> int:
+        return stats.last_batch("until") or 0
+
+    def publish(finished_ns: int | None) -> None:
+        """Describe the buckets that end by ``finished_ns``, in a write named after their end."""
+        if finished_ns is None:
+            return
+        from_ns, until_ns = published_ns(), finished_ns - finished_ns % length
+        if until_ns > from_ns:
+            due = waiting.read().where(start.between(from_ns, until_ns - 1))
+            stats.append(bucket_stats(due, bucket, HOPS), Batch("until", until_ns))
+        if not waiting.read().where(start < until_ns).isEmpty():
+            waiting.replace(lambda partition: True, waiting.read().where(start >= until_ns))
 
     def write(finished: DataFrame, batch: Batch) -> None:
-        pings.append(finished, batch)
-        first_ns, last_ns = finished.selectExpr("min(start_ns)", "max(start_ns)").first()
-        publish(first_ns, last_ns - nanoseconds(_SETTLING_TIME))
+        is_too_late = start < published_ns()
+        if job.lead_ns() and (count := finished.where(is_too_late).count()):
+            _log.warning("%d pings came after their bucket was closed; see uncounted_pings", count)
+            store.table(UNCOUNTED_PINGS).append(finished.where(is_too_late), batch)
+        waiting.append(finished.where(~is_too_late), batch)
+        if not job.closes or max_files:
+            publish(job.finished_before_ns())
 
     job.assemble(data_dir, _complete, write)
-    if job.closes and (last_ns := pings.newest_ns()) is not None:
-        publish(last_ns + length, last_ns + length)
+    if job.closes:
+        publish(waiting.read().agg(F.max(start) + length).first()[0])
+    else:
+        publish(job.finished_before_ns())
     return stats.read().select(*BUCKET_STATS.columns)
 
 
+def _append_once(job: PingJob, spec: TableSpec, pings: DataFrame, batch: Batch) -> None:
+    """Append finished pings. After a close, a ping that is sent again can finish a second time."""
+    table = job.store.table(spec)
+    table.append(table.absent(pings, [*PING, spec.dated_by]) if job.lead_ns() else pings, batch)
+
+
 def _complete(pings: DataFrame) -> DataFrame:
     return hops_if_complete(pings).select(*PING, "device_id", "end_ns", *TIMES)
 

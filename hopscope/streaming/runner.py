@@ -1,5 +1,6 @@
 """Running a stream into a store, so that each micro-batch is stored exactly once."""
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
@@ -11,6 +12,9 @@ from hopscope.session import materialize, preferring
 from hopscope.sources.store import Batch, Store
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
+_REPORT_SECONDS = 5
+
+_log = logging.getLogger(__name__)
 
 _STREAM_SETTINGS = {
     # Keep state on disk, as a backlog can open more pings than fit on the heap.
@@ -29,8 +33,8 @@ _STREAM_SETTINGS = {
 class StreamJob:
     """A named streaming job, whose checkpoint lies in the store that it writes to.
 
-    After a stop Spark delivers the unfinished micro-batch again, under the same number. Tables
-    remember the last :class:`Batch` that they took, so passing it on makes a write happen once.
+    After a stop Spark delivers the unfinished micro-batch again, under the same number. A write is
+    named after its :class:`Batch`, so passing that on makes it happen once.
     """
 
     store: Store
@@ -69,7 +73,7 @@ class StreamJob:
             in_stream = spark.conf.get(_ADAPTIVE)
             spark.conf.set(_ADAPTIVE, adaptive)
             try:
-                write(rows, Batch(f"{self.name}/{checkpoint_id}", number))
+                write(rows, Batch(f"{self.name}-{checkpoint_id}", number))
             finally:
                 spark.conf.set(_ADAPTIVE, in_stream)
 
@@ -87,8 +91,23 @@ class StreamJob:
 
 
 def wait_for(query: StreamingQuery) -> None:
-    """Wait until a stream ends, and stop it if the wait is interrupted."""
+    """Wait until a stream ends, and stop it if the wait is interrupted.
+
+    Rows that come too far out of order for the watermark are lost, which is logged as a warning.
+    """
+    ended, reported = False, -1
     try:
-        query.awaitTermination()
+        while not ended:
+            ended = query.awaitTermination(_REPORT_SECONDS)
+            for progress in query.recentProgress:
+                lost = sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
+                if lost and progress.batchId > reported:
+                    reported = progress.batchId
+                    _log.warning(
+                        "batch %d ignored %d pings that came out of arrival order; "
+                        "unwritten_segments finds them",
+                        reported,
+                        lost,
+                    )
     finally:
         query.stop()

@@ -5,11 +5,12 @@ until the watermark shows that no on-time sighting can still join it, then emits
 the state.
 
 Spark's event time resolves microseconds, and capture times nanoseconds. Windows and the watermark
-therefore run on a clock that is stretched a thousandfold, so that gaps are judged exactly.
+therefore run on a clock that is stretched a thousandfold, so that gaps are judged exactly. That
+clock is also put forward after each close, so that closing never makes a later sighting late.
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -17,14 +18,15 @@ from pyspark.sql import functions as F
 
 from hopscope import defaults
 from hopscope.functions.times import nanoseconds, on_time, to_ns
-from hopscope.operators.pings import AT_ALL_PROBES, STEP_MASK, for_tallying, tallies
+from hopscope.operators.pings import diagnoses, for_tallying, tallies
 from hopscope.path import PING
+from hopscope.sources.files import Folder
 from hopscope.sources.readers import read_table, stream_parquet, stream_table
 from hopscope.sources.store import Batch
 from hopscope.sources.tables import ICMP_OBSERVATIONS, TOPOLOGY, TableSpec
 from hopscope.streaming.runner import StreamJob
 
-_HEARTBEATS = TableSpec("heartbeats", {"epoch_ns": "bigint"})
+_HEARTBEATS = TableSpec("heartbeats", {"clock_ns": "bigint"})
 _MARGIN = timedelta(seconds=1)
 
 
@@ -47,29 +49,23 @@ class Timing:
 
 
 def closed_pings(
-    sightings: DataFrame, heartbeats: DataFrame, topology: DataFrame, timing: Timing
+    sightings: DataFrame, heartbeats: DataFrame, topology: DataFrame, timing: Timing, lead_ns: int
 ) -> DataFrame:
     """The stream of finished pings, complete or not, with their tallies.
 
-    ``heartbeats`` are rows of just an ``epoch_ns``, which move the watermark when no sighting does.
+    The stream's clock is ``lead_ns`` ahead of the capture times. ``heartbeats`` are rows of just a
+    ``clock_ns``, which move the watermark when no sighting does.
     """
     events = (
         for_tallying(sightings.where(on_time(timing.lateness)), topology)
+        .withColumn("clock_ns", F.col("epoch_ns") + lead_ns)
         .unionByName(heartbeats, allowMissingColumns=True)
-        .withColumn("stretched", F.timestamp_micros("epoch_ns"))
+        .withColumn("stretched", F.timestamp_micros("clock_ns"))
         .withWatermark("stretched", _stretched(timing.watermark_delay))
     )
     return (
         events.groupBy(*PING, F.session_window("stretched", _stretched(timing.gap)))
-        .agg(
-            *tallies(),
-            F.expr(f"{STEP_MASK} as step_mask"),
-            F.expr(f"{AT_ALL_PROBES} as at_all_probes"),
-            # These sets grow with a ping's distinct links, not with its sightings.
-            F.expr("size(collect_set(link)) as sightings"),
-            F.expr("size(collect_set(if(step is null, link, null))) as strays"),
-            F.expr("bool_or(link is not null) as is_ping"),
-        )
+        .agg(*tallies(), *diagnoses(), F.expr("bool_or(link is not null) as is_ping"))
         .where("is_ping")
         .drop("session_window", "is_ping")
     )
@@ -81,7 +77,7 @@ class PingJob(StreamJob):
 
     A quiet stream doesn't move its watermark, so its last pings stay open. ``close`` declares that
     their sightings are all in, by sending a heartbeat from shortly after the last arrival. The job
-    can be resumed with sightings that were captured after that.
+    can be resumed afterwards, and then takes every sighting that is on time.
     """
 
     max_files: int | None = None
@@ -93,6 +89,10 @@ class PingJob(StreamJob):
         """Whether no ping is left open when the job returns. An endless job never closes."""
         return self.close and self.every is None
 
+    def lead_ns(self) -> int:
+        """How far the closes so far have put the stream's clock forward."""
+        return int(self._closes().last("[0-9]*") or 0)
+
     def assemble(
         self,
         data_dir: str,
@@ -100,21 +100,48 @@ class PingJob(StreamJob):
         write: Callable[[DataFrame, Batch], None],
     ) -> None:
         """Run, and ``write`` what ``choose`` makes of the pings that finish in ``data_dir``."""
-        spark = self.store.spark
+        spark, closes, lead_ns = self.store.spark, self._closes(), self.lead_ns()
         sightings = stream_table(spark, data_dir, ICMP_OBSERVATIONS, self.max_files)
         heartbeats = stream_parquet(spark, self.folder, _HEARTBEATS)
         topology = read_table(spark, data_dir, TOPOLOGY)
-        pings = choose(closed_pings(sightings, heartbeats, topology, self.timing))
-        if self.closes:
+
+        def run(job: PingJob) -> None:
+            pings = closed_pings(sightings, heartbeats, topology, self.timing, self.lead_ns())
+            job.run(choose(pings), write, stateful=True)
+
+        # A close that was stopped has sent its heartbeat, so it is finished in any case.
+        begun = f"begun-{lead_ns}"
+        if self.closes and not closes.exists(begun):
             if self.max_files:
                 # The heartbeat must not overtake files that wait for a later micro-batch.
-                self.run(pings, write, stateful=True)
-            self._send_heartbeat(read_table(spark, data_dir, ICMP_OBSERVATIONS))
-        self.run(pings, write, stateful=True)
-
-    def _send_heartbeat(self, sightings: DataFrame) -> None:
-        beat = to_ns(F.max("ingest_ts")) + nanoseconds(self.timing.time_to_close)
-        heartbeat = sightings.agg(beat.alias("epoch_ns")).dropna()
+                run(self)
+            closes.publish(begun, b"")
+        if closes.exists(begun):
+            lead_ns += nanoseconds(self.timing.time_to_close)
+            self._send_heartbeat(read_table(spark, data_dir, ICMP_OBSERVATIONS), lead_ns)
+            run(replace(self, every=None))
+            closes.publish(f"{lead_ns:019}", b"")
+        if not self.closes:
+            run(self)
+
+    def finished_before_ns(self) -> int | None:
+        """A time such that every ping that starts before it has been written, if one is known.
+
+        This is read from the pings that were open after the last whole micro-batch.
+        """
+        spark, checkpoint = self.store.spark, f"{self.folder}/checkpoint"
+        if not Folder(spark, checkpoint).last("commits/[0-9]*"):
+            return None
+        opened = spark.read.format("statestore").load(checkpoint).where("key.sequence is not null")
+        start_ns = F.unix_micros("key.sessionStartTime") - self.lead_ns()
+        yet_to_come_ns = F.max(start_ns) - nanoseconds(self.timing.watermark_delay)
+        return opened.agg(F.least(F.min(start_ns), yet_to_come_ns)).first()[0]
+
+    def _closes(self) -> Folder:
+        return Folder(self.store.spark, f"{self.folder}/closes")
+
+    def _send_heartbeat(self, sightings: DataFrame, lead_ns: int) -> None:
+        heartbeat = sightings.agg((to_ns(F.max("ingest_ts")) + lead_ns).alias("clock_ns")).dropna()
         heartbeat.write.parquet(f"{self.folder}/{_HEARTBEATS.name}.parquet", mode="append")
 
 

@@ -168,3 +168,30 @@ def clock_log(log_id, *lines, ostype="LINUX", arrived_ns=NOON, device_id=1, day=
         "ingest_ts": moment(arrived_ns),
         "body": "\n".join(lines) if lines else None,
     }
+
+
+def damage_files(folder, pattern: str = "*.parquet") -> None:
+    """Overwrite files with made-up junk of the same size and age, so that reading one fails."""
+    paths = [path for path in Path(folder).rglob(pattern) if path.is_file()]
+    assert paths
+    for path in paths:
+        before = path.stat()
+        path.write_bytes(b"x" * before.st_size)
+        set_modified(path, before.st_mtime_ns)
+
+
+def timed_reply(role, rtt_ns, *, sent_ns=NOON, arrived_ns=NOON, experiment=1) -> dict:
+    return {
+        "experiment": experiment,
+        "probe": "cloudlet" if role == "cloudlet" else "core",
+        "src": S1 if role == "xran" else SERVER,
+        "dst": UE,
+        "data_time": moment(sent_ns),
+        "rtt_ns": rtt_ns,
+        "ingest_ts": moment(arrived_ns),
+    }
+
+
+def ping_log(log_id, *millis, experiment=1) -> dict:
+    body = "".join(f"64 bytes from {SERVER}: time={value} ms\n" for value in millis)
+    return {"log_id": log_id, "experiment": experiment, "file_name": "ping.txt", "body": body}

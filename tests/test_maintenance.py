@@ -7,14 +7,19 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from hopscope.operators.upkeep import compare_copy
+from hopscope.plans import experiments_sql, probes_sql, segments_sql
 from hopscope.plans import maintenance as jobs
+from hopscope.plans.experiments import ping_log_ingest
+from hopscope.plans.housekeeping import store_housekeeping
+from hopscope.plans.polling import segments_incremental
 from hopscope.sources.csv_files import BACKUP_FIELDS, peek_csv, read_csv
-from hopscope.sources.readers import read_table
+from hopscope.sources.readers import read_table, read_whole
 from hopscope.sources.store import Store
-from hopscope.sources.tables import CLOCK_OFFSETS, ICMP_OBSERVATIONS
+from hopscope.sources.tables import CLOCK_OFFSETS, ICMP_OBSERVATIONS, PING_LOGS, SEGMENTS
+from hopscope.streaming import collectors_sql
 from tests.support import building as b
 from tests.support.building import DAY, NOON, SECOND, sample, write_table
-from tests.support.comparing import assert_same_rows, rows_of
+from tests.support.comparing import assert_same_rows, rows_of, run_sql
 
 SIGHTINGS = [ICMP_OBSERVATIONS.name]
 
@@ -54,17 +59,17 @@ def test_expiry_spares_the_input_and_newer_dates_and_is_repeatable(spark, data_d
     given = contents(data_dir)
     table = Store(spark, store_dir).table(CLOCK_OFFSETS)
 
-    def expire(source: str, days: int) -> set[str]:
+    def expire(source: str, days: int) -> set[tuple]:
         period, as_of = timedelta(days=days), b.utc("2024-10-22 12:00")
         tables = [CLOCK_OFFSETS.name]
         jobs.retention_expire(
             spark, source, store_dir, tables=tables, as_of=as_of, history_period=period
         )
-        return set(table.folders())
+        return {(path.parent.name, data) for path, data in contents(table.path).items()}
 
     before, after, again = expire(data_dir, 100), expire(store_dir, 2), expire(store_dir, 2)
     assert rows_of(table.read(), "offset_ns") == [(2,), (3,)]
-    assert [Path(folder).name for folder in before & after] == ["event_date=2024-10-21"]
+    assert {name for name, _ in before & after if "date" in name} == {"event_date=2024-10-21"}
     assert again == after
     assert contents(data_dir) == given
 
@@ -88,17 +93,62 @@ def test_a_purge_empties_what_is_listed_or_everything_when_asked(spark, data_dir
     assert read_table(spark, data_dir, ICMP_OBSERVATIONS).count() == 8
 
 
-def test_compaction_merges_each_date_and_names_what_can_go(spark, data_dir, store_dir):
-    write_table(data_dir, CLOCK_OFFSETS, [sample(NOON, 1), sample(NOON + DAY, 2)])
-    table = Store(spark, store_dir).table(CLOCK_OFFSETS)
+def test_expiry_reads_only_the_date_of_the_cutoff(spark, data_dir, store_dir):
+    times = [NOON - DAY, NOON - SECOND, NOON, NOON + DAY]
+    write_table(data_dir, CLOCK_OFFSETS, [sample(at, n) for n, at in enumerate(times)])
+    jobs.store_restore(spark, data_dir, store_dir)
+    b.damage_files(store_dir, "event_date=*[19]/*.parquet")
+    jobs.retention_expire(
+        spark, store_dir, store_dir, as_of=b.utc("2025-10-20 12:00"), counted=False
+    )
+    stored = read_table(spark, store_dir, CLOCK_OFFSETS)
+    assert rows_of(stored.where("event_date <= '2024-10-20'"), "offset_ns") == [(2,)]
+
+
+def test_upkeep_reaches_what_the_jobs_wrote_without_a_list(spark, data_dir, store_dir):
+    write_table(data_dir, ICMP_OBSERVATIONS, b.ping("old", NOON - 400 * DAY) + b.ping("new"))
+    write_table(data_dir, PING_LOGS, [b.ping_log(1, 20)])
+    segments_incremental(spark, data_dir, store_dir)
+    ping_log_ingest(spark, data_dir, store_dir)
+    written = rows_of(read_whole(spark, store_dir, SEGMENTS))
+    in_place, counts = (spark, store_dir, store_dir), [("device_rtts", 1), ("segments", 2)]
+
+    assert rows_of(jobs.table_counts(spark, store_dir), "table_name", "row_count") == counts
+    assert rows_of(jobs.csv_export(*in_place), "table_name", "row_count") == counts
+    assert rows_of(jobs.store_snapshot(*in_place).groupBy("table_name").sum("row_count")) == counts
+    expired = rows_of(jobs.retention_expire(*in_place), "table_name", "rows_before", "rows_after")
+    assert expired == [("segments", 1, 0), ("segments", 1, 1)]
+    jobs.table_purge(*in_place, everything=True)
+    assert jobs.table_counts(spark, store_dir).isEmpty()
+
+    (snapshot,) = Path(store_dir, "snapshots").iterdir()
     for _ in range(2):
-        table.append(read_table(spark, data_dir, CLOCK_OFFSETS))
-    folders, rows = table.folders(), table.read()
-    retired = jobs.store_compact(spark, store_dir)
-    assert sorted(part.event_date.day for part in table.folders().values()) == [20, 21]
-    versions = [f"{store_dir}/clock_offsets/versions/{number:010}.json" for number in (1, 2)]
-    assert {path for (path,) in rows_of(retired, "retired")} == {*folders, *versions}
-    assert_same_rows(table.read(), rows)
+        assert jobs.store_restore(spark, snapshot, store_dir).where("differing_rows > 0").isEmpty()
+    assert rows_of(read_whole(spark, store_dir, SEGMENTS)) == written
+
+
+def test_a_store_survives_its_whole_life(spark, small_dir, store_dir):
+    def counts(statement: str, time: str = "0", days: int = 100_000) -> tuple:
+        cutoffs = (b.ns_at(day) - days * DAY for day in ("2024-11-12", "2025-10-22"))
+        kept = ", ".join(f"count(*) FILTER ({time} >= {cutoff})" for cutoff in cutoffs)
+        ((total, *left),) = rows_of(
+            run_sql(f"SELECT count(*), {kept} FROM ({statement})", small_dir)
+        )
+        return total, total, total, *left, 0, total, 0
+
+    report = {row[0]: row[1:] for row in rows_of(store_housekeeping(spark, small_dir, store_dir))}
+    frames = f"FROM '{store_dir}/packets/**/*.parquet'"
+    assert report == {
+        "segments": counts(segments_sql.SEGMENTS_WIDE, "start_ns", 365),
+        "directional_segments": counts(segments_sql.SEGMENTS_DIRECTIONAL, "start_ns", 365),
+        "rejects": counts(segments_sql.REJECTED_SEQUENCES),
+        "tcp_observations": counts(probes_sql.PROBE_TCP_INGEST, "epoch_ns", 30),
+        "packets": counts(frames, "epoch_ns", 30),
+        "device_rtts": counts(experiments_sql.PING_LOG_INGEST),
+        "probe_status": counts(collectors_sql.STREAM_PROBE_LIVENESS),
+    }
+    with pytest.raises(ValueError, match="holds tables already"):
+        store_housekeeping(spark, small_dir, store_dir)
 
 
 def test_old_backups_are_restored_from_a_folder_and_tidied(spark, data_dir, tmp_path):

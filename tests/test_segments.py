@@ -1,5 +1,7 @@
 """The main jobs on hand-worked pings."""
 
+from datetime import date
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -154,9 +156,9 @@ def test_polls_wait_for_pings_in_flight_and_survive_a_stop(spark, data_dir, stor
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(Table, "append", stop_between_the_tables)
-        segments_incremental(spark, data_dir, store_dir, cuts=cuts[:1])
+        segments_incremental(spark, data_dir, store_dir, cuts=cuts[:1], close=False)
     for _ in range(2):
-        decided = segments_incremental(spark, data_dir, store_dir, cuts=cuts[1:])
+        decided = segments_incremental(spark, data_dir, store_dir, cuts=cuts[1:], close=False)
     assert rows_of(decided, "sequence", "status", "poll") == [
         ("early", "stored", 1),
         ("in flight", "stored", 2),
@@ -164,10 +166,53 @@ def test_polls_wait_for_pings_in_flight_and_survive_a_stop(spark, data_dir, stor
     ]
     stored = Store(spark, store_dir).table(SEGMENTS).read()
     assert rows_of(stored, "xran_epc_ns") == [(300 * US,)] * 2
-    closed = segments_incremental(spark, data_dir, store_dir, cuts=[], close=True)
+    closed = segments_incremental(spark, data_dir, store_dir, cuts=[])
     assert rows_of(closed.where("poll = 3"), "sequence", "status") == [("unfinished", "rejected")]
 
 
+def test_polls_find_backdated_pings_but_skip_settled_files(spark, one_ping, store_dir):
+    def poll(*times: str, close: bool = False) -> list[tuple]:
+        cuts = [b.utc(f"2024-10-20 {time}") for time in times]
+        decided = segments_incremental(spark, one_ping, store_dir, cuts=cuts, close=close)
+        return rows_of(decided, "sequence", "poll")
+
+    assert poll("12:10") == [("a", 1)]
+    b.damage_files(f"{one_ping}/icmp_observations.parquet")
+    write_table(one_ping, ICMP_OBSERVATIONS, ping("a") + ping("b", NOON + 300 * SECOND))
+    assert poll("12:20") == [("a", 1), ("b", 2)]
+    for number, name in enumerate("cd", start=3):
+        write_table(one_ping, ICMP_OBSERVATIONS, ping(name, NOON - b.DAY))
+        assert poll(close=True)[-1] == (name, number)
+
+
+def test_the_main_job_takes_a_time_range_and_the_samples_of_each_run(spark, data_dir):
+    pings = [row for n in range(4) for row in ping(str(n), NOON + n * 60 * SECOND)]
+    write_table(data_dir, ICMP_OBSERVATIONS, pings)
+    write_table(data_dir, CLOCK_OFFSETS, [sample(NOON + n * 60 * SECOND, 10**n) for n in range(4)])
+    minutes = {"start": b.utc("2024-10-20 12:01"), "end": b.utc("2024-10-20 12:03")}
+    stored = jobs.segments_wide(spark, data_dir, correction="run", **minutes)
+    assert rows_of(stored, "sequence", "offset_ns") == [("1", 55), ("2", 55)]
+
+
+def test_a_backfill_keeps_days_apart_and_equals_one_run_per_day(spark, data_dir, store_dir):
+    midnight, tomorrow = b.ns_at("2024-10-21 04:00"), NOON + b.DAY
+    today = ping("twice") + ping("retried", without=[7]) + ping("across", midnight - 1)
+    write_table(data_dir, ICMP_OBSERVATIONS, today)
+    write_table(data_dir, ICMP_OBSERVATIONS, ping("twice", midnight) + ping("retried", tomorrow))
+    write_table(
+        data_dir, CLOCK_OFFSETS, [sample(NOON, 1), sample(midnight, 5), sample(tomorrow, 9)]
+    )
+    days = [date(2024, 10, 20), date(2024, 10, 21)]
+    expected = [("retried", days[1], 1, 9), ("twice", days[0], 1, 1)]
+    shown = ("sequence", "local_date", "offset_samples", "offset_ns")
+    assert rows_of(jobs.segments_daily_backfill(spark, data_dir), *shown) == expected
+    for day, so_far in [(days[0], expected[1:]), (days[1], expected), (days[0], expected)]:
+        stored = jobs.segments_daily_backfill(
+            spark, data_dir, store_dir, first_day=day, last_day=day
+        )
+        assert rows_of(stored, *shown) == so_far
+
+
 def test_hops_add_up_and_every_ping_is_either_stored_or_rejected(spark, medium_dir):
     stored = jobs.segments_wide(spark, medium_dir)
     rejected = jobs.rejected_sequences(spark, medium_dir)

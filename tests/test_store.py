@@ -9,7 +9,7 @@ import pytest
 from hopscope.operators.clock import COLLECTION_ORDER, SAMPLE_KEY
 from hopscope.session import CHECKPOINT_DIR, preferring, shared_folder
 from hopscope.sources.files import Folder
-from hopscope.sources.store import Batch, ConcurrentWriteError, Partition, Store, Table
+from hopscope.sources.store import Batch, Partition, Store, Table
 from hopscope.sources.tables import CLOCK_OFFSETS, ICMP_OBSERVATIONS, ddl
 from hopscope.streaming.collectors import stream_dedup
 from tests.support.building import DAY, NOON, sample, sighting
@@ -44,59 +44,65 @@ def test_a_replayed_batch_is_stored_once(table):
     assert offsets(table) == [1, 1, 1]
 
 
-def test_an_upsert_rewrites_only_its_dates_and_spares_earlier_readers(table):
+def test_a_batch_is_not_brought_back_after_its_rows_have_left(table):
+    table.append(frame(table, sample(NOON, 1)), Batch("a", 0))
+    table.drop(lambda partition: True)
+    table.append(frame(table, sample(NOON, 1)), Batch("a", 0))
+    assert offsets(table) == []
+
+
+def test_a_table_is_plain_parquet(table):
     table.append(frame(table, sample(NOON, 1), sample(NOON + DAY, 2)))
-    folders, earlier_reader = table.folders(), table.read()
-    table.upsert(frame(table, sample(NOON + DAY, None)), SAMPLE_KEY, COLLECTION_ORDER)
-    assert offsets(table) == [1, None]
-    assert [folders[path] for path in folders.keys() & table.folders()] == [TODAY]
-    assert folders.keys() & table.retired_paths() == folders.keys() - table.folders()
-    assert rows_of(earlier_reader, "offset_ns") == [(1,), (2,)]
+    table.upsert(frame(table, sample(NOON, 3)), SAMPLE_KEY)
+    assert rows_of(table.spark.read.parquet(table.path), "offset_ns") == [(2,), (3,)]
 
 
-def test_a_stop_during_a_merge_loses_nothing(table, monkeypatch):
-    table.append(frame(table, sample(NOON, 1)))
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Folder, "publish", Mock(side_effect=InterruptedError))
-        table.upsert(frame(table, sample(NOON, 2)), SAMPLE_KEY)
-    assert offsets(table) == [1]
-    table.upsert(frame(table, sample(NOON, 2)), SAMPLE_KEY)
-    assert offsets(table) == [2]
+def test_an_append_looks_at_no_earlier_write(table, monkeypatch):
+    table.append(frame(table, sample(NOON, 1)), Batch("a", 0))
+    with monkeypatch.context() as patch:
+        for costly in ("glob", "read_text", "publish"):
+            patch.setattr(Folder, costly, Mock(side_effect=AssertionError))
+        table.append(frame(table, sample(NOON, 2)), Batch("a", 1))
+    assert offsets(table) == [1, 2]
 
 
-def test_a_rewrite_keeps_what_another_job_appends_meanwhile(table):
-    def negate_while_appending(rows):
-        table.append(frame(table, sample(NOON, 2)))
-        return rows.withColumn("offset_ns", -rows.offset_ns)
+def test_an_upsert_rewrites_only_its_dates_and_deletes_nothing(table, store_dir):
+    table.append(frame(table, sample(NOON, 1), sample(NOON + DAY, 2)))
+    folders = table.folders()
+    table.upsert(frame(table, sample(NOON + DAY, None)), SAMPLE_KEY, COLLECTION_ORDER)
+    assert offsets(table) == [1, None]
+    assert [folders[path] for path in folders.keys() & table.folders()] == [TODAY]
+    assert len(list(Path(store_dir, "_retired").rglob("part-*.parquet"))) == 1
 
-    table.append(frame(table, sample(NOON, 1)))
-    table.rewrite(lambda partition: partition == TODAY, negate_while_appending)
-    assert offsets(table) == [-1, 2]
 
+@pytest.mark.parametrize(
+    ("step", "calls", "seen"), [("publish", 0, 1), ("move", 0, 2), ("move", 1, 2), ("move", 2, 2)]
+)
+def test_a_stop_during_a_merge_loses_and_doubles_nothing(table, monkeypatch, step, calls, seen):
+    original, allowed = getattr(Folder, step), iter(range(calls))
 
-def test_a_rewrite_cannot_bring_back_what_another_job_dropped(table):
-    def drop_meanwhile(rows):
-        table.drop(lambda partition: True)
-        return rows
+    def until_stopped(*arguments):
+        if next(allowed, None) is None:
+            raise InterruptedError
+        original(*arguments)
 
     table.append(frame(table, sample(NOON, 1)))
-    with pytest.raises(ConcurrentWriteError):
-        table.rewrite(lambda partition: True, drop_meanwhile)
-    assert offsets(table) == []
-
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, step, until_stopped)
+        table.upsert(frame(table, sample(NOON, 2)), SAMPLE_KEY)
+    assert offsets(table) == [seen]
+    table.upsert(frame(table, sample(NOON, 3)), SAMPLE_KEY)
+    assert offsets(table) == [3]
 
-def test_two_merges_of_one_date_cannot_both_store_a_key(table, store_dir, monkeypatch):
-    write = table._write
 
-    def write_while_another_merges(*arguments):
-        other = Store(table.spark, store_dir).table(CLOCK_OFFSETS)
-        other.upsert(frame(other, sample(NOON, 1)), SAMPLE_KEY)
-        return write(*arguments)
+def test_thinning_keeps_what_another_job_appends_meanwhile(table):
+    def positive_while_appending(rows):
+        table.append(frame(table, sample(NOON, -2)))
+        return rows.where("offset_ns > 0")
 
-    monkeypatch.setattr(table, "_write", write_while_another_merges)
-    with pytest.raises(ConcurrentWriteError):
-        table.upsert(frame(table, sample(NOON, 2)), SAMPLE_KEY)
-    assert offsets(table) == [1]
+    table.append(frame(table, sample(NOON, -1), sample(NOON, 1), sample(NOON + DAY, -3)))
+    table.thin({TODAY.event_date}, positive_while_appending)
+    assert offsets(table) == [-2, 1, -3]
 
 
 def test_any_text_can_name_a_measurement(spark, store_dir):
@@ -107,6 +113,8 @@ def test_any_text_can_name_a_measurement(spark, store_dir):
     followed = stream_dedup(spark, store_dir)
     assert rows_of(followed, "probe") == rows_of(table.read(), "probe")
     assert {partition.measurement for partition in table.folders().values()} == set(probes)
+    table.thin({TODAY.event_date}, lambda rows: rows.where("probe != '007'"))
+    assert {probe for (probe,) in rows_of(table.read(), "probe")} == set(probes) - {"007"}
 
 
 def test_new_stores_go_to_the_folder_that_the_session_names(spark):

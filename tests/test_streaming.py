@@ -8,8 +8,19 @@ from itertools import groupby
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from hopscope.sources.store import Store, Table
-from hopscope.sources.tables import CLOCK_LOGS, CLOCK_OFFSETS, ICMP_OBSERVATIONS, PACKETS, SEGMENTS
+from hopscope.plans import maintenance
+from hopscope.sources.files import Folder
+from hopscope.sources.store import Store
+from hopscope.sources.tables import (
+    BUCKET_PINGS,
+    BUCKET_STATS,
+    CLOCK_LOGS,
+    CLOCK_OFFSETS,
+    ICMP_OBSERVATIONS,
+    PACKETS,
+    SEGMENTS,
+    UNCOUNTED_PINGS,
+)
 from hopscope.streaming import collectors, collectors_sql, live, live_sql
 from tests.support import building as b
 from tests.support.building import NOON, SECOND, ping, sighting, write_table
@@ -37,16 +48,20 @@ def open_pings(spark, store_dir: str, job: str) -> list[tuple]:
 
 
 @pytest.fixture
-def stop_after_a_write(monkeypatch):
-    """Make the next write succeed and then stop its job, before Spark notes the batch."""
-    publish = Table._publish
+def stop_at_a_write(monkeypatch):
+    """Stop a job at its next write, just before or just after the rows are exposed."""
+    move = Folder.move
+
+    def arm(*, exposed: bool) -> None:
+        def move_and_stop(*arguments):
+            if exposed:
+                move(*arguments)
+            monkeypatch.undo()
+            raise InterruptedError("stopped for the test")
 
-    def publish_and_stop(*arguments, **options):
-        publish(*arguments, **options)
-        monkeypatch.undo()
-        raise InterruptedError("stopped for the test")
+        monkeypatch.setattr(Folder, "move", move_and_stop)
 
-    return lambda: monkeypatch.setattr(Table, "_publish", publish_and_stop)
+    return arm
 
 
 @pytest.mark.parametrize(
@@ -63,25 +78,24 @@ def stop_after_a_write(monkeypatch):
     ids=lambda value: getattr(value, "__name__", ""),
 )
 def test_small_batches_and_a_stop_change_nothing(
-    spark, awkward_dir, data_dir, store_dir, stop_after_a_write, job, source, statement
+    spark, awkward_dir, data_dir, store_dir, stop_at_a_write, job, source, statement
 ):
     write_table(data_dir, CLOCK_OFFSETS, b.read_rows(awkward_dir, CLOCK_OFFSETS))
     rows = b.read_rows(awkward_dir, source)
     unordered = [rows[start::3] for start in range(3)]
     for file in in_arrival_order(rows, 3) if source is ICMP_OBSERVATIONS else unordered:
         write_table(data_dir, source, file)
-    stop_after_a_write()
+    stop_at_a_write(exposed=True)
     with pytest.raises(StreamingQueryException, match="stopped for the test"):
         job(spark, data_dir, store_dir, max_files=1, every=timedelta(milliseconds=100))
-    closing = {"close": True} if job.__name__ in live.__all__ else {}
-    resumed = job(spark, data_dir, store_dir, max_files=1, **closing)
+    resumed = job(spark, data_dir, store_dir, max_files=1)
     assert_same_rows(resumed, run_sql(statement, data_dir))
 
 
 def test_a_ping_waits_for_every_on_time_sighting_and_is_then_freed(spark, data_dir, store_dir):
     def deliver(*sightings: dict) -> list[tuple]:
         write_table(data_dir, ICMP_OBSERVATIONS, list(sightings))
-        return rows_of(live.stream_rejects(spark, data_dir, store_dir), "sequence")
+        return rows_of(live.stream_rejects(spark, data_dir, store_dir, close=False), "sequence")
 
     # The worst case: a sighting is as late as can be while another clock is as far ahead as can be.
     last_chance = NOON + b.STEP_TIMES[6] + 10 * SECOND
@@ -93,39 +107,102 @@ def test_a_ping_waits_for_every_on_time_sighting_and_is_then_freed(spark, data_d
     assert open_pings(spark, store_dir, "rejects") == [("next",)]
 
 
-def test_a_closed_stream_can_be_resumed_with_later_pings(spark, data_dir, store_dir):
-    write_table(data_dir, ICMP_OBSERVATIONS, ping("a"))
-    live.stream_segments(spark, data_dir, store_dir, close=True)
-    write_table(data_dir, ICMP_OBSERVATIONS, ping("a", NOON + MINUTE))
-    stored = live.stream_segments(spark, data_dir, store_dir, close=True)
-    assert rows_of(stored, "start_ns") == [(NOON,), (NOON + MINUTE,)]
+def test_a_closed_stream_takes_every_later_ping_and_repeats_none(spark, data_dir, store_dir):
+    starts = [NOON, NOON + 5 * SECOND, NOON + MINUTE]
+    for delivered in range(1, 4):
+        pings = [row for start in starts[:delivered][-2:] for row in ping(str(start), start)]
+        write_table(data_dir, ICMP_OBSERVATIONS, pings)
+        stored = live.stream_segments(spark, data_dir, store_dir)
+    assert rows_of(stored, "start_ns") == [(start,) for start in starts]
+
 
+def test_pings_that_come_out_of_order_are_reported(spark, data_dir, store_dir, caplog):
+    for start in (NOON, NOON - 10 * MINUTE):
+        write_table(data_dir, ICMP_OBSERVATIONS, ping("a", start))
+        live.stream_segments(spark, data_dir, store_dir, close=False)
+    assert "ignored 1 pings that came out of arrival order" in caplog.text
 
-def test_a_bucket_is_stored_when_over_and_restated_for_a_straggler(spark, data_dir, store_dir):
+
+def test_a_bucket_waits_for_a_straggler_and_is_stored_once(spark, data_dir, store_dir, caplog):
     def samples(**options) -> list[int]:
         stats = live.stream_bucket_stats(spark, data_dir, store_dir, **options)
         return [count for _, count in rows_of(stats.where("hop = 'ue_xran'"), "bucket", "samples")]
 
+    def pings_in(spec) -> list[str]:
+        return [name for (name,) in rows_of(Store(spark, store_dir).table(spec).read(), "sequence")]
+
     echoes = [sighting("straggler", b.LINKS[7], NOON + n * 9 * SECOND) for n in range(1, 40)]
-    prompt = [*ping("prompt"), *ping("later", NOON + 3 * MINUTE)]
-    write_table(data_dir, ICMP_OBSERVATIONS, [*prompt, *ping("straggler"), *echoes])
-    assert samples(close=False) == [1]
-    assert samples(close=True) == [2, 1]
+    prompt = [*ping("early", NOON - MINUTE), *ping("prompt"), *ping("later", NOON + 3 * MINUTE)]
+    newest = ping("newest", NOON + 6 * MINUTE)
+    write_table(data_dir, ICMP_OBSERVATIONS, [*prompt, *ping("straggler"), *echoes, *newest])
+    assert (samples(close=False), pings_in(BUCKET_PINGS)) == ([1], ["later", "prompt"])
+    assert (samples(), pings_in(BUCKET_PINGS)) == ([1, 2, 1, 1], [])
+
+    after_closing = ping("shut out", NOON + 6 * MINUTE + SECOND) + ping("next", NOON + 7 * MINUTE)
+    write_table(data_dir, ICMP_OBSERVATIONS, after_closing)
+    assert (samples(), pings_in(UNCOUNTED_PINGS)) == ([1, 2, 1, 1, 1], ["shut out"])
+    assert "1 pings came after their bucket was closed" in caplog.text
+    assert not Folder(spark, store_dir).exists(f"_retired/{BUCKET_STATS.name}")
+
+
+def test_a_stop_before_a_write_is_exposed_doubles_nothing_downstream(
+    spark, data_dir, tmp_path, stop_at_a_write
+):
+    write_ping_captures(tmp_path / "captures", 1, NOON)
+    stop_at_a_write(exposed=False)
+    with pytest.raises(StreamingQueryException, match="stopped for the test"):
+        collectors.stream_captures(spark, data_dir, data_dir, capture_dir=tmp_path / "captures")
+    stored = collectors.stream_captures(
+        spark, data_dir, data_dir, capture_dir=tmp_path / "captures"
+    )
+    status = collectors.stream_probe_liveness(spark, data_dir)
+    assert stored.count() == sum(count for (count,) in rows_of(status, "sightings")) == 8
+
+
+def test_streams_see_neither_expired_nor_purged_rows_nor_a_row_twice(spark, data_dir, store_dir):
+    def sightings_seen(*resumed_in: str) -> int:
+        status = collectors.stream_probe_liveness(spark, store_dir, *resumed_in)
+        return sum(count for (count,) in rows_of(status, "sightings"))
+
+    write_table(data_dir, ICMP_OBSERVATIONS, ping("old") + ping("new", NOON + 10 * MINUTE))
+    maintenance.store_restore(spark, data_dir, store_dir)
+    assert sightings_seen(store_dir) == 16
+    maintenance.retention_expire(spark, store_dir, store_dir, as_of=b.utc("2024-11-19 12:05"))
+    assert (sightings_seen(), sightings_seen(store_dir)) == (8, 16)
+    maintenance.table_purge(spark, store_dir, store_dir, everything=True)
+    assert collectors.stream_dedup(spark, store_dir).isEmpty()
+
+
+def test_a_repeat_is_held_back_for_weeks_without_reading_other_runs(spark, data_dir, store_dir):
+    history = [row for run_id in range(0, 20_000, 1000) for row in ping("a", run_id=run_id)]
+    write_table(data_dir, ICMP_OBSERVATIONS, history)
+    collectors.stream_dedup(spark, data_dir, store_dir)
+    b.damage_files(store_dir, "id_bucket=[!0]*/*/*.parquet")
+    weeks_late = ping("a", run_id=1000, delay_ns=40 * b.DAY) + ping("b", run_id=1000)
+    write_table(data_dir, ICMP_OBSERVATIONS, weeks_late)
+    collectors.stream_dedup(spark, data_dir, store_dir)
+    stored = spark.read.schema(
+        "run_id long, sequence string"
+    ).parquet(f"{store_dir}/first_arrivals")
+    counts = stored.where("id_bucket = 0").groupBy("run_id", "sequence").count()
+    assert rows_of(counts) == [(0, "a", 8), (1000, "a", 8), (1000, "b", 8)]
 
 
 def test_each_ping_keeps_the_correction_known_when_it_was_stored(spark, data_dir, store_dir):
-    write_table(data_dir, CLOCK_OFFSETS, [b.sample(NOON, 100_000)])
+    write_table(data_dir, CLOCK_OFFSETS, [b.sample(NOON, 100_000), b.sample(NOON, 7, device_id=2)])
     write_table(data_dir, ICMP_OBSERVATIONS, ping("first"))
-    live.stream_live_correction(spark, data_dir, store_dir, close=True)
+    live.stream_live_correction(spark, data_dir, store_dir)
     logged = b.clock_log(1, b.chrony_line("2024-10-20T08:05:00-04:00", "+500us"))
     write_table(data_dir, CLOCK_LOGS, [logged])
-    write_table(data_dir, ICMP_OBSERVATIONS, ping("second", NOON + 10 * MINUTE))
-    stored = live.stream_live_correction(spark, data_dir, store_dir, close=True)
+    later = ping("second", NOON + 10 * MINUTE) + ping("silent", NOON + 10 * MINUTE, device_id=2)
+    write_table(data_dir, ICMP_OBSERVATIONS, later)
+    stored = live.stream_live_correction(spark, data_dir, store_dir)
     assert rows_of(stored, "sequence", "offset_samples", "offset_ns", "ue_xran_adjust_ns") == [
         ("first", 1, 100_000, 12_300_000),
         ("second", 2, 300_000, 12_100_000),
+        ("silent", 1, 7, 12_399_993),
     ]
-    assert Store(spark, store_dir).table(CLOCK_OFFSETS).read().count() == 2
+    assert Store(spark, store_dir).table(CLOCK_OFFSETS).read().count() == 3
     assert not spark.streams.active
 
 
