@@ -2,7 +2,8 @@
 
 Spark's ``median`` and ``percentile`` gather all distinct values of a group in the memory of one
 task. Here small groups are ranked by a window, and large ones in two passes: a histogram finds the
-few narrow bins that hold the wanted ranks, and only the values in those bins are ever sorted.
+few narrow bins that hold the wanted ranks, and only the values in those bins are ever sorted. A
+bin that is still too crowded for one task is divided again first.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hopscope.functions.numbers import log_bin
-from hopscope.operators.skew import attach, by_group_size
+from hopscope.operators.skew import by_group_size, fits_one_task, join_lookup, sized_for_join
+from hopscope.session import materialize
 
 # Bins are 0.1% of their value wide, which leaves any group with fewer than 100,000 of them.
 _BIN_RESOLUTION = 1024
@@ -113,18 +115,28 @@ def _rank_near(
     rows: DataFrame, keys: Sequence[str], value: str, quantiles: Sequence[Quantile]
 ) -> DataFrame:
     """Rank only the distinct values that share a bin with a wanted rank."""
-    total_weight = F.expr("sum(_weight) as _weight")
-    cell = [*keys, "_bin"]
-    binned = rows.select(*keys, value, "_weight", log_bin(value, _BIN_RESOLUTION).alias("_bin"))
+    weight = F.expr("sum(_weight) as _weight")
+    summary = (weight, F.count("*").alias("_rows"), F.min(value).alias("_low"))
+    summary += ((F.max(value) - F.min(value)).alias("_width"),)
     ranks = [rank for wanted in quantiles for rank in wanted.ranks()]
-    wanted_bins = (
-        _rank_all(binned.groupBy(*cell).agg(total_weight), keys, "_bin")
-        .where(" or ".join(f"{rank} between _rank - _weight + 1 and _rank" for rank in ranks))
-        .selectExpr(*cell, "_samples", "_rank - _weight as _below")
-    )
-    return (
-        attach(binned, wanted_bins, cell)
-        .groupBy(*cell, "_samples", "_below", value)
-        .agg(total_weight)
-        .selectExpr("*", f"_below + {_running_weight(cell, value)} as _rank")
-    )
+    holds_rank = " or ".join(f"{rank} between _rank - _weight + 1 and _rank" for rank in ranks)
+
+    def ranked_by(order: str, *aggregates: Column) -> DataFrame:
+        within = near.groupBy(*cell, "_samples", "_below", order).agg(*aggregates)
+        return within.selectExpr("*", f"_below + {_running_weight(cell, order)} as _rank")
+
+    cell = [*keys, "_bin"]
+    near = rows.withColumn("_bin", log_bin(value, _BIN_RESOLUTION))
+    bins = _rank_all(near.groupBy(*cell).agg(*summary), keys, "_bin")
+    while True:
+        wanted = materialize(bins.where(holds_rank))
+        bin_count, most_values = wanted.selectExpr("count(*)", "max(least(_rows, _width))").first()
+        wanted = wanted.selectExpr(*cell, "_samples", "_rank - _weight as _below", "_low", "_width")
+        near = near.select(*cell, value, "_weight")
+        near = join_lookup(near, sized_for_join(wanted, bin_count), cell, "inner")
+        if fits_one_task(rows, most_values or 0):
+            return ranked_by(value, weight)
+        part, share = f"_part{len(cell)}", f"({value} - _low) / (_width + 1)"
+        near = near.selectExpr("*", f"floor({share} * {_BIN_RESOLUTION}) as {part}")
+        bins = ranked_by(part, *summary)
+        cell = [*cell, part]

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hopscope.operators.ordering import first_rows, with_previous, with_row_number
-from hopscope.operators.quantiles import Quantile, exact_median, exact_quantiles
+from hopscope.operators.quantiles import Quantile, _rank_near, exact_median, exact_quantiles
 from tests.support.comparing import assert_has_rows, rows_of
 
 pytestmark = pytest.mark.usefixtures("large_scale_plans")
@@ -62,6 +62,13 @@ def test_the_median_of_a_whole_table_averages_the_middle_two(spark):
     assert rows_of(exact_median(values, [], "value")) == [(4, 1501.0)]
 
 
+def test_values_that_crowd_one_bin_are_not_sorted_together(spark):
+    near_forty_seconds = spark.range(40 * 10**9, 40 * 10**9 + 50_000).toDF("value")
+    assert rows_of(exact_median(near_forty_seconds, [], "value")) == [(50_000, 40_000_024_999.5)]
+    weighted = near_forty_seconds.withColumn("_weight", F.lit(1))
+    assert _rank_near(weighted, [], "value", [Quantile(50)]).count() == 2
+
+
 @on_both_plans
 def test_row_numbers(rows, records, hot):
     expected = [
