@@ -100,12 +100,15 @@ def from_directional(rows: DataFrame) -> DataFrame:
 def archived_directions(archive: DataFrame) -> DataFrame:
     """The archive's uplink and downlink rows, under the hop names of :func:`to_directional`."""
     rows = archive.where("measurement in ('uplink', 'downlink')")
-    pairs = (*STRETCHES.values(), CORRECTED_RADIO_HOPS)
+    hops = (
+        f"if(measurement = 'uplink', {METRICS[up]}, {METRICS[down]}) as {up}_ns"
+        for up, down in (*STRETCHES.values(), CORRECTED_RADIO_HOPS)
+    )
     return rows.selectExpr(
         *PING,
         "start_ns",
         "measurement as direction",
-        *(f"if(measurement = 'uplink', {METRICS[up]}, {METRICS[down]}) {up}_ns" for up, down in pairs),
+        *hops,
         "cloudlet_proc_ns",
         f"{METRICS['rtt']} as rtt_ns",
     )

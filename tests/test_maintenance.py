@@ -1,6 +1,6 @@
 """Backups read back whole, and cleanups take out no more than they should."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
@@ -181,6 +181,17 @@ def test_restored_sightings_are_stored_once_with_their_payload_time(spark, small
     assert timed.count() == restored.where("data_time_text is not null").count() > 0
 
 
+def test_counts_give_the_utc_dates_of_each_measurement(spark, data_dir):
+    write_table(data_dir, ICMP_OBSERVATIONS, b.ping("a", NOON + DAY // 2 - 1, without=[3, 4]) * 2)
+    write_table(data_dir, CLOCK_OFFSETS, [sample(NOON, None)])
+    today, tomorrow = date(2024, 10, 20), date(2024, 10, 21)
+    assert rows_of(jobs.table_counts(spark, data_dir)) == [
+        ("clock_offsets", "offsets", 1, today, today),
+        ("icmp_observations", "core", 8, tomorrow, tomorrow),
+        ("icmp_observations", "ue", 4, today, tomorrow),
+    ]
+
+
 def test_a_scan_takes_a_measurement_a_half_open_range_and_an_order(spark, data_dir):
     write_table(data_dir, ICMP_OBSERVATIONS, b.ping("a") + b.ping("b") + b.ping("c", NOON + DAY))
     day = {"start": b.utc("2024-10-20 12:00"), "end": b.utc("2024-10-21 12:00")}

@@ -136,6 +136,35 @@ def test_the_nearest_sample_is_found_to_the_nanosecond(spark, data_dir):
     assert [offset for _, offset in corrected] == [None, 1, 1, 2, None]
 
 
+def test_a_run_is_corrected_by_the_samples_from_its_first_to_its_last_start(spark, data_dir):
+    runs = [*ping("a"), *ping("b", NOON + 2 * SECOND), *ping("c", NOON + 1, run_id=2)]
+    write_table(data_dir, ICMP_OBSERVATIONS, runs + ping("lost", NOON + 3 * SECOND, without=[7]))
+    offsets = {-1: 900, 0: 10, 1: None, 2: 15, 3: 900}
+    write_table(data_dir, CLOCK_OFFSETS, [sample(NOON + n * SECOND, offsets[n]) for n in offsets])
+    assert rows_of(jobs.segments_range_offset(spark, data_dir)) == [
+        (1, "a", 1, 2, 12.5, 12_399_987.5, 6_600_012.5),
+        (1, "b", 1, 2, 12.5, 12_399_987.5, 6_600_012.5),
+        (2, "c", 1, 0, 0, 12_400_000, 6_600_000),
+    ]
+
+
+def test_the_split_of_the_radio_hops_ignores_the_radio_probes_clock(spark, one_ping):
+    ahead = NOON + 40 * SECOND
+    at_station = [("a", b.ENB, b.S1, 12 * MS), ("a", b.S1, b.ENB, 14 * MS), ("b", b.ENB, b.S1, 0)]
+    rows = [sighting(name, ("xran", src, dst), ahead + at) for name, src, dst, at in at_station]
+    write_table(one_ping, ICMP_OBSERVATIONS, rows + ping("b"))
+    split = jobs.radio_hop_split(spark, one_ping)
+    assert rows_of(split) == [(1, "a", 19_980 * US, 17_980 * US, 1020 * US)]
+
+
+def test_only_pings_that_late_sightings_change_need_a_backfill(spark, one_ping):
+    rows = [*ping("at the limit", delay_ns=30 * SECOND), *ping("late", delay_ns=30 * SECOND + US)]
+    rows += [*ping("changed"), sighting("changed", b.LINKS[0], NOON - US, delay_ns=-31 * SECOND)]
+    write_table(one_ping, ICMP_OBSERVATIONS, rows + ping("a", delay_ns=b.DAY))
+    unwritten = jobs.unwritten_segments(spark, one_ping)
+    assert rows_of(unwritten, "sequence", "start_ns") == [("changed", NOON - US), ("late", NOON)]
+
+
 def test_polls_wait_for_pings_in_flight_and_survive_a_stop(spark, data_dir, store_dir, monkeypatch):
     cuts = [b.utc("2024-10-20 12:00"), b.utc("2024-10-20 13:00")]
     early = NOON - 60 * SECOND
