@@ -29,7 +29,8 @@ def outcomes(archive: bytes) -> list:
 
 
 def test_pages_come_back_whole_and_copies_as_revisits(spark, tmp_path, either_plan):
-    at_limit, below, framed = "é" * 50, "b" * 99, "\r\n\r\nWARC/1.1\r\nContent-Length: 1\r\n\r\n\x1f"
+    at_limit, below = "é" * 50, "b" * 99
+    framed = "\r\n\r\nWARC/1.1\r\nContent-Length: 1\r\n\r\n\x1f"
     pages = [
         (5, "http://example.com/a b\r\nWARC-Type: x", at_limit, 3),
         *[(3, "http://example.com/é", at_limit, None)] * 2,
