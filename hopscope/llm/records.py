@@ -4,10 +4,12 @@ A data file is a sequence of frames, all numbers little-endian::
 
     uint64 length | uint32 masked checksum of the length | payload | uint32 masked checksum of it
 
-A payload is a flag that tells whether there is a ``doc_id``, that id as an int64, and the token ids
-as uint32. The checksum is CRC-32, rotated and offset so that it stays strong over data that holds
-checksums itself. A folder holds ``data/``, the table ``index`` and, written last, the table
-``files``. Readers go by these tables, so they never see a file of an unfinished write.
+A payload is a flag that tells whether there is a ``doc_id``, that id as an int64, the width of a
+token id, and the ids: two bytes each if all of them fit, else four. The checksum is CRC-32, rotated
+and offset so that it stays strong over data that holds checksums itself.
+
+A folder holds ``data/``, the table ``index`` and, written last, the table ``files``. Readers go by
+these tables, so they never see a file of an unfinished write.
 """
 
 import io
@@ -18,6 +20,7 @@ from itertools import groupby
 from operator import itemgetter
 from typing import BinaryIO
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -42,7 +45,7 @@ _INDEX = pa.schema(
 
 _LENGTH = struct.Struct("<Q")
 _CHECKSUM = struct.Struct("<I")
-_IDENTITY = struct.Struct("<?q")
+_HEAD = struct.Struct("<?qB")
 _MASK_OFFSET = 0xA282EAD8
 
 
@@ -101,7 +104,8 @@ def write_records(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
     """Read each file from front to back, verifying every frame and the number of them.
 
-    Gives ``doc_id``, ``start`` (the ids of all earlier records), ``n_tokens`` and ``token_ids``.
+    Gives ``doc_id``, ``start`` (the ids of all earlier records), ``n_tokens``, and ``token_ids`` as
+    little-endian 32-bit integers.
     """
     data_uri = Folder(spark, f"{folder}/data").uri
 
@@ -185,13 +189,16 @@ def _masked_checksum(data: bytes) -> bytes:
 
 
 def _pack(doc_id: int | None, ids: bytes) -> bytes:
-    return _IDENTITY.pack(doc_id is not None, doc_id or 0) + ids
+    values = np.frombuffer(ids, ID_TYPE)
+    width = 2 if values.max() < 1 << 16 else ID_TYPE.itemsize
+    head = _HEAD.pack(doc_id is not None, doc_id or 0, width)
+    return head + values.astype(f"<u{width}").tobytes()
 
 
 def _unpack(payload: bytes) -> tuple[int | None, int, bytes]:
-    has_id, doc_id = _IDENTITY.unpack_from(payload)
-    ids = payload[_IDENTITY.size :]
-    return doc_id if has_id else None, len(ids) // ID_TYPE.itemsize, ids
+    has_id, doc_id, width = _HEAD.unpack_from(payload)
+    values = np.frombuffer(payload, f"<u{width}", offset=_HEAD.size)
+    return doc_id if has_id else None, len(values), values.astype(ID_TYPE).tobytes()
 
 
 def _file_name(file: int) -> str:

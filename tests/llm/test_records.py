@@ -83,6 +83,15 @@ def test_a_file_that_lost_whole_records_is_noticed(spark, vocabulary, tmp_path):
         records.read_records(spark, f"{tmp_path}/out").collect()
 
 
+@pytest.mark.parametrize(("end_id", "width"), [(65_535, 2), (65_536, 4)])
+def test_ids_take_two_bytes_where_they_fit(spark, vocabulary, tmp_path, end_id, width):
+    records.write_records(documents(spark, numbered("a")), f"{tmp_path}/out", vocabulary, end_id)
+    (file,) = (tmp_path / "out/data").iterdir()
+    assert file.stat().st_size == 26 + 2 * width
+    ((ids,),) = rows_of(records.read_records(spark, f"{tmp_path}/out"), "token_ids")
+    assert np.frombuffer(ids, ID_TYPE).tolist() == [320, end_id]
+
+
 def test_a_folder_is_never_written_twice(odd_docs, folder, vocabulary):
     with pytest.raises(FileExistsError):
         records.write_records(odd_docs, folder, vocabulary, 2)
