@@ -114,3 +114,5 @@ def _halve(batch: pa.RecordBatch, limit: int) -> Batches:
         yield from _halve(batch.slice(batch.num_rows // 2), limit)
     elif batch.num_rows:
         yield batch
+        # Arrow would otherwise hold on to the memory that this batch's work has freed.
+        pa.default_memory_pool().release_unused()

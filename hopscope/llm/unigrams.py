@@ -15,7 +15,6 @@ from hopscope.llm.tasks import Batches, map_batches
 from hopscope.session import write_through
 
 _MAX_COMMON_BYTES = 64
-_BATCH_BYTES = 16 << 20
 _COUNTS = pa.schema({"token": pa.string(), "count": pa.int64()})
 _PARTLY_SCORED = pa.schema(
     {
@@ -64,7 +63,7 @@ class UnigramModel:
                 yield pa.record_batch([*batch.select(ROW_KEY).columns, *scored], _PARTLY_SCORED)
 
         keyed = docs.select(*row_key(), text().alias("text"))
-        partly = map_batches(keyed, score_common, _PARTLY_SCORED, _BATCH_BYTES)
+        partly = map_batches(keyed, score_common, _PARTLY_SCORED)
         partly = write_through(partly.withColumn("number", F.monotonically_increasing_id()))
         rare = (
             partly.selectExpr("number", "explode(others) as token")
@@ -95,7 +94,7 @@ def train_unigram_model(
             tallies = pc.value_counts(split_tokens(batch["text"]).flatten())
             yield pa.record_batch(tallies.flatten(), _COUNTS)
 
-    partial = map_batches(docs.select(text().alias("text")), count, _COUNTS, _BATCH_BYTES)
+    partial = map_batches(docs.select(text().alias("text")), count, _COUNTS)
     counts = write_through(partial.groupBy("token").agg(F.expr("sum(count) as count")))
 
     # Counts that add up to n take fewer than sqrt(2n) different values.
