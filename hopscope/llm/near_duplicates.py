@@ -3,16 +3,21 @@
 1. Documents with equal shingle sets are represented by the one with the smallest id.
 2. Each band bucket is anchored at its smallest id. All buckets of an anchor make up its
    neighbourhood, so every candidate pair meets in one, and no pair ever becomes a row.
-3. A task links a neighbourhood, or one block of a large one together with the anchor.
-4. The members of a large one that are now connected to its anchor are settled among themselves.
-   Only the others are compared with the remaining blocks, in tiles of bounded size.
-5. Tasks give spanning trees, and Spark joins these into components.
+3. A task links a neighbourhood, or one block of a crowded one together with a pivot.
+4. In a crowd, those who share too little with the other trees can't link and leave, and the rest
+   are linked again around the most typical of them. This clears pages on one template, and masses
+   of near copies, in a few linear passes.
+5. What is still outside a crowd's largest tree is compared with the others, in bounded tiles.
+6. Tasks give spanning trees, and Spark joins these into components.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -22,7 +27,7 @@ from hopscope.llm.columns import ROW_KEY, keep_once, row_key, text
 from hopscope.llm.odd_sketches import Similarity
 from hopscope.llm.tasks import Batches, map_batches, raw_bytes
 from hopscope.operators.components import with_component
-from hopscope.operators.skew import attach
+from hopscope.operators.skew import as_lookup, attach
 from hopscope.session import write_through
 
 _SKETCHES = pa.schema(
@@ -39,16 +44,23 @@ _MEMBERS = pa.schema(
     {
         "anchor": pa.int64(),
         "doc_id": pa.int64(),
+        "fingerprint": pa.int64(),
         "root": pa.int64(),
+        "n_shingles": pa.int64(),
         "weight": pa.float64(),
         "sketch": pa.binary(),
         "text": pa.binary(),
     }
 )
+_MEMBER_KEY = ["anchor", *ROW_KEY]
+_SHINGLES = pa.schema([*list(_MEMBERS)[:4], ("shingles", pa.list_(pa.int64()))])
 _LINKS = pa.schema({"a": pa.int64(), "b": pa.int64()})
 
 # A document with this many shingles takes up the room of one more in a block.
 _SHINGLES_PER_PLACE = 2000
+# Another pass costs about this many tiles per block, and follows one that left at most this share.
+_TILES_PER_PASS = 8
+_WORTHWHILE_SHARE = 0.75
 
 
 def find_near_duplicates(
@@ -77,9 +89,8 @@ def find_near_duplicates(
     representatives = sketches.where("doc_id = node and n_shingles > 0")
 
     members = write_through(_neighbourhoods(representatives, block_size))
-    linked = write_through(_link_blocks(members, representatives, docs, similarity))
-    links = linked.selectExpr("doc_id as a", "root as b").where("a != b")
-    links = write_through(links.unionByName(_link_across_blocks(linked, similarity)).distinct())
+    found = _links(_loaded(members, representatives, docs), similarity)
+    links = write_through(reduce(DataFrame.unionByName, found).where("a != b").distinct())
 
     nodes = links.selectExpr("explode(array(a, b)) as node").distinct()
     nodes = write_through(with_component(nodes, links, "node"))
@@ -132,37 +143,110 @@ def _neighbourhoods(representatives: DataFrame, block_size: int) -> DataFrame:
     return members.select("anchor", *ROW_KEY, weight.alias("weight")).distinct()
 
 
-def _link_blocks(
-    members: DataFrame, sketches: DataFrame, docs: DataFrame, similarity: Similarity
-) -> DataFrame:
-    """Give each member the ``root`` of its tree. Those of split neighbourhoods keep their text."""
-
-    def link(block: pa.Table) -> pa.Table:
-        columns = dict(zip(block.column_names, block.columns))
-        columns["root"] = merge_roots(block, block["doc_id"].to_numpy(), 0, similarity)
-        if block["blocks"][0].as_py() == 1:
-            columns["sketch"] = columns["text"] = pa.nulls(len(block), pa.binary())
-        return pa.table([columns[name] for name in _MEMBERS.names], schema=_MEMBERS)
-
+def _loaded(members: DataFrame, sketches: DataFrame, docs: DataFrame) -> DataFrame:
+    """Give members their text and sketch, a tree of their own, and their anchor as the pivot."""
     texts = attach(_keyed_texts(docs), members.select(*ROW_KEY).distinct(), ROW_KEY, "semi")
     loaded = (
         texts.distinct()
-        .join(sketches.select(*ROW_KEY, "sketch").distinct(), list(ROW_KEY))
+        .join(sketches.select(*ROW_KEY, "n_shingles", "sketch").distinct(), list(ROW_KEY))
         .join(members, list(ROW_KEY))
+        .selectExpr("*", "doc_id as root", "anchor as pivot")
     )
     split = members.groupBy("anchor").agg(F.expr("ceil(sum(weight)) as blocks")).where("blocks > 1")
-    own_blocks = "if(doc_id = anchor, sequence(0, blocks - 1), array(pmod(hash(doc_id), blocks)))"
+    return attach(loaded, split, ["anchor"], "left").fillna({"blocks": 1})
+
+
+def _links(members: DataFrame, similarity: Similarity) -> Iterator[DataFrame]:
+    """The links that each pass finds. When to stop narrowing decides only the cost."""
+    tiles_before = math.inf
+    while True:
+        linked = write_through(_link_blocks(members, similarity))
+        yield linked.selectExpr("doc_id as a", "root as b")
+
+        crowds = linked.where("text is not null")
+        tilings = as_lookup(_tilings(crowds))
+        tiles, blocks = tilings.selectExpr("sum(loose_blocks * blocks)", "sum(blocks)").first()
+        if not tiles:
+            return
+        crowds = crowds.join(tilings, "anchor")
+        if not _TILES_PER_PASS * blocks < tiles <= _WORTHWHILE_SHARE * tiles_before:
+            yield _link_tiles(crowds, similarity)
+            return
+        members, tiles_before = _narrowed(crowds.select(_MEMBERS.names), similarity), tiles
+
+
+def _link_blocks(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Merge the trees within each block. Those who have yet to meet someone keep their text."""
+
+    def link(block: pa.Table) -> pa.Table:
+        before, is_pivot = block["root"].to_numpy(), np.equal(block["doc_id"], block["pivot"])
+        roots, pivot = merge_roots(block, before, 0, similarity), is_pivot.argmax()
+        columns = dict(zip(block.column_names, block.columns))
+        # All blocks give the pivot's tree the same name.
+        columns["root"] = np.where(roots == roots[pivot], before[pivot], roots)
+        has_met_all = is_pivot | np.equal(block["blocks"], 1)
+        for name in ("sketch", "text"):
+            columns[name] = pc.if_else(has_met_all, None, columns[name])
+        return pa.table([columns[name] for name in _MEMBERS.names], schema=_MEMBERS)
+
+    own_blocks = "if(doc_id = pivot, sequence(0, blocks - 1), array(pmod(hash(doc_id), blocks)))"
     return (
-        attach(loaded, split, ["anchor"], "left")
-        .fillna({"blocks": 1})
-        .withColumn("block", F.explode(F.expr(own_blocks)))
+        members.withColumn("block", F.explode(F.expr(own_blocks)))
         .groupBy("anchor", "block")
         .applyInArrow(link, from_arrow_schema(_MEMBERS))
     )
 
 
-def _link_across_blocks(linked: DataFrame, similarity: Similarity) -> DataFrame:
-    """The further links of those members of split neighbourhoods that are still loose."""
+def _tilings(crowds: DataFrame) -> DataFrame:
+    """Per crowd with several trees, its largest, and the blocks of the others and of all."""
+    trees = crowds.groupBy("anchor", "root").agg(F.expr("sum(weight) as weight"))
+    return (
+        trees.groupBy("anchor")
+        .agg(
+            F.expr("max_by(root, weight) as main_root"),
+            F.expr("ceil(sum(weight) - max(weight)) as loose_blocks"),
+            F.expr("ceil(sum(weight) - max(weight)) + ceil(max(weight)) as blocks"),
+        )
+        .where("loose_blocks > 0")
+    )
+
+
+def _narrowed(crowds: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members that could still link to another tree, with the most typical as the pivot.
+
+    Such a link rests on shingles that occur in several trees. A member is left out only if even
+    all of those, shared with the smallest possible partner, would not reach the threshold.
+    """
+
+    def shingle(batches: Batches) -> Batches:
+        for batch in batches:
+            sets = [similarity.shingles(each).view(np.int64) for each in batch["text"].to_pylist()]
+            yield pa.record_batch([*batch.drop_columns("text").columns, sets], _SHINGLES)
+
+    shingles = map_batches(crowds.select(*_MEMBER_KEY, "root", "text"), shingle, _SHINGLES)
+    shingles = shingles.selectExpr(*_MEMBER_KEY, "root", "explode(shingles) as shingle")
+    spread = shingles.groupBy("anchor", "shingle").agg(F.expr("min(root) < max(root) as spreads"))
+    shared = attach(shingles, spread.where("spreads"), ["anchor", "shingle"], "semi")
+    shared = shared.groupBy(_MEMBER_KEY).agg(F.expr("count(*) as shared"))
+
+    overlap, size = F.col("shared"), F.col("n_shingles")
+    hopeful = write_through(
+        crowds.join(shared, _MEMBER_KEY).where(similarity.reached(overlap, size))
+    )
+    smallest = hopeful.groupBy("anchor").agg(F.min(size).alias("smallest"))
+    viable = attach(hopeful, smallest, ["anchor"]).where(
+        similarity.reached(overlap, size + F.col("smallest") - overlap)
+    )
+    pivots = viable.groupBy("anchor").agg(
+        F.expr(
+            "max_by(doc_id, shared / n_shingles) as pivot"
+        ), F.expr("ceil(sum(weight)) as blocks")
+    )
+    return attach(viable, pivots, ["anchor"])
+
+
+def _link_tiles(crowds: DataFrame, similarity: Similarity) -> DataFrame:
+    """The links between each block of loose members and every other block of its crowd."""
 
     def link(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("block")
@@ -171,19 +255,12 @@ def _link_across_blocks(linked: DataFrame, similarity: Similarity) -> DataFrame:
         moved = np.unique(np.stack([before, after])[:, before != after], axis=1)
         return pa.table(list(moved), schema=_LINKS)
 
-    crowded = linked.where("text is not null and doc_id != anchor")
-    crowded = crowded.withColumn("loose", F.expr("root != anchor"))
-    sizes = crowded.groupBy("anchor").agg(
-        F.expr("ceil(sum(if(loose, weight, 0))) as loose_blocks"),
-        F.expr("ceil(sum(if(loose, 0, weight))) as settled_blocks"),
-    )
+    in_main_tree = "loose_blocks + pmod(hash(doc_id), blocks - loose_blocks)"
     return (
-        attach(crowded, sizes.where("loose_blocks > 0"), ["anchor"])
-        .selectExpr(
+        crowds.selectExpr(
             *_MEMBERS.names,
-            "if(loose, 0, loose_blocks)"
-            " + pmod(hash(doc_id), if(loose, loose_blocks, settled_blocks)) as block",
-            "explode(sequence(0, loose_blocks + if(loose, settled_blocks, 0) - 1)) as partner",
+            f"if(root = main_root, {in_main_tree}, pmod(hash(doc_id), loose_blocks)) as block",
+            "explode(sequence(0, if(root = main_root, loose_blocks, blocks) - 1)) as partner",
         )
         .selectExpr("*", "least(block, partner) as low", "greatest(block, partner) as high")
         .groupBy("anchor", "low", "high")

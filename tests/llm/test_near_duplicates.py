@@ -2,10 +2,12 @@
 
 from itertools import combinations
 from random import Random
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
+from hopscope.llm import near_duplicates
 from hopscope.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from hopscope.llm.odd_sketches import Similarity
 from tests.llm.corpus import (
@@ -70,6 +72,16 @@ def test_tiny_blocks_and_shuffled_lookups_lose_no_link(spark, crowd, large_scale
     assert rows_of(found.drop("fingerprint")) == all_pairs(crowd, 85)
 
 
+def test_templates_and_masses_of_near_copies_are_resolved_without_tiles(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "_link_tiles", Mock(side_effect=AssertionError))
+    monkeypatch.setattr(near_duplicates, "_TILES_PER_PASS", 0)
+    template, other = counting(0, 200), counting(500, 60)
+    pages = [f"{template} {counting(1000 * n, 60 - n % 60)}" for n in range(1, 150)]
+    rows = numbered(*pages, *(f"{other} {template} copy{n}" for n in range(60)))
+    found = find_near_duplicates(documents(spark, rows), Similarity(0.85), block_size=8)
+    assert rows_of(found.drop("fingerprint")) == all_pairs(rows, 85)
+
+
 def test_the_threshold_itself_links_and_a_shingle_less_does_not(spark):
     sizes = [
         (first, size) for first in range(0, 200_000, 1000) for size in (100, 85 - first // 1000 % 2)
