@@ -31,6 +31,8 @@ _FILTERS = pa.schema(
 _BUCKET_COUNT = "buckets.txt"
 # What an entry is taken to need besides its text. This bounds the keys of a filter.
 _ENTRY_BYTES = 64
+# A batch with positives in more buckets than this scans the whole snapshot.
+_MAX_NAMED_BUCKETS = 10_000
 
 
 @dataclass(frozen=True)
@@ -57,7 +59,7 @@ class Snapshot:
             kept.select(F.col("doc_id").cast("bigint"), normalised().alias("body"))
             .withColumn("key", _key(F.sha2("body", 256)))
             .withColumn("bucket", snapshot._bucket())
-            .repartition("bucket")
+            .repartitionById(snapshot.buckets, "bucket")
             .sortWithinPartitions("bucket", "key")
             .write.parquet(f"{folder}/entries", partitionBy="bucket", compression="zstd")
         )
@@ -107,8 +109,9 @@ class Snapshot:
             .select("text_sha256", "key", normalised().alias("body"))
             .where("sha2(body, 256) = text_sha256")
         )
-        wanted = [row.bucket for row in positives.select("bucket").distinct().collect()]
-        stored = self._entries().where(F.col("bucket").isin(wanted))
+        stored, wanted = self._entries(), positives.select("bucket").distinct()
+        if wanted.count() <= _MAX_NAMED_BUCKETS:
+            stored = stored.where(F.col("bucket").isin([row.bucket for row in wanted.collect()]))
         stored = join_lookup(stored, positives.select("key"), ["key"], "semi")
         equal = incoming.join(stored, ["key", "body"])
         return equal.groupBy("text_sha256").agg(F.expr("min(doc_id) as stored_id"))
