@@ -9,7 +9,6 @@ the mix, and no document is repeated before all of its source were taken.
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -28,11 +27,14 @@ _BLOCKS_IN_LEAST_TARGET = 256
 # A source is added up in this many stretches of its order, so that no task holds a large one.
 _STRETCH_BITS = 12
 
+# A source's stream goes to shard n from word edges[n] up to before edges[n + 1].
 _SOURCES = pa.schema(
-    {"source": pa.string(), "source_size": pa.int64(), "target": pa.float64(), "drawn": pa.int64()}
-)
-_QUOTAS = pa.schema(
-    {"source": pa.string(), "shard": pa.int32(), "first_block": pa.int64(), "blocks": pa.int64()}
+    {
+        "source": pa.string(),
+        "source_size": pa.int64(),
+        "target": pa.float64(),
+        "edges": pa.list_(pa.int64()),
+    }
 )
 
 
@@ -61,29 +63,21 @@ class Mix:
         return release(taken.select("row", F.explode(F.array_repeat(F.lit(0), copies))))
 
     def spans(self) -> DataFrame:
-        """The documents, once for each block that takes ``words`` of them from ``first_word`` on.
-
-        Every ``block`` of a source has exactly ``block_words``, and belongs to one ``shard``.
-        """
-        width = self.block_words
-        blocks = self.quotas.repartition("source", "shard").selectExpr(
-            "source", "shard", "explode(sequence(first_block, first_block + blocks - 1)) as block"
-        )
-        cut = (
+        """The documents, each time that a ``shard`` takes ``words`` from ``first_word`` on."""
+        overlapping = "n -> edges[n] < least(high, edges[n + 1]) and edges[n + 1] > low"
+        dealt = (
             self._placed.where("taken > 0")
             .selectExpr("*", "explode(sequence(start, drawn - 1, source_size)) as low")
             .selectExpr("*", "least(low + size, drawn) as high")
-            .selectExpr("*", f"explode(sequence(low div {width}, (high - 1) div {width})) as block")
+            .selectExpr("*", f"explode(filter(sequence(0, size(edges) - 2), {overlapping})) shard")
             .selectExpr(
                 "row",
-                "source",
-                "block",
-                f"greatest(block * {width} - low, 0) as first_word",
-                f"least(high, (block + 1) * {width}) - greatest(low, block * {width}) as words",
+                "shard",
+                "greatest(edges[shard] - low, 0) as first_word",
+                "least(high, edges[shard + 1]) - greatest(low, edges[shard]) as words",
             )
         )
-        dealt = join_lookup(cut, blocks.hint("merge"), ["source", "block"], "inner")
-        return release(dealt, ["shard", "block", "first_word", "words"])
+        return release(dealt, ["shard", "first_word", "words"])
 
 
 def mix_sources(
@@ -129,20 +123,18 @@ def mix_sources(
     # A source never loses a block when more are given out, so a shard's quota is a difference.
     blocks = min(round(sum(targets) / width), sum(caps))
     held = [sainte_lague(blocks * shard // shards, targets, caps) for shard in range(shards + 1)]
-    quotas = [
-        (name, shard, first, last - first)
-        for shard, (before, after) in enumerate(pairwise(held))
-        for name, first, last in zip(names, before, after)
-        if last > first
-    ]
-    sources = pa.table([names, sizes, targets, [n * width for n in held[-1]]], schema=_SOURCES)
-    sources = sized_for_join(spark.createDataFrame(sources), len(names))
+    edges = [[count * width for count in counts] for counts in zip(*held)]
+    sources = spark.createDataFrame(pa.table([names, sizes, targets, edges], schema=_SOURCES))
+    quotas = sources.selectExpr("*", f"explode(sequence(0, {shards - 1})) as shard").selectExpr(
+        "source", "shard", f"(edges[shard + 1] - edges[shard]) div {width} as blocks"
+    )
 
     epochs, rest = "drawn div source_size", "drawn % source_size"
     taken = f"if(size = 0, 0, {epochs} * size + greatest(least({rest} - start, size), 0))"
+    sources = sized_for_join(sources, len(names) * shards)
     placed = join_lookup(_with_start(sized, stretches), sources, ["source"], "inner")
-    quota_table = pa.table(list(zip(*quotas)) or [[]] * len(_QUOTAS), schema=_QUOTAS)
-    return Mix(spark.createDataFrame(quota_table), width, placed.withColumn("taken", F.expr(taken)))
+    placed = placed.withColumn("drawn", F.col("edges")[shards]).withColumn("taken", F.expr(taken))
+    return Mix(quotas, width, placed)
 
 
 def _block_words(targets: Sequence[float]) -> int:

@@ -62,16 +62,13 @@ def test_sources_reach_their_targets_and_repeat_evenly(docs):
 
 def test_shards_hold_their_quotas_of_equal_blocks(docs):
     mix = mix_sources(docs, WEIGHTS, shards=7, block_words=64)
-    blocks, taken = Counter(), defaultdict(Counter)
+    given, taken = Counter(), defaultdict(Counter)
     for span in mix.spans().collect():
-        blocks[span.source, span.shard, span.block] += span.words
+        given[span.source, span.shard] += span.words
         taken[span.doc_id].update(range(span.first_word, span.first_word + span.words))
-    assert set(blocks.values()) == {64}
-    quotas = Counter((source, shard) for source, shard, _ in blocks)
-    assert rows_of(mix.quotas, "source", "shard", "blocks") == [
-        (*key, quotas[key]) for key in sorted(quotas)
-    ]
-    assert set(Counter(shard for _, shard, _ in blocks).values()) == {26, 27}
+    quotas = {(source, shard): blocks for source, shard, blocks in mix.quotas.collect()}
+    assert given == Counter({key: 64 * blocks for key, blocks in quotas.items()})
+    assert {sum(quotas[name, shard] for name in WEIGHTS) for shard in range(7)} == {26, 27}
     assert {quotas["rare", shard] for shard in range(7)} == {3, 4}
     for doc_id, size, words in rows_of(mix.shares(), "doc_id", "size", "taken"):
         assert taken[doc_id] == Counter(place % size for place in range(words))
