@@ -40,9 +40,9 @@ _JOB_MODULES = (
     *(history, inspection, local_time, run_sheet, maintenance, housekeeping, collectors, live),
 )
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: getattr(module, name) for module in _JOB_MODULES for name in module.__all__
-}
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
+JOBS: Jobs = {name: getattr(module, name) for module in _JOB_MODULES for name in module.__all__}
 
 _PERIOD_UNITS = {
     "us": "microseconds",
@@ -68,11 +68,11 @@ def instant(text: str) -> datetime:
     return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs = JOBS) -> argparse.ArgumentParser:
     """The parser, with one command per job."""
     parser = argparse.ArgumentParser(prog="hopscope", description="Per-hop latency jobs on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0]
         command = commands.add_parser(name, help=summary, description=description)
@@ -87,14 +87,16 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    """Run one job, and show or write its result."""
-    options = vars(build_parser().parse_args(arguments))
+def main(
+    arguments: Sequence[str] | None = None, spark: SparkSession | None = None, jobs: Jobs = JOBS
+) -> None:
+    """Run one of ``jobs``, and show or write its result."""
+    options = vars(build_parser(jobs).parse_args(arguments))
     name, master, output, file_format, show = (
         options.pop(key) for key in ("job", "master", "output", "format", "show")
     )
     logging.basicConfig(format="%(levelname)s %(message)s")
-    result = JOBS[name](spark or build_session(master), **options)
+    result = jobs[name](spark or build_session(master), **options)
     if not output:
         result.show(show, truncate=False)
     elif file_format == "csv":
