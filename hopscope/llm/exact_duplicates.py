@@ -162,7 +162,8 @@ def find_exact_duplicates(docs: DataFrame, batches: int = 2) -> DataFrame:
 
     The corpus arrives as ``batches`` ascending ranges of ids, and each is sealed into a snapshot
     for the later ones. So the smallest id of equal texts stays, however many batches there are. A
-    null text equals an empty one.
+    null text equals an empty one, long texts are compared whole, and every row counts in the size.
+    No rows give no rows, and other columns are ignored.
     """
     shares = [number / batches for number in range(1, batches)]
     bounds = docs.agg(F.percentile_approx("doc_id", shares)).first()[0] if shares else None

@@ -97,7 +97,9 @@ def mix_sources(
     small enough for 256 to fit into the least target, and have at most 2048 words.
 
     A null source is a source. A text that is null or has no word is never taken, and a repeated
-    row counts once more. Planning gathers one number per source, and no documents.
+    row counts once more, as does one without id. A long text spans many blocks. Equal quotients go
+    to the earlier source. No rows give an empty mix, and columns that the mix adds replace their
+    namesakes. Planning gathers one number per source, and no documents.
     """
     if share < 0 or min(max_epochs, shards, block_words or 1) < 1:
         raise ValueError("share can't be negative, and epochs, shards and blocks must be positive")

@@ -70,7 +70,9 @@ def find_near_duplicates(
 
     That id is the ``component_id``. A text that is null or has no word is linked with nothing.
     Rows that share an id are one document, with the links of all its texts. A row without id joins
-    a document with the very same set; failing that it is kept, with a null component.
+    a document with the very same set; failing that it is kept, with a null component. Repeated rows
+    get equal results, long texts are compared whole, no rows give no rows, and other columns are
+    ignored. Shingles are compared by their 64-bit hashes.
 
     A task compares at most about twice ``block_size`` documents, fewer if they are long. This
     bounds its memory and drops no candidate.

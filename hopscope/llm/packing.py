@@ -73,8 +73,10 @@ def pack_documents(
 
     A document is cut only into whole windows and a rest, and when a partition ends or has
     ``max_open`` windows open: the emptiest then fill the others' gaps of ``min_cut`` or more.
-    A null or empty text is the ``end_id`` alone, and a repeated row is packed once more. Partitions
-    are sorted first, so a task that is run again gives the same sequences.
+
+    A null or empty text is the ``end_id`` alone, a null id is passed on, and a repeated row is
+    packed once more. No rows give no pieces, and other columns are ignored. Partitions are sorted
+    first and ties go to the fuller window, so a task that is run again gives the same sequences.
     """
     if window < 1 or min_cut < 1:
         raise ValueError("window and min_cut must be positive")

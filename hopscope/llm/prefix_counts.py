@@ -35,8 +35,9 @@ def with_prefix_counts(docs: DataFrame, model_path: str) -> DataFrame:
     """Add ``prefix_counts``, whose element n is the token count of the text's first n characters.
 
     ``model_path`` is a SentencePiece BPE model with byte fallback that doesn't normalise text;
-    another kind is refused. A null or empty text gives ``[0]``. Rows are independent of each
-    other, and nothing is shuffled.
+    another kind is refused. A null or empty text gives ``[0]``, and a long one all its counts. Rows
+    are independent of each other, so nulls, repeats and an empty table pass through, and nothing is
+    shuffled. A column that is already named ``prefix_counts`` is replaced.
     """
 
     def count(batches: Batches) -> Batches:

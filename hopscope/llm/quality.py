@@ -45,7 +45,8 @@ def assess_quality(
     Lines are compared by their words, ignoring case and the values of numbers; a line without words
     always stays. Documents with the same lines count once, so copies and repeated rows don't turn
     their own text into boilerplate. A null ``host`` is one more host. A text that is null or empty
-    measures 0 throughout and fails.
+    measures 0 throughout and fails. A value right on a limit passes. Null ids are passed on, no
+    rows give no rows, and other columns are ignored.
     """
     keyed = docs.select(*_keyed_text(host))
     return _judge(keyed, rules).select("doc_id", *MEASURES, *VERDICTS)

@@ -25,6 +25,19 @@ from hopscope.llm.warc import read_archives, write_archives
 from hopscope.operators.skew import join_lookup
 from hopscope.session import scratch_folder
 
+__all__ = [
+    "archived_pages",
+    "document_shards",
+    "exact_duplicate_groups",
+    "language_model_scores",
+    "near_duplicate_groups",
+    "packed_pieces",
+    "quality_verdicts",
+    "source_mix",
+    "token_counts",
+    "token_records",
+]
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table ``documents``."""
@@ -42,7 +55,10 @@ def rotating_weights(sources: Sequence[Source]) -> list[int]:
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each text's log10 probability by context mixing, and by word frequencies to compare."""
+    """Give each text's log10 probability by context mixing, and by word frequencies to compare.
+
+    Both models learn from all documents that aren't held out, and score every row.
+    """
     docs = read_documents(spark, data_dir)
     training = docs.where(~is_held_out())
     unigrams = train_unigram_model(training)

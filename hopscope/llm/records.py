@@ -57,8 +57,10 @@ def write_records(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int
     """Tokenize ``docs`` into the new ``folder``, a record per row in ascending ``doc_id`` order.
 
     Each record ends with ``end_id``, which is all that a null or empty text gives. Null ids come
-    first, and rows with one id are ordered by a hash of their text. Each task writes one range of
-    ids to one file, the same on every attempt.
+    first, and rows with one id are ordered by a hash of their text. A repeated row repeats its
+    record, and a text of any length is one record. No rows give a folder without data files, and
+    other columns are ignored. Each task writes one range of ids to one file, the same on every
+    attempt.
     """
     spark = docs.sparkSession
     Folder(spark, folder).create()

@@ -43,7 +43,9 @@ def assign_shards(
     ``1 + slack`` times the mean, and fewer rows move when rows or shards are added.
 
     The result depends on the rows, not on their order or partitioning. A null key is a key like
-    any other. Rows with equal keys take neighbouring places, and overflow like other rows.
+    any other. Rows with equal keys take neighbouring places, and overflow like other rows. Texts
+    and all other columns are only carried along, but for any named ``shard`` or ``slot``, which are
+    replaced. No rows give no rows.
     """
     if shards < 1 or virtual_nodes < 1 or slack < 0:
         raise ValueError("shards and virtual_nodes must be positive, and slack not negative")

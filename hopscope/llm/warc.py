@@ -48,7 +48,7 @@ def write_archives(
     a response and the others are revisits of it, which hold no payload. A null ``html`` is an empty
     payload, and a null ``url`` is written as ``about:blank``. A page without id can revisit another
     but is never revisited, and a repeated row repeats its record. Other columns are ignored, and
-    no pages give an empty folder.
+    no pages give an empty folder. A page of any length is one record.
     """
     target = Folder(pages.sparkSession, folder)
     target.create()
