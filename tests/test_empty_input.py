@@ -4,12 +4,13 @@ import pytest
 
 from hopscope.cli import JOBS
 
-# Reports that show a row for every hop, range or listed measurement, with or without data.
+# Reports that show a row for every hop, range, table or listed measurement, with or without data.
 FIXED_ROWS = {
     "describe_hops": 8,
     "hop_medians": 8,
     "hop_summary": 6,
     "rtt_summary": 2,
+    "store_housekeeping": 7,
     "table_purge": 4,
     "trailing_range_medians": 18,
 }
