@@ -2,6 +2,7 @@
 
 import io
 import re
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
@@ -24,21 +25,23 @@ BATCH_BYTES = 8 << 20
 _BATCH_ROWS = 10_000
 _BUFFER_BYTES = 1 << 20
 _PACKAGE_ARCHIVE = "hopscope-tasks.zip"
+_SHIPPING = threading.Lock()
 
 
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable on the executors, once per application."""
     package = Path(__file__).parents[1]
-    shipped = any(name.endswith(_PACKAGE_ARCHIVE) for name in spark.sparkContext.listFiles)
-    if shipped or not package.is_dir():
-        return
-    content = io.BytesIO()
-    with ZipFile(content, "w", strict_timestamps=False) as archive:
-        for source in sorted(package.rglob("*.py")):
-            archive.write(source, source.relative_to(package.parent))
-    folder = Folder(spark, scratch_folder(spark, "code"))
-    folder.publish(_PACKAGE_ARCHIVE, content.getvalue())
-    spark.sparkContext.addPyFile(f"{folder.uri}/{_PACKAGE_ARCHIVE}")
+    with _SHIPPING:
+        shipped = any(name.endswith(_PACKAGE_ARCHIVE) for name in spark.sparkContext.listFiles)
+        if shipped or not package.is_dir():
+            return
+        content = io.BytesIO()
+        with ZipFile(content, "w", strict_timestamps=False) as archive:
+            for source in sorted(package.rglob("*.py")):
+                archive.write(source, source.relative_to(package.parent))
+        folder = Folder(spark, scratch_folder(spark, "code"))
+        folder.publish(_PACKAGE_ARCHIVE, content.getvalue())
+        spark.sparkContext.addPyFile(f"{folder.uri}/{_PACKAGE_ARCHIVE}")
 
 
 def map_batches(

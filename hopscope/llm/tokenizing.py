@@ -48,7 +48,7 @@ class FragmentCache:
     def __init__(self, compute: Callable[[list[str]], pa.Array], max_bytes: int = 64 << 20):
         self._compute = compute
         self._max_bytes = max_bytes
-        self._known: list[tuple[pa.Array, pa.Array]] = []
+        self._fragments = self._results = pa.array([], pa.large_binary())
 
     def apply(self, data: np.ndarray, offsets: np.ndarray, is_cut: np.ndarray) -> pa.Array:
         """Per text, the results of its fragments end to end. ``is_cut`` marks where they start."""
@@ -56,33 +56,27 @@ class FragmentCache:
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         fragments = pc.dictionary_encode(cut_bytes(data, cuts))
-        results, ends = raw_bytes(self._results(fragments.dictionary).take(fragments.indices))
+        results, ends = raw_bytes(self._look_up(fragments.dictionary).take(fragments.indices))
         return cut_bytes(results, ends[np.searchsorted(cuts, offsets)])
 
-    def _results(self, distinct: pa.Array) -> pa.Array:
-        known = pa.chunked_array([fragments for fragments, _ in self._known], distinct.type)
-        places = pc.index_in(known, value_set=distinct)
-        found = pa.chunked_array([results for _, results in self._known], distinct.type)
-        found = found.filter(places.is_valid())
-        places = places.drop_null().to_numpy()
+    def _look_up(self, distinct: pa.Array) -> pa.Array:
+        # The hash table is built over the batch, which is far smaller than the cache.
+        places = pc.index_in(self._fragments, value_set=distinct)
+        found, places = self._results.filter(places.is_valid()), places.drop_null().to_numpy()
         missing = np.delete(np.arange(len(distinct)), places)
         new = distinct.take(missing)
-        computed = self._compute_all(new)
-        results = pa.concat_arrays([*found.chunks, computed])
-        results = results.take(np.argsort(np.concatenate([places, missing])))
+        computed = [
+            self._compute(_decode(new.slice(start, _CALL_FRAGMENTS)))
+            for start in range(0, len(new), _CALL_FRAGMENTS)
+        ]
 
-        self._known.append((new, computed))
-        if sum(part.nbytes for pair in self._known for part in pair) > self._max_bytes:
+        self._fragments = pa.concat_arrays([self._fragments, new])
+        self._results = pa.concat_arrays([self._results, *computed])
+        while self._results and self._fragments.nbytes + self._results.nbytes > self._max_bytes:
             # The oldest fragments are the common ones, so it is the newest that are let go.
-            self._known[len(self._known) // 2 :] = []
-        return results
-
-    def _compute_all(self, fragments: pa.Array) -> pa.Array:
-        parts = [
-            self._compute(_decode(fragments.slice(start, _CALL_FRAGMENTS)))
-            for start in range(0, len(fragments), _CALL_FRAGMENTS)
-        ]
-        return pa.concat_arrays(parts) if parts else fragments
+            kept = len(self._results) // 2
+            self._fragments, self._results = self._fragments[:kept], self._results[:kept]
+        return pa.concat_arrays([found, *computed]).take(np.argsort(np.append(places, missing)))
 
 
 class Encoder:
