@@ -165,10 +165,11 @@ def stream_bucket_stats(
 
     def write(finished: DataFrame, batch: Batch) -> None:
         is_too_late = start < published_ns()
-        if job.lead_ns() and (count := finished.where(is_too_late).count()):
+        if count := finished.where(is_too_late).count():
             _log.warning("%d pings came after their bucket was closed; see uncounted_pings", count)
             store.table(UNCOUNTED_PINGS).append(finished.where(is_too_late), batch)
         waiting.append(finished.where(~is_too_late), batch)
+        # A backlog that is taken in one batch and then closed is published at the end anyway.
         if not job.closes or max_files:
             publish(job.finished_before_ns())
 
