@@ -55,12 +55,12 @@ def capture_ingest(
     """Decode capture files into the store's ``packets`` table, one row per frame.
 
     Broken files and frames are counted and logged, and never stop the job. Files that the table
-    holds already are skipped.
+    holds already are skipped. A path that names no device gives frames with a null one.
     """
     packets = Store(spark, store_dir).table(PACKETS)
-    files = _not_in(packets, read_files(spark, data_dir, CAPTURE_FILES, capture_dir))
+    files = read_files(spark, data_dir, CAPTURE_FILES, capture_dir, assumed={"device_id": None})
     damage = Damage(spark)
-    packets.append(decode_captures(files.drop("file_name"), damage))
+    packets.append(decode_captures(_not_in(packets, files).drop("file_name"), damage))
     damage.log()
     return packets.read().selectExpr(
         *("file_id", "frame_no", "run_id", "probe", "epoch_ns"),

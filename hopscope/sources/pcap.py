@@ -23,7 +23,7 @@ from hopscope.sources.tables import ddl
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # A file's first four bytes: its byte order, and the nanoseconds in one tick of its stamps.
-_MAGIC_NUMBERS = {
+MAGIC_NUMBERS = {
     bytes.fromhex("a1b2c3d4"): (">", 1000),
     bytes.fromhex("d4c3b2a1"): ("<", 1000),
     bytes.fromhex("a1b23c4d"): (">", 1),
@@ -96,9 +96,9 @@ def _schema(files: DataFrame, added: str) -> str:
 def _walk(content: bytes | None) -> _Capture:
     if not content:
         return _Capture("empty")
-    if len(content) < _FILE_HEADER_BYTES or content[:4] not in _MAGIC_NUMBERS:
+    if len(content) < _FILE_HEADER_BYTES or content[:4] not in MAGIC_NUMBERS:
         return _Capture("bad_header")
-    order, tick_ns = _MAGIC_NUMBERS[content[:4]]
+    order, tick_ns = MAGIC_NUMBERS[content[:4]]
     (link_type,) = struct.unpack_from(f"{order}I", content, _FILE_HEADER_BYTES - 4)
     if link_type not in _LINK_HEADER_BYTES:
         return _Capture("bad_link")

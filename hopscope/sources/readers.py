@@ -15,6 +15,7 @@ from hopscope.functions.times import local_date
 from hopscope.operators.forms import from_directional
 from hopscope.path import PING
 from hopscope.sources.files import Folder
+from hopscope.sources.pcap import MAGIC_NUMBERS
 from hopscope.sources.store import Store, Table, empty_rows
 from hopscope.sources.tables import (
     DIRECTIONAL_SEGMENTS,
@@ -255,6 +256,9 @@ def _as_table(
         if name in contents:
             return contents[name]
         missing = F.raise_error(F.concat("uri", F.lit(f" lies in no valid {name}=<value> folder")))
+        if "content" in spec.columns:
+            # A stray file that is no capture gives no rows, so it needs no place.
+            missing = F.when(F.substring("content", 1, 4).isin(*MAGIC_NUMBERS), missing)
         return F.coalesce(folder_value("uri", name).try_cast(kind), fallbacks.get(name, missing))
 
     return files.select(*(column(*typed).alias(typed[0]) for typed in spec.stored_columns.items()))
