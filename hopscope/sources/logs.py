@@ -74,4 +74,5 @@ def parse_ping_logs(logs: DataFrame) -> DataFrame:
     )
     number = if_matches("millis", r"[0-9]++\.?[0-9]*+|\.[0-9]++")
     replies = with_columns_once(lines, {"rtt_ns": scaled_decimal(number, UNIT_PLACES["ms"])})
-    return replies.where("rtt_ns is not null").select(*DEVICE_RTTS.stored_columns)
+    kept = (name for name in DEVICE_RTTS.stored_columns if name in replies.columns)
+    return replies.where("rtt_ns is not null").select(*kept)
