@@ -47,7 +47,7 @@ def with_prefix_counts(docs: DataFrame, model_path: str) -> DataFrame:
 
     carried = carry(docs, F.make_valid_utf8(text()).alias("text"))
     counts = StructField("prefix_counts", ArrayType(IntegerType()))
-    counted = map_batches(carried, count, StructType([carried.schema["row"], counts]), 4 << 20)
+    counted = map_batches(carried, count, StructType([carried.schema["row"], counts]))
     return release(counted, ["prefix_counts"])
 
 

@@ -22,6 +22,7 @@ from hopscope.sources.files import Folder
 Batches = Iterator[pa.RecordBatch]
 
 BATCH_BYTES = 8 << 20
+_SENT_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_ROWS = 10_000
 _BUFFER_BYTES = 1 << 20
 _PACKAGE_ARCHIVE = "hopscope-tasks.zip"
@@ -45,17 +46,21 @@ def ship_package(spark: SparkSession) -> None:
 
 
 def map_batches(
-    rows: DataFrame,
-    work: Callable[[Batches], Batches],
-    schema: pa.Schema | StructType,
-    batch_bytes: int = BATCH_BYTES,
+    rows: DataFrame, work: Callable[[Batches], Batches], schema: pa.Schema | StructType
 ) -> DataFrame:
-    """Like ``mapInArrow``, but a batch exceeds ``batch_bytes`` only if it is a single row."""
+    """Like ``mapInArrow``, but a batch exceeds :data:`BATCH_BYTES` only if it is a single row.
+
+    Spark buffers each batch several times outside the heap. If the session leaves their size
+    unset, it is therefore lowered as well.
+    """
 
     def in_bounded_batches(batches: Batches) -> Batches:
-        return work(part for batch in batches for part in _halve(batch, batch_bytes))
+        return work(part for batch in batches for part in _halve(batch))
 
-    ship_package(rows.sparkSession)
+    spark = rows.sparkSession
+    ship_package(spark)
+    if spark.conf.get(_SENT_BATCH_BYTES, None) is None:
+        spark.conf.set(_SENT_BATCH_BYTES, BATCH_BYTES // 2)
     if isinstance(schema, pa.Schema):
         schema = from_arrow_schema(schema)
     return rows.mapInArrow(in_bounded_batches, schema)
@@ -111,10 +116,10 @@ def _locate(uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
 
 
-def _halve(batch: pa.RecordBatch, limit: int) -> Batches:
-    if batch.num_rows > 1 and batch.nbytes > limit:
-        yield from _halve(batch.slice(0, batch.num_rows // 2), limit)
-        yield from _halve(batch.slice(batch.num_rows // 2), limit)
+def _halve(batch: pa.RecordBatch) -> Batches:
+    if batch.num_rows > 1 and batch.nbytes > BATCH_BYTES:
+        yield from _halve(batch.slice(0, batch.num_rows // 2))
+        yield from _halve(batch.slice(batch.num_rows // 2))
     elif batch.num_rows:
         yield batch
         # Arrow would otherwise hold on to the memory that this batch's work has freed.
