@@ -31,6 +31,7 @@ from hopscope.sources.tables import STORED_TABLES, TableSpec, ddl, id_bucket
 # The folder name that Spark gives to a null or empty partition value.
 _BLANK_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+_MAX_NAMED_IDS = 10_000
 _LOCKS: dict[str, threading.RLock] = defaultdict(threading.RLock)
 
 
@@ -116,15 +117,16 @@ class Table:
     def read_matching(self, rows: DataFrame, column: str) -> DataFrame:
         """The stored rows that share their id in ``column`` with one of ``rows``.
 
-        The ranges of those ids reach the scan, which skips the other buckets and row groups.
+        Few ids, as in a poll or micro-batch, reach the scan, which skips the other buckets and row
+        groups. Many are joined instead.
         """
-        wanted = as_lookup(rows.select(column).dropna().distinct())
-        spans = wanted.groupBy(id_bucket(column)).agg(F.min(column), F.max(column)).collect()
-        ranges = (f"{column} between {low} and {high}" for _, low, high in spans)
-        stored = self._scan().where(" or ".join(ranges) or "false")
+        stored, wanted = self._scan(), rows.select(column).dropna().distinct()
+        named = wanted.select(column, id_bucket(column)).limit(_MAX_NAMED_IDS + 1).collect()
+        if len(named) > _MAX_NAMED_IDS:
+            return stored.join(as_lookup(wanted), column, "left_semi").select(*self._columns)
         if column == self.spec.bucketed_by:
-            stored = stored.where(F.col("id_bucket").isin([bucket for bucket, _, _ in spans]))
-        return stored.join(wanted, column, "left_semi").select(*self._columns)
+            stored = stored.where(_among("id_bucket", {bucket for _, bucket in named}))
+        return stored.where(_among(column, [value for value, _ in named])).select(*self._columns)
 
     def follow(self, reader: DataStreamReader) -> DataFrame:
         """The stream of the rows that are stored now and of those appended later."""
@@ -297,9 +299,13 @@ class Store:
         return [name for name in Folder(self.spark, self.root).glob("*") if name in STORED_TABLES]
 
 
+def _among(column: str, literals: Collection) -> str:
+    return f"{column} in ({', '.join(map(str, literals)) or 'null'})"
+
+
 def _on_dates(dates: Collection[date | None]) -> str:
-    listed = ", ".join(f"date'{day}'" for day in dates if day) or "null"
-    return f"event_date in ({listed})" + " or event_date is null" * (None in dates)
+    listed = _among("event_date", [f"date'{day}'" for day in dates if day])
+    return f"{listed} or event_date is null" if None in dates else listed
 
 
 def _write_of(path: str) -> str:

@@ -66,6 +66,14 @@ def test_an_append_looks_at_no_earlier_write(table, monkeypatch):
     assert offsets(table) == [1, 2]
 
 
+@pytest.mark.parametrize(("ids", "found"), [(0, []), (5, [1]), (10_001, [1, 2])])
+def test_rows_are_matched_by_few_ids_or_by_many(table, ids, found):
+    devices = {4: 1, 10_000: 2, 10_001: 3, None: 4}
+    table.append(frame(table, *(sample(NOON, ns, device_id=n) for n, ns in devices.items())))
+    matching = table.read_matching(table.spark.range(ids).toDF("device_id"), "device_id")
+    assert rows_of(matching, "offset_ns") == [(offset,) for offset in found]
+
+
 def test_an_upsert_rewrites_only_its_dates_and_deletes_nothing(table, store_dir):
     table.append(frame(table, sample(NOON, 1), sample(NOON + DAY, 2)))
     folders = table.folders()
