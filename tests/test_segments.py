@@ -8,12 +8,15 @@ import pytest
 
 from hopscope.path import HOP_COLUMNS, PING
 from hopscope.plans import segments as jobs
+from hopscope.plans.captures import capture_replay
+from hopscope.plans.dashboards import hop_summary
 from hopscope.plans.polling import segments_incremental
 from hopscope.plans.segments_sql import PATH_SIGHTINGS
 from hopscope.sources.store import Store, Table
 from hopscope.sources.tables import CLOCK_OFFSETS, ICMP_OBSERVATIONS, REJECTS, SEGMENTS
 from tests.support import building as b
 from tests.support.building import MS, NOON, SECOND, US, ping, sample, sighting, write_table
+from tests.support.captures import write_ping_captures
 from tests.support.comparing import rows_of, run_sql
 
 
@@ -214,13 +217,26 @@ def test_polls_find_backdated_pings_but_skip_settled_files(spark, one_ping, stor
         assert poll(close=True)[-1] == (name, number)
 
 
+def test_polls_follow_a_store_that_a_loader_fills(spark, data_dir, tmp_path):
+    for sequence, minute in ((1, 0), (2, 5)):
+        write_ping_captures(tmp_path / "captures", sequence, NOON + minute * 60 * SECOND)
+        capture_replay(spark, data_dir, data_dir, capture_dir=tmp_path / "captures")
+        cut = b.utc(f"2024-10-20 12:{sequence}0")
+        decided = segments_incremental(spark, data_dir, data_dir, cuts=[cut], close=False)
+    b.damage_files(f"{data_dir}/icmp_observations")
+    assert rows_of(segments_incremental(spark, data_dir, data_dir, cuts=[])) == rows_of(decided)
+    assert rows_of(decided, "sequence", "poll") == [("1/256", 1), ("2/512", 2)]
+
+
 def test_the_main_job_takes_a_time_range_and_the_samples_of_each_run(spark, data_dir):
     pings = [row for n in range(4) for row in ping(str(n), NOON + n * 60 * SECOND)]
     write_table(data_dir, ICMP_OBSERVATIONS, pings)
     write_table(data_dir, CLOCK_OFFSETS, [sample(NOON + n * 60 * SECOND, 10**n) for n in range(4)])
     minutes = {"start": b.utc("2024-10-20 12:01"), "end": b.utc("2024-10-20 12:03")}
-    stored = jobs.segments_wide(spark, data_dir, correction="run", **minutes)
+    stored = jobs.segments_wide(spark, data_dir, data_dir, correction="run", **minutes)
     assert rows_of(stored, "sequence", "offset_ns") == [("1", 55), ("2", 55)]
+    reported = hop_summary(spark, data_dir).where("hop = 'ue_xran_adjust'")
+    assert rows_of(reported, "samples", "median_ms") == [(2, 12.399945)]
 
 
 def test_a_backfill_keeps_days_apart_and_equals_one_run_per_day(spark, data_dir, store_dir):
