@@ -49,12 +49,20 @@ class Snapshot:
         return cls(spark, folder, int(Folder(spark, folder).read_text(_BUCKET_COUNT)))
 
     @classmethod
-    def write(cls, kept: DataFrame, folder: str, bucket_bytes: int = 32 << 20) -> "Snapshot":
-        """Seal the documents that a batch ``kept`` into the new ``folder``."""
-        spark, target = kept.sparkSession, Folder(kept.sparkSession, folder)
+    def write(
+        cls,
+        batch: DataFrame,
+        folder: str,
+        matches: DataFrame | None = None,
+        bucket_bytes: int = 32 << 20,
+    ) -> "Snapshot":
+        """Seal a batch into the new ``folder``: what ``matches`` keep, or else all of it."""
+        spark, target = batch.sparkSession, Folder(batch.sparkSession, folder)
         target.create()
-        size = kept.agg(F.sum(F.octet_length(text()) + _ENTRY_BYTES)).first()[0] or 1
+        # Sizing the buckets by the whole batch spares the texts a join.
+        size = batch.agg(F.sum(F.octet_length(text()) + _ENTRY_BYTES)).first()[0] or 1
         snapshot = cls(spark, folder, math.ceil(size / bucket_bytes))
+        kept = batch if matches is None else keep_once(batch, matches)
         (
             kept.select(F.col("doc_id").cast("bigint"), normalised().alias("body"))
             .withColumn("key", _key(F.sha2("body", 256)))
@@ -173,7 +181,7 @@ def find_exact_duplicates(docs: DataFrame, batches: int = 2) -> DataFrame:
         rest = rest.where(F.col("doc_id").isNull() | (F.col("doc_id") > bound))
         matches.append(match_batch(batch, snapshots))
         folder = f"{scratch_folder(docs.sparkSession, 'snapshot')}/sealed"
-        snapshots.append(Snapshot.write(keep_once(batch, matches[-1]), folder))
+        snapshots.append(Snapshot.write(batch, folder, matches[-1]))
     matched = reduce(DataFrame.unionByName, matches, match_batch(rest, snapshots))
 
     sizes = matched.groupBy("text_sha256").agg(F.expr("count(*) as group_size"))
