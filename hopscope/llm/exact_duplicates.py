@@ -109,11 +109,13 @@ class Snapshot:
     def find(self, batch: DataFrame, leaders: DataFrame) -> DataFrame:
         """The ``stored_id`` for each ``text_sha256`` of ``leaders`` whose text is stored.
 
-        ``leaders`` has a row for each distinct text of ``batch``, with a ``doc_id`` that holds it.
+        ``leaders`` has a row for each distinct text of ``batch``, with the ``witness`` of a row
+        that holds it. An id would not do, as any number of texts may share one or have none.
         """
-        positives = as_lookup(self.screen(leaders.select("text_sha256", "doc_id")), reused=True)
+        positives = as_lookup(self.screen(leaders.select("text_sha256", "witness")), reused=True)
+        texts = batch.select(*row_key(), "text").select(_witness().alias("witness"), "text")
         incoming = (
-            join_lookup(batch.select("doc_id", "text"), positives, ["doc_id"], "inner")
+            texts.join(positives, "witness")
             .select("text_sha256", "key", normalised().alias("body"))
             .where("sha2(body, 256) = text_sha256")
         )
@@ -147,7 +149,9 @@ def match_batch(batch: DataFrame, snapshots: Sequence[Snapshot] = ()) -> DataFra
         batch.select(*row_key(), F.sha2(normalised(), 256).alias("text_sha256"))
     )
     leaders = digests.groupBy("text_sha256").agg(
-        F.expr("min(doc_id) as doc_id"), F.expr("count(*) as copies")
+        F.expr("min(doc_id) as doc_id"),
+        F.expr("count(*) as copies"),
+        F.min(_witness()).alias("witness"),
     )
     claims = leaders.where("copies > 1").selectExpr("text_sha256", "false as old", "doc_id as id")
     for snapshot in snapshots:
@@ -194,6 +198,11 @@ def drop_exact_duplicates(docs: DataFrame, batches: int = 2) -> DataFrame:
     return keep_once(docs, find_exact_duplicates(docs, batches))
 
 
+def _witness() -> Column:
+    """One number for a row's id and text together."""
+    return F.xxhash64(*ROW_KEY)
+
+
 def _key(digest: Column | str) -> Column:
     """The first 60 bits of a digest. Texts that share them are told apart by their bytes."""
     return F.conv(F.substring(digest, 1, 15), 16, 10).cast("bigint")

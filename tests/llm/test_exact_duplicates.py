@@ -88,3 +88,12 @@ def test_one_row_of_each_group_stays_with_its_columns(odd_docs):
     assert kept.columns == odd_docs.columns
     expected = {row for row in ODD_DOCUMENTS if row[0] not in (1, 23) and any(row)}
     assert rows_of(kept, "doc_id", "text", "source") == in_order(expected)
+
+
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_many_stored_texts_under_one_id_are_each_found(spark, tmp_path, doc_id):
+    # Fetching these by id alone would pair every row with every other, 2.5 billion times.
+    old = spark.range(50_000).selectExpr("id as doc_id", "concat('text ', id) as text")
+    snapshot = Snapshot.write(old, f"{tmp_path}/old")
+    matched = match_batch(old.withColumn("doc_id", F.lit(doc_id).cast("bigint")), [snapshot])
+    assert rows_of(matched, "keep_id", "kept") == [(n, False) for n in range(50_000)]
