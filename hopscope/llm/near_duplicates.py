@@ -146,16 +146,23 @@ def _neighbourhoods(representatives: DataFrame, block_size: int) -> DataFrame:
 
 
 def _loaded(members: DataFrame, sketches: DataFrame, docs: DataFrame) -> DataFrame:
-    """Give members their text and sketch, a tree of their own, and their anchor as the pivot."""
+    """Give members their text and sketch, a tree of their own, and in a crowd the ``pivot``.
+
+    That is the fingerprint of one text of the anchor. Pivots and blocks go by fingerprint rather
+    than id, so that blocks stay bounded however many texts share an id.
+    """
     texts = attach(_keyed_texts(docs), members.select(*ROW_KEY).distinct(), ROW_KEY, "semi")
     loaded = (
         texts.distinct()
         .join(sketches.select(*ROW_KEY, "n_shingles", "sketch").distinct(), list(ROW_KEY))
         .join(members, list(ROW_KEY))
-        .selectExpr("*", "doc_id as root", "anchor as pivot")
+        .selectExpr("*", "doc_id as root")
+    )
+    split = members.groupBy("anchor").agg(
+        F.expr("min_by(fingerprint, doc_id) as pivot"), F.expr("ceil(sum(weight)) as blocks")
     )
-    split = members.groupBy("anchor").agg(F.expr("ceil(sum(weight)) as blocks")).where("blocks > 1")
-    return attach(loaded, split, ["anchor"], "left").fillna({"blocks": 1})
+    loaded = attach(loaded, split.where("blocks > 1"), ["anchor"], "left")
+    return loaded.fillna({"pivot": 0, "blocks": 1})
 
 
 def _links(members: DataFrame, similarity: Similarity) -> Iterator[DataFrame]:
@@ -181,19 +188,20 @@ def _link_blocks(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Merge the trees within each block. Those who have yet to meet someone keep their text."""
 
     def link(block: pa.Table) -> pa.Table:
-        before, is_pivot = block["root"].to_numpy(), np.equal(block["doc_id"], block["pivot"])
-        roots, pivot = merge_roots(block, before, 0, similarity), is_pivot.argmax()
-        columns = dict(zip(block.column_names, block.columns))
+        before, is_pivot = block["root"].to_numpy(), np.equal(block["fingerprint"], block["pivot"])
+        roots = merge_roots(block, before, 0, similarity)
         # All blocks give the pivot's tree the same name.
-        columns["root"] = np.where(roots == roots[pivot], before[pivot], roots)
+        for pivot in np.flatnonzero(is_pivot):
+            roots = np.where(roots == roots[pivot], before[pivot], roots)
+        columns = dict(zip(block.column_names, block.columns), root=roots)
         has_met_all = is_pivot | np.equal(block["blocks"], 1)
         for name in ("sketch", "text"):
             columns[name] = pc.if_else(has_met_all, None, columns[name])
         return pa.table([columns[name] for name in _MEMBERS.names], schema=_MEMBERS)
 
-    own_blocks = "if(doc_id = pivot, sequence(0, blocks - 1), array(pmod(hash(doc_id), blocks)))"
+    blocks = "if(fingerprint = pivot, sequence(0, blocks - 1), array(pmod(fingerprint, blocks)))"
     return (
-        members.withColumn("block", F.explode(F.expr(own_blocks)))
+        members.withColumn("block", F.explode(F.expr(blocks)))
         .groupBy("anchor", "block")
         .applyInArrow(link, from_arrow_schema(_MEMBERS))
     )
@@ -240,9 +248,8 @@ def _narrowed(crowds: DataFrame, similarity: Similarity) -> DataFrame:
         similarity.reached(overlap, size + F.col("smallest") - overlap)
     )
     pivots = viable.groupBy("anchor").agg(
-        F.expr(
-            "max_by(doc_id, shared / n_shingles) as pivot"
-        ), F.expr("ceil(sum(weight)) as blocks")
+        F.expr("max_by(fingerprint, shared / n_shingles) as pivot"),
+        F.expr("ceil(sum(weight)) as blocks"),
     )
     return attach(viable, pivots, ["anchor"])
 
@@ -257,11 +264,11 @@ def _link_tiles(crowds: DataFrame, similarity: Similarity) -> DataFrame:
         moved = np.unique(np.stack([before, after])[:, before != after], axis=1)
         return pa.table(list(moved), schema=_LINKS)
 
-    in_main_tree = "loose_blocks + pmod(hash(doc_id), blocks - loose_blocks)"
+    in_main_tree = "loose_blocks + pmod(fingerprint, blocks - loose_blocks)"
     return (
         crowds.selectExpr(
             *_MEMBERS.names,
-            f"if(root = main_root, {in_main_tree}, pmod(hash(doc_id), loose_blocks)) as block",
+            f"if(root = main_root, {in_main_tree}, pmod(fingerprint, loose_blocks)) as block",
             "explode(sequence(0, if(root = main_root, loose_blocks, blocks) - 1)) as partner",
         )
         .selectExpr("*", "least(block, partner) as low", "greatest(block, partner) as high")

@@ -82,6 +82,20 @@ def test_templates_and_masses_of_near_copies_are_resolved_without_tiles(spark, m
     assert rows_of(found.drop("fingerprint")) == all_pairs(rows, 85)
 
 
+def test_many_texts_under_one_id_are_spread_over_blocks(spark, monkeypatch):
+    merge_roots = near_duplicates.merge_roots
+
+    def merge_few(members, *others):
+        if len(members) > 60:
+            raise MemoryError(f"a task got {len(members)} documents")
+        return merge_roots(members, *others)
+
+    monkeypatch.setattr(near_duplicates, "merge_roots", merge_few)
+    rows = [(max(n - 200, 0), f"{counting(0, 100)} copy{n}", "a") for n in range(220)]
+    found = find_near_duplicates(documents(spark, rows), block_size=10)
+    assert rows_of(found, "doc_id", "component_id") == [(doc_id, 0) for doc_id, _, _ in rows]
+
+
 def test_the_threshold_itself_links_and_a_shingle_less_does_not(spark):
     sizes = [
         (first, size) for first in range(0, 200_000, 1000) for size in (100, 85 - first // 1000 % 2)
