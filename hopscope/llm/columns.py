@@ -5,7 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hopscope.operators.skew import as_lookup, join_lookup
+from hopscope.operators.skew import join_lookup, sized_for_join
+from hopscope.session import materialize
 
 SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
@@ -55,15 +56,16 @@ def keep_once(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     ``verdicts`` has a row for each row of ``docs``, with its :data:`ROW_KEY`. Only the exceptions
     are joined, so the texts are not shuffled while those are few.
     """
-    exceptions = as_lookup(
+    exceptions = materialize(
         verdicts.groupBy(*ROW_KEY)
         .agg(F.expr("bool_or(kept) as kept"), F.expr("count(*) as copies"))
         .where("not kept or copies > 1")
     )
     carried = carry(docs, *row_key())
-    kept = join_lookup(carried, exceptions, ROW_KEY, "anti").select("row")
-    if not exceptions.where("kept").isEmpty():
-        repeated = join_lookup(carried, exceptions.where("kept"), ROW_KEY, "semi")
+    others = join_lookup(carried, sized_for_join(exceptions, exceptions.count()), ROW_KEY, "anti")
+    kept, repeats = others.select("row"), exceptions.where("kept")
+    if repeat_count := repeats.count():
+        repeated = join_lookup(carried, sized_for_join(repeats, repeat_count), ROW_KEY, "semi")
         first = F.expr("min_by(row, cast(row as string)) as row")
         kept = kept.unionByName(repeated.groupBy(*ROW_KEY).agg(first).select("row"))
     return release(kept)
