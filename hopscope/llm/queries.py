@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hopscope import defaults
-from hopscope.llm.columns import ROW_KEY, text
-from hopscope.llm.context_mixing import train_context_model
+from hopscope.llm.columns import text
 from hopscope.llm.exact_duplicates import find_exact_duplicates
+from hopscope.llm.language_model import train_language_model
 from hopscope.llm.mixing import Source, mix_sources
 from hopscope.llm.near_duplicates import find_near_duplicates
 from hopscope.llm.odd_sketches import Similarity
@@ -20,9 +20,7 @@ from hopscope.llm.quality import MEASURES, VERDICTS, assess_quality
 from hopscope.llm.records import read_records, write_records
 from hopscope.llm.sharding import assign_shards
 from hopscope.llm.tokenizing import vocabulary_file
-from hopscope.llm.unigrams import train_unigram_model
 from hopscope.llm.warc import read_archives, write_archives
-from hopscope.operators.skew import join_lookup
 from hopscope.session import scratch_folder
 
 __all__ = [
@@ -60,19 +58,17 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     Both models learn from all documents that aren't held out, and score every row.
     """
     docs = read_documents(spark, data_dir)
-    training = docs.where(~is_held_out())
-    unigrams = train_unigram_model(training)
-    base = unigrams.score(docs)
-    mixed = train_context_model(training).score(docs).dropDuplicates(list(ROW_KEY))
-    return join_lookup(base, mixed, ROW_KEY, "inner").select(
+    model = train_language_model(docs.where(~is_held_out()))
+    return model.score(docs).select(
         "doc_id",
         is_held_out().alias("held_out"),
         "n_tokens",
         "n_known",
-        F.lit(unigrams.total).cast("bigint").alias("train_tokens"),
-        F.col("log10_probability").alias("base_score"),
+        F.lit(model.words.total).cast("bigint").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
         (F.col("bits") * -math.log10(2)).alias("score"),
         "bits_per_byte",
+        "mixing_bits_per_byte",
     )
 
 

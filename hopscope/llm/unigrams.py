@@ -1,6 +1,5 @@
-"""A smoothed word-frequency model, the baseline that a better language model has to beat."""
+"""The tokens of a text, and the exact count of every token in a corpus."""
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,22 +9,12 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hopscope.llm.columns import ROW_KEY, row_key, text
+from hopscope.llm.columns import text
 from hopscope.llm.tasks import Batches, map_batches
 from hopscope.session import write_through
 
 _MAX_COMMON_BYTES = 64
 _COUNTS = pa.schema({"token": pa.string(), "count": pa.int64()})
-_PARTLY_SCORED = pa.schema(
-    {
-        "doc_id": pa.int64(),
-        "fingerprint": pa.int64(),
-        "n_tokens": pa.int64(),
-        "n_common": pa.int64(),
-        "common_gain": pa.float64(),
-        "others": pa.list_(pa.string()),
-    }
-)
 
 
 def split_tokens(texts: pa.Array) -> pa.ListArray:
@@ -34,12 +23,17 @@ def split_tokens(texts: pa.Array) -> pa.ListArray:
     return pc.ascii_split_whitespace(pc.ascii_lower(words))
 
 
+def token_bytes(tokens: pa.Array) -> np.ndarray:
+    """The bytes that spell each token: its own, and one that ends it."""
+    return pc.binary_length(tokens).to_numpy().astype(np.int64) + 1
+
+
 @dataclass(frozen=True)
 class UnigramModel:
     """The ``counts`` of all ``distinct`` tokens, which add up to ``total``.
 
     The vocabulary grows with the corpus, so it stays a table. Only its most ``common`` tokens are
-    sent to the executors, which also keeps them from crowding the join that finds the others.
+    sent to the executors. ``smoothing`` is added to each count when words alone score a text.
     """
 
     counts: DataFrame
@@ -48,41 +42,6 @@ class UnigramModel:
     distinct: int
     smoothing: float
 
-    def score(self, docs: DataFrame) -> DataFrame:
-        """Per row, its key, ``n_tokens``, ``n_known`` of them, and their ``log10_probability``.
-
-        A text that is null or has no word is the end token alone.
-        """
-        common, smoothing = self.common, self.smoothing
-
-        def score_common(batches: Batches) -> Batches:
-            tokens, counts = common.value.columns
-            gains = np.log10(1 + counts.to_numpy() / smoothing)
-            for batch in batches:
-                scored = _score_known(split_tokens(batch["text"]), tokens, gains)
-                yield pa.record_batch([*batch.select(ROW_KEY).columns, *scored], _PARTLY_SCORED)
-
-        keyed = docs.select(*row_key(), text().alias("text"))
-        partly = map_batches(keyed, score_common, _PARTLY_SCORED)
-        partly = write_through(partly.withColumn("number", F.monotonically_increasing_id()))
-        rare = (
-            partly.selectExpr("number", "explode(others) as token")
-            .join(self.counts, "token")
-            .groupBy("number")
-            .agg(
-                F.expr("count(*) as n_rare"),
-                F.sum(F.log10(1 + F.col("count") / smoothing)).alias("rare_gain"),
-            )
-        )
-        unseen = math.log10(smoothing / (self.total + smoothing * (self.distinct + 1)))
-        gain = F.expr("common_gain + coalesce(rare_gain, 0)")
-        return partly.join(rare, "number", "left").select(
-            *ROW_KEY,
-            "n_tokens",
-            F.expr("n_common + coalesce(n_rare, 0) as n_known"),
-            (F.col("n_tokens") * unseen + gain).alias("log10_probability"),
-        )
-
 
 def train_unigram_model(
     docs: DataFrame, smoothing: float = 0.1, max_common: int = 500_000
@@ -107,16 +66,3 @@ def train_unigram_model(
     common = counts.where(f"count > {cutoff} and octet_length(token) <= {_MAX_COMMON_BYTES}")
     shared = docs.sparkSession.sparkContext.broadcast(common.toArrow().combine_chunks())
     return UnigramModel(counts, shared, total, distinct, smoothing)
-
-
-def _score_known(texts: pa.ListArray, known: pa.Array, gains: np.ndarray) -> tuple:
-    """Per text, how many tokens it has, how many are ``known``, their gains, and the others."""
-    tokens, offsets = texts.flatten(), texts.offsets.to_numpy()
-    places = pc.index_in(tokens, value_set=known)
-    is_known = places.is_valid().to_numpy(zero_copy_only=False)
-    token_gains = np.append(gains, 0)[places.fill_null(-1).to_numpy()]
-    n_tokens, n_known = np.diff(offsets), np.add.reduceat(is_known, offsets[:-1], dtype=np.int32)
-    others = pa.ListArray.from_arrays(
-        np.append(0, np.cumsum(n_tokens - n_known)).astype(np.int32), tokens.filter(~is_known)
-    )
-    return n_tokens, n_known, np.add.reduceat(token_gains, offsets[:-1]), others

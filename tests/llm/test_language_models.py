@@ -11,6 +11,7 @@ import pytest
 
 from hopscope.llm import context_mixing as mixing
 from hopscope.llm.hashing import GOLDEN
+from hopscope.llm.language_model import LanguageModel, train_language_model
 from hopscope.llm.queries import language_model_scores
 from hopscope.llm.unigrams import train_unigram_model
 from tests.llm.corpus import (
@@ -144,7 +145,50 @@ def test_word_scores_are_exact_however_few_words_are_broadcast(odd_docs, max_com
     model = train_unigram_model(odd_docs.where("source = 'a'"), max_common=max_common)
     assert len(model.common.value) <= max_common
     expected = unigram_scores([row for row in ODD_DOCUMENTS if row[2] == "a"])
-    assert rows_of(model.score(odd_docs).drop("fingerprint")) == expected
+    scored = LanguageModel(mixing.train_context_model(odd_docs, SMALL), model).score(odd_docs)
+    assert rows_of(scored, "doc_id", "n_tokens", "n_known", "unigram_score") == expected
+
+
+@pytest.mark.parametrize("max_common", [0, 10, 1000])
+def test_each_word_blends_its_frequency_with_its_coded_spelling(spark, max_common):
+    training = [prose(1, 40), prose(2, 40), "x" * 70]
+    texts = [None, prose(1, 45), prose(9, 10), f"{'x' * 70} {'z' * 300}"]
+    counts = Counter(token for text in training for token in tokens(text))
+
+    def by_word(text: str | None) -> tuple[float, float]:
+        end, coded, blended = 0, 0.0, 0.0
+        for token in tokens(text):
+            end += len(token.encode()) + 1
+            bits = bit_by_bit([*map(spelled, training)], spelled(text)[:end]) - coded
+            coded += bits
+            if frequency := counts[token] / counts.total():
+                blended -= math.log2(0.25 * frequency + 0.75 * 2**-bits)
+            else:
+                blended += bits - math.log2(0.75)
+        return blended, coded / end
+
+    known = documents(spark, numbered(*training))
+    words = train_unigram_model(known, max_common=max_common)
+    model = LanguageModel(mixing.train_context_model(known, SMALL), words, word_share=0.25)
+    scored = model.score(documents(spark, numbered(*texts)))
+    assert rows_of(scored, "doc_id", "bits", "mixing_bits_per_byte") == [
+        pytest.approx((n, *by_word(text)), abs=0.005) for n, text in enumerate(texts)
+    ]
+
+
+def test_the_model_keeps_learning_words_when_its_hashed_tables_are_full(spark):
+    def texts(count: int):
+        words = "transform(sequence(1, 100), n -> left(md5(string(100 * id + n)), 16))"
+        return spark.range(count).selectExpr("id as doc_id", f"array_join({words}, ' ') as text")
+
+    (scored,) = train_language_model(texts(1000), SMALL).score(texts(1)).collect()
+    assert scored.bits_per_byte < 1.1 < 3.5 < scored.mixing_bits_per_byte
+
+
+def test_without_a_vocabulary_the_mixer_alone_decides(odd_docs, no_docs):
+    scored = train_language_model(no_docs, SMALL).score(odd_docs)
+    expected = [pytest.approx((0, 8), abs=1e-3)] * len(ODD_DOCUMENTS)
+    assert rows_of(scored, "n_known", "bits_per_byte") == expected
 
 
 def test_the_report_learns_nothing_from_held_out_documents(spark, odd_docs, tmp_path):
@@ -153,11 +197,10 @@ def test_the_report_learns_nothing_from_held_out_documents(spark, odd_docs, tmp_
         row for row in ODD_DOCUMENTS if row[0] is not None and zlib.crc32(b"%d" % row[0]) % 10
     ]
     report = language_model_scores(spark, tmp_path).toArrow()
-    assert rows_of(
-        report, "doc_id", "n_tokens", "n_known", "base_score"
-    ) == unigram_scores(training)
+    base = rows_of(report, "doc_id", "n_tokens", "n_known", "base_score")
+    assert base == unigram_scores(training)
     assert report["held_out"].to_pylist().count(False) == len(training) < len(ODD_DOCUMENTS) - 2
     assert set(report["train_tokens"].to_pylist()) == {sum(len(tokens(row[1])) for row in training)}
-    alone = mixing.train_context_model(documents(spark, training)).score(odd_docs)
+    alone = train_language_model(documents(spark, training)).score(odd_docs)
     expected = sorted(-bits * math.log10(2) for (bits,) in rows_of(alone, "bits"))
     assert sorted(report["score"].to_pylist()) == pytest.approx(expected)
