@@ -152,9 +152,9 @@ def latest_stats(segments: DataFrame, length: timedelta, dates: Sequence[date] =
     only while some hop lacks a bucket.
     """
     latest = [
-        f"max(bucket_ns) filter (where {hop} >= {least})" for hop in NETWORK_HOPS for least in (
-            1, 2
-        )
+        f"max(bucket_ns) filter (where {hop} >= {least})"
+        for hop in NETWORK_HOPS
+        for least in (1, 2)
     ]
     width = nanoseconds(length)
     backwards = (dates[-(8**step)] for step in range(5) if 8**step < len(dates))

@@ -91,7 +91,8 @@ def store_housekeeping(
     )
     steps = ("written", "in_snapshot", "in_csv", "kept_first", "kept_second", "after_purge")
     return reduce(lambda left, right: left.join(right, "table_name"), reports, restored).selectExpr(
-        "table_name", *(
-            f"rows_{step}" for step in steps
-        ), "row_count rows_restored", "differing_rows"
+        "table_name",
+        *(f"rows_{step}" for step in steps),
+        "row_count rows_restored",
+        "differing_rows",
     )
