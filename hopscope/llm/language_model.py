@@ -91,12 +91,11 @@ class LanguageModel:
         smoothing, count_weight = self.words.smoothing, self._count_weight
 
         def score(batches: Batches) -> Batches:
-            known, known_counts = common.value.columns
             for batch in batches:
                 texts = split_tokens(batch["text"])
                 tokens, offsets = texts.flatten(), texts.offsets.to_numpy()
                 bits = contexts.token_bits(texts)
-                counts = known_counts.take(pc.index_in(tokens, known)).fill_null(0).to_numpy()
+                counts = _counts_of(tokens, common.value)
                 with np.errstate(divide="ignore"):
                     saved = np.logaddexp2(0, bits + np.log2(counts * count_weight))
                 gains = np.log10(1 + counts / smoothing)
@@ -134,3 +133,12 @@ def train_language_model(docs: DataFrame, predictors: Predictors = Predictors())
     """Count the words and the contexts of all whole texts of ``docs``."""
     words = train_unigram_model(docs)
     return LanguageModel(train_context_model(docs, predictors), words)
+
+
+def _counts_of(tokens: pa.Array, known: pa.Table) -> np.ndarray:
+    """Each token's count in ``known``, or 0. The hash table is built over the smaller side."""
+    encoded = pc.dictionary_encode(tokens)
+    places = pc.index_in(known["token"], encoded.dictionary)
+    counts = np.zeros(len(encoded.dictionary), np.int64)
+    counts[places.drop_null().to_numpy()] = known["count"].filter(places.is_valid()).to_numpy()
+    return counts[encoded.indices.to_numpy()]

@@ -60,15 +60,19 @@ def bit_by_bit(training: list[bytes], text: bytes) -> float:
         zero, one = (counts[node, bit] + mixing.PRIOR_COUNT for bit in (0, 1))
         return np.clip(round(12 * math.log(one / zero)), -127, 127) / 12
 
+    def squash(log_odds: float) -> float:
+        steps = round(np.clip(log_odds, -12, 12) * mixing.SQUASH_STEPS)
+        return 1 / (1 + math.exp(-steps / mixing.SQUASH_STEPS))
+
     weights, bends = np.full((8, 8, len(SMALL)), 1 / len(SMALL)), np.zeros(3)
     weight_steps, bend_steps, total = np.zeros_like(weights), np.zeros(3), 0.0
     for place, gate, nodes, bit in decisions(text):
         inputs = np.array([stretch(node) for node in nodes])
         segments = np.clip(weights[gate] @ inputs, np.negative(mixing.KNOTS), mixing.KNOTS)
-        one = 1 / (1 + math.exp(-np.clip(segments[-1] + bends @ segments, -12, 12)))
+        one = squash(segments[-1] + bends @ segments)
         total -= math.log2(one if bit else 1 - one)
         bend_steps += mixing.REFINER_RATE * (bit - one) * segments
-        weight_steps[gate] += mixing.MIXER_RATE * (bit - 1 / (1 + math.exp(-segments[-1]))) * inputs
+        weight_steps[gate] += mixing.MIXER_RATE * (bit - squash(segments[-1])) * inputs
         if (place + 1) % mixing.CHUNK == 0 and gate[1] == 7:
             for values, steps in ((weights, weight_steps), (bends, bend_steps)):
                 values += steps.clip(-mixing.MAX_STEP, mixing.MAX_STEP)
