@@ -22,9 +22,8 @@ def measured(text: str | None) -> tuple:
     }
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     failed = len(found) < 10 or 100 * len(repeated) > 20 * len(found)
-    return len(found), len(
-        "".join(found)
-    ), symbols, len(lines) - len(set(lines)), len(repeated), failed
+    characters, repeated_lines = len("".join(found)), len(lines) - len(set(lines))
+    return len(found), characters, symbols, repeated_lines, len(repeated), failed
 
 
 def test_measures_equal_those_of_plain_loops(spark):

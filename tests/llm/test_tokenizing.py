@@ -100,9 +100,8 @@ def test_odd_documents_keep_their_columns_and_get_their_counts(odd_docs, model,
     expected = [
         (doc_id, len(model.encode(text or "")), "extra") for doc_id, text, _ in ODD_DOCUMENTS
     ]
-    assert rows_of(
-        counted.select("doc_id", prefix_counts.token_count(), "row")
-    ) == in_order(expected)
+    totals = counted.select("doc_id", prefix_counts.token_count(), "row")
+    assert rows_of(totals) == in_order(expected)
 
 
 def test_stored_counts_answer_budgets_without_the_tokenizer(spark, model, model_path, tmp_path):

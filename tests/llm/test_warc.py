@@ -66,9 +66,8 @@ def test_a_record_of_another_writer_is_verified():
     )
     ((offset, found),) = read_archive(io.BytesIO(gzip.compress(plain)))
     assert (offset, found.payload, found.payload_digest) == (0, b"hello", sha1.hexdigest())
-    assert outcomes(
-        gzip.compress(plain.replace(b"hello", b"jello"))
-    ) == ["warc-payload-digest doesn't match"]
+    altered = gzip.compress(plain.replace(b"hello", b"jello"))
+    assert outcomes(altered) == ["warc-payload-digest doesn't match"]
 
 
 @pytest.mark.parametrize(
