@@ -5,6 +5,9 @@ further epoch, and this stream is cut into blocks of equally many words. Each bl
 to the source with the highest quotient, which gives every shard a whole number of blocks from each
 source. The shards then draw their quotas from the seeded streams, so the seed selects what is in
 the mix, and no document is repeated before all of its source were taken.
+
+Only draws and sizes are sorted. That finds each source's cut, the draw at which its last epoch
+ends, and a document learns how often it is taken by comparing its own draw with the cut.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -16,23 +19,25 @@ from pyspark.sql import functions as F
 
 from hopscope.llm.apportionment import capped_shares, sainte_lague
 from hopscope.llm.columns import WORD, carry, release, row_key, text
-from hopscope.operators.skew import attach, join_lookup, sized_for_join
-from hopscope.session import write_through
+from hopscope.operators.ordering import with_row_number
+from hopscope.operators.skew import attach, fits_one_task, join_lookup, sized_for_join
+from hopscope.session import materialize, write_through
 
 Source = str | None
 Weights = Mapping[Source, float] | Callable[[Sequence[Source]], Sequence[float]]
 
 _MAX_BLOCK_WORDS = 2048
 _BLOCKS_IN_LEAST_TARGET = 256
-# A source is added up in this many stretches of its order, so that no task holds a large one.
-_STRETCH_BITS = 12
 
-# A source's stream goes to shard n from word edges[n] up to before edges[n + 1].
+# The mix takes whole epochs of a source's stream and a rest of words. They go to shard n from word
+# edges[n] up to before edges[n + 1].
 _SOURCES = pa.schema(
     {
         "source": pa.string(),
         "source_size": pa.int64(),
         "target": pa.float64(),
+        "epochs": pa.int64(),
+        "rest": pa.int64(),
         "edges": pa.list_(pa.int64()),
     }
 )
@@ -44,29 +49,34 @@ class Mix:
 
     quotas: DataFrame
     block_words: int
-    _placed: DataFrame
+    _sized: DataFrame
+    _draws: DataFrame
+    _sources: DataFrame
 
     def shares(self) -> DataFrame:
         """The documents with ``size``, ``source_size``, their source's ``target`` and ``taken``.
 
         All four are in words, and ``taken`` counts repeats.
         """
-        return release(self._placed, ["size", "source_size", "target", "taken"])
+        return release(self._taken(), ["size", "source_size", "target", "taken"])
 
     def documents(self) -> DataFrame:
         """Each document as often as it is taken, and always whole.
 
         The one in which a source's last block ends counts if at least half of it is taken.
         """
-        copies = F.expr("int((2 * taken + size) div (2 * size))")
-        taken = self._placed.where("taken > 0")
-        return release(taken.select("row", F.explode(F.array_repeat(F.lit(0), copies))))
+        copies = F.expr("int((2 * taken + size) div greatest(2 * size, 1))")
+        return release(self._taken().select("row", F.explode(F.array_repeat(F.lit(0), copies))))
 
     def spans(self) -> DataFrame:
         """The documents, each time that a ``shard`` takes ``words`` from ``first_word`` on."""
         overlapping = "n -> edges[n] < least(high, edges[n + 1]) and edges[n + 1] > low"
+        starts = self._draws.select("source", "draw", "start")
+        placed = _one_after_another(attach(self._sized, starts, ["source", "draw"]))
         dealt = (
-            self._placed.where("taken > 0")
+            self._with_source(placed)
+            .selectExpr("*", "element_at(edges, -1) as drawn")
+            .where("start < drawn")
             .selectExpr("*", "explode(sequence(start, drawn - 1, source_size)) as low")
             .selectExpr("*", "least(low + size, drawn) as high")
             .selectExpr("*", f"explode(filter(sequence(0, size(edges) - 2), {overlapping})) shard")
@@ -79,6 +89,26 @@ class Mix:
         )
         return release(dealt, ["shard", "first_word", "words"])
 
+    def _taken(self) -> DataFrame:
+        """Add ``taken``. Of the texts, only rows that are repeated right at a cut are sorted."""
+        cuts = materialize(
+            self._with_source(self._draws)
+            .where("start <= rest and rest < start + size")
+            .selectExpr("source", "draw as cut", "start", "copies")
+        )
+        sources = attach(self._sources.drop("edges"), cuts, ["source"], "left")
+        rows = attach(self._sized, sources, ["source"])
+        if (copies := cuts.agg(F.max("copies")).first()[0] or 0) > 1:
+            at_cut = F.expr("draw <=> cut")
+            tied = _one_after_another(rows.where(at_cut), hot=not fits_one_task(rows, copies))
+            rows = rows.where(~at_cut).unionByName(tied)
+        in_rest = "if(draw = cut, greatest(least(rest - start, size), 0), if(draw < cut, size, 0))"
+        return rows.selectExpr("*", f"epochs * size + {in_rest} as taken")
+
+    def _with_source(self, rows: DataFrame) -> DataFrame:
+        sources = sized_for_join(self._sources, self.quotas.count())
+        return join_lookup(rows, sources, ["source"], "inner")
+
 
 def mix_sources(
     docs: DataFrame,
@@ -109,10 +139,14 @@ def mix_sources(
         F.col("source").cast("string"),
         F.regexp_count(text(), F.lit(WORD)).cast("bigint").alias("size"),
         F.xxhash64(F.lit(seed), *row_key()).alias("draw"),
-    ).withColumn("stretch", F.shiftright("draw", 64 - _STRETCH_BITS))
-    stretches = write_through(sized.groupBy("source", "stretch").agg(F.expr("sum(size) as size")))
+    )
+    draws = write_through(
+        sized.groupBy("source", "draw").agg(
+            F.expr("sum(size) as size"), F.expr("count(*) as copies")
+        )
+    )
 
-    size_of = dict(stretches.groupBy("source").sum("size").collect())
+    size_of = dict(draws.groupBy("source").sum("size").collect())
     names = sorted(size_of, key=lambda name: (name is None, name))
     sizes = [size_of[name] for name in names]
     wanted = weights(names) if callable(weights) else [weights.get(name, 0) for name in names]
@@ -126,17 +160,15 @@ def mix_sources(
     blocks = min(round(sum(targets) / width), sum(caps))
     held = [sainte_lague(blocks * shard // shards, targets, caps) for shard in range(shards + 1)]
     edges = [[count * width for count in counts] for counts in zip(*held)]
-    sources = spark.createDataFrame(pa.table([names, sizes, targets, edges], schema=_SOURCES))
+    epochs = [own[-1] // (size or 1) for own, size in zip(edges, sizes)]
+    rests = [own[-1] % (size or 1) for own, size in zip(edges, sizes)]
+    sources = spark.createDataFrame(
+        pa.table([names, sizes, targets, epochs, rests, edges], schema=_SOURCES)
+    )
     quotas = sources.selectExpr("*", f"explode(sequence(0, {shards - 1})) as shard").selectExpr(
         "source", "shard", f"(edges[shard + 1] - edges[shard]) div {width} as blocks"
     )
-
-    epochs, rest = "drawn div source_size", "drawn % source_size"
-    taken = f"if(size = 0, 0, {epochs} * size + greatest(least({rest} - start, size), 0))"
-    sources = sized_for_join(sources, len(names) * shards)
-    placed = join_lookup(_with_start(sized, stretches), sources, ["source"], "inner")
-    placed = placed.withColumn("drawn", F.col("edges")[shards]).withColumn("taken", F.expr(taken))
-    return Mix(quotas, width, placed)
+    return Mix(quotas, width, sized, _with_start(draws.where("size > 0")), sources)
 
 
 def _block_words(targets: Sequence[float]) -> int:
@@ -144,16 +176,30 @@ def _block_words(targets: Sequence[float]) -> int:
     return max(1, min(int(least / _BLOCKS_IN_LEAST_TARGET), _MAX_BLOCK_WORDS))
 
 
-def _with_start(sized: DataFrame, stretches: DataFrame) -> DataFrame:
-    """Add ``start``, the words of a document's source that come before it in the seeded order."""
+def _with_start(draws: DataFrame) -> DataFrame:
+    """Add ``start``, the words of a draw's source that come before it in the seeded order.
+
+    The order is added up in stretches. Of n draws, a task sees about the square root of n, whether
+    as the draws of a stretch or as the stretches of a source.
+    """
 
     def words_before(order: WindowSpec) -> Column:
         so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return F.sum("size").over(so_far) - F.col("size")
 
+    stretch_bits = draws.count().bit_length() // 2 + 1
+    draws = draws.withColumn("stretch", F.shiftright("draw", 64 - stretch_bits))
+    stretches = draws.groupBy("source", "stretch").agg(F.expr("sum(size) as size"))
     by_stretch = Window.partitionBy("source").orderBy("stretch")
     offsets = stretches.select("source", "stretch", words_before(by_stretch).alias("offset"))
-    within = Window.partitionBy("source", "stretch").orderBy("draw", "size")
-    return attach(sized, offsets, ["source", "stretch"]).withColumn(
+    within = Window.partitionBy("source", "stretch").orderBy("draw")
+    return attach(draws, offsets, ["source", "stretch"]).withColumn(
         "start", F.col("offset") + words_before(within)
     )
+
+
+def _one_after_another(rows: DataFrame, hot: bool | None = None) -> DataFrame:
+    """Give repeated rows, which share a draw and its ``start``, each a start of its own."""
+    by_content = [F.xxhash64(F.col("row").cast("string"))]
+    numbered = with_row_number(rows, ["source", "draw"], by_content, "place", hot=hot)
+    return numbered.withColumn("start", F.expr("start + (place - 1) * size")).drop("place")

@@ -36,9 +36,8 @@ def test_seats_go_to_the_highest_quotients(seats, parties):
 
 
 def test_a_trillion_seats_take_no_longer():
-    assert sainte_lague(
-        6 * 10**12 + 1, [1, 2, 3], [10**13] * 3
-    ) == [10**12, 2 * 10**12, 3 * 10**12 + 1]
+    held = sainte_lague(6 * 10**12 + 1, [1, 2, 3], [10**13] * 3)
+    assert held == [10**12, 2 * 10**12, 3 * 10**12 + 1]
 
 
 def test_an_excess_is_shared_again_until_no_cap_is_broken():
@@ -100,3 +99,18 @@ def test_odd_documents_are_mixed_with_the_null_source_last(odd_docs, large_scale
     assert rows_of(shares, "doc_id", "size", "target") == in_order(expected)
     assert dict(shares.groupBy("source").sum("taken").collect()) == pytest.approx(targets, abs=1)
     assert shares.where("taken > 3 * size").isEmpty()
+
+
+def test_repeated_rows_at_the_cut_are_taken_one_after_another(spark, either_plan):
+    docs = documents(spark, [(1, prose(1, 10), "web")] * 40 + [(2, None, "blank")])
+    mix = mix_sources(docs, {"web": 1, "blank": 1}, share=1.34, block_words=1)
+    assert Counter(rows_of(mix.shares(), "taken")) == {(20,): 13, (16,): 1, (10,): 26, (0,): 1}
+    assert rows_of(mix.documents(), "doc_id") == [(1,)] * 54
+    assert sum(span.words for span in mix.spans().collect()) == 536
+
+
+def test_texts_are_selected_without_a_shuffle(docs, capsys):
+    mix_sources(docs, WEIGHTS).documents().explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan
+    assert "partitioning" not in plan
