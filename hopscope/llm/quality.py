@@ -26,14 +26,13 @@ class QualityRules:
 
     A text fails outright with fewer than ``min_words``, or with more than ``max_repeat_percent``
     of them in repeated windows. A line is removed if it is in more than ``max_line_documents`` of
-    a host's documents and also in more than ``max_line_percent`` of them. A document is depleted if
-    that leaves fewer than ``min_words``, or less than ``min_left_percent`` of its words.
+    a host's documents, however many others the host has. A document is depleted if that leaves
+    fewer than ``min_words``, or less than ``min_left_percent`` of its words.
     """
 
     min_words: int = 10
     max_repeat_percent: float = 20
     max_line_documents: int = 5
-    max_line_percent: float = 1
     min_left_percent: float = 30
 
 
@@ -102,15 +101,11 @@ def _removals(docs: DataFrame, rules: QualityRules) -> DataFrame:
         .select(*ROW_KEY, "host", "content", "number", "described.*")
         .where("words > 0")
     )
-    hosts = lines.groupBy("host").agg(F.expr("count(distinct content) as host_documents"))
-    recurring = (
+    frequent = (
         lines.groupBy("host", "line")
         .agg(F.expr("count(distinct content) as documents"))
         .where(F.col("documents") > rules.max_line_documents)
     )
-    frequent = attach(recurring, hosts, ["host"]).where(
-        100 * F.col("documents") > rules.max_line_percent * F.col("host_documents")
-    )
     removals = write_through(
         attach(lines, frequent.select("host", "line"), ["host", "line"], "semi")
         .groupBy(*ROW_KEY)

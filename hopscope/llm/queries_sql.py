@@ -60,9 +60,7 @@ lines AS (
     WHERE len(line) > 0),
 contents AS (SELECT doc, md5(list(line ORDER BY number)::text) AS content FROM lines GROUP BY doc),
 counted AS (
-    SELECT *, count(DISTINCT content) OVER (PARTITION BY source, line) AS documents,
-        count(DISTINCT content) OVER (PARTITION BY source) AS host_documents,
-        documents > 5 AND 100 * documents > host_documents AS goes
+    SELECT *, count(DISTINCT content) OVER (PARTITION BY source, line) > 5 AS goes
     FROM lines JOIN contents USING (doc)),
 by_line AS (
     SELECT doc, count(*) - count(DISTINCT raw) AS dup_lines, count(*) FILTER (goes) AS lost_lines,

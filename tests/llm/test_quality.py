@@ -54,11 +54,25 @@ def hosts(spark):
 
 def test_a_line_goes_where_many_distinct_documents_of_a_host_have_it(hosts, either_plan):
     assessed = assess_quality(hosts).where("n_removed_lines > 0 or not kept")
+    losing = (0, 1, 2, 3, 10, 11, 11, *range(1000, 1006), *range(2000, 2006))
     assert rows_of(assessed, "doc_id", "n_removed_lines", "n_removed_words", "kept") == [
-        (doc_id, 1, 6, doc_id != 10) for doc_id in (0, 1, 2, 3, 10, 11, 11, *range(2000, 2006))
+        (doc_id, 1, 6, doc_id != 10) for doc_id in losing
     ]
 
 
+@pytest.mark.parametrize("unrelated", [0, 2000])
+def test_unrelated_documents_do_not_bring_a_frequent_line_back(spark, unrelated):
+    bodies = [prose(0, 9), *(prose(n) for n in range(1, 6))]
+    others = [prose(1000 + n, 12) for n in range(unrelated)]
+    docs = documents(spark, numbered(*(f"{body}\n{FOOTER}" for body in bodies), *others))
+    assessed = assess_quality(docs).where("n_removed_lines > 0 or not kept")
+    assert rows_of(assessed, "doc_id", "n_removed_lines", "kept") == [
+        (n, 1, n > 0) for n in range(6)
+    ]
+    cleaned = apply_quality_rules(docs).where("doc_id < 6")
+    assert rows_of(cleaned, "doc_id", "text") == list(enumerate(bodies))[1:]
+
+
 def test_a_document_is_depleted_below_a_share_of_its_words(hosts):
     for percent, rejected in ((62.5, [10]), (63, [10, 11, 11])):
         assessed = assess_quality(hosts, QualityRules(min_left_percent=percent))
