@@ -1,9 +1,10 @@
 """Scoring texts by context mixing, backed by a vocabulary that grows with the corpus.
 
-Context mixing codes every bit of a text, but its hashed tables must fit into a worker, so in a
-large corpus the rarer words drown in collisions. Each word's probability is therefore blended with
-its exact frequency. That table has no size limit: its common words are broadcast, and the others
-are found by a join, which the common ones then can't crowd. Texts are never shuffled.
+Context mixing codes every bit of a text. Its hashed tables grow with the vocabulary, but must fit
+into a worker, and beyond that the rarer words drown in collisions. Each word's probability is
+therefore blended with its exact frequency. That table has no size limit: its common words are
+broadcast, and the others are found by a join, which the common ones then can't crowd. Texts are
+never shuffled.
 """
 
 import math
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from hopscope.llm.columns import text
 from hopscope.llm.context_mixing import ContextModel, Predictors, train_context_model
-from hopscope.llm.tasks import Batches, map_batches
+from hopscope.llm.tasks import Batches, map_batches, table_memory
 from hopscope.llm.unigrams import UnigramModel, split_tokens, token_bytes, train_unigram_model
 from hopscope.session import write_through
 
@@ -129,9 +130,16 @@ class LanguageModel:
         )
 
 
-def train_language_model(docs: DataFrame, predictors: Predictors = Predictors()) -> LanguageModel:
-    """Count the words and the contexts of all whole texts of ``docs``."""
+def train_language_model(docs: DataFrame, predictors: Predictors | None = None) -> LanguageModel:
+    """Count the words and the contexts of all whole texts of ``docs``.
+
+    By default the predictors are sized for the vocabulary, as far as the cluster's memory allows.
+    Give ``predictors`` to get the same scores on any cluster.
+    """
     words = train_unigram_model(docs)
+    if predictors is None:
+        vocabulary_bytes = words.counts.selectExpr("sum(octet_length(token) + 1)").first()[0] or 0
+        predictors = Predictors().grown_for(vocabulary_bytes, table_memory(docs.sparkSession))
     return LanguageModel(train_context_model(docs, predictors), words)
 
 

@@ -13,6 +13,7 @@ from hopscope.llm import context_mixing as mixing
 from hopscope.llm.hashing import GOLDEN
 from hopscope.llm.language_model import LanguageModel, train_language_model
 from hopscope.llm.queries import language_model_scores
+from hopscope.llm.tasks import table_memory
 from hopscope.llm.unigrams import train_unigram_model
 from tests.llm.corpus import (
     ODD_DOCUMENTS,
@@ -189,6 +190,26 @@ def test_the_model_keeps_learning_words_when_its_hashed_tables_are_full(spark):
     assert scored.bits_per_byte < 1.1 < 3.5 < scored.mixing_bits_per_byte
 
 
+def test_the_hashed_tables_grow_with_the_corpus(spark, monkeypatch):
+    monkeypatch.setattr("hopscope.llm.language_model.table_memory", lambda spark: 1 << 30)
+    # Made-up words, which share hardly any long context.
+    words = "transform(sequence(1, 100), n -> left(md5(string(100 * id + n)), 16))"
+    docs = spark.range(0, 300, 1, 1).selectExpr("id doc_id", f"array_join({words}, ' ') text")
+    first = docs.where("doc_id = 0")
+    small, large = (train_language_model(each).contexts for each in (first, docs))
+    assert (small.predictors.slot_bits, large.predictors.slot_bits) == (18, 20)
+    crowded = mixing.train_context_model(docs, small.predictors)
+    assert large.score(first).first().bits < 0.9 * crowded.score(first).first().bits
+
+
+def test_only_memory_holds_the_tables_back_and_never_silently(spark):
+    assert mixing.Predictors().grown_for(1 << 23, 1 << 40).slot_bits == 24
+    with pytest.warns(UserWarning, match="share their counts"):
+        assert 4 * mixing.Predictors().grown_for(1 << 23, 300 << 20).cells == 256 << 20
+    per_core = (4 << 30) // spark.sparkContext.defaultParallelism
+    assert table_memory(spark) == min(per_core // 3, 1 << 30)
+
+
 def test_without_a_vocabulary_the_mixer_alone_decides(odd_docs, no_docs):
     scored = train_language_model(no_docs, SMALL).score(odd_docs)
     expected = [pytest.approx((0, 8), abs=1e-3)] * len(ODD_DOCUMENTS)
