@@ -1,6 +1,7 @@
 """Reshaping the columns of any table."""
 
 from collections.abc import Iterable, Mapping, Sequence
+from itertools import chain, count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +38,9 @@ def flatten_json(
 
     Without ``keys`` they are found in the data. A repeated key takes its last value. Text that
     is not one valid object gives nulls throughout.
+
+    Keys match exactly, but Spark can't store two columns whose names differ only in case. A name
+    that an existing column or an earlier key has taken gets ``_2``, ``_3`` and so on.
     """
     text = column if dict(rows.dtypes)[column] == "string" else F.to_json(column)
     parsed = with_columns_once(rows, {"_entries": json_entries(text)})
@@ -49,8 +53,21 @@ def flatten_json(
         parsed, {"_keys": "reverse(_entries.key)", "_values": "reverse(_entries.value)"}
     )
     values = (F.get("_values", F.array_position("_keys", key).cast("int") - 1) for key in keys)
+    *names, total = _free_names([*(prefix + key for key in keys), "key_count"], rows.columns)
     return parsed.select(
-        "*",
-        *(value.alias(prefix + key) for key, value in zip(keys, values)),
-        F.expr("array_size(array_distinct(_keys)) as key_count"),
-    ).drop("_entries", "_keys", "_values")
+        *(f"`{name.replace('`', '``')}`" for name in rows.columns),
+        *(value.alias(name) for name, value in zip(names, values)),
+        F.expr("array_size(array_distinct(_keys))").alias(total),
+    )
+
+
+def _free_names(wanted: Sequence[str], existing: Iterable[str]) -> list[str]:
+    """``wanted`` made distinct whatever the case. No suffix takes a name that another one wants."""
+    taken, reserved = ({name.lower() for name in names} for names in (existing, wanted))
+    names = []
+    for name in wanted:
+        suffixed = (f"{name}_{number}" for number in count(2))
+        choices = chain([name], (other for other in suffixed if other.lower() not in reserved))
+        names.append(next(choice for choice in choices if choice.lower() not in taken))
+        taken.add(names[-1].lower())
+    return names

@@ -129,3 +129,16 @@ def test_start_times_can_be_typed_in_another_pattern_and_zone(spark, data_dir):
 def test_a_summary_lists_the_hops_in_path_order(spark, history):
     summary = dashboards.hop_summary(spark, history).collect()
     assert tuple(row.hop for row in summary) == CORRECTED_NETWORK_HOPS
+
+
+def test_found_keys_that_clash_get_a_suffix_and_can_be_stored(spark, medium_dir, tmp_path):
+    settings = '{"Band": "1", "band": "2", "band_2": "3", "ID": "4", "key_count": "5", "a.`b": "6"}'
+    rows = spark.createDataFrame([(7, settings)], "id int, settings string")
+    flatten_json(rows, "settings", prefixed=False).write.parquet(f"{tmp_path}/made up")
+    assert spark.read.parquet(f"{tmp_path}/made up").drop("settings").first().asDict() == {
+        **{"id": 7, "Band": "1", "band_3": "2", "band_2": "3", "ID_2": "4"},
+        **{"key_count": "5", "a.`b": "6", "key_count_2": 6},
+    }
+    found = run_sheet.flatten_settings(spark, medium_dir, keys=())
+    found.write.parquet(f"{tmp_path}/found")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/found")) == rows_of(found)
