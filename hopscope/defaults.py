@@ -7,6 +7,7 @@ ZONE = "America/New_York"
 # Jobs never read the system clock, so that any run can be repeated. A schedule passes its own time.
 AS_OF = datetime(2024, 11, 12, tzinfo=UTC)
 POLL_CUTS = (AS_OF - timedelta(weeks=4), AS_OF - timedelta(weeks=2))
+POLL_INTERVAL = timedelta(seconds=5)
 
 # A sighting is on time if its arrival and its capture time differ by no more than this.
 LATENESS = timedelta(seconds=30)

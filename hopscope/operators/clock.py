@@ -16,12 +16,13 @@ from hopscope.functions.times import NS_PER_US, US_PER_DAY, nanoseconds, to_ns,
 from hopscope.operators.quantiles import exact_median
 from hopscope.operators.skew import as_lookup, attach
 from hopscope.session import materialize
+from hopscope.sources.tables import CLOCK_OFFSETS
 
-SAMPLE_KEY = ("device_id", "ntpserver", "ostype", "ts")
+SAMPLE_KEY = CLOCK_OFFSETS.key
 SAMPLE_VALUES = ("offset_ns", "offset2_ns", "error_ns")
 
 # Of two samples with one key, the one that is greater in these columns was collected later.
-COLLECTION_ORDER = ("ingest_ts", "log_id", "line_no")
+COLLECTION_ORDER = CLOCK_OFFSETS.newest_by
 
 _RANGE_SLOT_NS = nanoseconds(timedelta(minutes=5))
 
@@ -32,9 +33,12 @@ def latest_samples(samples: DataFrame) -> DataFrame:
     return samples.groupBy(*SAMPLE_KEY).agg(latest).select(*SAMPLE_KEY, "latest.*")
 
 
-def median_offsets(offsets: DataFrame) -> DataFrame:
-    """Each device's median ``offset_ns``, and the number of ``offset_samples`` behind it."""
-    medians = exact_median(offsets, ["device_id"], "offset_ns")
+def median_offsets(offsets: DataFrame, weight: str | None = None) -> DataFrame:
+    """Each device's median ``offset_ns``, and the number of ``offset_samples`` behind it.
+
+    ``weight`` names a column that says how many samples a row stands for.
+    """
+    medians = exact_median(offsets, ["device_id"], "offset_ns", weight=weight)
     return medians.selectExpr("device_id", "samples as offset_samples", "median as offset_ns")
 
 
@@ -53,32 +57,30 @@ def correct_by_device(medians: DataFrame, pings: DataFrame) -> DataFrame:
     return _corrected(_or_no_offset(pings.join(medians, "device_id", "left")))
 
 
-def refreshed_medians(medians: DataFrame, offsets: DataFrame) -> DataFrame:
-    """``medians`` as a lookup, taken anew for the devices all of whose samples are ``offsets``."""
-    offsets = materialize(offsets.select("device_id", "offset_ns"))
-    others = medians.join(offsets.select("device_id").distinct(), "device_id", "left_anti")
-    return as_lookup(others.unionByName(median_offsets(offsets)))
+def correct_by_run(pings: DataFrame, offsets: DataFrame, apart: Sequence[str] = ()) -> DataFrame:
+    """:func:`correct_by_group` for each run, which the columns ``apart`` divide further."""
+    return correct_by_group(pings, offsets, ["run_id", *apart])
 
 
-def correct_by_run(pings: DataFrame, offsets: DataFrame, apart: Sequence[str] = ()) -> DataFrame:
-    """Correct each ping by the median of the samples taken during its run, or by 0 without any.
+def correct_by_group(pings: DataFrame, offsets: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Correct a device's pings that share ``keys`` by the samples taken while they were sent.
 
-    The columns ``apart`` divide a run further. Runs and samples are joined by device and time
-    slot, so that a run of an always-on device isn't compared with that device's whole history.
+    That is their median, or 0 without any. Groups and samples are joined by device and time slot,
+    so that a group of an always-on device isn't compared with that device's whole history.
     """
-    run = ["run_id", "device_id", *apart]
+    group = [*keys, "device_id"]
     pings = materialize(pings)
     slots = F.sequence(floor_div("from_ns", _RANGE_SLOT_NS), floor_div("to_ns", _RANGE_SLOT_NS))
     spans = (
-        pings.groupBy(*run)
+        pings.groupBy(*group)
         .agg(F.expr("min(start_ns) as from_ns"), F.expr("max(start_ns) as to_ns"))
         .withColumn("slot", F.explode(slots))
     )
     samples = _timed_samples(offsets).withColumn("slot", floor_div("sample_ns", _RANGE_SLOT_NS))
     during = samples.join(spans, ["device_id", "slot"]).where("sample_ns between from_ns and to_ns")
-    medians = exact_median(materialize(during.select(*run, "offset_ns")), run, "offset_ns")
-    medians = medians.selectExpr(*run, "samples as offset_samples", "median as offset_ns")
-    return _corrected(_or_no_offset(attach(pings, medians, run, "left")))
+    medians = exact_median(materialize(during.select(*group, "offset_ns")), group, "offset_ns")
+    medians = medians.selectExpr(*group, "samples as offset_samples", "median as offset_ns")
+    return _corrected(_or_no_offset(attach(pings, medians, group, "left")))
 
 
 def correct_by_nearest(pings: DataFrame, offsets: DataFrame, reach: timedelta) -> DataFrame:

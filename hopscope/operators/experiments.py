@@ -30,8 +30,11 @@ _CELL_ROWS = 32
 
 
 def number_replies(replies: DataFrame) -> DataFrame:
-    """Add ``reply_no``, the place of each logged reply in its experiment, in writing order."""
-    return with_row_number(replies, ["experiment"], ["written_ts", "log_id", "line_no"], "reply_no")
+    """Add ``reply_no``, the place of each logged reply in its experiment.
+
+    Logs follow each other by ``log_id``. Files that were given none go by their ``path``.
+    """
+    return with_row_number(replies, ["experiment"], ["path", "log_id", "line_no"], "reply_no")
 
 
 def time_replies(packets: DataFrame, runs: DataFrame, nodes: DataFrame) -> DataFrame:

@@ -17,11 +17,13 @@ from hopscope.functions.times import (
     moment,
     nanoseconds,
     to_instant,
+    to_ns,
 )
 from hopscope.operators.filters import in_range
 from hopscope.operators.forms import metric_values, round_trips
+from hopscope.operators.ordering import first_rows
 from hopscope.operators.quantiles import Quantile, exact_median, exact_quantiles
-from hopscope.operators.skew import as_lookup, by_group_size
+from hopscope.operators.skew import as_lookup, attach, by_group_size
 from hopscope.path import (
     CORRECTED_HOPS,
     CORRECTED_NETWORK_HOPS,
@@ -122,6 +124,35 @@ def bucket_stats(
     )
 
 
+def bucket_updates(pings: DataFrame, new: DataFrame, length: timedelta) -> DataFrame:
+    """:func:`bucket_stats` as at each ``poll_ts`` at which a bucket gained ``new`` pings.
+
+    ``pings`` must hold all those of such a bucket, the new ones included. A ping counts in every
+    update of its bucket from its own poll on, so the work grows with the polls per bucket.
+    """
+    bucket = bucket_start("start_ns", length).alias("bucket")
+    refreshes = new.groupBy(bucket).agg(F.collect_set("poll_ts").alias("refreshes"))
+    counted = attach(pings.select("*", bucket), refreshes, ["bucket"]).withColumn(
+        "refresh_ts", F.explode(F.expr("filter(refreshes, refresh -> refresh >= poll_ts)"))
+    )
+    age_ns = to_ns("refresh_ts") - to_ns("bucket")
+    return (
+        _per_group(counted, ["refresh_ts", "bucket"], NETWORK_HOPS, *_MOMENTS)
+        .withColumn("in_progress", age_ns < nanoseconds(length))
+        .selectExpr(
+            "refresh_ts", "bucket", "hop", "in_progress", "samples", *in_ms("median", *_MOMENTS)
+        )
+    )
+
+
+def current_updates(
+    updates: DataFrame, start: datetime, end: datetime, as_of: datetime | None = None
+) -> DataFrame:
+    """Each bucket's last of :func:`bucket_updates` by ``as_of``, if it began in the given range."""
+    known = in_range(in_range(updates, "bucket", start, end), "refresh_ts", end=as_of, prune=False)
+    return first_rows(known, ["bucket", "hop"], [F.desc("refresh_ts")], 1, "age").drop("age")
+
+
 def directional_stats(rows: DataFrame, length: timedelta) -> DataFrame:
     """Like :func:`bucket_stats`, per direction and metric of uplink and downlink rows.
 
@@ -243,12 +274,18 @@ def _moments(*names: str) -> list[Column]:
 def _per_bucket(
     segments: DataFrame, hops: Sequence[str], length: timedelta, *moments: str
 ) -> DataFrame:
-    def describe_buckets(rows: DataFrame, hot: bool) -> DataFrame:
-        values = metric_values(rows, hops, ["bucket"])
-        return exact_median(values, ["bucket", "hop"], "value", also=_moments(*moments), hot=hot)
-
     bucketed = segments.withColumn("bucket", bucket_start("start_ns", length))
-    return by_group_size(bucketed, ["bucket"], describe_buckets)
+    return _per_group(bucketed, ["bucket"], hops, *moments)
+
+
+def _per_group(
+    segments: DataFrame, keys: Sequence[str], hops: Sequence[str], *moments: str
+) -> DataFrame:
+    def describe_groups(rows: DataFrame, hot: bool) -> DataFrame:
+        values = metric_values(rows, hops, keys)
+        return exact_median(values, [*keys, "hop"], "value", also=_moments(*moments), hot=hot)
+
+    return by_group_size(segments, keys, describe_groups)
 
 
 def _buckets(

@@ -1,29 +1,93 @@
 """Expiring stored rows, and the figures that vouch for a copy or a cleanup."""
 
-from collections.abc import Callable
-from datetime import UTC, datetime
+from collections.abc import Callable, Collection, Mapping, Sequence
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hopscope.functions.times import NS_PER_US, nanoseconds
 from hopscope.operators.filters import in_range
 from hopscope.operators.skew import join_lookup
 from hopscope.session import materialize
-from hopscope.sources.store import Table
+from hopscope.sources.spans import Span
+from hopscope.sources.store import Partition, Table, Write, shelf_of, shelf_suffix
 
+# Readers pass over a file whose name starts like this.
+_SUCCESSOR = ".next-"
 
-def expire(table: Table, column: str, cutoff: datetime) -> None:
-    """Take the rows whose ``column`` is before ``cutoff`` out of a stored table.
 
-    If the table is dated by that column, the names of its partitions tell which go, and only the
-    cutoff's own date is read. Otherwise the files' statistics lead to the dates with expired rows.
+def expire(table: Table, cutoff: datetime) -> None:
+    """Take the rows that are older than ``cutoff`` out of a stored table.
+
+    Each earlier date leaves with its shelf, by one rename however many writes it took. Only the
+    writes that reach across the cutoff are read. Run again after a stop, this does what is left.
+    """
+    spec, cutoff_us = table.spec, nanoseconds(cutoff) // NS_PER_US
+    oldest_kept = f"{spec.name}/{shelf_of(cutoff_us)}"
+    table.retire(shelf for shelf in table.root.glob(f"{spec.name}/shelf=*") if shelf < oldest_kept)
+    aged, kept = table.writes([Span(last_us=cutoff_us - 1)]), Span(first_us=cutoff_us)
+    table.retire(write.folder for write in aged if not write.span.meets(kept))
+
+    mixed = [write for write in aged if write.span.meets(kept)]
+    if is_dated_so := spec.time == spec.dated_by:
+        first_kept = f"event_date={cutoff.astimezone(UTC).date()}"
+        days = (day for write in mixed for day in table.root.glob(f"{write.folder}/event_date=*"))
+        table.retire(day for day in days if day.rpartition("/")[2] < first_kept)
+    old = in_range(table.scan(mixed), spec.time, end=cutoff, include_end=False, prune=is_dated_so)
+    dates = {row.event_date for row in old.select("event_date").distinct().collect()}
+    thin(table, mixed, dates, lambda rows: in_range(rows, spec.time, cutoff, prune=False))
+
+
+def thin(
+    table: Table,
+    writes: Sequence[Write],
+    dates: Collection[date],
+    keep: Callable[[DataFrame], DataFrame],
+) -> None:
+    """Reduce the ``dates`` of some ``writes`` to the rows that the filter ``keep`` passes.
+
+    Each file's remaining rows take its name, so a stream that has read it doesn't repeat them.
+    They first go beside it under a hidden name, where the next call finds them after a stop.
+    """
+    root, folders = table.root, table.folders(writes)
+
+    def swap_in(successors: Sequence[str]) -> None:
+        for successor in successors:
+            original = successor.replace(f"/{_SUCCESSOR}", "/")
+            table.retire(filter(root.exists, [original]))
+            root.move(successor, original)
+
+    depth = "/*" * len(table.spec.levels)
+    swap_in([file for one in writes for file in root.glob(f"{one.folder}{depth}/{_SUCCESSOR}*")])
+    chosen = (name for name, part in folders.items() if part.event_date in dates)
+    if not (files := [file for name in chosen for file in root.glob(f"{name}/part-*")]):
+        return
+    levels = ["write", *table.spec.levels, "file"]
+    rows = keep(table.scan(writes).where(F.col("event_date").isin(*dates)))
+    staged = table.write_aside(rows.repartition(*levels), levels, maxRecordsPerFile=0)
+    for file in files:
+        folder, _, name = file.rpartition("/")
+        if rest := root.last(f"{staged}/{folder.split('/', 2)[2]}/file={name}/part-*"):
+            root.move(rest, successor := f"{folder}/{_SUCCESSOR}{name}")
+            swap_in([successor])
+        else:
+            table.retire([file])
+
+
+def purge(table: Table, measurements: Collection[str] | None = None) -> None:
+    """Empty a table or some of its measurements, without reading or writing a row.
+
+    That takes one rename per date. Only a write that mixes a listed measurement with others is
+    taken apart, which one collector per probe avoids.
     """
-    if is_dated_so := column == table.spec.dated_by:
-        day = cutoff.astimezone(UTC).date()
-        table.drop(lambda partition: (partition.event_date or day) < day)
-    expired = in_range(table.read(), column, end=cutoff, include_end=False, prune=is_dated_so)
-    dates = {row.event_date for row in expired.select("event_date").distinct().collect()}
-    table.thin(dates, lambda rows: in_range(rows, column, cutoff, prune=False))
+    shelves = table.root.glob(f"{table.spec.name}/shelf=*")
+    if measurements is None:
+        table.retire(shelves)
+    elif measurements:
+        suffixes = tuple(map(shelf_suffix, measurements))
+        table.retire(shelf for shelf in shelves if shelf.endswith(suffixes))
+        table.retire(_covering(table.folders(), lambda part: part.measurement in measurements))
 
 
 def fingerprint(rows: DataFrame, group: Column, time: Column) -> DataFrame:
@@ -70,3 +134,15 @@ def count_around(
     change()
     after = read().groupBy(group).agg(F.expr("count(*) as rows_after"), *also)
     return join_lookup(before, after, before.columns[:1], "left").fillna({"rows_after": 0})
+
+
+def _covering(folders: Mapping[str, Partition], chosen: Callable[[Partition], bool]) -> set[str]:
+    """The fewest paths within a table that hold the ``chosen`` folders and no other."""
+
+    def from_the_top(folder: str) -> list[str]:
+        names = folder.split("/")
+        return ["/".join(names[:depth]) for depth in range(2, len(names) + 1)]
+
+    leaving = {name for name, part in folders.items() if chosen(part)}
+    staying = {path for name in folders.keys() - leaving for path in from_the_top(name)}
+    return {next(path for path in from_the_top(name) if path not in staying) for name in leaving}

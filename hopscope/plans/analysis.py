@@ -93,7 +93,7 @@ def monthly_rtt_rollup(
     stored = Store(spark, store_dir).table(DAILY_RTT)
     daily = sketches.daily_rtt_summaries(round_trips(read_history(spark, data_dir)))
     month_ts = F.expr("timestamp_seconds(unix_date(trunc(day, 'month')) * 86400L)")
-    stored.upsert(daily.withColumn("month_ts", month_ts), ["device_id", "day"], ["samples"])
+    stored.upsert(daily.withColumn("month_ts", month_ts))
     return sketches.monthly_rtt_percentiles(stored.read(), (50, 95, 99))
 
 

@@ -1,25 +1,85 @@
-"""Jobs on capture files, from the ``capture_files`` table or from a ``capture_dir`` of pcaps."""
+"""Jobs on capture files, from the ``capture_files`` table or from a ``capture_dir``.
+
+The table holds classic pcap. A folder may mix it with pcapng, in files of any size.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hopscope import defaults
 from hopscope.operators.probes import between_known_addresses, ping_sightings
-from hopscope.operators.skew import attach
+from hopscope.operators.skew import attach, sized_for_join
 from hopscope.session import materialize
 from hopscope.sources.frames import decode_captures
 from hopscope.sources.pcap import Damage, inspect_files
 from hopscope.sources.readers import read_files, read_table
-from hopscope.sources.store import Store, Table
-from hopscope.sources.tables import CAPTURE_FILES, ICMP_OBSERVATIONS, NETWORK_NODES, PACKETS
+from hopscope.sources.store import Batch, Store
+from hopscope.sources.tables import (
+    CAPTURE_FILES,
+    ICMP_OBSERVATIONS,
+    LOADED_CAPTURES,
+    NETWORK_NODES,
+    PACKETS,
+    TableSpec,
+)
 
 __all__ = ["capture_audit", "capture_ingest", "capture_replay"]
 
+# What was decoded from a stored frame, with its addresses as plain columns.
+HEADER_FIELDS = (
+    *(f"get(ip_layers, 0).{end} as {end}" for end in ("src", "dst")),
+    *(f"get(ip_layers, 1).{end} as inner_{end}" for end in ("src", "dst")),
+    *("icmp_type", "icmp_id", "icmp_seq", "data_time", "tcp_seq", "tcp_ack", "tcp_tsval"),
+)
+
+_BYTES_PER_TASK = 128 << 20
+
 
-def captured_sightings(files: DataFrame, nodes: DataFrame, zone: str) -> DataFrame:
+def captured_sightings(
+    files: DataFrame, nodes: DataFrame, zone: str, damage: Damage | None = None
+) -> DataFrame:
     """The echo requests and replies between known addresses in capture files."""
-    packets = decode_captures(files.drop("file_name"))
-    return ping_sightings(between_known_addresses(packets, nodes), zone)
+    return ping_sightings(between_known_addresses(decode_captures(files, damage), nodes), zone)
+
+
+def load_captures(
+    store: Store,
+    spec: TableSpec,
+    files: DataFrame,
+    decode: Callable[[DataFrame, Damage], DataFrame],
+    batch: Batch | None = None,
+) -> None:
+    """Append what ``decode`` makes of those ``files`` that weren't loaded into the table before.
+
+    The table ``loaded_captures`` lists them, so they are told apart by a join on ids, before any
+    content is read. Only a write that the list doesn't cover, as after a restore or a stop between
+    the two tables, is itself searched for the new files' runs. A table that was emptied takes all
+    files again. Damage is logged.
+    """
+    table, loaded = store.table(spec), store.table(LOADED_CAPTURES)
+    batch, damage = batch or Batch.single(), Damage(store.spark)
+    # A stray file belongs to no run, but needn't be opened again either.
+    entry = {"run_id": F.expr("nvl(run_id, 0)"), "loaded_into": F.lit(spec.name)}
+    new = files.drop("content").withColumns(entry)
+    if table.writes():
+        new = materialize(loaded.absent(new, list(LOADED_CAPTURES.columns)))
+        files = _among(files, table.absent(new, ["run_id", "file_id"], unless=loaded.holds))
+    table.append(decode(files, damage), batch)
+    loaded.append(new, batch)
+    damage.log()
+
+
+def replay_captures(
+    store: Store, files: DataFrame, nodes: DataFrame, zone: str, batch: Batch | None = None
+) -> None:
+    """:func:`load_captures` for the ping sightings."""
+
+    def decode(new: DataFrame, damage: Damage) -> DataFrame:
+        return captured_sightings(new, nodes, zone, damage)
+
+    load_captures(store, ICMP_OBSERVATIONS, files, decode, batch)
 
 
 def capture_audit(
@@ -32,8 +92,8 @@ def capture_audit(
     """
     upload = ["run_id", "probe", "digest"]
     files = read_files(spark, data_dir, CAPTURE_FILES, capture_dir, with_empty=True)
-    digested = files.withColumn("digest", F.sha2("content", 256))
-    inspected = materialize(inspect_files(digested.select("file_id", *upload, "content")))
+    inspected = inspect_files(files.drop("device_id", "file_name", "ingest_ts", "length"))
+    inspected = materialize(inspected)
     originals = (
         inspected.where("status != 'empty'")
         .groupBy(*upload)
@@ -54,20 +114,15 @@ def capture_ingest(
 ) -> DataFrame:
     """Decode capture files into the store's ``packets`` table, one row per frame.
 
-    Broken files and frames are counted and logged, and never stop the job. Files that the table
-    holds already are skipped. A path that names no device gives frames with a null one.
+    Broken files and frames are counted and logged, and never stop the job. Files that were loaded
+    before aren't opened. A path that names no device gives frames with a null one. The table also
+    keeps each frame's ``section_no`` and ``interface_id``.
     """
-    packets = Store(spark, store_dir).table(PACKETS)
+    store = Store(spark, store_dir)
     files = read_files(spark, data_dir, CAPTURE_FILES, capture_dir, assumed={"device_id": None})
-    damage = Damage(spark)
-    packets.append(decode_captures(_not_in(packets, files).drop("file_name"), damage))
-    damage.log()
-    return packets.read().selectExpr(
-        *("file_id", "frame_no", "run_id", "probe", "epoch_ns"),
-        *(f"get(ip_layers, 0).{end} as {end}" for end in ("src", "dst")),
-        *(f"get(ip_layers, 1).{end} as inner_{end}" for end in ("src", "dst")),
-        *("icmp_type", "icmp_id", "icmp_seq", "data_time", "tcp_seq", "tcp_ack", "tcp_tsval"),
-    )
+    load_captures(store, PACKETS, files, decode_captures)
+    packets = store.table(PACKETS).read()
+    return packets.selectExpr("file_id", "frame_no", "run_id", "probe", "epoch_ns", *HEADER_FIELDS)
 
 
 def capture_replay(
@@ -79,15 +134,23 @@ def capture_replay(
     zone: str = defaults.ZONE,
 ) -> DataFrame:
     """Store the ping sightings in capture files, skipping files that were replayed before."""
-    stored = Store(spark, store_dir).table(ICMP_OBSERVATIONS)
-    files = _not_in(stored, read_files(spark, data_dir, CAPTURE_FILES, capture_dir))
-    stored.append(captured_sightings(files, read_table(spark, data_dir, NETWORK_NODES), zone))
-    return stored.read().select(
+    store = Store(spark, store_dir)
+    files = read_files(spark, data_dir, CAPTURE_FILES, capture_dir)
+    replay_captures(store, files, read_table(spark, data_dir, NETWORK_NODES), zone)
+    sightings = store.table(ICMP_OBSERVATIONS).read()
+    return sightings.select(
         *("file_id", "frame_no", "run_id", "device_id", "probe", "src", "dst"),
         *("sequence", "identifier", "epoch_ns"),
     )
 
 
-def _not_in(table: Table, files: DataFrame) -> DataFrame:
-    """Leave out the files that ``table`` has rows from, before the cost of decoding them."""
-    return attach(files, table.read().select("file_id").distinct(), ["file_id"], "left_anti")
+def _among(files: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The ``chosen`` ones of ``files``, in a form in which no task reads the others."""
+    chosen = materialize(chosen)
+    if "content" in files.columns:
+        count, low, high = chosen.selectExpr("count(*)", "min(file_id)", "max(file_id)").first()
+        ids = sized_for_join(chosen.select("file_id"), count)
+        return files.where(F.col("file_id").between(low, high)).join(ids, "file_id", "left_semi")
+    count, size = chosen.selectExpr("count(*)", "nvl(sum(length), 0)").first()
+    tasks = max(size // _BYTES_PER_TASK, files.sparkSession.sparkContext.defaultParallelism)
+    return chosen.select(*files.columns).repartition(max(min(count, tasks), 1), "file_id")

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from hopscope import defaults
 from hopscope.operators.clock import (
-    COLLECTION_ORDER,
     SAMPLE_KEY,
     SAMPLE_VALUES,
     daily_offsets,
@@ -83,7 +82,7 @@ def offset_upsert(
             *SAMPLE_KEY, "if(was_stored, 'updated', 'inserted') as outcome"
         )
     )
-    stored.upsert(samples, SAMPLE_KEY, COLLECTION_ORDER)
+    stored.upsert(samples)
     return (
         stored.read()
         .join(outcomes, list(SAMPLE_KEY), "left")
@@ -114,5 +113,5 @@ def clock_drift_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _merged(store: Store, samples: DataFrame) -> DataFrame:
     stored = store.table(CLOCK_OFFSETS)
-    stored.upsert(samples, SAMPLE_KEY, COLLECTION_ORDER)
+    stored.upsert(samples)
     return stored.read()

@@ -51,7 +51,7 @@ def rtt_summary(
     spark: SparkSession, data_dir: str, *, start: Moment = None, end: Moment = None
 ) -> DataFrame:
     """Give the median round trip, the median server time and the number of measurements."""
-    return reports.rtt_summary(_history(spark, data_dir, start, end))
+    return reports.rtt_summary(_history(spark, data_dir, start, end, as_archived=True))
 
 
 def trailing_range_medians(
@@ -141,10 +141,10 @@ def paired_directions(
     spark: SparkSession, data_dir: str, *, start: Moment = None, end: Moment = None
 ) -> DataFrame:
     """List the archived uplink and downlink rows of the pings that have both."""
-    return pair_directions(_history(spark, data_dir, start, end))
+    return pair_directions(_history(spark, data_dir, start, end, as_archived=True))
 
 
 def _history(
-    spark: SparkSession, data_dir: str, start: Moment = None, end: Moment = None
+    spark: SparkSession, data_dir: str, start: Moment = None, end: Moment = None, **options
 ) -> DataFrame:
-    return in_range(read_history(spark, data_dir), "start_ns", start, end)
+    return in_range(read_history(spark, data_dir, **options), "start_ns", start, end)

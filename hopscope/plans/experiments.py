@@ -44,7 +44,8 @@ def ping_log_ingest(
     """Store the round-trip times in the devices' ping logs, numbered within each experiment.
 
     A file is known by its path, so it may be delivered again and may have grown. If a line that
-    was loaded has changed, the job stops. The numbers cover all deliveries in writing order.
+    was loaded has changed, the job stops. Logs are numbered in the order of their paths, however
+    they were delivered, so name them by the time at which they begin.
     """
     stored, line = Store(spark, store_dir).table(DEVICE_RTTS), ["experiment", "log_id", "line_no"]
     replies = parse_ping_logs(read_files(spark, data_dir, PING_LOGS, log_dir))

@@ -22,7 +22,7 @@ from hopscope.path import LINK, PING
 from hopscope.session import preferring, side_by_side
 from hopscope.sources.csv_files import as_sightings, parse_backups, peek_csv, read_csv, write_csv
 from hopscope.sources.readers import read_files, read_table, read_whole, seeded_table, table_path
-from hopscope.sources.store import Partition, Store, file_settings
+from hopscope.sources.store import Store, file_settings
 from hopscope.sources.tables import (
     BACKUP_FILES,
     CLOCK_OFFSETS,
@@ -46,23 +46,16 @@ __all__ = [
 MEASURED_TABLES = ("icmp_observations", "segment_archive", "clock_offsets")
 RECORDED_TABLES = (*MEASURED_TABLES, "experiment_rtts")
 
-# The tables that expire, and the time that counts. The others are summaries or a job's memory.
-PROBE_DATA = {
-    "packets": "epoch_ns",
-    "tcp_observations": "epoch_ns",
-    "icmp_observations": "ingest_ts",
-    "experiment_rtts": "ingest_ts",
-}
-HISTORY = {
-    "segments": "start_ns",
-    "directional_segments": "start_ns",
-    "legacy_segments": "start_ns",
-    "migrated_segments": "start_ns",
-    "segment_archive": "start_ns",
-    "uncounted_pings": "start_ns",
-    "bucket_stats": "bucket",
-    "clock_offsets": "ts",
-}
+# The tables that expire. The others are summaries or a job's memory.
+PROBE_DATA = (
+    *("packets", "tcp_observations", "icmp_observations", "overtaken_sightings"),
+    "experiment_rtts",
+)
+HISTORY = (
+    *("segments", "directional_segments", "legacy_segments", "migrated_segments"),
+    *("segment_archive", "uncounted_pings", "bucket_stats", "dashboard_pings"),
+    *("dashboard_updates", "clock_offsets"),
+)
 
 # Measurements that the main job no longer reads or writes, as <table>.<measurement>.
 OBSOLETE_MEASUREMENTS = (
@@ -241,22 +234,22 @@ def retention_expire(
     everything. Only the counts read newer dates, and without ``counted`` the report has no rows.
     """
     store = Store(spark, store_dir)
-    times = PROBE_DATA | HISTORY
-    if lasting := set(tables) - times.keys():
+    expiring = {*PROBE_DATA, *HISTORY}
+    if lasting := set(tables) - expiring:
         raise ValueError(f"{', '.join(sorted(lasting))} can't expire")
 
     def expire(spec: TableSpec) -> DataFrame:
-        table, time = seeded_table(store, data_dir, spec), spec.instant(times[spec.name])
+        table, time = seeded_table(store, data_dir, spec), spec.instant(spec.time)
         period = probe_period if spec.name in PROBE_DATA else history_period
         return upkeep.count_around(
             lambda: table.read().where(F.lit(counted)),
-            partial(upkeep.expire, table, times[spec.name], as_of.astimezone(UTC) - period),
+            partial(upkeep.expire, table, as_of.astimezone(UTC) - period),
             local_date(time, zone).alias("local_date"),
             F.min(time).alias("oldest_kept"),
         )
 
     tables = tables or _and_stored(RECORDED_TABLES, spark, data_dir, store.root)
-    return per_table(spark, [name for name in tables if name in times], expire)
+    return per_table(spark, [name for name in tables if name in expiring], expire)
 
 
 def table_purge(
@@ -286,11 +279,9 @@ def table_purge(
         names = listed[spec.name]
         whole = everything and spec.name in tables
         table = seeded_table(store, data_dir, spec)
-
-        def is_chosen(part: Partition) -> bool:
-            return whole or (part.measurement if spec.split_by else _unsplit(spec)) in names
-
-        counts = upkeep.count_around(table.read, partial(table.drop, is_chosen), _measurement(spec))
+        is_emptied = whole or (not spec.split_by and _unsplit(spec) in names)
+        change = partial(upkeep.purge, table, None if is_emptied else names)
+        counts = upkeep.count_around(table.read, change, _measurement(spec))
         asked = spark.tvf.explode(F.lit(names).cast("array<string>")).toDF("measurement")
         purged = F.lit(whole) | F.col("measurement").isin(names)
         return (

@@ -1,16 +1,16 @@
 """The main job as a series of polls, for a schedule that runs it every few minutes."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
-from typing import NamedTuple
+from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hopscope import defaults
 from hopscope.functions.times import nanoseconds, to_instant
-from hopscope.operators.clock import median_correction
+from hopscope.operators.clock import correct_by_group, median_correction
 from hopscope.operators.forms import with_start_text
 from hopscope.operators.pings import (
     diagnoses,
@@ -20,23 +20,35 @@ from hopscope.operators.pings import (
     with_reason_if_incomplete,
 )
 from hopscope.path import PING
-from hopscope.session import materialize
+from hopscope.session import materialize, preferring, side_by_side
 from hopscope.sources.files import Folder
-from hopscope.sources.readers import read_other_files, read_table
-from hopscope.sources.store import Batch, Store
-from hopscope.sources.tables import (
-    CLOCK_OFFSETS,
-    ICMP_OBSERVATIONS,
-    REJECTS,
-    SEGMENTS,
-    TOPOLOGY,
-    TableSpec,
-)
+from hopscope.sources.readers import read_near, read_other_files, read_table
+from hopscope.sources.store import Batch, Store, file_settings
+from hopscope.sources.tables import CLOCK_OFFSETS, ICMP_OBSERVATIONS, REJECTS, SEGMENTS, TOPOLOGY
+from hopscope.sources.totals import RunningTotal
 
 __all__ = ["segments_incremental"]
 
-# The input files all of whose pings are decided.
-_SETTLED_FILES = TableSpec("settled_files", {"file": "bigint"})
+# Whose clock samples correct a ping: all of its device, or those taken while the device sent the
+# pings that the same poll stores.
+PollCorrection = Literal["device", "poll"]
+
+
+def poll_correction(
+    spark: SparkSession, data_dir: str, correction: PollCorrection, poll: str
+) -> Callable[[DataFrame], DataFrame]:
+    """The function that corrects pings whose column ``poll`` says which poll stores them."""
+
+    def by_poll(pings: DataFrame) -> DataFrame:
+        sent = pings.select("device_id", to_instant("start_ns").alias("ts"))
+        samples = read_near(spark, data_dir, CLOCK_OFFSETS, sent, *sent.columns)
+        return correct_by_group(pings, samples, [poll])
+
+    if correction == "device":
+        return median_correction(read_table(spark, data_dir, CLOCK_OFFSETS))
+    if correction == "poll":
+        return by_poll
+    raise ValueError(f"the correction is by 'device' or by 'poll', not by {correction!r}")
 
 
 class _Poll(NamedTuple):
@@ -65,6 +77,7 @@ def segments_incremental(
     cuts: Sequence[datetime] = defaults.POLL_CUTS,
     grace: timedelta = defaults.LATENESS,
     close: bool = True,
+    correction: PollCorrection = "device",
     zone: str = defaults.ZONE,
 ) -> DataFrame:
     """Poll at each of ``cuts``, storing or rejecting the pings that are still undecided.
@@ -74,21 +87,25 @@ def segments_incremental(
     under way. With ``close``, which a schedule turns off, a last poll sees everything and waits for
     nothing. Decisions are never revisited, so a file whose pings are all decided isn't read again.
 
+    The ``poll`` correction uses only the clock samples taken while a poll's pings were sent.
+
     The store remembers its polls. A later run finishes one that was stopped, skips cuts that are
     past, and goes on with the new ones.
     """
     store = Store(spark, store_dir)
-    segments, rejects, settled = map(store.table, (SEGMENTS, REJECTS, _SETTLED_FILES))
+    segments, rejects = store.table(SEGMENTS), store.table(REJECTS)
     log = Folder(spark, f"{store.root}/polls")
+    settled = RunningTotal(spark, f"{log.path}/settled_files", {"file": "bigint"})
     topology = read_table(spark, data_dir, TOPOLOGY)
-    correct = median_correction(read_table(spark, data_dir, CLOCK_OFFSETS))
+    correct = poll_correction(spark, data_dir, correction, "poll")
 
     def run(poll: _Poll) -> _Poll:
         # A poll is recorded first, so that after a stop it is repeated with the same limits.
         batch, name = Batch("poll", poll.number), f"{poll.number:09}.json"
         if not (is_repeat := log.exists(name)):
             log.publish(name, json.dumps(poll).encode())
-        sightings = read_other_files(spark, data_dir, ICMP_OBSERVATIONS, settled.read())
+        known = settled.after(poll.number - 1)
+        sightings = read_other_files(spark, data_dir, ICMP_OBSERVATIONS, known)
         seen = for_tallying(sightings.where(poll.sees(F.col("ingest_ts"))), topology)
         is_due = poll.decides(F.min("ingest_ts")).alias("is_due")
         in_play = materialize(seen.groupBy(*PING).agg(*tallies(), *diagnoses(), is_due))
@@ -96,18 +113,22 @@ def segments_incremental(
         undecided = in_play.withColumn("poll", F.lit(poll.number))
         if earlier := [table for table in (segments, rejects) if table.exists()]:
             for table in earlier:
-                undecided = undecided.join(table.read_matching(in_play, "run_id"), [*PING], "anti")
+                undecided = undecided.join(table.read_matching(in_play, *PING), [*PING], "anti")
             undecided = materialize(undecided)
-        segments.append(with_start_text(correct(hops_if_complete(undecided)), zone), batch)
-        rejects.append(with_reason_if_incomplete(undecided.where("is_due")), batch)
+        decided = {
+            segments: with_start_text(correct(hops_if_complete(undecided)), zone),
+            rejects: with_reason_if_incomplete(undecided.where("is_due")),
+        }
+        with preferring(spark, file_settings(spark)):
+            side_by_side(spark, lambda table: table.append(decided[table], batch), list(decided))
 
         # A repeat may see files that came too late for what its first attempt stored.
         files = sightings.groupBy("file").agg(poll.decides(F.max("ingest_ts")).alias("is_settled"))
-        settled.append(files.where(F.col("is_settled") & F.lit(not is_repeat)), batch)
+        settled.add(poll.number, files.where(F.col("is_settled") & F.lit(not is_repeat)))
         return poll
 
     last = _Poll(*json.loads(log.read_text(name))) if (name := log.last("*.json")) else _Poll()
-    if last.number and not settled.holds(Batch("poll", last.number)):
+    if last.number and not settled.has(last.number):
         run(last)
     for cut_ns in sorted(map(nanoseconds, cuts)):
         if cut_ns > last.cut_ns:

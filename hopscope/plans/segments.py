@@ -92,7 +92,7 @@ def segments_wide(
     else:
         topology = read_table(spark, data_dir, TOPOLOGY)
     pings = complete_pings(in_range(sightings, "epoch_ns", start, end, include_end=False), topology)
-    return _store_segments(pings, data_dir, store_dir, zone, correction).select(*SEGMENTS.columns)
+    return store_segments(pings, data_dir, store_dir, zone, correction).select(*SEGMENTS.columns)
 
 
 def segments_daily_backfill(
@@ -117,7 +117,7 @@ def segments_daily_backfill(
     sightings = in_range(sightings, "epoch_ns", start, end, include_end=False)
     day = local_date(to_instant("epoch_ns"), zone).alias("local_date")
     pings = first_rows(complete_pings(sightings, topology, day), PING, ["local_date"], 1, "day_no")
-    stored = _store_segments(pings, data_dir, store_dir, zone, correction, ["local_date"])
+    stored = store_segments(pings, data_dir, store_dir, zone, correction, ["local_date"])
     return stored.withColumn("local_date", local_date(to_instant("start_ns"), zone)).select(
         *PING, "local_date", "device_id", *TIMES, "offset_samples", *CORRECTION
     )
@@ -143,7 +143,7 @@ def capture_to_segments(
     files = on_path(read_files(spark, data_dir, CAPTURE_FILES, capture_dir)).drop("ingest_ts")
     sightings = captured_sightings(files, read_table(spark, data_dir, NETWORK_NODES), zone)
     pings = complete_pings(sightings, read_table(spark, data_dir, TOPOLOGY))
-    return _store_segments(pings, data_dir, store_dir, zone).select(*PING, *TIMES, *CORRECTION)
+    return store_segments(pings, data_dir, store_dir, zone).select(*PING, *TIMES, *CORRECTION)
 
 
 def rejected_sequences(
@@ -220,7 +220,7 @@ def segments_directional(
     pings = to_hops(lenient_times(labelled.withColumnRenamed("rule_step", "step")))
     for table in filter(Table.exists, (stored, store.table(SEGMENT_ARCHIVE))):
         pings = materialize(pings)
-        uplinks = table.read_matching(pings, "run_id").where(f"{table.spec.split_by} = 'uplink'")
+        uplinks = table.read_matching(pings, *PING).where(f"{table.spec.split_by} = 'uplink'")
         pings = pings.join(uplinks, list(PING), "left_anti")
     stored.append(forms.to_directional(_corrected(pings, data_dir)))
     return stored.read().select(*DIRECTIONAL_SEGMENTS.columns)
@@ -250,11 +250,26 @@ def unwritten_segments(
     """
     sightings, topology = _inputs(spark, data_dir)
     punctual = complete_pings(sightings.where(on_time(lateness)), topology)
-    stored = _store_segments(punctual, data_dir, store_dir, zone)
+    stored = store_segments(punctual, data_dir, store_dir, zone)
     compared = [*PING, "start_ns", *HOP_COLUMNS]
     return complete_pings(sightings, topology).select(*compared).join(stored, compared, "left_anti")
 
 
+def store_segments(
+    pings: DataFrame,
+    data_dir: str,
+    store_dir: str | None,
+    zone: str,
+    correction: Correction = "device",
+    apart: Sequence[str] = (),
+) -> DataFrame:
+    """Correct and store the ``pings`` that the ``segments`` table lacks, and read it back."""
+    stored = Store(pings.sparkSession, store_dir).table(SEGMENTS)
+    new = _corrected(stored.absent(pings, PING), data_dir, correction, apart)
+    stored.append(forms.with_start_text(new, zone))
+    return stored.read()
+
+
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, ICMP_OBSERVATIONS), read_table(spark, data_dir, TOPOLOGY)
 
@@ -268,17 +283,3 @@ def _corrected(
     if correction == "run":
         return clock.correct_by_run(pings, offsets, apart)
     raise ValueError(f"the correction is by 'device' or by 'run', not by {correction!r}")
-
-
-def _store_segments(
-    pings: DataFrame,
-    data_dir: str,
-    store_dir: str | None,
-    zone: str,
-    correction: Correction = "device",
-    apart: Sequence[str] = (),
-) -> DataFrame:
-    stored = Store(pings.sparkSession, store_dir).table(SEGMENTS)
-    new = _corrected(stored.absent(pings, PING), data_dir, correction, apart)
-    stored.append(forms.with_start_text(new, zone))
-    return stored.read()

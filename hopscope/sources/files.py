@@ -30,6 +30,10 @@ class Folder:
         if temporary:
             self._system.deleteOnExit(self._at(""))
 
+    def make(self, name: str) -> None:
+        """Make the folder ``name`` in this one, unless it is there."""
+        self._system.mkdirs(self._at(name))
+
     def exists(self, name: str = "") -> bool:
         """Whether the folder itself, or the entry ``name`` in it, exists."""
         return self._system.exists(self._at(name))
@@ -72,5 +76,6 @@ class Folder:
             stream.write(content)
         finally:
             stream.close()
+        self._system.mkdirs(self._at(name).getParent())
         if self.exists(name) or not self._system.rename(draft, self._at(name)):
             raise FileExistsError(f"{self.path}/{name} was created by another writer")

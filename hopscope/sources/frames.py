@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from hopscope.functions.times import NS_PER_US, US_PER_DAY, US_PER_SECOND
 from hopscope.operators.columns import with_columns_once
-from hopscope.sources.pcap import Damage, split_frames
+from hopscope.sources.pcap import Damage, describing, split_frames
 
 _ICMP, _TCP, _UDP = 1, 6, 17
 _IPV4_ETHERTYPE = 0x0800
@@ -23,13 +23,14 @@ _TCP_TIMESTAMP_KIND, _TCP_TIMESTAMP_BYTES = 8, 10
 def decode_captures(files: DataFrame, damage: Damage | None = None) -> DataFrame:
     """Turn capture files into packets: one row per frame, with the file's other columns."""
     is_ipv4 = f"{_number('network_at - 2', 2)} = {_IPV4_ETHERTYPE}"
+    files = files.drop("file_name", "length")
     frames = split_frames(files, damage)
     frames = frames.selectExpr("*", f"if({is_ipv4}, network_at, null) as outer_at")
     frames = _with_ipv4(frames, "outer")
     frames = _with_ipv4(_with_tunnel(frames), "inner")
     frames = _with_transport(frames)
     fields = {"ip_layers": _ip_layers(), **_icmp_fields(), **_tcp_fields()}
-    kept = [*files.drop("content").columns, "frame_no", "epoch_ns"]
+    kept = [*describing(files), "frame_no", "section_no", "interface_id", "epoch_ns"]
     return with_columns_once(frames, fields).selectExpr(*kept, *fields)
 
 

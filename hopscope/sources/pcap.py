@@ -1,66 +1,52 @@
-"""Cutting classic pcap files into frames.
+"""Cutting capture files into frames, in parallel over files. Spark then decodes the frames.
 
-Each record gives the position of the next, so this one walk cannot be a column expression. It runs
-on Arrow batches, in parallel over files; the frames are then decoded by Spark.
+A row that stands for a file either holds its ``content``, or names it by ``uri``. The latter is
+streamed by the task that gets the row, so it may have any size, and may be pcapng as well.
 """
 
+import hashlib
+import io
 import logging
-import struct
+import re
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
-from itertools import chain
-from typing import NamedTuple
+from typing import BinaryIO
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
+from hopscope.sources import capture_formats
+from hopscope.sources.capture_formats import BrokenCapture, Frame, any_frames, classic_frames
 from hopscope.sources.tables import ddl
 
-# Executors get this module's code with the task, so the package need not be installed on them.
+# Executors get this code with the task, so the package need not be installed on them.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(capture_formats)
 
-# A file's first four bytes: its byte order, and the nanoseconds in one tick of its stamps.
-MAGIC_NUMBERS = {
-    bytes.fromhex("a1b2c3d4"): (">", 1000),
-    bytes.fromhex("d4c3b2a1"): ("<", 1000),
-    bytes.fromhex("a1b23c4d"): (">", 1),
-    bytes.fromhex("4d3cb2a1"): ("<", 1),
-}
-
-# The header length of each supported link type: Ethernet and Linux cooked capture.
-_LINK_HEADER_BYTES = {1: 14, 113: 16}
-
-_FILE_HEADER_BYTES = 24
-_RECORD_HEADER_BYTES = 16
-
-
-class _Capture(NamedTuple):
-    """A file's whole records, end to end, with the size and the time of each."""
-
-    status: str
-    link_bytes: int = 0
-    records: bytes = b""
-    sizes: Sequence[int] = ()
-    epoch_ns: Sequence[int] = ()
-    short_frames: int = 0
+# The columns that say where a file's bytes are, and why it can't be used if it is a capture.
+_SOURCE = ("content", "uri", "misplaced")
+_BATCH_FRAMES, _BATCH_BYTES = 1 << 15, 1 << 22
+_BUFFER_BYTES = 1 << 20
 
 
 class Damage:
     """Counts broken files and frames while they are read. A retried task may count twice."""
 
     def __init__(self, spark: SparkSession):
-        kinds = ("empty", "bad_header", "bad_link", "cut_off", "short_frames")
+        kinds = ("empty", "bad_header", "bad_link", "bad_block", "cut_off", "short_frames")
         self._counters = {kind: spark.sparkContext.accumulator(0) for kind in kinds}
 
-    def note(self, captures: Sequence[_Capture]) -> None:
-        """Count what is wrong with some files."""
-        for capture in captures:
-            if capture.status != "ok":
-                self._counters[capture.status].add(1)
-            self._counters["short_frames"].add(capture.short_frames)
+    def note(self, status: str, short_frames: int) -> None:
+        """Count what is wrong with a file."""
+        if status != "ok":
+            self._counters[status].add(1)
+        self._counters["short_frames"].add(short_frames)
 
     def counts(self) -> dict[str, int]:
         """The files of each bad status, and the frames that were captured short."""
@@ -73,87 +59,126 @@ class Damage:
 
 
 def split_frames(files: DataFrame, damage: Damage | None = None) -> DataFrame:
-    """One row per whole record in ``content``, with the file's other columns.
+    """One row per whole frame of each file, with the columns that describe the file.
 
-    Adds ``frame_no``, ``epoch_ns``, the ``record`` itself and ``network_at``, the offset at which
-    its link header ends. A broken file gives no rows, and a cut-off record ends its file.
+    Adds ``frame_no``, ``section_no``, ``interface_id``, ``epoch_ns``, the ``record`` itself and
+    ``network_at``, the offset at which its link header ends. A file ends where it is broken.
     ``record`` is an array of bytes, as Spark can get a number out of binary data only through text.
     """
-    added = "frame_no bigint, epoch_ns bigint, network_at int, record array<tinyint>"
+    added = (
+        "frame_no bigint, section_no int, interface_id int, epoch_ns bigint, network_at int, "
+        "record array<tinyint>"
+    )
     return files.mapInArrow(partial(_frame_batches, damage=damage), _schema(files, added))
 
 
 def inspect_files(files: DataFrame) -> DataFrame:
-    """Replace ``content`` by its ``status``, its frame counts and the time that it spans."""
-    added = "status string, frames bigint, short_frames bigint, first_ns bigint, last_ns bigint"
+    """Give each file its SHA-256 ``digest``, ``status``, frame counts and span of time."""
+    added = (
+        "digest string, status string, frames bigint, short_frames bigint, first_ns bigint, "
+        "last_ns bigint"
+    )
     return files.mapInArrow(_inspection_batches, _schema(files, added))
 
 
+def describing(files: DataFrame) -> list[str]:
+    """The columns that the frames of ``files`` inherit."""
+    return [name for name in files.columns if name not in _SOURCE]
+
+
+class _Walk:
+    """The frames of one file. Once they are read, it knows the file's ``status``."""
+
+    def __init__(self, files: pa.RecordBatch, row: int):
+        self._source = {name: files[name][row].as_py() for name in _sources(files)}
+        self.status, self.short_frames = "ok", 0
+
+    @contextmanager
+    def opened(self) -> Iterator[tuple[BinaryIO, int]]:
+        """The file as a stream, and its size."""
+        if "content" in self._source:
+            content = self._source["content"] or b""
+            yield io.BytesIO(content), len(content)
+            return
+        uri = re.sub("^s3[an]:", "s3:", quote(self._source["uri"], safe="%/:@"))
+        system, path = FileSystem.from_uri(uri)
+        with system.open_input_file(path) as file:
+            yield io.BufferedReader(file, _BUFFER_BYTES), file.size()
+
+    def __iter__(self) -> Iterator[Frame]:
+        frames_in = any_frames if "uri" in self._source else classic_frames
+        misplaced = self._source.get("misplaced")
+        with self.opened() as (stream, size):
+            try:
+                for frame in frames_in(stream, size):
+                    if misplaced:
+                        raise ValueError(misplaced)
+                    self.short_frames += frame.is_short
+                    yield frame
+            except BrokenCapture as broken:
+                self.status = str(broken)
+
+
 def _schema(files: DataFrame, added: str) -> str:
-    return f"{ddl(dict(files.drop('content').dtypes))}, {added}"
-
-
-def _walk(content: bytes | None) -> _Capture:
-    if not content:
-        return _Capture("empty")
-    if len(content) < _FILE_HEADER_BYTES or content[:4] not in MAGIC_NUMBERS:
-        return _Capture("bad_header")
-    order, tick_ns = MAGIC_NUMBERS[content[:4]]
-    (link_type,) = struct.unpack_from(f"{order}I", content, _FILE_HEADER_BYTES - 4)
-    if link_type not in _LINK_HEADER_BYTES:
-        return _Capture("bad_link")
-
-    header_at = struct.Struct(f"{order}4I").unpack_from
-    sizes, epoch_ns, short_frames = [], [], 0
-    at, end = _FILE_HEADER_BYTES, len(content)
-    while at + _RECORD_HEADER_BYTES <= end:
-        seconds, ticks, captured, original = header_at(content, at)
-        size = _RECORD_HEADER_BYTES + captured
-        if at + size > end:
-            break
-        sizes.append(size)
-        epoch_ns.append(seconds * 10**9 + ticks * tick_ns)
-        short_frames += captured < original
-        at += size
-
-    status = "ok" if at == end else "cut_off"
-    records = content[_FILE_HEADER_BYTES:at]
-    return _Capture(status, _LINK_HEADER_BYTES[link_type], records, sizes, epoch_ns, short_frames)
+    return f"{ddl(dict(files.select(describing(files)).dtypes))}, {added}"
+
+
+def _sources(files: pa.RecordBatch) -> list[str]:
+    return [name for name in files.schema.names if name in _SOURCE]
 
 
 def _frame_batches(
     batches: Iterator[pa.RecordBatch], damage: Damage | None
 ) -> Iterator[pa.RecordBatch]:
     for files in batches:
-        captures = [_walk(cell.as_py()) for cell in files["content"]]
-        if damage:
-            damage.note(captures)
-        counts = np.array([len(capture.sizes) for capture in captures], np.int64)
-        file_of = np.repeat(np.arange(len(captures)), counts)
-        bounds = np.cumsum([0, *chain.from_iterable(capture.sizes for capture in captures)])
-        octets = np.frombuffer(b"".join(capture.records for capture in captures), np.int8)
-        link_bytes = np.array([capture.link_bytes for capture in captures], np.int32)
-        times = chain.from_iterable(capture.epoch_ns for capture in captures)
-        yield _extend(
-            files.drop_columns("content").take(file_of),
-            frame_no=pa.array(np.arange(1, len(bounds)) - (counts.cumsum() - counts)[file_of]),
-            epoch_ns=pa.array(np.fromiter(times, np.int64)),
-            network_at=pa.array(_RECORD_HEADER_BYTES + link_bytes[file_of]),
-            record=pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), octets),
-        )
+        held, size = [], 0
+        for row in range(files.num_rows):
+            for frame_no, frame in enumerate(walk := _Walk(files, row), start=1):
+                held.append((row, frame_no, *frame))
+                size += len(frame.record)
+                if size >= _BATCH_BYTES or len(held) >= _BATCH_FRAMES:
+                    yield _frame_batch(files, held)
+                    held, size = [], 0
+            if damage:
+                damage.note(walk.status, walk.short_frames)
+        if held:
+            yield _frame_batch(files, held)
+
+
+def _frame_batch(files: pa.RecordBatch, frames: list[tuple]) -> pa.RecordBatch:
+    rows, frame_nos, times, network_ats, records, _, sections, interfaces = zip(*frames)
+    bounds = pa.array(np.cumsum([0, *map(len, records)]), pa.int32())
+    return _extend(
+        files.drop_columns(_sources(files)).take(pa.array(rows)),
+        frame_no=pa.array(frame_nos, pa.int64()),
+        section_no=pa.array(sections, pa.int32()),
+        interface_id=pa.array(interfaces, pa.int32()),
+        epoch_ns=pa.array(times, pa.int64()),
+        network_at=pa.array(network_ats, pa.int32()),
+        record=pa.ListArray.from_arrays(bounds, np.frombuffer(b"".join(records), np.int8)),
+    )
+
+
+def _inspection(walk: _Walk) -> tuple:
+    with walk.opened() as (stream, _):
+        digest = hashlib.file_digest(stream, "sha256").hexdigest()
+    frames, ends = 0, ()
+    for frames, frame in enumerate(walk, start=1):
+        if frame.epoch_ns is not None:
+            ends = min((*ends, frame.epoch_ns)), max((*ends, frame.epoch_ns))
+    return digest, walk.status, frames, walk.short_frames, *(ends or (None, None))
 
 
 def _inspection_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for files in batches:
-        captures = [_walk(cell.as_py()) for cell in files["content"]]
-        times = [capture.epoch_ns for capture in captures]
+    for files in filter(len, batches):
+        found = (_inspection(_Walk(files, row)) for row in range(files.num_rows))
+        digests, statuses, *numbers = zip(*found)
+        names = ("frames", "short_frames", "first_ns", "last_ns")
         yield _extend(
-            files.drop_columns("content"),
-            status=pa.array([capture.status for capture in captures], pa.string()),
-            frames=pa.array([len(ns) for ns in times], pa.int64()),
-            short_frames=pa.array([capture.short_frames for capture in captures], pa.int64()),
-            first_ns=pa.array([min(ns, default=None) for ns in times], pa.int64()),
-            last_ns=pa.array([max(ns, default=None) for ns in times], pa.int64()),
+            files.drop_columns(_sources(files)),
+            digest=pa.array(digests),
+            status=pa.array(statuses),
+            **{name: pa.array(values, pa.int64()) for name, values in zip(names, numbers)},
         )
 
 

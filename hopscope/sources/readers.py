@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from hopscope import defaults
+from hopscope.functions.numbers import floor_div
 from hopscope.functions.text import folder_value
-from hopscope.functions.times import local_date
+from hopscope.functions.times import NS_PER_US, local_date, to_ns
 from hopscope.operators.forms import from_directional
+from hopscope.operators.skew import sized_for_join
 from hopscope.path import PING
+from hopscope.session import materialize, preferring
 from hopscope.sources.files import Folder
-from hopscope.sources.pcap import MAGIC_NUMBERS
-from hopscope.sources.store import Store, Table, empty_rows
+from hopscope.sources.store import Store, Table, empty_rows, file_settings
 from hopscope.sources.tables import (
     DIRECTIONAL_SEGMENTS,
     ICMP_OBSERVATIONS,
@@ -29,9 +31,11 @@ from hopscope.sources.tables import (
 
 _STORED_HOPS = (MIGRATED_SEGMENTS, SEGMENTS, DIRECTIONAL_SEGMENTS)
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-_FILE_VERSION = (
-    "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)"
-)
+_MODIFIED = "_metadata.file_modification_time"
+_AGE_RANGES = 64
+
+# The file systems that tasks can stream from. On any other, Spark reads each file whole.
+_STREAMABLE = ("file:", "hdfs:", "viewfs:", "s3:", "s3a:", "s3n:", "gs:")
 
 
 def read_parquet(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
@@ -71,45 +75,80 @@ def table_path(spark: SparkSession, data_dir: str, spec: TableSpec) -> str | Non
     return next((f"{folder.path}/{name}" for name in names), None)
 
 
+def file_version(uri: Column | str, modified: Column | str) -> Column:
+    """An id of a ``file``, which changes when the file is written again."""
+    return F.xxhash64(_plain_uri(uri), modified).alias("file")
+
+
 def read_other_files(
     spark: SparkSession, data_dir: str, spec: TableSpec, known: DataFrame
 ) -> DataFrame:
-    """The rows of a table, each with an id of its ``file``, but for the files that are ``known``.
+    """A table's rows with their ``file`` and ``file_modified``, but for the ``known`` files.
 
-    Those aren't opened. A file that is written again gets a new id.
+    A join on the listing finds the others. The scan is then told a few ranges of modification
+    times that hold them, so a known file is opened only if it lies within one.
     """
     rows = read_table(spark, data_dir, spec)
     if not (path := table_path(spark, data_dir, spec)):
-        return rows.selectExpr("*", "bigint(null) as file")
-    listed = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
-    others = listed.selectExpr(f"{_FILE_VERSION} as file").join(known, "file", "left_anti")
-    wanted = ", ".join(f"{row.file}L" for row in others.collect()) or "null"
-    return rows.selectExpr("*", f"{_FILE_VERSION} as file").where(f"file in ({wanted})")
+        return rows.selectExpr("*", "bigint(null) as file", "timestamp(null) as file_modified")
+    origin = file_version("_metadata.file_path", _MODIFIED), F.col(_MODIFIED).alias("file_modified")
+    with preferring(spark, file_settings(spark)):
+        listed = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    others = materialize(listed.select(*origin).join(known, "file", "left_anti"))
+
+    count, oldest, newest = others.selectExpr("count(*)", *_extremes("file_modified")).first()
+    width = (newest - oldest) // _AGE_RANGES + 1 if count else 1
+    slots = others.groupBy(floor_div(F.unix_micros("file_modified"), width))
+    ranges = slots.agg(*map(F.expr, _extremes("file_modified"))).collect()
+    tests = (f"unix_micros(file_modified) between {low} and {high}" for _, low, high in ranges)
+    recent = rows.select("*", *origin).where(" or ".join(tests) or "false")
+    return recent.join(sized_for_join(others.select("file"), count), "file", "left_semi")
+
+
+def read_near(
+    spark: SparkSession, data_dir: str, spec: TableSpec, rows: DataFrame, *key: str
+) -> DataFrame:
+    """Like :func:`read_table`, but a store skips what can't agree with ``rows`` in ``key``."""
+    if Folder(spark, data_dir).exists(f"{spec.name}.parquet"):
+        return read_table(spark, data_dir, spec)
+    return Store(spark, data_dir).table(spec).read_matching(rows, *key).drop(*spec.provenance)
+
+
+def newest_ns(spark: SparkSession, data_dir: str, spec: TableSpec) -> int | None:
+    """The latest time in a table, to the microsecond. A store knows it without reading a row."""
+    if Folder(spark, data_dir).exists(f"{spec.name}.parquet"):
+        newest = to_ns(F.max(spec.instant(spec.time)))
+        return read_table(spark, data_dir, spec).agg(newest).first()[0]
+    newest_us = Store(spark, data_dir).table(spec).newest_us()
+    return newest_us and newest_us * NS_PER_US
 
 
-def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_history(spark: SparkSession, data_dir: str, *, as_archived: bool = False) -> DataFrame:
     """The hops that reports cover, in the form of ``segment_archive``.
 
     These are the archive and what the main jobs have stored beside it, whole or by direction. A
-    ping that was migrated takes the place of its archived rows.
+    ping that was migrated takes the place of its archived rows. Reports on the stored forms take
+    pings ``as_archived`` instead, and a migrated one only where the archive lacks it.
     """
     store, history = Store(spark, data_dir), read_table(spark, data_dir, SEGMENT_ARCHIVE)
     for spec in _STORED_HOPS:
         if not store.table(spec).exists():
             continue
         rows = store.table(spec).read()
-        if spec is MIGRATED_SEGMENTS:
-            history = history.join(rows, [*PING, "start_ns"], "left_anti")
-        else:
+        if spec is not MIGRATED_SEGMENTS:
             rows = from_directional(rows) if spec is DIRECTIONAL_SEGMENTS else rows
             rows = rows.withColumn("ingest_ts", SEGMENTS.instant("end_ns"))
-        as_archived = {
+        elif as_archived:
+            rows = rows.join(history, [*PING, "start_ns"], "left_anti")
+        else:
+            history = history.join(rows, [*PING, "start_ns"], "left_anti")
+        archive_form = {
             "measurement": F.col(spec.split_by) if spec.split_by else F.lit("segments"),
             "offset_ns": F.expr("bigint(bround(offset_ns))"),
         }
         if "event_date" not in history.columns:
             history = history.withColumn("event_date", SEGMENT_ARCHIVE.event_date())
-        history = history.unionByName(rows.withColumns(as_archived).select(*history.columns))
+        history = history.unionByName(rows.withColumns(archive_form).select(*history.columns))
     return history
 
 
@@ -156,7 +195,9 @@ def read_folder(
     column is a hash of the path, and times and dates follow from the modification time. Any other
     column must be in the path or ``assumed``, or the job fails and names the file.
 
-    Files of no bytes give a row only ``with_empty``.
+    Capture files aren't read here. They come with their ``uri`` and ``length`` instead, and with
+    that complaint in ``misplaced``, as a stray file that is no capture needs no place. Files of no
+    bytes give a row only ``with_empty``.
     """
     listed = spark.read.format("binaryFile").load(str(folder), recursiveFileLookup=True)
     files = _with_uri(listed)
@@ -166,7 +207,7 @@ def read_folder(
         every = every.select(_plain_uri("uri"))
         empty = every.join(files.select("uri"), "uri", "left_anti")
         files = files.unionByName(empty.withColumn("content", F.lit(b"")), allowMissingColumns=True)
-    return _as_table(files, spec, zone, assumed or {})
+    return _as_table(files, Folder(spark, folder), spec, zone, assumed or {})
 
 
 def read_files(
@@ -213,7 +254,7 @@ def stream_files(
         return stream_table(spark, data_dir, spec, max_files)
     reader = _stream_reader(spark, max_files).schema(_BINARY_FILE).format("binaryFile")
     files = reader.load(str(folder), recursiveFileLookup=True)
-    return _as_table(_with_uri(files), spec, zone, {})
+    return _as_table(_with_uri(files), Folder(spark, folder), spec, zone, {})
 
 
 def with_lines(files: DataFrame) -> DataFrame:
@@ -228,37 +269,47 @@ def _stream_reader(spark: SparkSession, max_files: int | None) -> DataStreamRead
     return reader.option("maxFilesPerTrigger", max_files) if max_files else reader
 
 
-def _plain_uri(column: str) -> Column:
+def _extremes(column: str) -> list[str]:
+    return [f"unix_micros({pick}({column}))" for pick in ("min", "max")]
+
+
+def _plain_uri(column: Column | str) -> Column:
     return F.regexp_replace(column, r"\A(\w+):///", "$1:/").alias("uri")
 
 
 def _with_uri(files: DataFrame) -> DataFrame:
-    return files.select(_plain_uri("_metadata.file_path"), "modificationTime", "content")
+    return files.select(_plain_uri("_metadata.file_path"), "modificationTime", "length", "content")
 
 
 def _as_table(
-    files: DataFrame, spec: TableSpec, zone: str, assumed: Mapping[str, object]
+    files: DataFrame, folder: Folder, spec: TableSpec, zone: str, assumed: Mapping[str, object]
 ) -> DataFrame:
+    id_name = next(iter(spec.columns))
     contents = {
         "content": F.col("content"),
         "body": F.make_valid_utf8(F.col("content").cast("string")),
         "file_name": F.col("uri"),
-        "written_ts": F.col("modificationTime"),
+        "path": F.when(folder_value("uri", id_name).isNull(), F.col("uri")),
     }
     fallbacks = {
-        next(iter(spec.columns)): F.xxhash64("uri"),
+        id_name: F.xxhash64("uri"),
         "ingest_ts": F.col("modificationTime"),
         "log_date": local_date("modificationTime", zone),
         **{name: F.lit(value) for name, value in assumed.items()},
     }
-
-    def column(name: str, kind: str) -> Column:
+    columns, complaints = {}, []
+    for name, kind in spec.stored_columns.items():
+        named = folder_value("uri", name).try_cast(kind)
+        complaint = F.concat("uri", F.lit(f" lies in no valid {name}=<value> folder"))
         if name in contents:
-            return contents[name]
-        missing = F.raise_error(F.concat("uri", F.lit(f" lies in no valid {name}=<value> folder")))
-        if "content" in spec.columns:
-            # A stray file that is no capture gives no rows, so it needs no place.
-            missing = F.when(F.substring("content", 1, 4).isin(*MAGIC_NUMBERS), missing)
-        return F.coalesce(folder_value("uri", name).try_cast(kind), fallbacks.get(name, missing))
-
-    return files.select(*(column(*typed).alias(typed[0]) for typed in spec.stored_columns.items()))
+            columns[name] = contents[name]
+        elif name in fallbacks or "content" not in spec.columns:
+            columns[name] = F.coalesce(named, fallbacks.get(name, F.raise_error(complaint)))
+        else:
+            columns[name] = named
+            complaints.append(F.when(named.isNull(), complaint))
+    if "content" in spec.columns:
+        columns |= {"uri": files.uri, "length": files.length, "misplaced": F.coalesce(*complaints)}
+        if folder.uri.startswith(_STREAMABLE):
+            del columns["content"]
+    return files.select(*(column.alias(name) for name, column in columns.items()))

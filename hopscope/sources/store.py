@@ -2,38 +2,36 @@
 
 A table is nothing but the files under its folder::
 
-    <store>/<table>/write=<name>/event_date=2024-10-01/probe=ue/part-*.parquet
+    <store>/<table>/shelf=2024-10-01/write=<name>~<span>/event_date=2024-10-01/probe=ue/*.parquet
 
-Spark writes into ``_staging``, where no reader looks, and one rename exposes the result. A batch of
-a poll or stream always gets the same name, so it can't be stored twice. Rows leave a table when
-their files are set aside in ``_retired``. The library never deletes them.
+Spark writes into ``_staging``, where no reader looks, and one rename exposes the result. A write
+lies on the shelf of its newest row's date, so a date expires by one rename as well, and its
+:class:`~hopscope.sources.spans.Span` lets lookups pass it by. Rows leave a table when their files
+are set aside in ``_retired``. The library never deletes them.
 """
 
-import json
-import threading
+import hashlib
 import uuid
-from collections import defaultdict
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from hopscope.functions.text import folder_value, unescape
+from hopscope.functions.times import NS_PER_US, moment
 from hopscope.operators.skew import as_lookup
 from hopscope.session import materialize, new_folder, preferring
 from hopscope.sources.files import Folder
-from hopscope.sources.tables import STORED_TABLES, TableSpec, ddl, id_bucket
+from hopscope.sources.spans import Span, hull, measures, spans_of
+from hopscope.sources.tables import STORED_TABLES, TableSpec, ddl
 
 # The folder name that Spark gives to a null or empty partition value.
 _BLANK_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-_MAX_NAMED_IDS = 10_000
-_LOCKS: dict[str, threading.RLock] = defaultdict(threading.RLock)
-
 
 class Batch(NamedTuple):
     """A unit of work that must be stored once."""
@@ -41,6 +39,26 @@ class Batch(NamedTuple):
     job: str
     number: int
 
+    @classmethod
+    def single(cls) -> "Batch":
+        """One that no other call gives."""
+        return cls(uuid.uuid4().hex, 0)
+
+
+class Write(NamedTuple):
+    """The ``folder`` of a stored batch, by its path in the store."""
+
+    folder: str
+    batch: Batch
+    span: Span
+
+    @classmethod
+    def at(cls, folder: str) -> "Write":
+        """The write that the name of ``folder`` describes."""
+        name, span = folder.rpartition("write=")[2].split("~", 1)
+        job, number = name.rsplit("_", 1)
+        return cls(folder, Batch(job, int(number)), Span.parse(span))
+
 
 class Partition(NamedTuple):
     """The rows of one date and measurement; either is None where a table isn't split by it."""
@@ -49,9 +67,6 @@ class Partition(NamedTuple):
     measurement: str | None
 
 
-Choice = Callable[[Partition], bool]
-
-
 def file_settings(spark: SparkSession) -> dict[str, str]:
     """Settings under which partitioned tables are listed and written."""
     return {
@@ -72,6 +87,16 @@ def empty_rows(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
     return spark.range(1).selectExpr(*nulls).limit(0)
 
 
+def shelf_of(last_us: int | None) -> str:
+    """The shelf for a write whose newest row has this time. The names sort by date."""
+    return f"shelf={'undated' if last_us is None else _date(last_us)}"
+
+
+def shelf_suffix(measurement: str) -> str:
+    """What marks the shelves of the writes that hold nothing but this measurement."""
+    return "~" + hashlib.sha256(measurement.encode()).hexdigest()[:32]
+
+
 class Table:
     """One table of a store. It is created by its first write, and reads as empty until then.
 
@@ -82,58 +107,96 @@ class Table:
     def __init__(self, spark: SparkSession, root: str, spec: TableSpec):
         self.spark = spark
         self.spec = spec
+        self.root = Folder(spark, root)
         self.path = f"{root}/{spec.name}"
-        self._root = Folder(spark, root)
-        self._lock = _LOCKS[self.path]
-        self._dated = {"event_date": "date"} if spec.dated_by else {}
-        self._bucketed = {"id_bucket": "int"} if spec.bucketed_by else {}
-        self._columns = {**spec.stored_columns, **self._dated}
-        self._levels = [*self._dated, *self._bucketed, *filter(None, [spec.split_by])]
+        self._columns = [*spec.stored_columns, *(["event_date"] if spec.dated_by else [])]
 
     def exists(self) -> bool:
         """Whether the table was ever written, even if it is empty now."""
-        return self._root.exists(self.spec.name)
-
-    def holds(self, batch: Batch | None) -> bool:
-        """Whether ``batch`` was stored, even if its rows have left since."""
-        folder = self._folder_of(batch)
-        return bool(batch) and any(map(self._root.exists, (folder, f"_retired/{folder}")))
-
-    def last_batch(self, job: str) -> int | None:
-        """The greatest number among the batches of ``job`` that the table has."""
-        folders = self._root.glob(f"{self.spec.name}/write={job}_*")
-        return max((int(folder.rpartition("_")[2]) for folder in folders), default=None)
-
-    def folders(self) -> dict[str, Partition]:
-        """The folders that hold the files, by their path in the store, with their partitions."""
-        self._finish_moves()
-        pattern = "/".join([self.spec.name, "write=*", *(f"{name}=*" for name in self._levels)])
-        return {folder: self._partition(folder) for folder in self._root.glob(pattern)}
+        return self.root.exists(self.spec.name)
+
+    def holds(self, batch: Batch) -> bool:
+        """Whether ``batch`` was stored, even if it had no rows or they have left since."""
+        receipt = self._receipt(batch)
+        return self.root.exists(receipt) and not self.root.glob(f"{receipt}/*/write=*")
+
+    def writes(self, near: Sequence[Span] = (Span(),)) -> list[Write]:
+        """The writes that meet one of the spans ``near``. Older shelves aren't even listed."""
+        if not near:
+            return []
+        around, shelves = hull(near), [f"{self.spec.name}/shelf=*"]
+        if around.first_us is not None:
+            oldest = f"{self.spec.name}/{shelf_of(around.first_us)}"
+            shelves = [shelf for shelf in self.root.glob(shelves[0]) if shelf >= oldest]
+        listed = (Write.at(name) for shelf in shelves for name in self.root.glob(f"{shelf}/w*"))
+        return [one for one in listed if one.span.meets(around) and any(map(one.span.meets, near))]
+
+    def newest_us(self) -> int | None:
+        """The latest time that was stored, which the names on the last shelf tell."""
+        if not (shelf := self.root.last(f"{self.spec.name}/shelf=[0-9]*")):
+            return None
+        folders = self.root.glob(f"{shelf.partition('~')[0]}*/write=*")
+        return max((Write.at(folder).span.last_us for folder in folders), default=None)
+
+    def folders(self, writes: Sequence[Write] | None = None) -> dict[str, Partition]:
+        """The folders that hold the files of all or some writes, with their partitions."""
+        tops = [f"{self.spec.name}/*/write=*"] if writes is None else [one.folder for one in writes]
+        below = "".join(f"/{name}=*" for name in self.spec.levels)
+        return {path: self._partition(path) for top in tops for path in self.root.glob(top + below)}
+
+    def scan(self, writes: Sequence[Write] | None = None) -> DataFrame:
+        """The rows of all or some writes as they lie in the files, with the folders' columns."""
+        columns = {**self.spec.stored_columns, **self.spec.levels, "write": "string"}
+        paths = [self.path] if writes is None else [f"{self.root.path}/{w.folder}" for w in writes]
+        if not paths or not self.exists():
+            return empty_rows(self.spark, {**columns, "_written": "timestamp", "file": "string"})
+        with preferring(self.spark, file_settings(self.spark)):
+            reader = self.spark.read.schema(ddl({**columns, "shelf": "string"}))
+            rows = reader.option("basePath", self.path).parquet(*paths)
+        origin = ("_metadata.file_modification_time as _written", "_metadata.file_name as file")
+        rows = rows.selectExpr(*columns, *origin)
+        return rows.fillna("", [self.spec.split_by]) if self.spec.split_by else rows
 
-    def read(self) -> DataFrame:
-        """The rows stored at this moment."""
-        return self._scan().select(*self._columns)
+    def read(self, writes: Sequence[Write] | None = None) -> DataFrame:
+        """The rows stored at this moment, by all writes or by some."""
+        return self._current(self.scan(writes))
 
-    def read_matching(self, rows: DataFrame, column: str) -> DataFrame:
-        """The stored rows that share their id in ``column`` with one of ``rows``.
+    def read_batch(self, batch: Batch) -> DataFrame:
+        """The rows that ``batch`` stored."""
+        return self.read([*map(Write.at, self.root.glob(f"{self.spec.name}/*/*={_name(batch)}~*"))])
 
-        Few ids, as in a poll or micro-batch, reach the scan, which skips the other buckets and row
-        groups. Many are joined instead.
+    def read_matching(
+        self,
+        rows: DataFrame,
+        *key: str,
+        each: Sequence[str] = (),
+        unless: Callable[[Batch], bool] = lambda batch: False,
+    ) -> DataFrame:
+        """The stored rows that agree with one of ``rows`` in ``key``, and perhaps some others.
+
+        Of ``key``, the columns that the table is found by count, and its time. Any time agrees that
+        lies between those of an id's ``rows``, or of ``each`` group. Only writes whose span allows
+        such a row are opened, and none of a batch for which ``unless`` holds.
         """
-        stored, wanted = self._scan(), rows.select(column).dropna().distinct()
-        named = wanted.select(column, id_bucket(column)).limit(_MAX_NAMED_IDS + 1).collect()
-        if len(named) > _MAX_NAMED_IDS:
-            return stored.join(as_lookup(wanted), column, "left_semi").select(*self._columns)
-        if column == self.spec.bucketed_by:
-            stored = stored.where(_among("id_bucket", {bucket for _, bucket in named}))
-        return stored.where(_among(column, [value for value, _ in named])).select(*self._columns)
+        spec, ids = self.spec, [name for name in self.spec.found_by if name in key]
+        if not self.exists() or not (near := spans_of(rows, each or ids, self._measures(key))):
+            return self.read([])
+        stored = self.scan([write for write in self.writes(near) if not unless(write.batch)])
+        low, high, first_us, last_us, _ = hull(near)
+        if ids and all(span.low == span.high for span in near):
+            stored = stored.where(spec.has_id({span.low for span in near}))
+        elif ids:
+            wanted = as_lookup(rows.select(ids[0]).distinct())
+            stored = stored.where(F.col(ids[0]).between(low, high)).join(wanted, ids[0], "semi")
+        if spec.time == spec.dated_by and last_us is not None:
+            stored = stored.where(F.col("event_date").between(_date(first_us), _date(last_us)))
+        return self._current(stored)
 
     def follow(self, reader: DataStreamReader) -> DataFrame:
         """The stream of the rows that are stored now and of those appended later."""
-        self._finish_moves()
         # Partition discovery needs the table to exist, so the measurement is read from the path.
         reader = reader.schema(ddl(self.spec.columns)).option("ignoreMissingFiles", True)
-        rows = reader.parquet(f"{self.path}/write=*", recursiveFileLookup=True)
+        rows = reader.parquet(f"{self.path}/shelf=*", recursiveFileLookup=True)
         if self.spec.split_by:
             measurement = folder_value("_metadata.file_path", self.spec.split_by)
             unescaped = F.replace(unescape(measurement), F.lit(_BLANK_PARTITION))
@@ -141,115 +204,99 @@ class Table:
         return rows.selectExpr(*self.spec.columns)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Add ``rows``, unless they are a ``batch`` that is stored already."""
-        if not self.holds(batch):
-            self._root.move(self._stage(rows), self._folder_of(batch))
+        """Add ``rows``, unless they are a ``batch`` that is stored already.
 
-    def absent(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Those of ``rows`` whose ``key``, which starts with an id, the table doesn't hold."""
+        The staged folder stays behind as the batch's receipt, once the write has moved out of it.
+        """
+        batch = batch or Batch.single()
+        if self.root.exists(receipt := self._receipt(batch)):
+            unexposed = Folder(self.spark, f"{self.root.path}/{receipt}").glob("*/write=*")
+        else:
+            staged, unexposed = self._stage(rows, batch)
+            self.root.move(staged, receipt)
+        for name in unexposed:
+            self.root.move(f"{receipt}/{name}", f"{self.spec.name}/{name}")
+        self.root.make(self.spec.name)
+
+    def absent(self, rows: DataFrame, key: Sequence[str], **options) -> DataFrame:
+        """Those of ``rows`` whose ``key`` isn't among the rows of :meth:`read_matching`."""
         if not self.exists():
             return rows
         rows = materialize(rows)
-        return rows.join(self.read_matching(rows, key[0]), list(key), "left_anti")
+        return rows.join(self.read_matching(rows, *key, **options), list(key), "left_anti")
 
     def append_new(self, rows: DataFrame, key: Sequence[str], batch: Batch | None = None) -> None:
         """Add the rows that are :meth:`absent`."""
         self.append(self.absent(rows, key), batch)
 
-    def upsert(
-        self,
-        rows: DataFrame,
-        key: Sequence[str],
-        newest_by: Sequence[str] = (),
-        batch: Batch | None = None,
-    ) -> None:
-        """Merge ``rows`` in, rewriting only the dates that they touch.
-
-        Of the rows with one ``key``, which must imply their date, the one with the greatest
-        ``newest_by`` stays, and a new row rather than a stored one.
-        """
-        values = ", ".join(name for name in self._columns if name not in key)
-        winner = f"max_by(struct({values}), struct({', '.join([*newest_by, '_new'])})) as _winner"
-        with self._lock:
-            rows, stored, dates = self._conform(rows), self.read(), {None}
-            if self._dated and self.exists():
-                rows = materialize(rows)
-                dates = {row.event_date for row in rows.select("event_date").distinct().collect()}
-                stored = stored.where(_on_dates(dates))
-            both = rows.selectExpr(*self._columns, "true as _new").unionByName(
-                stored.selectExpr("*", "false as _new")
-            )
-            merged = both.groupBy(*key).agg(F.expr(winner)).select(*key, "_winner.*")
-            self.replace(lambda partition: partition.event_date in dates, merged, batch)
-
-    def replace(self, chosen: Choice, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Put ``rows``, which may be computed from them, in place of the ``chosen`` partitions."""
-        with self._lock:
-            if not self.holds(batch):
-                leaving = self._leaving(chosen)
-                self._move([(self._stage(rows), self._folder_of(batch)), *leaving])
-
-    def drop(self, chosen: Choice) -> None:
-        """Take the ``chosen`` partitions out of the table, without reading or writing a row."""
-        with self._lock:
-            self._move(self._leaving(chosen))
-
-    def thin(self, dates: Collection[date], keep: Callable[[DataFrame], DataFrame]) -> None:
-        """Reduce the partitions of ``dates`` to the rows that the filter ``keep`` passes.
-
-        Each file's remaining rows take its name, so a stream that has read it doesn't repeat them.
-        """
-        levels = ["write", *self._levels, "file"]
-        with self._lock:
-            folders = [name for name, part in self.folders().items() if part.event_date in dates]
-            if not (files := [file for name in folders for file in self._root.glob(f"{name}/p*")]):
-                return
-            rows = self._scan().where(_on_dates(dates)).selectExpr("*", "_metadata.file_name file")
-            staged = self._write(keep(rows).repartition(*levels), levels, maxRecordsPerFile=0)
-            remains = {
-                self.spec.name + path[len(staged) : path.rindex("/")].replace("/file=", "/"): path
-                for path in self._root.glob(staged + "/*" * len(levels) + "/part-*")
-            }
-            returning = [(remains[file], file) for file in files if file in remains]
-            self._move([*map(_retiring, files), *returning])
-
-    def _scan(self) -> DataFrame:
-        self._finish_moves()
-        columns = {**self._columns, **self._bucketed, "write": "string"}
-        if not self.exists():
-            return empty_rows(self.spark, columns)
-        with preferring(self.spark, file_settings(self.spark)):
-            rows = self.spark.read.schema(ddl(columns)).parquet(self.path)
-        return rows.fillna("", [self.spec.split_by]) if self.spec.split_by else rows
+    def upsert(self, rows: DataFrame) -> None:
+        """Like :meth:`append`, but rewrite the dates that ``rows`` touch without superseded rows.
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        """Give ``rows`` exactly the stored columns. Only provenance may be missing."""
-        missing = self.spec.provenance.keys() - rows.columns
-        rows = rows.selectExpr(
-            *(
-                f"cast({'null' if name in missing else name} as {kind}) as {name}"
-                for name, kind in self.spec.stored_columns.items()
-            )
-        )
-        if self._bucketed:
-            rows = rows.withColumn("id_bucket", id_bucket(self.spec.bucketed_by))
-        return rows.withColumn("event_date", self.spec.event_date()) if self._dated else rows
-
-    def _stage(self, rows: DataFrame) -> str:
-        """Write where no reader looks. Rebalancing merges small partitions and splits busy ones."""
-        return self._write(self._conform(rows).hint("rebalance", *self._levels), self._levels)
-
-    def _write(self, rows: DataFrame, levels: Sequence[str], **options) -> str:
-        staged = f"_staging/{uuid.uuid4().hex}"
+        The old files leave only afterwards. Until then they lose to the new ones when read.
+        """
+        rows, leaving = self.spec.conform(rows), {}
+        if self.exists():
+            rows = materialize(rows)
+            dates = {row.event_date for row in rows.select("event_date").distinct().collect()}
+            leaving = [name for name, part in self.folders().items() if part.event_date in dates]
+            touched = F.coalesce(F.col("event_date").isin(dates - {None}), F.lit(None in dates))
+            rows = rows.unionByName(self.scan().where(touched), allowMissingColumns=True)
+        self.append(self._current(rows))
+        self.retire(leaving)
+
+    def retire(self, paths: Iterable[str]) -> None:
+        """Take files or folders out of the table, by their paths in the store."""
+        aside = f"_retired/{self.spec.name}/{uuid.uuid4().hex}"
+        for path in paths:
+            self.root.move(path, aside + path.removeprefix(self.spec.name))
+
+    def retirements(self) -> list[str]:
+        """The folders that hold what each call of :meth:`retire` took."""
+        return self.root.glob(f"_retired/{self.spec.name}/*")
+
+    def write_aside(self, rows: DataFrame, levels: Iterable[str], **options) -> str:
+        """Write where no reader looks, and give that folder's path in the store."""
+        staged = f"_staging/{uuid.uuid4().hex}/rows"
         with preferring(rows.sparkSession, file_settings(self.spark)):
-            rows.write.options(**options).partitionBy(*levels).parquet(
-                f"{self._root.path}/{staged}"
-            )
+            rows.write.options(**options).partitionBy(*levels).parquet(f"{self.root.path}/{staged}")
         return staged
 
-    def _folder_of(self, batch: Batch | None) -> str:
-        name = f"{batch.job}_{batch.number}" if batch else uuid.uuid4().hex
-        return f"{self.spec.name}/write={name}"
+    def _stage(self, rows: DataFrame, batch: Batch) -> tuple[str, list[str]]:
+        """A new folder and the write in it, if there are rows. Rebalancing evens the files out."""
+        spec, observation = self.spec, Observation()
+        name = F.coalesce(spec.split_by, F.lit("")) if spec.split_by else F.lit(None).cast("string")
+        only = F.when(F.min(name) == F.max(name), F.min(name)).alias("only")
+        rows = spec.conform(rows).hint("rebalance", *spec.levels)
+        rows = rows.observe(observation, only, *self._measures(self._columns))
+        staged, seen = self.write_aside(rows, spec.levels).removesuffix("/rows"), observation.get
+        if not seen["rows"]:
+            return staged, []
+        suffix = "" if seen["only"] is None else shelf_suffix(seen["only"])
+        write = f"{shelf_of(seen['last_us'])}{suffix}/write={_name(batch)}~{Span.of(seen)}"
+        self.root.move(f"{staged}/rows", f"{staged}/{write}")
+        return staged, [write]
+
+    def _current(self, rows: DataFrame) -> DataFrame:
+        """In a table with a key, each key's newest row. A tie goes to the one written last."""
+        if key := self.spec.key:
+            # The key implies the date. Grouping by it too lets a filter on it reach the scan.
+            key = [name for name in self._columns if name in (*key, "event_date")]
+            written = ["_written is null", "_written"] if "_written" in rows.columns else []
+            values = ", ".join(name for name in self._columns if name not in key)
+            order = ", ".join([*self.spec.newest_by, *written])
+            newest = F.expr(f"max_by(struct({values}), struct({order})) as newest")
+            rows = rows.groupBy(*key).agg(newest).select(*key, "newest.*")
+        return rows.select(*self._columns)
+
+    def _measures(self, known: Sequence[str]) -> list[Column]:
+        spec = self.spec
+        key = [F.col(name).cast(spec.columns[name]) for name in spec.found_by if name in known]
+        time = spec.instant(spec.time) if spec.time in known else None
+        whole_key = key if len(key) == len(spec.found_by) else []
+        return measures(key[0] if key else None, whole_key, time)
+
+    def _receipt(self, batch: Batch) -> str:
+        return f"_receipts/{self.spec.name}/{_name(batch)}"
 
     def _partition(self, folder: str) -> Partition:
         pairs = (part.split("=", 1) for part in folder.split("/")[1:])
@@ -257,31 +304,6 @@ class Table:
         day = values.get("event_date")
         return Partition(date.fromisoformat(day) if day else None, values.get(self.spec.split_by))
 
-    def _leaving(self, chosen: Choice) -> list[tuple[str, str]]:
-        """The moves that retire the ``chosen`` partitions; a write that has no other goes whole."""
-        folders = self.folders()
-        staying = {_write_of(name) for name, part in folders.items() if not chosen(part)}
-        leaving = {
-            name if _write_of(name) in staying else _write_of(name)
-            for name, part in folders.items()
-            if chosen(part)
-        }
-        return [_retiring(name) for name in sorted(leaving)]
-
-    def _move(self, moves: Sequence[tuple[str, str]]) -> None:
-        """Make several renames, noting them first so that the next job can finish them."""
-        if moves:
-            self._root.publish(f"{self.spec.name}/_moves.json", json.dumps(moves).encode())
-            self._finish_moves()
-
-    def _finish_moves(self) -> None:
-        note = f"{self.spec.name}/_moves.json"
-        with self._lock:
-            if self._root.exists(note):
-                for source, target in json.loads(self._root.read_text(note)):
-                    self._root.move(source, target)
-                self._root.move(*_retiring(note))
-
 
 class Store:
     """A folder of tables. Without ``root`` it is a new one in the shared checkpoint folder."""
@@ -299,19 +321,9 @@ class Store:
         return [name for name in Folder(self.spark, self.root).glob("*") if name in STORED_TABLES]
 
 
-def _among(column: str, literals: Collection) -> str:
-    return f"{column} in ({', '.join(map(str, literals)) or 'null'})"
-
-
-def _on_dates(dates: Collection[date | None]) -> str:
-    listed = _among("event_date", [f"date'{day}'" for day in dates if day])
-    return f"{listed} or event_date is null" if None in dates else listed
-
-
-def _write_of(path: str) -> str:
-    return "/".join(path.split("/")[:2])
+def _name(batch: Batch) -> str:
+    return f"{batch.job}_{batch.number}"
 
 
-def _retiring(path: str) -> tuple[str, str]:
-    write = _write_of(path)
-    return path, f"_retired/{write}/{uuid.uuid4().hex}{path[len(write) :].replace('/', ',')}"
+def _date(micros: int) -> date:
+    return moment(micros * NS_PER_US).date()

@@ -3,15 +3,15 @@
 ``*_ns`` columns are nanoseconds, timestamps are instants, and ``ingest_ts`` is a row's arrival.
 """
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from collections.abc import Mapping, Sequence, Set
+from dataclasses import dataclass, field, replace
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hopscope.functions.numbers import floor_div
 from hopscope.functions.times import to_instant, utc_date
-from hopscope.path import HOP_COLUMNS
+from hopscope.path import HOP_COLUMNS, PING
 
 _ID_BUCKETS = 64
 _NEIGHBOURING_IDS = 1024
@@ -22,16 +22,23 @@ class TableSpec:
     """A table's name and typed columns, and how a store lays it out.
 
     A store partitions rows by ``event_date``, the UTC date of the column ``dated_by``, and then by
-    the column ``split_by``, whose values are the table's *measurements*. A table that is searched
-    by an id rather than by time is ``bucketed_by`` it instead. Beside ``columns`` a store keeps the
-    ``provenance`` columns, which say where a row came from and may be null.
+    the column ``split_by``, whose values are the table's *measurements*. Rows get old by that time
+    too, unless they are ``aged_by`` another. Lookups name the columns ``found_by``, of which the
+    first is a numeric id. A table that is only ever searched by that id is ``bucketed`` by it.
+
+    Of the rows that share a ``key``, only the one with the greatest ``newest_by`` counts. Beside
+    ``columns`` a store keeps the ``provenance``, which says where a row came from and may be null.
     """
 
     name: str
     columns: Mapping[str, str]
     dated_by: str | None = None
+    aged_by: str | None = None
     split_by: str | None = None
-    bucketed_by: str | None = None
+    found_by: Sequence[str] = ()
+    bucketed: bool = False
+    key: Sequence[str] = ()
+    newest_by: Sequence[str] = ()
     provenance: Mapping[str, str] = field(default_factory=dict)
 
     @property
@@ -39,6 +46,20 @@ class TableSpec:
         """The columns together with the provenance."""
         return {**self.columns, **self.provenance}
 
+    @property
+    def time(self) -> str | None:
+        """The column that tells how old a row is."""
+        return self.aged_by or self.dated_by
+
+    @property
+    def levels(self) -> dict[str, str]:
+        """The typed columns that name the folders within a write, outermost first."""
+        return {
+            **({"event_date": "date"} if self.dated_by else {}),
+            **({"id_bucket": "int"} if self.bucketed else {}),
+            **({self.split_by: "string"} if self.split_by else {}),
+        }
+
     def instant(self, column: str | None) -> Column:
         """One of the table's time columns as a timestamp, or null for none."""
         if column is None:
@@ -49,10 +70,28 @@ class TableSpec:
         """The date under which a row is stored."""
         return utc_date(self.instant(self.dated_by))
 
-
-def id_bucket(column: str) -> Column:
-    """The bucket of an id. Neighbouring ids share one, so the runs under way touch only a few."""
-    return F.pmod(floor_div(column, _NEIGHBOURING_IDS), F.lit(_ID_BUCKETS)).cast("int")
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """Give ``rows`` exactly the stored columns and levels. Only provenance may be missing."""
+        missing = self.provenance.keys() - rows.columns
+        rows = rows.selectExpr(
+            *(
+                f"cast({'null' if name in missing else name} as {kind}) as {name}"
+                for name, kind in self.stored_columns.items()
+            )
+        )
+        if self.bucketed:
+            # Neighbouring ids share a bucket, so the runs under way touch only a few.
+            block = floor_div(self.found_by[0], _NEIGHBOURING_IDS)
+            rows = rows.withColumn("id_bucket", F.pmod(block, F.lit(_ID_BUCKETS)).cast("int"))
+        return rows.withColumn("event_date", self.event_date()) if self.dated_by else rows
+
+    def has_id(self, ids: Set[int | None]) -> str:
+        """SQL for whether a stored row has one of a few ``ids``, which reaches the scan."""
+        wanted = {self.found_by[0]: ids - {None}}
+        if self.bucketed:
+            wanted["id_bucket"] = {id_ // _NEIGHBOURING_IDS % _ID_BUCKETS for id_ in ids - {None}}
+        lists = {name: ", ".join(map(str, values)) or "null" for name, values in wanted.items()}
+        return " and ".join(f"{name} in ({listed})" for name, listed in lists.items())
 
 
 def ddl(columns: Mapping[str, str]) -> str:
@@ -70,6 +109,11 @@ _UPLOAD = _columns(
     "file_id bigint, run_id bigint, device_id bigint, probe string, file_name string"
 )
 _FRAME = _columns("file_id bigint, frame_no bigint")
+_POLL = _columns("poll int, poll_ts timestamp")
+_STATISTICS = _columns(
+    "samples bigint, median_ms double, min_ms double, max_ms double, mean_ms double, "
+    "stddev_ms double"
+)
 
 # Configuration
 
@@ -105,7 +149,7 @@ CLOCK_LOGS = TableSpec(
 PING_LOGS = TableSpec(
     "ping_logs",
     _columns("log_id bigint, experiment bigint, file_name string, body string"),
-    provenance=_columns("written_ts timestamp"),
+    provenance=_columns("path string"),
 )
 
 # What the probes and collectors record
@@ -119,7 +163,8 @@ PACKETS = TableSpec(
     ),
     dated_by="epoch_ns",
     split_by="probe",
-    provenance=_columns("file_id bigint"),
+    found_by=["run_id"],
+    provenance=_columns("file_id bigint, section_no int, interface_id int"),
 )
 ICMP_OBSERVATIONS = TableSpec(
     "icmp_observations",
@@ -129,7 +174,9 @@ ICMP_OBSERVATIONS = TableSpec(
         "gtp_src string, gtp_dst string"
     ),
     dated_by="epoch_ns",
+    aged_by="ingest_ts",
     split_by="probe",
+    found_by=["run_id"],
     provenance=_FRAME | _columns("htime string"),
 )
 TCP_OBSERVATIONS = TableSpec(
@@ -140,10 +187,24 @@ TCP_OBSERVATIONS = TableSpec(
     ),
     dated_by="epoch_ns",
     split_by="probe",
+    found_by=["run_id"],
     provenance=_FRAME,
 )
 FIRST_ARRIVALS = TableSpec(
-    "first_arrivals", ICMP_OBSERVATIONS.columns, split_by="probe", bucketed_by="run_id"
+    "first_arrivals", ICMP_OBSERVATIONS.columns, split_by="probe", found_by=PING, bucketed=True
+)
+OVERTAKEN_SIGHTINGS = TableSpec(
+    "overtaken_sightings",
+    ICMP_OBSERVATIONS.columns | _columns("job string"),
+    dated_by="ingest_ts",
+    split_by="job",
+    found_by=PING,
+)
+LOADED_CAPTURES = TableSpec(
+    "loaded_captures",
+    _columns("run_id bigint, file_id bigint, loaded_into string"),
+    split_by="loaded_into",
+    found_by=["run_id", "file_id"],
 )
 CLOCK_OFFSETS = TableSpec(
     "clock_offsets",
@@ -152,6 +213,9 @@ CLOCK_OFFSETS = TableSpec(
         "offset2_ns bigint, error_ns bigint"
     ),
     dated_by="ts",
+    found_by=["device_id"],
+    key=["device_id", "ntpserver", "ostype", "ts"],
+    newest_by=["ingest_ts", "log_id", "line_no"],
     provenance=_columns("ingest_ts timestamp, log_id bigint, line_no bigint"),
 )
 EXPERIMENT_RTTS = TableSpec(
@@ -161,13 +225,15 @@ EXPERIMENT_RTTS = TableSpec(
         "rtt_ns bigint, ingest_ts timestamp"
     ),
     dated_by="data_time",
+    aged_by="ingest_ts",
     split_by="probe",
     provenance=_columns("run_id bigint, frame_no bigint"),
 )
 DEVICE_RTTS = TableSpec(
     "device_rtts",
     _columns("log_id bigint, line_no bigint, experiment bigint, rtt_ns bigint"),
-    bucketed_by="experiment",
+    found_by=["experiment"],
+    bucketed=True,
     provenance=PING_LOGS.provenance,
 )
 
@@ -183,14 +249,16 @@ SEGMENTS = TableSpec(
         "xran_ue_adjust_ns double, htime string"
     ),
     dated_by="start_ns",
-    provenance=_columns("poll int"),
+    found_by=PING,
+    provenance=_POLL | _columns("stage int"),
 )
 REJECTS = TableSpec(
     "rejects",
     _PING
     | _columns("first_ns bigint, step_mask int, sightings bigint, strays bigint, reason string"),
     dated_by="first_ns",
-    provenance=_columns("poll int"),
+    found_by=PING,
+    provenance=_POLL,
 )
 DIRECTIONAL_SEGMENTS = TableSpec(
     "directional_segments",
@@ -202,6 +270,7 @@ DIRECTIONAL_SEGMENTS = TableSpec(
     ),
     dated_by="start_ns",
     split_by="direction",
+    found_by=PING,
     provenance=_columns("device_id bigint"),
 )
 LEGACY_SEGMENTS = TableSpec(
@@ -213,6 +282,7 @@ LEGACY_SEGMENTS = TableSpec(
         "rtt_s double, offset_s double, ue_xran_adjust_s double, xran_ue_adjust_s double"
     ),
     dated_by="start_ns",
+    found_by=PING,
 )
 SEGMENT_ARCHIVE = TableSpec(
     "segment_archive",
@@ -224,6 +294,7 @@ SEGMENT_ARCHIVE = TableSpec(
     | _columns("offset_ns bigint, ingest_ts timestamp"),
     dated_by="start_ns",
     split_by="measurement",
+    found_by=PING,
 )
 MIGRATED_SEGMENTS = TableSpec(
     "migrated_segments",
@@ -235,6 +306,7 @@ MIGRATED_SEGMENTS = TableSpec(
     | _HOPS
     | _columns("offset_ns bigint, ue_xran_adjust_ns bigint, xran_ue_adjust_ns bigint"),
     dated_by="start_ns",
+    found_by=PING,
     provenance=_columns("ingest_ts timestamp"),
 )
 
@@ -247,23 +319,42 @@ DAILY_RTT = TableSpec(
         "max_ns bigint, bins map<int,bigint>"
     ),
     dated_by="month_ts",
+    key=["device_id", "day"],
+    newest_by=["samples"],
 )
 BUCKET_STATS = TableSpec(
-    "bucket_stats",
-    _columns(
-        "bucket timestamp, hop string, samples bigint, median_ms double, min_ms double, "
-        "max_ms double, mean_ms double, stddev_ms double"
-    ),
+    "bucket_stats", _columns("bucket timestamp, hop string") | _STATISTICS, dated_by="bucket"
+)
+UNCOUNTED_PINGS = TableSpec(
+    "uncounted_pings", _PING | _columns("start_ns bigint") | _HOPS, dated_by="start_ns"
+)
+BUCKET_PINGS = TableSpec(
+    "bucket_pings",
+    UNCOUNTED_PINGS.columns | _columns("due_ns string"),
+    split_by="due_ns",
+    found_by=PING,
+)
+DASHBOARD_PINGS = TableSpec(
+    "dashboard_pings",
+    UNCOUNTED_PINGS.columns | _columns("poll_ts timestamp"),
+    dated_by="start_ns",
+    found_by=PING,
+)
+DASHBOARD_REJECTS = replace(REJECTS, name="dashboard_rejects")
+DASHBOARD_UPDATES = TableSpec(
+    "dashboard_updates",
+    _columns("refresh_ts timestamp, bucket timestamp, hop string, in_progress boolean")
+    | _STATISTICS,
     dated_by="bucket",
 )
-BUCKET_PINGS = TableSpec("bucket_pings", _PING | _columns("start_ns bigint") | _HOPS)
-UNCOUNTED_PINGS = TableSpec("uncounted_pings", BUCKET_PINGS.columns, dated_by="start_ns")
 PROBE_STATUS = TableSpec(
     "probe_status",
     _columns(
         "device_id bigint, probe string, sightings bigint, late_sightings bigint, "
         "last_ingest_ts timestamp, last_epoch_ns bigint"
     ),
+    key=["device_id", "probe"],
+    newest_by=["last_ingest_ts", "sightings"],
 )
 
 STORED_TABLES = {
@@ -272,7 +363,8 @@ STORED_TABLES = {
         *(PACKETS, ICMP_OBSERVATIONS, TCP_OBSERVATIONS, FIRST_ARRIVALS, CLOCK_OFFSETS),
         *(EXPERIMENT_RTTS, DEVICE_RTTS, SEGMENTS, REJECTS, DIRECTIONAL_SEGMENTS, LEGACY_SEGMENTS),
         *(SEGMENT_ARCHIVE, MIGRATED_SEGMENTS, DAILY_RTT, BUCKET_STATS, BUCKET_PINGS),
-        *(UNCOUNTED_PINGS, PROBE_STATUS),
+        *(UNCOUNTED_PINGS, PROBE_STATUS, OVERTAKEN_SIGHTINGS, LOADED_CAPTURES),
+        *(DASHBOARD_PINGS, DASHBOARD_REJECTS, DASHBOARD_UPDATES),
     )
 }
 

@@ -1,6 +1,7 @@
 """Streams that store what the probes and clock tools send. No row is ever too late for them."""
 
 from collections.abc import Callable
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,11 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hopscope import defaults
-from hopscope.operators.clock import COLLECTION_ORDER, SAMPLE_KEY, SAMPLE_VALUES
+from hopscope.operators.clock import SAMPLE_KEY, SAMPLE_VALUES, latest_samples
 from hopscope.operators.dedup import SIGHTING, first_arrivals
 from hopscope.operators.health import probe_status
 from hopscope.operators.probes import between_known_addresses, ping_sightings, tcp_sightings
-from hopscope.plans.captures import captured_sightings
+from hopscope.plans.captures import replay_captures
 from hopscope.plans.probes import stored_traffic
 from hopscope.sources.logs import parse_clock_logs
 from hopscope.sources.readers import read_table, stream_files, stream_table
@@ -28,6 +29,7 @@ from hopscope.sources.tables import (
     PROBE_STATUS,
     TCP_OBSERVATIONS,
 )
+from hopscope.streaming.checkpoints import overlap_ns
 from hopscope.streaming.runner import StreamJob, wait_for
 
 __all__ = [
@@ -48,13 +50,18 @@ def stream_observations(
     every: timedelta | None = None,
     max_files: int | None = None,
 ) -> DataFrame:
-    """Filter arriving packets to known addresses, and store pings and TCP segments apart."""
+    """Filter arriving packets to known addresses, and store pings and TCP segments apart.
+
+    Frames that another job or a restore has stored are skipped. Repeats within the stream stay.
+    """
     store = Store(spark, store_dir)
 
     def write(packets: DataFrame, batch: Batch) -> None:
         allowed = between_known_addresses(packets, read_table(spark, data_dir, NETWORK_NODES))
-        store.table(ICMP_OBSERVATIONS).append(ping_sightings(allowed, zone), batch)
-        store.table(TCP_OBSERVATIONS).append(tcp_sightings(allowed), batch)
+        pings, segments = ping_sightings(allowed, zone), tcp_sightings(allowed)
+        for spec, rows in ((ICMP_OBSERVATIONS, pings), (TCP_OBSERVATIONS, segments)):
+            table, frame = store.table(spec), ["run_id", "probe", "frame_no", "epoch_ns"]
+            table.append(table.absent(rows, frame, unless=lambda one: one.job == batch.job), batch)
 
     arriving = stream_table(spark, data_dir, PACKETS, max_files)
     StreamJob(store, "observations", every).run(arriving, write)
@@ -74,19 +81,33 @@ def stream_captures(
     every: timedelta | None = None,
     max_files: int | None = None,
 ) -> DataFrame:
-    """Store the ping sightings of capture files as they reach ``capture_dir`` or their table."""
+    """Store the ping sightings of capture files as they reach ``capture_dir`` or their table.
+
+    Files that ``capture_replay`` has loaded, or whose sightings came with a restore, are skipped.
+    """
     store = Store(spark, store_dir)
-    stored = store.table(ICMP_OBSERVATIONS)
+    wait_for(start_capture_collector(store, data_dir, capture_dir, zone, every, max_files))
+    sightings = store.table(ICMP_OBSERVATIONS).read()
+    return sightings.select(
+        "file_id", "frame_no", "run_id", "probe", "src", "dst", "sequence", "epoch_ns"
+    )
+
+
+def start_capture_collector(
+    store: Store,
+    data_dir: str,
+    capture_dir: str | None,
+    zone: str,
+    every: timedelta | None,
+    max_files: int | None,
+) -> StreamingQuery:
+    """Start the stream of :func:`stream_captures`."""
 
     def write(files: DataFrame, batch: Batch) -> None:
-        nodes = read_table(spark, data_dir, NETWORK_NODES)
-        stored.append(captured_sightings(files, nodes, zone), batch)
+        replay_captures(store, files, read_table(store.spark, data_dir, NETWORK_NODES), zone, batch)
 
-    arriving = stream_files(spark, data_dir, CAPTURE_FILES, capture_dir, max_files)
-    StreamJob(store, "captures", every).run(arriving, write)
-    return stored.read().select(
-        "file_id", "frame_no", "run_id", "probe", "src", "dst", "sequence", "epoch_ns"
-    )
+    arriving = stream_files(store.spark, data_dir, CAPTURE_FILES, capture_dir, max_files)
+    return StreamJob(store, "captures", every).start(arriving, write)
 
 
 def stream_dedup(
@@ -99,8 +120,9 @@ def stream_dedup(
 ) -> DataFrame:
     """Pass on the first arrival of each sighting, however often and late it is reported again.
 
-    Stream state could never be freed under that promise, so the stored table is the memory. It is
-    laid out by run, and a batch reads only the part that holds its own runs.
+    Stream state could never be freed under that promise, so the stored table is the memory, of
+    which a batch opens only the writes that may hold its pings. ``max_files`` divides a backlog
+    only if its files follow each other in time, as a later file could else hold an earlier arrival.
     """
     store = Store(spark, store_dir)
     stored = store.table(FIRST_ARRIVALS)
@@ -108,8 +130,11 @@ def stream_dedup(
     def write(sightings: DataFrame, batch: Batch) -> None:
         stored.append_new(first_arrivals(sightings), SIGHTING, batch)
 
-    arriving = stream_table(spark, data_dir, ICMP_OBSERVATIONS, max_files)
-    StreamJob(store, "first_arrivals", every).run(arriving, write)
+    job = StreamJob(store, "first_arrivals", every)
+    if max_files and overlap_ns(job.checkpoint.backlog(data_dir, ICMP_OBSERVATIONS)) is None:
+        backlog = stream_table(spark, data_dir, ICMP_OBSERVATIONS, max_files)
+        replace(job, every=None).run(backlog, write)
+    job.run(stream_table(spark, data_dir, ICMP_OBSERVATIONS), write)
     return stored.read().select(*SIGHTING, "epoch_ns", "ingest_ts")
 
 
@@ -136,18 +161,18 @@ def start_clock_collector(
     zone: str,
     every: timedelta | None,
     max_files: int | None,
-    on_stored: Callable[[DataFrame], None] | None = None,
+    on_stored: Callable[[Batch], None] | None = None,
 ) -> StreamingQuery:
     """Start the stream of :func:`stream_offsets`, which passes each batch on to ``on_stored``.
 
-    A stored sample keeps the log line that it came from, so an older line never replaces it.
+    A batch is only appended. Each sample keeps the log line that it came from, and of those for one
+    second the latest line wins when the table is read.
     """
 
     def write(logs: DataFrame, batch: Batch) -> None:
-        samples = parse_clock_logs(logs, zone)
-        store.table(CLOCK_OFFSETS).upsert(samples, SAMPLE_KEY, COLLECTION_ORDER, batch)
+        store.table(CLOCK_OFFSETS).append(latest_samples(parse_clock_logs(logs, zone)), batch)
         if on_stored:
-            on_stored(logs)
+            on_stored(batch)
 
     arriving = stream_files(store.spark, data_dir, CLOCK_LOGS, log_dir, max_files, zone)
     return StreamJob(store, "offsets", every).start(arriving, write)
@@ -165,15 +190,12 @@ def stream_probe_liveness(
 ) -> DataFrame:
     """Keep a status row per device and probe: how much it reports, how late, and when last.
 
-    A probe is ``live`` if it has reported within ``silence`` before ``as_of``, or since.
+    A probe is ``live`` if it has reported within ``silence`` before ``as_of``, or since. A batch
+    appends the rows that it changed, which supersede the earlier ones when the table is read.
     """
     store = Store(spark, store_dir)
-    stored = store.table(PROBE_STATUS)
-
-    def write(changed: DataFrame, batch: Batch) -> None:
-        stored.upsert(changed, ["device_id", "probe"], batch=batch)
-
+    job, stored = StreamJob(store, "probe_status", every), store.table(PROBE_STATUS)
     arriving = stream_table(spark, data_dir, ICMP_OBSERVATIONS, max_files)
     totals = probe_status(arriving, defaults.LATENESS)
-    StreamJob(store, "probe_status", every).run(totals, write, output_mode="update", stateful=True)
+    job.run(totals, stored.append, output_mode="update", stateful=True)
     return stored.read().withColumn("live", F.col("last_ingest_ts") >= F.lit(as_of - silence))

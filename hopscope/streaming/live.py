@@ -4,9 +4,12 @@ Sightings that arrive more than ``lateness`` from their capture are ignored, so
 time that a capture file covers. The batch job ``unwritten_segments`` finds what they would have
 changed. A job that has caught up takes its last pings as finished. With ``close`` turned off, it
 keeps them open for the next run instead, which a schedule should do.
+
+Every job skips what its table holds already, so it can follow a batch job or a restore.
 """
 
 import logging
+from collections.abc import Callable
 from datetime import timedelta
 from functools import partial
 
@@ -14,13 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hopscope import defaults
-from hopscope.functions.times import nanoseconds
+from hopscope.functions.numbers import floor_to
+from hopscope.functions.times import NS_PER_US, nanoseconds
 from hopscope.operators import clock
 from hopscope.operators.forms import with_start_text
 from hopscope.operators.pings import hops_if_complete, with_reason_if_incomplete
 from hopscope.operators.reports import bucket_stats
-from hopscope.operators.skew import as_lookup
+from hopscope.operators.upkeep import purge
 from hopscope.path import CORRECTION, HOPS, PING, TIMES
+from hopscope.sources.files import Folder
 from hopscope.sources.readers import read_table, seeded_table
 from hopscope.sources.store import Batch, Store
 from hopscope.sources.tables import (
@@ -33,12 +38,16 @@ from hopscope.sources.tables import (
     TableSpec,
 )
 from hopscope.streaming.collectors import start_clock_collector
+from hopscope.streaming.medians import RunningMedians
 from hopscope.streaming.sessions import PingJob, Timing
 
 __all__ = ["stream_bucket_stats", "stream_live_correction", "stream_rejects", "stream_segments"]
 
 _log = logging.getLogger(__name__)
 
+# A batch files its pings under this many buckets at most; older ones share the first.
+_SEPARATE_BUCKETS = 16
+
 
 def stream_segments(
     spark: SparkSession,
@@ -57,13 +66,25 @@ def stream_segments(
     """
     store = Store(spark, store_dir)
     job = PingJob(store, "segments", every, max_files, close, Timing(lateness))
-    correct = clock.median_correction(read_table(spark, data_dir, CLOCK_OFFSETS))
+    assemble_segments(job, data_dir, zone)
+    return store.table(SEGMENTS).read().select(*PING, *TIMES, *CORRECTION)
+
+
+def assemble_segments(
+    job: PingJob,
+    data_dir: str,
+    zone: str,
+    admit: Callable[[DataFrame], DataFrame] = lambda sightings: sightings,
+    stage: int | None = None,
+) -> None:
+    """Run the stream of :func:`stream_segments` on what ``admit`` passes, noting the ``stage``."""
+    correct = clock.median_correction(read_table(job.store.spark, data_dir, CLOCK_OFFSETS))
 
     def write(pings: DataFrame, batch: Batch) -> None:
-        _append_once(job, SEGMENTS, with_start_text(correct(pings), zone), batch)
+        segments = with_start_text(correct(pings), zone).withColumn("stage", F.lit(stage))
+        _append_once(job, SEGMENTS, segments, batch)
 
-    job.assemble(data_dir, _complete, write)
-    return store.table(SEGMENTS).read().select(*PING, *TIMES, *CORRECTION)
+    job.assemble(data_dir, _complete, write, admit)
 
 
 def stream_live_correction(
@@ -81,25 +102,23 @@ def stream_live_correction(
     """Run the clock collector beside the main job, which corrects with the samples stored so far.
 
     Each row records the offset that it was given and the number of samples behind that. When
-    working off a backlog, pings wait for the clock logs that have arrived already. The medians are
-    taken once at the start, and again only for the devices that send new logs.
+    working off a backlog, pings wait for the clock logs that have arrived already. The medians come
+    from stored counts of each device's offsets, to which every batch of logs adds its own.
     """
     store = Store(spark, store_dir)
     job = PingJob(store, "segments", every, max_files, close, Timing(lateness))
-    samples, stored = seeded_table(store, data_dir, CLOCK_OFFSETS), store.table(SEGMENTS)
-    medians = as_lookup(clock.median_offsets(samples.read()))
-
-    def refresh(logs: DataFrame) -> None:
-        nonlocal medians
-        medians = clock.refreshed_medians(medians, samples.read_matching(logs, "device_id"))
+    seeded_table(store, data_dir, CLOCK_OFFSETS)
+    medians, stored = RunningMedians(store), store.table(SEGMENTS)
 
     def write(pings: DataFrame, batch: Batch) -> None:
         if every is None or not collector.isActive:
             collector.awaitTermination()
-        corrected = clock.correct_by_device(medians, pings)
+        corrected = clock.correct_by_device(medians.of(pings), pings)
         _append_once(job, SEGMENTS, with_start_text(corrected, zone), batch)
 
-    collector = start_clock_collector(store, data_dir, log_dir, zone, every, max_files, refresh)
+    collector = start_clock_collector(
+        store, data_dir, log_dir, zone, every, max_files, medians.refresh
+    )
     try:
         job.assemble(data_dir, _complete, write)
         if every is None:
@@ -140,51 +159,54 @@ def stream_bucket_stats(
     """Feed the live dashboard: store each hop's exact statistics when a time bucket is over.
 
     An exact median needs all of a bucket's values, which is too much for one row of stream state.
-    Finished pings wait in the table ``bucket_pings`` instead. Once no other ping can start in their
-    bucket, it is described and appended, and they leave. Only ``close`` can end a bucket too early;
-    pings that come for it afterwards are logged and kept in ``uncounted_pings``.
+    Finished pings wait in the table ``bucket_pings`` instead, filed by bucket. Once no other ping
+    can start in a bucket, it is described and appended, and its folders leave. Only ``close`` can
+    end a bucket too early; pings that come for it later are logged and kept in ``uncounted_pings``.
     """
     store = Store(spark, store_dir)
     job = PingJob(store, "bucket_stats", every, max_files, close, Timing(lateness))
     waiting, stats = store.table(BUCKET_PINGS), store.table(BUCKET_STATS)
-    length, start = nanoseconds(bucket), F.col("start_ns")
+    progress, length, start = Folder(spark, job.folder), nanoseconds(bucket), F.col("start_ns")
 
     def published_ns() -> int:
-        return stats.last_batch("until") or 0
+        return 0 if (last_us := stats.newest_us()) is None else last_us * NS_PER_US + length
+
+    def ended_by(time_ns: int) -> set[str]:
+        ends = (partition.measurement for partition in waiting.folders().values())
+        return {end for end in ends if int(end) <= time_ns}
 
-    def publish(finished_ns: int | None) -> None:
-        """Describe the buckets that end by ``finished_ns``, in a write named after their end."""
-        if finished_ns is None:
-            return
+    def publish(finished_ns: int) -> None:
+        """Describe the buckets that end by ``finished_ns``, and let their pings go."""
         from_ns, until_ns = published_ns(), finished_ns - finished_ns % length
-        if until_ns > from_ns:
-            due = waiting.read().where(start.between(from_ns, until_ns - 1))
-            stats.append(bucket_stats(due, bucket, HOPS), Batch("until", until_ns))
-        if not waiting.read().where(start < until_ns).isEmpty():
-            waiting.replace(lambda partition: True, waiting.read().where(start >= until_ns))
+        due = waiting.read().where(start.between(from_ns, until_ns - 1))
+        if not due.isEmpty():
+            progress.make("publishing")
+            stats.append(bucket_stats(due, bucket, HOPS))
+        purge(waiting, ended_by(until_ns))
 
     def write(finished: DataFrame, batch: Batch) -> None:
-        is_too_late = start < published_ns()
-        if count := finished.where(is_too_late).count():
+        is_too_late, end = start < published_ns(), floor_to(start, length) + length
+        count, last_end = finished.agg(F.count_if(is_too_late), F.max(end)).first()
+        # Until this stream has published, such pings are those that an earlier one has counted.
+        if count and progress.exists("publishing"):
             _log.warning("%d pings came after their bucket was closed; see uncounted_pings", count)
             store.table(UNCOUNTED_PINGS).append(finished.where(is_too_late), batch)
-        waiting.append(finished.where(~is_too_late), batch)
+        due = F.greatest(end, F.lit(last_end - (_SEPARATE_BUCKETS - 1) * length))
+        in_time = finished.where(~is_too_late).withColumn("due_ns", due)
+        waiting.append_new(in_time, [*PING, "start_ns"], batch)
         # A backlog that is taken in one batch and then closed is published at the end anyway.
-        if not job.closes or max_files:
+        if (max_files or not job.closes) and ended_by(job.watermark_ns()):
             publish(job.finished_before_ns())
 
     job.assemble(data_dir, _complete, write)
-    if job.closes:
-        publish(waiting.read().agg(F.max(start) + length).first()[0])
-    else:
-        publish(job.finished_before_ns())
+    if ends := [int(partition.measurement) for partition in waiting.folders().values()]:
+        publish(max(ends) if job.closes else job.finished_before_ns())
     return stats.read().select(*BUCKET_STATS.columns)
 
 
 def _append_once(job: PingJob, spec: TableSpec, pings: DataFrame, batch: Batch) -> None:
-    """Append finished pings. After a close, a ping that is sent again can finish a second time."""
-    table = job.store.table(spec)
-    table.append(table.absent(pings, [*PING, spec.dated_by]) if job.lead_ns() else pings, batch)
+    """Append the finished pings that the table lacks, whichever job has filled it so far."""
+    job.store.table(spec).append_new(pings, [*PING, spec.time], batch)
 
 
 def _complete(pings: DataFrame) -> DataFrame:

@@ -1,20 +1,17 @@
 """Running a stream into a store, so that each micro-batch is stored exactly once."""
 
-import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from hopscope.session import materialize, preferring
 from hopscope.sources.store import Batch, Store
+from hopscope.streaming.checkpoints import Checkpoint
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
-_REPORT_SECONDS = 5
-
-_log = logging.getLogger(__name__)
 
 _STREAM_SETTINGS = {
     # Keep state on disk, as a backlog can open more pings than fit on the heap.
@@ -46,6 +43,11 @@ class StreamJob:
         """Where the job keeps its progress."""
         return f"{self.store.root}/streams/{self.name}"
 
+    @property
+    def checkpoint(self) -> Checkpoint:
+        """The part of that which Spark keeps."""
+        return Checkpoint(self.store.spark, f"{self.folder}/checkpoint")
+
     def start(
         self,
         stream: DataFrame,
@@ -53,8 +55,9 @@ class StreamJob:
         *,
         output_mode: str = "append",
         stateful: bool = False,
+        wanted: Callable[[int], Column] | None = None,
     ) -> StreamingQuery:
-        """Start calling ``write`` with each micro-batch.
+        """Start calling ``write`` with each micro-batch, or with what is ``wanted`` of it.
 
         The batches of a ``stateful`` stream are materialized first, and skipped if empty. State
         advances as a batch is computed, so that must happen once and for every partition.
@@ -65,6 +68,8 @@ class StreamJob:
             spark = rows.sparkSession
             # Numbers restart with a new checkpoint, which also has a new id.
             checkpoint_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+            if wanted:
+                rows = rows.where(wanted(number))
             if stateful:
                 rows = materialize(rows)
                 if rows.isEmpty():
@@ -83,31 +88,18 @@ class StreamJob:
         else:
             writer = writer.trigger(processingTime=f"{self.every.total_seconds()} seconds")
         with preferring(self.store.spark, _STREAM_SETTINGS):
-            return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
+            return writer.start(checkpointLocation=self.checkpoint.path)
 
     def run(self, stream: DataFrame, write: Callable[[DataFrame, Batch], None], **options) -> None:
         """:meth:`start`, and wait until the stream has caught up or, with ``every``, is stopped."""
         wait_for(self.start(stream, write, **options))
 
 
-def wait_for(query: StreamingQuery) -> None:
-    """Wait until a stream ends, and stop it if the wait is interrupted.
-
-    Rows that come too far out of order for the watermark are lost, which is logged as a warning.
-    """
-    ended, reported = False, -1
+def wait_for(*queries: StreamingQuery) -> None:
+    """Wait until one of the streams ends, or the wait is interrupted, and then stop them all."""
     try:
-        while not ended:
-            ended = query.awaitTermination(_REPORT_SECONDS)
-            for progress in query.recentProgress:
-                lost = sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
-                if lost and progress.batchId > reported:
-                    reported = progress.batchId
-                    _log.warning(
-                        "batch %d ignored %d pings that came out of arrival order; "
-                        "unwritten_segments finds them",
-                        reported,
-                        lost,
-                    )
+        while not any(query.awaitTermination(1) for query in queries):
+            pass
     finally:
-        query.stop()
+        for query in queries:
+            query.stop()

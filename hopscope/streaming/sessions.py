@@ -9,38 +9,43 @@ therefore run on a clock that is stretched a thousandfold, so that gaps are judg
 clock is also put forward after each close, so that closing never makes a later sighting late.
 """
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hopscope import defaults
-from hopscope.functions.times import nanoseconds, on_time, to_ns
-from hopscope.operators.pings import diagnoses, for_tallying, tallies
+from hopscope.functions.times import NS_PER_US, nanoseconds, on_time
+from hopscope.operators.pings import diagnoses, for_tallying, on_path, tallies
 from hopscope.path import PING
 from hopscope.sources.files import Folder
-from hopscope.sources.readers import read_table, stream_parquet, stream_table
+from hopscope.sources.readers import newest_ns, read_table, stream_parquet, stream_table
 from hopscope.sources.store import Batch
-from hopscope.sources.tables import ICMP_OBSERVATIONS, TOPOLOGY, TableSpec
+from hopscope.sources.tables import ICMP_OBSERVATIONS, OVERTAKEN_SIGHTINGS, TOPOLOGY, TableSpec
+from hopscope.streaming.checkpoints import overlap_ns
 from hopscope.streaming.runner import StreamJob
 
+_log = logging.getLogger(__name__)
+
 _HEARTBEATS = TableSpec("heartbeats", {"clock_ns": "bigint"})
 _MARGIN = timedelta(seconds=1)
 
 
 @dataclass(frozen=True)
 class Timing:
-    """How late a sighting may arrive, and how long a silence ends a ping."""
+    """How late a sighting may arrive, how long a silence ends a ping, how far files overlap."""
 
     lateness: timedelta = defaults.LATENESS
     gap: timedelta = defaults.REUSE_GAP
+    overlap: timedelta = timedelta(0)
 
     @property
     def watermark_delay(self) -> timedelta:
         """One probe's clock may be ahead by the full lateness while another's is as far behind."""
-        return 2 * self.lateness + _MARGIN
+        return 2 * self.lateness + self.overlap + _MARGIN
 
     @property
     def time_to_close(self) -> timedelta:
@@ -78,6 +83,10 @@ class PingJob(StreamJob):
     A quiet stream doesn't move its watermark, so its last pings stay open. ``close`` declares that
     their sightings are all in, by sending a heartbeat from shortly after the last arrival. The job
     can be resumed afterwards, and then takes every sighting that is on time.
+
+    A micro-batch takes whole writes of a store. Only a backlog is cut into ``max_files`` at a time,
+    and the watermark then trails by as much as its files overlap, so the limit changes no ping. An
+    on-time sighting that comes when the watermark has passed goes to ``overtaken_sightings``.
     """
 
     max_files: int | None = None
@@ -98,51 +107,94 @@ class PingJob(StreamJob):
         data_dir: str,
         choose: Callable[[DataFrame], DataFrame],
         write: Callable[[DataFrame, Batch], None],
+        admit: Callable[[DataFrame], DataFrame] = lambda sightings: sightings,
     ) -> None:
-        """Run, and ``write`` what ``choose`` makes of the pings that finish in ``data_dir``."""
+        """Run, and ``write`` what ``choose`` makes of the pings that finish in ``data_dir``.
+
+        Only the sightings that the filter ``admit`` passes take part.
+        """
         spark, closes, lead_ns = self.store.spark, self._closes(), self.lead_ns()
-        sightings = stream_table(spark, data_dir, ICMP_OBSERVATIONS, self.max_files)
-        heartbeats = stream_parquet(spark, self.folder, _HEARTBEATS)
-        topology = read_table(spark, data_dir, TOPOLOGY)
 
-        def run(job: PingJob) -> None:
-            pings = closed_pings(sightings, heartbeats, topology, self.timing, self.lead_ns())
-            job.run(choose(pings), write, stateful=True)
+        def usable(sightings: DataFrame) -> DataFrame:
+            return on_path(admit(sightings)).where(on_time(self.timing.lateness))
+
+        def run(job: PingJob, max_files: int | None = None) -> None:
+            sightings = usable(stream_table(spark, data_dir, ICMP_OBSERVATIONS, max_files))
+            job._run_sessions(sightings, read_table(spark, data_dir, TOPOLOGY), choose, write)
 
-        # A close that was stopped has sent its heartbeat, so it is finished in any case.
+        # A close that was stopped has sent its heartbeat, so it is finished before all else.
         begun = f"begun-{lead_ns}"
+        if not closes.exists(begun) and (self.max_files or self.checkpoint.is_interrupted()):
+            backlog = usable(self.checkpoint.backlog(data_dir, ICMP_OBSERVATIONS))
+            overlap = timedelta(microseconds=(overlap_ns(backlog) or 0) // NS_PER_US)
+            (latest_ns,) = backlog.agg(F.max("epoch_ns")).first()
+            patient = replace(self, every=None, timing=replace(self.timing, overlap=overlap))
+            run(patient, self.max_files)
+            self._send_heartbeat(latest_ns, lead_ns)
         if self.closes and not closes.exists(begun):
-            if self.max_files:
-                # The heartbeat must not overtake files that wait for a later micro-batch.
-                run(self)
             closes.publish(begun, b"")
         if closes.exists(begun):
             lead_ns += nanoseconds(self.timing.time_to_close)
-            self._send_heartbeat(read_table(spark, data_dir, ICMP_OBSERVATIONS), lead_ns)
+            self._send_heartbeat(newest_ns(spark, data_dir, ICMP_OBSERVATIONS), lead_ns)
             run(replace(self, every=None))
             closes.publish(f"{lead_ns:019}", b"")
         if not self.closes:
             run(self)
 
-    def finished_before_ns(self) -> int | None:
-        """A time such that every ping that starts before it has been written, if one is known.
+    def watermark_ns(self) -> int:
+        """The capture time that the watermark had reached in the last whole micro-batch."""
+        return self.checkpoint.watermark_us(self.checkpoint.last_committed()) - self.lead_ns()
+
+    def finished_before_ns(self) -> int:
+        """A time such that every ping that starts before it has been written.
 
-        This is read from the pings that were open after the last whole micro-batch.
+        That is the watermark, unless repeats keep an older ping open, which only the state tells.
         """
-        spark, checkpoint = self.store.spark, f"{self.folder}/checkpoint"
-        if not Folder(spark, checkpoint).last("commits/[0-9]*"):
-            return None
-        opened = spark.read.format("statestore").load(checkpoint).where("key.sequence is not null")
+        if self.checkpoint.last_committed() < 0:
+            return 0
+        opened = self.store.spark.read.format("statestore").load(self.checkpoint.path)
         start_ns = F.unix_micros("key.sessionStartTime") - self.lead_ns()
-        yet_to_come_ns = F.max(start_ns) - nanoseconds(self.timing.watermark_delay)
-        return opened.agg(F.least(F.min(start_ns), yet_to_come_ns)).first()[0]
+        earliest = F.least(F.min(start_ns), F.lit(self.watermark_ns()))
+        return opened.where("key.sequence is not null").agg(earliest).first()[0]
+
+    def _run_sessions(
+        self,
+        sightings: DataFrame,
+        topology: DataFrame,
+        choose: Callable[[DataFrame], DataFrame],
+        write: Callable[[DataFrame, Batch], None],
+    ) -> None:
+        """Spark only counts the rows that it drops, so the sightings also go past the window."""
+        heartbeats = stream_parquet(self.store.spark, self.folder, _HEARTBEATS)
+        lead_ns = self.lead_ns()
+        pings = choose(closed_pings(sightings, heartbeats, topology, self.timing, lead_ns))
+        passing = sightings.select(F.struct(*sightings.columns).alias("sighting"))
+        is_ping = F.col("sighting").isNull()
+
+        def is_ping_or_overtaken(number: int) -> Column:
+            window_end = F.col("sighting.epoch_ns") + lead_ns + nanoseconds(self.timing.gap)
+            return is_ping | (window_end <= self.checkpoint.watermark_us(number - 1))
+
+        def write_both(rows: DataFrame, batch: Batch) -> None:
+            finished, total = rows.agg(F.count_if(is_ping), F.count("*")).first()
+            if count := total - finished:
+                overtaken = rows.where(~is_ping).select("sighting.*", F.lit(self.name).alias("job"))
+                self.store.table(OVERTAKEN_SIGHTINGS).append(overtaken, batch)
+                _log.warning("%d sightings came out of order; see overtaken_sightings", count)
+            if finished:
+                write(rows.where(is_ping).drop("sighting"), batch)
+
+        both = pings.unionByName(passing, allowMissingColumns=True)
+        self.run(both, write_both, stateful=True, wanted=is_ping_or_overtaken)
 
     def _closes(self) -> Folder:
         return Folder(self.store.spark, f"{self.folder}/closes")
 
-    def _send_heartbeat(self, sightings: DataFrame, lead_ns: int) -> None:
-        heartbeat = sightings.agg((to_ns(F.max("ingest_ts")) + lead_ns).alias("clock_ns")).dropna()
-        heartbeat.write.parquet(f"{self.folder}/{_HEARTBEATS.name}.parquet", mode="append")
+    def _send_heartbeat(self, time_ns: int | None, lead_ns: int) -> None:
+        if time_ns is not None:
+            one_row = self.store.spark.range(1, numPartitions=1)
+            heartbeat = one_row.selectExpr(f"{time_ns + lead_ns}L as clock_ns")
+            heartbeat.write.parquet(f"{self.folder}/{_HEARTBEATS.name}.parquet", mode="append")
 
 
 def _stretched(length: timedelta) -> str:

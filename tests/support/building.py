@@ -1,6 +1,9 @@
 """Building small tables around one made-up network."""
 
 import os
+import time
+from collections.abc import Callable, Mapping
+from concurrent.futures import Future
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -12,7 +15,7 @@ from hopscope.path import HOPS, STEP_DIRECTIONS
 from hopscope.sources.tables import NETWORK_NODES, TOPOLOGY, TableSpec
 
 US, MS, SECOND = 10**3, 10**6, 10**9
-DAY = 86_400 * SECOND
+MINUTE, DAY = 60 * SECOND, 86_400 * SECOND
 
 UE, ENB, OTHER_ENB, S1 = "192.0.2.10", "192.0.2.20", "192.0.2.21", "192.0.2.30"
 SG1, EPC, SERVER, GATEWAY = "198.51.100.30", "198.51.100.40", "203.0.113.50", "203.0.113.1"
@@ -70,14 +73,18 @@ def ns_at(text: str) -> int:
 NOON = ns_at("2024-10-20 12:00")
 
 
+def as_arrow(columns: Mapping[str, str], rows: list[dict]) -> pa.Table:
+    schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in columns.items()})
+    return pa.Table.from_pylist(rows, schema)
+
+
 def write_table(folder, spec: TableSpec, rows: list[dict]) -> None:
     """Add a file of ``rows`` to a table. Missing values are null; each file is the newest yet."""
     table_dir = Path(folder, f"{spec.name}.parquet")
     table_dir.mkdir(parents=True, exist_ok=True)
     number = len(list(table_dir.iterdir()))
-    schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in spec.columns.items()})
     path = table_dir / f"part-{number:03}.parquet"
-    pq.write_table(pa.Table.from_pylist(rows, schema), path)
+    pq.write_table(as_arrow(spec.columns, rows), path)
     set_modified(path, NOON + number * SECOND)
 
 
@@ -130,6 +137,12 @@ def ping(sequence, start_ns=NOON, *, without=(), **options) -> list[dict]:
     ]
 
 
+def packet(frame_no: int, **fields) -> dict:
+    layers = [{"src": UE, "dst": SERVER}]
+    tags = {"run_id": 1, "device_id": 1, "probe": "ue", "frame_no": frame_no}
+    return tags | {"epoch_ns": NOON, "ip_layers": layers, "icmp_type": 8, "icmp_seq": 725} | fields
+
+
 def sample(at_ns, offset_ns, *, device_id=1, ntpserver="tick") -> dict:
     return {
         "device_id": device_id,
@@ -195,3 +208,10 @@ def timed_reply(role, rtt_ns, *, sent_ns=NOON, arrived_ns=NOON, experiment=1) ->
 def ping_log(log_id, *millis, experiment=1) -> dict:
     body = "".join(f"64 bytes from {SERVER}: time={value} ms\n" for value in millis)
     return {"log_id": log_id, "experiment": experiment, "file_name": "ping.txt", "body": body}
+
+
+def wait_until(condition: Callable[[], bool], *running: Future) -> None:
+    deadline = time.monotonic() + 120
+    while not condition():
+        assert time.monotonic() < deadline and not any(job.done() for job in running)
+        time.sleep(0.2)

@@ -32,8 +32,23 @@ def test_migration_takes_the_latest_row_of_each_form(spark, data_dir):
         ("rewritten", "downlink_only", 2, None, None),
         ("whole", "segments", 3, 8, None),
     ]
-    counted = rows_of(dashboards.rtt_summary(spark, data_dir), "measurement", "measurements")
-    assert counted == [("downlink", 0), ("segments", 3)]
+    described = dashboards.describe_hops(spark, data_dir).where("metric = 'rtt'")
+    # The three pings count once each, beside the row whose form is unknown.
+    assert rows_of(described, "samples") == [(4,)]
+
+
+def test_migration_leaves_the_reports_on_stored_forms_as_they_were(spark, small_dir, tmp_path):
+    def reports(store_dir) -> list[list[tuple]]:
+        jobs = (dashboards.paired_directions, dashboards.rtt_summary)
+        return [rows_of(job(spark, store_dir)) for job in jobs]
+
+    maintenance.store_restore(spark, small_dir, tmp_path / "both", tables=[SEGMENT_ARCHIVE.name])
+    history.archive_migration(spark, tmp_path / "both", tmp_path / "both")
+    assert reports(tmp_path / "both") == reports(small_dir)
+
+    migrated = history.archive_migration(spark, small_dir, tmp_path / "migrated only")
+    counted = rows_of(dashboards.rtt_summary(spark, tmp_path / "migrated only"), "measurements")
+    assert counted == [(0,), (migrated.count(),)]
 
 
 def test_new_directional_rows_are_charted_and_reported_with_the_old(spark, data_dir, store_dir):

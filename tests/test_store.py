@@ -1,18 +1,19 @@
 """The guarantees of stored tables, and of the shared folder."""
 
+from contextlib import contextmanager
 from datetime import date
 from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 
-from hopscope.operators.clock import COLLECTION_ORDER, SAMPLE_KEY
+from hopscope.operators.upkeep import expire, purge, thin
 from hopscope.session import CHECKPOINT_DIR, preferring, shared_folder
 from hopscope.sources.files import Folder
 from hopscope.sources.store import Batch, Partition, Store, Table
 from hopscope.sources.tables import CLOCK_OFFSETS, ICMP_OBSERVATIONS, ddl
 from hopscope.streaming.collectors import stream_dedup
-from tests.support.building import DAY, NOON, sample, sighting
+from tests.support.building import DAY, NOON, SECOND, sample, sighting, utc
 from tests.support.comparing import rows_of
 
 TODAY = Partition(date(2024, 10, 20), None)
@@ -31,6 +32,20 @@ def offsets(table: Table) -> list:
     return [offset for _, offset in rows_of(table.read(), "ts", "offset_ns")]
 
 
+@contextmanager
+def stopped_after(renames: int):
+    move, allowed = Folder.move, iter(range(renames))
+
+    def until_stopped(*arguments):
+        if next(allowed, None) is None:
+            raise InterruptedError
+        move(*arguments)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "move", until_stopped)
+        yield
+
+
 def test_a_missing_table_reads_as_empty_with_its_schema(table, store_dir):
     missing = table.read()
     assert missing.isEmpty() and not Path(store_dir).exists()
@@ -41,19 +56,19 @@ def test_a_missing_table_reads_as_empty_with_its_schema(table, store_dir):
 def test_a_replayed_batch_is_stored_once(table):
     for batch in (Batch("a", 0), Batch("a", 0), Batch("b", 0), Batch("a", 1), Batch("a", 0)):
         table.append(frame(table, sample(NOON, 1)), batch)
-    assert offsets(table) == [1, 1, 1]
+    assert rows_of(table.scan(), "offset_ns") == [(1,)] * 3
 
 
 def test_a_batch_is_not_brought_back_after_its_rows_have_left(table):
     table.append(frame(table, sample(NOON, 1)), Batch("a", 0))
-    table.drop(lambda partition: True)
+    purge(table)
     table.append(frame(table, sample(NOON, 1)), Batch("a", 0))
     assert offsets(table) == []
 
 
 def test_a_table_is_plain_parquet(table):
     table.append(frame(table, sample(NOON, 1), sample(NOON + DAY, 2)))
-    table.upsert(frame(table, sample(NOON, 3)), SAMPLE_KEY)
+    table.upsert(frame(table, sample(NOON, 3)))
     assert rows_of(table.spark.read.parquet(table.path), "offset_ns") == [(2,), (3,)]
 
 
@@ -62,7 +77,7 @@ def test_an_append_looks_at_no_earlier_write(table, monkeypatch):
     with monkeypatch.context() as patch:
         for costly in ("glob", "read_text", "publish"):
             patch.setattr(Folder, costly, Mock(side_effect=AssertionError))
-        table.append(frame(table, sample(NOON, 2)), Batch("a", 1))
+        table.append(frame(table, sample(NOON + SECOND, 2)), Batch("a", 1))
     assert offsets(table) == [1, 2]
 
 
@@ -77,39 +92,53 @@ def test_rows_are_matched_by_few_ids_or_by_many(table, ids, found):
 def test_an_upsert_rewrites_only_its_dates_and_deletes_nothing(table, store_dir):
     table.append(frame(table, sample(NOON, 1), sample(NOON + DAY, 2)))
     folders = table.folders()
-    table.upsert(frame(table, sample(NOON + DAY, None)), SAMPLE_KEY, COLLECTION_ORDER)
+    table.upsert(frame(table, sample(NOON + DAY, None)))
     assert offsets(table) == [1, None]
     assert [folders[path] for path in folders.keys() & table.folders()] == [TODAY]
     assert len(list(Path(store_dir, "_retired").rglob("part-*.parquet"))) == 1
 
 
-@pytest.mark.parametrize(
-    ("step", "calls", "seen"), [("publish", 0, 1), ("move", 0, 2), ("move", 1, 2), ("move", 2, 2)]
-)
-def test_a_stop_during_a_merge_loses_and_doubles_nothing(table, monkeypatch, step, calls, seen):
-    original, allowed = getattr(Folder, step), iter(range(calls))
-
-    def until_stopped(*arguments):
-        if next(allowed, None) is None:
-            raise InterruptedError
-        original(*arguments)
-
+@pytest.mark.parametrize(("renames", "seen"), [(0, 1), (1, 1), (2, 1), (3, 2)])
+def test_a_stop_during_a_merge_loses_and_doubles_nothing(table, renames, seen):
     table.append(frame(table, sample(NOON, 1)))
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Folder, step, until_stopped)
-        table.upsert(frame(table, sample(NOON, 2)), SAMPLE_KEY)
+    with stopped_after(renames):
+        table.upsert(frame(table, sample(NOON, 2)))
     assert offsets(table) == [seen]
-    table.upsert(frame(table, sample(NOON, 3)), SAMPLE_KEY)
+    table.upsert(frame(table, sample(NOON, 3)))
     assert offsets(table) == [3]
 
 
+@pytest.mark.parametrize("renames", range(3))
+def test_a_batch_that_was_stopped_is_stored_once_by_its_replay(table, renames):
+    with stopped_after(renames):
+        table.append(frame(table, sample(NOON, 1)), Batch("a", 0))
+    assert offsets(table) == [] and not table.holds(Batch("a", 0))
+    table.append(frame(table, sample(NOON, 1)), Batch("a", 0))
+    assert table.scan().count() == 1 and table.holds(Batch("a", 0))
+
+
+@pytest.mark.parametrize("renames", range(3))
+def test_an_expiry_that_was_stopped_is_finished_by_the_next(table, renames):
+    table.append(frame(table, sample(NOON - SECOND, 1), sample(NOON, 2)))
+    with stopped_after(renames):
+        expire(table, utc("2024-10-20 12:00"))
+    expire(table, utc("2024-10-20 12:00"))
+    assert offsets(table) == [2]
+
+
+def test_a_row_without_a_time_outlives_the_rest_of_its_write(table):
+    table.append(frame(table, sample(NOON, 1), sample(NOON, 2) | {"ts": None}))
+    expire(table, utc("2030-01-01"))
+    assert offsets(table) == [2]
+
+
 def test_thinning_keeps_what_another_job_appends_meanwhile(table):
     def positive_while_appending(rows):
-        table.append(frame(table, sample(NOON, -2)))
+        table.append(frame(table, sample(NOON - SECOND, -2)))
         return rows.where("offset_ns > 0")
 
-    table.append(frame(table, sample(NOON, -1), sample(NOON, 1), sample(NOON + DAY, -3)))
-    table.thin({TODAY.event_date}, positive_while_appending)
+    table.append(frame(table, sample(NOON + SECOND, -1), sample(NOON, 1), sample(NOON + DAY, -3)))
+    thin(table, table.writes(), {TODAY.event_date}, positive_while_appending)
     assert offsets(table) == [-2, 1, -3]
 
 
@@ -121,7 +150,7 @@ def test_any_text_can_name_a_measurement(spark, store_dir):
     followed = stream_dedup(spark, store_dir)
     assert rows_of(followed, "probe") == rows_of(table.read(), "probe")
     assert {partition.measurement for partition in table.folders().values()} == set(probes)
-    table.thin({TODAY.event_date}, lambda rows: rows.where("probe != '007'"))
+    thin(table, table.writes(), {TODAY.event_date}, lambda rows: rows.where("probe != '007'"))
     assert {probe for (probe,) in rows_of(table.read(), "probe")} == set(probes) - {"007"}
 
 
