@@ -1,6 +1,5 @@
 """Streams give the same rows however their input is batched, and across stops and restarts."""
 
-import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from itertools import groupby
@@ -21,14 +20,12 @@ from hopscope.sources.tables import (
     SEGMENTS,
     UNCOUNTED_PINGS,
 )
-from hopscope.streaming import collectors, collectors_sql, live, live_sql
+from hopscope.streaming import collectors, collectors_sql, live, live_sql, polled, polled_sql
 from tests.support import building as b
-from tests.support.building import NOON, SECOND, ping, sighting, write_table
+from tests.support.building import MINUTE, NOON, SECOND, ping, sighting, write_table
 from tests.support.captures import write_ping_captures
 from tests.support.comparing import assert_same_rows, rows_of, run_sql
 
-MINUTE = 60 * SECOND
-
 
 def in_arrival_order(rows: list[dict], files: int) -> list[list[dict]]:
     """Deal rows into files by arrival, keeping those that arrive together in one file."""
@@ -53,11 +50,13 @@ def stop_at_a_write(monkeypatch):
     move = Folder.move
 
     def arm(*, exposed: bool) -> None:
-        def move_and_stop(*arguments):
-            if exposed:
-                move(*arguments)
-            monkeypatch.undo()
-            raise InterruptedError("stopped for the test")
+        def move_and_stop(folder: Folder, name: str, target: str) -> None:
+            is_exposure = not target.startswith("_")
+            if exposed or not is_exposure:
+                move(folder, name, target)
+            if is_exposure:
+                monkeypatch.undo()
+                raise InterruptedError("stopped for the test")
 
         monkeypatch.setattr(Folder, "move", move_and_stop)
 
@@ -74,6 +73,8 @@ def stop_at_a_write(monkeypatch):
         (live.stream_segments, ICMP_OBSERVATIONS, live_sql.STREAM_SEGMENTS),
         (live.stream_rejects, ICMP_OBSERVATIONS, live_sql.STREAM_REJECTS),
         (live.stream_bucket_stats, ICMP_OBSERVATIONS, live_sql.STREAM_BUCKET_STATS),
+        (polled.stream_filtered_offsets, ICMP_OBSERVATIONS, polled_sql.STREAM_FILTERED_OFFSETS),
+        (polled.stream_dashboard_refresh, ICMP_OBSERVATIONS, polled_sql.STREAM_DASHBOARD_REFRESH),
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
@@ -120,7 +121,7 @@ def test_pings_that_come_out_of_order_are_reported(spark, data_dir, store_dir, c
     for start in (NOON, NOON - 10 * MINUTE):
         write_table(data_dir, ICMP_OBSERVATIONS, ping("a", start))
         live.stream_segments(spark, data_dir, store_dir, close=False)
-    assert "ignored 1 pings that came out of arrival order" in caplog.text
+    assert "8 sightings came out of order" in caplog.text
 
 
 def test_a_bucket_waits_for_a_straggler_and_is_stored_once(spark, data_dir, store_dir, caplog):
@@ -212,12 +213,6 @@ def test_endless_streams_feed_each_other_through_a_store(spark, data_dir, tmp_pa
     stored = Store(spark, data_dir).table(SEGMENTS)
     pace = {"every": timedelta(milliseconds=200)}
 
-    def wait_until(condition) -> None:
-        deadline = time.monotonic() + 120
-        while not condition():
-            assert time.monotonic() < deadline and not any(job.done() for job in jobs)
-            time.sleep(0.2)
-
     with ThreadPoolExecutor() as pool:
         jobs = [
             pool.submit(live.stream_live_correction, spark, data_dir, data_dir, **pace),
@@ -226,11 +221,11 @@ def test_endless_streams_feed_each_other_through_a_store(spark, data_dir, tmp_pa
             ),
         ]
         try:
-            wait_until(lambda: len(spark.streams.active) == 3)
+            b.wait_until(lambda: len(spark.streams.active) == 3, *jobs)
             write_ping_captures(tmp_path / "upload", 1, NOON)
             write_ping_captures(tmp_path / "upload", 2, NOON + 10 * MINUTE)
             (tmp_path / "upload").rename(captures / "upload")
-            wait_until(stored.exists)
+            b.wait_until(stored.exists, *jobs)
         finally:
             for query in spark.streams.active:
                 query.stop()
