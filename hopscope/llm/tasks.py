@@ -12,8 +12,9 @@ from zipfile import ZipFile
 import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 from pyspark.sql.types import StructType
 
 from hopscope.session import scratch_folder
@@ -66,6 +67,15 @@ def map_batches(
     return rows.mapInArrow(in_bounded_batches, schema)
 
 
+def batched_udf(compute: Callable, kind: pa.DataType) -> Callable[..., Column]:
+    """A function of a few narrow columns, whose values reach Python in Arrow batches."""
+
+    def on_batch(*columns: pa.Array) -> pa.Array:
+        return pa.array(list(map(compute, *(column.to_pylist() for column in columns))), kind)
+
+    return F.arrow_udf(on_batch, from_arrow_type(kind))
+
+
 def table_memory(spark: SparkSession) -> int:
     """The bytes that a table may take which the driver collects and every Python worker holds.
 
