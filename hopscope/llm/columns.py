@@ -35,9 +35,14 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
-def carry(rows: DataFrame, *columns: Column) -> DataFrame:
-    """Select ``columns``, and pack the input into a struct ``row``, where its names can't clash."""
+def carry(rows: DataFrame, *columns: Column, without: str | None = None) -> DataFrame:
+    """Select ``columns``, and pack the input into a struct ``row``, where its names can't clash.
+
+    The column ``without`` keeps its place there, but not its values.
+    """
     whole = F.struct(*(F.col(f"`{name.replace('`', '``')}`") for name in rows.columns))
+    if without:
+        whole = whole.withField(without, F.lit(None).cast("boolean"))
     return rows.select(whole.alias("row"), *columns)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hopscope import defaults
+from hopscope.llm.byte_bpe import decode_ids, encode_texts
 from hopscope.llm.columns import text
 from hopscope.llm.exact_duplicates import find_exact_duplicates
 from hopscope.llm.language_model import train_language_model
@@ -25,6 +26,7 @@ from hopscope.session import scratch_folder
 
 __all__ = [
     "archived_pages",
+    "bpe_round_trip",
     "document_shards",
     "exact_duplicate_groups",
     "language_model_scores",
@@ -152,3 +154,15 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each text, and tell whether enough is left without its source's frequent lines."""
     return assess_quality(read_documents(spark, data_dir)).select("doc_id", *MEASURES, *VERDICTS)
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode each text in byte-level BPE and decode it again, giving a digest of both results."""
+    ranks = vocabulary_file("byte_bpe_50k.tiktoken")
+    encoded = encode_texts(read_documents(spark, data_dir).select("doc_id", "text"), ranks)
+    return decode_ids(encoded, ranks).selectExpr(
+        "doc_id",
+        "bigint(size(token_ids)) as n_tokens",
+        "sha2(array_join(cast(token_ids as array<string>), ' '), 256) as ids_sha256",
+        "sha2(decoded, 256) as decoded_sha256",
+    )

@@ -3,6 +3,7 @@
 import re
 import zlib
 from collections import Counter
+from hashlib import sha256
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -15,6 +16,7 @@ from hopscope.llm import queries, queries_sql
 from hopscope.llm.tokenizing import ID_TYPE, vocabulary_file
 from hopscope.session import write_through
 from tests.llm.corpus import ODD_DOCUMENTS, documents, prose
+from tests.llm.test_byte_bpe import bpe_library
 from tests.support.comparing import assert_same_rows, rows_of, run_sql
 
 STATED = ("archived_pages", "exact_duplicate_groups", "near_duplicate_groups", "quality_verdicts")
@@ -25,6 +27,7 @@ OTHERS = (
     "token_records",
     "document_shards",
     "source_mix",
+    "bpe_round_trip",
 )
 
 
@@ -71,6 +74,15 @@ def test_token_records_have_the_checksums_of_the_library(spark, small_dir, sampl
     assert rows_of(queries.token_records(spark, small_dir)) == expected
 
 
+def test_the_round_trip_has_the_digests_of_the_library_and_of_the_text(spark, small_dir, sample):
+    encode, expected = bpe_library(vocabulary_file("byte_bpe_50k.tiktoken")).encode_ordinary, []
+    for doc_id, text in sample:
+        ids = [str(number) for number in encode(text)]
+        digests = (sha256(content.encode()).hexdigest() for content in (" ".join(ids), text))
+        expected.append((doc_id, len(ids), *digests))
+    assert rows_of(queries.bpe_round_trip(spark, small_dir)) == expected
+
+
 def test_shards_describe_their_documents(spark, small_dir, sample):
     shards = queries.document_shards(spark, small_dir).toArrow()
     expected = [(n, len(text.encode()) + 1, zlib.crc32(text.encode())) for n, text in sample]
