@@ -56,12 +56,12 @@ def mine_hard_negatives(
     if not 0 <= percents[0] < percents[1] <= 100:
         raise ValueError("the percents must ascend between 0 and 100")
     ship_package(embeddings.sparkSession)
-    rows = write_through(_quantised(embeddings, is_anchor, scale))
+    rows = write_through(_quantised(embeddings, is_anchor, scale).withColumn("everyone", F.lit("")))
     anchors = rows.where("is_anchor")
 
     unlimited = f"struct(0L positive_id, 0L positive_score, {-_MAX_SCORE} low, {_MAX_SCORE} high)"
     asking = anchors.withColumn("windows", F.expr(f"array({unlimited})"))
-    best = _search(rows, asking, F.col("label"), "vec_id", positives, block_size)
+    best = _search(rows, asking, "label", "vec_id", positives, block_size)
 
     low, high = (f"cast(score as decimal(19)) * {percent} / 100" for percent in percents)
     window = F.expr(
@@ -70,7 +70,7 @@ def mine_hard_negatives(
     )
     windows = best.groupBy("anchor_id").agg(F.collect_list(window).alias("windows"))
     asking = anchors.join(windows.withColumnRenamed("anchor_id", "vec_id"), "vec_id")
-    return _search(rows, asking, F.lit(""), "label", negatives, block_size).selectExpr(
+    return _search(rows, asking, "everyone", "label", negatives, block_size).selectExpr(
         *("anchor_id", "positive_id", "rank", "vec_id as negative_id"),
         *("positive_score", "score as negative_score"),
     )
@@ -91,14 +91,14 @@ def _quantised(embeddings: DataFrame, is_anchor: Column, scale: int) -> DataFram
 
 
 def _search(
-    rows: DataFrame, anchors: DataFrame, pool: Column, unlike: str, count: int, block_size: int
+    rows: DataFrame, anchors: DataFrame, pool: str, unlike: str, count: int, block_size: int
 ) -> DataFrame:
     """The ranked best ``count`` in each of the ``windows`` of ``anchors``.
 
-    An anchor's candidates are the ``rows`` of its ``pool`` that differ from it in ``unlike``.
+    An anchor's candidates are the ``rows`` that equal it in ``pool`` and differ in ``unlike``.
     """
     blocks = materialize(
-        rows.groupBy(pool.alias("pool"))
+        rows.groupBy(F.col(pool).alias("pool"))
         .agg(
             F.expr(f"int(ceil(count(*) / {block_size})) as row_blocks"),
             F.expr(f"int(ceil(count_if(is_anchor) / {block_size})) as anchor_blocks"),
@@ -109,7 +109,7 @@ def _search(
 
     def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
         return (
-            side.withColumn("pool", pool)
+            side.withColumn("pool", F.col(pool))
             .join(sized_for_join(blocks, pools), "pool")
             .withColumn(own, F.expr(f"int(pmod(xxhash64(vec_id), {own}s))"))
             .withColumn(other, F.expr(f"explode(sequence(0, {other}s - 1))"))
