@@ -1,10 +1,10 @@
-"""Scoring texts by context mixing, backed by a vocabulary that grows with the corpus.
+"""Scoring texts by context mixing, with exact word frequencies beside it for comparison.
 
-Context mixing codes every bit of a text. Its hashed tables grow with the vocabulary, but must fit
-into a worker, and beyond that the rarer words drown in collisions. Each word's probability is
-therefore blended with its exact frequency. That table has no size limit: its common words are
-broadcast, and the others are found by a join, which the common ones then can't crowd. Texts are
-never shuffled.
+Context mixing codes every bit of a text. Its hashed tables grow with the vocabulary up to a given
+size, as each worker holds them, and beyond that the rarer words drown in collisions. The table of
+word counts has no such limit, so blending the two shows what the collisions cost. Its common words
+are broadcast, and the others are found by a join, which the common ones then can't crowd. Texts
+are never shuffled.
 """
 
 import math
@@ -18,10 +18,12 @@ from pyspark.sql import functions as F
 
 from hopscope.llm.columns import text
 from hopscope.llm.context_mixing import ContextModel, Predictors, train_context_model
-from hopscope.llm.tasks import Batches, map_batches, table_memory
+from hopscope.llm.tasks import Batches, map_batches, require_worker_memory
 from hopscope.llm.unigrams import UnigramModel, split_tokens, token_bytes, train_unigram_model
 from hopscope.session import write_through
 
+TABLE_BYTES = 256 << 20
+
 # Sums over a text's tokens, and the tokens that aren't common, each with its bits by mixing.
 _PARTLY_SCORED = pa.schema(
     {
@@ -40,9 +42,9 @@ _PARTLY_SCORED = pa.schema(
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A token gets ``word_share`` of its probability from ``words``, the rest from ``contexts``.
+    """The mixer's ``contexts``, and the frequencies of ``words``.
 
-    With equal shares, a token never costs over a bit more than under the better of the two.
+    In their blend a token gets ``word_share`` of its probability from the latter.
     """
 
     contexts: ContextModel
@@ -54,9 +56,9 @@ class LanguageModel:
             raise ValueError("word_share must lie between 0 and 1")
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Per row, its ``doc_id``, the ``bits`` of its whole text and its ``bits_per_byte``.
+        """Per row, its ``doc_id``, and the ``bits`` and ``bits_per_byte`` of context mixing.
 
-        For comparison, ``mixing_bits_per_byte`` is the rate of context mixing alone, and
+        For comparison, ``blended_bits_per_byte`` is the rate of both models together, and
         ``unigram_score`` the log10 probability by smoothed word frequencies alone. ``n_known`` of
         the ``n_tokens`` occur in the training texts.
 
@@ -70,15 +72,15 @@ class LanguageModel:
         unseen_score = -math.log10(words.total / words.smoothing + words.distinct + 1)
         unseen_bits = -math.log2(1 - self.word_share) if words.total else 0
         gain = F.expr("unigram_gain + coalesce(rare_gain, 0)")
-        bits = n_tokens * unseen_bits + F.expr("mixing_bits - saved_bits - coalesce(rare_saved, 0)")
+        blended = n_tokens * unseen_bits + F.expr("mixing_bits - saved_bits - nvl(rare_saved, 0)")
         return partly.join(self._score_rare(partly), "number", "left").select(
             "doc_id",
             "n_tokens",
             F.expr("n_known + coalesce(n_rare, 0) as n_known"),
             (n_tokens * unseen_score + gain).alias("unigram_score"),
-            bits.alias("bits"),
-            (bits / F.col("n_bytes")).alias("bits_per_byte"),
-            F.expr("mixing_bits / n_bytes as mixing_bits_per_byte"),
+            F.expr("mixing_bits as bits"),
+            F.expr("mixing_bits / n_bytes as bits_per_byte"),
+            (blended / F.col("n_bytes")).alias("blended_bits_per_byte"),
         )
 
     @property
@@ -130,16 +132,19 @@ class LanguageModel:
         )
 
 
-def train_language_model(docs: DataFrame, predictors: Predictors | None = None) -> LanguageModel:
+def train_language_model(
+    docs: DataFrame, predictors: Predictors | None = None, table_bytes: int = TABLE_BYTES
+) -> LanguageModel:
     """Count the words and the contexts of all whole texts of ``docs``.
 
-    By default the predictors are sized for the vocabulary, as far as the cluster's memory allows.
-    Give ``predictors`` to get the same scores on any cluster.
+    Unless ``predictors`` are given, they are sized for the vocabulary, up to ``table_bytes``. The
+    model is the same on every cluster. One whose Python workers are limited to less is refused.
     """
     words = train_unigram_model(docs)
     if predictors is None:
         vocabulary_bytes = words.counts.selectExpr("sum(octet_length(token) + 1)").first()[0] or 0
-        predictors = Predictors().grown_for(vocabulary_bytes, table_memory(docs.sparkSession))
+        predictors = Predictors().grown_for(vocabulary_bytes, table_bytes)
+    require_worker_memory(docs.sparkSession, 4 * predictors.cells, "lower table_bytes")
     return LanguageModel(train_context_model(docs, predictors), words)
 
 

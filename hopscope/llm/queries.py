@@ -11,7 +11,7 @@ from hopscope import defaults
 from hopscope.llm.byte_bpe import decode_ids, encode_texts
 from hopscope.llm.columns import text
 from hopscope.llm.exact_duplicates import find_exact_duplicates
-from hopscope.llm.language_model import train_language_model
+from hopscope.llm.language_model import TABLE_BYTES, train_language_model
 from hopscope.llm.mixing import Source, mix_sources
 from hopscope.llm.near_duplicates import find_near_duplicates
 from hopscope.llm.odd_sketches import Similarity
@@ -54,13 +54,15 @@ def rotating_weights(sources: Sequence[Source]) -> list[int]:
     return list(islice(cycle((1, 2, 3)), len(sources)))
 
 
-def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def language_model_scores(
+    spark: SparkSession, data_dir: str, table_bytes: int = TABLE_BYTES
+) -> DataFrame:
     """Give each text's log10 probability by context mixing, and by word frequencies to compare.
 
     Both models learn from all documents that aren't held out, and score every row.
     """
     docs = read_documents(spark, data_dir)
-    model = train_language_model(docs.where(~is_held_out()))
+    model = train_language_model(docs.where(~is_held_out()), table_bytes=table_bytes)
     return model.score(docs).select(
         "doc_id",
         is_held_out().alias("held_out"),
@@ -70,7 +72,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("unigram_score").alias("base_score"),
         (F.col("bits") * -math.log10(2)).alias("score"),
         "bits_per_byte",
-        "mixing_bits_per_byte",
+        "blended_bits_per_byte",
     )
 
 

@@ -76,25 +76,12 @@ def batched_udf(compute: Callable, kind: pa.DataType) -> Callable[..., Column]:
     return F.arrow_udf(on_batch, from_arrow_type(kind))
 
 
-def table_memory(spark: SparkSession) -> int:
-    """The bytes that a table may take which the driver collects and every Python worker holds.
-
-    That is a third of an executor's memory per core, which leaves room for a packed copy and the
-    batches. It is also at most half of the driver's memory, and within its limit for results.
-    """
-    context = spark.sparkContext
-    settings = context.getConf()
-
-    def size(name: str, default: str) -> int:
-        return context._jsc.sc().conf().getSizeAsMb(name, default) << 20
-
-    driver = size("spark.driver.memory", "1g")
-    heap = driver if context._jsc.isLocal() else size("spark.executor.memory", "1g")
-    executors = max(context._jsc.sc().getExecutorMemoryStatus().size() - 1, 1)
-    cores = int(settings.get("spark.executor.cores") or -(-context.defaultParallelism // executors))
-    worker = (size("spark.executor.pyspark.memory", "0") or heap) // cores
-    results = context._jsc.sc().conf().getSizeAsBytes("spark.driver.maxResultSize", "1g")
-    return min(worker // 3, driver // 2, results or driver)
+def require_worker_memory(spark: SparkSession, needed: int, advice: str) -> None:
+    """Fail at once if the cluster limits each Python worker to less than ``needed`` bytes."""
+    settings = spark.sparkContext._jsc.sc().conf()
+    limit = settings.getSizeAsMb("spark.executor.pyspark.memory", "0") << 20
+    if 0 < (share := limit // settings.getInt("spark.executor.cores", 1)) < needed:
+        raise MemoryError(f"a worker needs {needed >> 20} MB and gets {share >> 20} MB; {advice}")
 
 
 def to_batches(rows: Iterable[tuple], schema: pa.Schema) -> Batches:

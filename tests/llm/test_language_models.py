@@ -3,6 +3,7 @@
 import math
 import zlib
 from collections import Counter
+from dataclasses import replace
 from random import Random
 
 import numpy as np
@@ -13,7 +14,7 @@ from hopscope.llm import context_mixing as mixing
 from hopscope.llm.hashing import GOLDEN
 from hopscope.llm.language_model import LanguageModel, train_language_model
 from hopscope.llm.queries import language_model_scores
-from hopscope.llm.tasks import table_memory
+from hopscope.llm.tasks import require_worker_memory
 from hopscope.llm.unigrams import train_unigram_model
 from tests.llm.corpus import (
     ODD_DOCUMENTS,
@@ -27,6 +28,7 @@ from tests.llm.corpus import (
 from tests.support.comparing import rows_of
 
 SMALL = mixing.Predictors(orders=(1, 3), slot_bits=12)
+UNTRAINED = mixing.Start.untrained(len(SMALL))
 
 
 def tokens(text: str | None) -> list[str]:
@@ -51,7 +53,7 @@ def decisions(text: bytes):
             yield place, (depth, n), [(k, s ^ shift, seen) for k, s in enumerate(slots)], int(bit)
 
 
-def bit_by_bit(training: list[bytes], text: bytes) -> float:
+def bit_by_bit(training: list[bytes], text: bytes, start: mixing.Start) -> float:
     """The model as a coder runs it, which commits to the probability of a 1 before each bit."""
     counts = Counter(
         (node, bit) for known in training for _, _, nodes, bit in decisions(known) for node in nodes
@@ -65,7 +67,7 @@ def bit_by_bit(training: list[bytes], text: bytes) -> float:
         steps = round(np.clip(log_odds, -12, 12) * mixing.SQUASH_STEPS)
         return 1 / (1 + math.exp(-steps / mixing.SQUASH_STEPS))
 
-    weights, bends = np.full((8, 8, len(SMALL)), 1 / len(SMALL)), np.zeros(3)
+    weights, bends = np.moveaxis(start.weights, 0, 2).copy(), start.slopes - UNTRAINED.slopes
     weight_steps, bend_steps, total = np.zeros_like(weights), np.zeros(3), 0.0
     for place, gate, nodes, bit in decisions(text):
         inputs = np.array([stretch(node) for node in nodes])
@@ -82,12 +84,14 @@ def bit_by_bit(training: list[bytes], text: bytes) -> float:
 
 
 def test_context_mixing_equals_a_coder_that_goes_bit_by_bit(spark):
-    training = [prose(seed) for seed in range(8)] + [None, "x" * 600]
+    training = [prose(seed) for seed in range(24)] + [None, "x" * 600]
     texts = [None, " \n", "ONE\ttwo É", prose(1), prose(99, 200), "x" * 254, "y" * 700]
     model = mixing.train_context_model(documents(spark, numbered(*training)), SMALL)
     scored = rows_of(model.score(documents(spark, numbered(*texts))), "doc_id", "n_bytes", "bits")
+    known = [*map(spelled, training)]
+    assert model.start.weights.std() > 0.01
     assert scored == [
-        (n, len(text), pytest.approx(bit_by_bit([*map(spelled, training)], text), abs=0.01))
+        (n, len(text), pytest.approx(bit_by_bit(known, text, model.start), abs=0.01))
         for n, text in enumerate(map(spelled, texts))
     ]
 
@@ -102,7 +106,7 @@ def table() -> np.ndarray:
 def test_the_probabilities_of_all_next_bytes_add_up_to_one(table):
     start = spelled(prose(500, 200))[:700]
     before, *after = mixing.code_lengths(
-        [start, *(start + bytes([n]) for n in range(256))], SMALL, table
+        [start, *(start + bytes([n]) for n in range(256))], SMALL, table, UNTRAINED
     )
     assert sum(2 ** (before - bits) for bits in after) == pytest.approx(1, abs=1e-3)
 
@@ -111,10 +115,21 @@ def test_held_out_prose_beats_junk_and_learning_online_pays(table, monkeypatch):
     held_out = prose(500, 2000)
     junk = "".join(Random(1).sample(held_out, len(held_out)))
     texts = mixing.spell(pa.array([held_out, junk]))
-    adaptive = mixing.code_lengths(texts, SMALL, table)
+    adaptive = mixing.code_lengths(texts, SMALL, table, UNTRAINED)
     assert adaptive[0] < 2 * len(texts[0]) < 0.5 * adaptive[1]
     monkeypatch.setattr(mixing, "MAX_STEP", 0)
-    assert (adaptive < mixing.code_lengths(texts, SMALL, table)).all()
+    assert (adaptive < mixing.code_lengths(texts, SMALL, table, UNTRAINED)).all()
+
+
+def test_the_fitted_start_codes_short_unseen_texts_better(spark):
+    training = documents(spark, numbered(*map(prose, range(300))))
+    unseen = documents(spark, numbered(*(prose(seed, 20) for seed in range(500, 550))))
+    model = mixing.train_context_model(training, SMALL)
+    fitted, even = (
+        each.score(unseen).groupBy().sum("bits").first()[0]
+        for each in (model, replace(model, start=UNTRAINED))
+    )
+    assert fitted < 0.97 * even
 
 
 def test_a_score_depends_on_no_other_scored_document(spark, odd_docs):
@@ -164,7 +179,8 @@ def test_each_word_blends_its_frequency_with_its_coded_spelling(spark, max_commo
         end, coded, blended = 0, 0.0, 0.0
         for token in tokens(text):
             end += len(token.encode()) + 1
-            bits = bit_by_bit([*map(spelled, training)], spelled(text)[:end]) - coded
+            so_far = spelled(text)[:end]
+            bits = bit_by_bit([*map(spelled, training)], so_far, model.contexts.start) - coded
             coded += bits
             if frequency := counts[token] / counts.total():
                 blended -= math.log2(0.25 * frequency + 0.75 * 2**-bits)
@@ -176,22 +192,22 @@ def test_each_word_blends_its_frequency_with_its_coded_spelling(spark, max_commo
     words = train_unigram_model(known, max_common=max_common)
     model = LanguageModel(mixing.train_context_model(known, SMALL), words, word_share=0.25)
     scored = model.score(documents(spark, numbered(*texts)))
-    assert rows_of(scored, "doc_id", "bits", "mixing_bits_per_byte") == [
+    scored = scored.selectExpr("*", "blended_bits_per_byte * bits / bits_per_byte as blended_bits")
+    assert rows_of(scored, "doc_id", "blended_bits", "bits_per_byte") == [
         pytest.approx((n, *by_word(text)), abs=0.005) for n, text in enumerate(texts)
     ]
 
 
-def test_the_model_keeps_learning_words_when_its_hashed_tables_are_full(spark):
+def test_the_blend_keeps_learning_words_when_its_hashed_tables_are_full(spark):
     def texts(count: int):
         words = "transform(sequence(1, 100), n -> left(md5(string(100 * id + n)), 16))"
         return spark.range(count).selectExpr("id as doc_id", f"array_join({words}, ' ') as text")
 
     (scored,) = train_language_model(texts(1000), SMALL).score(texts(1)).collect()
-    assert scored.bits_per_byte < 1.1 < 3.5 < scored.mixing_bits_per_byte
+    assert scored.blended_bits_per_byte < 1.1 < 3.5 < scored.bits_per_byte
 
 
-def test_the_hashed_tables_grow_with_the_corpus(spark, monkeypatch):
-    monkeypatch.setattr("hopscope.llm.language_model.table_memory", lambda spark: 1 << 30)
+def test_the_hashed_tables_grow_with_the_corpus(spark):
     # Made-up words, which share hardly any long context.
     words = "transform(sequence(1, 100), n -> left(md5(string(100 * id + n)), 16))"
     docs = spark.range(0, 300, 1, 1).selectExpr("id doc_id", f"array_join({words}, ' ') text")
@@ -199,15 +215,31 @@ def test_the_hashed_tables_grow_with_the_corpus(spark, monkeypatch):
     small, large = (train_language_model(each).contexts for each in (first, docs))
     assert (small.predictors.slot_bits, large.predictors.slot_bits) == (18, 20)
     crowded = mixing.train_context_model(docs, small.predictors)
-    assert large.score(first).first().bits < 0.9 * crowded.score(first).first().bits
+    even = mixing.Start.untrained(len(large.predictors))
+    roomy, tight = (replace(each, start=even).score(first).first() for each in (large, crowded))
+    assert roomy.bits < 0.9 * tight.bits
 
 
-def test_only_memory_holds_the_tables_back_and_never_silently(spark):
+def test_only_the_budget_holds_the_tables_back_and_never_silently():
     assert mixing.Predictors().grown_for(1 << 23, 1 << 40).slot_bits == 24
     with pytest.warns(UserWarning, match="share their counts"):
         assert 4 * mixing.Predictors().grown_for(1 << 23, 300 << 20).cells == 256 << 20
-    per_core = (4 << 30) // spark.sparkContext.defaultParallelism
-    assert table_memory(spark) == min(per_core // 3, 1 << 30)
+
+
+def test_memory_and_partitions_change_no_score_and_too_little_is_refused(spark):
+    def scores(worker_memory: str, partitions: int) -> list[tuple]:
+        settings.set("spark.executor.pyspark.memory", worker_memory)
+        docs = documents(spark, numbered(*map(prose, range(50))), partitions)
+        return rows_of(train_language_model(docs).score(docs), "doc_id", "bits")
+
+    settings = spark.sparkContext._jsc.sc().conf()
+    try:
+        assert scores("256g", 1) == scores("512g", 2)
+        with pytest.raises(MemoryError, match="needs 64 MB and gets 32 MB; lower table_bytes"):
+            settings.set("spark.executor.pyspark.memory", "32m")
+            require_worker_memory(spark, 4 * mixing.Predictors().cells, "lower table_bytes")
+    finally:
+        settings.remove("spark.executor.pyspark.memory")
 
 
 def test_without_a_vocabulary_the_mixer_alone_decides(odd_docs, no_docs):
