@@ -3,7 +3,8 @@
 1. Documents with equal shingle sets are represented by the one with the smallest id.
 2. Each band bucket is anchored at its smallest id. All buckets of an anchor make up its
    neighbourhood, so every candidate pair meets in one, and no pair ever becomes a row.
-3. A task links a neighbourhood, or one block of a crowded one together with a pivot.
+3. Members whose sketch is near no other's leave. Only the rest get their texts, and a task links
+   a neighbourhood of them, or one block of a crowded one together with a pivot.
 4. In a crowd, those who share too little with the other trees can't link and leave, and the rest
    are linked again around the most typical of them. This clears pages on one template, and masses
    of near copies, in a few linear passes.
@@ -25,7 +26,7 @@ from xxhash import xxh3_128_digest
 
 from hopscope.llm.columns import ROW_KEY, keep_once, row_key, text
 from hopscope.llm.odd_sketches import Similarity
-from hopscope.llm.tasks import Batches, map_batches, raw_bytes
+from hopscope.llm.tasks import Batches, batched_udf, map_batches, raw_bytes
 from hopscope.operators.components import with_component
 from hopscope.operators.skew import as_lookup, attach
 from hopscope.session import write_through
@@ -58,6 +59,8 @@ _LINKS = pa.schema({"a": pa.int64(), "b": pa.int64()})
 
 # A document with this many shingles takes up the room of one more in a block.
 _SHINGLES_PER_PLACE = 2000
+# The sketches of this many blocks take no more of a task than the texts of one.
+_SCREENED_BLOCKS = 4
 # Another pass costs about this many tiles per block, and follows one that left at most this share.
 _TILES_PER_PASS = 8
 _WORTHWHILE_SHARE = 0.75
@@ -91,6 +94,8 @@ def find_near_duplicates(
     representatives = sketches.where("doc_id = node and n_shingles > 0")
 
     members = write_through(_neighbourhoods(representatives, block_size))
+    limit = _SCREENED_BLOCKS * block_size
+    members = write_through(_screened(members, representatives, similarity, limit))
     found = _links(_loaded(members, representatives, docs), similarity)
     links = write_through(reduce(DataFrame.unionByName, found).where("a != b").distinct())
 
@@ -145,6 +150,28 @@ def _neighbourhoods(representatives: DataFrame, block_size: int) -> DataFrame:
     return members.select("anchor", *ROW_KEY, weight.alias("weight")).distinct()
 
 
+def _screened(
+    members: DataFrame, sketches: DataFrame, similarity: Similarity, limit: int
+) -> DataFrame:
+    """The members whose sketch is near another's, and all those of crowds over ``limit``."""
+
+    def with_partner(group: list[bytes]) -> np.ndarray:
+        folded = np.frombuffer(b"".join(group), np.uint8).reshape(len(group), -1)
+        near = similarity.estimate(folded, folded) >= similarity.least_estimate
+        return np.flatnonzero(near.sum(axis=1) > 1)
+
+    crowds = as_lookup(members.groupBy("anchor").count().where(f"count > {limit}"))
+    screened = (
+        members.join(crowds, "anchor", "left_anti")
+        .join(sketches.select(*ROW_KEY, "sketch").distinct(), list(ROW_KEY))
+        .groupBy("anchor")
+        .agg(F.collect_list(F.struct(*ROW_KEY, "weight", "sketch")).alias("group"))
+        .withColumn("places", batched_udf(with_partner, pa.list_(pa.int64()))("group.sketch"))
+        .selectExpr("anchor", "inline(transform(places, place -> group[place]))")
+    )
+    return screened.drop("sketch").unionByName(members.join(crowds, "anchor", "left_semi"))
+
+
 def _loaded(members: DataFrame, sketches: DataFrame, docs: DataFrame) -> DataFrame:
     """Give members their text and sketch, a tree of their own, and in a crowd the ``pivot``.
 

@@ -82,6 +82,18 @@ def test_templates_and_masses_of_near_copies_are_resolved_without_tiles(spark, m
     assert rows_of(found.drop("fingerprint")) == all_pairs(rows, 85)
 
 
+def test_candidates_that_the_sketches_rule_out_never_get_their_texts(spark, monkeypatch):
+    spies = {name: Mock(wraps=getattr(near_duplicates, name)) for name in ("_screened", "_loaded")}
+    for name, spy in spies.items():
+        monkeypatch.setattr(near_duplicates, name, spy)
+    pages = [f"{counting(0, 100)} {counting(1000 * n, 50)}" for n in range(1, 100)]
+    rows = numbered(*pages, f"{pages[7]} more")
+    found = find_near_duplicates(documents(spark, rows), Similarity(0.85))
+    assert rows_of(found.drop("fingerprint")) == all_pairs(rows, 85)
+    candidates, loaded = (set(rows_of(spy.call_args.args[0], "doc_id")) for spy in spies.values())
+    assert len(candidates) > 50 and loaded == {(7,), (99,)}
+
+
 def test_many_texts_under_one_id_are_spread_over_blocks(spark, monkeypatch):
     merge_roots = near_duplicates.merge_roots
 
