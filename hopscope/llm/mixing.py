@@ -65,29 +65,62 @@ class Mix:
 
         The one in which a source's last block ends counts if at least half of it is taken.
         """
-        copies = F.expr("int((2 * taken + size) div greatest(2 * size, 1))")
-        return release(self._taken().select("row", F.explode(F.array_repeat(F.lit(0), copies))))
+        return release(self._copies())
+
+    def in_shards(self) -> DataFrame:
+        """:meth:`documents` as they are trained on: sorted by ``shard``, and by the seed within it.
+
+        Each goes whole to the shard whose quota takes its last word, so every shard has the
+        sources' proportions, and a document's repeats lie an epoch of its source apart.
+        """
+        return release(self._sharded(), ["shard"])
+
+    def in_training_order(self) -> DataFrame:
+        """:meth:`in_shards` with just the documents' own columns."""
+        return release(self._sharded())
+
+    def shares_by_shard(self) -> DataFrame:
+        """:meth:`shares` without the texts, and with the spans that ``shards`` take."""
+        narrow = self._sized.withColumn("row", F.col("row").dropFields("text"))
+        dealt = self._dealt(write_through(narrow)).selectExpr(
+            "*", "aggregate(shards, 0L, (total, span) -> total + span.words) as taken"
+        )
+        return release(dealt, ["size", "source_size", "target", "taken", "shards"])
 
     def spans(self) -> DataFrame:
         """The documents, each time that a ``shard`` takes ``words`` from ``first_word`` on."""
-        overlapping = "n -> edges[n] < least(high, edges[n + 1]) and edges[n + 1] > low"
+        dealt = self._dealt(self._sized).selectExpr("row", "inline(shards)")
+        return release(dealt, ["shard", "first_word", "words"])
+
+    def _dealt(self, sized: DataFrame) -> DataFrame:
+        """Add ``shards``: where the quotas' stretches of the stream meet a document."""
         starts = self._draws.select("source", "draw", "start")
-        placed = _one_after_another(attach(self._sized, starts, ["source", "draw"]))
-        dealt = (
-            self._with_source(placed)
-            .selectExpr("*", "element_at(edges, -1) as drawn")
-            .where("start < drawn")
-            .selectExpr("*", "explode(sequence(start, drawn - 1, source_size)) as low")
-            .selectExpr("*", "least(low + size, drawn) as high")
-            .selectExpr("*", f"explode(filter(sequence(0, size(edges) - 2), {overlapping})) shard")
-            .selectExpr(
-                "row",
-                "shard",
-                "greatest(edges[shard] - low, 0) as first_word",
-                "least(high, edges[shard + 1]) - greatest(low, edges[shard]) as words",
-            )
+        placed = _one_after_another(attach(sized, starts, ["source", "draw"], "left"))
+        spans = """transform(sequence(0, size(edges) - 2), n -> struct(
+            n as shard, greatest(edges[n] - low, 0) as first_word,
+            least(low + size, edges[n + 1]) - greatest(low, edges[n]) as words))"""
+        lows = "if(size = 0, array(), sequence(start, start + epochs * source_size, source_size))"
+        shards = f"flatten(transform({lows}, low -> filter({spans}, span -> span.words > 0)))"
+        return self._with_source(placed).withColumn("shards", F.expr(shards))
+
+    def _copies(self) -> DataFrame:
+        copies = "int((2 * taken + size) div greatest(2 * size, 1))"
+        epochs = f"posexplode(array_repeat(0, {copies})) as (epoch, unused)"
+        return self._taken().selectExpr("row", "source", "draw", epochs)
+
+    def _sharded(self) -> DataFrame:
+        """The copies in order. Each finds its shard among the few draws at which shards begin."""
+        within = "edge -> edge % source_size between start and start + size - 1"
+        borders = (
+            self._with_source(self._draws)
+            .selectExpr("*", f"explode(filter(slice(edges, 2, size(edges) - 2), {within})) edge")
+            .groupBy("source")
+            .agg(F.expr("collect_list(struct(int(edge div source_size) epoch, draw)) as borders"))
         )
-        return release(dealt, ["shard", "first_word", "words"])
+        shard = F.expr("nvl(array_size(filter(borders, at -> at <= struct(epoch, draw))), 0) shard")
+        placed = attach(self._copies(), borders, ["source"], "left")
+        placed = placed.select("row", shard, F.xxhash64("draw", "epoch").alias("place"))
+        return placed.repartitionByRange("shard", "place").sortWithinPartitions("shard", "place")
 
     def _taken(self) -> DataFrame:
         """Add ``taken``. Of the texts, only rows that are repeated right at a cut are sorted."""

@@ -64,6 +64,7 @@ def pack_documents(
     window: int = 2048,
     min_cut: int = 16,
     max_open: int = 8192,
+    in_order: bool = False,
 ) -> DataFrame:
     """Tokenize ``docs`` and pack them into sequences of at most ``window`` ids.
 
@@ -77,6 +78,7 @@ def pack_documents(
     A null or empty text is the ``end_id`` alone, a null id is passed on, and a repeated row is
     packed once more. No rows give no pieces, and other columns are ignored. Partitions are sorted
     first and ties go to the fuller window, so a task that is run again gives the same sequences.
+    Documents that are read from files can be packed ``in_order`` instead, which is as repeatable.
     """
     if window < 1 or min_cut < 1:
         raise ValueError("window and min_cut must be positive")
@@ -95,12 +97,9 @@ def pack_documents(
             windows = SumOfSquares(window).pack(map(itemgetter(1), stream), min_cut, max_open)
             yield from to_batches(_piece_rows(windows, lane << _SEQUENCE_BITS), PIECES)
 
-    ordered = (
-        docs.select(F.col("doc_id").cast("bigint"), text().alias("text"))
-        .sortWithinPartitions("doc_id", "text")
-        .withColumn("lane", F.spark_partition_id())
-    )
-    return map_batches(ordered, pack, PIECES)
+    texts = docs.select(F.col("doc_id").cast("bigint"), text().alias("text"))
+    ordered = texts if in_order else texts.sortWithinPartitions("doc_id", "text")
+    return map_batches(ordered.withColumn("lane", F.spark_partition_id()), pack, PIECES)
 
 
 def to_sequences(pieces: DataFrame, pad_id: int, window: int = 2048) -> DataFrame:

@@ -82,9 +82,10 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return pieces.drop("token_ids")
 
 
-def pack_for_training(docs: DataFrame) -> DataFrame:
+def pack_for_training(docs: DataFrame, in_order: bool = False) -> DataFrame:
     """The pieces of ``docs`` in byte-level BPE, with their ids and a checksum of them."""
-    pieces = pack_documents(docs, vocabulary_file("byte_bpe_50k.json"), end_id=1, window=2048)
+    tokenizer = vocabulary_file("byte_bpe_50k.json")
+    pieces = pack_documents(docs, tokenizer, end_id=1, window=2048, in_order=in_order)
     return pieces.selectExpr(
         *("doc_id", "start", "length", "crc32(token_ids) as ids_crc32", "doc_tokens"),
         *("sequence_id", "offset", "token_ids"),
@@ -147,10 +148,16 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mix the sources by :func:`rotating_weights`, and tell how much of each document is taken."""
+    """Mix the sources by :func:`rotating_weights`, and tell how much of each document is taken.
+
+    ``shard_words`` lists which shards take that, as in ``3:120 9:45``.
+    """
     docs = read_documents(spark, data_dir).select("doc_id", "text", "source")
-    shares = mix_sources(docs, rotating_weights).shares()
-    return shares.select("doc_id", "size", "source_size", "target", "taken")
+    shares = mix_sources(docs, rotating_weights).shares_by_shard()
+    return shares.selectExpr(
+        *("doc_id", "size", "source_size", "target", "taken", "get(shards, 0).shard first_shard"),
+        "array_join(transform(shards, span -> span.shard || ':' || span.words), ' ') shard_words",
+    )
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

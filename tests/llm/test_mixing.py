@@ -114,3 +114,15 @@ def test_texts_are_selected_without_a_shuffle(docs, capsys):
     plan = capsys.readouterr().out
     assert "BroadcastHashJoin" in plan
     assert "partitioning" not in plan
+
+
+def test_each_shard_has_the_sources_shares_and_no_document_twice(docs):
+    mix = mix_sources(docs, WEIGHTS, shards=4, block_words=25)
+    rows = mix.in_shards().collect()
+    assert [row.shard for row in rows] == sorted(row.shard for row in rows)
+    assert [row.doc_id for row in rows] == [row.doc_id for row in mix.in_training_order().collect()]
+    assert sorted((row.doc_id,) for row in rows) == rows_of(mix.documents(), "doc_id")
+    assert len({(row.shard, row.doc_id) for row in rows}) == len(rows)
+    for source, shard, blocks in mix.quotas.collect():
+        own = (row.text for row in rows if (row.source, row.shard) == (source, shard))
+        assert sum(len(words_of(text)) for text in own) == pytest.approx(25 * blocks, abs=105)
