@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences. This file is part of ``hopscope.llm``.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of input
-tables. All but the last give the columns of ``documents``. How a stage treats nulls, repeated rows
-and other odd input is stated by the operator that it calls.
+tables. All but the last give the columns that they got, extra ones and clashing names included.
+How a stage treats nulls, repeated rows and other odd input is stated by the operator that it calls.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +21,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     """Remove each source's frequent lines, and drop short, repetitive and depleted documents.
 
     Null and empty texts go. ``n_chars``, if there is such a column, is set to the new length.
+    All other columns are kept as they are, whatever their names.
     """
     kept = apply_quality_rules(docs)
     if "n_chars" not in docs.columns:
@@ -29,23 +30,32 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of texts that differ only in white space, and a repeated row once."""
+    """Keep the smallest id of texts that differ only in white space, and a repeated row once.
+
+    Null and empty texts are equal. All columns are kept as they are, whatever their names.
+    """
     return drop_exact_duplicates(docs)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near copies. Texts without words all stay."""
+    """Keep the smallest id of each group of near copies.
+
+    Texts without words all stay. All columns are kept as they are, whatever their names.
+    """
     return drop_near_duplicates(docs, Similarity(threshold=0.8, shingle_words=5))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to their weights: a document is left out, or given up to three times."""
-    return mix_sources(docs, rotating_weights).documents()
+    """Bring the sources to their weights: a document is left out, or given up to three times.
+
+    The rows come shard by shard, in seeded order, with all their columns as they are.
+    """
+    return mix_sources(docs, rotating_weights).in_training_order()
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row, repeats included, and pack the ids into sequences of 2048."""
-    return pack_for_training(docs)
+    """Tokenize every row, repeats included, and pack the ids in that order, 2048 at a time."""
+    return pack_for_training(docs, in_order=True)
 
 
 STAGES = [
