@@ -25,7 +25,7 @@ from hopscope.operators.pings import (
     split_radio_hops,
     to_hops,
 )
-from hopscope.path import CORRECTION, HOP_COLUMNS, PING, TIMES
+from hopscope.path import CORRECTION, HOP_COLUMNS, PATH_PROBES, PING, TIMES
 from hopscope.plans.captures import captured_sightings
 from hopscope.session import materialize
 from hopscope.sources.readers import read_files, read_parquet, read_probe_tables, read_table
@@ -140,7 +140,9 @@ def capture_to_segments(
 
     Of repeated reports the earliest captured is used, so the order of uploads doesn't matter.
     """
-    files = on_path(read_files(spark, data_dir, CAPTURE_FILES, capture_dir)).drop("ingest_ts")
+    files = read_files(spark, data_dir, CAPTURE_FILES, capture_dir).drop("ingest_ts")
+    # A capture whose path names no probe must get as far as its complaint.
+    files = files.where(files.probe.isNull() | files.probe.isin(*PATH_PROBES))
     sightings = captured_sightings(files, read_table(spark, data_dir, NETWORK_NODES), zone)
     pings = complete_pings(sightings, read_table(spark, data_dir, TOPOLOGY))
     return store_segments(pings, data_dir, store_dir, zone).select(*PING, *TIMES, *CORRECTION)

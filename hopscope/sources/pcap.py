@@ -17,7 +17,7 @@ from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSystem, FileType
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
@@ -86,6 +86,15 @@ def describing(files: DataFrame) -> list[str]:
     return [name for name in files.columns if name not in _SOURCE]
 
 
+def can_stream(folder_uri: str) -> bool:
+    """Whether tasks can open a folder's files themselves, which takes PyArrow to reach it."""
+    try:
+        system, path = _locate(folder_uri)
+        return system.get_file_info(path).type != FileType.NotFound
+    except (OSError, pa.ArrowException):
+        return False
+
+
 class _Walk:
     """The frames of one file. Once they are read, it knows the file's ``status``."""
 
@@ -100,8 +109,7 @@ class _Walk:
             content = self._source["content"] or b""
             yield io.BytesIO(content), len(content)
             return
-        uri = re.sub("^s3[an]:", "s3:", quote(self._source["uri"], safe="%/:@"))
-        system, path = FileSystem.from_uri(uri)
+        system, path = _locate(self._source["uri"])
         with system.open_input_file(path) as file:
             yield io.BufferedReader(file, _BUFFER_BYTES), file.size()
 
@@ -119,6 +127,10 @@ class _Walk:
                 self.status = str(broken)
 
 
+def _locate(uri: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", quote(uri, safe="%/:@")))
+
+
 def _schema(files: DataFrame, added: str) -> str:
     return f"{ddl(dict(files.select(describing(files)).dtypes))}, {added}"
 

@@ -18,6 +18,7 @@ from hopscope.operators.skew import sized_for_join
 from hopscope.path import PING
 from hopscope.session import materialize, preferring
 from hopscope.sources.files import Folder
+from hopscope.sources.pcap import can_stream
 from hopscope.sources.store import Store, Table, empty_rows, file_settings
 from hopscope.sources.tables import (
     DIRECTIONAL_SEGMENTS,
@@ -34,9 +35,6 @@ _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content
 _MODIFIED = "_metadata.file_modification_time"
 _AGE_RANGES = 64
 
-# The file systems that tasks can stream from. On any other, Spark reads each file whole.
-_STREAMABLE = ("file:", "hdfs:", "viewfs:", "s3:", "s3a:", "s3n:", "gs:")
-
 
 def read_parquet(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
     """A Parquet file or folder with the declared schema. A missing one counts as empty."""
@@ -97,10 +95,11 @@ def read_other_files(
     others = materialize(listed.select(*origin).join(known, "file", "left_anti"))
 
     count, oldest, newest = others.selectExpr("count(*)", *_extremes("file_modified")).first()
-    width = (newest - oldest) // _AGE_RANGES + 1 if count else 1
-    slots = others.groupBy(floor_div(F.unix_micros("file_modified"), width))
-    ranges = slots.agg(*map(F.expr, _extremes("file_modified"))).collect()
-    tests = (f"unix_micros(file_modified) between {low} and {high}" for _, low, high in ranges)
+    ranges = [(oldest, newest)] if count else []
+    if oldest != newest:
+        slot = floor_div(F.unix_micros("file_modified"), (newest - oldest) // _AGE_RANGES + 1)
+        ranges = others.groupBy(slot).agg(*map(F.expr, _extremes("file_modified"))).collect()
+    tests = (f"unix_micros(file_modified) between {low} and {high}" for *_, low, high in ranges)
     recent = rows.select("*", *origin).where(" or ".join(tests) or "false")
     return recent.join(sized_for_join(others.select("file"), count), "file", "left_semi")
 
@@ -195,9 +194,9 @@ def read_folder(
     column is a hash of the path, and times and dates follow from the modification time. Any other
     column must be in the path or ``assumed``, or the job fails and names the file.
 
-    Capture files aren't read here. They come with their ``uri`` and ``length`` instead, and with
-    that complaint in ``misplaced``, as a stray file that is no capture needs no place. Files of no
-    bytes give a row only ``with_empty``.
+    Capture files come with their ``uri`` and ``length``, and without content if tasks can stream
+    them. Their complaint waits in ``misplaced``, as a stray file that is no capture needs no place.
+    Files of no bytes give a row only ``with_empty``.
     """
     listed = spark.read.format("binaryFile").load(str(folder), recursiveFileLookup=True)
     files = _with_uri(listed)
@@ -310,6 +309,6 @@ def _as_table(
             complaints.append(F.when(named.isNull(), complaint))
     if "content" in spec.columns:
         columns |= {"uri": files.uri, "length": files.length, "misplaced": F.coalesce(*complaints)}
-        if folder.uri.startswith(_STREAMABLE):
+        if can_stream(folder.uri):
             del columns["content"]
     return files.select(*(column.alias(name) for name, column in columns.items()))

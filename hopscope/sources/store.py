@@ -296,7 +296,7 @@ class Table:
         return measures(key[0] if key else None, whole_key, time)
 
     def _receipt(self, batch: Batch) -> str:
-        return f"_receipts/{self.spec.name}/{_name(batch)}"
+        return f"_receipts/{self.spec.name}/{batch.job}/{batch.number // 1000}/{batch.number}"
 
     def _partition(self, folder: str) -> Partition:
         pairs = (part.split("=", 1) for part in folder.split("/")[1:])

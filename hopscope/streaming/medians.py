@@ -57,7 +57,8 @@ class RunningMedians:
 
     def _version(self, writes: Sequence[Write]) -> str:
         names = [*(write.folder for write in writes), *self._samples.retirements()]
-        return f"{hashlib.sha256(json.dumps(sorted(names)).encode()).hexdigest()}.json"
+        digest = hashlib.sha256(json.dumps(sorted(names)).encode()).hexdigest()
+        return f"versions/{digest[:2]}/{digest}.json"
 
     def _change_by(self, batch: Batch) -> DataFrame:
         """The samples around a batch's, counted with it, less the same counted without it."""

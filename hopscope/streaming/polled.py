@@ -103,7 +103,8 @@ def stream_dashboard_refresh(
         ends = F.explode(F.array(first_ns, first_ns + nanoseconds(bucket) - 1))
         touched = new.select(first_ns.alias("bucket_ns"), ends.alias("start_ns"))
         around = pings.read_matching(touched, "start_ns", each=["bucket_ns"])
-        updates.append(reports.bucket_updates(around, new, bucket), batch)
+        described = reports.bucket_updates(around, new, bucket)
+        updates.append_new(described, ["refresh_ts", "bucket", "hop"], batch)
 
     PollJob(
         store,

@@ -8,6 +8,7 @@ once, and read from there while they can matter.
 import json
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -82,18 +83,20 @@ class PollJob(StreamJob):
 
     def catch_up(self, data_dir: str) -> None:
         """Work off the backlog. Under ``max_files``, polls wait as long as its files overlap."""
-        spark, lag_ns = self.store.spark, 0
-        last = self._last_turn()
+        last, closing = self._last_turn(), self.close and self.every is None
         if last.number and last.micro_batch is None and not self._waiting.holds(last.batch):
             self._hold(last)
         if self.max_files or self.checkpoint.is_interrupted():
-            lag_ns = overlap_ns(on_path(self.checkpoint.backlog(data_dir, ICMP_OBSERVATIONS))) or 0
-        arriving = on_path(stream_table(spark, data_dir, ICMP_OBSERVATIONS, self.max_files))
-        replace(self, every=None).run(arriving, lambda rows, batch: self._take(rows, batch, lag_ns))
+            backlog = on_path(self.checkpoint.backlog(data_dir, ICMP_OBSERVATIONS))
+            take = partial(self._take, lag_ns=overlap_ns(backlog) or 0)
+        else:
+            # There is only one micro-batch, so it can close as well.
+            take = partial(self._take, closing=closing)
+        arriving = stream_table(self.store.spark, data_dir, ICMP_OBSERVATIONS, self.max_files)
+        replace(self, every=None).run(on_path(arriving), take)
 
-        last, closing = self._last_turn(), self.close and self.every is None
-        reach_ns = last.newest_ns + closing * nanoseconds(self.schedule.interval)
-        turn = self._after(last, reach_ns, closing=closing)
+        last = self._last_turn()
+        turn = self._after(last, last.newest_ns, closing=closing)
         if last.number and not last.closing and (closing or turn.until_ns > turn.since_ns):
             self._hold(turn)
 
@@ -116,16 +119,16 @@ class PollJob(StreamJob):
                 return _Turn(*json.loads(self._turns.read_text(name)))
         return _Turn(f"{self.name}-{Batch.single().job}")
 
-    def _after(self, last: _Turn, reach_ns: int, **fields) -> _Turn:
+    def _after(self, last: _Turn, newest_ns: int, lag_ns: int = 0, closing: bool = False) -> _Turn:
+        reach_ns = newest_ns + (nanoseconds(self.schedule.interval) if closing else -lag_ns)
         until_ns = max(self.schedule.poll_by(reach_ns), last.until_ns)
-        turn = _Turn(last.job, last.number + 1, last.until_ns, until_ns, last.newest_ns)
-        return turn._replace(**fields)
+        return _Turn(last.job, last.number + 1, last.until_ns, until_ns, newest_ns, None, closing)
 
-    def _take(self, sightings: DataFrame, batch: Batch, lag_ns: int = 0) -> None:
+    def _take(self, sightings: DataFrame, batch: Batch, **options) -> None:
         if (turn := self._last_turn()).micro_batch != batch.number:
             (arrival_ns,) = sightings.agg(to_ns(F.max("ingest_ts"))).first()
-            newest = max(arrival_ns or 0, turn.newest_ns, turn.until_ns)
-            turn = self._after(turn, newest - lag_ns, newest_ns=newest, micro_batch=batch.number)
+            newest_ns = max(arrival_ns or 0, turn.newest_ns, turn.until_ns)
+            turn = self._after(turn, newest_ns, **options)._replace(micro_batch=batch.number)
         self._hold(turn, sightings)
 
     def _hold(self, turn: _Turn, sightings: DataFrame | None = None) -> None:

@@ -131,7 +131,7 @@ def test_no_corruption_raises_or_changes_earlier_frames(place, junk, replaced):
 @pytest.mark.parametrize("streamed", [True, False], ids=["streamed", "read by Spark"])
 def test_a_folder_may_mix_both_formats(spark, data_dir, store_dir, tmp_path, monkeypatch, streamed):
     if not streamed:
-        monkeypatch.setattr("hopscope.sources.readers._STREAMABLE", ())
+        monkeypatch.setattr("hopscope.sources.readers.can_stream", lambda uri: False)
     folder = tmp_path / "new é% uploads/run_id=7/device_id=3/probe=ue"
     b.write_file(folder / "file_id=1/named as classic.pcap", TWO_SECTIONS)
     b.write_file(folder / "file_id=2/named as new.pcapng", c.pcap([(NOON, REQUEST)]))
