@@ -14,6 +14,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
 
 from hopscope.llm.bpe_tree import Memo, TreeCodec
 from hopscope.llm.columns import carry, release, text
@@ -22,10 +23,17 @@ from hopscope.llm.tasks import Batches, map_batches
 # The pattern that cuts a text into the pieces of the GPT-2 family of vocabularies.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+_TOKEN_IDS = StructField("token_ids", ArrayType(IntegerType()))
+_DECODED = StructField("decoded", BinaryType())
 
-def encode_texts(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
+
+def encode_texts(
+    docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN, *, decode: bool = False
+) -> DataFrame:
     """Replace ``text`` by the array of its ``token_ids``, encoding each match of ``pattern`` alone.
 
+    ``decode`` also applies :func:`decode_ids`, in the same worker rather than in a second one.
+
     The strings of special tokens are ordinary text. A null or empty text has no ids, and a text or
     word of any length is encoded whole. Of equal merges the leftmost goes first. Null ids and
     repeated rows are passed on, and no rows give no rows. Other columns are kept, but for a
@@ -40,11 +48,13 @@ def encode_texts(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN)
             packed = [b"".join(map(ids_of, split(each))) for each in batch["text"].to_pylist()]
             offsets = np.cumsum([0, *map(len, packed)]) // 4
             ids = pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))
-            yield pa.record_batch({"row": batch["row"], "token_ids": ids})
+            encoded = pa.record_batch({"row": batch["row"], "token_ids": ids})
+            yield _with_decoded(ranks_path, encoded) if decode else encoded
 
     carried = carry(docs, text().alias("text"), without="text")
-    encoded = carried.select("row", F.lit(None).cast("array<int>").alias("token_ids")).schema
-    return release(map_batches(carried, encode, encoded), ["token_ids"]).drop("text")
+    added = [_TOKEN_IDS, _DECODED] if decode else [_TOKEN_IDS]
+    result = map_batches(carried, encode, StructType([carried.schema["row"], *added]))
+    return release(result, [column.name for column in added]).drop("text")
 
 
 def decode_ids(rows: DataFrame, ranks_path: str) -> DataFrame:
@@ -56,17 +66,11 @@ def decode_ids(rows: DataFrame, ranks_path: str) -> DataFrame:
     """
 
     def decode(batches: Batches) -> Batches:
-        codec = load_codec(ranks_path)
-        for batch in batches:
-            lists = batch["token_ids"]
-            ids, offsets = lists.values.fill_null(-1).to_numpy(), lists.offsets.to_pylist()
-            spans = zip(offsets, offsets[1:], lists.is_valid().to_pylist())
-            texts = [codec.decode(ids[start:end]) if given else None for start, end, given in spans]
-            yield batch.append_column("decoded", pa.array(texts, pa.binary()))
+        return (_with_decoded(ranks_path, batch) for batch in batches)
 
     carried = carry(rows, F.col("token_ids"), without="token_ids")
-    decoded = carried.withColumn("decoded", F.lit(None).cast("binary")).schema
-    return release(map_batches(carried, decode, decoded), ["token_ids", "decoded"])
+    result = map_batches(carried, decode, StructType([*carried.schema, _DECODED]))
+    return release(result, ["token_ids", "decoded"])
 
 
 @lru_cache(maxsize=1)
@@ -81,3 +85,11 @@ def _packed_pieces(ranks_path: str) -> Memo:
     """A worker's ids of pieces as 32-bit integers, which it keeps from task to task."""
     encode = load_codec(ranks_path).encode
     return Memo(lambda piece: array("i", encode(piece.encode())).tobytes())
+
+
+def _with_decoded(ranks_path: str, batch: pa.RecordBatch) -> pa.RecordBatch:
+    codec, lists = load_codec(ranks_path), batch["token_ids"]
+    ids, offsets = lists.values.fill_null(-1).to_numpy(), lists.offsets.to_pylist()
+    spans = zip(offsets, offsets[1:], lists.is_valid().to_pylist())
+    texts = [codec.decode(ids[start:end]) if is_given else None for start, end, is_given in spans]
+    return batch.append_column("decoded", pa.array(texts, pa.binary()))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hopscope import defaults
-from hopscope.llm.byte_bpe import decode_ids, encode_texts
+from hopscope.llm.byte_bpe import encode_texts
 from hopscope.llm.columns import text
 from hopscope.llm.exact_duplicates import find_exact_duplicates
 from hopscope.llm.language_model import TABLE_BYTES, train_language_model
@@ -167,9 +167,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each text in byte-level BPE and decode it again, giving a digest of both results."""
-    ranks = vocabulary_file("byte_bpe_50k.tiktoken")
-    encoded = encode_texts(read_documents(spark, data_dir).select("doc_id", "text"), ranks)
-    return decode_ids(encoded, ranks).selectExpr(
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    return encode_texts(docs, vocabulary_file("byte_bpe_50k.tiktoken"), decode=True).selectExpr(
         "doc_id",
         "bigint(size(token_ids)) as n_tokens",
         "sha2(array_join(cast(token_ids as array<string>), ' '), 256) as ids_sha256",
