@@ -13,6 +13,7 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,10 +21,12 @@ from pyspark.sql import functions as F
 from hopscope import defaults
 from hopscope.functions.times import NS_PER_US, nanoseconds, on_time
 from hopscope.operators.pings import diagnoses, for_tallying, on_path, tallies
+from hopscope.operators.skew import attach
 from hopscope.path import PING
+from hopscope.session import materialize
 from hopscope.sources.files import Folder
-from hopscope.sources.readers import newest_ns, read_table, stream_parquet, stream_table
-from hopscope.sources.store import Batch
+from hopscope.sources.readers import newest_ns, read_near, read_table, stream_parquet, stream_table
+from hopscope.sources.store import Batch, empty_rows
 from hopscope.sources.tables import ICMP_OBSERVATIONS, OVERTAKEN_SIGHTINGS, TOPOLOGY, TableSpec
 from hopscope.streaming.checkpoints import overlap_ns
 from hopscope.streaming.runner import StreamJob
@@ -86,7 +89,8 @@ class PingJob(StreamJob):
 
     A micro-batch takes whole writes of a store. Only a backlog is cut into ``max_files`` at a time,
     and the watermark then trails by as much as its files overlap, so the limit changes no ping. An
-    on-time sighting that comes when the watermark has passed goes to ``overtaken_sightings``.
+    on-time sighting that comes when the watermark has passed goes to ``overtaken_sightings``, and
+    its ping is assembled anew from the table.
     """
 
     max_files: int | None = None
@@ -119,8 +123,7 @@ class PingJob(StreamJob):
             return on_path(admit(sightings)).where(on_time(self.timing.lateness))
 
         def run(job: PingJob, max_files: int | None = None) -> None:
-            sightings = usable(stream_table(spark, data_dir, ICMP_OBSERVATIONS, max_files))
-            job._run_sessions(sightings, read_table(spark, data_dir, TOPOLOGY), choose, write)
+            job._run_sessions(data_dir, max_files, usable, choose, write)
 
         # A close that was stopped has sent its heartbeat, so it is finished before all else.
         begun = f"begun-{lead_ns}"
@@ -159,32 +162,43 @@ class PingJob(StreamJob):
 
     def _run_sessions(
         self,
-        sightings: DataFrame,
-        topology: DataFrame,
+        data_dir: str,
+        max_files: int | None,
+        usable: Callable[[DataFrame], DataFrame],
         choose: Callable[[DataFrame], DataFrame],
         write: Callable[[DataFrame, Batch], None],
     ) -> None:
         """Spark only counts the rows that it drops, so the sightings also go past the window."""
-        heartbeats = stream_parquet(self.store.spark, self.folder, _HEARTBEATS)
-        lead_ns = self.lead_ns()
-        pings = choose(closed_pings(sightings, heartbeats, topology, self.timing, lead_ns))
-        passing = sightings.select(F.struct(*sightings.columns).alias("sighting"))
-        is_ping = F.col("sighting").isNull()
+        spark, lead_ns, is_ping = self.store.spark, self.lead_ns(), F.col("sighting").isNull()
+        sightings = usable(stream_table(spark, data_dir, ICMP_OBSERVATIONS, max_files))
+        topology = read_table(spark, data_dir, TOPOLOGY)
+        assemble = partial(closed_pings, topology=topology, timing=self.timing, lead_ns=lead_ns)
+
+        def last_dropped_ns(number: int) -> int:
+            return self.checkpoint.watermark_us(number - 1) - lead_ns - nanoseconds(self.timing.gap)
 
         def is_ping_or_overtaken(number: int) -> Column:
-            window_end = F.col("sighting.epoch_ns") + lead_ns + nanoseconds(self.timing.gap)
-            return is_ping | (window_end <= self.checkpoint.watermark_us(number - 1))
+            return is_ping | (F.col("sighting.epoch_ns") <= last_dropped_ns(number))
+
+        def reassembled(overtaken: DataFrame, number: int) -> DataFrame:
+            stored = usable(read_near(spark, data_dir, ICMP_OBSERVATIONS, overtaken, "run_id"))
+            stored = attach(stored, overtaken.select(*PING).distinct(), PING, "left_semi")
+            pings = assemble(stored, empty_rows(spark, _HEARTBEATS.columns))
+            return choose(pings.where(F.col("last_ns") <= last_dropped_ns(number)))
 
         def write_both(rows: DataFrame, batch: Batch) -> None:
-            finished, total = rows.agg(F.count_if(is_ping), F.count("*")).first()
-            if count := total - finished:
-                overtaken = rows.where(~is_ping).select("sighting.*", F.lit(self.name).alias("job"))
-                self.store.table(OVERTAKEN_SIGHTINGS).append(overtaken, batch)
+            finished = rows.where(is_ping).drop("sighting")
+            overtaken = rows.where(~is_ping).select("sighting.*", F.lit(self.name).alias("job"))
+            if count := overtaken.count():
                 _log.warning("%d sightings came out of order; see overtaken_sightings", count)
-            if finished:
-                write(rows.where(is_ping).drop("sighting"), batch)
+                self.store.table(OVERTAKEN_SIGHTINGS).append(overtaken, batch)
+                finished = materialize(finished.unionByName(reassembled(overtaken, batch.number)))
+            if not (count and finished.isEmpty()):
+                write(finished, batch)
 
-        both = pings.unionByName(passing, allowMissingColumns=True)
+        closed = choose(assemble(sightings, stream_parquet(spark, self.folder, _HEARTBEATS)))
+        passing = sightings.select(F.struct(*sightings.columns).alias("sighting"))
+        both = closed.unionByName(passing, allowMissingColumns=True)
         self.run(both, write_both, stateful=True, wanted=is_ping_or_overtaken)
 
     def _closes(self) -> Folder:

@@ -75,3 +75,13 @@ def large_scale_plans(spark):
     }
     with preferring(spark, settings):
         yield
+
+
+@pytest.fixture
+def few_partitions(spark):
+    """Spare each of a stream's many tiny batches most of its state stores and tasks."""
+    setting = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, "2")
+    yield
+    spark.conf.set(setting, usual)

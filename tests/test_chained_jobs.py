@@ -23,6 +23,8 @@ from tests.support.building import DAY, MINUTE, NOON, packet, ping, write_table
 from tests.support.captures import write_ping_captures
 from tests.support.comparing import assert_same_rows, rows_of
 
+pytestmark = pytest.mark.usefixtures("few_partitions")
+
 
 def store_sightings(spark, store_dir: str, *writes: list[dict]) -> None:
     table = Store(spark, store_dir).table(ICMP_OBSERVATIONS)
@@ -136,10 +138,18 @@ def test_every_on_time_sighting_ends_up_in_a_table(spark, data_dir, store_dir, c
     deliver([], close=True)
     overtaken = read_table(spark, store_dir, OVERTAKEN_SIGHTINGS).groupBy("job", "sequence").count()
     assert rows_of(overtaken) == [("rejects", "at", 1), ("rejects", "old", 8)]
-    assert rows_of(read_table(spark, store_dir, REJECTS), "sequence") == [("after",), ("first",)]
+    rejected = rows_of(read_table(spark, store_dir, REJECTS), "sequence")
+    assert rejected == [("after",), ("at",), ("first",)]
     assert "9 sightings came out of order" in caplog.text
 
 
+def test_a_probe_that_is_loaded_after_the_stream_has_run_completes_its_pings(spark, data_dir):
+    store_sightings(spark, data_dir, ping("a", without=[3, 4]) + ping("b", NOON + DAY))
+    assert rows_of(live.stream_segments(spark, data_dir, data_dir), "sequence") == [("b",)]
+    store_sightings(spark, data_dir, ping("a")[3:5])
+    assert rows_of(live.stream_segments(spark, data_dir, data_dir), "sequence") == [("a",), ("b",)]
+
+
 def test_each_stage_of_a_handover_keeps_what_the_earlier_ones_stored(spark, data_dir, tmp_path):
     first, second, third = (NOON + days * DAY for days in (-10, 0, 10))
     spoiler = b.sighting("spoilt", b.STRAY_LINK, b.ns_at("2024-10-15"), delay_ns=0)

@@ -26,6 +26,8 @@ from tests.support.building import MINUTE, NOON, SECOND, ping, sighting, write_t
 from tests.support.captures import write_ping_captures
 from tests.support.comparing import assert_same_rows, rows_of, run_sql
 
+pytestmark = pytest.mark.usefixtures("few_partitions")
+
 
 def in_arrival_order(rows: list[dict], files: int) -> list[list[dict]]:
     """Deal rows into files by arrival, keeping those that arrive together in one file."""
@@ -117,11 +119,12 @@ def test_a_closed_stream_takes_every_later_ping_and_repeats_none(spark, data_dir
     assert rows_of(stored, "start_ns") == [(start,) for start in starts]
 
 
-def test_pings_that_come_out_of_order_are_reported(spark, data_dir, store_dir, caplog):
+def test_pings_that_come_out_of_order_are_reported_and_stored(spark, data_dir, store_dir, caplog):
     for start in (NOON, NOON - 10 * MINUTE):
         write_table(data_dir, ICMP_OBSERVATIONS, ping("a", start))
-        live.stream_segments(spark, data_dir, store_dir, close=False)
+        stored = live.stream_segments(spark, data_dir, store_dir, close=False)
     assert "8 sightings came out of order" in caplog.text
+    assert rows_of(stored, "start_ns") == [(NOON - 10 * MINUTE,)]
 
 
 def test_a_bucket_waits_for_a_straggler_and_is_stored_once(spark, data_dir, store_dir, caplog):
