@@ -1,4 +1,4 @@
-"""Expiring stored rows, and the figures that vouch for a copy or a cleanup."""
+"""Merging, expiring and purging stored rows, and the figures that vouch for a copy or a cleanup."""
 
 from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import UTC, date, datetime
@@ -17,6 +17,22 @@ from hopscope.sources.store import Partition, Table, Write, shelf_of, shelf_suff
 _SUCCESSOR = ".next-"
 
 
+def upsert(table: Table, rows: DataFrame) -> None:
+    """Append to a table with a key, and rewrite the dates of ``rows`` without superseded rows.
+
+    The old files leave only afterwards. Until then they lose to the new ones when read.
+    """
+    rows, leaving = table.spec.conform(rows), []
+    if table.exists():
+        rows = materialize(rows)
+        dates = {row.event_date for row in rows.select("event_date").distinct().collect()}
+        leaving = _covering(table.folders(), lambda partition: partition.event_date in dates)
+        touched = F.coalesce(F.col("event_date").isin(dates - {None}), F.lit(None in dates))
+        rows = rows.unionByName(table.scan().where(touched), allowMissingColumns=True)
+    table.append(table.current(rows))
+    table.retire(leaving)
+
+
 def expire(table: Table, cutoff: datetime) -> None:
     """Take the rows that are older than ``cutoff`` out of a stored table.
 
@@ -137,11 +153,11 @@ def count_around(
 
 
 def _covering(folders: Mapping[str, Partition], chosen: Callable[[Partition], bool]) -> set[str]:
-    """The fewest paths within a table that hold the ``chosen`` folders and no other."""
+    """The fewest paths that hold just the ``chosen`` folders. None is a shelf, which can grow."""
 
     def from_the_top(folder: str) -> list[str]:
         names = folder.split("/")
-        return ["/".join(names[:depth]) for depth in range(2, len(names) + 1)]
+        return ["/".join(names[:depth]) for depth in range(3, len(names) + 1)]
 
     leaving = {name for name, part in folders.items() if chosen(part)}
     staying = {path for name in folders.keys() - leaving for path in from_the_top(name)}

@@ -14,6 +14,7 @@ from hopscope.operators.labels import with_site
 from hopscope.operators.level_shifts import level_pieces
 from hopscope.operators.quantiles import exact_median
 from hopscope.operators.reports import in_ms
+from hopscope.operators.upkeep import upsert
 from hopscope.path import CORRECTED_NETWORK_HOPS, PING
 from hopscope.session import materialize
 from hopscope.sources.readers import read_history, read_table
@@ -93,7 +94,7 @@ def monthly_rtt_rollup(
     stored = Store(spark, store_dir).table(DAILY_RTT)
     daily = sketches.daily_rtt_summaries(round_trips(read_history(spark, data_dir)))
     month_ts = F.expr("timestamp_seconds(unix_date(trunc(day, 'month')) * 86400L)")
-    stored.upsert(daily.withColumn("month_ts", month_ts))
+    upsert(stored, daily.withColumn("month_ts", month_ts))
     return sketches.monthly_rtt_percentiles(stored.read(), (50, 95, 99))
 
 

@@ -18,6 +18,7 @@ from hopscope.operators.clock import (
     median_offsets,
 )
 from hopscope.operators.filters import in_range
+from hopscope.operators.upkeep import upsert
 from hopscope.session import materialize
 from hopscope.sources.logs import parse_chrony, parse_clock_logs, parse_w32tm
 from hopscope.sources.readers import read_files, read_table, seeded_table
@@ -82,7 +83,7 @@ def offset_upsert(
             *SAMPLE_KEY, "if(was_stored, 'updated', 'inserted') as outcome"
         )
     )
-    stored.upsert(samples)
+    upsert(stored, samples)
     return (
         stored.read()
         .join(outcomes, list(SAMPLE_KEY), "left")
@@ -113,5 +114,5 @@ def clock_drift_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _merged(store: Store, samples: DataFrame) -> DataFrame:
     stored = store.table(CLOCK_OFFSETS)
-    stored.upsert(samples)
+    upsert(stored, samples)
     return stored.read()

@@ -112,8 +112,8 @@ def segments_incremental(
 
         undecided = in_play.withColumn("poll", F.lit(poll.number))
         if earlier := [table for table in (segments, rejects) if table.exists()]:
-            for table in earlier:
-                undecided = undecided.join(table.read_matching(in_play, *PING), [*PING], "anti")
+            for held in side_by_side(spark, lambda one: one.read_matching(in_play, *PING), earlier):
+                undecided = undecided.join(held, [*PING], "anti")
             undecided = materialize(undecided)
         decided = {
             segments: with_start_text(correct(hops_if_complete(undecided)), zone),

@@ -18,6 +18,7 @@ MAX_SPANS = 1000
 _SEEDS = range(3)
 _MARKS = struct.Struct(f"<{2 * len(_SEEDS)}q")
 _ANY_MARK = -1
+_UNKNOWN = "bigint(null)"
 
 
 class Span(NamedTuple):
@@ -60,29 +61,31 @@ class Span(NamedTuple):
         )
 
 
-def measures(id_: Column | None, key: Sequence[Column], time: Column | None) -> list[Column]:
-    """The aggregates that give a :class:`Span` and its ``rows``. What isn't given stays open."""
-    unknown = F.lit(None).cast("bigint")
-    number = unknown if id_ is None else id_
-    micros = unknown if time is None else F.unix_micros(time)
-    hashed = ([] if id_ is None else [id_], key)
+def measures(id_: str | None, key: Sequence[str], micros: str | None) -> list[Column]:
+    """The aggregates that give a :class:`Span` and its ``rows``, from SQL for what is known."""
+    number, time = id_ or _UNKNOWN, micros or _UNKNOWN
+    marks = (_mark(hashed, seed) for hashed in (id_, ", ".join(key)) for seed in _SEEDS)
     return [
-        F.min(number).alias("low"),
-        F.max(number).alias("high"),
-        F.min(micros).alias("first_us"),
+        F.expr(f"min({number}) as low"),
+        F.expr(f"max({number}) as high"),
+        F.expr(f"min({time}) as first_us"),
         # A row without a time never gets old.
-        F.when(F.every(micros.isNotNull()), F.max(micros)).alias("last_us"),
-        F.array(*(_mark(columns, seed) for columns in hashed for seed in _SEEDS)).alias("marks"),
-        F.count("*").alias("rows"),
+        F.expr(f"if(every({time} is not null), max({time}), null) as last_us"),
+        F.expr(f"array({', '.join(marks)}) as marks"),
+        F.expr("count(*) as rows"),
     ]
 
 
 def spans_of(rows: DataFrame, groups: Sequence[str], measured: Sequence[Column]) -> list[Span]:
     """One span for each of the ``groups`` of ``rows``, or a single one if they are too many."""
-    found = rows.groupBy(*groups).agg(*measured).limit(MAX_SPANS + 1).collect()
-    if len(found) > MAX_SPANS:
-        found = rows.agg(*measured).collect()
-    return [Span.of(row) for row in found if row["rows"]]
+    if groups:
+        both = rows.groupingSets([list(groups), []], *groups)
+        whole_first = both.agg(*measured, F.grouping_id().alias("level")).orderBy(F.desc("level"))
+        found = whole_first.take(MAX_SPANS + 2)
+    else:
+        found = rows.agg(*measured).where("rows > 0").collect()
+    whole, each = found[:1], found[1:]
+    return [Span.of(row) for row in (each if 0 < len(each) <= MAX_SPANS else whole)]
 
 
 def hull(spans: Sequence[Span]) -> Span:
@@ -91,11 +94,10 @@ def hull(spans: Sequence[Span]) -> Span:
     return Span(*(None if None in values else widest(values) for widest, values in ends))
 
 
-def _mark(columns: Sequence[Column], seed: int) -> Column:
-    if not columns:
-        return F.lit(_ANY_MARK).cast("bigint")
-    place = F.pmod(F.xxhash64(F.lit(seed), *columns), F.lit(64)).cast("int")
-    return F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), place))
+def _mark(hashed: str | None, seed: int) -> str:
+    if not hashed:
+        return f"{_ANY_MARK}L"
+    return f"bit_or(shiftleft(1L, int(xxhash64({seed}, {hashed}) & 63)))"
 
 
 def _in_order(low: int | None, high: int | None) -> bool:

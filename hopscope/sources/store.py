@@ -17,16 +17,16 @@ from datetime import date
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from hopscope.functions.text import folder_value, unescape
 from hopscope.functions.times import NS_PER_US, moment
-from hopscope.operators.skew import as_lookup
+from hopscope.operators.skew import sized_for_join
 from hopscope.session import materialize, new_folder, preferring
 from hopscope.sources.files import Folder
-from hopscope.sources.spans import Span, hull, measures, spans_of
+from hopscope.sources.spans import Span, hull, spans_of
 from hopscope.sources.tables import STORED_TABLES, TableSpec, ddl
 
 # The folder name that Spark gives to a null or empty partition value.
@@ -133,10 +133,10 @@ class Table:
 
     def newest_us(self) -> int | None:
         """The latest time that was stored, which the names on the last shelf tell."""
-        if not (shelf := self.root.last(f"{self.spec.name}/shelf=[0-9]*")):
-            return None
-        folders = self.root.glob(f"{shelf.partition('~')[0]}*/write=*")
-        return max((Write.at(folder).span.last_us for folder in folders), default=None)
+        for shelf in reversed(self.root.glob(f"{self.spec.name}/shelf=[0-9]*")):
+            if folders := self.root.glob(f"{shelf.partition('~')[0]}*/write=*"):
+                return max(Write.at(folder).span.last_us for folder in folders)
+        return None
 
     def folders(self, writes: Sequence[Write] | None = None) -> dict[str, Partition]:
         """The folders that hold the files of all or some writes, with their partitions."""
@@ -157,9 +157,21 @@ class Table:
         rows = rows.selectExpr(*columns, *origin)
         return rows.fillna("", [self.spec.split_by]) if self.spec.split_by else rows
 
+    def current(self, rows: DataFrame) -> DataFrame:
+        """In a table with a key, each key's newest row. A tie goes to the one written last."""
+        if key := self.spec.key:
+            # The key implies the date. Grouping by it too lets a filter on it reach the scan.
+            key = [name for name in self._columns if name in (*key, "event_date")]
+            written = ["_written is null", "_written"] if "_written" in rows.columns else []
+            values = ", ".join(name for name in self._columns if name not in key)
+            order = ", ".join([*self.spec.newest_by, *written])
+            newest = F.expr(f"max_by(struct({values}), struct({order})) as newest")
+            rows = rows.groupBy(*key).agg(newest).select(*key, "newest.*")
+        return rows.select(*self._columns)
+
     def read(self, writes: Sequence[Write] | None = None) -> DataFrame:
         """The rows stored at this moment, by all writes or by some."""
-        return self._current(self.scan(writes))
+        return self.current(self.scan(writes))
 
     def read_batch(self, batch: Batch) -> DataFrame:
         """The rows that ``batch`` stored."""
@@ -179,18 +191,18 @@ class Table:
         such a row are opened, and none of a batch for which ``unless`` holds.
         """
         spec, ids = self.spec, [name for name in self.spec.found_by if name in key]
-        if not self.exists() or not (near := spans_of(rows, each or ids, self._measures(key))):
+        if not self.exists() or not (near := spans_of(rows, each or ids, spec.span_measures(key))):
             return self.read([])
         stored = self.scan([write for write in self.writes(near) if not unless(write.batch)])
         low, high, first_us, last_us, _ = hull(near)
         if ids and all(span.low == span.high for span in near):
             stored = stored.where(spec.has_id({span.low for span in near}))
         elif ids:
-            wanted = as_lookup(rows.select(ids[0]).distinct())
+            wanted = sized_for_join(rows.select(ids[0]).distinct(), high - low + 1)
             stored = stored.where(F.col(ids[0]).between(low, high)).join(wanted, ids[0], "semi")
         if spec.time == spec.dated_by and last_us is not None:
             stored = stored.where(F.col("event_date").between(_date(first_us), _date(last_us)))
-        return self._current(stored)
+        return self.current(stored)
 
     def follow(self, reader: DataStreamReader) -> DataFrame:
         """The stream of the rows that are stored now and of those appended later."""
@@ -229,21 +241,6 @@ class Table:
         """Add the rows that are :meth:`absent`."""
         self.append(self.absent(rows, key), batch)
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Like :meth:`append`, but rewrite the dates that ``rows`` touch without superseded rows.
-
-        The old files leave only afterwards. Until then they lose to the new ones when read.
-        """
-        rows, leaving = self.spec.conform(rows), {}
-        if self.exists():
-            rows = materialize(rows)
-            dates = {row.event_date for row in rows.select("event_date").distinct().collect()}
-            leaving = [name for name, part in self.folders().items() if part.event_date in dates]
-            touched = F.coalesce(F.col("event_date").isin(dates - {None}), F.lit(None in dates))
-            rows = rows.unionByName(self.scan().where(touched), allowMissingColumns=True)
-        self.append(self._current(rows))
-        self.retire(leaving)
-
     def retire(self, paths: Iterable[str]) -> None:
         """Take files or folders out of the table, by their paths in the store."""
         aside = f"_retired/{self.spec.name}/{uuid.uuid4().hex}"
@@ -267,7 +264,7 @@ class Table:
         name = F.coalesce(spec.split_by, F.lit("")) if spec.split_by else F.lit(None).cast("string")
         only = F.when(F.min(name) == F.max(name), F.min(name)).alias("only")
         rows = spec.conform(rows).hint("rebalance", *spec.levels)
-        rows = rows.observe(observation, only, *self._measures(self._columns))
+        rows = rows.observe(observation, only, *spec.span_measures(spec.columns))
         staged, seen = self.write_aside(rows, spec.levels).removesuffix("/rows"), observation.get
         if not seen["rows"]:
             return staged, []
@@ -276,25 +273,6 @@ class Table:
         self.root.move(f"{staged}/rows", f"{staged}/{write}")
         return staged, [write]
 
-    def _current(self, rows: DataFrame) -> DataFrame:
-        """In a table with a key, each key's newest row. A tie goes to the one written last."""
-        if key := self.spec.key:
-            # The key implies the date. Grouping by it too lets a filter on it reach the scan.
-            key = [name for name in self._columns if name in (*key, "event_date")]
-            written = ["_written is null", "_written"] if "_written" in rows.columns else []
-            values = ", ".join(name for name in self._columns if name not in key)
-            order = ", ".join([*self.spec.newest_by, *written])
-            newest = F.expr(f"max_by(struct({values}), struct({order})) as newest")
-            rows = rows.groupBy(*key).agg(newest).select(*key, "newest.*")
-        return rows.select(*self._columns)
-
-    def _measures(self, known: Sequence[str]) -> list[Column]:
-        spec = self.spec
-        key = [F.col(name).cast(spec.columns[name]) for name in spec.found_by if name in known]
-        time = spec.instant(spec.time) if spec.time in known else None
-        whole_key = key if len(key) == len(spec.found_by) else []
-        return measures(key[0] if key else None, whole_key, time)
-
     def _receipt(self, batch: Batch) -> str:
         return f"_receipts/{self.spec.name}/{batch.job}/{batch.number // 1000}/{batch.number}"
 

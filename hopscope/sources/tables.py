@@ -3,15 +3,16 @@
 ``*_ns`` columns are nanoseconds, timestamps are instants, and ``ingest_ts`` is a row's arrival.
 """
 
-from collections.abc import Mapping, Sequence, Set
+from collections.abc import Collection, Mapping, Sequence, Set
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hopscope.functions.numbers import floor_div
-from hopscope.functions.times import to_instant, utc_date
+from hopscope.functions.times import NS_PER_US, to_instant, utc_date
 from hopscope.path import HOP_COLUMNS, PING
+from hopscope.sources.spans import measures
 
 _ID_BUCKETS = 64
 _NEIGHBOURING_IDS = 1024
@@ -85,6 +86,18 @@ class TableSpec:
             rows = rows.withColumn("id_bucket", F.pmod(block, F.lit(_ID_BUCKETS)).cast("int"))
         return rows.withColumn("event_date", self.event_date()) if self.dated_by else rows
 
+    def span_measures(self, known: Collection[str]) -> list[Column]:
+        """The aggregates that give the span of rows of which these columns are ``known``."""
+        key = [f"cast({name} as {self.columns[name]})" for name in self.found_by if name in known]
+        if (time := self.time) not in known:
+            micros = None
+        elif self.columns[time] == "timestamp":
+            micros = f"unix_micros({time})"
+        else:
+            micros = f"({time} - pmod({time}, {NS_PER_US})) div {NS_PER_US}"
+        whole_key = key if len(key) == len(self.found_by) else []
+        return measures(key[0] if key else None, whole_key, micros)
+
     def has_id(self, ids: Set[int | None]) -> str:
         """SQL for whether a stored row has one of a few ``ids``, which reaches the scan."""
         wanted = {self.found_by[0]: ids - {None}}

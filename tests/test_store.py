@@ -7,7 +7,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from hopscope.operators.upkeep import expire, purge, thin
+from hopscope.operators.upkeep import expire, purge, thin, upsert
 from hopscope.session import CHECKPOINT_DIR, preferring, shared_folder
 from hopscope.sources.files import Folder
 from hopscope.sources.store import Batch, Partition, Store, Table
@@ -68,7 +68,7 @@ def test_a_batch_is_not_brought_back_after_its_rows_have_left(table):
 
 def test_a_table_is_plain_parquet(table):
     table.append(frame(table, sample(NOON, 1), sample(NOON + DAY, 2)))
-    table.upsert(frame(table, sample(NOON, 3)))
+    upsert(table, frame(table, sample(NOON, 3)))
     assert rows_of(table.spark.read.parquet(table.path), "offset_ns") == [(2,), (3,)]
 
 
@@ -92,7 +92,7 @@ def test_rows_are_matched_by_few_ids_or_by_many(table, ids, found):
 def test_an_upsert_rewrites_only_its_dates_and_deletes_nothing(table, store_dir):
     table.append(frame(table, sample(NOON, 1), sample(NOON + DAY, 2)))
     folders = table.folders()
-    table.upsert(frame(table, sample(NOON + DAY, None)))
+    upsert(table, frame(table, sample(NOON + DAY, None)))
     assert offsets(table) == [1, None]
     assert [folders[path] for path in folders.keys() & table.folders()] == [TODAY]
     assert len(list(Path(store_dir, "_retired").rglob("part-*.parquet"))) == 1
@@ -102,9 +102,9 @@ def test_an_upsert_rewrites_only_its_dates_and_deletes_nothing(table, store_dir)
 def test_a_stop_during_a_merge_loses_and_doubles_nothing(table, renames, seen):
     table.append(frame(table, sample(NOON, 1)))
     with stopped_after(renames):
-        table.upsert(frame(table, sample(NOON, 2)))
+        upsert(table, frame(table, sample(NOON, 2)))
     assert offsets(table) == [seen]
-    table.upsert(frame(table, sample(NOON, 3)))
+    upsert(table, frame(table, sample(NOON, 3)))
     assert offsets(table) == [3]
 
 
