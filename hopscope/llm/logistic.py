@@ -4,7 +4,8 @@ import numpy as np
 
 _PULL_OF_PRIOR = 20.0
 _PASSES, _MAX_STEP = 8, 0.5
-_PRECISION = 1024
+# Odd, so that no weighted sum falls right between two steps of a squashing table.
+_PRECISION = 999
 
 
 def fit_weights(inputs: np.ndarray, prior: np.ndarray) -> np.ndarray:
