@@ -6,11 +6,13 @@ bounded memory and without a shuffle. Every executor must be able to read the vo
 
 import base64
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +25,21 @@ from hopscope.llm.tasks import Batches, map_batches
 # The pattern that cuts a text into the pieces of the GPT-2 family of vocabularies.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+# The letters and digits that Unicode added after version 16.0, as hexadecimal code points. The
+# regex module knows them, whereas tiktoken takes them for unassigned.
+_AFTER_UNICODE_16 = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF
+    10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F
+    12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2
+    18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF
+    1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E
+    2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_TOO_NEW = "[{}]".format(
+    regex.sub(r"\s*(\w+)\s*", lambda point: chr(int(point[1], 16)), _AFTER_UNICODE_16)
+)
+_NEVER_ASSIGNED = "\uffff"
+
 _TOKEN_IDS = StructField("token_ids", ArrayType(IntegerType()))
 _DECODED = StructField("decoded", BinaryType())
 
@@ -43,9 +60,9 @@ def encode_texts(
         raise ValueError("the split pattern can't have capturing groups")
 
     def encode(batches: Batches) -> Batches:
-        split, ids_of = regex.compile(pattern).findall, _packed_pieces(ranks_path).__getitem__
+        ids_of = _packed_pieces(ranks_path).__getitem__
         for batch in batches:
-            packed = [b"".join(map(ids_of, split(each))) for each in batch["text"].to_pylist()]
+            packed = [b"".join(map(ids_of, each)) for each in split_texts(batch["text"], pattern)]
             offsets = np.cumsum([0, *map(len, packed)]) // 4
             ids = pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))
             encoded = pa.record_batch({"row": batch["row"], "token_ids": ids})
@@ -73,6 +90,20 @@ def decode_ids(rows: DataFrame, ranks_path: str) -> DataFrame:
     return release(result, ["token_ids", "decoded"])
 
 
+def split_texts(texts: pa.Array, pattern: str = SPLIT_PATTERN) -> Iterator[list[str]]:
+    """The matches of ``pattern`` in each text, with the letters and digits of Unicode 16.0.
+
+    A text with later ones is matched with an unassigned character in the place of each.
+    """
+    splitter, needs_masking = regex.compile(pattern), pc.match_substring_regex(texts, _TOO_NEW)
+    for each, is_masked in zip(texts.to_pylist(), needs_masking.to_pylist()):
+        if is_masked:
+            matches = splitter.finditer(regex.sub(_TOO_NEW, _NEVER_ASSIGNED, each))
+            yield [each[match.start() : match.end()] for match in matches]
+        else:
+            yield splitter.findall(each)
+
+
 @lru_cache(maxsize=1)
 def load_codec(ranks_path: str) -> TreeCodec:
     """The codec for a file whose lines hold a token in base 64 and its rank."""

@@ -5,6 +5,7 @@ from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -12,7 +13,7 @@ from hypothesis import strategies as st
 
 from hopscope.llm import bpe_tree
 from hopscope.llm.bpe_tree import Memo, TreeCodec
-from hopscope.llm.byte_bpe import SPLIT_PATTERN, decode_ids, encode_texts, load_codec
+from hopscope.llm.byte_bpe import SPLIT_PATTERN, decode_ids, encode_texts, load_codec, split_texts
 from hopscope.llm.tokenizing import vocabulary_file
 from tests.llm.corpus import ODD_DOCUMENTS, in_order, prose
 from tests.support.comparing import rows_of
@@ -79,6 +80,22 @@ def test_odd_documents_get_the_librarys_ids_and_come_back(odd_docs, name):
     )
 
 
+@pytest.mark.parametrize("pattern", [r"\p{L}+", r"\p{N}+", r"\s+"])
+def test_every_character_is_in_the_same_class_as_in_the_library(pattern):
+    everything = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    ranks = {byte: rank for rank, byte in enumerate(BYTES)}
+    library = tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+    (matches,) = split_texts(pa.array([everything]), pattern)
+    assert not set("".join(matches)) ^ set(bytes(library.encode_ordinary(everything)).decode())
+
+
+def test_recently_added_characters_are_split_off_as_the_library_does(spark):
+    path = vocabulary_file("byte_bpe_50k.tiktoken")
+    texts = ["it\u088f's", "plain's", "7\U00011de0'll do \uffff\U000323b0't", ""]
+    found = encode_texts(spark.createDataFrame(enumerate(texts), "n int, text string"), path)
+    assert rows_of(found) == list(enumerate(bpe_library(path).encode_ordinary_batch(texts)))
+
+
 def test_ids_that_spell_nothing_decode_to_null(spark):
     arrays = [[], [127], None, [64, None], [64] * 3000 + [50_256], [-1], [2**31 - 1], [2**40]]
     rows = spark.createDataFrame(enumerate(arrays), "number int, token_ids array<bigint>")
