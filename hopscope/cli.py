@@ -33,12 +33,12 @@ from hopscope.plans import (
 )
 from hopscope.session import build_session
 from hopscope.sources.csv_files import write_csv
-from hopscope.streaming import collectors, handover, live, polled
+from hopscope.streaming import collectors, handover, ledger, live, polled
 
 _JOB_MODULES = (
     *(captures, probes, clocks, segments, polling, experiments, dashboards, health, analysis),
     *(history, inspection, local_time, run_sheet, maintenance, housekeeping),
-    *(collectors, live, polled, handover),
+    *(collectors, live, polled, handover, ledger),
 )
 
 Jobs = Mapping[str, Callable[..., DataFrame]]

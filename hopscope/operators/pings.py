@@ -9,6 +9,7 @@ before the only shuffle, and a ping that is reported a billion times costs no mo
 other. The streaming jobs use the same aggregates.
 """
 
+from collections.abc import Mapping
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -33,7 +34,9 @@ _TALLIES = {
     "first_ns": ("min", "epoch_ns"),
     "last_ns": ("max", "epoch_ns"),
 }
+_LACKS_OR_EXCEEDS = f"step_mask != {ALL_STEPS_MASK} or sightings != {len(STEPS)}"
 
+IS_COMPLETE = " and ".join(["not has_stray", *(f"first{n}[{_LINK}] = link{n}" for n in STEPS)])
 STEP_MASK = f"bit_or(if(step between {STEPS[0]} and {STEPS[-1]}, shiftleft(1, step), 0))"
 AT_ALL_PROBES = " and ".join(f"bool_or(probe = '{probe}')" for probe in PATH_PROBES)
 
@@ -66,8 +69,7 @@ def diagnoses() -> list[Column]:
 
 def hops_if_complete(tallied: DataFrame) -> DataFrame:
     """Keep the strictly complete pings, with their tallies turned into hops."""
-    single_links = " and ".join(f"first{n}[{_LINK}] = link{n}" for n in STEPS)
-    times = tallied.where(f"not has_stray and {single_links}").selectExpr(
+    times = tallied.where(IS_COMPLETE).selectExpr(
         *(name for name in tallied.columns if name not in _TALLIES),
         f"first0[{_DEVICE}] as device_id",
         *(f"first{n}[{_EPOCH}] as e{n}" for n in STEPS),
@@ -97,26 +99,32 @@ def complete_pings(sightings: DataFrame, topology: DataFrame, *apart: Column) ->
 
 
 def complete_uses(sightings: DataFrame, topology: DataFrame, gap: timedelta) -> DataFrame:
-    """Like :func:`complete_pings`, where a silence longer than ``gap`` starts a new ``use_no``.
+    """Like :func:`complete_pings`, where a silence longer than ``gap`` starts a new ``use_no``."""
+    return hops_if_complete(tallied_uses(for_tallying(sightings, topology), gap, "epoch_ns", {}))
 
-    Sightings in one slot of the gap's length always belong together. They are tallied first, so
-    the window that finds the silences sees one row per slot however many sightings there are.
+
+def tallied_uses(
+    rows: DataFrame, gap: timedelta, time: str, counts: Mapping[str, str]
+) -> DataFrame:
+    """The tallies of each ``use_no`` of a sequence, and ``counts`` of its rows by SQL conditions.
+
+    Rows whose ``time`` is in one slot of the gap's length always belong together. They are tallied
+    first, so the window that finds the silences sees one row per slot however many sightings there
+    are. A slot without any ``epoch_ns`` is left out.
     """
     gap_ns = nanoseconds(gap)
-    slots = (
-        for_tallying(sightings, topology)
-        .groupBy(*PING, floor_div("epoch_ns", gap_ns).alias("slot"))
-        .agg(*tallies())
-    )
+    counted = (F.expr(f"count_if({condition}) as {name}") for name, condition in counts.items())
+    slots = rows.groupBy(*PING, floor_div(time, gap_ns).alias("slot")).agg(*tallies(), *counted)
     in_order = Window.partitionBy(*PING).orderBy("slot")
     continues = F.col("first_ns") - F.lag("last_ns").over(in_order) <= gap_ns
-    uses = (
-        slots.withColumn("opens_use", F.when(continues, 0).otherwise(1))
+    merges = {name: pick for name, (pick, _) in _TALLIES.items()} | dict.fromkeys(counts, "sum")
+    return (
+        slots.where("first_ns is not null")
+        .withColumn("opens_use", F.when(continues, 0).otherwise(1))
         .withColumn("use_no", F.sum("opens_use").over(in_order).cast("int"))
         .groupBy(*PING, "use_no")
-        .agg(*(F.expr(f"{pick}({name}) as {name}") for name, (pick, _) in _TALLIES.items()))
+        .agg(*(F.expr(f"{pick}({name}) as {name}") for name, pick in merges.items()))
     )
-    return hops_if_complete(uses)
 
 
 def incomplete_pings(sightings: DataFrame, topology: DataFrame) -> DataFrame:
@@ -138,14 +146,19 @@ def incomplete_pings(sightings: DataFrame, topology: DataFrame) -> DataFrame:
     return with_reason_if_incomplete(pings)
 
 
-def with_reason_if_incomplete(pings: DataFrame) -> DataFrame:
-    """Keep the incomplete pings, given ``at_all_probes``, ``step_mask`` and ``sightings``."""
+def with_reason(pings: DataFrame) -> DataFrame:
+    """Add why a ping is incomplete, given ``at_all_probes``, ``step_mask`` and ``sightings``."""
     reason = f"""case
+        when not ({_LACKS_OR_EXCEEDS}) then null
         when not at_all_probes then 'missing_probe'
         when step_mask != {ALL_STEPS_MASK} then 'missing_step'
         else 'extra_rows' end"""
-    incomplete = pings.where(f"step_mask != {ALL_STEPS_MASK} or sightings != {len(STEPS)}")
-    return incomplete.withColumn("reason", F.expr(reason)).drop("at_all_probes")
+    return pings.withColumn("reason", F.expr(reason)).drop("at_all_probes")
+
+
+def with_reason_if_incomplete(pings: DataFrame) -> DataFrame:
+    """Keep the pings to which :func:`with_reason` gives one."""
+    return with_reason(pings.where(_LACKS_OR_EXCEEDS))
 
 
 def split_radio_hops(sightings: DataFrame, topology: DataFrame) -> DataFrame:

@@ -273,6 +273,12 @@ REJECTS = TableSpec(
     found_by=PING,
     provenance=_POLL,
 )
+REVISED_REJECTS = TableSpec(
+    "revised_rejects",
+    REJECTS.columns | _columns("last_ns bigint"),
+    dated_by="first_ns",
+    found_by=PING,
+)
 DIRECTIONAL_SEGMENTS = TableSpec(
     "directional_segments",
     _PING
@@ -377,7 +383,7 @@ STORED_TABLES = {
         *(EXPERIMENT_RTTS, DEVICE_RTTS, SEGMENTS, REJECTS, DIRECTIONAL_SEGMENTS, LEGACY_SEGMENTS),
         *(SEGMENT_ARCHIVE, MIGRATED_SEGMENTS, DAILY_RTT, BUCKET_STATS, BUCKET_PINGS),
         *(UNCOUNTED_PINGS, PROBE_STATUS, OVERTAKEN_SIGHTINGS, LOADED_CAPTURES),
-        *(DASHBOARD_PINGS, DASHBOARD_REJECTS, DASHBOARD_UPDATES),
+        *(DASHBOARD_PINGS, DASHBOARD_REJECTS, DASHBOARD_UPDATES, REVISED_REJECTS),
     )
 }
 

@@ -10,7 +10,7 @@ Every job skips what its table holds already, so it can follow a batch job or a
 
 import logging
 from collections.abc import Callable
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,10 +20,12 @@ from hopscope import defaults
 from hopscope.functions.numbers import floor_to
 from hopscope.functions.times import NS_PER_US, nanoseconds
 from hopscope.operators import clock
+from hopscope.operators.filters import in_range
 from hopscope.operators.forms import with_start_text
-from hopscope.operators.pings import hops_if_complete, with_reason_if_incomplete
+from hopscope.operators.pings import hops_if_complete, with_reason, with_reason_if_incomplete
 from hopscope.operators.reports import bucket_stats
 from hopscope.operators.upkeep import purge
+from hopscope.operators.verdicts import rejected_before, standing_rejects
 from hopscope.path import CORRECTION, HOPS, PING, TIMES
 from hopscope.sources.files import Folder
 from hopscope.sources.readers import read_table, seeded_table
@@ -33,6 +35,7 @@ from hopscope.sources.tables import (
     BUCKET_STATS,
     CLOCK_OFFSETS,
     REJECTS,
+    REVISED_REJECTS,
     SEGMENTS,
     UNCOUNTED_PINGS,
     TableSpec,
@@ -138,11 +141,31 @@ def stream_rejects(
     max_files: int | None = None,
     close: bool = True,
 ) -> DataFrame:
-    """Quarantine each ping that is incomplete once no on-time sighting can still join it."""
+    """Quarantine each ping that is incomplete once no on-time sighting can still join it.
+
+    Sightings that are delivered out of order can change or complete a rejected ping. It is then
+    stated anew in ``revised_rejects``, and the result has the rejects that still stand.
+    """
     store = Store(spark, store_dir)
     job = PingJob(store, "rejects", every, max_files, close, Timing(lateness))
-    job.assemble(data_dir, _incomplete, partial(_append_once, job, REJECTS))
-    return store.table(REJECTS).read().select(*PING, "first_ns", "sightings", "step_mask", "reason")
+
+    def revise(pings: DataFrame, batch: Batch) -> None:
+        revised = rejected_before(pings, store.table(REJECTS).read_matching(pings, *PING))
+        if not revised.isEmpty():
+            store.table(REVISED_REJECTS).append(with_reason(revised), batch)
+
+    job.assemble(data_dir, _incomplete, partial(_append_once, job, REJECTS), revise=revise)
+    standing = read_standing_rejects(store)
+    return standing.select(*PING, "first_ns", "sightings", "step_mask", "reason")
+
+
+def read_standing_rejects(store: Store, since: datetime | None = None) -> DataFrame:
+    """The rejects of a store as revised, all or those first seen ``since`` some time."""
+    rejects, revisions = (
+        in_range(store.table(spec).read(), "first_ns", since) for spec in (REJECTS, REVISED_REJECTS)
+    )
+    is_revised = store.table(REVISED_REJECTS).exists()
+    return standing_rejects(rejects, revisions) if is_revised else rejects
 
 
 def stream_bucket_stats(

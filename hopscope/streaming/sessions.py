@@ -13,7 +13,6 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -79,6 +78,12 @@ def closed_pings(
     )
 
 
+def pings_at_once(sightings: DataFrame, topology: DataFrame, timing: Timing) -> DataFrame:
+    """What :func:`closed_pings` makes of a table of sightings, which needs no heartbeat."""
+    no_heartbeats = empty_rows(sightings.sparkSession, _HEARTBEATS.columns)
+    return closed_pings(sightings, no_heartbeats, topology, timing, lead_ns=0)
+
+
 @dataclass(frozen=True)
 class PingJob(StreamJob):
     """A streaming job that works on finished pings.
@@ -112,10 +117,12 @@ class PingJob(StreamJob):
         choose: Callable[[DataFrame], DataFrame],
         write: Callable[[DataFrame, Batch], None],
         admit: Callable[[DataFrame], DataFrame] = lambda sightings: sightings,
+        revise: Callable[[DataFrame, Batch], None] = lambda pings, batch: None,
     ) -> None:
         """Run, and ``write`` what ``choose`` makes of the pings that finish in ``data_dir``.
 
-        Only the sightings that the filter ``admit`` passes take part.
+        Only the sightings that the filter ``admit`` passes take part. The pings that are assembled
+        anew go to ``revise`` first, chosen or not, as a part of one may have been written before.
         """
         spark, closes, lead_ns = self.store.spark, self._closes(), self.lead_ns()
 
@@ -123,7 +130,7 @@ class PingJob(StreamJob):
             return on_path(admit(sightings)).where(on_time(self.timing.lateness))
 
         def run(job: PingJob, max_files: int | None = None) -> None:
-            job._run_sessions(data_dir, max_files, usable, choose, write)
+            job._run_sessions(data_dir, max_files, usable, choose, write, revise)
 
         # A close that was stopped has sent its heartbeat, so it is finished before all else.
         begun = f"begun-{lead_ns}"
@@ -167,12 +174,12 @@ class PingJob(StreamJob):
         usable: Callable[[DataFrame], DataFrame],
         choose: Callable[[DataFrame], DataFrame],
         write: Callable[[DataFrame, Batch], None],
+        revise: Callable[[DataFrame, Batch], None],
     ) -> None:
         """Spark only counts the rows that it drops, so the sightings also go past the window."""
         spark, lead_ns, is_ping = self.store.spark, self.lead_ns(), F.col("sighting").isNull()
         sightings = usable(stream_table(spark, data_dir, ICMP_OBSERVATIONS, max_files))
         topology = read_table(spark, data_dir, TOPOLOGY)
-        assemble = partial(closed_pings, topology=topology, timing=self.timing, lead_ns=lead_ns)
 
         def last_dropped_ns(number: int) -> int:
             return self.checkpoint.watermark_us(number - 1) - lead_ns - nanoseconds(self.timing.gap)
@@ -183,8 +190,8 @@ class PingJob(StreamJob):
         def reassembled(overtaken: DataFrame, number: int) -> DataFrame:
             stored = usable(read_near(spark, data_dir, ICMP_OBSERVATIONS, overtaken, "run_id"))
             stored = attach(stored, overtaken.select(*PING).distinct(), PING, "left_semi")
-            pings = assemble(stored, empty_rows(spark, _HEARTBEATS.columns))
-            return choose(pings.where(F.col("last_ns") <= last_dropped_ns(number)))
+            pings = pings_at_once(stored, topology, self.timing)
+            return materialize(pings.where(F.col("last_ns") <= last_dropped_ns(number)))
 
         def write_both(rows: DataFrame, batch: Batch) -> None:
             finished = rows.where(is_ping).drop("sighting")
@@ -192,11 +199,13 @@ class PingJob(StreamJob):
             if count := overtaken.count():
                 _log.warning("%d sightings came out of order; see overtaken_sightings", count)
                 self.store.table(OVERTAKEN_SIGHTINGS).append(overtaken, batch)
-                finished = materialize(finished.unionByName(reassembled(overtaken, batch.number)))
+                revise(anew := reassembled(overtaken, batch.number), batch)
+                finished = finished.unionByName(choose(anew))
             if not (count and finished.isEmpty()):
                 write(finished, batch)
 
-        closed = choose(assemble(sightings, stream_parquet(spark, self.folder, _HEARTBEATS)))
+        heartbeats = stream_parquet(spark, self.folder, _HEARTBEATS)
+        closed = choose(closed_pings(sightings, heartbeats, topology, self.timing, lead_ns))
         passing = sightings.select(F.struct(*sightings.columns).alias("sighting"))
         both = closed.unionByName(passing, allowMissingColumns=True)
         self.run(both, write_both, stateful=True, wanted=is_ping_or_overtaken)
