@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 
 from hopscope.llm import context_mixing as mixing
+from hopscope.llm.cell_counts import CellCounts
 from hopscope.llm.hashing import GOLDEN
 from hopscope.llm.language_model import LanguageModel, train_language_model
 from hopscope.llm.queries import language_model_scores
@@ -98,9 +99,26 @@ def test_context_mixing_equals_a_coder_that_goes_bit_by_bit(spark):
 
 @pytest.fixture(scope="module")
 def table() -> np.ndarray:
-    counts = np.zeros(SMALL.cells, np.uint32)
+    counts = CellCounts(SMALL.cells)
     mixing.add_counts([spelled(prose(seed)) for seed in range(200)], SMALL, counts)
-    return mixing.log_odds(counts)
+    return mixing.odds_table(next(counts.slices(SMALL.cells)).astype(np.uint64))
+
+
+@pytest.mark.parametrize("hot", [0, 32_767, 32_768, 65_535, 65_536, 1_000_000])
+def test_counts_of_two_bytes_stay_exact_however_hot_a_cell_is(hot):
+    rng, counts = np.random.default_rng(hot), CellCounts(64)
+    added = [np.full(hot, 16), rng.zipf(1.5, 300_000) % 15, np.full(hot, 63), np.full(hot, 16)]
+    for cells in added:
+        counts.add(cells)
+    expected = np.bincount(np.concatenate(added), minlength=64)
+    assert np.concatenate([*counts.slices(16)]).tolist() == expected.tolist()
+
+
+def test_the_even_cells_give_the_odds_of_all():
+    counts = np.random.default_rng(0).zipf(1.2, 4096).clip(max=10**12) - 1
+    cells = np.arange(len(counts), dtype=np.uint32).reshape(2, -1)
+    found = mixing.look_up(mixing.odds_table(counts), cells)
+    assert found.tobytes() == mixing.log_odds(counts).tobytes()
 
 
 def test_the_probabilities_of_all_next_bytes_add_up_to_one(table):
