@@ -23,7 +23,9 @@ from hopscope.operators.skew import as_lookup, attach, join_lookup
 from hopscope.session import scratch_folder, write_through
 from hopscope.sources.files import Folder
 
-_ENTRIES = "key bigint, doc_id bigint, body string, bucket int"
+_ENTRIES = "key bigint, doc_id bigint, body string, bucket int, shelf int"
+# So many buckets, a file each, share a folder. That makes about 6,000 folders for 50 TB.
+_SHELF_BUCKETS = 256
 _FILTERS = pa.schema(
     {"bucket": pa.int32(), "seed": pa.int32(), "segment_length": pa.int32(), "cells": pa.binary()}
 )
@@ -68,8 +70,9 @@ class Snapshot:
             .withColumn("key", _key(F.sha2("body", 256)))
             .withColumn("bucket", snapshot._bucket())
             .repartitionById(snapshot.buckets, "bucket")
-            .sortWithinPartitions("bucket", "key")
-            .write.parquet(f"{folder}/entries", partitionBy="bucket", compression="zstd")
+            .withColumn("shelf", F.expr(f"int(bucket div {_SHELF_BUCKETS})"))
+            .sortWithinPartitions("shelf", "key")
+            .write.parquet(f"{folder}/entries", partitionBy="shelf", compression="zstd")
         )
 
         def build(keys: pa.Table) -> pa.Table:
@@ -121,7 +124,7 @@ class Snapshot:
         )
         stored, wanted = self._entries(), positives.select("bucket").distinct()
         if wanted.count() <= _MAX_NAMED_BUCKETS:
-            stored = stored.where(F.col("bucket").isin([row.bucket for row in wanted.collect()]))
+            stored = stored.where(_is_in({row.bucket for row in wanted.collect()}))
         stored = join_lookup(stored, positives.select("key"), ["key"], "semi")
         equal = incoming.join(stored, ["key", "body"])
         return equal.groupBy("text_sha256").agg(F.expr("min(doc_id) as stored_id"))
@@ -198,6 +201,15 @@ def drop_exact_duplicates(docs: DataFrame, batches: int = 2) -> DataFrame:
     return keep_once(docs, find_exact_duplicates(docs, batches))
 
 
+def _is_in(buckets: set[int]) -> Column:
+    """A filter that passes other shelves by, and other buckets' files by their statistics.
+
+    A snapshot that has a folder for each bucket has no shelves, and is read just as well.
+    """
+    shelf, shelves = F.col("shelf"), {bucket // _SHELF_BUCKETS for bucket in buckets}
+    return (shelf.isNull() | shelf.isin(shelves)) & F.col("bucket").isin(buckets)
+
+
 def _witness() -> Column:
     """One number for a row's id and text together."""
     return F.xxhash64(*ROW_KEY)

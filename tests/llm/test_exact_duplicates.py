@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+import shutil
 from collections import defaultdict
 
 import numpy as np
@@ -78,6 +79,23 @@ def test_a_snapshot_screens_a_later_batch_and_owns_its_texts(spark, tmp_path):
     assert 10 <= snapshot.screen(matched.select("text_sha256").distinct()).count() < 30
 
 
+def test_buckets_share_folders_and_are_found_in_either_layout(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(exact_duplicates, "_SHELF_BUCKETS", 4)
+    old = spark.range(100, 400).selectExpr("id as doc_id", "concat('text ', id) as text")
+    shelved = Snapshot.write(old, f"{tmp_path}/shelved", bucket_bytes=2160)
+    shelves = sorted(tmp_path.glob("shelved/entries/shelf=*"))
+    assert [len([*shelf.glob("part-*")]) for shelf in shelves] == [4, 4, 2]
+
+    shutil.copytree(shelved.folder, tmp_path / "plain", ignore=shutil.ignore_patterns("entries"))
+    entries = spark.read.parquet(f"{shelved.folder}/entries").drop("shelf")
+    entries.write.parquet(f"{tmp_path}/plain/entries", partitionBy="bucket")
+    again = entries.where("bucket in (3, 8)").selectExpr("-doc_id as doc_id", "body as text")
+    expected = [(doc_id, -doc_id, False) for (doc_id,) in rows_of(again, "doc_id")]
+    assert len(expected) > 30
+    for snapshot in (shelved, Snapshot.open(spark, f"{tmp_path}/plain")):
+        assert rows_of(match_batch(again, [snapshot]), "doc_id", "keep_id", "kept") == expected
+
+
 def test_an_empty_snapshot_holds_nothing(odd_docs, no_docs, tmp_path):
     snapshot = Snapshot.write(no_docs, f"{tmp_path}/empty")
     assert rows_of(match_batch(odd_docs, [snapshot])) == rows_of(match_batch(odd_docs))
