@@ -3,6 +3,8 @@
 import json
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
+from functools import partial, reduce
+from operator import call
 from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -99,32 +101,38 @@ def segments_incremental(
     topology = read_table(spark, data_dir, TOPOLOGY)
     correct = poll_correction(spark, data_dir, correction, "poll")
 
-    def run(poll: _Poll) -> _Poll:
-        # A poll is recorded first, so that after a stop it is repeated with the same limits.
-        batch, name = Batch("poll", poll.number), f"{poll.number:09}.json"
-        if not (is_repeat := log.exists(name)):
-            log.publish(name, json.dumps(poll).encode())
-        known = settled.after(poll.number - 1)
-        sightings = read_other_files(spark, data_dir, ICMP_OBSERVATIONS, known)
+    def decide(poll: _Poll, sightings: DataFrame) -> None:
         seen = for_tallying(sightings.where(poll.sees(F.col("ingest_ts"))), topology)
         is_due = poll.decides(F.min("ingest_ts")).alias("is_due")
         in_play = materialize(seen.groupBy(*PING).agg(*tallies(), *diagnoses(), is_due))
 
         undecided = in_play.withColumn("poll", F.lit(poll.number))
         if earlier := [table for table in (segments, rejects) if table.exists()]:
-            for held in side_by_side(spark, lambda one: one.read_matching(in_play, *PING), earlier):
-                undecided = undecided.join(held, [*PING], "anti")
-            undecided = materialize(undecided)
+            held = side_by_side(spark, lambda one: one.read_matching(in_play, *PING), earlier)
+            keys = reduce(DataFrame.union, (rows.select(*PING) for rows in held))
+            undecided = materialize(undecided.join(keys, [*PING], "anti"))
         decided = {
             segments: with_start_text(correct(hops_if_complete(undecided)), zone),
             rejects: with_reason_if_incomplete(undecided.where("is_due")),
         }
-        with preferring(spark, file_settings(spark)):
-            side_by_side(spark, lambda table: table.append(decided[table], batch), list(decided))
+        batch = Batch("poll", poll.number)
+        side_by_side(spark, lambda table: table.append(decided[table], batch), list(decided))
+
+    def run(poll: _Poll) -> _Poll:
+        # A poll is recorded first, so that after a stop it is repeated with the same limits.
+        if not (is_repeat := log.exists(name := f"{poll.number:09}.json")):
+            log.publish(name, json.dumps(poll).encode())
+        known = settled.after(poll.number - 1)
+        sightings = read_other_files(spark, data_dir, ICMP_OBSERVATIONS, known)
 
         # A repeat may see files that came too late for what its first attempt stored.
         files = sightings.groupBy("file").agg(poll.decides(F.max("ingest_ts")).alias("is_settled"))
-        settled.add(poll.number, files.where(F.col("is_settled") & F.lit(not is_repeat)))
+        files = files.where(F.col("is_settled") & F.lit(not is_repeat))
+        steps = partial(decide, poll, sightings), partial(settled.prepare, poll.number, files)
+        with preferring(spark, file_settings(spark)):
+            _, settle = side_by_side(spark, call, steps)
+        # Files count as settled only once their pings are stored.
+        settle()
         return poll
 
     last = _Poll(*json.loads(log.read_text(name))) if (name := log.last("*.json")) else _Poll()

@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Callable, Iterator, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,13 +41,17 @@ class RunningTotal:
 
     def add(self, number: int, rows: DataFrame) -> None:
         """Make the addition that follows ``number - 1``, unless it was made already."""
+        self.prepare(number, rows)()
+
+    def prepare(self, number: int, rows: DataFrame) -> Callable[[], None]:
+        """Write that addition out of sight, and give the function that makes it, by one rename."""
         if self.has(number):
-            return
+            return lambda: None
         earlier = self._read([part for part in _parts(number - 1) if part > number & (number - 1)])
         draft = f"_{uuid.uuid4().hex}"
         total = self._add_up(rows.select(*self._columns).unionByName(earlier))
         total.hint("rebalance").write.parquet(f"{self._folder.path}/{draft}")
-        self._folder.move(draft, str(number))
+        return partial(self._folder.move, draft, str(number))
 
     def _read(self, parts: list[int]) -> DataFrame:
         if not parts:

@@ -9,6 +9,7 @@ import json
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import partial
+from operator import call
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -19,11 +20,11 @@ from hopscope.functions.times import NS_PER_US, nanoseconds, to_ns
 from hopscope.operators.pings import hops_if_complete, on_path, with_reason_if_incomplete
 from hopscope.operators.polls import Schedule, as_decided, first_seen, with_deciding_poll
 from hopscope.path import PING
-from hopscope.session import materialize
+from hopscope.session import materialize, preferring, side_by_side
 from hopscope.sources.files import Folder
 from hopscope.sources.readers import stream_table
 from hopscope.sources.spans import Span
-from hopscope.sources.store import Batch, Store, Table, empty_rows
+from hopscope.sources.store import Batch, Store, Table, empty_rows, file_settings
 from hopscope.sources.tables import ICMP_OBSERVATIONS, TableSpec
 from hopscope.streaming.checkpoints import overlap_ns
 from hopscope.streaming.runner import StreamJob, wait_for
@@ -141,19 +142,27 @@ class PollJob(StreamJob):
         polled = materialize(polled)
         is_due = F.expr(f"poll_ns is not null and ({turn.closing} or poll_ns <= {turn.until_ns})")
 
-        decided, pings = materialize(as_decided(polled.where(is_due))), self.store.table(self.pings)
-        if not (complete := hops_if_complete(decided)).isEmpty():
-            pings.append(self.finish(complete), turn.batch)
-        if self.on_stored and pings.holds(turn.batch):
-            self.on_stored(pings.read_batch(turn.batch), turn.batch)
-        if self.rejects and not (incomplete := with_reason_if_incomplete(decided)).isEmpty():
-            self.store.table(self.rejects).append(incomplete, turn.batch)
+        decided, spark = materialize(as_decided(polled.where(is_due))), polled.sparkSession
+        writes = [partial(write, decided, turn.batch) for write in (self._store, self._reject)]
+        with preferring(spark, file_settings(spark)):
+            side_by_side(spark, call, writes)
 
         self._waiting.append(polled.where(F.col("is_new") & ~is_due), turn.batch)
         if self.schedule.grace is not None:
             past = (one for one in self._waiting.writes() if not one.span.meets(self._recent(turn)))
             self._waiting.retire(write.folder for write in past)
 
+    def _store(self, decided: DataFrame, batch: Batch) -> None:
+        pings = self.store.table(self.pings)
+        if not (complete := hops_if_complete(decided)).isEmpty():
+            pings.append(self.finish(complete), batch)
+        if self.on_stored and pings.holds(batch):
+            self.on_stored(pings.read_batch(batch), batch)
+
+    def _reject(self, decided: DataFrame, batch: Batch) -> None:
+        if self.rejects and not (incomplete := with_reason_if_incomplete(decided)).isEmpty():
+            self.store.table(self.rejects).append(incomplete, batch)
+
     def _recent(self, turn: _Turn) -> Span:
         """The arrivals that earlier turns haven't seen, or whose pings weren't overdue yet."""
         grace_ns = nanoseconds(self.schedule.grace) if self.schedule.grace else 0
