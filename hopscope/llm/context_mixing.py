@@ -3,12 +3,12 @@
 Several predictors each give the odds of a text's next bit from a hashed context: the last few
 bytes, or the word so far. Their counts come from the whole training corpus, which Spark adds up. A
 mixer weighs their log odds with the weight set that a gate selects, and an adaptive map refines
-the result. For each document both start from values that were fitted on training texts, and learn
-on while they read it, so a score depends on no other scored document, nor on the partitioning.
+the result. For each document both start from values that were fitted on that whole corpus too, and
+learn on while they read it, so a score depends on no other scored document, nor on partitioning.
 """
 
 import warnings
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import lru_cache
 from typing import NamedTuple
@@ -24,9 +24,11 @@ from pyspark.sql import functions as F
 from hopscope.llm.cell_counts import CellCounts
 from hopscope.llm.columns import ROW_KEY, row_key, text
 from hopscope.llm.hashing import GOLDEN
-from hopscope.llm.logistic import fit_weights
+from hopscope.llm.logistic import NewtonFit, derivatives
+from hopscope.llm.tallies import ByKind, entries_of, places_by_label, tally
 from hopscope.llm.tasks import Batches, map_batches
 from hopscope.llm.unigrams import split_tokens, token_bytes
+from hopscope.session import materialize
 
 # Texts are read in chunks. Each is coded with what the earlier ones taught, then learned from.
 CHUNK = 256
@@ -52,8 +54,11 @@ _COSTS = np.log2(1 + np.exp(-_LOG_ODDS)).astype(np.float32)
 _SIGNS = np.array([1, 1, 1, 1, 1, 1, 1, -1], np.int8).view(np.uint32)
 _SLICE_CELLS = 1 << 16
 _MERGE_FAN_IN = 1024
-# The mixer is fitted on one text in this many at most, and on none that is longer than this.
-_SAMPLE_ONE_IN, _MAX_SAMPLED_BYTES = 8, 4096
+# How many bytes of text are sorted at once, and share a bucket. No result depends on these.
+_SORTED_BYTES, _BUCKET_BYTES = 4 << 20, 256 << 20
+# The fit has settled when a pass finds no more than this many nats a byte left to gain.
+_SETTLED, _MAX_PASSES = 1e-6, 50
+_SUMS = pa.schema({"place": pa.int64(), "value": pa.float64()})
 _SLICES = pa.schema({"slice": pa.int32(), "branch": pa.int32(), "cells": pa.binary()})
 _BITS = pa.schema(
     {"doc_id": pa.int64(), "fingerprint": pa.int64(), "n_bytes": pa.int64(), "bits": pa.float64()}
@@ -130,18 +135,6 @@ class Start(NamedTuple):
         """Equal weights, and a map that changes nothing."""
         return cls(np.full((predictors, GATES, 8), 1 / predictors), np.eye(len(KNOTS))[-1])
 
-    @classmethod
-    def fitted(cls, odds: np.ndarray, gates: np.ndarray) -> "Start":
-        """The best start for bytes with ``gates``, and ``odds`` by predictor, byte and bit."""
-        weights, slopes = cls.untrained(len(odds))
-        mixed = np.empty(odds.shape[1:], np.float32)
-        for gate, bit in np.ndindex(GATES, 8):
-            inputs = odds[:, gates == gate, bit].T * _ODDS_UNIT
-            weights[:, gate, bit] = fit_weights(inputs, weights[:, gate, bit])
-            mixed[gates == gate, bit] = inputs @ weights[:, gate, bit]
-        segments = mixed.reshape(-1, 1).clip(np.negative(KNOTS), KNOTS)
-        return cls(weights, fit_weights(segments, slopes))
-
 
 @dataclass(frozen=True)
 class ContextModel:
@@ -178,18 +171,25 @@ class ContextModel:
         return _sums(bits, lengths).astype(np.float64)
 
 
-def train_context_model(docs: DataFrame, predictors: Predictors, sample: int = 128) -> ContextModel:
-    """Count every half byte of ``docs`` in all of its contexts. With no text, a bit costs one bit.
+def train_context_model(docs: DataFrame, predictors: Predictors) -> ContextModel:
+    """Learn from every byte of ``docs``. With no text, a bit costs one bit.
+
+    Each half byte is counted in all of its contexts. The mixer's start is then fitted on every bit
+    of every text, each with its own count left out, or it would trust long contexts too much.
+    """
+    counts = _count_cells(docs, predictors)
+    left_out = _shared_table(counts, predictors, left_out_table)
+    start = _fit_start(docs, predictors, left_out)
+    left_out.unpersist()
+    return ContextModel(predictors, _shared_table(counts, predictors, odds_table), start)
+
+
+def _count_cells(docs: DataFrame, predictors: Predictors) -> DataFrame:
+    """The count of each cell over all texts, a slice to a row.
 
     Each task counts into a table of its own. The tables are added up slice by slice in a tree, so
     that no task gathers more than a bounded share, however common a context is.
-
-    The mixer's start is fitted on a ``sample`` of that many whole texts of up to 4 KB, which their
-    hashes choose. Their own counts are left out for that, or it would trust long contexts too much.
     """
-    sample_cells, sample_gates = _located(_sampled(docs, sample), predictors)
-    own_cells, own_counts = np.unique(sample_cells, return_counts=True)
-    own = docs.sparkSession.sparkContext.broadcast((own_cells, own_counts.astype(np.uint32)))
     slices = range(predictors.cells // _SLICE_CELLS)
 
     def count(batches: Batches) -> Batches:
@@ -208,37 +208,86 @@ def train_context_model(docs: DataFrame, predictors: Predictors, sample: int = 1
         if counted:
             yield flush()
 
-    def summed(batches: Batches) -> np.ndarray:
+    def merge(key: tuple[pa.Scalar, ...], batches: Batches) -> Batches:
         total = np.zeros(_SLICE_CELLS, np.uint64)
         for part in (cells.as_py() for batch in batches for cells in batch["cells"]):
-            total += _unpack(part[1:], f"u{part[0]}")
-        return total
-
-    def merge(key: tuple[pa.Scalar, ...], batches: Batches) -> Batches:
-        yield pa.record_batch([[key[0].as_py()], [0], [_pack_counts(summed(batches))]], _SLICES)
-
-    def finish(key: tuple[pa.Scalar, ...], batches: Batches) -> Batches:
-        """A slice's odds as branch 0, and as branch 1 those of the sample's cells without it."""
-        number, total, (cells, counts) = key[0].as_py(), summed(batches), own.value
-        packed = _pack(odds_table(total))
-        here = cells // _SLICE_CELLS == number
-        places = cells[here] % _SLICE_CELLS
-        total[places] -= counts[here]
-        slots = log_odds(total.reshape(-1, 16)[places // 16].ravel()).reshape(-1, 16)
-        unbiased = slots[np.arange(len(places)), places % 16].tobytes()
-        yield pa.record_batch([[number] * 2, [0, 1], [packed, unbiased]], _SLICES)
+            total += _unpack_counts(part)
+        yield pa.record_batch([[key[0].as_py()], [0], [_pack_counts(total)]], _SLICES)
 
     branch = (F.spark_partition_id() / _MERGE_FAN_IN).cast("int").alias("branch")
     tables = map_batches(docs.select(text().alias("text"), branch), count, _SLICES)
     merged = tables.groupBy("slice", "branch").applyInArrow(merge, tables.schema)
-    finished = merged.groupBy("slice").applyInArrow(finish, tables.schema)
-    found = {(row.slice, row.branch): bytes(row.cells) for row in finished.collect()}
-    own_odds = np.frombuffer(b"".join(found.get((number, 1), b"") for number in slices), np.uint32)
-    sample_odds = own_odds[np.searchsorted(own_cells, sample_cells)]
-    start = Start.fitted(np.ascontiguousarray(sample_odds).view(np.int8), sample_gates)
-    even_odds = _pack(odds_table(np.zeros(_SLICE_CELLS, np.uint64)))
-    table = _PackedTable([found.get((number, 0), even_odds) for number in slices])
-    return ContextModel(predictors, docs.sparkSession.sparkContext.broadcast(table), start)
+    return materialize(merged.groupBy("slice").applyInArrow(merge, tables.schema))
+
+
+def _shared_table(
+    counts: DataFrame, predictors: Predictors, odds: Callable[[np.ndarray], np.ndarray]
+) -> Broadcast:
+    """The ``odds`` of all slices of ``counts``, which workers get as one array."""
+
+    def convert(batches: Batches) -> Batches:
+        for batch in batches:
+            packed = [_pack(odds(_unpack_counts(cells.as_py()))) for cells in batch["cells"]]
+            yield pa.record_batch([batch["slice"], batch["branch"], packed], _SLICES)
+
+    found = {row.slice: bytes(row.cells) for row in map_batches(counts, convert, _SLICES).collect()}
+    even = odds(np.zeros(_SLICE_CELLS, np.uint64))
+    slices = [found.get(n) or _pack(even) for n in range(predictors.cells // _SLICE_CELLS)]
+    return counts.sparkSession.sparkContext.broadcast(_PackedTable(slices, even))
+
+
+def _fit_start(docs: DataFrame, predictors: Predictors, left_out: Broadcast) -> Start:
+    """The start under which all bits of ``docs`` cost least, with the odds in ``left_out``.
+
+    Bytes that are equal in all of their contexts cost the same. They are tallied once, and each
+    step of Newton's method is a pass over that tally.
+    """
+    texts = docs.select(text().alias("text"))
+    size = texts.selectExpr("sum(octet_length(text) + 1)").first()[0] or 0
+    contexts = tally(
+        texts, lambda batch: _histories(spell(batch["text"]), predictors), size // _BUCKET_BYTES + 1
+    )
+    prior = Start.untrained(len(predictors))
+    mixer, refiner = NewtonFit(np.moveaxis(prior.weights, 0, -1)), NewtonFit(prior.slopes)
+    for _ in range(_MAX_PASSES):
+        of_mixer, of_map = _sum_derivatives(
+            contexts, predictors, left_out, mixer.weights, refiner.weights
+        )
+        if mixer.advance(of_mixer) + refiner.advance(of_map) <= _SETTLED * size:
+            break
+    else:
+        warnings.warn(f"the mixer's start hasn't settled in {_MAX_PASSES} passes", stacklevel=3)
+    return Start(np.moveaxis(mixer.rounded(), -1, 0).copy(), refiner.rounded())
+
+
+def _sum_derivatives(
+    contexts: DataFrame,
+    predictors: Predictors,
+    left_out: Broadcast,
+    weights: np.ndarray,
+    slopes: np.ndarray,
+) -> tuple[np.ndarray, np.ndarray]:
+    """Over all ``contexts``, the derivatives at ``weights`` by gate and bit, and at ``slopes``."""
+    mixer_terms = weights.size * (len(predictors) + 1)
+    terms = mixer_terms + len(slopes) * (len(slopes) + 1)
+
+    def parts(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        of_mixer, of_map = np.split(sums, [mixer_terms])
+        return of_mixer.reshape(*weights.shape, -1), of_map.reshape(len(slopes), -1)
+
+    def add(batches: Batches) -> Batches:
+        of_mixer, of_map = parts(sums := np.zeros(terms))
+        for kind, entries in entries_of(batches):
+            (gate, byte), counts = divmod(kind, 256), entries["count"].astype(np.float64)
+            inputs = _left_out_odds(left_out.value, predictors, entries["value"], gate, byte)
+            mixed = (weights[gate, :, None] @ inputs)[:, 0]
+            of_mixer[gate] += derivatives(inputs, mixed, counts)
+            segments = np.stack([mixed.clip(-knot, knot) for knot in KNOTS], axis=1)
+            of_map += derivatives(segments, slopes @ segments, counts).sum(axis=0)
+        yield pa.record_batch([np.arange(terms), sums], _SUMS)
+
+    totals = dict(map_batches(contexts, add, _SUMS).groupBy("place").sum("value").collect())
+    return parts(np.array([totals.get(place, 0.0) for place in range(terms)]))
 
 
 def spell(texts: pa.Array) -> list[bytes]:
@@ -261,13 +310,17 @@ def add_counts(texts: list[bytes], predictors: Predictors, counts: CellCounts) -
         counts.add(cells.ravel())
 
 
-def log_odds(counts: np.ndarray) -> np.ndarray:
-    """For each cell, four signed bytes: the log odds of each of its bits given the earlier ones."""
+def log_odds(counts: np.ndarray, own: int = 0) -> np.ndarray:
+    """For each cell, four signed bytes: the log odds of each of its bits given the earlier ones.
+
+    They are those that the cell would have with ``own`` fewer counts.
+    """
     odds = np.empty((len(counts), 4), np.int8)
     for bit in reversed(range(4)):
         branches = counts.reshape(-1, 2)
         logs = np.log(branches + PRIOR_COUNT)
-        units = np.rint((logs - logs[:, ::-1]) / _ODDS_UNIT).clip(-127, 127)
+        rest = np.log(np.maximum(branches, own) - own + PRIOR_COUNT) if own else logs
+        units = np.rint((rest - logs[:, ::-1]) / _ODDS_UNIT).clip(-127, 127)
         odds[:, bit] = np.repeat(units.ravel(), 8 >> bit)
         counts = branches[:, 0] + branches[:, 1]
     return odds.view(np.uint32).ravel()
@@ -278,6 +331,14 @@ def odds_table(counts: np.ndarray) -> np.ndarray:
     return log_odds(counts)[::2].copy()
 
 
+def left_out_table(counts: np.ndarray) -> np.ndarray:
+    """The :func:`log_odds` of half bytes without their own count, in five bytes for two cells.
+
+    Those are the three bits that both share, the even cell's last bit, and the odd one's.
+    """
+    return log_odds(counts, own=1).view(np.int8).reshape(-1, 8).take([0, 1, 2, 3, 7], axis=1)
+
+
 def look_up(table: np.ndarray, cells: np.ndarray) -> np.ndarray:
     """The signed bytes of ``cells``, which all predictors located for the same half bytes."""
     return _gather(table, cells >> 1).view(np.int8) * _gather(_SIGNS, cells[0] & 1).view(np.int8)
@@ -379,23 +440,29 @@ def _spelled(texts: pa.ListArray) -> list[bytes]:
     return [spelled + b"\n" for spelled in joined]
 
 
-def _sampled(docs: DataFrame, count: int) -> list[bytes]:
-    drawn = docs.select(F.xxhash64(*row_key()).alias("draw"), text().alias("text"))
-    short = drawn.where(F.octet_length("text") <= _MAX_SAMPLED_BYTES)
-    chosen = short.where(f"draw % {_SAMPLE_ONE_IN} = 0").orderBy("draw").take(count)
-    return spell(pa.array([row.text for row in chosen], pa.string()))
-
-
-def _located(texts: list[bytes], predictors: Predictors) -> tuple[np.ndarray, np.ndarray]:
-    """The cells of all bytes of ``texts``, by predictor, byte and half, and each byte's gate."""
-    cells, gates = [np.empty((len(predictors), 0, 2), np.uint32)], [np.empty(0, np.uint8)]
+def _histories(texts: list[bytes], predictors: Predictors) -> ByKind:
+    """What the predictors see before each byte of ``texts``. A kind is a gate and a byte."""
     windows, depths, starts, lengths = _lay_out(texts)
-    for first, length in zip(starts, lengths):
-        places = np.arange(first, first + length, CHUNK)
-        located = predictors.locate(windows[places], depths[places])
-        cells.append(located.reshape(len(predictors), -1, 2)[:, :length])
-        gates.append(depths[places].ravel()[:length])
-    return np.concatenate(cells, axis=1), np.concatenate(gates)
+    histories, end = windows[:, :HISTORY].view("<u8")[:, 0], starts[-1] + lengths[-1]
+    kinds, margin = depths[:end, 0].astype(np.uint16) << 8 | windows[:end, HISTORY], GATES << 8
+    kinds[starts[1:, None] - np.arange(1, HISTORY + 1)] = margin
+    for first in range(0, end, _SORTED_BYTES):
+        for kind, places in places_by_label(kinds[first : first + _SORTED_BYTES]):
+            if kind != margin:
+                unseen = 8 * (HISTORY - max([*predictors.orders, kind // 256 + 1]))
+                yield kind, histories[first:][places] >> unseen << unseen
+
+
+def _left_out_odds(
+    table: np.ndarray, predictors: Predictors, histories: np.ndarray, gate: int, byte: int
+) -> np.ndarray:
+    """The log odds of ``byte`` in a :func:`left_out_table`, by bit, predictor and history."""
+    chunks = np.full((len(histories), HISTORY + 1), byte, np.uint8)
+    chunks[:, :HISTORY].view("<u8")[:, 0] = histories
+    cells = predictors.locate(chunks, np.full((len(chunks), 1), gate, np.uint8))
+    pairs = table.take(cells >> 1, axis=0).reshape(len(predictors), len(chunks), -1)
+    bits = [0, 1, 2, 3 + (byte >> 4 & 1), 5, 6, 7, 8 + (byte & 1)]
+    return np.stack([pairs[..., bit] for bit in bits]) * _ODDS_UNIT
 
 
 def _sums(bits: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -434,8 +501,12 @@ def _pack_counts(counts: np.ndarray) -> bytes:
     return bytes([kind.itemsize]) + _pack(counts.astype(kind))
 
 
-def _unpack(packed: bytes, kind: type | str) -> np.ndarray:
-    size = _SLICE_CELLS * np.dtype(kind).itemsize
+def _unpack_counts(packed: bytes) -> np.ndarray:
+    return _unpack(packed[1:], f"u{packed[0]}", _SLICE_CELLS).astype(np.uint64)
+
+
+def _unpack(packed: bytes, kind: np.dtype | str, count: int) -> np.ndarray:
+    size = count * np.dtype(kind).itemsize
     return np.frombuffer(pa.decompress(packed, size, "zstd"), kind)
 
 
@@ -443,17 +514,19 @@ def _unpack(packed: bytes, kind: type | str) -> np.ndarray:
 class _PackedTable:
     """A table that travels in compressed ``slices``, and is one array of cells once unpickled.
 
-    A worker thus doesn't keep both forms, and the array goes when Spark drops the broadcast.
+    A worker thus doesn't keep both forms, and the array goes when Spark drops the broadcast. Each
+    slice has the type and shape of ``like``.
     """
 
     slices: list[bytes]
+    like: np.ndarray
 
     def __reduce__(self):
-        return _unpacked, (self.slices,)
+        return _unpacked, (self.slices, self.like)
 
 
-def _unpacked(slices: list[bytes]) -> np.ndarray:
-    cells = np.empty((len(slices), _SLICE_CELLS), np.uint16)
+def _unpacked(slices: list[bytes], like: np.ndarray) -> np.ndarray:
+    cells = np.empty((len(slices), like.size), like.dtype)
     for row, packed in zip(cells, slices):
-        row[:] = _unpack(packed, np.uint16)
-    return cells.view(np.uint32).ravel()
+        row[:] = _unpack(packed, like.dtype, like.size)
+    return cells.reshape(-1, *like.shape[1:])

@@ -138,8 +138,9 @@ def train_language_model(
     """Count the words and the contexts of all whole texts of ``docs``.
 
     Unless ``predictors`` are given, they are sized for the vocabulary, up to ``table_bytes`` at 4
-    bytes a cell. A worker holds the table in half of that, which leaves it room to work. The model
-    is the same on every cluster. One whose Python workers are limited to less is refused.
+    bytes a cell. A worker holds the table in half of that, or five eighths while the mixer is
+    fitted, which leaves it room to work. The model is the same on every cluster. One whose Python
+    workers are limited to less is refused.
     """
     words = train_unigram_model(docs)
     if predictors is None:

@@ -1,24 +1,54 @@
-"""Fitting the few weights of a logistic mixer."""
+"""Fitting the few weights of a logistic mixer, by Newton's method over sums that tasks add up.
+
+Leading axes of the arrays stand for weight sets, each of which is fitted on its own.
+"""
 
 import numpy as np
 
 _PULL_OF_PRIOR = 20.0
-_PASSES, _MAX_STEP = 8, 0.5
+_FIRST_STEP, _GROWTH = 0.5, 4
 # Odd, so that no weighted sum falls right between two steps of a squashing table.
 _PRECISION = 999
 
 
-def fit_weights(inputs: np.ndarray, prior: np.ndarray) -> np.ndarray:
-    """The weights under which the rows of ``inputs``, log odds of what happened, cost least.
+def derivatives(inputs: np.ndarray, mixed: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """For each weight, the slope of the log likelihood, and then its row of the curvature.
+
+    ``inputs`` has a row for each weight and a column for each case: log odds of what happened.
+    A case occurs ``counts`` times, and the weights turn its inputs into ``mixed``.
+    """
+    errors = 1 / (1 + np.exp(mixed.clip(max=100)))
+    pulls = errors * counts
+    curvature = inputs * (pulls * (1 - errors))[..., None, :] @ inputs.mT
+    return np.concatenate([inputs @ pulls[..., None], curvature], axis=-1)
+
+
+class NewtonFit:
+    """The ``weights`` so far. A pull towards ``prior`` only matters for few cases.
 
-    Newton's method finds them, with a pull towards ``prior`` that only matters for few rows. They
-    are rounded, so that the last digits of a machine's arithmetic don't show.
+    Similar inputs can need large weights, so steps grow while they fall short of the best weights.
+    After one that went past them, the next is at most half as long.
     """
-    weights, pull = prior.astype(np.float64), _PULL_OF_PRIOR * np.eye(len(prior))
-    for _ in range(_PASSES):
-        errors = (1 - np.tanh(inputs @ weights / 2)) / 2
-        slope = errors @ inputs - pull @ (weights - prior)
-        curvature = np.einsum("n,ni,nj->ij", errors * (1 - errors), inputs, inputs) + pull
-        step = np.linalg.solve(curvature, slope)
-        weights += step / max(np.abs(step).max() / _MAX_STEP, 1)
-    return np.rint(weights * _PRECISION) / _PRECISION
+
+    def __init__(self, prior: np.ndarray):
+        self.weights = self._prior = prior
+        self._step = np.zeros_like(prior)
+
+    def advance(self, sums: np.ndarray) -> float:
+        """Step by the ``sums`` of :func:`derivatives`, and give the nats that were left to gain."""
+        slope = sums[..., 0] - _PULL_OF_PRIOR * (self.weights - self._prior)
+        curvature = sums[..., 1:] + _PULL_OF_PRIOR * np.eye(slope.shape[-1])
+        step = np.linalg.solve(curvature, slope[..., None])[..., 0]
+        last, went_past = _length(self._step), (slope * self._step).sum(-1, keepdims=True) < 0
+        limit = np.where(went_past, last / 2, np.maximum(_GROWTH * last, _FIRST_STEP))
+        self._step = step / np.maximum(_length(step) / limit, 1)
+        self.weights = self.weights + self._step
+        return (slope * step).sum() / 2
+
+    def rounded(self) -> np.ndarray:
+        """The weights without their last digits, in which a machine's arithmetic would show."""
+        return np.rint(self.weights * _PRECISION) / _PRECISION
+
+
+def _length(step: np.ndarray) -> np.ndarray:
+    return np.abs(step).max(axis=-1, keepdims=True)

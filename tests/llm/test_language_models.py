@@ -14,7 +14,9 @@ from hopscope.llm import context_mixing as mixing
 from hopscope.llm.cell_counts import CellCounts
 from hopscope.llm.hashing import GOLDEN
 from hopscope.llm.language_model import LanguageModel, train_language_model
+from hopscope.llm.logistic import NewtonFit, derivatives
 from hopscope.llm.queries import language_model_scores
+from hopscope.llm.tallies import entries_of, tally
 from hopscope.llm.tasks import require_worker_memory
 from hopscope.llm.unigrams import train_unigram_model
 from tests.llm.corpus import (
@@ -150,6 +152,74 @@ def test_the_fitted_start_codes_short_unseen_texts_better(spark):
     assert fitted < 0.97 * even
 
 
+def best_start(training: list[bytes]) -> mixing.Start:
+    """The start under which all bits cost least, each predicted from the counts of all others."""
+    seen = [decision[1:] for text in training for decision in decisions(text)]
+    counts = Counter((node, bit) for _, nodes, bit in seen for node in nodes)
+
+    def stretch(node, bit: int) -> float:
+        same, other = counts[node, bit] - 1, counts[node, 1 - bit]
+        return round(12 * math.log((same + mixing.PRIOR_COUNT) / (other + mixing.PRIOR_COUNT)))
+
+    def fit(inputs: np.ndarray, prior: np.ndarray) -> np.ndarray:
+        weights = prior.copy()
+        for _ in range(60):
+            errors = 1 / (1 + np.exp(inputs @ weights))
+            curvature = inputs.T * errors * (1 - errors) @ inputs + 20 * np.eye(len(prior))
+            weights += np.linalg.solve(curvature, errors @ inputs - 20 * (weights - prior)) / 4
+        return weights
+
+    odds = np.clip([[stretch(n, bit) for n in nodes] for _, nodes, bit in seen], -127, 127) / 12
+    gates = np.array([gate for gate, _, _ in seen])
+    weights, mixed = UNTRAINED.weights.copy(), np.empty(len(seen))
+    for gate, bit in np.ndindex(mixing.GATES, 8):
+        here = (gates == (gate, bit)).all(axis=1)
+        weights[:, gate, bit] = fit(odds[here], weights[:, gate, bit])
+        mixed[here] = odds[here] @ weights[:, gate, bit]
+    segments = mixed[:, None].clip(np.negative(mixing.KNOTS), mixing.KNOTS)
+    return mixing.Start(weights, fit(segments, UNTRAINED.slopes))
+
+
+@pytest.mark.filterwarnings("error:the mixer's start")
+@pytest.mark.parametrize(
+    "training",
+    [
+        [prose(seed, 3) for seed in range(1200)],
+        [prose(1, 900), prose(2, 900)],
+        [None, "", " \n", "ONE\ttwo É \x00\x00 漢字", "x" * 5000, *[prose(3)] * 3],
+    ],
+    ids=["many", "long", "odd"],
+)
+def test_the_start_is_fitted_on_every_bit_of_every_text(spark, training):
+    start = mixing.train_context_model(documents(spark, numbered(*training)), SMALL).start
+    expected = best_start([*map(spelled, training)])
+    assert start.weights == pytest.approx(expected.weights, abs=0.002)
+    assert start.slopes == pytest.approx(expected.slopes, abs=0.002)
+
+
+def test_large_weights_of_similar_inputs_take_few_passes():
+    rng, best = np.random.default_rng(0), np.array([9.0, -8.0])
+    inputs = rng.normal(0, 2, 500) + rng.normal(0, 0.05, (2, 500))
+    inputs = np.hstack([inputs, -inputs])
+    counts, fit = 1e8 / (1 + np.exp(-best @ inputs)), NewtonFit(np.full(2, 0.5))
+    for _ in range(8):
+        fit.advance(derivatives(inputs, fit.weights @ inputs, counts))
+    assert fit.rounded() == pytest.approx(best, abs=0.002)
+
+
+def test_a_tally_stays_exact_with_more_values_than_a_task_holds(spark):
+    def values(batch):
+        for number in batch["id"].to_pylist():
+            yield number % 2, np.arange(1_200_000, dtype=np.uint64) % 1_100_000
+
+    totals = np.zeros((2, 1_100_000), np.int64)
+    tallied = tally(spark.range(0, 5, 1, 2), values, buckets=3).toArrow()
+    for kind, entries in entries_of(tallied.to_batches()):
+        np.add.at(totals[kind], entries["value"], entries["count"])
+    assert set(tallied["bucket"].to_pylist()) == {0, 1, 2}
+    assert (totals == np.outer([3, 2], np.repeat([2, 1], [100_000, 1_000_000]))).all()
+
+
 def test_a_score_depends_on_no_other_scored_document(spark, odd_docs):
     model = mixing.train_context_model(odd_docs, SMALL)
     together = rows_of(model.score(odd_docs).where("doc_id = 22"))
